@@ -1,0 +1,17 @@
+"""Look-ups on whichever file system a path names, with the session's Hadoop configuration."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The fully qualified paths that match a path or glob pattern; none when it does not exist."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(status.getPath().toString() for status in found or [])
+
+
+def path_exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches."""
+    return bool(matching_paths(spark, pattern))

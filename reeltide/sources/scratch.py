@@ -1,0 +1,35 @@
+"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="reeltide-"))
+    return context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path under ``spark.checkpoint.dir``. Like Spark's checkpoints, it is left there afterwards."""
+    return f"{_shared_folder(spark).rstrip('/')}/reeltide/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute the rows once and return them as a Parquet table in the shared folder.
+
+    Unlike a checkpoint, the result is columnar and has a known size: later passes read only the columns they use,
+    and Spark can tell whether it is small enough to broadcast.
+    """
+    path = scratch_path(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,0 +1,164 @@
+"""Written Parquet tables that change by whole batches, so that a stopped job can simply be started again."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reeltide.operators.ranking import latest_per_key
+from reeltide.sources.files import matching_paths
+from reeltide.sources.scratch import scratch_path
+
+_LABEL = r"[A-Za-z0-9_.-]*"
+_BATCH_FOLDER = re.compile(rf"(.*/(\d+)-(append|replace)-({_LABEL}))(?:/_SUCCESS)?")
+
+
+class _Batch(NamedTuple):
+    number: int
+    replaces: bool
+    label: str
+    folder: str
+
+
+class Table:
+    """A folder of numbered Parquet batches, such as ``000002-append-monday``. It takes one writer at a time.
+
+    Every write goes to a new folder and counts only once Spark has put its ``_SUCCESS`` marker there. The table's
+    rows are the last complete replacement plus the appends after it. Nothing is overwritten, renamed or deleted, so
+    readers never see half a batch, also on object stores, and a job may read the table that it is replacing.
+
+    A write whose ``label`` the table already has is skipped, which makes retries harmless. With ``base`` the table is
+    a copy-on-write working copy: it starts with those rows and leaves their files alone.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, base: DataFrame | None = None):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._base = base
+        self._schema = None if base is None else base.schema
+
+    def exists(self) -> bool:
+        """Whether there is anything to read."""
+        return self._base is not None or bool(self._batches())
+
+    def read(self) -> DataFrame:
+        """The rows as they are now. Later writes do not change the result."""
+        live = self._live_batches()
+        starts_from_base = self._base is not None and not (live and live[0].replaces)
+        if not live:
+            if starts_from_base:
+                return self._base
+            raise FileNotFoundError(f"no complete batch has been written to {self.path}")
+        written = self._scan([batch.folder for batch in live])
+        return self._base.unionByName(written) if starts_from_base else written
+
+    def batch(self, label: str) -> DataFrame | None:
+        """The rows that were written under a label; None if no such write has finished."""
+        folders = [batch.folder for batch in self._batches() if label and batch.label == label]
+        return self._scan(folders) if folders else None
+
+    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """Add the rows, all or none, and return them as read back."""
+        return self._write(rows, "append", label)
+
+    def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """Make the rows the whole table and return them as read back."""
+        return self._write(rows, "replace", label)
+
+    def batch_numbers(self) -> list[int]:
+        """The numbers of the batches that make up the table now, oldest first."""
+        return [batch.number for batch in self._live_batches()]
+
+    def obsolete_folders(self) -> list[str]:
+        """Superseded and abandoned batch folders, which may be expired once no reader or restart needs them."""
+        live = self._live_batches()
+        newest = live[-1].number if live else 0
+        return [batch.folder for batch in self._batches("*") if batch.number < newest and batch not in live]
+
+    def _write(self, rows: DataFrame, mode: str, label: str) -> DataFrame:
+        if not re.fullmatch(_LABEL, label):
+            raise ValueError(f"a batch label may hold only letters, digits, '_', '.' and '-': {label!r}")
+        finished = self.batch(label) if label else None
+        if finished is not None:
+            return finished
+        folder = f"{self.path}/{self._next_number():06d}-{mode}-{label}"
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        if mode == "replace" or self._schema is None:
+            self._schema = rows.schema
+        return self._scan([folder])
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
+        return reader.parquet(*folders)
+
+    def _batches(self, pattern: str = "*/_SUCCESS") -> list[_Batch]:
+        found = map(_BATCH_FOLDER.fullmatch, matching_paths(self.spark, f"{self.path}/{pattern}"))
+        return sorted(_Batch(int(name[2]), name[3] == "replace", name[4], name[1]) for name in found if name)
+
+    def _live_batches(self) -> list[_Batch]:
+        batches = self._batches()
+        first = max((batch.number for batch in batches if batch.replaces), default=0)
+        return [batch for batch in batches if batch.number >= first]
+
+    def _next_number(self) -> int:
+        return 1 + max((batch.number for batch in self._batches("*")), default=0)
+
+
+class KeyedTable:
+    """A table with one row per key whose upserts cost as much as the changed rows, not as the whole table.
+
+    Changes are appended with a version and readers keep each key's newest row. Every ``compact_every`` upserts the
+    table is rewritten without the superseded rows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 16):
+        self._log = Table(spark, path)
+        self._keys = list(keys)
+        self._compact_every = compact_every
+        self.path = self._log.path
+
+    def exists(self) -> bool:
+        """Whether an upsert has finished yet."""
+        return self._log.exists()
+
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current row of every key, or of just the keys that occur in ``only``."""
+        versions = self._log.read()
+        if only is not None:
+            versions = versions.join(only, self._keys, "left_semi")
+        return self._newest(versions).drop("_version")
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert or replace the given rows, one per key, all or none."""
+        numbers = self._log.batch_numbers()
+        changes = rows.withColumn("_version", F.lit(max(numbers, default=0) + 1).cast("bigint"))
+        if len(numbers) < self._compact_every:
+            self._log.append(changes)
+        else:
+            self._log.replace(self._newest(self._log.read().unionByName(changes)))
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return latest_per_key(versions, self._keys, ["_version"])
+
+
+def scratch_table(spark: SparkSession, name: str) -> Table:
+    """A new, empty table in the shared scratch folder."""
+    return Table(spark, scratch_path(spark, name))
+
+
+def working_copy(rows: DataFrame, name: str) -> Table:
+    """A table in the shared scratch folder that starts with the given rows and never writes to their files."""
+    return Table(rows.sparkSession, scratch_path(rows.sparkSession, name), base=rows)
+
+
+def with_unused_ids(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Give new rows serial numbers above every stored ``id``, and the stored table's column order.
+
+    Each task numbers from a range of its own, so the numbers have gaps but need no shuffle.
+    """
+    highest = F.coalesce(stored.agg(F.max("id")).scalar(), F.lit(0))
+    return rows.withColumn("id", highest + 1 + F.monotonically_increasing_id()).select(*stored.columns)
