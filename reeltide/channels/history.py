@@ -59,5 +59,6 @@ class ChannelHistory:
             self._versions.replace(_versions(self._observations.read()))
             return
         touched = load.select("channel_id").distinct()
-        rebuilt = _versions(lookup_join(self._observations.read(), touched, ["channel_id"], "left_semi"))
-        self._versions.replace(lookup_join(self.read(), touched, ["channel_id"], "left_anti").unionByName(rebuilt))
+        rebuilt = _versions(lookup_join(self._observations.read(), touched, ["channel_id"], "left_semi", "lookup_id"))
+        untouched = lookup_join(self.read(), touched, ["channel_id"], "left_anti", "valid_from")
+        self._versions.replace(untouched.unionByName(rebuilt))

@@ -9,6 +9,7 @@ from reeltide.functions.parsing import integer_text
 from reeltide.functions.text import is_filled
 from reeltide.operators.joins import lookup_join
 from reeltide.operators.ranking import latest_per_key
+from reeltide.sources.videos import record_channels
 
 
 def latest_lookups(lookups: DataFrame, *columns: str) -> DataFrame:
@@ -27,9 +28,17 @@ def channel_stats(lookups: DataFrame) -> DataFrame:
     )
 
 
-def with_channel_stats(rows: DataFrame, stats: DataFrame) -> DataFrame:
-    """Add ``matched`` and the :func:`channel_stats` of each row's ``channel_id``. No row is lost or repeated."""
-    joined = lookup_join(rows, stats.select(F.lit(True).alias("matched"), "*"), ["channel_id"])
+def with_channel_stats(
+    rows: DataFrame, stats: DataFrame, spread_by: str, records: DataFrame | None = None
+) -> DataFrame:
+    """Add ``matched`` and the :func:`channel_stats` of each row's ``channel_id``. No row is lost or repeated.
+
+    A huge channel's rows are spread by the column ``spread_by``. For rows that are costly to compute, give the video
+    ``records`` that they derive from, and such channels are looked for there.
+    """
+    channels = None if records is None else record_channels(records)
+    marked = stats.select(F.lit(True).alias("matched"), "*")
+    joined = lookup_join(rows, marked, ["channel_id"], "left", spread_by, skewed_like=channels)
     return joined.withColumn("matched", F.col("matched").isNotNull())
 
 

@@ -20,7 +20,7 @@ def attach_channel_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every incoming video record with its channel's current subscriber and video counts."""
     records = load(spark, data_dir, "video_resources")
     keyed = records.select("fetch_id", "video_id", F.col("snippet.channelId").alias("channel_id"))
-    return with_channel_stats(keyed, channel_stats(load(spark, data_dir, "channel_resources")))
+    return with_channel_stats(keyed, channel_stats(load(spark, data_dir, "channel_resources")), "fetch_id")
 
 
 def resolve_channel_handles(spark: SparkSession, data_dir: str) -> DataFrame:

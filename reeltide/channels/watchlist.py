@@ -12,7 +12,7 @@ from reeltide.functions.text import is_filled, null_if_empty, strip_white_space
 from reeltide.operators.joins import lookup_join
 from reeltide.operators.ranking import earliest_per_key, top_per_group
 from reeltide.operators.values import columns_as_lists
-from reeltide.sources.videos import latest_records
+from reeltide.sources.videos import latest_records, record_channels
 
 # Ten pages of fifty.
 UPLOADS_PER_CHANNEL = 500
@@ -48,7 +48,7 @@ def upload_lists(resolved: DataFrame, records: DataFrame, limit: int = UPLOADS_P
     videos = latest_records(
         records, F.col("snippet.channelId").alias("channel_id"), "snippet.title", "snippet.publishedAt"
     )
-    uploads = lookup_join(videos, listable, ["channel_id"], "inner")
+    uploads = lookup_join(videos, listable, ["channel_id"], "inner", "video_id", skewed_like=record_channels(records))
     newest = top_per_group(uploads, ["handle"], [readable_time("publishedAt").desc_nulls_last(), "video_id"], limit)
     lists = {"video_ids": "video_id", "titles": "title"}
     listed = resolved.join(columns_as_lists(newest, ["handle"], ["place"], lists), "handle", "left")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltide.functions.columns import ColumnLike, as_column, bind, evaluate_once
+from reeltide.operators.sizing import across_cores
 
 _INTEGER = r"\A *[+-]?\d+ *\z"
 _INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
@@ -53,7 +54,7 @@ def json_object(text: ColumnLike, fields: str) -> Column:
 
 def with_json_object(rows: DataFrame, text: ColumnLike, fields: str, name: str = "doc") -> DataFrame:
     """Add :func:`json_object` as the column ``name``, parsed once per row whatever is done with it later."""
-    return evaluate_once(rows, name, json_object(text, fields))
+    return evaluate_once(across_cores(rows), name, json_object(text, fields))
 
 
 def variant_text(value: Column) -> Column:

@@ -10,6 +10,7 @@ from reeltide.gates.rules import GateRules, load_rules
 from reeltide.gates.topics import with_topics
 from reeltide.gates.verdicts import rejections_per_run, with_category, with_verdicts
 from reeltide.sources.dataset import load
+from reeltide.sources.videos import load_for_text_work
 
 
 def detect_language_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,14 +27,14 @@ def gate_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's topics with their keyword scores, best first, and whether a required topic is among them."""
-    labelled = with_topics(load(spark, data_dir, "video_resources"), load_rules(spark, data_dir))
+    labelled = with_topics(load_for_text_work(spark, data_dir), load_rules(spark, data_dir))
     ranked = [F.col("detected_topics").alias("labels"), F.col("topic_scores").alias("scores")]
     return labelled.select("fetch_id", "video_id", *ranked, "topics_ok")
 
 
 def gate_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every gate's verdict on every record, also after another gate has failed it."""
-    return with_verdicts(load(spark, data_dir, "video_resources"), load_rules(spark, data_dir)).select(
+    return with_verdicts(load_for_text_work(spark, data_dir), load_rules(spark, data_dir)).select(
         "fetch_id",
         "video_id",
         "has_title",
@@ -50,4 +51,4 @@ def gate_videos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gate_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ingest run, how many records each gate rejected and what share passed."""
-    return rejections_per_run(with_verdicts(load(spark, data_dir, "video_resources"), load_rules(spark, data_dir)))
+    return rejections_per_run(with_verdicts(load_for_text_work(spark, data_dir), load_rules(spark, data_dir)))

@@ -19,6 +19,7 @@ from reeltide.mart.build import mart_rows
 from reeltide.sources.dataset import REPORTING_TIME, load
 from reeltide.sources.scratch import scratch_path
 from reeltide.sources.table import scratch_table
+from reeltide.sources.videos import load_for_text_work
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +43,7 @@ def _topic_scores(classified: DataFrame, *extra: str) -> DataFrame:
 
 def detect_language_learned(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
     """Learn and save a language detector, and run the language gate with it on every video record."""
-    records = load(spark, data_dir, "video_resources")
+    records = load_for_text_work(spark, data_dir)
     detector = LearnedDetector.train(records, load(spark, data_dir, "video_annotations"), HELD_OUT_FROM)
     detector.save(spark, _folder(spark, model_folder, "language-detector"))
     detected = with_language(records, GateRules().allowed_languages, detector)
@@ -51,7 +52,7 @@ def detect_language_learned(spark: SparkSession, data_dir: str, model_folder: st
 
 def classify_video_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every video record against the niche topics with a model learned from annotations, and write the result."""
-    records = load(spark, data_dir, "video_resources")
+    records = load_for_text_work(spark, data_dir)
     scorer = ClassifierScorer.from_annotations(records, load(spark, data_dir, "video_annotations"), HELD_OUT_FROM)
     classified = classify(records, scorer, load_niche_topics(spark, data_dir))
     return _topic_scores(scratch_table(spark, "classified-videos").replace(classified), "text_sample")
@@ -63,7 +64,7 @@ def zero_shot_topic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     Uses the pretrained model named in the setting ``spark.reeltide.zeroShotModel``. Where there is none, the topics
     are learned from the texts that mention their names. ``model_used`` tells which it was.
     """
-    records, labels = load(spark, data_dir, "video_resources"), load_niche_topics(spark, data_dir)
+    records, labels = load_for_text_work(spark, data_dir), load_niche_topics(spark, data_dir)
     pretrained = spark.conf.get(ZERO_SHOT_MODEL_SETTING, None)
     scorer = pretrained_scorer(pretrained) if pretrained else ClassifierScorer.from_label_names(records, labels)
     return _topic_scores(classify(records, scorer, labels), "ml_classification.model_used")

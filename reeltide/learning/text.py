@@ -16,7 +16,6 @@ from reeltide.functions.columns import constant, evaluate_once
 from reeltide.functions.text import video_text
 from reeltide.functions.times import instant
 from reeltide.learning.store import model_path, read_card, write_card
-from reeltide.operators.joins import lookup_join
 from reeltide.sources.scratch import materialize
 from reeltide.sources.videos import latest_records
 
@@ -51,7 +50,7 @@ def annotated_texts(records: DataFrame, annotations: DataFrame, label: str, befo
     given = annotations.where((F.col("annotated_at") < instant(before)) & F.col(label).isNotNull())
     votes = given.groupBy("video_id", F.col(label).alias("label")).agg(F.count("*").alias("weight"))
     texts = latest_records(records, video_text("snippet").alias("text"))
-    return lookup_join(votes, texts, ["video_id"], "inner").select("text", "label", "weight")
+    return votes.join(texts, "video_id").select("text", "label", "weight")
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reeltide.functions.times import instant, utc_date
 from reeltide.mart import trending
 from reeltide.mart.features import with_features
-from reeltide.mart.staging import staged_videos
+from reeltide.mart.staging import STAGING_COLUMNS, staged_videos
 from reeltide.sources.dataset import VIDEO_SOURCE, videos_only
 from reeltide.sources.table import Table
 
@@ -25,18 +25,22 @@ MART_COLUMNS = """
     vph_pct_in_category vph_pct_in_channel is_trending trending_reason
 """.split()
 
-_RANKED_COLUMNS = {*trending.COHORTS, "is_trending"}
+# The written table also keeps the UTC fetch date, so that publishing by day need not join back to the documents.
+TABLE_COLUMNS = [*MART_COLUMNS, "dt"]
+
+_RANKED_COLUMNS = (*trending.COHORTS, "is_trending")
 
 
 def mart_rows(raw: DataFrame, now: datetime, columns: Sequence[str] = MART_COLUMNS) -> DataFrame:
-    """One row per stored video with the asked-for ``columns``: any of the mart's, or ``dt``, the UTC fetch date.
+    """One row per stored video with the asked-for ``columns``: any of :data:`TABLE_COLUMNS`, or ``document_id``.
 
     Only those columns pass through the two ranking shuffles, and there is no shuffle if none of them needs a rank.
     """
-    videos = with_features(staged_videos(raw, now), instant(now)).withColumns(
+    staged = staged_videos(raw, now, [*STAGING_COLUMNS, "document_id"])
+    videos = with_features(staged, instant(now)).withColumns(
         {"trending_reason": trending.trending_reason(), "dt": utc_date("fetched_date")}
     )
-    if _RANKED_COLUMNS.isdisjoint(columns):
+    if set(columns).isdisjoint(_RANKED_COLUMNS):
         return videos.select(*columns)
     labelled = "is_trending" in columns
     needed = {*columns, *trending.RANKING_INPUTS, *(trending.LABEL_INPUTS if labelled else ())}
@@ -45,13 +49,21 @@ def mart_rows(raw: DataFrame, now: datetime, columns: Sequence[str] = MART_COLUM
     return (ranked.withColumn("is_trending", trending.is_trending()) if labelled else ranked).select(*columns)
 
 
-def build_mart(raw: DataFrame, now: datetime, table: Table, label: str = "") -> DataFrame:
-    """Replace the mart table whole and return it as read back. Until the build is done the old table stays readable.
+def mart_rows_where(raw: DataFrame, now: datetime, wanted: Column) -> DataFrame:
+    """The table rows of just the documents for which ``wanted`` holds, such as one day's, ranked among all videos.
 
-    Beside :data:`MART_COLUMNS` the table keeps ``dt``, so that publishing need not join back to the documents.
+    The other videos contribute only the few columns that ranking needs.
     """
+    ranks = mart_rows(raw, now, ["document_id", *_RANKED_COLUMNS])
+    own_columns = [name for name in TABLE_COLUMNS if name not in _RANKED_COLUMNS]
+    features = mart_rows(raw.where(wanted), now, ["document_id", *own_columns])
+    return features.join(ranks, "document_id").select(*TABLE_COLUMNS)
+
+
+def build_mart(raw: DataFrame, now: datetime, table: Table, label: str = "") -> DataFrame:
+    """Replace the mart table whole and return it as read back. Until then the old table stays readable."""
     finished = table.batch(label)
-    return table.replace(mart_rows(raw, now, [*MART_COLUMNS, "dt"]), label) if finished is None else finished
+    return table.replace(mart_rows(raw, now, TABLE_COLUMNS), label) if finished is None else finished
 
 
 def features_path(lake_root: str) -> str:

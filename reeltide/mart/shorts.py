@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reeltide.functions.columns import bind
+from reeltide.functions.text import any_literal
+
 # Tags and title markers that declare a short, and the limits under which weaker evidence is enough.
 SHORTS_TAGS = ["shorts", "shortsfeed", "youtubeshorts", "shortsvideo"]
 SHORTS_TITLE_MARKERS = ("#shorts", "| shorts")
@@ -17,12 +20,13 @@ LENGTH_CEILINGS = {"short": 60, "medium": 300, "long": 900}
 
 def is_short(title: Column, tags: Column, duration_seconds: Column) -> Column:
     """Whether a video is tagged or titled as a short, or runs under a minute. Never null."""
-    lowered = F.lower(title)
-    evidence = F.arrays_overlap(tags, F.lit(SHORTS_TAGS)) | (duration_seconds < SHORTS_SECONDS)
-    for marker in SHORTS_TITLE_MARKERS:
-        evidence |= lowered.contains(marker)
-    evidence |= lowered.contains("shorts") & (F.length(title) <= BRIEF_TITLE_LENGTH)
-    return F.coalesce(evidence, F.lit(False))
+
+    def titled_as_short(lowered: Column) -> Column:
+        marked = lowered.rlike(any_literal(SHORTS_TITLE_MARKERS))
+        return lowered.contains("shorts") & (marked | (F.length(title) <= BRIEF_TITLE_LENGTH))
+
+    tagged = F.arrays_overlap(tags, F.lit(SHORTS_TAGS))
+    return (tagged | (duration_seconds < SHORTS_SECONDS) | bind(F.lower(title), titled_as_short)).eqNullSafe(True)
 
 
 def content_type(short: Column) -> Column:

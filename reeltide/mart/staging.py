@@ -37,9 +37,9 @@ STAGING_COLUMNS = """
 
 
 def video_documents(raw: DataFrame, fields: str = PAYLOAD_FIELDS) -> DataFrame:
-    """``video_id``, ``fetched_at`` and the declared payload fields of every stored video, parsed once."""
-    videos = videos_only(raw).select(F.col("external_id").alias("video_id"), "fetched_at", "payload")
-    return with_json_object(videos, "payload", fields).select("video_id", "fetched_at", "doc.*")
+    """``document_id``, ``video_id``, ``fetched_at`` and the declared payload fields of every stored video."""
+    parsed = with_json_object(videos_only(raw), "payload", fields)
+    return parsed.select(F.col("id").alias("document_id"), F.col("external_id").alias("video_id"), "fetched_at", "doc.*")
 
 
 def stored_count(field: str) -> Column:
@@ -52,7 +52,7 @@ def _list(field: str) -> Column:
 
 
 def staged_videos(raw: DataFrame, now: datetime, columns: Sequence[str] = STAGING_COLUMNS) -> DataFrame:
-    """Flatten the video documents into ``columns``: any of the view's, or ``fetched_at``.
+    """Flatten the video documents into ``columns``: any of the view's, ``document_id`` or ``fetched_at``.
 
     A field that cannot be read affects only itself.
     """

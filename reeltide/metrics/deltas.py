@@ -28,16 +28,21 @@ def _gain(views: Column, prior_views: Column) -> Column:
     return views - F.coalesce(prior_views, views)
 
 
-def anchor_readings(series: DataFrame, horizons: Sequence[int] = DEFAULT_HORIZONS) -> DataFrame:
+def latest_times(series: DataFrame) -> DataFrame:
+    """When each video was last read, as ``latest_at``."""
+    return series.groupBy("external_id").agg(F.max("fetched_at").alias("latest_at"))
+
+
+def anchor_readings(series: DataFrame, newest: DataFrame, horizons: Sequence[int] = DEFAULT_HORIZONS) -> DataFrame:
     """Each video's ``latest`` reading, and in ``priors`` the latest one at least each of ``horizons`` hours older.
 
-    Two aggregations and a join, all of which divide a heavily polled video among many tasks.
+    ``newest`` holds the :func:`latest_times` of the videos in question. A salted join and an aggregation take the
+    place of a window, so that a heavily polled video is divided among many tasks.
     """
-    newest = series.groupBy("external_id").agg(F.max("fetched_at").alias("latest_at"))
     reading = F.struct(*READING_FIELDS)
     priors = [F.max(F.when(F.col("fetched_at") <= shift("latest_at", -hours, "hour"), reading)) for hours in horizons]
     return (
-        lookup_join(series, newest, ["external_id"], "inner")
+        lookup_join(series, newest, ["external_id"], "inner", spread_by="id")
         .groupBy("external_id")
         .agg(F.max(reading).alias("latest"), F.array(*priors).alias("priors"))
     )
@@ -56,7 +61,8 @@ def gains_from_anchors(anchors: DataFrame, horizons: Sequence[int] = DEFAULT_HOR
 
 def latest_gains(readings: DataFrame, horizons: Sequence[int] = DEFAULT_HORIZONS) -> DataFrame:
     """The views that each video gained in each of ``horizons`` hours before its latest reading."""
-    return gains_from_anchors(anchor_readings(view_series(readings), horizons), horizons)
+    series = view_series(readings)
+    return gains_from_anchors(anchor_readings(series, latest_times(series), horizons), horizons)
 
 
 def rolling_gains(readings: DataFrame, hours: int = 24) -> DataFrame:

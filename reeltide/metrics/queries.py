@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltide.functions.times import EPOCH, instant, utc_date
-from reeltide.mart.staging import staged_videos
 from reeltide.metrics.coverage import items_read
 from reeltide.metrics.deltas import latest_gains, rolling_gains
 from reeltide.metrics.snapshots import take_snapshot
@@ -61,8 +60,7 @@ def daily_view_spine(spark: SparkSession, data_dir: str, now: datetime = REPORTI
 
 def view_growth_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the mean views of shorts and of regular videos grow, hour by hour, in their first week."""
-    staged = staged_videos(load(spark, data_dir, "raw_content"), REPORTING_TIME)
-    return growth_curve(staged, _readings(spark, data_dir))
+    return growth_curve(load(spark, data_dir, "raw_content"), _readings(spark, data_dir))
 
 
 def approx_distinct_tracked(spark: SparkSession, data_dir: str) -> DataFrame:

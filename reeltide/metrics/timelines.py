@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltide.functions.times import period_number, periods_to_reach, utc_date
+from reeltide.functions.times import EPOCH, period_number, periods_to_reach, utc_date
 from reeltide.mart.shorts import content_type
+from reeltide.mart.staging import staged_videos
 from reeltide.metrics.deltas import view_series
 from reeltide.operators.joins import lookup_join
 from reeltide.operators.ranking import latest_per_key
@@ -20,10 +21,10 @@ from reeltide.operators.values import columns_as_lists
 
 def daily_series(readings: DataFrame) -> DataFrame:
     """Each item's last reading of every UTC day on which it was read, as parallel lists in date order."""
-    item = ["source", "external_id"]
-    daily = latest_per_key(readings.withColumn("day", utc_date("fetched_at")), [*item, "day"], ["fetched_at", "id"])
+    dated = readings.withColumn("day", utc_date("fetched_at"))
+    daily = latest_per_key(dated, ["external_id", "source", "day"], ["fetched_at", "id"])
     counters = {f"{name}s": name for name in ("view_count", "like_count", "comment_count")}
-    return columns_as_lists(daily, item, ["day"], {"reading_dates": "day", **counters})
+    return columns_as_lists(daily, ["source", "external_id"], ["day"], {"reading_dates": "day", **counters})
 
 
 def view_spine(readings: DataFrame, calendar: Calendar) -> DataFrame:
@@ -59,32 +60,33 @@ def view_spine(readings: DataFrame, calendar: Calendar) -> DataFrame:
     )
 
 
-def growth_curve(staged: DataFrame, readings: DataFrame, hours: int = 168) -> DataFrame:
+def growth_curve(raw: DataFrame, readings: DataFrame, hours: int = 168) -> DataFrame:
     """The mean views of shorts and of regular videos at each of their first ``hours`` hours.
 
     A video counts at an hour only if it was read both by then and from then on, so that videos which are younger or
     no longer polled do not flatten the curve.
     """
-    published = staged.where(F.col("published_at").isNotNull())
-    videos = published.select(F.col("video_id").alias("external_id"), "published_at", "is_short")
+    staged = staged_videos(raw, EPOCH, ["video_id", "document_id", "published_at", "is_short"])
+    videos = staged.dropna(subset="published_at").withColumnRenamed("video_id", "external_id")
+    counted = view_series(readings).where(F.col("view_count").isNotNull())
     known_from = periods_to_reach("published_at", "fetched_at", "hour")
     steps = (
-        lookup_join(view_series(readings).where(F.col("view_count").isNotNull()), videos, ["external_id"], "inner")
+        lookup_join(counted, videos, ["external_id"], "inner", spread_by="id")
         .withColumn("first_hour", F.least(F.greatest(known_from, F.lit(1)), F.lit(hours + 1)))
-        .groupBy("external_id", "is_short", "first_hour")
+        .groupBy("document_id", "is_short", "first_hour")
         .agg(
             F.max_by("view_count", F.struct("fetched_at", "id")).alias("views"),
             F.max(period_number("published_at", "fetched_at", "hour")).alias("hours_passed"),
         )
     )
-    next_step = F.lead("first_hour").over(Window.partitionBy("external_id").orderBy("first_hour"))
+    next_step = F.lead("first_hour").over(Window.partitionBy("document_id").orderBy("first_hour"))
     means = (
         steps.withColumn("last_hour", F.least(F.coalesce(next_step - 1, "hours_passed"), F.lit(hours)))
         .withColumn("age_hour", F.explode(integers_between(F.col("first_hour"), F.col("last_hour"))))
         .groupBy("is_short", "age_hour")
         .agg(F.count("*").alias("n_videos"), F.avg("views").alias("mean_views"))
     )
-    axis = integer_series(staged.sparkSession, hours, "age_hour")
+    axis = integer_series(raw.sparkSession, hours, "age_hour")
     grid = axis.withColumn("is_short", F.explode(F.lit([True, False])))
     return grid.join(means, ["is_short", "age_hour"], "left").select(
         content_type(F.col("is_short")).alias("content_type"),

@@ -15,16 +15,16 @@ from reeltide.sources.scratch import materialize
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every edge at the smallest neighbour of its smaller end."""
-    smallest = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("smallest"))
-    hooked = lookup_join(edges, smallest.withColumnRenamed("node", "low"), ["low"])
+    smallest = edges.groupBy("high").agg(F.min("low")).toDF("low", "smallest")
+    hooked = lookup_join(edges, smallest, ["low"], "left", spread_by="high")
     return hooked.select("high", F.coalesce("smallest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point every node and its smaller neighbours at the smallest of them."""
     smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
-    neighbours = lookup_join(edges, smallest, ["high"], "inner").where(F.col("low") != F.col("smallest"))
-    return neighbours.select("low", "smallest").union(smallest).toDF("high", "low").distinct()
+    neighbours = lookup_join(edges, smallest, ["high"], "inner", spread_by="low").select("low", "smallest")
+    return neighbours.where(F.col("low") != F.col("smallest")).union(smallest).toDF("high", "low").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -7,20 +7,52 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltide.functions.columns import all_of, as_tuple
+from reeltide.functions.columns import ColumnLike, as_tuple, constant
+from reeltide.operators.sizing import rows_per_slice, will_be_broadcast
+
+# Only the hottest keys are salted. Each of the others holds less than a 256th of the rows and is joined as it is.
+MAX_HOT_KEYS = 256
+_MAX_SALTS = 10_000
+_SAMPLES_PER_SLICE = 40
+
+
+def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """By key hash, into how many parts to split each key that a sample shows to fill a quarter of a slice or more."""
+    fraction = min(1.0, _SAMPLES_PER_SLICE / rows_per_slice(rows.sparkSession))
+    sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
+    hottest = sampled.where(F.col("count") >= _SAMPLES_PER_SLICE / 4).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    return {key_hash: min(count, _MAX_SALTS) for key_hash, count in hottest}
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", nulls_match: bool = False
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    spread_by: ColumnLike,
+    skewed_like: DataFrame | None = None,
+    nulls_match: bool = False,
 ) -> DataFrame:
     """Join many rows to a lookup with one row per key: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
 
-    Nothing is broadcast by force. Spark broadcasts the lookup when it measures it to be small, and otherwise
-    adaptive execution splits the partitions of hot keys. It only does so when a shuffle lies directly beneath both
-    sides and no later step relies on the join's partitioning, which is not the case next to an aggregation on the
-    same keys. Joining on a tuple of the keys gives the join a partitioning of its own, so both always hold.
+    A lookup below the session's broadcast limit is left to Spark to broadcast. Otherwise the hot keys are salted:
+    their rows are spread by a hash of ``spread_by``, and only their lookup rows are repeated for each salt. Adaptive
+    execution cannot be relied on here, as it does not split a join that lies next to an aggregation on the same keys.
+
+    Hot keys are found in a sample of ``rows``, or of ``skewed_like`` if that is cheaper to read. The sample decides
+    only how the work is divided, never the result.
     """
-    if not nulls_match:
-        lookup = lookup.where(all_of(F.col(key).isNotNull() for key in keys))
-    keyed_lookup = lookup.withColumn("_key", as_tuple(keys)).drop(*keys)
-    return rows.withColumn("_key", as_tuple(keys)).join(keyed_lookup, "_key", how).drop("_key")
+    on = list(keys)
+    columns = rows.columns + [name for name in lookup.columns if name not in keys and how in ("left", "inner")]
+    hot = {} if will_be_broadcast(lookup) else _salts_of_hot_keys(rows if skewed_like is None else skewed_like, keys)
+    if hot:
+        key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+        place = F.array_position(constant(list(hot), "array<bigint>"), key_hash).cast("int")
+        n_salts = constant([1, *hot.values()], "array<int>")[place]
+        rows = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), n_salts).cast("int"))
+        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        on.append("_salt")
+    if nulls_match:
+        rows, lookup = rows.withColumn("_key", as_tuple(on)), lookup.withColumn("_key", as_tuple(on)).drop(*on)
+        on = ["_key"]
+    return rows.join(lookup, on, how).select(*columns)

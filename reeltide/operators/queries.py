@@ -17,7 +17,7 @@ from reeltide.sources.dataset import REPORTING_TIME, load, load_as_stored
 
 def deduplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last reading of each item on each UTC day, as a whole row."""
-    keys = ["source", "external_id", utc_date("fetched_at")]
+    keys = ["external_id", "source", utc_date("fetched_at")]
     return deduplicate(load(spark, data_dir, "raw_metrics_snapshots"), keys, [F.desc("fetched_at"), F.desc("id")])
 
 

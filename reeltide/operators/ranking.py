@@ -1,4 +1,7 @@
-"""Picking the first rows of every group. Each operator thins a group out before the shuffle."""
+"""Picking the first rows of every group. Each operator thins a group out before the shuffle.
+
+They sort by the keys, which is much faster when the key with the most distinct values is named first.
+"""
 
 from __future__ import annotations
 

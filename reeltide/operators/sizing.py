@@ -1,0 +1,41 @@
+"""How large things are, for operators that choose their method by size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+ROWS_PER_SLICE_SETTING = "spark.reeltide.rowsPerSlice"
+DEFAULT_ROWS_PER_SLICE = 250_000
+
+# Compressed text of this size keeps a core busy for longer than it takes to start a task.
+_MIN_BYTES_PER_TASK = 128 << 10
+# From this size per core on, a table is expected to have enough row groups for all cores.
+_AMPLE_BYTES_PER_CORE = 16 << 20
+
+
+def rows_per_slice(spark: SparkSession) -> int:
+    """About the most rows of one key that a task may be given. Groups beyond that are split."""
+    return int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's optimizer expects, from the sizes of the files read. No job is run."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are below the session's size limit for broadcasting one side of a join."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def across_cores(rows: DataFrame) -> DataFrame:
+    """Share a small table among the cores ahead of costly work on each row. Large tables and streams stay as they are.
+
+    A table of some megabytes is usually a single Parquet row group, which one task would read and process alone.
+    """
+    if rows.isStreaming:
+        return rows
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
+    too_few_parts = size < cores * _AMPLE_BYTES_PER_CORE and 0 < len(rows.inputFiles()) < tasks
+    return rows.repartition(tasks) if too_few_parts else rows

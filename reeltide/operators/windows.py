@@ -13,21 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reeltide.functions.columns import ColumnLike, as_column, as_tuple
+from reeltide.operators.sizing import rows_per_slice
 from reeltide.sources.scratch import materialize
 
-ROWS_PER_SLICE_SETTING = "spark.reeltide.rowsPerSlice"
-DEFAULT_ROWS_PER_SLICE = 250_000
-
 # The bound on all that is broadcast here: at most this many cut points, and three summary rows for each of them.
 MAX_CUTS = 50_000
 _SAMPLES_PER_SLICE = 20
 
 
-def rows_per_slice(spark: SparkSession) -> int:
-    """About how many rows of one group a task may be given."""
-    return int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
-
-
 def ready_for_slicing(rows: DataFrame, n_rows: int) -> DataFrame:
     """Write costly rows out once if they are so many that a :class:`SlicedWindow` would read them several times."""
     return materialize(rows, "window-input") if n_rows > rows_per_slice(rows.sparkSession) else rows
@@ -59,8 +52,7 @@ class SlicedWindow:
     ):
         self._keys = [as_column(key) for key in keys] or [F.lit(0)]
         self._order = [as_column(column) for column in order]
-        self._cuts = self._find_cuts(rows, rows.count() if n_rows is None else n_rows)
-        self._most_cuts = 0 if self._cuts is None else self._cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
+        self._cuts, self._most_cuts = self._find_cuts(rows, rows.count() if n_rows is None else n_rows)
 
     def rank(self, rows: DataFrame, identity: ColumnLike, below: str = "n_below", size: str = "n_rows") -> DataFrame:
         """Add the number of the group's rows that sort strictly before each row, and the size of the group.
@@ -125,11 +117,14 @@ class SlicedWindow:
             .drop("_group", "_slice", "_is_cut", "_carried")
         )
 
-    def _find_cuts(self, rows: DataFrame, n_rows: int) -> DataFrame | None:
-        """The ascending cut points of every oversized group; None when all rows together fit one slice."""
-        slice_rows = max(rows_per_slice(rows.sparkSession), 2 * n_rows // MAX_CUTS)
-        if n_rows <= slice_rows:
-            return None
+    def _find_cuts(self, rows: DataFrame, n_rows: int) -> tuple[DataFrame | None, int]:
+        """The ascending cut points of every oversized group, and the most that any group has."""
+        spark = rows.sparkSession
+        largest = rows_per_slice(spark)
+        if n_rows <= largest:
+            return None, 0
+        fair_share = n_rows // (4 * spark.sparkContext.defaultParallelism)
+        slice_rows = max(min(largest, fair_share), largest // 10, 2 * n_rows // MAX_CUTS, 1)
         stride = min(_SAMPLES_PER_SLICE, slice_rows)
         points = rows.select(as_tuple(self._keys).alias("_group"), as_tuple(self._order).alias("_point"))
         cuts = (
@@ -140,7 +135,9 @@ class SlicedWindow:
             .groupBy("_group")
             .agg(F.sort_array(F.collect_set("_point")).alias("_cuts"))
         )
-        return materialize(cuts, "cut-points")
+        # Every pass over the rows must see the same cut points, so they are fixed here rather than sampled again.
+        fixed = cuts.toArrow()
+        return spark.createDataFrame(fixed, cuts.schema), max(map(len, fixed["_cuts"]), default=0)
 
     def _slice(self, rows: DataFrame) -> DataFrame:
         """Number each row's slice: even between two cut points, odd exactly on one, 0 in a group without any."""
@@ -155,7 +152,7 @@ class SlicedWindow:
 
     @staticmethod
     def _summarise(sliced: DataFrame, summary: Column) -> DataFrame:
-        return sliced.where("_is_cut").groupBy("_group", "_slice").agg(summary.alias("_summary"))
+        return sliced.where("_is_cut").groupBy("_slice", "_group").agg(summary.alias("_summary"))
 
 
 def _rows_before(window: WindowSpec) -> Column:

@@ -17,6 +17,8 @@ from reeltide.sources.table import Table
 
 log = logging.getLogger(__name__)
 
+_PAYLOAD_FIELDS = "snippet struct<channelId string>, _channel_metadata string"
+
 
 class BackfillReport(NamedTuple):
     """How many channels had videos without statistics, how many rows were updated, and the ``id`` of each."""
@@ -36,13 +38,12 @@ def backfill_channels(
     skew, and a short list needs no shuffle of the table at all.
     """
     stored = documents.read()
-    parsed = with_json_object(videos_only(stored), "payload", "snippet struct<channelId string>, _channel_metadata string")
+    parsed = with_json_object(videos_only(stored), "payload", _PAYLOAD_FIELDS)
     lacking = parsed.where(F.col("doc._channel_metadata").isNull() & is_filled("doc.snippet.channelId"))
-    wanted = lacking.select("id", F.col("doc.snippet.channelId").alias("channel_id"))
-    patch = F.to_json(channel_metadata(), {"ignoreNullFields": "false"}).alias("patch")
-    gaps = materialize(with_channel_stats(wanted, channel_stats(lookups)).select("id", "channel_id", patch), "backfill")
+    gaps = materialize(lacking.select("id", F.col("doc.snippet.channelId").alias("channel_id")), "backfill")
 
-    patches = gaps.dropna(subset="patch")
+    patch = F.to_json(channel_metadata(), {"ignoreNullFields": "false"})
+    patches = with_channel_stats(gaps, channel_stats(lookups), "id").where("matched").withColumn("patch", patch)
     if channel_limit is not None:
         chosen = patches.select("channel_id").distinct().orderBy("channel_id").limit(channel_limit)
         patches = patches.where(F.col("channel_id") <= chosen.agg(F.max("channel_id")).scalar())

@@ -17,13 +17,13 @@ from reeltide.sources.table import Table, with_unused_ids
 
 log = logging.getLogger(__name__)
 
-DOCUMENT_KEY = ["source", "external_id"]
+DOCUMENT_KEY = ["external_id", "source"]
 
 
 def unseen_documents(landed: DataFrame, stored: DataFrame) -> DataFrame:
     """The first landed copy of every document that has an id and is not among the ``stored`` ones."""
     first_copies = earliest_per_key(landed.dropna(subset="external_id"), DOCUMENT_KEY, ["last_modified", "object_key"])
-    return first_copies.join(stored, DOCUMENT_KEY, "left_anti")
+    return first_copies.join(stored, DOCUMENT_KEY, "left_anti").select(*landed.columns)
 
 
 def insert_landed(documents: Table, landed: DataFrame) -> int:
@@ -37,6 +37,6 @@ def insert_landed(documents: Table, landed: DataFrame) -> int:
 
 def not_recently_stored(records: DataFrame, raw: DataFrame, now: datetime, days: int = 7) -> DataFrame:
     """The video records with an id that was not stored in the last ``days``; ``stored_at`` tells of an older copy."""
-    stored = videos_only(raw).select(F.col("external_id").alias("video_id"), F.col("fetched_at").alias("stored_at"))
-    joined = lookup_join(records.where(is_filled("video_id")), stored, ["video_id"])
+    stored = videos_only(raw).groupBy("external_id").agg(F.max("fetched_at")).toDF("video_id", "stored_at")
+    joined = lookup_join(records.where(is_filled("video_id")), stored, ["video_id"], "left", spread_by="fetch_id")
     return joined.where(F.col("stored_at").isNull() | (F.col("stored_at") < instant(now - timedelta(days=days))))

@@ -43,18 +43,23 @@ class ApiResponses(NamedTuple):
 
 @dataclass(frozen=True)
 class IngestSettings:
-    """Which listings to read, how far, and how to gate what they list."""
+    """Which listings to read, how far, and how to gate what they list.
+
+    ``query_texts`` narrows the listings to those search terms, channel handles and regions; by default all are read.
+    """
 
     rules: GateRules
     programs: Sequence[str] = PROGRAMS
     page_limit: int = DEFAULT_PAGE_LIMIT
+    query_texts: Sequence[str] = ()
     detector: Detector = detect_by_stop_words
 
 
 def judged_candidates(responses: ApiResponses, settings: IngestSettings) -> DataFrame:
     """Each run's listed videos that it also fetched a record of. ``passed`` holds the record if the gates accept it."""
-    key = ["run_id", "video_id"]
-    candidates = first_sightings(listed_videos(responses.pages, settings.page_limit, settings.programs))
+    key = ["video_id", "run_id"]
+    wanted = F.col("query_text").isin(*settings.query_texts) if settings.query_texts else F.lit(True)
+    candidates = first_sightings(listed_videos(responses.pages.where(wanted), settings.page_limit, settings.programs))
     records = latest_per_key(responses.videos.select(*key, "fetch_id", *_RECORD_COLUMNS), key, ["fetch_id"])
     judged = with_verdicts(candidates.join(records, key), settings.rules, settings.detector)
     passed = F.when(F.col("is_relevant"), F.struct(*_RECORD_COLUMNS, *_GATE_COLUMNS))
@@ -80,14 +85,14 @@ def _payload() -> Column:
     return F.to_json(document, {"timeZone": "UTC", "ignoreNullFields": "true"})
 
 
-def new_documents(judged: DataFrame, channels: DataFrame, stored: DataFrame) -> DataFrame:
+def new_documents(judged: DataFrame, responses: ApiResponses, stored: DataFrame) -> DataFrame:
     """The documents to insert: every passing video that is not stored yet, from the first run in which it passed."""
     first_passes = earliest_per_key(judged.where(F.col("passed").isNotNull()), ["video_id"], ["run_id"])
     stored_ids = videos_only(stored).select(F.col("external_id").alias("video_id"))
     unseen = first_passes.join(stored_ids, "video_id", "left_anti").select(
         "*", "passed.*", F.col("passed.snippet.channelId").alias("channel_id")
     )
-    return with_channel_stats(unseen, channel_stats(channels)).select(
+    return with_channel_stats(unseen, channel_stats(responses.channels), "video_id", responses.videos).select(
         F.lit(VIDEO_SOURCE).alias("source"),
         F.col("video_id").alias("external_id"),
         "run_id",
@@ -146,7 +151,7 @@ def ingest(
     judged = judged_candidates(responses, settings)
     if runs is not None:
         judged = materialize(judged, "judged-candidates")
-    new = materialize(new_documents(judged, responses.channels, stored), "new-documents")
+    new = materialize(new_documents(judged, responses, stored), "new-documents")
     land_missing_documents(new, lake_root)
     if runs is not None:
         report = _run_report(responses.pages, judged, new, lake_root, time.monotonic() - started)

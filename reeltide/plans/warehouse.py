@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from reeltide.sources.dataset import SCHEMAS, load, table_path
 from reeltide.sources.files import path_exists
@@ -28,6 +28,10 @@ class Warehouse:
         self.check_outcomes = self.table("check_outcomes")
         self.publications = self.table("publications")
 
+    def input(self, name: str) -> DataFrame:
+        """An input table of the data folder."""
+        return load(self.spark, self.data_dir, name)
+
     def table(self, name: str) -> Table:
         """A table of this warehouse that starts empty."""
         return Table(self.spark, f"{self.root}/{name}")
@@ -49,7 +53,7 @@ class Warehouse:
 
     def _continued(self, name: str) -> Table:
         if path_exists(self.spark, table_path(self.data_dir, name)):
-            base = load(self.spark, self.data_dir, name)
+            base = self.input(name)
         else:
             base = self.spark.createDataFrame([], SCHEMAS[name]).limit(0)
         return Table(self.spark, f"{self.root}/{name}", base)

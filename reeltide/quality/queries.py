@@ -158,7 +158,7 @@ def check_recency(spark: SparkSession, data_dir: str, now: datetime = REPORTING_
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings of videos that were never stored."""
     readings, raw = _readings(spark, data_dir), load(spark, data_dir, "raw_content")
-    found = reconcile.orphans(readings, "external_id", raw, "external_id", _IS_VIDEO, _IS_VIDEO)
+    found = reconcile.orphans(readings, "external_id", raw, "external_id", _IS_VIDEO, _IS_VIDEO, row_id="id")
     return found.select("id", "external_id")
 
 

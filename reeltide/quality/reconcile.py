@@ -24,10 +24,15 @@ def orphans(
     parent_key: ColumnLike,
     child_filter: Column | str = "true",
     parent_filter: Column | str = "true",
+    row_id: str | None = None,
 ) -> DataFrame:
-    """The child rows whose non-null key has no parent, after each side has been filtered."""
+    """The child rows whose non-null key has no parent, after each side has been filtered.
+
+    The rows of a hot key are spread by ``row_id``, or else by all their values.
+    """
     parent_keys = parents.where(parent_filter).select(as_column(parent_key).alias(key)).distinct()
-    return lookup_join(children.where(child_filter).dropna(subset=key), parent_keys, [key], "left_anti")
+    keyed = children.where(child_filter).dropna(subset=key)
+    return lookup_join(keyed, parent_keys, [key], "left_anti", spread_by=row_id or F.struct(*keyed.columns))
 
 
 def differing_rows(a: DataFrame, b: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -97,5 +97,5 @@ def scorecard(resolved: DataFrame, mart: DataFrame, gains: DataFrame) -> DataFra
             F.max("published_at").alias("last_published_at"),
         )
     )
-    cards = lookup_join(resolved.select("handle", "channel_id"), channels, ["channel_id"])
+    cards = lookup_join(resolved.select("handle", "channel_id"), channels, ["channel_id"], "left", spread_by="handle")
     return cards.fillna(0, ["n_videos", "n_shorts", "n_trending", "total_views", "gained_24h"])

@@ -40,7 +40,8 @@ def _links(sets: DataFrame, counts: DataFrame) -> DataFrame:
     common. With a set's tags in order of frequency, each is therefore paired only with the run of those just after it.
     """
     linkable = counts.where(F.col("n_videos") >= MIN_SHARED_VIDEOS)
-    members = lookup_join(sets.select("set_id", "copies", F.explode("tags").alias("tag")), linkable, ["tag"], "inner")
+    uses = sets.select("set_id", "copies", F.explode("tags").alias("tag"))
+    members = lookup_join(uses, linkable, ["tag"], "inner", spread_by="set_id")
     by_frequency = members.groupBy("set_id", "copies").agg(
         F.sort_array(F.collect_list(F.struct("n_videos", "tag"))).alias("tags")
     )
@@ -67,7 +68,8 @@ def niches(raw: DataFrame) -> DataFrame:
     uses = sets.select(F.explode("tags").alias("tag"), "copies")
     counts = uses.groupBy("tag").agg(F.sum("copies").alias("n_videos"))
     linked = connected_components(_links(sets, counts), "one", "other").toDF("tag", "niche")
-    sized = lookup_join(linked, linked.groupBy("niche").agg(F.count("*").alias("niche_size")), ["niche"])
+    sizes = linked.groupBy("niche").agg(F.count("*").alias("niche_size"))
+    sized = lookup_join(linked, sizes, ["niche"], "inner", spread_by="tag")
     return counts.join(sized, "tag", "left").withColumns(
         {"niche": F.coalesce("niche", "tag"), "niche_size": F.coalesce("niche_size", F.lit(1))}
     )

@@ -36,7 +36,7 @@ def estimated_percentiles(mart: DataFrame) -> DataFrame:
     cohorts = videos.groupBy(*_COHORT).agg(
         F.count("*").alias("size"), F.percentile_approx("views_per_hour", middles, _ACCURACY).alias("marks")
     )
-    marked = lookup_join(videos, cohorts, _COHORT, "inner", nulls_match=True)
+    marked = lookup_join(videos, cohorts, _COHORT, "inner", spread_by="video_id", nulls_match=True)
     slower = F.least(F.round(F.col("marks_below") * F.col("size") / _N_MARKS), F.col("size") - 1)
     return with_count_below(marked, "marks_below", "marks", "views_per_hour", _N_MARKS).select(
         *videos.columns, (slower / F.greatest(F.col("size") - 1, F.lit(1))).alias("approx_pct")

@@ -132,11 +132,13 @@ def file_sizes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def objects_in_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of files in the shape of the lake table. Spark passes over empty and hidden files."""
+    """A folder of files in the shape of the lake table, without the hidden ones that start with ``.`` or ``_``."""
     root = _qualified_folder(spark, folder)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    return files.select(
+    filled = files.select(
         F.substr(F.col("path"), F.lit(len(root) + 2)).alias("object_key"),
         F.col("modificationTime").alias("last_modified"),
         F.col("content").cast("string").alias("body"),
     )
+    empty = file_sizes(spark, folder).where((F.col("size_bytes") == 0) & ~F.col("object_key").rlike("(^|/)[._]"))
+    return filled.union(empty.select("object_key", "last_modified", F.lit("")))

@@ -11,6 +11,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltide.functions.text import or_empty
 from reeltide.functions.times import utc_date
 from reeltide.sources.files import path_exists
 
@@ -44,7 +45,8 @@ def read_landed(spark: SparkSession, lake_root: str) -> DataFrame:
         records = files.withColumn("path", F.col("_metadata.file_path"))
     else:
         records = spark.createDataFrame([], f"{_RECORD}, path string").limit(0)
-    return records.select("source", "external_id", "dt", "fetched_at", "payload", "path")
+    # An empty source goes to the folder that Spark reads back as null.
+    return records.select(or_empty("source").alias("source"), "external_id", "dt", "fetched_at", "payload", "path")
 
 
 def landed_copies(documents: DataFrame, lake_root: str) -> DataFrame:

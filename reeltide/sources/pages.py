@@ -72,7 +72,7 @@ def first_sightings(listed: DataFrame) -> DataFrame:
     """
     priority = F.array_position(F.lit(list(PROGRAMS)), F.col("program")).alias("priority")
     return (
-        listed.groupBy("run_id", "video_id")
+        listed.groupBy("video_id", "run_id")
         .agg(
             F.min(F.struct(priority, "query_rank", "page_no", "item_no", "program")).alias("first"),
             F.count("*").alias("sightings"),

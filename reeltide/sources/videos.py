@@ -2,11 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reeltide.functions.columns import ColumnLike
 from reeltide.functions.text import is_filled
 from reeltide.operators.ranking import latest_per_key
+from reeltide.operators.sizing import across_cores
+from reeltide.sources.dataset import load
+
+
+def load_for_text_work(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The video records, laid out so that all cores share the work on their texts."""
+    return across_cores(load(spark, data_dir, "video_resources"))
+
+
+def record_channels(records: DataFrame) -> DataFrame:
+    """The ``channel_id`` of every record."""
+    return records.select(F.col("snippet.channelId").alias("channel_id"))
 
 
 def latest_records(records: DataFrame, *columns: ColumnLike) -> DataFrame:

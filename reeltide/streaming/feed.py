@@ -8,10 +8,11 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from reeltide.operators.sizing import estimated_bytes
 from reeltide.sources.dataset import SCHEMAS, load, table_path
 from reeltide.sources.scratch import scratch_path
 
-_MAX_ROWS_PER_REPLAY_FILE = 500_000
+_MIN_REPLAY_FILE_BYTES = 256 << 10
 
 
 def follow(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
@@ -27,8 +28,9 @@ def replay(spark: SparkSession, data_dir: str, table: str, batches: int = 3) ->
     rows, folder = load(spark, data_dir, table), table_path(data_dir, table)
     if len(rows.inputFiles()) < max(batches, 2):
         folder = scratch_path(spark, f"replay-{table}")
-        rows_per_file = min(math.ceil(rows.count() / batches), _MAX_ROWS_PER_REPLAY_FILE)
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        files_per_batch = math.ceil(estimated_bytes(rows) / batches / _MIN_REPLAY_FILE_BYTES)
+        n_files = batches * min(files_per_batch, spark.sparkContext.defaultParallelism)
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_files)).parquet(folder)
         rows = spark.read.schema(rows.schema).parquet(folder)
     return follow(spark, folder, table, files_per_batch=math.ceil(len(rows.inputFiles()) / batches))
 

@@ -10,6 +10,7 @@ from reeltide.functions.text import is_filled
 from reeltide.gates.language import Detector, detect_by_stop_words
 from reeltide.gates.rules import GateRules
 from reeltide.gates.verdicts import with_verdicts
+from reeltide.operators.sizing import will_be_broadcast
 from reeltide.plans.documents import DOCUMENT_KEY, unseen_documents
 from reeltide.sources.lake import landed_documents
 from reeltide.sources.scratch import materialize
@@ -29,7 +30,7 @@ class NewDocuments(StreamJob):
         self._documents = Table(spark, f"{self.folder}/documents")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return landed_documents(stream).select(*DOCUMENT_KEY, "object_key", "last_modified", "title", "body")
+        return landed_documents(stream).select("source", "external_id", "object_key", "last_modified", "title", "body")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         known = self._stored_keys
@@ -68,7 +69,8 @@ class RelevantVideos(StreamJob):
         return judged.where("is_relevant").select(*stream.columns, channel, *notes)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        self._videos.append(with_channel_stats(batch, self._channels), batch_label(batch_id))
+        passed = batch if will_be_broadcast(self._channels) else materialize(batch, "passed-videos")
+        self._videos.append(with_channel_stats(passed, self._channels, "fetch_id"), batch_label(batch_id))
 
     def result(self) -> DataFrame:
         return self._videos.read()

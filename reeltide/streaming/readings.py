@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltide.functions.times import shift, utc_date, utc_hour_start
-from reeltide.metrics.deltas import DEFAULT_HORIZONS, anchor_readings, gains_from_anchors, view_series
-from reeltide.operators.joins import lookup_join
+from reeltide.metrics.deltas import DEFAULT_HORIZONS, anchor_readings, gains_from_anchors, latest_times, view_series
 from reeltide.sources.scratch import materialize
 from reeltide.sources.table import KeyedTable, Table
 from reeltide.streaming.feed import StreamJob, batch_label
@@ -31,7 +30,7 @@ class LatestMetrics(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         counters = ["view_count", "like_count", "comment_count"]
         latest = F.max(F.struct(F.col("fetched_at").alias("latest_at"), "id", *counters))
-        items = stream.groupBy(*_ITEM).agg(latest.alias("latest"), F.count("*").alias("n_readings"))
+        items = stream.groupBy("external_id", "source").agg(latest.alias("latest"), F.count("*").alias("n_readings"))
         return items.select(*_ITEM, "latest.*", "n_readings").drop("id")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -86,7 +85,7 @@ class ViewGains(StreamJob):
 
     Per video it remembers the latest reading and the prior one of each horizon. New priors can only come from these,
     from the batch, or from stored readings that a horizon has passed over because the latest reading moved on. So a
-    batch reads the last few days of the snapshot table, never a video's whole history.
+    batch reads the snapshot table only back to the longest horizon before the previous reading of its videos.
     """
 
     def __init__(self, spark: SparkSession, folder: str, horizons: Sequence[int] = DEFAULT_HORIZONS):
@@ -96,28 +95,24 @@ class ViewGains(StreamJob):
         self.snapshots = Table(spark, f"{self.folder}/snapshots")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.snapshots.append(batch.withColumn("dt", utc_date("fetched_at")), batch_label(batch_id))
-        candidates = view_series(arrived)
-        if self._anchors.exists():
-            candidates = candidates.unionByName(self._still_relevant(candidates))
-        self._anchors.upsert(anchor_readings(candidates, self._horizons))
+        earlier = self.snapshots.read() if self._anchors.exists() else None
+        dated = batch.withColumn("dt", utc_date("fetched_at"))
+        arrived = view_series(self.snapshots.append(dated, batch_label(batch_id)))
+        candidates, newest = (arrived, latest_times(arrived)) if earlier is None else self._recall(arrived, earlier)
+        self._anchors.upsert(anchor_readings(candidates, newest, self._horizons))
 
     def result(self) -> DataFrame:
         return gains_from_anchors(self._anchors.read(), self._horizons)
 
-    def _still_relevant(self, arrived: DataFrame) -> DataFrame:
-        """The stored readings of the batch's videos that may be their latest or a prior one from now on."""
-        touched = arrived.groupBy("external_id").agg(F.max("fetched_at").alias("arrived_until"))
-        known = materialize(self._anchors.read(only=touched).join(touched, "external_id"), "anchors")
+    def _recall(self, arrived: DataFrame, earlier: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """For the batch's videos, all readings that may be a latest or a prior one now, and their latest times."""
+        touched = latest_times(arrived)
+        known = materialize(touched.join(self._anchors.read(only=touched), "external_id", "left"), "anchors")
         anchors = known.select("external_id", F.inline(F.array_compact(F.array_append("priors", F.col("latest")))))
 
-        moved_on = known.where(F.col("arrived_until") > F.col("latest.fetched_at")).select(
-            "external_id",
-            shift("latest.fetched_at", -max(self._horizons), "hour").alias("since"),
-            shift("arrived_until", -min(self._horizons), "hour").alias("until"),
-        )
-        first_day = moved_on.agg(utc_date(F.min("since"))).first()[0]
-        recent = view_series(self.snapshots.read().where(F.col("dt") >= first_day))
-        passed_over = lookup_join(recent, moved_on, ["external_id"], "inner")
-        within = passed_over.where(F.col("fetched_at").between(F.col("since"), F.col("until")))
-        return anchors.unionByName(within.select(*anchors.columns))
+        read_before = F.col("latest.fetched_at")
+        moved_on = known.where(F.col("latest_at") > read_before)
+        first_day = moved_on.agg(utc_date(shift(F.min(read_before), -max(self._horizons), "hour"))).first()[0]
+        passed_over = view_series(earlier.where(F.col("dt") >= first_day))
+        newest = known.select("external_id", F.greatest("latest_at", read_before).alias("latest_at"))
+        return arrived.unionByName(anchors).unionByName(passed_over), newest

@@ -7,8 +7,9 @@ from pathlib import Path
 
 import pytest
 
-from reeltide.operators.windows import ROWS_PER_SLICE_SETTING
+from reeltide.operators.sizing import ROWS_PER_SLICE_SETTING
 from reeltide.session import build_session
+from tests.awkward import write_awkward_tables
 from tests.support import settings
 
 
@@ -38,6 +39,22 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_data(spark, tmp_path_factory) -> Path:
+    """A data folder of small made-up tables that are full of nulls, ties, repeats and broken values."""
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(folder)
+    return folder
+
+
+@pytest.fixture(scope="session", params=["sample", "awkward"])
+def data_dir(request) -> Path:
+    """Each of the two data folders that the queries are compared with their SQL on."""
+    if request.param == "sample":
+        return request.getfixturevalue("data_root") / "sf0.01"
+    return request.getfixturevalue("awkward_data")
+
+
 @pytest.fixture
 def as_if_huge(spark):
     """Make small inputs take the paths meant for huge ones: groups are sliced and no lookup is broadcast."""

@@ -8,9 +8,11 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from types import ModuleType
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -48,6 +50,26 @@ def stored_video(number: int, video_id: str, fetched_at: datetime | None = None,
     return number, "youtube", video_id, fetched_at or jan(30), json.dumps({"id": video_id, **payload})
 
 
+def video_record(fetch_id: int, title: str | None, description: str | None = None, **snippet: object) -> dict:
+    """A row of the API's video records, of a video named after its ``fetch_id``."""
+    text = {"title": title, "description": description}
+    return {"fetch_id": fetch_id, "run_id": 1, "video_id": f"v{fetch_id}", "fetched_at": jan(2), "snippet": text | snippet}
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop(*args: object, **kwargs: object) -> None:
+    """Put in place of a step to kill a job there."""
+    raise Stopped
+
+
+def files_under(folder: Path | str) -> dict[Path, int]:
+    """Every file below a folder with the time at which it was written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def _tuples(arrow: pa.Table) -> list[tuple]:
     def plain(value: object) -> object:
         return value.astimezone(UTC) if isinstance(value, datetime) and value.tzinfo else value
@@ -80,7 +102,7 @@ def run_sql(sql: str, data_dir: Path) -> pa.Table:
             path = Path(data_dir) / f"{name}.parquet"
             if path.exists():
                 connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def sql_rows(sql: str, data_dir: Path) -> list[tuple]:
@@ -104,6 +126,14 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: Path) -> None:
     assert len(actual_rows) == len(expected_rows), f"got {len(actual_rows)} rows, expected {len(expected_rows)}"
 
 
+def stated_in_sql(queries: ModuleType, statements: ModuleType) -> pytest.MarkDecorator:
+    """Run a test with every ``query`` of a module and the ``sql`` constant of the same name."""
+    names = [name for name in vars(queries) if name.islower() and hasattr(statements, name.upper())]
+    own = [name for name in names if getattr(queries, name).__module__ == queries.__name__]
+    cases = [(getattr(queries, name), getattr(statements, name.upper())) for name in own]
+    return pytest.mark.parametrize(("query", "sql"), cases, ids=own)
+
+
 def final_plan(frame: DataFrame) -> str:
     """The physical plan that adaptive execution ended up running."""
     frame.collect()
