@@ -26,14 +26,14 @@ from reeltide.plans.archive import RAW_VIDEO_PREFIX, archive_non_english
 from reeltide.plans.backfill import backfill_channels
 from reeltide.plans.documents import insert_landed
 from reeltide.plans.ingest import ApiResponses, IngestSettings, ingest
-from reeltide.plans.refresh import check_mart, checked_relations, refresh
+from reeltide.plans.refresh import check_mart, refresh
 from reeltide.plans.warehouse import Warehouse
-from reeltide.quality.suite import has_errors, mart_checks
+from reeltide.quality.declared import checked_relations, declared_checks
+from reeltide.quality.suite import has_errors
 from reeltide.session import build_session
 from reeltide.sources import lake
 from reeltide.sources.csv_files import read_typed_csv
 from reeltide.sources.pages import DEFAULT_PAGE_LIMIT, PROGRAMS
-from reeltide.sources.scratch import materialize
 from reeltide.streaming.feed import follow
 from reeltide.streaming.intake import NewDocuments, RelevantVideos
 from reeltide.streaming.readings import HourlyActivity, LatestMetrics, ViewGains
@@ -87,7 +87,7 @@ def _insert_landed(house: Warehouse, args: Namespace) -> None:
     """Add the landed documents that the document table lacks."""
     objects = lake.objects_in_folder(house.spark, args.folder) if args.folder else house.lake_objects.read()
     tally = Observation()
-    n_inserted = insert_landed(house.documents, materialize(lake.landed_documents(objects, tally), "landed"))
+    n_inserted = insert_landed(house.documents, objects, tally)
     print(f"inserted {n_inserted} documents, skipped {tally.get['skipped']} unreadable objects")
 
 
@@ -123,11 +123,11 @@ def _build_mart(house: Warehouse, args: Namespace) -> None:
 
 def _check(house: Warehouse, args: Namespace) -> int:
     """Run the declared checks on documents, staging and mart. Exits with 1 if any of them errors."""
-    declared = {check.name: check for check in mart_checks()}
+    declared, relations = declared_checks(), checked_relations(house.documents.read(), house.mart.read(), args.now)
     for name in args.findings:
         if name not in declared:
             raise SystemExit(f"unknown check {name!r}; the checks are {', '.join(declared)}")
-        house.table(f"findings/{name}").replace(declared[name].findings(checked_relations(house, args.now))).show()
+        house.table(f"findings/{name}").replace(declared[name].findings(relations)).show()
     return _verdict(check_mart(house, args.now))
 
 

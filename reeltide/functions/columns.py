@@ -5,9 +5,9 @@ from __future__ import annotations
 import json
 import operator
 from collections.abc import Callable, Iterable
-from functools import reduce
+from functools import lru_cache, reduce, wraps
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ColumnLike = Column | str
@@ -50,3 +50,12 @@ def evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     The output of a generator cannot be copied that way. Filters on the other columns still reach the scan.
     """
     return rows.withColumn(name, F.explode(F.array(costly)))
+
+
+def built_once[T](build: Callable[[], T]) -> Callable[[], T]:
+    """Reuse the expressions that a function builds for as long as the session lasts.
+
+    Every operator in an expression is a call into the JVM. For the mart's hundreds that takes longer than a small run.
+    """
+    for_context = lru_cache(maxsize=1)(lambda _context: build())
+    return wraps(build)(lambda: for_context(SparkSession.active().sparkContext))

@@ -34,7 +34,8 @@ def document(text: str) -> str:
 
 def host(url: str) -> str:
     """SQL for the host of a URL."""
-    return f"regexp_extract(replace(replace(replace({url}, 'android-app://', ''), 'http://', ''), 'https://', ''), '^[^/?]*')"
+    bare = f"replace(replace(replace({url}, 'android-app://', ''), 'http://', ''), 'https://', '')"
+    return f"regexp_extract({bare}, '^[^/?]*')"
 
 
 def parameter(url: str, name: str) -> str:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltide.functions.columns import evaluate_once
 from reeltide.functions.text import WHITE_SPACE, any_literal, video_text
 
 # A detector takes rows and an expression for their text, and adds the column ``detected_language``.
@@ -28,6 +30,28 @@ def detect_by_stop_words(rows: DataFrame, text: Column) -> DataFrame:
     return rows.withColumn("detected_language", language)
 
 
+def detect_with(identify: Callable[[str], str | None]) -> Detector:
+    """A detector from any Python function that names a text's language, such as that of a detection library.
+
+    Texts reach it in Arrow batches, each distinct one once. A text that is blank, or on which it fails, is unknown.
+    """
+
+    def language_of(text: str) -> str:
+        try:
+            return (identify(text) if text.strip() else None) or UNKNOWN_LANGUAGE
+        except Exception:
+            return UNKNOWN_LANGUAGE
+
+    def detect(rows: DataFrame, text: Column) -> DataFrame:
+        @F.pandas_udf("string")
+        def languages(texts: pd.Series) -> pd.Series:
+            return texts.map({one: language_of(one) for one in texts.unique()})
+
+        return evaluate_once(rows, "detected_language", languages(text))
+
+    return detect
+
+
 def with_language(records: DataFrame, allowed: Sequence[str], detector: Detector = detect_by_stop_words) -> DataFrame:
     """Add ``detected_language`` of each record's title and description, and ``language_ok``."""
     detected = detector(records, video_text("snippet"))

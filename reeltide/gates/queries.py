@@ -1,10 +1,11 @@
-"""Ready-made queries that show what each gate makes of the incoming video records."""
+"""Ready-made queries that show what each gate makes of the incoming and the stored videos."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltide.gates.audit import audit_stored
 from reeltide.gates.language import with_language
 from reeltide.gates.rules import GateRules, load_rules
 from reeltide.gates.topics import with_topics
@@ -52,3 +53,8 @@ def gate_videos(spark: SparkSession, data_dir: str) -> DataFrame:
 def gate_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ingest run, how many records each gate rejected and what share passed."""
     return rejections_per_run(with_verdicts(load_for_text_work(spark, data_dir), load_rules(spark, data_dir)))
+
+
+def regate_stored_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stored videos the current rules would turn away and why, and the topics that each would gain or lose."""
+    return audit_stored(load(spark, data_dir, "raw_content"), load_rules(spark, data_dir))

@@ -1,6 +1,6 @@
 """What the queries of this package return, stated independently in DuckDB SQL. The tests compare the two."""
 
-from reeltide.functions.sql import SPACE
+from reeltide.functions.sql import SPACE, document
 
 
 def _entries(list_name: str) -> str:
@@ -70,3 +70,22 @@ SELECT run_id, count(*) AS total,
 FROM video_resources JOIN ({GATE_VIDEOS}) USING (fetch_id)
 GROUP BY run_id
 """
+
+# Presents the stored videos under the name of the incoming ones, so that the same gates apply.
+REGATE_STORED_VIDEOS = f"""
+WITH video_resources AS (
+    SELECT id AS fetch_id, external_id AS video_id,
+           {{'title': doc ->> '$.snippet.title', 'description': doc ->> '$.snippet.description',
+             'categoryId': doc ->> '$.snippet.categoryId',
+             'defaultAudioLanguage': doc ->> '$.snippet.defaultAudioLanguage'}} AS snippet,
+           list_distinct(coalesce(doc ->> '$._filter_metadata.detected_topics[*]', [])) AS noted
+    FROM (SELECT *, {document("payload")} AS doc FROM raw_content WHERE source = 'youtube')
+)
+SELECT g.video_id, is_relevant,
+       list_where(['has_title', 'audio_language_ok', 'category_ok', 'language_ok', 'topics_ok'],
+                  [NOT has_title, NOT audio_language_ok, NOT category_ok, NOT language_ok, NOT topics_ok])
+           AS failed_verdicts,
+       list_sort(list_filter(detected_topics, lambda topic: NOT list_contains(noted, topic))) AS topics_gained,
+       list_sort(list_filter(noted, lambda topic: NOT list_contains(detected_topics, topic))) AS topics_lost
+FROM ({GATE_VIDEOS}) AS g JOIN video_resources USING (fetch_id)
+"""

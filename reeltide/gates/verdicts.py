@@ -12,7 +12,7 @@ from reeltide.gates.rules import GateRules
 from reeltide.gates.topics import with_topics
 
 UNKNOWN_CATEGORY = "Unknown"
-_VERDICTS = ("has_title", "audio_language_ok", "category_ok", "language_ok", "topics_ok")
+VERDICTS = ("has_title", "audio_language_ok", "category_ok", "language_ok", "topics_ok")
 
 
 def with_category(records: DataFrame, rules: GateRules) -> DataFrame:
@@ -33,7 +33,7 @@ def with_verdicts(records: DataFrame, rules: GateRules, detector: Detector = det
             "has_title": is_filled("snippet.title"),
             "audio_language_ok": is_english_audio("snippet.defaultAudioLanguage", empty_is_english=True),
         }
-    ).withColumn("is_relevant", all_of(map(F.col, _VERDICTS)))
+    ).withColumn("is_relevant", all_of(map(F.col, VERDICTS)))
 
 
 def rejections_per_run(verdicts: DataFrame) -> DataFrame:

@@ -15,14 +15,14 @@ from reeltide.learning.text import TextClassifier, annotated_texts
 
 @dataclass(frozen=True)
 class LearnedDetector:
-    """Names the likeliest language from a text's letter trigrams. Pass it wherever the gates take a ``detector``."""
+    """Names a text's likeliest language from its word pieces. Pass it wherever the gates take a ``detector``."""
 
     classifier: TextClassifier
 
     @classmethod
     def train(cls, records: DataFrame, annotations: DataFrame, before: datetime) -> LearnedDetector:
         """Learn from the languages annotated ``before`` a time."""
-        return cls(TextClassifier.fit(annotated_texts(records, annotations, "text_language", before), "trigrams"))
+        return cls(TextClassifier.fit(annotated_texts(records, annotations, "text_language", before), "pieces"))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LearnedDetector:

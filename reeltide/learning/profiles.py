@@ -9,13 +9,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltide.operators.sizing import rows_per_slice
 from reeltide.sources.scratch import materialize
 
 MART_INPUTS = ("video_id", "view_count", "duration_seconds", "views_per_hour", "engagement_ratio_raw")
 
 # Ratios above this come from videos with hardly any views, and would get clusters of their own.
 _MAX_ENGAGEMENT = 0.25
+_POINTS_PER_PARTITION = 50_000
 _MAX_PARTITIONS = 20_000
 
 
@@ -39,7 +39,7 @@ def performance_profiles(mart: DataFrame, n_profiles: int = 8, seed: int = 1) ->
         return videos.withColumn("cluster_no", F.lit(0))
 
     features = array_to_vector(F.array(*scaled))
-    n_partitions = min(math.ceil(n_videos / rows_per_slice(mart.sparkSession)), _MAX_PARTITIONS)
+    n_partitions = min(math.ceil(n_videos / _POINTS_PER_PARTITION), _MAX_PARTITIONS)
     points = videos.repartition(n_partitions, "video_id").sortWithinPartitions(*measures)
     learner = KMeans(k=n_profiles, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster_no")
     model = learner.fit(points.select(features.alias("features")))

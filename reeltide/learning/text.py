@@ -23,26 +23,18 @@ from reeltide.sources.videos import latest_records
 MAX_LABELS = 500
 N_BUCKETS = 1 << 15
 
+# What counts as a token. Pieces of up to three letters also work for scripts that are written without spaces.
+TOKENISERS = {"words": r"[\p{L}\p{M}]++", "pieces": r"[\p{L}\p{M}]{1,3}+"}
 
-def _letters(text: Column) -> Column:
-    """The lower-cased text with one space in place of each link and each run of other characters than letters."""
-    return F.regexp_replace(F.lower(text), r"(?:://\S*+|[^\p{L}\p{M}])++", " ")
 
-
-def _words(text: Column) -> Column:
-    return F.array_remove(F.split(_letters(text), " "), "")
-
-
-def _letter_trigrams(text: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(" "), F.trim(_letters(text)), F.lit(" ")), F.lit(r"(?=(...))."), 1)
-
-
-TOKENISERS = {"words": _words, "trigrams": _letter_trigrams}
+def _tokens(text: Column, tokeniser: str) -> Column:
+    """The tokens of the whole lower-cased text, leaving out those of links."""
+    return F.regexp_extract_all(F.regexp_replace(F.lower(text), r"://\S*+", ""), F.lit(TOKENISERS[tokeniser]), 0)
 
 
 def _with_features(rows: DataFrame, text: Column, tokeniser: str) -> DataFrame:
     hasher = HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=N_BUCKETS, binary=True)
-    return hasher.transform(rows.withColumn("_tokens", TOKENISERS[tokeniser](text))).drop("_tokens")
+    return hasher.transform(rows.withColumn("_tokens", _tokens(text, tokeniser))).drop("_tokens")
 
 
 def annotated_texts(records: DataFrame, annotations: DataFrame, label: str, before: datetime) -> DataFrame:

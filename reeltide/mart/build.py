@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltide.functions.times import instant, utc_date
 from reeltide.mart import trending
 from reeltide.mart.features import with_features
 from reeltide.mart.staging import STAGING_COLUMNS, staged_videos
+from reeltide.operators.sizing import rows_per_slice
 from reeltide.sources.dataset import VIDEO_SOURCE, videos_only
 from reeltide.sources.table import Table
 
@@ -31,33 +32,38 @@ TABLE_COLUMNS = [*MART_COLUMNS, "dt"]
 _RANKED_COLUMNS = (*trending.COHORTS, "is_trending")
 
 
-def mart_rows(raw: DataFrame, now: datetime, columns: Sequence[str] = MART_COLUMNS) -> DataFrame:
-    """One row per stored video with the asked-for ``columns``: any of :data:`TABLE_COLUMNS`, or ``document_id``.
-
-    Only those columns pass through the two ranking shuffles, and there is no shuffle if none of them needs a rank.
-    """
+def _features(raw: DataFrame, now: datetime) -> DataFrame:
     staged = staged_videos(raw, now, [*STAGING_COLUMNS, "document_id"])
-    videos = with_features(staged, instant(now)).withColumns(
-        {"trending_reason": trending.trending_reason(), "dt": utc_date("fetched_date")}
-    )
-    if set(columns).isdisjoint(_RANKED_COLUMNS):
-        return videos.select(*columns)
+    labels = {"trending_reason": trending.trending_reason(), "dt": utc_date("fetched_date")}
+    return with_features(staged, instant(now)).withColumns(labels)
+
+
+def _ranked(videos: DataFrame, n_videos: int, columns: Sequence[str]) -> DataFrame:
     labelled = "is_trending" in columns
     needed = {*columns, *trending.RANKING_INPUTS, *(trending.LABEL_INPUTS if labelled else ())}
-    narrow = videos.select(*(name for name in videos.columns if name in needed))
-    ranked = trending.with_percentiles(narrow, videos_only(raw).count())
+    ranked = trending.with_percentiles(videos.select(*(name for name in videos.columns if name in needed)), n_videos)
     return (ranked.withColumn("is_trending", trending.is_trending()) if labelled else ranked).select(*columns)
 
 
-def mart_rows_where(raw: DataFrame, now: datetime, wanted: Column) -> DataFrame:
-    """The table rows of just the documents for which ``wanted`` holds, such as one day's, ranked among all videos.
+def mart_rows(
+    raw: DataFrame, now: datetime, columns: Sequence[str] = MART_COLUMNS, only: Column | None = None
+) -> DataFrame:
+    """One row per stored video with the asked-for ``columns``, which may be any of :data:`TABLE_COLUMNS`.
+
+    ``only`` is a condition on the documents, such as a fetch day. It narrows the result, but not the cohorts.
 
-    The other videos contribute only the few columns that ranking needs.
+    There is no shuffle unless a column needs a rank. In a large table the texts stay out of the two ranking shuffles,
+    and the ranks are joined back to them.
     """
-    ranks = mart_rows(raw, now, ["document_id", *_RANKED_COLUMNS])
-    own_columns = [name for name in TABLE_COLUMNS if name not in _RANKED_COLUMNS]
-    features = mart_rows(raw.where(wanted), now, ["document_id", *own_columns])
-    return features.join(ranks, "document_id").select(*TABLE_COLUMNS)
+    videos = _features(raw if only is None else raw.where(only), now)
+    if set(columns).isdisjoint(_RANKED_COLUMNS):
+        return videos.select(*columns)
+    n_videos = videos_only(raw).count()
+    bulky = "description" in columns and n_videos > rows_per_slice(raw.sparkSession)
+    if only is None and not bulky:
+        return _ranked(videos, n_videos, columns)
+    ranks = _ranked(_features(raw, now), n_videos, ["document_id", *_RANKED_COLUMNS])
+    return videos.join(ranks, "document_id").select(*columns)
 
 
 def build_mart(raw: DataFrame, now: datetime, table: Table, label: str = "") -> DataFrame:
@@ -72,7 +78,7 @@ def features_path(lake_root: str) -> str:
 
 
 def publish_days(mart: DataFrame, lake_root: str) -> None:
-    """Write mart rows into one Parquet folder per ``dt``. Those days are replaced whole; other days stay as they are."""
+    """Write mart rows into one Parquet folder per ``dt``. Those days are replaced whole; the others are left alone."""
     (
         mart.withColumn("source", F.lit(VIDEO_SOURCE))
         .hint("rebalance", "dt")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltide.functions.columns import built_once
 from reeltide.functions.text import has_term, or_empty
 from reeltide.functions.times import MICROS_PER_HOUR, micros_between, utc_hour, utc_weekday
 from reeltide.mart.engagement import engagement_tier
@@ -13,11 +14,15 @@ from reeltide.mart.shorts import content_type, length_bucket
 # The wording that each title flag looks for. Pronouns are matched case-sensitively, all else in any case.
 PERSONAL_PRONOUNS = ("you", "your", "we", "our")
 TITLE_WORDING = {
-    "has_emotional_words": "best, top, ultimate, amazing, incredible, unbelievable, shocking, crazy, insane, epic, "
-    "must-see",
-    "has_negative_words": "no, never, don't, not, nothing, worst, avoid, stop, fail, mistake, scam",
-    "has_urgency_words": "now, today, urgent, before it's gone, limited, hurry, soon, instant",
-    "has_clickbait_phrases": "secret, revealed, you won't believe, the truth about",
+    "has_emotional_words": (
+        "best", "top", "ultimate", "amazing", "incredible", "unbelievable", "shocking", "crazy", "insane", "epic",
+        "must-see",
+    ),
+    "has_negative_words": (
+        "no", "never", "don't", "not", "nothing", "worst", "avoid", "stop", "fail", "mistake", "scam",
+    ),
+    "has_urgency_words": ("now", "today", "urgent", "before it's gone", "limited", "hurry", "soon", "instant"),
+    "has_clickbait_phrases": ("secret", "revealed", "you won't believe", "the truth about"),
 }
 TITLE_SIGNALS = ("title_has_numbers", "has_question_mark", "has_personal_pronouns", *TITLE_WORDING)
 
@@ -35,7 +40,7 @@ def title_signals(title: Column) -> dict[str, Column]:
         "title_has_numbers": or_empty(title).rlike("[0-9]"),
         "has_question_mark": or_empty(title).rlike("[?!]"),
         "has_personal_pronouns": has_term(title, PERSONAL_PRONOUNS, ignore_case=False),
-        **{name: has_term(title, terms.split(", ")) for name, terms in TITLE_WORDING.items()},
+        **{name: has_term(title, terms) for name, terms in TITLE_WORDING.items()},
     }
 
 
@@ -54,18 +59,21 @@ def with_velocity(videos: DataFrame, now: Column) -> DataFrame:
     )
 
 
+@built_once
+def _other_features() -> dict[str, Column]:
+    subscribers = F.col("channel_subscriber_count")
+    return {
+        "views_per_hour_per_1k_subs": F.when(subscribers > 0, F.col("views_per_hour") / (subscribers / 1000)),
+        "hour_of_day": utc_hour("published_at"),
+        "day_of_week": utc_weekday("published_at"),
+        "content_type": content_type(F.col("is_short")),
+        "content_length_bucket": length_bucket(F.col("duration_seconds")),
+        "engagement_tier": engagement_tier(F.col("engagement_ratio_raw")),
+        "title_len": F.length("title"),
+        **title_signals(F.col("title")),
+    }
+
+
 def with_features(staged: DataFrame, now: Column) -> DataFrame:
     """Add to staged videos every mart feature that does not depend on other videos."""
-    subscribers = F.col("channel_subscriber_count")
-    return with_velocity(staged, now).withColumns(
-        {
-            "views_per_hour_per_1k_subs": F.when(subscribers > 0, F.col("views_per_hour") / (subscribers / 1000)),
-            "hour_of_day": utc_hour("published_at"),
-            "day_of_week": utc_weekday("published_at"),
-            "content_type": content_type(F.col("is_short")),
-            "content_length_bucket": length_bucket(F.col("duration_seconds")),
-            "engagement_tier": engagement_tier(F.col("engagement_ratio_raw")),
-            "title_len": F.length("title"),
-            **title_signals(F.col("title")),
-        }
-    )
+    return with_velocity(staged, now).withColumns(_other_features())

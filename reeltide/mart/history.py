@@ -35,11 +35,14 @@ def replay_trending(raw: DataFrame, readings: DataFrame, moments: Calendar) -> D
     kept = ["video_id", "category_id", "channel_id", "published_at", "is_short"]
     videos = staged_videos(raw, moments.end, [*kept, *_COUNTS, "fetched_at"])
     stored = F.struct(F.lit(-1).cast("bigint").alias("moment"), *_COUNTS)
-    latest_update = F.array_max(F.filter("updates", lambda entry: entry["moment"] <= F.col("moment")))
+    timeline = F.sort_array(F.array_append(F.coalesce("updates", F.array()), stored))
+    valid_until = F.coalesce(F.get("timeline", F.col("step") + 1)["moment"] - 1, last_moment)
     as_known = (
         videos.join(updates, "video_id", "left")
-        .withColumn("moment", F.explode(integers_between(known_from, last_moment)))
-        .select(*kept, moments.start_of("moment").alias("as_of"), F.coalesce(latest_update, stored).alias("counts"))
+        .select(*kept, known_from.alias("stored_from"), timeline.alias("timeline"))
+        .select("*", F.posexplode("timeline").alias("step", "counts"))
+        .withColumn("moment", F.explode(integers_between(F.greatest("counts.moment", "stored_from"), valid_until)))
+        .select(*kept, moments.start_of("moment").alias("as_of"), "counts")
         .withColumns(
             {
                 "view_count": F.col("counts.view_count"),

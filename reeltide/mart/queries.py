@@ -8,15 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltide.functions.times import start_of_date, utc_date
-from reeltide.mart.build import (
-    MART_COLUMNS,
-    TABLE_COLUMNS,
-    build_mart,
-    features_path,
-    mart_rows,
-    mart_rows_where,
-    publish_days,
-)
+from reeltide.mart.build import MART_COLUMNS, TABLE_COLUMNS, build_mart, features_path, mart_rows, publish_days
 from reeltide.mart.features import TITLE_SIGNALS
 from reeltide.mart.history import replay_trending
 from reeltide.mart.staging import create_staging_view
@@ -86,6 +78,6 @@ def publish_feature_days(spark: SparkSession, data_dir: str, now: datetime = REP
     publish_days(today, lake_root)
     newest_day = F.lit(videos_only(raw).agg(utc_date(F.max("fetched_at"))).first()[0])
     fetched_that_day = F.col("fetched_at") >= start_of_date(newest_day)
-    publish_days(mart_rows_where(raw, now + timedelta(days=1), fetched_that_day), lake_root)
+    publish_days(mart_rows(raw, now + timedelta(days=1), TABLE_COLUMNS, only=fetched_that_day), lake_root)
     published = spark.read.schema(today.schema).parquet(features_path(lake_root))
     return published.select("video_id", "dt", "view_count", "age_hours", "age_bucket", "views_per_hour", "is_trending")

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltide.functions.columns import built_once
 from reeltide.functions.parsing import duration_seconds, integer_text, readable_time, with_json_object
 from reeltide.functions.text import is_english_audio
 from reeltide.functions.times import instant, utc_midnight, whole_days_between
@@ -39,7 +40,8 @@ STAGING_COLUMNS = """
 def video_documents(raw: DataFrame, fields: str = PAYLOAD_FIELDS) -> DataFrame:
     """``document_id``, ``video_id``, ``fetched_at`` and the declared payload fields of every stored video."""
     parsed = with_json_object(videos_only(raw), "payload", fields)
-    return parsed.select(F.col("id").alias("document_id"), F.col("external_id").alias("video_id"), "fetched_at", "doc.*")
+    named = parsed.withColumnsRenamed({"id": "document_id", "external_id": "video_id"})
+    return named.select("document_id", "video_id", "fetched_at", "doc.*")
 
 
 def stored_count(field: str) -> Column:
@@ -51,48 +53,52 @@ def _list(field: str) -> Column:
     return F.coalesce(field, F.array())
 
 
+@built_once
+def _read_fields() -> dict[str, Column]:
+    return {
+        "title": F.coalesce("snippet.localized.title", "snippet.title"),
+        "description": F.coalesce("snippet.localized.description", "snippet.description", F.lit("")),
+        "channel_id": F.col("snippet.channelId"),
+        "channel_title": F.col("snippet.channelTitle"),
+        "published_at": readable_time("snippet.publishedAt"),
+        "category_id": F.col("snippet.categoryId"),
+        "default_audio_language": F.col("snippet.defaultAudioLanguage"),
+        "tags": _list("snippet.tags"),
+        "view_count": stored_count("viewCount"),
+        "like_count": stored_count("likeCount"),
+        "comment_count": stored_count("commentCount"),
+        "duration_seconds": duration_seconds("contentDetails.duration"),
+        "topic_categories": _list("topicDetails.topicCategories"),
+        "detected_language": F.col("_filter_metadata.detected_language"),
+        "category_name": F.col("_filter_metadata.category_name"),
+        "detected_topics": _list("_filter_metadata.detected_topics"),
+        "channel_subscriber_count": integer_text("_channel_metadata.subscriberCount"),
+        "channel_video_count": integer_text("_channel_metadata.videoCount"),
+        "channel_hidden_subscribers": F.col("_channel_metadata.hiddenSubscriberCount"),
+        "yt_trending_seen": F.coalesce("_source_flags.youtube_trending", F.lit(False)),
+    }
+
+
+@built_once
+def _derived_fields() -> dict[str, Column]:
+    counts = (F.col("view_count"), F.col("like_count"), F.col("comment_count"))
+    return {
+        "description": F.substring("description", 1, DESCRIPTION_PREVIEW_LENGTH),
+        "audio_language_is_english": is_english_audio("default_audio_language", empty_is_english=False),
+        "is_short": is_short(F.col("title"), F.col("tags"), F.col("duration_seconds")),
+        "engagement_ratio_raw": engagement_ratio(*counts),
+        "engagement_rate": engagement_rate(*counts),
+        "fetched_date": utc_midnight("fetched_at"),
+    }
+
+
 def staged_videos(raw: DataFrame, now: datetime, columns: Sequence[str] = STAGING_COLUMNS) -> DataFrame:
     """Flatten the video documents into ``columns``: any of the view's, ``document_id`` or ``fetched_at``.
 
     A field that cannot be read affects only itself.
     """
-    read = video_documents(raw).withColumns(
-        {
-            "title": F.coalesce("snippet.localized.title", "snippet.title"),
-            "description": F.coalesce("snippet.localized.description", "snippet.description", F.lit("")),
-            "channel_id": F.col("snippet.channelId"),
-            "channel_title": F.col("snippet.channelTitle"),
-            "published_at": readable_time("snippet.publishedAt"),
-            "category_id": F.col("snippet.categoryId"),
-            "default_audio_language": F.col("snippet.defaultAudioLanguage"),
-            "tags": _list("snippet.tags"),
-            "view_count": stored_count("viewCount"),
-            "like_count": stored_count("likeCount"),
-            "comment_count": stored_count("commentCount"),
-            "duration_seconds": duration_seconds("contentDetails.duration"),
-            "topic_categories": _list("topicDetails.topicCategories"),
-            "detected_language": F.col("_filter_metadata.detected_language"),
-            "category_name": F.col("_filter_metadata.category_name"),
-            "detected_topics": _list("_filter_metadata.detected_topics"),
-            "channel_subscriber_count": integer_text("_channel_metadata.subscriberCount"),
-            "channel_video_count": integer_text("_channel_metadata.videoCount"),
-            "channel_hidden_subscribers": F.col("_channel_metadata.hiddenSubscriberCount"),
-            "yt_trending_seen": F.coalesce("_source_flags.youtube_trending", F.lit(False)),
-        }
-    )
-    counts = (F.col("view_count"), F.col("like_count"), F.col("comment_count"))
-    derived = read.withColumns(
-        {
-            "description": F.substring("description", 1, DESCRIPTION_PREVIEW_LENGTH),
-            "audio_language_is_english": is_english_audio("default_audio_language", empty_is_english=False),
-            "is_short": is_short(F.col("title"), F.col("tags"), F.col("duration_seconds")),
-            "engagement_ratio_raw": engagement_ratio(*counts),
-            "engagement_rate": engagement_rate(*counts),
-            "fetched_date": utc_midnight("fetched_at"),
-            "days_since_published": whole_days_between("published_at", instant(now)),
-        }
-    )
-    return derived.select(*columns)
+    age = {"days_since_published": whole_days_between("published_at", instant(now))}
+    return video_documents(raw).withColumns(_read_fields()).withColumns(_derived_fields() | age).select(*columns)
 
 
 def create_staging_view(raw: DataFrame, now: datetime, name: str = STAGING_VIEW) -> DataFrame:

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltide.functions.columns import constant
+from reeltide.functions.columns import built_once, constant
 from reeltide.operators.windows import SlicedWindow, ready_for_slicing
 
 
@@ -44,6 +44,7 @@ def with_percentiles(videos: DataFrame, n_rows: int, within: Sequence[str] = ())
     return ranked
 
 
+@built_once
 def is_trending() -> Column:
     """The trending label, from the percentiles, :data:`RANKING_INPUTS` and :data:`LABEL_INPUTS`."""
 
@@ -56,6 +57,7 @@ def is_trending() -> Column:
     return leads & engages & F.when(F.col("is_short"), clears(SHORTS_BAR)).otherwise(clears(REGULAR_BAR))
 
 
+@built_once
 def trending_reason() -> Column:
     """What most decides a video's standing: the platform's own chart, a bar that it misses, or else its percentile."""
 

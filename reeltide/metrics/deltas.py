@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reeltide.functions.times import shift
 from reeltide.operators.asof import as_of_join
 from reeltide.operators.joins import lookup_join
+from reeltide.operators.windows import SlicedWindow
 from reeltide.sources.dataset import videos_only
 
 DEFAULT_HORIZONS = (24, 48)
@@ -80,3 +81,19 @@ def rolling_gains(readings: DataFrame, hours: int = 24) -> DataFrame:
     )
     gain = _gain(F.col("view_count"), F.col("prior.view_count")).alias(f"delta_views_{hours}h")
     return compared.select("id", "external_id", "fetched_at", F.col("prior.id").alias("prior_id"), gain)
+
+
+def view_drops(readings: DataFrame) -> DataFrame:
+    """The video readings with fewer views than the last one that had any. Gains across them are not to be trusted."""
+    series = view_series(readings).where(F.col("view_count").isNotNull())
+    timeline = SlicedWindow(series, ["external_id"], ["fetched_at", "id"])
+    compared = timeline.previous(series, F.struct("id", "view_count"), "before")
+    lost = F.col("before.view_count") - F.col("view_count")
+    return compared.where(lost > 0).select(
+        "id",
+        "external_id",
+        "fetched_at",
+        "view_count",
+        F.col("before.id").alias("previous_id"),
+        lost.alias("views_lost"),
+    )

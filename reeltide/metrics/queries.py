@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reeltide.functions.times import EPOCH, instant, utc_date
 from reeltide.metrics.coverage import items_read
-from reeltide.metrics.deltas import latest_gains, rolling_gains
+from reeltide.metrics.deltas import latest_gains, rolling_gains, view_drops
 from reeltide.metrics.snapshots import take_snapshot
 from reeltide.metrics.timelines import daily_series, growth_curve, view_spine
 from reeltide.operators.series import Calendar
@@ -39,6 +39,11 @@ def rolling_view_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolling_gains(_readings(spark, data_dir))
 
 
+def view_count_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings at which a video's view counter fell, which explain negative gains."""
+    return view_drops(_readings(spark, data_dir))
+
+
 def latest_load_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time up to which each expected source is loaded. One without readings starts from the epoch."""
     sources = ["youtube", "forum", "podcast"]

@@ -47,6 +47,14 @@ FROM {_VIDEO_READINGS} AS r
 ASOF LEFT JOIN {_one_per_moment()} AS p ON p.external_id = r.external_id AND r.fetched_at - to_hours(24) >= p.fetched_at
 """
 
+VIEW_COUNT_DROPS = f"""
+SELECT id, external_id, fetched_at, view_count, lag(id) OVER past AS previous_id,
+       lag(view_count) OVER past - view_count AS views_lost
+FROM {_VIDEO_READINGS} WHERE view_count IS NOT NULL
+WINDOW past AS (PARTITION BY external_id ORDER BY fetched_at, id)
+QUALIFY views_lost > 0
+"""
+
 LATEST_LOAD_TIME = """
 SELECT source, coalesce(max(fetched_at), TIMESTAMPTZ '1970-01-01 00:00:00+00') AS loaded_until,
        count(id) = 0 AS used_default

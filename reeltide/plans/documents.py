@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reeltide.functions.text import is_filled
@@ -13,6 +13,8 @@ from reeltide.functions.times import instant
 from reeltide.operators.joins import lookup_join
 from reeltide.operators.ranking import earliest_per_key
 from reeltide.sources.dataset import videos_only
+from reeltide.sources.lake import landed_documents
+from reeltide.sources.scratch import materialize
 from reeltide.sources.table import Table, with_unused_ids
 
 log = logging.getLogger(__name__)
@@ -20,16 +22,22 @@ log = logging.getLogger(__name__)
 DOCUMENT_KEY = ["external_id", "source"]
 
 
-def unseen_documents(landed: DataFrame, stored: DataFrame) -> DataFrame:
-    """The first landed copy of every document that has an id and is not among the ``stored`` ones."""
-    first_copies = earliest_per_key(landed.dropna(subset="external_id"), DOCUMENT_KEY, ["last_modified", "object_key"])
-    return first_copies.join(stored, DOCUMENT_KEY, "left_anti").select(*landed.columns)
+def first_copies(landed: DataFrame) -> DataFrame:
+    """The earliest landed copy of every document that has an id."""
+    return earliest_per_key(landed.dropna(subset="external_id"), DOCUMENT_KEY, ["last_modified", "object_key"])
 
 
-def insert_landed(documents: Table, landed: DataFrame) -> int:
-    """Add the landed documents that the table lacks, and return how many. A stored row is never changed."""
+def insert_landed(documents: Table, objects: DataFrame, tally: Observation | None = None) -> int:
+    """Add the lake's documents that the table lacks, and return how many. A stored row is never changed.
+
+    Most of the lake is stored already, so the choice is made on keys alone and only the chosen bodies are fetched.
+    ``tally`` is as for :func:`landed_documents`.
+    """
     stored = documents.read()
-    new = unseen_documents(landed, stored).withColumnsRenamed({"last_modified": "fetched_at", "body": "payload"})
+    landed = landed_documents(objects, tally).select(*DOCUMENT_KEY, "object_key", "last_modified")
+    chosen = materialize(first_copies(landed).join(stored, DOCUMENT_KEY, "left_anti"), "chosen-objects")
+    bodies = objects.select("object_key", F.col("body").alias("payload"))
+    new = bodies.join(chosen, "object_key").withColumnRenamed("last_modified", "fetched_at")
     n_inserted = documents.append(with_unused_ids(new, stored)).count()
     log.info("inserted %d landed documents", n_inserted)
     return n_inserted

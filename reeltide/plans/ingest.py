@@ -63,7 +63,7 @@ def judged_candidates(responses: ApiResponses, settings: IngestSettings) -> Data
     records = latest_per_key(responses.videos.select(*key, "fetch_id", *_RECORD_COLUMNS), key, ["fetch_id"])
     judged = with_verdicts(candidates.join(records, key), settings.rules, settings.detector)
     passed = F.when(F.col("is_relevant"), F.struct(*_RECORD_COLUMNS, *_GATE_COLUMNS))
-    return judged.select(*key, "program", "trending_seen", passed.alias("passed"))
+    return judged.select(*key, "program", "query_rank", "trending_seen", passed.alias("passed"))
 
 
 def _payload() -> Column:

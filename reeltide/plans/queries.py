@@ -16,7 +16,6 @@ from reeltide.plans.ingest import ApiResponses, IngestSettings, ingest
 from reeltide.plans.refresh import refresh
 from reeltide.plans.warehouse import Warehouse
 from reeltide.sources.dataset import REPORTING_TIME, load
-from reeltide.sources.lake import landed_documents
 
 _TITLE_FIELD = "snippet struct<title string>"
 _CHANNEL_FIELDS = """
@@ -51,7 +50,7 @@ def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the lake's documents into the document table, and return all its rows with the new ones marked."""
     documents = Warehouse(spark, data_dir).documents
     highest_old_id = F.coalesce(documents.read().agg(F.max("id")).scalar(), F.lit(0))
-    insert_landed(documents, landed_documents(load(spark, data_dir, "lake_objects")))
+    insert_landed(documents, load(spark, data_dir, "lake_objects"))
     inserted = (F.col("id") > highest_old_id).alias("inserted")
     merged = with_json_object(documents.read(), "payload", _TITLE_FIELD)
     return merged.select("source", "external_id", inserted, "fetched_at", "doc.snippet.title")

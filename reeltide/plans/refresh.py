@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from reeltide.functions.times import instant, stamp
 from reeltide.mart.build import build_mart, publish_days
-from reeltide.mart.staging import staged_videos
 from reeltide.plans.backfill import backfill_channels
 from reeltide.plans.ingest import ApiResponses, IngestSettings, ingest
 from reeltide.plans.warehouse import Warehouse
-from reeltide.quality.suite import mart_checks, run_checks
+from reeltide.quality.declared import run_declared_checks
 
 log = logging.getLogger(__name__)
 
@@ -28,15 +27,12 @@ class Refresh(NamedTuple):
     outcomes: DataFrame
 
 
-def checked_relations(warehouse: Warehouse, now: datetime) -> dict[str, DataFrame]:
-    """The relations that :func:`reeltide.quality.suite.mart_checks` name."""
-    raw = warehouse.documents.read()
-    return {"raw": raw, "staging": staged_videos(raw, now), "mart": warehouse.mart.read()}
-
-
 def check_mart(warehouse: Warehouse, now: datetime, label: str = "") -> DataFrame:
     """Run the declared checks, add their outcomes to the warehouse's record of them and return those."""
-    outcomes = run_checks(mart_checks(), checked_relations(warehouse, now))
+    finished = warehouse.check_outcomes.batch(label)
+    if finished is not None:
+        return finished
+    outcomes = run_declared_checks(warehouse.documents.read(), warehouse.mart.read(), now)
     return warehouse.check_outcomes.append(outcomes.withColumn("checked_at", instant(now)), label)
 
 

@@ -6,9 +6,9 @@ from reeltide.gates.sql import GATE_VIDEOS
 from reeltide.mart.sql import mart
 from reeltide.sources.sql import DEDUPE_PROGRAM_CANDIDATES, READ_LANDED_JSON
 
-_FETCHED_CANDIDATES = f"""
-SELECT c.video_id, c.run_id, program, trending_seen, fetch_id, fetched_at, snippet, statistics, content_details,
-       detected_language, category_name, detected_topics, is_relevant
+FETCHED_CANDIDATES = f"""
+SELECT c.video_id, c.run_id, program, query_rank, trending_seen, fetch_id, fetched_at, snippet, statistics,
+       content_details, detected_language, category_name, detected_topics, is_relevant
 FROM ({DEDUPE_PROGRAM_CANDIDATES}) AS c
 JOIN video_resources USING (run_id, video_id)
 JOIN ({GATE_VIDEOS}) USING (fetch_id)
@@ -17,7 +17,7 @@ QUALIFY fetch_id = max(fetch_id) OVER (PARTITION BY c.run_id, c.video_id)
 
 _INSERTED_VIDEOS = f"""
 SELECT f.*, subscriber_count
-FROM ({_FETCHED_CANDIDATES}) AS f JOIN ({ATTACH_CHANNEL_STATS}) USING (fetch_id)
+FROM ({FETCHED_CANDIDATES}) AS f JOIN ({ATTACH_CHANNEL_STATS}) USING (fetch_id)
 WHERE is_relevant AND f.video_id NOT IN (SELECT external_id FROM raw_content WHERE source = 'youtube')
 QUALIFY run_id = min(run_id) OVER (PARTITION BY f.video_id)
 """
@@ -47,7 +47,7 @@ SELECT run_id, count(f.video_id) AS total_fetched,
        count(*) FILTER (f.is_relevant) AS total_after_filters,
        count(i.fetch_id) AS total_inserted
 FROM (SELECT DISTINCT run_id FROM api_pages)
-LEFT JOIN ({_FETCHED_CANDIDATES}) AS f USING (run_id)
+LEFT JOIN ({FETCHED_CANDIDATES}) AS f USING (run_id)
 LEFT JOIN (SELECT fetch_id FROM ({_INSERTED_VIDEOS})) AS i ON i.fetch_id = f.fetch_id
 GROUP BY run_id
 """
@@ -90,7 +90,8 @@ FROM (SELECT *, {document("body")} AS doc FROM lake_objects WHERE starts_with(ob
 DAILY_REFRESH = f"""
 WITH refreshed AS (
     SELECT source, external_id, fetched_at, false AS is_new,
-           if(updated, json_merge_patch(doc, {{'_channel_metadata': {{'subscriberCount': subscribers}}}}::JSON)::VARCHAR,
+           if(updated,
+              json_merge_patch(doc, {{'_channel_metadata': {{'subscriberCount': subscribers}}}}::JSON)::VARCHAR,
               payload) AS payload
     FROM ({_DOCUMENTS_WITH_LOOKUP})
     UNION ALL

@@ -121,11 +121,13 @@ def exclusive_ranges(
     zero_length_allowed: bool | Mapping[str, bool] = False,
     group_by: Sequence[str] = (),
     tiebreak: Sequence[ColumnLike] = (),
+    ignore_copies: bool = False,
 ) -> DataFrame:
     """The ranges that are malformed (``bad_bounds``) or break a rule of :data:`GAP_RULES` (``bad_gap``).
 
     Each is compared with the ``next_start`` in its group; the last one has no gap to break. Several gap rules can be
     checked in one pass, each with its own ``zero_length_allowed``, and a finding names its rule in ``gaps``.
+    With ``ignore_copies`` a repeated row does not count as overlapping itself.
     """
     names = [gaps] if isinstance(gaps, str) else list(gaps)
     unknown = set(names) - set(GAP_RULES)
@@ -145,6 +147,6 @@ def exclusive_ranges(
         )
 
     window = SlicedWindow(rows, group_by, [start.isNull(), start, end.isNull(), end, *tiebreak])
-    linked = window.following(rows, F.struct(start.alias("start")), "_next")
+    linked = window.following(rows.distinct() if ignore_copies else rows, F.struct(start.alias("start")), "_next")
     judged = linked.select("*", F.inline(F.array(*map(verdict, names)))).drop("_next")
     return judged.where(F.col("bad_bounds") | F.col("bad_gap"))

@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 from reeltide.functions.numbers import wide
 from reeltide.functions.parsing import json_object
 from reeltide.functions.times import utc_date
-from reeltide.mart.build import build_mart
-from reeltide.mart.staging import staged_videos, video_documents
+from reeltide.mart.build import mart_rows
+from reeltide.mart.staging import video_documents
 from reeltide.operators.union import stack_relations
 from reeltide.quality import group_rules, reconcile
+from reeltide.quality.declared import checked_columns, run_declared_checks
 from reeltide.quality.row_rules import in_range, not_empty, not_null, violations
-from reeltide.quality.suite import Check, mart_checks, run_checks
+from reeltide.quality.suite import Check, run_checks
 from reeltide.sources.dataset import REPORTING_TIME, VIDEO_SOURCE, load, load_as_stored, videos_only
 from reeltide.sources.lake import landed_documents
 from reeltide.sources.scratch import materialize
-from reeltide.sources.table import scratch_table
 
 log = logging.getLogger(__name__)
 
@@ -38,10 +38,10 @@ def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_quality_suite(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:
-    """The outcome of each of the thirteen declared checks on the documents, the staging view and a freshly built mart."""
+    """The outcome of each of the thirteen declared checks on the documents, the staging view and the mart."""
     raw = load(spark, data_dir, "raw_content")
-    mart = build_mart(raw, now, scratch_table(spark, "mart"))
-    return run_checks(mart_checks(), {"raw": raw, "staging": staged_videos(raw, now), "mart": mart}).drop("status")
+    mart = materialize(mart_rows(raw, now, checked_columns("mart")), "checked-mart")
+    return run_declared_checks(raw, mart, now).drop("status")
 
 
 def check_severity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +130,7 @@ def check_sequential_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_exclusive_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The API requests that are malformed or break a gap rule towards the run's next request, under all three rules."""
-    requests = load(spark, data_dir, "api_pages").select("page_id", "run_id", "requested_at", "received_at").distinct()
+    requests = load(spark, data_dir, "api_pages").select("page_id", "run_id", "requested_at", "received_at")
     found = group_rules.exclusive_ranges(
         requests,
         "requested_at",
@@ -139,6 +139,7 @@ def check_exclusive_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
         zero_length_allowed={"required": True},
         group_by=["run_id"],
         tiebreak=["page_id"],
+        ignore_copies=True,
     )
     next_request = F.col("next_start").alias("next_requested_at")
     return found.select("gaps", "page_id", "run_id", next_request, "bad_bounds", "bad_gap")
@@ -196,6 +197,7 @@ def check_column_set(spark: SparkSession, data_dir: str) -> DataFrame:
         "channel_watchlist": ["channel_handle", "channel_id", "channel_name"],
     }
     findings = {
-        table: reconcile.column_drift(load_as_stored(spark, data_dir, table), names) for table, names in expected.items()
+        table: reconcile.column_drift(load_as_stored(spark, data_dir, table), names)
+        for table, names in expected.items()
     }
     return stack_relations(findings, source_column="table_name")

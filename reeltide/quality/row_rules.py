@@ -32,7 +32,9 @@ def not_empty(column: ColumnLike, trim: bool = True) -> Column:
     return (F.trim(column) if trim else as_column(column)) != ""
 
 
-def violations(rows: DataFrame, rules: Mapping[str, Column], shown: Mapping[str, ColumnLike] | None = None) -> DataFrame:
+def violations(
+    rows: DataFrame, rules: Mapping[str, Column], shown: Mapping[str, ColumnLike] | None = None
+) -> DataFrame:
     """Each row once for every named rule that it breaks, with that ``check_name``, from a single scan.
 
     ``shown`` gives, for each rule, a column to report as ``checked_value``.

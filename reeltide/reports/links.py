@@ -27,7 +27,8 @@ def link_campaigns(raw: DataFrame) -> DataFrame:
 
     def marked(ordered: Column) -> Column:
         def entry(campaign: Column, place: Column) -> Column:
-            return F.struct(campaign.alias("campaign"), (~campaign.eqNullSafe(F.get(ordered, place - 1))).alias("first"))
+            repeated = campaign.eqNullSafe(F.get(ordered, place - 1))
+            return F.struct(campaign.alias("campaign"), (~repeated).alias("first"))
 
         return F.transform(ordered, entry)
 

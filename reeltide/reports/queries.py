@@ -7,12 +7,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltide.channels.queries import resolve_channel_handles
-from reeltide.gates.rules import load_niche_topics
+from reeltide.gates.rules import load_niche_topics, load_rules
 from reeltide.mart.build import mart_rows
 from reeltide.mart.features import TITLE_SIGNALS
 from reeltide.metrics.deltas import latest_gains
-from reeltide.reports import performance, tags, velocity
+from reeltide.plans.ingest import ApiResponses, IngestSettings
+from reeltide.reports import collection, performance, tags, velocity
 from reeltide.reports.links import link_campaigns
+from reeltide.reports.niches import niches
 from reeltide.reports.search import search
 from reeltide.sources.dataset import REPORTING_TIME, load, videos_only
 
@@ -84,4 +86,14 @@ def approx_frequent_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_niches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Content niches: groups of tags that are connected through frequent joint use."""
-    return tags.niches(load(spark, data_dir, "raw_content"))
+    return niches(load(spark, data_dir, "raw_content"))
+
+
+def daily_quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The API quota that list requests used on each UTC day, how much of it on failures, and what was left."""
+    return collection.quota_by_day(load(spark, data_dir, "api_pages"))
+
+
+def query_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quota that each search term, channel handle and region spends per relevant video, to prune costly ones."""
+    return collection.yield_by_query(ApiResponses.load(spark, data_dir), IngestSettings(load_rules(spark, data_dir)))

@@ -1,11 +1,14 @@
 """What the queries of this package return, stated independently in DuckDB SQL. The tests compare the two."""
 
 from reeltide.channels.sql import RESOLVE_CHANNEL_HANDLES
-from reeltide.functions.sql import SPACE, document, host, integer, parameter, time
+from reeltide.functions.sql import SPACE, day, document, host, integer, parameter, time
 from reeltide.mart.sql import BUILD_ENGAGEMENT_MART, STAGE_VIDEOS
 from reeltide.metrics.sql import VIEW_DELTAS
+from reeltide.plans.sql import FETCHED_CANDIDATES
 
-_VIDEO_DOCUMENTS = f"SELECT external_id AS video_id, {document('payload')} AS doc FROM raw_content WHERE source = 'youtube'"
+_VIDEO_DOCUMENTS = f"""
+SELECT external_id AS video_id, {document("payload")} AS doc FROM raw_content WHERE source = 'youtube'
+"""
 
 _VIDEO_TAGS = f"""
 SELECT DISTINCT video_id, trim(lower(written), ' ') AS tag
@@ -116,3 +119,26 @@ WITH RECURSIVE uses AS (
 )
 SELECT tag, n_videos, min(reached) AS niche, count(*) AS niche_size FROM reachable GROUP BY ALL
 """
+
+DAILY_QUOTA_USAGE = f"""
+SELECT {day("requested_at")} AS quota_day, count(*) AS n_requests, sum(price)::BIGINT AS units_used,
+       coalesce(sum(price) FILTER (http_status IS DISTINCT FROM 200), 0)::BIGINT AS units_failed,
+       10000 - units_used AS units_left
+FROM (SELECT DISTINCT *, if(program = 'keywords', 100, 1) AS price FROM api_pages)
+GROUP BY quota_day
+"""
+
+QUERY_YIELD = f"""
+WITH spent AS (
+    SELECT program, query_text, count(DISTINCT page_id) * if(program = 'keywords', 100, 1) AS units
+    FROM api_pages GROUP BY program, query_text
+), found AS (
+    SELECT * FROM ({FETCHED_CANDIDATES})
+    JOIN (SELECT run_id, program, query_rank, min(query_text) AS query_text FROM api_pages GROUP BY ALL)
+        USING (run_id, program, query_rank)
+)
+SELECT program, query_text, units, count(video_id) AS n_fetched, count(*) FILTER (is_relevant) AS n_relevant,
+       units / nullif(n_relevant, 0) AS units_per_relevant
+FROM spent LEFT JOIN found USING (program, query_text)
+GROUP BY program, query_text, units
+"""

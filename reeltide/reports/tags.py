@@ -1,4 +1,4 @@
-"""Popular tags, and the niches that tags form by being used together."""
+"""The videos' tags, and the popular ones among them."""
 
 from __future__ import annotations
 
@@ -6,14 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltide.mart.staging import video_documents
-from reeltide.operators.components import connected_components
-from reeltide.operators.joins import lookup_join
 from reeltide.sources.dataset import videos_only
-from reeltide.sources.scratch import materialize
-
-# Two tags are linked when at least two videos, and at least one in five of those with either tag, have both.
-MIN_SHARED_VIDEOS = 2
-ONE_IN = 5
 
 
 def tag_sets(raw: DataFrame) -> DataFrame:
@@ -31,45 +24,3 @@ def frequent_tags(raw: DataFrame, one_in: int = 100) -> DataFrame:
     """
     counts = tag_sets(raw).select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count("*").alias("n_videos"))
     return counts.where(F.col("n_videos") * one_in >= videos_only(raw).agg(F.count("*")).scalar())
-
-
-def _links(sets: DataFrame, counts: DataFrame) -> DataFrame:
-    """The linked pairs of tags, by an exact similarity join that pairs only tags which could be linked.
-
-    A tag on a single video cannot be linked, and neither can two tags of which one is over ``ONE_IN`` times as
-    common. With a set's tags in order of frequency, each is therefore paired only with the run of those just after it.
-    """
-    linkable = counts.where(F.col("n_videos") >= MIN_SHARED_VIDEOS)
-    uses = sets.select("set_id", "copies", F.explode("tags").alias("tag"))
-    members = lookup_join(uses, linkable, ["tag"], "inner", spread_by="set_id")
-    by_frequency = members.groupBy("set_id", "copies").agg(
-        F.sort_array(F.collect_list(F.struct("n_videos", "tag"))).alias("tags")
-    )
-    later = F.slice("tags", F.col("place") + 2, F.size("tags"))
-    comparable = F.filter(later, lambda other: other["n_videos"] <= ONE_IN * F.col("rarer.n_videos"))
-    shared = (
-        by_frequency.select("copies", "tags", F.posexplode("tags").alias("place", "rarer"))
-        .select("copies", "rarer", F.explode(comparable).alias("commoner"))
-        .groupBy(
-            F.col("rarer.tag").alias("one"),
-            F.col("commoner.tag").alias("other"),
-            (F.col("rarer.n_videos") + F.col("commoner.n_videos")).alias("uses"),
-        )
-        .agg(F.sum("copies").alias("both"))
-    )
-    both = F.col("both")
-    return shared.where((both >= MIN_SHARED_VIDEOS) & (both * ONE_IN >= F.col("uses") - both))
-
-
-def niches(raw: DataFrame) -> DataFrame:
-    """Every tag with its niche: all tags connected to it by a chain of links, named after the smallest of them."""
-    distinct_sets = tag_sets(raw).groupBy("tags").agg(F.count("*").alias("copies"))
-    sets = materialize(distinct_sets.withColumn("set_id", F.monotonically_increasing_id()), "tag-sets")
-    uses = sets.select(F.explode("tags").alias("tag"), "copies")
-    counts = uses.groupBy("tag").agg(F.sum("copies").alias("n_videos"))
-    linked = connected_components(_links(sets, counts), "one", "other").toDF("tag", "niche")
-    sizes = linked.groupBy("niche").agg(F.count("*").alias("niche_size"))
-    sized = lookup_join(linked, sizes, ["niche"], "inner", spread_by="tag")
-    return counts.join(sized, "tag", "left").withColumns(
-        {"niche": F.coalesce("niche", "tag"), "niche_size": F.coalesce("niche_size", F.lit(1))}
-    )

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from reeltide.functions.parsing import integer_text, readable_time, variant_text, with_json_object
 from reeltide.functions.text import null_if_empty
+from reeltide.operators.ranking import top_per_group
 from reeltide.sources.files import matching_paths
 from reeltide.sources.scratch import materialize
 
@@ -75,20 +76,24 @@ def object_sizes(objects: DataFrame) -> DataFrame:
     return objects.select("object_key", "last_modified", F.octet_length("body").cast("bigint").alias("size_bytes"))
 
 
-def list_objects(sizes: DataFrame, listings: Sequence[Listing]) -> DataFrame:
-    """One row per listing and object in it, from one scan of :func:`object_sizes` or :func:`file_sizes`."""
+def list_objects(sizes: DataFrame, listings: Sequence[Listing], limit: int | None = None) -> DataFrame:
+    """One row per listing and object in it, from one scan of :func:`object_sizes` or :func:`file_sizes`.
+
+    With a ``limit`` each listing ends after that many objects, in order of key.
+    """
     key = F.col("object_key")
     memberships = [
         F.when(listing.covers(key), F.struct(*(F.lit(value).alias(name) for name, value in listing._asdict().items())))
         for listing in listings
     ]
     under_a_prefix = reduce(Column.__or__, (key.startswith(listing.prefix) for listing in listings))
-    return (
+    listed = (
         sizes.where(under_a_prefix)
         .withColumn("listing", F.explode(F.array(*memberships)))
         .where(F.col("listing").isNotNull())
         .select("listing.*", "object_key", "last_modified", "size_bytes")
     )
+    return listed if limit is None else top_per_group(listed, Listing._fields, [key], limit).drop("place")
 
 
 def _qualified_folder(spark: SparkSession, folder: str) -> str:

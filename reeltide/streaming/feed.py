@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -69,3 +71,17 @@ class StreamJob(ABC):
 def batch_label(batch_id: int) -> str:
     """The label under which a batch writes, so that a table can tell a replay from new input."""
     return f"batch-{batch_id}"
+
+
+@contextmanager
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows while a batch is handled, so that they are computed once and Spark knows their size for joins.
+
+    A cache keeps its lineage, so a lost executor only costs recomputing its part, and it leaves no files behind.
+    """
+    rows.persist()
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +13,11 @@ from reeltide.gates.language import Detector, detect_by_stop_words
 from reeltide.gates.rules import GateRules
 from reeltide.gates.verdicts import with_verdicts
 from reeltide.operators.sizing import will_be_broadcast
-from reeltide.plans.documents import DOCUMENT_KEY, unseen_documents
+from reeltide.plans.documents import DOCUMENT_KEY, first_copies
 from reeltide.sources.lake import landed_documents
 from reeltide.sources.scratch import materialize
 from reeltide.sources.table import Table
-from reeltide.streaming.feed import StreamJob, batch_label
+from reeltide.streaming.feed import StreamJob, batch_label, held
 
 
 class NewDocuments(StreamJob):
@@ -36,7 +38,11 @@ class NewDocuments(StreamJob):
         known = self._stored_keys
         if self._documents.exists():
             known = known.union(self._documents.read().select(*DOCUMENT_KEY))
-        self._documents.append(unseen_documents(batch, known), batch_label(batch_id))
+        with held(first_copies(batch)) as arrivals:
+            # An anti join alone would shuffle every known key. This way a small batch only has to scan them.
+            seen = known.join(arrivals, DOCUMENT_KEY, "left_semi")
+            new = arrivals.join(seen, DOCUMENT_KEY, "left_anti").select(*batch.columns)
+            self._documents.append(new, batch_label(batch_id))
 
     def result(self) -> DataFrame:
         return self._documents.read()
@@ -69,8 +75,9 @@ class RelevantVideos(StreamJob):
         return judged.where("is_relevant").select(*stream.columns, channel, *notes)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        passed = batch if will_be_broadcast(self._channels) else materialize(batch, "passed-videos")
-        self._videos.append(with_channel_stats(passed, self._channels, "fetch_id"), batch_label(batch_id))
+        # The join reads the batch a second time only when it has to look for hot channels.
+        with nullcontext(batch) if will_be_broadcast(self._channels) else held(batch) as passed:
+            self._videos.append(with_channel_stats(passed, self._channels, "fetch_id"), batch_label(batch_id))
 
     def result(self) -> DataFrame:
         return self._videos.read()

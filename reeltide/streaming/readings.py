@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from reeltide.functions.times import shift, utc_date, utc_hour_start
 from reeltide.metrics.deltas import DEFAULT_HORIZONS, anchor_readings, gains_from_anchors, latest_times, view_series
-from reeltide.sources.scratch import materialize
 from reeltide.sources.table import KeyedTable, Table
-from reeltide.streaming.feed import StreamJob, batch_label
+from reeltide.streaming.feed import StreamJob, batch_label, held
 
 _ITEM = ["source", "external_id"]
 
@@ -98,21 +97,22 @@ class ViewGains(StreamJob):
         earlier = self.snapshots.read() if self._anchors.exists() else None
         dated = batch.withColumn("dt", utc_date("fetched_at"))
         arrived = view_series(self.snapshots.append(dated, batch_label(batch_id)))
-        candidates, newest = (arrived, latest_times(arrived)) if earlier is None else self._recall(arrived, earlier)
-        self._anchors.upsert(anchor_readings(candidates, newest, self._horizons))
+        touched = latest_times(arrived)
+        if earlier is None:
+            self._anchors.upsert(anchor_readings(arrived, touched, self._horizons))
+            return
+        with held(touched.join(self._anchors.read(only=touched), "external_id", "left")) as known:
+            newest = known.select("external_id", F.greatest("latest_at", "latest.fetched_at").alias("latest_at"))
+            candidates = arrived.unionByName(self._recalled(known, earlier))
+            self._anchors.upsert(anchor_readings(candidates, newest, self._horizons))
 
     def result(self) -> DataFrame:
         return gains_from_anchors(self._anchors.read(), self._horizons)
 
-    def _recall(self, arrived: DataFrame, earlier: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """For the batch's videos, all readings that may be a latest or a prior one now, and their latest times."""
-        touched = latest_times(arrived)
-        known = materialize(touched.join(self._anchors.read(only=touched), "external_id", "left"), "anchors")
+    def _recalled(self, known: DataFrame, earlier: DataFrame) -> DataFrame:
+        """The earlier readings that may be the latest or a prior one of the batch's videos now."""
         anchors = known.select("external_id", F.inline(F.array_compact(F.array_append("priors", F.col("latest")))))
-
         read_before = F.col("latest.fetched_at")
         moved_on = known.where(F.col("latest_at") > read_before)
         first_day = moved_on.agg(utc_date(shift(F.min(read_before), -max(self._horizons), "hour"))).first()[0]
-        passed_over = view_series(earlier.where(F.col("dt") >= first_day))
-        newest = known.select("external_id", F.greatest("latest_at", read_before).alias("latest_at"))
-        return arrived.unionByName(anchors).unionByName(passed_over), newest
+        return anchors.unionByName(view_series(earlier.where(F.col("dt") >= first_day)))

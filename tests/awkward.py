@@ -37,7 +37,7 @@ PUBLISH_TIMES = [
     "2024-01-30T18:00:00Z", "2024-01-28T00:00:00Z", "2024-01-24T00:00:00Z", "2024-01-29T23:30:00.5-05:30",
     "2024-02-02T12:00:00Z", "1969-12-31T23:59:59Z", "2024-01-01T00:00:00Z", "2024-01-27T03:00:00+02:00",
 ]
-DURATIONS = [None, "", "PT", "PT59S", "PT1M", "PT5M", "PT15M", "PT1H2S", "P1DT2H", "12:34", "pt5m", "xPT9M1H", "PT9" * 2]
+DURATIONS = [None, "", "PT", "PT59S", "PT1M", "PT5M", "PT15M", "PT1H2S", "P1DT2H", "12:34", "pt5m", "xPT9M1H", "PT9PT9"]
 AUDIO = [None, None, "en", "en", "en-US", "EN-gb", "enm", " en", "ZXX", "zxx ", "", "hi"]
 TAGS = [None, "", " ", "shorts", "Shorts", " robot ", "ROBOT", "arm", "\tarm", "é", "🙂", "\uffee", "lab"]
 BROKEN_JSON = ["", "null", "[]", '[{"id": "v1"}]', "<html></html>", '{"id": "v1"} x', '{"id": "v1"', "{'id': 'v1'}"]

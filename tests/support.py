@@ -53,7 +53,8 @@ def stored_video(number: int, video_id: str, fetched_at: datetime | None = None,
 def video_record(fetch_id: int, title: str | None, description: str | None = None, **snippet: object) -> dict:
     """A row of the API's video records, of a video named after its ``fetch_id``."""
     text = {"title": title, "description": description}
-    return {"fetch_id": fetch_id, "run_id": 1, "video_id": f"v{fetch_id}", "fetched_at": jan(2), "snippet": text | snippet}
+    fetch = {"fetch_id": fetch_id, "run_id": 1, "video_id": f"v{fetch_id}", "fetched_at": jan(2)}
+    return fetch | {"snippet": text | snippet}
 
 
 class Stopped(Exception):

@@ -32,7 +32,8 @@ def test_check_exits_with_failure_and_writes_the_findings(house):
     assert run(house, "build-mart") == 0
     assert run(house, "check", "--findings", "staging.published_at.not_null") == 1
     failures = dict(rows_of(house.check_outcomes.read(), "check_name", "failures"))
-    assert house.table("findings/staging.published_at.not_null").read().count() == failures["staging.published_at.not_null"]
+    findings = house.table("findings/staging.published_at.not_null").read()
+    assert findings.count() == failures["staging.published_at.not_null"]
 
 
 def test_sound_data_passes_the_checks_and_is_published(spark, tmp_path):

@@ -44,7 +44,8 @@ def test_duration_reads_the_time_part_only(spark):
 
 def test_json_object_accepts_exactly_one_valid_object(spark):
     # The corrupted documents are made up for this test.
-    broken = ["", "null", "[]", '[{"a": "x"}]', '{"a": "x"', '{"a": "x"} tail', "{},{}", "{'a': 'x'}", '{"a": NaN}', "7"]
+    broken = ["", "null", "7", "[]", '[{"a": "x"}]', "{},{}"]
+    broken += ['{"a": "x"', '{"a": "x"} tail', "{'a': 'x'}", '{"a": NaN}']
     cases = dict.fromkeys(broken, False) | {"{}": True, ' {"a": "x"}\n': True}
     assert_maps(spark, parsing.json_object("x", "a string").isNotNull(), cases)
 
@@ -158,7 +159,7 @@ def test_surrogate_key_tells_null_from_empty_unless_asked_not_to(spark):
 
 
 def test_url_parts(spark):
-    hosts = {"a.example?x=/1": "a.example", "android-app://m.example/": "m.example", "https://a.example:80/b": "a.example:80"}
+    hosts = {"a.example?x=/1": "a.example", "android-app://m.example/": "m.example", "https://a:80/b": "a:80"}
     paths = {"http://a.example/b/c/?d": "b/c/", "a.example?d": "", "https://a.example": "a.example", "a/b#c": "b#c"}
     sources = {"?source=a&b": "a", "?utm_source=a": "a", "?source=&source=b": None, "?source=asource=b": "a", "?": None}
     assert_maps(spark, urls.url_host("x"), hosts | {None: None})

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reeltide.gates import queries, rules
 from reeltide.gates import sql as statements
+from reeltide.gates.language import detect_with
 from reeltide.gates.rules import GateRules
 from reeltide.gates.topics import topic_matches
 from reeltide.gates.verdicts import with_verdicts
@@ -56,7 +57,8 @@ def test_the_single_pass_finds_every_overlapping_keyword(spark, topics, texts):
     def by_plain_search(text: str) -> list[dict]:
         sizes = {topic: [len(word.split()) for word in set(words) if word in text] for topic, words in topics.items()}
         scores = {topic: sum(n if n < 2 else 2 * n for n in found) for topic, found in sizes.items()}
-        return [{"topic": name, "score": scores[name]} for name in sorted(scores, key=lambda t: -scores[t]) if scores[name]]
+        best_first = sorted(scores.items(), key=lambda entry: -entry[1])
+        return [{"topic": topic, "score": score} for topic, score in best_first if score]
 
     texts = [*texts, "".join(word for words in topics.values() for word in words)]
     assert evaluated(spark, topic_matches(F.col("x"), topics), "x string", texts) == list(map(by_plain_search, texts))
@@ -77,13 +79,11 @@ def test_lists_of_the_caller_override_the_configured_ones(spark, lists, expected
 
 
 def test_the_language_detector_can_be_replaced(spark):
-    records = [video_record(1, "N8N workflow builder guide", categoryId="28")]
-    assert verdicts(spark, records, "is_relevant") == [False]
-
-    def always_english(rows, text):
-        return rows.withColumn("detected_language", F.lit("en"))
-
-    assert verdicts(spark, records, "is_relevant", detector=always_english) == [True]
+    records = [video_record(n, title, categoryId="28") for n, title in enumerate(["N8N guide", "N8N ???", " "])]
+    assert verdicts(spark, records, "is_relevant") == [False, False, False]
+    detector = detect_with(lambda text: {"N8N guide ": "en"}[text])
+    assert verdicts(spark, records, "detected_language", detector=detector) == ["en", "unknown", "unknown"]
+    assert verdicts(spark, records, "is_relevant", detector=detector) == [True, False, False]
 
 
 def test_gating_needs_neither_a_shuffle_nor_python(spark):

@@ -43,7 +43,8 @@ def annotations(spark, column: str, labels: dict[int, str], day: int = 1):
 class TestLanguage:
     def test_held_out_accuracy_and_reuse_in_the_gate(self, spark, large_sample, tmp_path):
         detected = queries.detect_language_learned(spark, large_sample, tmp_path)
-        assert held_out_accuracy(dict(rows_of(detected, "fetch_id", "detected_language")), "text_language", large_sample) >= 0.9
+        answers = dict(rows_of(detected, "fetch_id", "detected_language"))
+        assert held_out_accuracy(answers, "text_language", large_sample) >= 0.9
 
         records = [video_record(1, "Building cheap robots"), video_record(2, "  ", "\n"), video_record(3, "12 🙂")]
         gated = with_language(table(spark, "video_resources", records), ["en"], LearnedDetector.load(spark, tmp_path))
@@ -84,7 +85,8 @@ class TestTopics:
     def test_awkward_texts_and_labels_without_examples(self, spark, awkward_data):
         classified = rows_of(queries.classify_video_topics(spark, awkward_data))
         assert_well_formed(classified, n_labels=6)
-        texts = dict(sql_rows("SELECT fetch_id, concat(snippet.title, ' ', snippet.description) FROM video_resources", awkward_data))
+        whole_texts = "SELECT fetch_id, concat(snippet.title, ' ', snippet.description) FROM video_resources"
+        texts = dict(sql_rows(whole_texts, awkward_data))
         scores_by_text = {}
         for fetch_id, _, labels, scores, _, sample in classified:
             text = texts[fetch_id]
@@ -95,7 +97,8 @@ class TestTopics:
     def test_words_at_the_end_of_a_long_text_count(self, spark):
         records = [video_record(1, "rye yeast"), video_record(2, "servo motor"), video_record(3, "x " * 9000, "servo")]
         videos = table(spark, "video_resources", records)
-        scorer = ClassifierScorer.from_annotations(videos, annotations(spark, "topic", {1: "Bread", 2: "Robots"}), jan(9))
+        labelled = annotations(spark, "topic", {1: "Bread", 2: "Robots"})
+        scorer = ClassifierScorer.from_annotations(videos, labelled, jan(9))
         topics = rows_of(classify(videos, scorer, ["Bread", "Robots"]), "fetch_id", "ml_classification.detected_topics")
         assert topics == [(1, ["Bread"]), (2, ["Robots"]), (3, ["Robots"])]
 
@@ -159,7 +162,8 @@ class TestForecast:
 
     def test_without_history_a_video_keeps_its_pace(self, spark, tmp_path):
         points = [("a", jan(1, 12), 100), ("a", jan(2), 150), ("new", jan(2), 7), ("stale", jan(1), 5)]
-        readings = table(spark, "raw_metrics_snapshots", [(n, "youtube", *point, 0, 0) for n, point in enumerate(points)])
+        rows = [(n, "youtube", *point, 0, 0) for n, point in enumerate(points)]
+        readings = table(spark, "raw_metrics_snapshots", rows)
         assert rows_of(forecast_gains(readings, jan(2), tmp_path)) == [("a", 150, pytest.approx(100)), ("new", 7, 0)]
 
 

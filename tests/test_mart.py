@@ -39,8 +39,9 @@ def video(views: int, likes: int = 0, hours_old: float = 10, duration: str = "PT
 
 
 def test_the_staging_view_prefers_localised_text_and_survives_bad_fields(spark):
-    snippet = {"title": "plain", "localized": {"title": "local"}, "description": "🙂" * 1001, "publishedAt": "?", "tags": 5}
-    raw = table(spark, "raw_content", [stored_video(1, "a", snippet=snippet, statistics={"viewCount": "N/A", "likeCount": 3})])
+    texts = {"title": "plain", "localized": {"title": "local"}, "description": "🙂" * 1001}
+    payload = {"snippet": texts | {"publishedAt": "?", "tags": 5}, "statistics": {"viewCount": "N/A", "likeCount": 3}}
+    raw = table(spark, "raw_content", [stored_video(1, "a", **payload)])
     create_staging_view(raw, NOW, "staged")
     staged = spark.sql("SELECT title, length(description), published_at, tags, view_count, like_count FROM staged")
     assert rows_of(staged) == [("local", 1000, None, [], 0, 3)]

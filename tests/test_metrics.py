@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,7 +65,7 @@ def test_the_spine_takes_any_unit_and_opens_with_earlier_views(spark):
 
 def test_a_video_counts_in_the_curve_only_between_its_readings(spark):
     published = {"publishedAt": jan(1).isoformat()}
-    raw = table(spark, "raw_content", [stored_video(1, "a", snippet=published), stored_video(2, "b", snippet=published)])
+    raw = table(spark, "raw_content", [stored_video(n, name, snippet=published) for n, name in enumerate("ab")])
     series = readings(spark, a=[(1.5, 10), (3, 30)], b=[(-1, 2), (500, 9)])
     curve = growth_curve(raw, series, hours=4).where("content_type = 'regular'")
     assert rows_of(curve, "age_hour", "n_videos", "mean_views") == [(1, 1, 2), (2, 2, 6), (3, 2, 16), (4, 1, 2)]
@@ -91,7 +93,7 @@ def test_distinct_estimates_are_close_to_the_exact_counts(spark, data_dir):
     estimates = rows_of(queries.approx_distinct_tracked(spark, data_dir))
     assert [row[:2] for row in estimates] == sorted(days)
     for source, day, n_readings, items_day, items_week in estimates:
-        week = {item for (own, on), items in days.items() if own == source and 0 <= (day - on).days < 7 for item in items}
+        week = {item for back in range(7) for item in days.get((source, day - timedelta(days=back)), [])}
         assert n_readings == len(days[source, day])
         assert items_day == pytest.approx(len(set(days[source, day])), rel=0.05, abs=2)
         assert items_week == pytest.approx(len(week), rel=0.05, abs=2)

@@ -83,7 +83,8 @@ class TestReshaping:
         assert rows_of(pivoted) == [("M", 5, -1), ("S", 3, -1)]
 
     def test_unpivot_keeps_nulls_and_spells_out_booleans(self, spark):
-        rows = spark.createDataFrame([(1, "x", 5, True), (2, "y", None, None)], "id int, note string, n int, ok boolean")
+        schema = "id int, note string, n int, ok boolean"
+        rows = spark.createDataFrame([(1, "x", 5, True), (2, "y", None, None)], schema)
         turned = reshape.unpivot(rows, keep=["ID"], remove=["Note"], name_column="field")
         assert turned.columns == ["id", "field", "value"]
         assert rows_of(turned) == [(1, "n", "5"), (1, "ok", "true"), (2, "n", None), (2, "ok", None)]
@@ -128,7 +129,8 @@ class TestValues:
         return spark.createDataFrame(list(enumerate(["g", "g", "g", None, "b", "a"])), "n int, letter string")
 
     def test_frequent_values_come_first_and_null_last_among_equals(self, letters):
-        assert rows_of(values.values_by_frequency(letters, "letter")) == [(1, "g", 3), (2, "a", 1), (3, "b", 1), (4, None, 1)]
+        everything = values.values_by_frequency(letters, "letter")
+        assert rows_of(everything) == [(1, "g", 3), (2, "a", 1), (3, "b", 1), (4, None, 1)]
         assert rows_of(values.values_by_frequency(letters, "letter", "n > 1", limit=2)) == [(1, "a", 1), (2, "b", 1)]
 
     def test_values_as_a_python_list(self, letters):

@@ -17,7 +17,6 @@ from reeltide.plans.documents import insert_landed
 from reeltide.plans.ingest import ApiResponses, IngestSettings, ingest
 from reeltide.plans.refresh import refresh
 from reeltide.plans.warehouse import Warehouse
-from reeltide.sources.lake import landed_documents
 from reeltide.sources.landing import land_documents, read_landed
 from reeltide.sources.table import Table
 from tests.support import (
@@ -91,8 +90,10 @@ class TestIngest:
         inserted = run()
         assert run() == []
         assert rows_of(read_landed(spark, house.lake_root), "external_id") == inserted
-        assert len(set(rows_of(house.documents.read(), "id"))) == house.documents.read().count() == n_stored + len(inserted)
-        assert_matches_sql(house.runs.read().drop("sample_keys", "duration_seconds"), statements.INGEST_RUN_COUNTS, house.data_dir)
+        ids = rows_of(house.documents.read(), "id")
+        assert len(set(ids)) == len(ids) == n_stored + len(inserted)
+        counts = house.runs.read().drop("sample_keys", "duration_seconds")
+        assert_matches_sql(counts, statements.INGEST_RUN_COUNTS, house.data_dir)
 
 
 class TestRefresh:
@@ -127,7 +128,7 @@ def test_the_first_landed_copy_is_inserted_once_and_a_stored_row_wins(spark, tmp
         landed("raw/forum/dt=2024-01-02/3.json", 2, id="a", copy=1),
         landed("raw/forum/dt=2024-01-02/4.json", 2, id=""),
     ]
-    incoming = landed_documents(table(spark, "lake_objects", objects))
+    incoming = table(spark, "lake_objects", objects)
     assert [insert_landed(documents, incoming) for _ in range(2)] == [1, 0]
     stored, new = rows_of(documents.read())
     assert stored == stored_video(7, "a", jan(9))
@@ -154,7 +155,8 @@ class TestBackfill:
         documents = Table(spark, tmp_path, base=table(spark, "raw_content", videos))
         known = [{"lookup_id": n, "channel_id": channel, "fetched_at": jan(1)} for n, channel in enumerate("bcd")]
         lookups = table(spark, "channel_resources", known)
-        assert [backfill_channels(documents, lookups, channel_limit=2)[:2] for _ in range(3)] == [(4, 3), (2, 1), (1, 0)]
+        reports = [backfill_channels(documents, lookups, channel_limit=2) for _ in range(3)]
+        assert [(report.channels_to_backfill, report.rows_updated) for report in reports] == [(4, 3), (2, 1), (1, 0)]
 
 
 class TestArchive:

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import random
 from bisect import bisect_left
 from collections import defaultdict
 
@@ -8,10 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from reeltide.mart.queries import cohort_percentiles
-from reeltide.reports import queries, tags, velocity
+from reeltide.reports import queries, velocity
 from reeltide.reports import sql as statements
+from reeltide.reports.collection import quota_by_day
 from reeltide.reports.links import link_campaigns
+from reeltide.reports.niches import niches
 from reeltide.reports.search import search
+from reeltide.sources.dataset import load
+from tests.awkward import write_table
 from tests.support import assert_matches_sql, jan, rows_of, stated_in_sql, stored_video, table
 
 
@@ -54,11 +59,38 @@ def test_niches_follow_chains_of_strong_links_only(spark):
     chain = [["A ", "b"]] * 2 + [["b", "c", "c"]] * 2
     just_enough = [["p", "q"]] * 2 + [["q"]] * 8
     too_weak = [["x", "y"]] * 2 + [["y"]] * 9 + [["once", "only"]]
-    found = tags.niches(with_snippets(spark, [{"tags": used} for used in chain + just_enough + too_weak]))
+    found = niches(with_snippets(spark, [{"tags": used} for used in chain + just_enough + too_weak]))
     assert rows_of(found.where("niche_size > 1"), "tag", "niche") == list(zip("abcpq", "aaapp", strict=True))
     assert rows_of(found.where("niche_size = 1 AND niche = tag"), "tag") == [("once",), ("only",), ("x",), ("y",)]
 
 
+@pytest.mark.parametrize("long_set", [0, 3, 6])
+def test_no_link_is_lost_by_setting_long_tag_lists_aside(spark, tmp_path, long_set):
+    draw = random.Random(long_set)
+    lists = []
+    for _ in range(700):
+        near = draw.randrange(900)
+        lists += [[f"t{near + draw.randrange(14)}" for _ in range(draw.randrange(1, 10))]] * draw.choice([1] * 12 + [2])
+    write_table(tmp_path, "raw_content", [stored_video(n, f"v{n}", snippet={"tags": t}) for n, t in enumerate(lists)])
+    assert_matches_sql(niches(load(spark, tmp_path, "raw_content"), long_set), statements.TAG_NICHES, tmp_path)
+
+
+def test_videos_stuffed_with_tags_are_not_paired_out(spark):
+    stuffing = [f"s{n:05}" for n in range(40_000)]
+    borrowed = [f"b{n}" for n in range(20_000)]
+    lists = [[*stuffing, "one"], [*stuffing, "other"], borrowed, *([tag] for tag in borrowed)]
+    found = niches(with_snippets(spark, [{"tags": used} for used in lists]))
+    assert rows_of(found.groupBy("niche_size").count()) == [(1, 20_002), (40_000, 40_000)]
+
+
+def test_quota_is_charged_once_per_attempt_on_the_day_of_the_quotas_zone(spark):
+    attempts = [(1, "keywords", jan(1, 12), 200), (2, "keywords", jan(1, 14), None), (3, "trending", jan(2), 200)] * 2
+    names = ("page_id", "program", "requested_at", "http_status")
+    pages = table(spark, "api_pages", [dict(zip(names, attempt, strict=True)) for attempt in attempts])
+    usage = quota_by_day(pages, daily_quota=100, time_zone="Australia/Sydney")
+    assert rows_of(usage) == [(jan(1).date(), 1, 100, 0, 0), (jan(2).date(), 2, 101, 100, -1)]
+
+
 @pytest.fixture(scope="module", params=["sample", "generated"])
 def velocities(request, spark):
     """The sample's videos, or cohorts of 1 to 60,000 videos in which a third share one value."""

@@ -46,7 +46,7 @@ def rows(spark) -> DataFrame:
 
 
 def largest_task_share(spark, frame: DataFrame) -> float:
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": 16}):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": 16}):
         tasks = frame.withColumn("task", F.spark_partition_id()).toPandas()["task"]
     return tasks.value_counts(normalize=True).max()
 
@@ -76,7 +76,8 @@ def test_a_value_is_carried_over_slices_that_have_none(rows):
 def test_cut_points_from_other_rows_still_give_exact_ranks(rows):
     others = rows.withColumn("value", F.col("value") / 3).where("id < 900")
     ranked = SlicedWindow(others, ["key"], ["value"]).rank(rows, "id")
-    assert rows_of(ranked, "id", "n_below") == rows_of(rows, "id", F.rank().over(Window.partitionBy("key").orderBy("value")) - 1)
+    plain = F.rank().over(Window.partitionBy("key").orderBy("value")) - 1
+    assert rows_of(ranked, "id", "n_below") == rows_of(rows, "id", plain)
 
 
 def test_median_of_ranked_rows_is_exact(rows):
@@ -132,9 +133,11 @@ def test_top_rows_beyond_sparks_own_limit_are_salted(rows):
 
 QUERIES_THAT_SPLIT_KEYS = {
     mart.build_engagement_mart: mart_sql.BUILD_ENGAGEMENT_MART,
+    mart.publish_feature_days: mart_sql.PUBLISH_FEATURE_DAYS,
     mart.trending_history: mart_sql.TRENDING_HISTORY,
     metrics.view_deltas: metrics_sql.VIEW_DELTAS,
     metrics.rolling_view_deltas: metrics_sql.ROLLING_VIEW_DELTAS,
+    metrics.view_count_drops: metrics_sql.VIEW_COUNT_DROPS,
     metrics.view_growth_curve: metrics_sql.VIEW_GROWTH_CURVE,
     channels.attach_channel_stats: channels_sql.ATTACH_CHANNEL_STATS,
     channels.channel_history_merge: channels_sql.CHANNEL_HISTORY_MERGE,
@@ -150,6 +153,7 @@ QUERIES_THAT_SPLIT_KEYS = {
     reports.posting_time_performance: reports_sql.POSTING_TIME_PERFORMANCE,
     reports.tag_niches: reports_sql.TAG_NICHES,
     streaming.stream_gate_videos: streaming_sql.STREAM_GATE_VIDEOS,
+    streaming.stream_view_deltas: streaming_sql.STREAM_VIEW_DELTAS,
 }
 
 

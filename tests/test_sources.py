@@ -76,11 +76,13 @@ class TestFolderOfFiles:
         assert from_files == rows_of(lake.list_objects(lake.object_sizes(objects), listings).drop("last_modified"))
         assert from_files[-1] == ("raw/youtube/", False, "raw/youtube/upload.log", 8)
         assert len(from_files) == 5
+        first_ones = lake.list_objects(lake.object_sizes(objects), listings, limit=1)
+        assert rows_of(first_ones.drop("last_modified")) == [from_files[0], from_files[-1]]
 
 
 class TestCsv:
     def test_columns_are_found_by_name_in_a_spreadsheet_export(self, spark, tmp_path):
-        export = '﻿description,extra,channel_handle\r\n"a, ""b""",x, @One \r\nno handle,y,\r\nNULL,z,@Two\r\n'
+        export = '\ufeffdescription,extra,channel_handle\r\n"a, ""b""",x, @One \r\nno handle,y,\r\nNULL,z,@Two\r\n'
         (tmp_path / "list.csv").write_bytes(export.encode())
         loaded = csv_files.read_watchlist(spark, tmp_path / "list.csv")
         assert rows_of(loaded) == [("@One", None, 'a, "b"'), ("@Two", None, "NULL")]
