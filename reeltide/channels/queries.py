@@ -12,8 +12,8 @@ from reeltide.channels.lookups import channel_stats, with_channel_stats
 from reeltide.channels.travel import distances_between_recordings
 from reeltide.channels.watchlist import resolve_handles, upload_lists
 from reeltide.functions.times import instant
+from reeltide.runtime.scratch import scratch_path
 from reeltide.sources.dataset import REPORTING_TIME, load
-from reeltide.sources.scratch import scratch_path
 
 
 def attach_channel_stats(spark: SparkSession, data_dir: str) -> DataFrame:

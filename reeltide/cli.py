@@ -30,7 +30,7 @@ from reeltide.plans.refresh import check_mart, refresh
 from reeltide.plans.warehouse import Warehouse
 from reeltide.quality.declared import checked_relations, declared_checks
 from reeltide.quality.suite import has_errors
-from reeltide.session import build_session
+from reeltide.runtime.session import build_session
 from reeltide.sources import lake
 from reeltide.sources.csv_files import read_typed_csv
 from reeltide.sources.pages import DEFAULT_PAGE_LIMIT, PROGRAMS

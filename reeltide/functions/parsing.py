@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltide.functions.columns import ColumnLike, as_column, bind, evaluate_once
-from reeltide.operators.sizing import across_cores
+from reeltide.runtime.sizing import across_cores
 
 _INTEGER = r"\A *[+-]?\d+ *\z"
 _INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reeltide.functions.times import instant
 from reeltide.learning.store import model_path, write_card
 from reeltide.mart.features import TITLE_SIGNALS
-from reeltide.sources.scratch import materialize
+from reeltide.runtime.scratch import materialize
 
 _TRAITS = ("channel_id", "category_id", "content_type", "content_length_bucket", "day_of_week", *TITLE_SIGNALS)
 FEATURE_INPUTS = (*_TRAITS, "detected_topics", "channel_subscriber_count")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reeltide.functions.times import MICROS_PER_DAY, instant, micros_between, whole_days_between
 from reeltide.learning.store import model_path, write_card
 from reeltide.metrics.deltas import READING_FIELDS, view_series
-from reeltide.sources.scratch import materialize
+from reeltide.runtime.scratch import materialize
 
 DEFAULT_TRAINING_DAYS = 28
 

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltide.sources.scratch import materialize
+from reeltide.runtime.scratch import materialize
 
 MART_INPUTS = ("video_id", "view_count", "duration_seconds", "views_per_hour", "engagement_ratio_raw")
 

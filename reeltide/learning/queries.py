@@ -16,8 +16,8 @@ from reeltide.learning.language import LearnedDetector
 from reeltide.learning.scorers import ClassifierScorer, pretrained_scorer
 from reeltide.learning.topics import classify
 from reeltide.mart.build import mart_rows
+from reeltide.runtime.scratch import scratch_path
 from reeltide.sources.dataset import REPORTING_TIME, load
-from reeltide.sources.scratch import scratch_path
 from reeltide.sources.table import scratch_table
 from reeltide.sources.videos import load_for_text_work
 

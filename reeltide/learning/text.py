@@ -16,7 +16,7 @@ from reeltide.functions.columns import constant, evaluate_once
 from reeltide.functions.text import video_text
 from reeltide.functions.times import instant
 from reeltide.learning.store import model_path, read_card, write_card
-from reeltide.sources.scratch import materialize
+from reeltide.runtime.scratch import materialize
 from reeltide.sources.videos import latest_records
 
 # A model holds one weight per label and token bucket, so these two bound its size whatever it is trained on.

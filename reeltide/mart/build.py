@@ -12,7 +12,7 @@ from reeltide.functions.times import instant, utc_date
 from reeltide.mart import trending
 from reeltide.mart.features import with_features
 from reeltide.mart.staging import STAGING_COLUMNS, staged_videos
-from reeltide.operators.sizing import rows_per_slice
+from reeltide.runtime.sizing import rows_per_slice
 from reeltide.sources.dataset import VIDEO_SOURCE, videos_only
 from reeltide.sources.table import Table
 

@@ -14,8 +14,8 @@ from reeltide.mart.history import replay_trending
 from reeltide.mart.staging import create_staging_view
 from reeltide.mart.trending import COHORTS, RANKING_INPUTS
 from reeltide.operators.series import Calendar
+from reeltide.runtime.scratch import scratch_path
 from reeltide.sources.dataset import REPORTING_TIME, load, videos_only
-from reeltide.sources.scratch import scratch_path
 from reeltide.sources.table import scratch_table
 
 

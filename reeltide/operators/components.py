@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltide.operators.joins import lookup_join
-from reeltide.sources.scratch import materialize
+from reeltide.runtime.scratch import materialize
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

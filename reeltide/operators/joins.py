@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltide.functions.columns import ColumnLike, as_tuple, constant
-from reeltide.operators.sizing import rows_per_slice, will_be_broadcast
+from reeltide.runtime.sizing import rows_per_slice, fits_broadcast
 
 # Only the hottest keys are salted. Each of the others holds less than a 256th of the rows and is joined as it is.
 MAX_HOT_KEYS = 256
@@ -33,9 +33,9 @@ def lookup_join(
     skewed_like: DataFrame | None = None,
     nulls_match: bool = False,
 ) -> DataFrame:
-    """Join many rows to a lookup with one row per key: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    """Join many rows to a lookup with few rows per key: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
 
-    A lookup below the session's broadcast limit is left to Spark to broadcast. Otherwise the hot keys are salted:
+    The lookup is broadcast only if its size is below the session's limit for that. Otherwise the hot keys are salted:
     their rows are spread by a hash of ``spread_by``, and only their lookup rows are repeated for each salt. Adaptive
     execution cannot be relied on here, as it does not split a join that lies next to an aggregation on the same keys.
 
@@ -44,8 +44,9 @@ def lookup_join(
     """
     on = list(keys)
     columns = rows.columns + [name for name in lookup.columns if name not in keys and how in ("left", "inner")]
-    hot = {} if will_be_broadcast(lookup) else _salts_of_hot_keys(rows if skewed_like is None else skewed_like, keys)
-    if hot:
+    if fits_broadcast(lookup):
+        lookup = F.broadcast(lookup)
+    elif hot := _salts_of_hot_keys(rows if skewed_like is None else skewed_like, keys):
         key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
         place = F.array_position(constant(list(hot), "array<bigint>"), key_hash).cast("int")
         n_salts = constant([1, *hot.values()], "array<int>")[place]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reeltide.functions.columns import ColumnLike, as_column, as_tuple
 from reeltide.operators.windows import SlicedWindow
+from reeltide.runtime.scratch import materialize
 
 
 def values_by_frequency(
@@ -21,9 +22,8 @@ def values_by_frequency(
     counted = (rows if where is None else rows.where(where)).groupBy(as_column(column).alias("value"))
     counts = counted.agg(F.count("*").alias("n_rows"))
     order = [-F.col("n_rows"), F.col("value").isNull(), F.col("value")]
-    if limit is not None:
-        counts = counts.orderBy(*order).limit(limit)
-    ranked = SlicedWindow(counts, [], order, n_rows=limit).rank(counts, "value", "_ahead", "_values")
+    first = materialize(counts, "value-counts") if limit is None else counts.orderBy(*order).limit(limit)
+    ranked = SlicedWindow(first, [], order, n_rows=limit).rank(first, "value", "_ahead", "_values")
     return ranked.select((F.col("_ahead") + 1).alias("place"), "value", "n_rows")
 
 

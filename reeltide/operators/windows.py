@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reeltide.functions.columns import ColumnLike, as_column, as_tuple
-from reeltide.operators.sizing import rows_per_slice
-from reeltide.sources.scratch import materialize
+from reeltide.runtime.scratch import materialize
+from reeltide.runtime.sizing import rows_per_slice
 
 # The bound on all that is broadcast here: at most this many cut points, and three summary rows for each of them.
 MAX_CUTS = 50_000

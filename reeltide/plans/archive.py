@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from reeltide.functions.parsing import with_json_object
 from reeltide.functions.text import is_english_audio
+from reeltide.runtime.scratch import materialize
 from reeltide.sources.dataset import VIDEO_SOURCE
-from reeltide.sources.scratch import materialize
 from reeltide.sources.table import Table
 
 log = logging.getLogger(__name__)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from reeltide.channels.lookups import channel_metadata, channel_stats, with_channel_stats
 from reeltide.functions.parsing import set_json_field, with_json_object
 from reeltide.functions.text import is_filled
+from reeltide.runtime.scratch import materialize
 from reeltide.sources.dataset import videos_only
-from reeltide.sources.scratch import materialize
 from reeltide.sources.table import Table
 
 log = logging.getLogger(__name__)

@@ -12,9 +12,9 @@ from reeltide.functions.text import is_filled
 from reeltide.functions.times import instant
 from reeltide.operators.joins import lookup_join
 from reeltide.operators.ranking import earliest_per_key
+from reeltide.runtime.scratch import materialize
 from reeltide.sources.dataset import videos_only
 from reeltide.sources.lake import landed_documents
-from reeltide.sources.scratch import materialize
 from reeltide.sources.table import Table, with_unused_ids
 
 log = logging.getLogger(__name__)

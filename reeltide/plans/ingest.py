@@ -16,10 +16,10 @@ from reeltide.gates.rules import GateRules
 from reeltide.gates.verdicts import with_verdicts
 from reeltide.operators.ranking import earliest_per_key, latest_per_key, top_per_group
 from reeltide.plans.documents import DOCUMENT_KEY
+from reeltide.runtime.scratch import materialize
 from reeltide.sources.dataset import VIDEO_SOURCE, load, videos_only
 from reeltide.sources.landing import land_missing_documents, landed_copies
 from reeltide.sources.pages import DEFAULT_PAGE_LIMIT, PROGRAMS, first_sightings, listed_videos
-from reeltide.sources.scratch import materialize
 from reeltide.sources.table import Table, with_unused_ids
 
 SAMPLE_KEYS_PER_RUN = 5

@@ -6,9 +6,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reeltide.runtime.files import path_exists
+from reeltide.runtime.scratch import scratch_path
 from reeltide.sources.dataset import SCHEMAS, load, table_path
-from reeltide.sources.files import path_exists
-from reeltide.sources.scratch import scratch_path
 from reeltide.sources.table import Table
 
 

@@ -12,7 +12,7 @@ from reeltide.mart.staging import staged_videos
 from reeltide.quality.group_rules import accepted_values, unique
 from reeltide.quality.row_rules import in_range, not_null
 from reeltide.quality.suite import Check, run_checks
-from reeltide.sources.scratch import materialize
+from reeltide.runtime.scratch import materialize
 
 # Relation, column and kind of every check.
 DECLARED = [

@@ -100,11 +100,14 @@ def sequential_values(
     value = F.col(column)
     present = rows.where(value.isNotNull())
     counted = _occurrences(present, [*group_by, column])
-    linked = SlicedWindow(present, group_by, [column]).previous(counted, value, "previous")
+    is_date = isinstance(rows.schema[column].dataType, DateType)
+    # A group has only as many distinct dates as the calendar, so there is no need to look for oversized ones.
+    window = SlicedWindow(present, group_by, [column], n_rows=0 if is_date else None)
+    linked = window.previous(counted, value, "previous")
     if unit is None:
         in_step = value == F.col("previous") + step
     else:
-        as_time = start_of_date if isinstance(rows.schema[column].dataType, DateType) else as_column
+        as_time = start_of_date if is_date else as_column
         in_step = as_time(value) == shift(as_time("previous"), step, unit)
     breaks = linked.where(~in_step).withColumn("n_records", F.lit(1).cast("bigint"))
     if repeats_allowed:

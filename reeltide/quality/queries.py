@@ -19,9 +19,9 @@ from reeltide.quality import group_rules, reconcile
 from reeltide.quality.declared import checked_columns, run_declared_checks
 from reeltide.quality.row_rules import in_range, not_empty, not_null, violations
 from reeltide.quality.suite import Check, run_checks
+from reeltide.runtime.scratch import materialize
 from reeltide.sources.dataset import REPORTING_TIME, VIDEO_SOURCE, load, load_as_stored, videos_only
 from reeltide.sources.lake import landed_documents
-from reeltide.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 

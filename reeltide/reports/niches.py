@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from reeltide.operators.components import connected_components
 from reeltide.operators.joins import lookup_join
 from reeltide.reports.tags import tag_sets
-from reeltide.sources.scratch import materialize
+from reeltide.runtime.scratch import materialize
 
 # Two tags are linked when at least two videos, and at least one in five of those with either tag, have both.
 MIN_SHARED_VIDEOS = 2

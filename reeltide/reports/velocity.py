@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reeltide.functions.columns import constant
 from reeltide.operators.joins import lookup_join
 from reeltide.operators.windows import with_count_below
-from reeltide.sources.scratch import materialize
+from reeltide.runtime.scratch import materialize
 
 _COHORT = ["category_id", "age_bucket"]
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -15,3 +17,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 def path_exists(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches."""
     return bool(matching_paths(spark, pattern))
+
+
+def count_row_groups(spark: SparkSession, file_uri: str) -> int:
+    """How many row groups a Parquet file has, and so how many tasks can share it. Reads only its footer."""
+    jvm = spark._jvm
+    path, parquet = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file_uri)), jvm.org.apache.parquet.hadoop
+    file = parquet.util.HadoopInputFile.fromPath(path, spark._jsc.hadoopConfiguration())
+    with closing(parquet.ParquetFileReader.open(file)) as reader:
+        return reader.getRowGroups().size()

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reeltide.runtime.files import count_row_groups
+
 ROWS_PER_SLICE_SETTING = "spark.reeltide.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 250_000
 
@@ -11,6 +13,7 @@ DEFAULT_ROWS_PER_SLICE = 250_000
 _MIN_BYTES_PER_TASK = 128 << 10
 # From this size per core on, a table is expected to have enough row groups for all cores.
 _AMPLE_BYTES_PER_CORE = 16 << 20
+_MAX_FOOTERS = 8
 
 
 def rows_per_slice(spark: SparkSession) -> int:
@@ -23,19 +26,25 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def will_be_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are below the session's size limit for broadcasting one side of a join."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def across_cores(rows: DataFrame) -> DataFrame:
-    """Share a small table among the cores ahead of costly work on each row. Large tables and streams stay as they are.
+    """Share a small table among the cores ahead of costly work on each row, if most of them would be idle otherwise.
 
-    A table of some megabytes is usually a single Parquet row group, which one task would read and process alone.
+    A Parquet table of some megabytes is often a single row group, which one task would read and process alone. Large
+    tables, those with enough row groups, and streams are not shuffled.
     """
     if rows.isStreaming:
         return rows
-    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    spark = rows.sparkSession
+    size, cores = estimated_bytes(rows), spark.sparkContext.defaultParallelism
     tasks = min(cores, size // _MIN_BYTES_PER_TASK)
-    too_few_parts = size < cores * _AMPLE_BYTES_PER_CORE and 0 < len(rows.inputFiles()) < tasks
-    return rows.repartition(tasks) if too_few_parts else rows
+    if tasks < 2 or size >= cores * _AMPLE_BYTES_PER_CORE:
+        return rows
+    files = rows.inputFiles()
+    if not 0 < len(files) <= _MAX_FOOTERS or not all(file.endswith(".parquet") for file in files):
+        return rows
+    return rows.repartition(tasks) if 2 * sum(count_row_groups(spark, file) for file in files) <= tasks else rows

@@ -11,7 +11,7 @@ from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 from reeltide.functions.columns import top_level
 from reeltide.functions.parsing import integer_text
 from reeltide.functions.text import is_filled, null_if_empty, strip_white_space
-from reeltide.sources.files import path_exists
+from reeltide.runtime.files import path_exists
 
 _DIALECT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # A file with line breaks in its fields cannot be split between tasks, so written files are kept small.

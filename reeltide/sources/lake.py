@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from reeltide.functions.parsing import integer_text, readable_time, variant_text, with_json_object
 from reeltide.functions.text import null_if_empty
 from reeltide.operators.ranking import top_per_group
-from reeltide.sources.files import matching_paths
-from reeltide.sources.scratch import materialize
+from reeltide.runtime.files import matching_paths
+from reeltide.runtime.scratch import materialize
 
 _DOCUMENT_KEY = r"\Araw/([^/]+)/dt=(\d{4}-\d\d-\d\d)/[^/]+\.json\z"
 _DOCUMENT_FIELDS = """

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reeltide.functions.text import or_empty
 from reeltide.functions.times import utc_date
-from reeltide.sources.files import path_exists
+from reeltide.runtime.files import path_exists
 
 _RECORD = "external_id string, fetched_at timestamp, payload string, source string, dt date"
 _TIME_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reeltide.functions.parsing import with_json_object
+from reeltide.runtime.scratch import materialize, scratch_path
 from reeltide.sources import csv_files, lake, landing, pages
 from reeltide.sources.dataset import load
-from reeltide.sources.scratch import materialize, scratch_path
 from reeltide.sources.table import scratch_table
 
 log = logging.getLogger(__name__)

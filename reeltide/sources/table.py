@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltide.operators.ranking import latest_per_key
-from reeltide.sources.files import matching_paths
-from reeltide.sources.scratch import scratch_path
+from reeltide.runtime.files import matching_paths
+from reeltide.runtime.scratch import scratch_path
 
 _LABEL = r"[A-Za-z0-9_.-]*"
 _BATCH_FOLDER = re.compile(rf"(.*/(\d+)-(append|replace)-({_LABEL}))(?:/_SUCCESS)?")

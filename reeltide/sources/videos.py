@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reeltide.functions.columns import ColumnLike
 from reeltide.functions.text import is_filled
 from reeltide.operators.ranking import latest_per_key
-from reeltide.operators.sizing import across_cores
+from reeltide.runtime.sizing import across_cores
 from reeltide.sources.dataset import load
 
 

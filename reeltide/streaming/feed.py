@@ -10,9 +10,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from reeltide.operators.sizing import estimated_bytes
+from reeltide.runtime.scratch import scratch_path
+from reeltide.runtime.sizing import estimated_bytes
 from reeltide.sources.dataset import SCHEMAS, load, table_path
-from reeltide.sources.scratch import scratch_path
 
 _MIN_REPLAY_FILE_BYTES = 256 << 10
 

@@ -12,10 +12,10 @@ from reeltide.functions.text import is_filled
 from reeltide.gates.language import Detector, detect_by_stop_words
 from reeltide.gates.rules import GateRules
 from reeltide.gates.verdicts import with_verdicts
-from reeltide.operators.sizing import will_be_broadcast
 from reeltide.plans.documents import DOCUMENT_KEY, first_copies
+from reeltide.runtime.scratch import materialize
+from reeltide.runtime.sizing import fits_broadcast
 from reeltide.sources.lake import landed_documents
-from reeltide.sources.scratch import materialize
 from reeltide.sources.table import Table
 from reeltide.streaming.feed import StreamJob, batch_label, held
 
@@ -76,7 +76,7 @@ class RelevantVideos(StreamJob):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         # The join reads the batch a second time only when it has to look for hot channels.
-        with nullcontext(batch) if will_be_broadcast(self._channels) else held(batch) as passed:
+        with nullcontext(batch) if fits_broadcast(self._channels) else held(batch) as passed:
             self._videos.append(with_channel_stats(passed, self._channels, "fetch_id"), batch_label(batch_id))
 
     def result(self) -> DataFrame:

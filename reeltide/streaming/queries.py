@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltide.gates.rules import load_rules
+from reeltide.runtime.scratch import scratch_path
 from reeltide.sources.dataset import load
-from reeltide.sources.scratch import scratch_path
 from reeltide.streaming.feed import replay
 from reeltide.streaming.intake import NewDocuments, RelevantVideos
 from reeltide.streaming.readings import HourlyActivity, LatestMetrics, ViewGains

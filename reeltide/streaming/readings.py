@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltide.functions.times import shift, utc_date, utc_hour_start
 from reeltide.metrics.deltas import DEFAULT_HORIZONS, anchor_readings, gains_from_anchors, latest_times, view_series
+from reeltide.operators.joins import lookup_join
 from reeltide.sources.table import KeyedTable, Table
 from reeltide.streaming.feed import StreamJob, batch_label, held
 
@@ -84,7 +86,7 @@ class ViewGains(StreamJob):
 
     Per video it remembers the latest reading and the prior one of each horizon. New priors can only come from these,
     from the batch, or from stored readings that a horizon has passed over because the latest reading moved on. So a
-    batch reads the snapshot table only back to the longest horizon before the previous reading of its videos.
+    batch never has to go through its videos' whole history.
     """
 
     def __init__(self, spark: SparkSession, folder: str, horizons: Sequence[int] = DEFAULT_HORIZONS):
@@ -101,18 +103,29 @@ class ViewGains(StreamJob):
         if earlier is None:
             self._anchors.upsert(anchor_readings(arrived, touched, self._horizons))
             return
-        with held(touched.join(self._anchors.read(only=touched), "external_id", "left")) as known:
+        with ExitStack() as caches:
+            known = caches.enter_context(held(touched.join(self._anchors.read(only=touched), "external_id", "left")))
             newest = known.select("external_id", F.greatest("latest_at", "latest.fetched_at").alias("latest_at"))
-            candidates = arrived.unionByName(self._recalled(known, earlier))
+            candidates = arrived.unionByName(self._recalled(known, earlier, caches))
             self._anchors.upsert(anchor_readings(candidates, newest, self._horizons))
 
     def result(self) -> DataFrame:
         return gains_from_anchors(self._anchors.read(), self._horizons)
 
-    def _recalled(self, known: DataFrame, earlier: DataFrame) -> DataFrame:
-        """The earlier readings that may be the latest or a prior one of the batch's videos now."""
+    def _recalled(self, known: DataFrame, earlier: DataFrame, caches: ExitStack) -> DataFrame:
+        """The earlier readings that may be the latest or a prior one of the batch's videos now.
+
+        Nearly all videos need only the last few days. Older days are read just for those that return after a silence.
+        """
         anchors = known.select("external_id", F.inline(F.array_compact(F.array_append("priors", F.col("latest")))))
         read_before = F.col("latest.fetched_at")
+        since = utc_date(shift(read_before, -max(self._horizons), "hour"))
         moved_on = known.where(F.col("latest_at") > read_before)
-        first_day = moved_on.agg(utc_date(shift(F.min(read_before), -max(self._horizons), "hour"))).first()[0]
-        return anchors.unionByName(view_series(earlier.where(F.col("dt") >= first_day)))
+        first_day, usual_day = moved_on.agg(F.min(since), F.percentile_approx(since, 0.05)).first()
+        recent = view_series(earlier.where(F.col("dt") >= usual_day))
+        if first_day == usual_day:
+            return anchors.unionByName(recent)
+        older = view_series(earlier.where((F.col("dt") >= first_day) & (F.col("dt") < usual_day)))
+        returning = caches.enter_context(held(moved_on.where(since < usual_day).select("external_id")))
+        of_returning = lookup_join(older, returning, ["external_id"], "left_semi", spread_by="id")
+        return anchors.unionByName(recent).unionByName(of_returning)

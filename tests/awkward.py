@@ -7,13 +7,10 @@ import random
 from datetime import datetime, timedelta
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from reeltide.sources.dataset import SCHEMAS
-from tests.support import jan
+from tests.support import arrow_table, jan
 
 N_VIDEOS = 240
 CHANNELS = ["CHbig"] * 6 + ["CHone", "CHtwo", "chone", "CHgone", "CHnew", "", None]
@@ -226,9 +223,7 @@ class _Tables:
 
 def write_table(folder: Path, name: str, rows: list[tuple]) -> None:
     """Write rows as the Parquet file of an input table."""
-    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+    pq.write_table(arrow_table(rows, SCHEMAS[name]), folder / f"{name}.parquet")
 
 
 def write_awkward_tables(folder: Path, seed: int = 1) -> None:

@@ -7,8 +7,8 @@ from pathlib import Path
 
 import pytest
 
-from reeltide.operators.sizing import ROWS_PER_SLICE_SETTING
-from reeltide.session import build_session
+from reeltide.runtime.session import build_session
+from reeltide.runtime.sizing import ROWS_PER_SLICE_SETTING
 from tests.awkward import write_awkward_tables
 from tests.support import settings
 

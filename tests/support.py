@@ -14,7 +14,8 @@ import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reeltide.sources.dataset import SCHEMAS
 
@@ -40,9 +41,16 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+def arrow_table(rows: list, schema: str) -> pa.Table:
+    """Tuples or dicts as an Arrow table with a schema given in Spark's terms."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    records = [row if isinstance(row, dict) else dict(zip(fields.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, fields)
+
+
 def table(spark: SparkSession, name: str, rows: list) -> DataFrame:
     """Rows, as tuples or as dicts that may leave columns out, in the layout of an input table."""
-    return spark.createDataFrame(rows, SCHEMAS[name])
+    return spark.createDataFrame(arrow_table(rows, SCHEMAS[name]), SCHEMAS[name])
 
 
 def stored_video(number: int, video_id: str, fetched_at: datetime | None = None, **payload: object) -> tuple:
@@ -93,7 +101,8 @@ def rows_of(frame: DataFrame, *columns: str | Column) -> list[tuple]:
 def evaluated(spark: SparkSession, expression: Column, schema: str, inputs: list) -> list:
     """The value of an expression for each input row, in order."""
     rows = [value if isinstance(value, tuple) else (value,) for value in inputs]
-    return [row[0] for row in _tuples(spark.createDataFrame(rows, schema).select(expression.alias("it")).toArrow())]
+    frame = spark.createDataFrame(arrow_table(rows, schema), schema)
+    return [row[0] for row in _tuples(frame.select(expression.alias("it")).toArrow())]
 
 
 def run_sql(sql: str, data_dir: Path) -> pa.Table:

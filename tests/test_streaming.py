@@ -2,7 +2,6 @@ from __future__ import annotations
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from reeltide.gates.rules import load_rules
 from reeltide.metrics.deltas import latest_gains
@@ -96,4 +95,16 @@ def test_gains_are_current_after_each_batch_however_late_readings_come(spark, tm
         table(spark, "raw_metrics_snapshots", rows).coalesce(1).write.mode("append").parquet(arrivals)
         current = job.catch_up(follow(spark, arrivals, "raw_metrics_snapshots"))
         assert rows_of(current) == rows_of(latest_gains(spark.read.parquet(arrivals)))
-    assert rows_of(current, F.col("delta_views_24h"), F.col("delta_views_48h")) == [(900**2 - 876**2, 900**2 - 190**2)]
+    assert rows_of(current, "delta_views_24h", "delta_views_48h") == [(900**2 - 876**2, 900**2 - 190**2)]
+
+
+def test_a_video_that_returns_after_a_silence_finds_its_prior_far_back(spark, tmp_path):
+    busy = [f"busy{n}" for n in range(60)]
+    first = [*((name, 600) for name in busy), *(("silent", hour) for hour in (10, 40, 55, 60))]
+    second = [*((name, 601) for name in busy), ("silent", 80)]
+    arrivals, job = str(tmp_path / "arrivals"), ViewGains(spark, tmp_path / "job")
+    for points in (first, second):
+        rows = [(1000 * hour + n, "youtube", name, jan(1, hour), hour, 0, 0) for n, (name, hour) in enumerate(points)]
+        table(spark, "raw_metrics_snapshots", rows).coalesce(1).write.mode("append").parquet(arrivals)
+        current = job.catch_up(follow(spark, arrivals, "raw_metrics_snapshots"))
+    assert rows_of(current.where("external_id = 'silent'")) == [("silent", jan(1, 80), 80, 80 - 55, 80 - 10)]

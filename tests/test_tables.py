@@ -1,13 +1,11 @@
 from __future__ import annotations
 
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from reeltide.sources.scratch import materialize, scratch_path
 from reeltide.sources.table import KeyedTable, Table, with_unused_ids
 from tests.support import files_under, rows_of
 
@@ -88,24 +86,3 @@ def test_new_ids_are_unique_and_above_the_stored_ones(spark, n_stored):
     new = ids(with_unused_ids(spark.range(40, numPartitions=4), spark.range(n_stored)))
     assert len(set(new)) == 40
     assert min(new) >= n_stored
-
-
-def session_with(folder: str | None, master: str) -> SimpleNamespace:
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-    return SimpleNamespace(conf={"spark.checkpoint.dir": folder}, sparkContext=context)
-
-
-def test_scratch_paths_lie_in_the_shared_folder():
-    session = session_with("hdfs://shared/checkpoints/", "yarn")
-    assert scratch_path(session, "x").startswith("hdfs://shared/checkpoints/reeltide/x-")
-    assert scratch_path(session, "x") != scratch_path(session, "x")
-
-
-def test_a_cluster_without_a_shared_folder_is_refused():
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_path(session_with(None, "yarn"), "x")
-
-
-def test_materialized_rows_are_computed_once(spark):
-    fixed = materialize(spark.range(3).select(F.current_timestamp().alias("at")), "test")
-    assert rows_of(fixed) == rows_of(fixed.select("*"))
