@@ -54,7 +54,7 @@ class ChannelHistory:
         """Merge one load. Merging it again changes nothing, and completes a merge that was stopped."""
         load = _observations(lookups)
         known = self._observations.read() if self._observations.exists() else load.limit(0)
-        self._observations.append(load.join(known.select("lookup_id"), "lookup_id", "left_anti"))
+        self._observations.append(load.distinct().join(known.select("lookup_id"), "lookup_id", "left_anti"))
         if not self._versions.exists():
             self._versions.replace(_versions(self._observations.read()))
             return

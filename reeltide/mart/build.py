@@ -14,6 +14,7 @@ from reeltide.mart.features import with_features
 from reeltide.mart.staging import STAGING_COLUMNS, staged_videos
 from reeltide.runtime.sizing import rows_per_slice
 from reeltide.sources.dataset import VIDEO_SOURCE, videos_only
+from reeltide.sources.partitions import replace_partitions
 from reeltide.sources.table import Table
 
 MART_COLUMNS = """
@@ -79,11 +80,4 @@ def features_path(lake_root: str) -> str:
 
 def publish_days(mart: DataFrame, lake_root: str) -> None:
     """Write mart rows into one Parquet folder per ``dt``. Those days are replaced whole; the others are left alone."""
-    (
-        mart.withColumn("source", F.lit(VIDEO_SOURCE))
-        .hint("rebalance", "dt")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source", "dt")
-        .parquet(features_path(lake_root))
-    )
+    replace_partitions(mart.withColumn("source", F.lit(VIDEO_SOURCE)), features_path(lake_root), ["source", "dt"])

@@ -1,17 +1,22 @@
-"""Look-ups on whichever file system a path names, with the session's Hadoop configuration."""
+"""Operations on whichever file system a path names, with the session's Hadoop configuration."""
 
 from __future__ import annotations
 
 from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The fully qualified paths that match a path or glob pattern; none when it does not exist."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(status.getPath().toString() for status in found or [])
+    files, path = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in files.globStatus(path) or [])
 
 
 def path_exists(spark: SparkSession, pattern: str) -> bool:
@@ -19,6 +24,20 @@ def path_exists(spark: SparkSession, pattern: str) -> bool:
     return bool(matching_paths(spark, pattern))
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    files, path = _locate(spark, folder)
+    files.mkdirs(path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a path that is still free."""
+    (files, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    files.mkdirs(new.getParent())
+    if files.exists(new) or not files.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def count_row_groups(spark: SparkSession, file_uri: str) -> int:
     """How many row groups a Parquet file has, and so how many tasks can share it. Reads only its footer."""
     jvm = spark._jvm

@@ -1,0 +1,34 @@
+"""Replacing single partitions of a plain Parquet folder that other systems read."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame
+
+from reeltide.functions.times import stamp
+from reeltide.runtime.files import make_folder, matching_paths, move
+
+
+def replace_partitions(rows: DataFrame, folder: str, by: Sequence[str]) -> None:
+    """Make the rows the whole content of their partitions of ``folder``, and leave the other partitions alone.
+
+    The rows are written next to the folder first, so a failed write changes nothing. Unlike with Spark's overwrite
+    mode, what a partition held before is not lost: it is kept in ``<folder>_history``, from where it can be restored.
+    """
+    spark, attempt = rows.sparkSession, f"{stamp(datetime.now(UTC))}-{uuid.uuid4().hex[:8]}"
+    incoming, history = f"{folder}_incoming/{attempt}", f"{folder}_history/{attempt}"
+
+    def partitions_in(root: str) -> set[str]:
+        return {"/".join(path.split("/")[-len(by) :]) for path in matching_paths(spark, root + "/*=*" * len(by))}
+
+    # Rebalancing gives few, evenly sized files per partition and splits one that holds much of the data.
+    rows.hint("rebalance", *by).write.partitionBy(*by).parquet(incoming)
+    make_folder(spark, folder)
+    present = partitions_in(folder)
+    for partition in sorted(partitions_in(incoming)):
+        if partition in present:
+            move(spark, f"{folder}/{partition}", f"{history}/{partition}")
+        move(spark, f"{incoming}/{partition}", f"{folder}/{partition}")

@@ -47,10 +47,12 @@ def test_sound_data_passes_the_checks_and_is_published(spark, tmp_path):
 def test_a_new_warehouse_is_filled_from_a_folder_of_files(spark, tmp_path, capsys):
     day = tmp_path / "lake/raw/forum/dt=2024-01-02"
     day.mkdir(parents=True)
-    (day / "1.json").write_text('{"id": "a"}')
     (day / "2.json").write_text("")
     house = Warehouse(spark, tmp_path, tmp_path / "warehouse")
     assert run(house, "insert-landed", "--folder", tmp_path / "lake") == 0
+    assert "inserted 0 documents, skipped 1 unreadable" in capsys.readouterr().out
+    (day / "1.json").write_text('{"id": "a"}')
+    assert run(house, "insert-landed", "--folder", tmp_path / "lake") == 0
     assert "inserted 1 documents, skipped 1 unreadable" in capsys.readouterr().out
     assert rows_of(house.documents.read(), "source", "external_id") == [("forum", "a")]
 

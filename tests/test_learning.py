@@ -2,6 +2,9 @@ from __future__ import annotations
 
 import math
 import random
+import sys
+from importlib.machinery import ModuleSpec
+from types import ModuleType
 
 import numpy as np
 import pandas as pd
@@ -13,7 +16,7 @@ from reeltide.learning import engagement, queries
 from reeltide.learning.forecast import forecast_gains
 from reeltide.learning.language import LearnedDetector
 from reeltide.learning.profiles import MART_INPUTS, performance_profiles
-from reeltide.learning.scorers import BatchScorer, ClassifierScorer
+from reeltide.learning.scorers import BatchScorer, ClassifierScorer, pretrained_scorer
 from reeltide.learning.store import read_card
 from reeltide.learning.topics import classify
 from reeltide.mart.build import mart_rows
@@ -122,6 +125,17 @@ class TestTopics:
             ([], [], "counter", 0.5),
         ]
 
+    def test_a_pretrained_models_ranked_answers_are_put_back_in_label_order(self, monkeypatch):
+        # A made-up stand-in for the optional package, which answers with the labels sorted by score.
+        stand_in = ModuleType("transformers")
+        stand_in.__spec__ = ModuleSpec("transformers", None)
+        stand_in.pipeline = lambda task, model: lambda texts, _: [{"labels": ["b", "a"], "scores": [0.9, 0.1]}]
+        monkeypatch.setitem(sys.modules, "transformers", stand_in)
+        assert pretrained_scorer("some-model").load_model()(["text"], ["a", "b"]) == [[0.1, 0.9]]
+        monkeypatch.setitem(sys.modules, "transformers", None)
+        with pytest.raises(ImportError, match="transformers"):
+            pretrained_scorer("some-model")
+
 
 class TestEngagement:
     def test_held_out_ranking_quality_is_saved_with_the_model(self, spark, large_sample, tmp_path):

@@ -118,6 +118,8 @@ def test_publishing_a_day_again_replaces_only_that_day(spark, tmp_path):
     assert rows_of(published, "video_id", "dt") == [("a", date(2024, 1, 1)), ("c", date(2024, 1, 2))]
     assert set(published.columns) == {*TABLE_COLUMNS, "source"}
     assert first_day and first_day.items() <= files_under(tmp_path).items()
+    (earlier_copy,) = tmp_path.glob("features_history/*/source=youtube/dt=2024-01-02")
+    assert rows_of(spark.read.parquet(str(earlier_copy)), "video_id") == [("b",), ("c",)]
 
 
 def test_filters_reach_the_scan_without_parsing_the_payload_again(spark, awkward_data):

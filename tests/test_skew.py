@@ -18,13 +18,14 @@ from reeltide.metrics import sql as metrics_sql
 from reeltide.operators.asof import as_of_join
 from reeltide.operators.joins import lookup_join
 from reeltide.operators.ranking import top_per_group
-from reeltide.operators.windows import SlicedWindow, median_of_ranked
+from reeltide.operators.windows import MAX_CUTS, SlicedWindow, median_of_ranked
 from reeltide.plans import queries as plans
 from reeltide.plans import sql as plans_sql
 from reeltide.quality import queries as quality
 from reeltide.quality import sql as quality_sql
 from reeltide.reports import queries as reports
 from reeltide.reports import sql as reports_sql
+from reeltide.runtime.sizing import ROWS_PER_SLICE_SETTING
 from reeltide.streaming import queries as streaming
 from reeltide.streaming import sql as streaming_sql
 from tests.support import assert_matches_sql, final_plan, rows_of, settings
@@ -80,6 +81,13 @@ def test_cut_points_from_other_rows_still_give_exact_ranks(rows):
     assert rows_of(ranked, "id", "n_below") == rows_of(rows, "id", plain)
 
 
+def test_the_greatest_number_of_cut_points_stays_plannable_and_exact(spark):
+    with settings(spark, {ROWS_PER_SLICE_SETTING: 1}):
+        numbers = spark.range(MAX_CUTS - 1)
+        ranked = SlicedWindow(numbers, [], ["id"]).rank(numbers, "id")
+        assert ranked.where("n_below = id").count() == MAX_CUTS - 1
+
+
 def test_median_of_ranked_rows_is_exact(rows):
     filled = rows.withColumn("value", F.pmod(F.hash("id"), 40).cast("double"))
     groups = defaultdict(list)

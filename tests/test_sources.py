@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import json
+import logging
+import random
 from datetime import date, timedelta
 
 import pytest
@@ -8,6 +10,7 @@ from pyspark.sql import Observation
 
 from reeltide.sources import csv_files, lake, landing, pages, queries
 from reeltide.sources import sql as statements
+from tests.awkward import write_table
 from tests.support import assert_matches_sql, files_under, jan, rows_of, stated_in_sql, stored_video, table
 
 
@@ -16,6 +19,14 @@ def test_query_matches_its_sql(spark, data_dir, query, sql):
     assert_matches_sql(query(spark, str(data_dir)), sql, data_dir)
 
 
+def test_a_lake_without_any_raw_document_reports_none_skipped(spark, tmp_path, caplog):
+    draw = random.Random(1)
+    write_table(tmp_path, "lake_objects", [(f"tmp/{n}", jan(1), draw.randbytes(1000).hex()) for n in range(500)])
+    with caplog.at_level(logging.INFO, "reeltide"):
+        assert rows_of(queries.read_landed_json(spark, tmp_path)) == []
+    assert "skipped 0 unreadable of 0" in caplog.text
+
+
 class TestLanding:
     def test_documents_come_back_exactly(self, spark, tmp_path):
         just_before_midnight = jan(3) - timedelta(microseconds=1)
