@@ -10,6 +10,7 @@ from reeltide.functions.text import is_filled
 from reeltide.operators.joins import lookup_join
 from reeltide.operators.ranking import latest_per_key
 from reeltide.operators.windows import SlicedWindow, ready_for_slicing
+from reeltide.runtime.sizing import count_unless_tiny
 from reeltide.sources.table import Table
 
 
@@ -20,7 +21,7 @@ def _observations(lookups: DataFrame) -> DataFrame:
 
 def _versions(observations: DataFrame) -> DataFrame:
     """One row for each stretch of a channel's observations in which neither tracked value changes."""
-    n_rows = observations.count()
+    n_rows = count_unless_tiny(observations)
     timeline = SlicedWindow(observations, ["channel_id"], ["fetched_at"], n_rows)
     moments = ready_for_slicing(latest_per_key(observations, ["channel_id", "fetched_at"], ["lookup_id"]), n_rows)
     state = F.struct("handle", "subscriber_count")

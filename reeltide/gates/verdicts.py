@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltide.functions.columns import all_of, constant
-from reeltide.functions.text import is_english_audio, is_filled, null_if_empty
+from reeltide.functions.text import is_english_audio, is_filled, null_if_empty, or_empty
 from reeltide.gates.language import Detector, detect_by_stop_words, with_language
 from reeltide.gates.rules import GateRules
 from reeltide.gates.topics import with_topics
@@ -26,12 +26,20 @@ def with_category(records: DataFrame, rules: GateRules) -> DataFrame:
 
 
 def with_verdicts(records: DataFrame, rules: GateRules, detector: Detector = detect_by_stop_words) -> DataFrame:
-    """Add the verdict of every gate to rows with a ``snippet``, and ``is_relevant`` for those that pass them all."""
+    """Add the verdict of every gate to rows with a ``snippet``, and ``is_relevant`` for those that pass them all.
+
+    ``text_profile`` tells how much the gates had to go on, which helps to explain a rejection.
+    """
     judged = with_topics(with_category(with_language(records, rules.allowed_languages, detector), rules), rules)
     return judged.withColumns(
         {
             "has_title": is_filled("snippet.title"),
             "audio_language_ok": is_english_audio("snippet.defaultAudioLanguage", empty_is_english=True),
+            "text_profile": F.struct(
+                F.length(or_empty("snippet.title")).alias("title_length"),
+                is_filled("snippet.description").alias("has_description"),
+                F.size("detected_topics").alias("topic_count"),
+            ),
         }
     ).withColumn("is_relevant", all_of(map(F.col, VERDICTS)))
 

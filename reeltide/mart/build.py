@@ -12,7 +12,7 @@ from reeltide.functions.times import instant, utc_date
 from reeltide.mart import trending
 from reeltide.mart.features import with_features
 from reeltide.mart.staging import STAGING_COLUMNS, staged_videos
-from reeltide.runtime.sizing import rows_per_slice
+from reeltide.runtime.sizing import count_unless_tiny, rows_per_slice
 from reeltide.sources.dataset import VIDEO_SOURCE, videos_only
 from reeltide.sources.partitions import replace_partitions
 from reeltide.sources.table import Table
@@ -59,7 +59,7 @@ def mart_rows(
     videos = _features(raw if only is None else raw.where(only), now)
     if set(columns).isdisjoint(_RANKED_COLUMNS):
         return videos.select(*columns)
-    n_videos = videos_only(raw).count()
+    n_videos = count_unless_tiny(videos_only(raw))
     bulky = "description" in columns and n_videos > rows_per_slice(raw.sparkSession)
     if only is None and not bulky:
         return _ranked(videos, n_videos, columns)

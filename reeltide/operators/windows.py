@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reeltide.functions.columns import ColumnLike, as_column, as_tuple
 from reeltide.runtime.scratch import materialize
-from reeltide.runtime.sizing import rows_per_slice
+from reeltide.runtime.sizing import count_unless_tiny, rows_per_slice
 
 # The bound on all that is broadcast here: at most this many cut points, and three summary rows for each of them.
 MAX_CUTS = 50_000
@@ -52,7 +52,7 @@ class SlicedWindow:
     ):
         self._keys = [as_column(key) for key in keys] or [F.lit(0)]
         self._order = [as_column(column) for column in order]
-        self._cuts, self._most_cuts = self._find_cuts(rows, rows.count() if n_rows is None else n_rows)
+        self._cuts, self._most_cuts = self._find_cuts(rows, count_unless_tiny(rows) if n_rows is None else n_rows)
 
     def rank(self, rows: DataFrame, identity: ColumnLike, below: str = "n_below", size: str = "n_rows") -> DataFrame:
         """Add the number of the group's rows that sort strictly before each row, and the size of the group.
@@ -89,7 +89,7 @@ class SlicedWindow:
     def previous(self, rows: DataFrame, value: ColumnLike, name: str) -> DataFrame:
         """Add the nearest non-null ``value`` among the group's earlier rows.
 
-        For a value that is never null, such as a struct, this is ``lag``. Rows with a value must not tie in the order.
+        For a value that is never null, such as a struct, this is ``lag``. Rows that tie come in any order.
         """
         return self._nearest(rows, as_column(value), name, backwards=False)
 
@@ -109,6 +109,7 @@ class SlicedWindow:
         carried = self._summarise(sliced, at_edge).select(
             "_group", "_slice", last_passed(F.col("_summary"), ["_group"], [F.col("_slice")]).alias("_carried")
         )
+        # The group is put together again after the window, so that it need not be shuffled beside its own keys.
         return (
             sliced.withColumn(name, last_passed(value, [*self._keys, "_slice"], self._order))
             .withColumn("_group", as_tuple(self._keys))
@@ -123,6 +124,7 @@ class SlicedWindow:
         largest = rows_per_slice(spark)
         if n_rows <= largest:
             return None, 0
+        # Slices are small enough to give every core several, but never so many that the cut points run out.
         fair_share = n_rows // (4 * spark.sparkContext.defaultParallelism)
         slice_rows = max(min(largest, fair_share), largest // 10, 2 * n_rows // MAX_CUTS, 1)
         stride = min(_SAMPLES_PER_SLICE, slice_rows)

@@ -17,7 +17,7 @@ from reeltide.mart.staging import video_documents
 from reeltide.operators.union import stack_relations
 from reeltide.quality import group_rules, reconcile
 from reeltide.quality.declared import checked_columns, run_declared_checks
-from reeltide.quality.row_rules import in_range, not_empty, not_null, violations
+from reeltide.quality.row_rules import equals, in_range, not_empty, not_null, violations
 from reeltide.quality.suite import Check, run_checks
 from reeltide.runtime.scratch import materialize
 from reeltide.sources.dataset import REPORTING_TIME, VIDEO_SOURCE, load, load_as_stored, videos_only
@@ -88,7 +88,7 @@ def check_accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_expressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The video readings with more reactions than views, and the lookups whose playlist is not their channel's."""
     plausible = wide("like_count") + wide("comment_count") <= wide("view_count")
-    own_playlist = F.col("uploads_playlist") == F.concat(F.lit("UP"), F.substr(F.col("channel_id"), F.lit(3)))
+    own_playlist = equals("uploads_playlist", F.concat(F.lit("UP"), F.substr(F.col("channel_id"), F.lit(3))))
     readings = violations(videos_only(_readings(spark, data_dir)), {"reactions_within_views": plausible})
     lookups = violations(load(spark, data_dir, "channel_resources"), {"playlist_matches_channel": own_playlist})
     return readings.select("check_name", F.col("id").alias("row_id")).union(lookups.select("check_name", "lookup_id"))

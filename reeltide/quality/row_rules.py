@@ -1,7 +1,7 @@
 """Rules that judge one row at a time.
 
-A rule is a condition that should hold, so any boolean column is one, such as ``actual == expected``. A row fails only
-when its rule is false: null passes, as in a SQL constraint.
+A rule is a condition that should hold, so any boolean column is one too. A row fails only when its rule is false: null
+passes, as in a SQL constraint.
 """
 
 from __future__ import annotations
@@ -19,6 +19,11 @@ def not_null(column: ColumnLike) -> Column:
     return as_column(column).isNotNull()
 
 
+def equals(actual: ColumnLike, expected: ColumnLike) -> Column:
+    """The value is the expected one."""
+    return as_column(actual) == as_column(expected)
+
+
 def in_range(column: ColumnLike, low: object = None, high: object = None, inclusive: bool = True) -> Column:
     """The value lies within the bounds, which may be values or columns. Either bound may be left out."""
     value = as_column(column)

@@ -16,6 +16,7 @@ from reeltide.reports import collection, performance, tags, velocity
 from reeltide.reports.links import link_campaigns
 from reeltide.reports.niches import niches
 from reeltide.reports.search import search
+from reeltide.runtime.sizing import count_unless_tiny
 from reeltide.sources.dataset import REPORTING_TIME, load, videos_only
 
 _VELOCITY_COLUMNS = ("video_id", "category_id", "age_bucket", "views_per_hour")
@@ -41,7 +42,7 @@ def posting_time_performance(spark: SparkSession, data_dir: str, now: datetime =
     """How videos fare by the weekday and hour at which they were published."""
     slot = ("content_type", "day_of_week", "hour_of_day")
     mart = _mart(spark, data_dir, now, "video_id", *slot, "engagement_ratio_raw", "views_per_hour", "is_trending")
-    return performance.performance_by_slot(mart, videos_only(load(spark, data_dir, "raw_content")).count())
+    return performance.performance_by_slot(mart, count_unless_tiny(videos_only(load(spark, data_dir, "raw_content"))))
 
 
 def title_signal_lift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from reeltide.runtime.files import count_row_groups
 
 ROWS_PER_SLICE_SETTING = "spark.reeltide.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 250_000
+_BYTES_PER_NARROW_ROW = 16
 
 # Compressed text of this size keeps a core busy for longer than it takes to start a task.
 _MIN_BYTES_PER_TASK = 128 << 10
@@ -26,6 +27,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def count_unless_tiny(rows: DataFrame) -> int:
+    """The number of rows, to size slices by; 0, without running a job, for no more bytes than one slice takes."""
+    tiny = estimated_bytes(rows) <= _BYTES_PER_NARROW_ROW * rows_per_slice(rows.sparkSession)
+    return 0 if tiny else rows.count()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are below the session's size limit for broadcasting one side of a join."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -51,9 +51,8 @@ def read_landed(spark: SparkSession, lake_root: str) -> DataFrame:
 
 def landed_copies(documents: DataFrame, lake_root: str) -> DataFrame:
     """The landed records of these documents. Only the folders of their fetch dates are read."""
-    fetched_on = utc_date("fetched_at")
-    first, last = documents.agg(F.min(fetched_on), F.max(fetched_on)).first()
-    nearby = read_landed(documents.sparkSession, lake_root).where(F.col("dt").between(first, last))
+    days = documents.agg(F.collect_set(utc_date("fetched_at"))).first()[0]
+    nearby = read_landed(documents.sparkSession, lake_root).where(F.col("dt").isin(days))
     return nearby.join(documents, ["source", "external_id"], "left_semi")
 
 

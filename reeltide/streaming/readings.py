@@ -69,8 +69,8 @@ class HourlyActivity(StreamJob):
 
         changes = tallies.withColumn("n_items", F.lit(1)).select(*self._HOUR, *self._FIGURES)
         if self._hours.exists():
-            first_day, last_day = tallies.agg(F.min("dt"), F.max("dt")).first()
-            same_days = self._item_hours.read().where(F.col("dt").between(first_day, last_day))
+            days = tallies.agg(F.collect_set("dt")).first()[0]
+            same_days = self._item_hours.read().where(F.col("dt").isin(days))
             seen_before = same_days.where(F.col("batch_id") < batch_id).join(tallies, item_hour, "left_semi")
             counted_twice = seen_before.select(*item_hour).distinct().select(*self._HOUR, F.lit(-1).alias("n_items"))
             changes = changes.unionByName(self._hours.read()).unionByName(counted_twice, allowMissingColumns=True)

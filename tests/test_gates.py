@@ -32,6 +32,11 @@ def test_audio_must_be_english_absent_or_speechless(spark):
     assert verdicts(spark, records, "is_relevant") == list(audio.values())
 
 
+def test_the_profile_shows_what_the_gates_had_to_go_on(spark):
+    profiles = verdicts(spark, [video_record(1, *ON_TOPIC), video_record(2, None, "")], "text_profile")
+    assert [tuple(profile.values()) for profile in profiles] == [(34, True, 3), (0, False, 0)]
+
+
 def test_phrases_outweigh_words_and_ties_keep_the_order_of_the_rules(spark):
     expected = {
         " ".join(ON_TOPIC): {"Programming": 2, "Artificial Intelligence": 1, "Automation": 1},
