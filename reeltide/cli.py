@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from reeltide.functions.times import in_utc
 from reeltide.gates.language import Detector, detect_by_stop_words
 from reeltide.gates.rules import LIST_NAMES, GateRules, load_rules
+from reeltide.learning.entailment import pretrained_scorer
 from reeltide.learning.language import LearnedDetector
-from reeltide.learning.scorers import ClassifierScorer, pretrained_scorer
+from reeltide.learning.scorers import ClassifierScorer
 from reeltide.learning.topics import DEFAULT_THRESHOLD, classify
 from reeltide.mart.build import build_mart, publish_days
 from reeltide.metrics.deltas import DEFAULT_HORIZONS, latest_gains
@@ -259,7 +260,7 @@ def _parser() -> argparse.ArgumentParser:
     option("folder", help="a new folder to save it in")
 
     option = command("classify", _classify, rules)
-    option("--scorer", default="annotations", help="'annotations', 'label-names' or the name of a pretrained model")
+    option("--scorer", default="annotations", help="'annotations', 'label-names' or a pretrained model's folder")
     option("--threshold", type=float, default=DEFAULT_THRESHOLD)
 
     option = command("stream", _stream, rules, detector)

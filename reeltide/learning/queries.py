@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from reeltide.gates.language import with_language
 from reeltide.gates.rules import GateRules, load_niche_topics
 from reeltide.learning import engagement, profiles
+from reeltide.learning.entailment import pretrained_scorer
 from reeltide.learning.forecast import forecast_gains
 from reeltide.learning.language import LearnedDetector
-from reeltide.learning.scorers import ClassifierScorer, pretrained_scorer
+from reeltide.learning.scorers import ClassifierScorer
 from reeltide.learning.topics import classify
 from reeltide.mart.build import mart_rows
 from reeltide.runtime.scratch import scratch_path
@@ -61,7 +62,7 @@ def classify_video_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def zero_shot_topic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every video record against the niche topics without any annotations.
 
-    Uses the pretrained model named in the setting ``spark.reeltide.zeroShotModel``. Where there is none, the topics
+    Uses the pretrained model in the folder that ``spark.reeltide.zeroShotModel`` names. Where there is none, the topics
     are learned from the texts that mention their names. ``model_used`` tells which it was.
     """
     records, labels = load_for_text_work(spark, data_dir), load_niche_topics(spark, data_dir)

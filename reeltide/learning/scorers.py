@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import importlib.util
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -100,20 +99,3 @@ class BatchScorer:
                 yield pd.Series([scores.get(one) for one in batch], dtype=object)
 
         return evaluate_once(rows, output, weigh(text))
-
-
-def pretrained_scorer(model: str) -> BatchScorer:
-    """Zero-shot scoring with a pretrained entailment model. Needs the optional ``transformers`` package."""
-    if importlib.util.find_spec("transformers") is None:
-        raise ImportError("scoring with a pretrained model needs the 'transformers' package on every executor")
-
-    def load_model() -> BatchModel:
-        classify = importlib.import_module("transformers").pipeline("zero-shot-classification", model=model)
-
-        def weigh(texts: list[str], labels: list[str]) -> list[list[float]]:
-            answers = (dict(zip(one["labels"], one["scores"], strict=True)) for one in classify(texts, labels))
-            return [[answer[label] for label in labels] for answer in answers]
-
-        return weigh
-
-    return BatchScorer(model, load_model)

@@ -71,7 +71,7 @@ def _decisive(long_members: DataFrame) -> DataFrame:
 def _shared_in_long_sets(long_members: DataFrame, short_pairs: DataFrame) -> DataFrame:
     """The long sets that hold both tags of a pair, for all pairs that may be linked."""
     proposed = short_pairs.union(_comparable_pairs(_decisive(long_members), spread=True))
-    partners = proposed.select(*_PAIR).distinct()
+    partners = materialize(proposed.select(*_PAIR).distinct(), "tag-pairs")
     rarer_sets = long_members.select(F.col("tag").alias("rarer"), "set_id", "copies")
     commoner_sets = long_members.select(F.col("tag").alias("commoner"), "set_id")
     to_check = lookup_join(rarer_sets, partners, ["rarer"], "inner", spread_by="set_id")

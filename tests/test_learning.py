@@ -2,9 +2,6 @@ from __future__ import annotations
 
 import math
 import random
-import sys
-from importlib.machinery import ModuleSpec
-from types import ModuleType
 
 import numpy as np
 import pandas as pd
@@ -16,13 +13,15 @@ from reeltide.learning import engagement, queries
 from reeltide.learning.forecast import forecast_gains
 from reeltide.learning.language import LearnedDetector
 from reeltide.learning.profiles import MART_INPUTS, performance_profiles
-from reeltide.learning.scorers import BatchScorer, ClassifierScorer, pretrained_scorer
+from reeltide.learning.scorers import BatchScorer, ClassifierScorer
 from reeltide.learning.store import read_card
 from reeltide.learning.topics import classify
 from reeltide.mart.build import mart_rows
 from reeltide.sources.dataset import load
 from reeltide.sources.sql import LATEST_VIDEO_RECORDS
-from tests.support import jan, rows_of, sql_rows, table, video_record
+from tests.awkward import write_table
+from tests.support import jan, rows_of, settings, sql_rows, table, video_record
+from tests.tiny_model import write_tiny_model
 
 
 @pytest.fixture(scope="module")
@@ -125,16 +124,16 @@ class TestTopics:
             ([], [], "counter", 0.5),
         ]
 
-    def test_a_pretrained_models_ranked_answers_are_put_back_in_label_order(self, monkeypatch):
-        # A made-up stand-in for the optional package, which answers with the labels sorted by score.
-        stand_in = ModuleType("transformers")
-        stand_in.__spec__ = ModuleSpec("transformers", None)
-        stand_in.pipeline = lambda task, model: lambda texts, _: [{"labels": ["b", "a"], "scores": [0.9, 0.1]}]
-        monkeypatch.setitem(sys.modules, "transformers", stand_in)
-        assert pretrained_scorer("some-model").load_model()(["text"], ["a", "b"]) == [[0.1, 0.9]]
-        monkeypatch.setitem(sys.modules, "transformers", None)
-        with pytest.raises(ImportError, match="transformers"):
-            pretrained_scorer("some-model")
+    def test_a_pretrained_model_scores_any_labels_and_reads_past_its_token_limit(self, spark, tmp_path):
+        write_tiny_model(tmp_path, ["bread", "robots"])
+        titles = ["all about bread", "filler " * 3000 + "robots", "neither"]
+        write_table(tmp_path, "video_resources", [video_record(n, title) for n, title in enumerate(titles)])
+        write_table(tmp_path, "gate_lists", [("niche_topics", "bread"), ("niche_topics", "robots")])
+        with settings(spark, {queries.ZERO_SHOT_MODEL_SETTING: tmp_path}):
+            classified = rows_of(queries.zero_shot_topic_scores(spark, tmp_path))
+        assert_well_formed(classified, n_labels=2)
+        assert [row[4] for row in classified] == [["bread"], ["robots"], ["bread", "robots"]]
+        assert {row[5] for row in classified} == {tmp_path.name}
 
 
 class TestEngagement:
