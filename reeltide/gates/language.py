@@ -52,7 +52,11 @@ def detect_with(identify: Callable[[str], str | None]) -> Detector:
     return detect
 
 
+def is_allowed_language(allowed: Sequence[str]) -> Column:
+    """Whether ``detected_language`` is on the list. Never null."""
+    return F.col("detected_language").isin(*allowed).eqNullSafe(True)
+
+
 def with_language(records: DataFrame, allowed: Sequence[str], detector: Detector = detect_by_stop_words) -> DataFrame:
     """Add ``detected_language`` of each record's title and description, and ``language_ok``."""
-    detected = detector(records, video_text("snippet"))
-    return detected.withColumn("language_ok", F.col("detected_language").isin(*allowed).eqNullSafe(True))
+    return detector(records, video_text("snippet")).withColumn("language_ok", is_allowed_language(allowed))

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltide.functions.columns import all_of, constant
-from reeltide.functions.text import is_english_audio, is_filled, null_if_empty, or_empty
-from reeltide.gates.language import Detector, detect_by_stop_words, with_language
+from reeltide.functions.text import is_english_audio, is_filled, null_if_empty, or_empty, video_text
+from reeltide.gates.language import Detector, detect_by_stop_words, is_allowed_language
 from reeltide.gates.rules import GateRules
 from reeltide.gates.topics import with_topics
 
@@ -18,11 +18,9 @@ VERDICTS = ("has_title", "audio_language_ok", "category_ok", "language_ok", "top
 def with_category(records: DataFrame, rules: GateRules) -> DataFrame:
     """Add ``category_name`` and ``category_ok``. Denying beats allowing, and an empty allow list allows all."""
     names = constant(dict(rules.categories), "map<string,string>")
-    found = F.try_element_at(names, null_if_empty("snippet.categoryId"))
-    name = F.col("category_name")
+    name = F.coalesce(F.try_element_at(names, null_if_empty("snippet.categoryId")), F.lit(UNKNOWN_CATEGORY))
     allowed = name.isin(*rules.allowed_categories) if rules.allowed_categories else F.lit(True)
-    named = records.withColumn("category_name", F.coalesce(found, F.lit(UNKNOWN_CATEGORY)))
-    return named.withColumn("category_ok", allowed & ~name.isin(*rules.denied_categories))
+    return records.withColumns({"category_name": name, "category_ok": allowed & ~name.isin(*rules.denied_categories)})
 
 
 def with_verdicts(records: DataFrame, rules: GateRules, detector: Detector = detect_by_stop_words) -> DataFrame:
@@ -30,10 +28,11 @@ def with_verdicts(records: DataFrame, rules: GateRules, detector: Detector = det
 
     ``text_profile`` tells how much the gates had to go on, which helps to explain a rejection.
     """
-    judged = with_topics(with_category(with_language(records, rules.allowed_languages, detector), rules), rules)
+    judged = with_topics(with_category(detector(records, video_text("snippet")), rules), rules)
     return judged.withColumns(
         {
             "has_title": is_filled("snippet.title"),
+            "language_ok": is_allowed_language(rules.allowed_languages),
             "audio_language_ok": is_english_audio("snippet.defaultAudioLanguage", empty_is_english=True),
             "text_profile": F.struct(
                 F.length(or_empty("snippet.title")).alias("title_length"),

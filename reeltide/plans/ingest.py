@@ -24,7 +24,7 @@ from reeltide.sources.table import Table, with_unused_ids
 
 SAMPLE_KEYS_PER_RUN = 5
 
-_RECORD_COLUMNS = ("fetched_at", "snippet", "statistics", "content_details", "topic_details")
+_STORED_COLUMNS = ("fetched_at", "statistics", "content_details", "topic_details")
 _GATE_COLUMNS = ("detected_language", "category_name", "detected_topics", "audio_language_ok")
 
 
@@ -55,14 +55,19 @@ class IngestSettings:
     detector: Detector = detect_by_stop_words
 
 
-def judged_candidates(responses: ApiResponses, settings: IngestSettings) -> DataFrame:
-    """Each run's listed videos that it also fetched a record of. ``passed`` holds the record if the gates accept it."""
+def judged_candidates(
+    responses: ApiResponses, settings: IngestSettings, carried: Sequence[str] = _STORED_COLUMNS
+) -> DataFrame:
+    """Each run's listed videos that it also fetched a record of.
+
+    If the gates accept a record, ``passed`` holds its snippet, their findings and its ``carried`` columns.
+    """
     key = ["video_id", "run_id"]
     wanted = F.col("query_text").isin(*settings.query_texts) if settings.query_texts else F.lit(True)
     candidates = first_sightings(listed_videos(responses.pages.where(wanted), settings.page_limit, settings.programs))
-    records = latest_per_key(responses.videos.select(*key, "fetch_id", *_RECORD_COLUMNS), key, ["fetch_id"])
+    records = latest_per_key(responses.videos.select(*key, "fetch_id", "snippet", *carried), key, ["fetch_id"])
     judged = with_verdicts(candidates.join(records, key), settings.rules, settings.detector)
-    passed = F.when(F.col("is_relevant"), F.struct(*_RECORD_COLUMNS, *_GATE_COLUMNS))
+    passed = F.when(F.col("is_relevant"), F.struct("snippet", *carried, *_GATE_COLUMNS))
     return judged.select(*key, "program", "query_rank", "trending_seen", passed.alias("passed"))
 
 

@@ -42,7 +42,7 @@ def yield_by_query(responses: ApiResponses, settings: IngestSettings) -> DataFra
     listing, query = ["run_id", "program", "query_rank"], ["program", "query_text"]
     texts = responses.pages.groupBy(*listing).agg(F.min("query_text").alias("query_text"))
     per_listing = (
-        judged_candidates(responses, settings)
+        judged_candidates(responses, settings, carried=())
         .groupBy(*listing)
         .agg(F.count("*").alias("n_fetched"), F.count("passed").alias("n_relevant"))
         .join(texts, listing)

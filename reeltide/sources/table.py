@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reeltide.operators.ranking import latest_per_key
 from reeltide.runtime.files import matching_paths
@@ -24,6 +25,10 @@ class _Batch(NamedTuple):
     folder: str
 
 
+def _column_types(schema: StructType) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in schema}
+
+
 class Table:
     """A folder of numbered Parquet batches, such as ``000002-append-monday``. It takes one writer at a time.
 
@@ -58,11 +63,18 @@ class Table:
 
     def batch(self, label: str) -> DataFrame | None:
         """The rows that were written under a label; None if no such write has finished."""
-        folders = [batch.folder for batch in self._batches() if label and batch.label == label]
+        if not re.fullmatch(_LABEL, label):
+            raise ValueError(f"a batch label may hold only letters, digits, '_', '.' and '-': {label!r}")
+        candidates = self._batches(f"*-{label}/_SUCCESS") if label else []
+        folders = [batch.folder for batch in candidates if batch.label == label]
         return self._scan(folders) if folders else None
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Add the rows, all or none, and return them as read back."""
+        """Add the rows, all or none, and return them as read back. They must have the table's columns and types."""
+        if self._schema is None and self.exists():
+            self._schema = self.read().schema
+        if self._schema is not None and _column_types(rows.schema) != _column_types(self._schema):
+            raise ValueError(f"{self.path} holds {self._schema.simpleString()}, not {rows.schema.simpleString()}")
         return self._write(rows, "append", label)
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
@@ -80,9 +92,7 @@ class Table:
         return [batch.folder for batch in self._batches("*") if batch.number < newest and batch not in live]
 
     def _write(self, rows: DataFrame, mode: str, label: str) -> DataFrame:
-        if not re.fullmatch(_LABEL, label):
-            raise ValueError(f"a batch label may hold only letters, digits, '_', '.' and '-': {label!r}")
-        finished = self.batch(label) if label else None
+        finished = self.batch(label)
         if finished is not None:
             return finished
         folder = f"{self.path}/{self._next_number():06d}-{mode}-{label}"

@@ -97,6 +97,19 @@ def test_gating_needs_neither_a_shuffle_nor_python(spark):
     assert "EvalPython" not in plan
 
 
+@pytest.mark.parametrize(
+    ("query", "fields"),
+    [
+        (queries.gate_categories, ["categoryId"]),
+        (queries.gate_videos, ["title", "description", "categoryId", "defaultAudioLanguage"]),
+        (queries.gate_statistics, ["title", "description", "categoryId", "defaultAudioLanguage"]),
+    ],
+)
+def test_only_the_needed_fields_of_the_snippet_are_read(spark, awkward_data, capsys, query, fields):
+    query(spark, awkward_data).explain("formatted")
+    assert f"snippet:struct<{','.join(f'{name}:string' for name in fields)}>" in capsys.readouterr().out
+
+
 def test_rules_come_from_a_file_and_what_is_missing_is_empty(spark, tmp_path):
     (tmp_path / "rules.toml").write_text('required_topics = ["Bread"]\n[topics]\nBread = ["rye"]\n')
     records = [video_record(1, "The rye loaf")]

@@ -58,6 +58,13 @@ def test_a_label_is_written_once(spark, tmp_path):
         table.append(spark.range(1), "../elsewhere")
 
 
+@pytest.mark.parametrize("columns", [["id", "id AS extra"], ["CAST(id AS STRING) AS id"]])
+def test_rows_of_another_layout_are_not_appended(spark, tmp_path, columns):
+    Table(spark, tmp_path).append(spark.range(1))
+    with pytest.raises(ValueError, match="id:bigint"):
+        Table(spark, tmp_path).append(spark.range(1).selectExpr(*columns))
+
+
 def test_a_working_copy_never_touches_its_base(spark, tmp_path):
     spark.range(2).write.parquet(str(tmp_path / "base"))
     untouched = files_under(tmp_path / "base")
