@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltide.operators.joins import lookup_join
-from reeltide.runtime.scratch import materialize
+from reeltide.runtime.scratch import Keep, materialize
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -34,12 +34,15 @@ def _are_stars(edges: DataFrame) -> bool:
     return degrees.where((F.col("outgoing") > 0) & (F.col("edges") > 1)).isEmpty()
 
 
-def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
-    """``node, component`` for every node linked to another. A component is named after its smallest node."""
+def connected_components(links: DataFrame, one_end: str, other_end: str, keep: Keep = materialize) -> DataFrame:
+    """``node, component`` for every node linked to another. A component is named after its smallest node.
+
+    ``keep`` writes the edges out after every step.
+    """
     ends = (one_end, other_end)
     between_two = links.where(F.col(one_end) != F.col(other_end))
-    edges = materialize(between_two.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")), "edges")
+    edges = keep(between_two.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")), "edges")
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges), "edges")), "edges")
+        edges = keep(_small_star(keep(_large_star(edges), "edges")), "edges")
     centres = edges.select("low").distinct().select("low", "low")
     return edges.union(centres).toDF("node", "component")

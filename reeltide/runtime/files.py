@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -38,6 +40,25 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def write_file(spark: SparkSession, file: str, content: bytes) -> None:
+    """Write a small file at a path that is still free."""
+    files, path = _locate(spark, file)
+    with closing(files.create(path, False)) as stream:
+        stream.write(content)
+
+
+@contextmanager
+def own_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make a new folder with a random name below ``parent``, and remove that folder when the block ends."""
+    folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+    files, path = _locate(spark, folder)
+    files.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        files.delete(path, True)
+
+
 def count_row_groups(spark: SparkSession, file_uri: str) -> int:
     """How many row groups a Parquet file has, and so how many tasks can share it. Reads only its footer."""
     jvm = spark._jvm

@@ -4,24 +4,40 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reeltide.runtime.files import own_folder
+from reeltide.runtime.session import settings
+
+Keep = Callable[[DataFrame, str], DataFrame]
+
+# Once a table is written, nothing reads the shuffle files that led to it, so Spark may release them at once.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reeltide-"))
-    return context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="reeltide-"))
+        folder = context.getCheckpointDir()
+    return f"{folder.rstrip('/')}/reeltide"
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path under ``spark.checkpoint.dir``. Like Spark's checkpoints, it is left there afterwards."""
-    return f"{_shared_folder(spark).rstrip('/')}/reeltide/{purpose}-{uuid.uuid4().hex}"
+    return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    with settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -30,6 +46,11 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     Unlike a checkpoint, the result is columnar and has a known size: later passes read only the columns they use,
     and Spark can tell whether it is small enough to broadcast.
     """
-    path = scratch_path(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_path(rows.sparkSession, purpose))
+
+
+@contextmanager
+def working_tables(spark: SparkSession, purpose: str) -> Iterator[Keep]:
+    """Yield a function like :func:`materialize` whose tables last only until the block ends."""
+    with own_folder(spark, _shared_folder(spark), purpose) as folder:
+        yield lambda rows, name: _written(rows, f"{folder}/{name}-{uuid.uuid4().hex}")

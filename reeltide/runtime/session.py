@@ -5,7 +5,8 @@ No result depends on these settings: the library works in any session, whatever
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -29,7 +30,23 @@ SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master`` the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("reeltide").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("reeltide").config(map={**SETTINGS, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -7,10 +7,9 @@ from pathlib import Path
 
 import pytest
 
-from reeltide.runtime.session import build_session
+from reeltide.runtime.session import build_session, settings
 from reeltide.runtime.sizing import ROWS_PER_SLICE_SETTING
 from tests.awkward import write_awkward_tables
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")

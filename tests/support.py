@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from types import ModuleType
@@ -25,22 +23,6 @@ def jan(day: int, hour: float = 0) -> datetime:
     return datetime(2024, 1, 1, tzinfo=UTC) + timedelta(days=day - 1, hours=hour)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def arrow_table(rows: list, schema: str) -> pa.Table:
     """Tuples or dicts as an Arrow table with a schema given in Spark's terms."""
     fields = to_arrow_schema(StructType.fromDDL(schema))

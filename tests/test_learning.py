@@ -17,10 +17,11 @@ from reeltide.learning.scorers import BatchScorer, ClassifierScorer
 from reeltide.learning.store import read_card
 from reeltide.learning.topics import classify
 from reeltide.mart.build import mart_rows
+from reeltide.runtime.session import settings
 from reeltide.sources.dataset import load
 from reeltide.sources.sql import LATEST_VIDEO_RECORDS
 from tests.awkward import write_table
-from tests.support import jan, rows_of, settings, sql_rows, table, video_record
+from tests.support import jan, rows_of, sql_rows, table, video_record
 from tests.tiny_model import write_tiny_model
 
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from reeltide.operators.joins import lookup_join
 from reeltide.runtime.scratch import materialize, scratch_path
+from reeltide.runtime.session import settings
 from reeltide.runtime.sizing import across_cores
-from tests.support import final_plan, rows_of, settings
+from tests.support import final_plan, rows_of
 
 
 def session_with(folder: str | None, master: str) -> SimpleNamespace:

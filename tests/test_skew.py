@@ -25,10 +25,11 @@ from reeltide.quality import queries as quality
 from reeltide.quality import sql as quality_sql
 from reeltide.reports import queries as reports
 from reeltide.reports import sql as reports_sql
+from reeltide.runtime.session import settings
 from reeltide.runtime.sizing import ROWS_PER_SLICE_SETTING
 from reeltide.streaming import queries as streaming
 from reeltide.streaming import sql as streaming_sql
-from tests.support import assert_matches_sql, final_plan, rows_of, settings
+from tests.support import assert_matches_sql, final_plan, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_huge")
 
