@@ -2,22 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltide.llm import toxicity
 from reeltide.llm.byte_pairs import BytePairCodec
 from reeltide.llm.chunks import tokenizer_file
 from reeltide.llm.corpus import load, words_of
+from reeltide.llm.html.extraction import sample_pages, train_labeller, with_main_text
 from reeltide.llm.jaccard_join import link_near_duplicates
 from reeltide.llm.line_dedup import remove_repeated_lines
 from reeltide.llm.packing import cut_into_pieces, pack
 from reeltide.llm.quality_rules import with_quality
 from reeltide.llm.substring_dedup import remove_repeated_passages
+from reeltide.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from reeltide.runtime.sizing import across_cores
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
+URL_RULES = (
+    Rule(ALLOW, "org", "/"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
+
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return across_cores(load(spark, data_dir, "documents")).select("doc_id", "text")
@@ -69,3 +80,30 @@ def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
         )
     )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed: by :data:`URL_RULES`, or else by the language models learned from them."""
+    return judge_urls(load(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without the menus, adverts and comments around it."""
+    pages = load(spark, data_dir, "pages")
+    return with_main_text(across_cores(pages), train_labeller(sample_pages(pages))).drop("html")
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The classifier learned from the labelled documents of a data folder, with a fifth of them held out."""
+    labels = load(spark, data_dir, "labels").where(~_held_out())
+    return toxicity.train(toxicity.labelled_sample(load(spark, data_dir, "documents"), labels))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and whether it is among those held out of training."""
+    scored = toxicity.with_toxicity(_documents(spark, data_dir), toxicity_model(spark, data_dir))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")

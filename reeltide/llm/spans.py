@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltide.functions.columns import bind
+from reeltide.functions.columns import bind, evaluate_once
 from reeltide.llm.corpus import KEY, WHITE_SPACE, keyed, or_empty, unkeyed
 
 # A word, and a line that holds a word, each with the white space before it. Joined, the matches give the text back.
@@ -41,15 +41,17 @@ def _outside(units: Column, spans: Column) -> Column:
     return F.ltrim(F.array_join(kept, ""), F.when(spans[0]["start"] == 0, WHITE_SPACE).otherwise(""))
 
 
-def cut_out(documents: DataFrame, spans: DataFrame, unit: str, total: str) -> DataFrame:
-    """Remove :func:`united_spans` from ``text``, and add the number of units as ``total``, ``n_removed``, ``removed``.
+def _shortened(unit: str) -> Column:
+    """What is kept has its original white space. A text that loses nothing stays as it is, even a null one."""
+    remainder = bind(units_of("text", unit), lambda units: _outside(units, F.col("spans")))
+    return F.when(F.col("spans").isNull(), F.col("text")).otherwise(remainder)
+
 
-    What is kept has its original white space. A text that loses nothing is returned as it is, even a null one.
-    """
+def cut_out(documents: DataFrame, spans: DataFrame, unit: str, total: str) -> DataFrame:
+    """Remove :func:`united_spans` from ``text``, and add the number of units as ``total``, ``n_removed``, ``removed``."""
     removed = F.coalesce("spans", F.array().cast(_SPANS))
-    shortened = bind(units_of("text", unit), lambda units: _outside(units, F.col("spans")))
     results = {
-        "text": F.when(F.col("spans").isNull(), F.col("text")).otherwise(shortened),
+        "text": _shortened(unit),
         total: F.size(units_of("text", unit)).cast("bigint"),
         "n_removed": F.aggregate(removed["length"], F.lit(0).cast("bigint"), lambda so_far, length: so_far + length),
         "removed": removed,
@@ -57,10 +59,10 @@ def cut_out(documents: DataFrame, spans: DataFrame, unit: str, total: str) -> Da
     return unkeyed(keyed(documents).join(spans, KEY, "left"), documents.columns, results)
 
 
-def remaining_documents(shortened: DataFrame, columns: list[str]) -> DataFrame:
-    """The ``columns`` of the documents that :func:`cut_out` did not empty, with any ``n_chars`` brought up to date."""
-    untouched = F.size("removed") == 0
+def remaining_documents(documents: DataFrame, spans: DataFrame, unit: str) -> DataFrame:
+    """Remove :func:`united_spans` without adding a column. Documents left blank go, and any ``n_chars`` is corrected."""
+    untouched = F.col("spans").isNull()
+    shortened = evaluate_once(keyed(documents).join(spans, KEY, "left"), "text", _shortened(unit))
+    n_chars = F.when(untouched, F.col("others.n_chars")).otherwise(F.length("text"))
     remaining = shortened.where(untouched | F.col("text").rlike(r"\S"))
-    if "n_chars" in columns:
-        remaining = remaining.withColumn("n_chars", F.when(untouched, F.col("n_chars")).otherwise(F.length("text")))
-    return remaining.select(*columns)
+    return unkeyed(remaining, documents.columns, {"n_chars": n_chars} if "n_chars" in documents.columns else {})

@@ -144,6 +144,11 @@ def long_factors(documents: DataFrame, window: int = WINDOW, blocks_per_part: in
         return materialize(within.unionByName(across), "factors")
 
 
+def repeated_passages(documents: DataFrame, window: int = WINDOW, blocks_per_part: int = BLOCKS_PER_PART) -> DataFrame:
+    """``doc_id, variant, spans``: the words that some of the :func:`long_factors` cover."""
+    return united_spans(long_factors(documents, window, blocks_per_part))
+
+
 def remove_repeated_passages(
     documents: DataFrame, window: int = WINDOW, blocks_per_part: int = BLOCKS_PER_PART
 ) -> DataFrame:
@@ -156,4 +161,4 @@ def remove_repeated_passages(
     A null or empty text has no words. A row without an id is neither changed nor copied from. Rows with the same id,
     repeated or not, take nothing from each other, just as a document takes nothing from itself.
     """
-    return cut_out(documents, united_spans(long_factors(documents, window, blocks_per_part)), WORD, "n_words")
+    return cut_out(documents, repeated_passages(documents, window, blocks_per_part), WORD, "n_words")
