@@ -27,7 +27,7 @@ _ALPHABET_SIZE = 256
 def _grams(url: Column, order: int) -> Column:
     """Each character of the URL, and its end, with the ``order`` characters before it."""
     padded = F.concat(F.lit(_START * order), url, F.lit(_END))
-    return F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{order + 1}}}))"), 1)
+    return F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{order + 1}}}))."), 1)
 
 
 def _by_context(grams: DataFrame, order: int) -> DataFrame:
