@@ -112,7 +112,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_examples: int =
     usable = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
     by_id = usable.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     # Thinning first keeps every task from sending its own best ids to the task that takes the limit.
-    thinned = by_id.where(F.xxhash64("doc_id") % max(usable.count() // max_examples, 1) == 0)
+    thinned = by_id.where(F.xxhash64("doc_id") % max(usable.count() // (2 * max_examples), 1) == 0)
     chosen = thinned.orderBy(F.xxhash64("doc_id")).limit(max_examples)
     return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
 
