@@ -1,20 +1,25 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows, and that leave bulky rows where they are."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltide.functions.columns import ColumnLike, as_tuple, constant
-from reeltide.runtime.sizing import rows_per_slice, fits_broadcast
+from reeltide.runtime.sizing import fits_broadcast, rows_per_slice
 
 # Only the hottest keys are salted. Each of the others holds less than a 256th of the rows and is joined as it is.
 MAX_HOT_KEYS = 256
 _MAX_SALTS = 10_000
 _SAMPLES_PER_SLICE = 40
 
+# A key filter has at most so many 64-bit words, which bounds what is broadcast. With more keys it would sift nothing.
+_FILTER_WORDS = 1 << 21
+_MAX_FILTERED_KEYS = 32 * _FILTER_WORDS
+
 
 def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """By key hash, into how many parts to split each key that a sample shows to fill a quarter of a slice or more."""
@@ -57,3 +62,29 @@ def lookup_join(
         rows, lookup = rows.withColumn("_key", as_tuple(on)), lookup.withColumn("_key", as_tuple(on)).drop(*on)
         on = ["_key"]
     return rows.join(lookup, on, how).select(*columns)
+
+
+def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have their key in ``wanted``, and those that surely do not. Neither part is shuffled.
+
+    This spares most of a bulky table the shuffle of a join with a few million keys. The test is a Bloom filter with
+    three bits per key. All rows count as possible when ``wanted`` is small enough to be broadcast itself, or too large
+    for the filter. It is read several times, so it should be a written table, with the key types of ``rows``.
+    """
+    if fits_broadcast(wanted) or wanted.count() > _MAX_FILTERED_KEYS:
+        return rows, rows.limit(0)
+    key_hash = F.xxhash64(*keys)
+    word = F.pmod(key_hash, _FILTER_WORDS)
+    places = (F.pmod(F.shiftright(key_hash, shift), 64).cast("int") for shift in (40, 46, 52))
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    tested = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    possible = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return tested.where(possible).drop("_word", "_bits"), tested.where(~possible).drop("_word", "_bits")
+
+
+def sifted_join(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An ``inner``, ``left``, ``left_semi`` or ``left_anti`` join that shuffles only what :func:`sift` lets through."""
+    possible, unmatched = sift(rows, wanted, keys)
+    joined = possible.join(wanted, list(keys), how)
+    return joined.unionByName(unmatched, allowMissingColumns=True) if how in ("left", "left_anti") else joined

@@ -16,7 +16,7 @@ from reeltide.mart import sql as mart_sql
 from reeltide.metrics import queries as metrics
 from reeltide.metrics import sql as metrics_sql
 from reeltide.operators.asof import as_of_join
-from reeltide.operators.joins import lookup_join
+from reeltide.operators.joins import lookup_join, sift, sifted_join
 from reeltide.operators.ranking import top_per_group
 from reeltide.operators.windows import MAX_CUTS, SlicedWindow, median_of_ranked
 from reeltide.plans import queries as plans
@@ -128,6 +128,13 @@ def test_salted_join_can_match_null_with_null(rows, lookup):
     assert rows_of(joined.where("key IS NULL").groupBy("found").count()) == [(3, N_ROWS // 4)]
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_sifted_join_is_exact_and_lets_little_else_through(spark, rows, how):
+    wanted = spark.range(0, 2 * N_ROWS, 10).withColumn("found", F.lit(1))
+    assert rows_of(sifted_join(rows, wanted, ["id"], how)) == rows_of(rows.join(wanted, "id", how))
+    assert sift(rows, wanted, ["id"])[0].count() < N_ROWS / 9
+
+
 def test_top_rows_are_cut_down_before_the_shuffle(rows):
     below_shuffle = final_plan(top_per_group(rows, ["key"], ["id"], 3)).split("Exchange")[-1]
     assert "WindowGroupLimit" in below_shuffle
