@@ -26,7 +26,7 @@ from reeltide.llm.corpus import KEY, keyed, unkeyed
 from reeltide.llm.minhash import Similarity
 from reeltide.llm.words import Words
 from reeltide.operators.components import connected_components
-from reeltide.operators.joins import lookup_join
+from reeltide.operators.joins import lookup_join, sift, sifted_join
 from reeltide.runtime.scratch import Keep, materialize, working_tables
 
 TEXTS_PER_TILE = 400
@@ -88,8 +88,9 @@ def _tiles(distinct: DataFrame, texts_per_tile: int, keep: Keep) -> DataFrame:
     """The texts that share a bucket, with those ``buckets`` and a ``tile`` that goes by their smallest candidate."""
     seats = distinct.select(*KEY, F.explode("buckets").alias("bucket"))
     shared = seats.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    shared = keep(shared.drop("n"), "buckets")
     homes = (
-        lookup_join(seats, keep(shared.drop("n"), "buckets"), ["bucket"], "inner", spread_by="variant")
+        lookup_join(sift(seats, shared, ["bucket"])[0], shared, ["bucket"], "inner", "variant", skewed_like=seats)
         .groupBy(*KEY)
         .agg(F.min("first").alias("home"), F.collect_list("bucket").alias("buckets"))
     )
@@ -115,7 +116,7 @@ def _forests(texts: DataFrame, itineraries: DataFrame, similarity: Similarity) -
         F.col("text"), lambda: partial(_describe, similarity=similarity), "signature binary, shingles binary"
     )
     members = (
-        texts.join(itineraries, KEY)
+        sifted_join(texts, itineraries, KEY)
         .dropDuplicates(KEY)
         .select(*KEY, "n_copies", "tile", "visits", described.alias("described"))
         .select(*KEY, "n_copies", "tile", "described.*", F.explode_outer("visits").alias("visited"))
@@ -184,8 +185,9 @@ def drop_near_duplicates(
     Between different texts under that id, their hashes decide. Rows without links all stay.
     """
     rows = keyed(documents)
-    judged = rows.join(_linked(rows, similarity, texts_per_tile), KEY, "left")
-    alone = F.col("leader").isNull()
-    place = F.row_number().over(Window.partitionBy(*KEY).orderBy(*KEY))
-    kept = judged.where(alone | (F.col("leader") == F.struct(*KEY))).withColumn("place", place)
-    return unkeyed(kept.where(alone | (F.col("place") == 1)), documents.columns)
+    linked = _linked(rows, similarity, texts_per_tile)
+    suspects, unlinked = sift(rows, linked, KEY)
+    alone, place = F.col("leader").isNull(), F.row_number().over(Window.partitionBy(*KEY).orderBy(*KEY))
+    kept = suspects.join(linked, KEY, "left").where(alone | (F.col("leader") == F.struct(*KEY)))
+    once = kept.withColumn("place", place).where(alone | (F.col("place") == 1))
+    return unkeyed(once.select(*rows.columns).union(unlinked), documents.columns)
