@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reeltide.functions.columns import bind, evaluate_once
 from reeltide.llm.corpus import KEY, WHITE_SPACE, keyed, or_empty, unkeyed
+from reeltide.operators.joins import sifted_join
 
 # A word, and a line that holds a word, each with the white space before it. Joined, the matches give the text back.
 WORD = r"\G\s*+\S+"
@@ -56,13 +57,13 @@ def cut_out(documents: DataFrame, spans: DataFrame, unit: str, total: str) -> Da
         "n_removed": F.aggregate(removed["length"], F.lit(0).cast("bigint"), lambda so_far, length: so_far + length),
         "removed": removed,
     }
-    return unkeyed(keyed(documents).join(spans, KEY, "left"), documents.columns, results)
+    return unkeyed(sifted_join(keyed(documents), spans, KEY, "left"), documents.columns, results)
 
 
 def remaining_documents(documents: DataFrame, spans: DataFrame, unit: str) -> DataFrame:
     """Remove :func:`united_spans` without adding a column. Documents left blank go, and any ``n_chars`` is corrected."""
     untouched = F.col("spans").isNull()
-    shortened = evaluate_once(keyed(documents).join(spans, KEY, "left"), "text", _shortened(unit))
+    shortened = evaluate_once(sifted_join(keyed(documents), spans, KEY, "left"), "text", _shortened(unit))
     n_chars = F.when(untouched, F.col("others.n_chars")).otherwise(F.length("text"))
     remaining = shortened.where(untouched | F.col("text").rlike(r"\S"))
     return unkeyed(remaining, documents.columns, {"n_chars": n_chars} if "n_chars" in documents.columns else {})
