@@ -62,7 +62,7 @@ def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[pa.Array]:
 
 
 def computed(values: Column, start: Callable[[], Kernel], returns: str, size: int = SLICE_SIZE) -> Column:
-    """The column that a kernel computes from ``values``, which hold no null. Each task calls ``start`` for its kernel."""
+    """The column that a kernel computes from ``values``, which hold no null. ``start`` gives a task its kernel."""
     ship_library(SparkSession.active())
 
     def run_kernel(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

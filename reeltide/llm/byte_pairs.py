@@ -57,7 +57,7 @@ class BytePairCodec:
         return computed(or_empty(text), start, "array<int>", TEXT_BYTES_AT_ONCE)
 
     def decode(self, ids: ColumnLike) -> Column:
-        """The bytes that token ids stand for. A null list, a null id and an id outside the vocabulary stand for none."""
+        """The bytes that token ids stand for. A null list, a null id and an unknown id stand for none."""
         by_id = {rank: token for token, rank in self._ranks.items()}
         unknown = max(by_id) + 1
         tokens = pa.array([by_id.get(rank, b"") for rank in range(unknown + 1)], pa.large_binary())

@@ -32,7 +32,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The pattern splits after an ASCII letter at any other ASCII character, and before the last of some white space."""
+    """The pattern splits between an ASCII letter and other ASCII, and before the last of some white space."""
     letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
     # Beyond ASCII, the encoding of every white-space character starts with C2, E1, E2 or E3.
     surely_visible = (data > ord(" ")) & (data != 0xC2) & ((data < 0xE1) | (data > 0xE3))

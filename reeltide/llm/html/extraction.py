@@ -1,8 +1,8 @@
 """The main text of web pages, by labelling every leaf block in the light of its whole page.
 
-A bidirectional LSTM reads the blocks' tag-path and word vectors, after Leonhardt, Anand and Khosla, "Boilerplate Removal
-using a Neural Sequence Labeling Model" (WWW 2020). It needs no labels made by hand. It learns from those pages of a
-sample whose markup says where the article is, and from the sample's words set in other layouts.
+A bidirectional LSTM reads the blocks' tag-path and word vectors, after Leonhardt, Anand and Khosla, "Boilerplate
+Removal using a Neural Sequence Labeling Model" (WWW 2020). It needs no labels made by hand. It learns from those pages
+of a sample whose markup says where the article is, and from the sample's words set in other layouts.
 """
 
 from __future__ import annotations

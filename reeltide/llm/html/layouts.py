@@ -85,10 +85,11 @@ class _Layout:
         if self._chance.random() < 0.7:
             link = self._chance.choice(["", "", f" <a href=x>{self._text(4)}</a> {self._text(20)}"])
             return f"<p>{_MAIN}{self._text(10, 60, 150, 150)}{link}</p>"
+        wrapper = self._chance.choice(["blockquote", "section", "div"])
         shapes = [
             ("{}", f"h{self._chance.randint(2, 6)}", 1, 8),
             ("{}", self._chance.choice(["blockquote", "pre", "div"]), 1, 60),
-            (self._chance.choice(["<blockquote>{}</blockquote>", "<section>{}</section>", "<div>{}</div>"]), "p", 3, 80),
+            (f"<{wrapper}>{{}}</{wrapper}>", "p", 3, 80),
             (self._chance.choice(["<ul>{}</ul>", "<ol>{}</ol>"]), "li", 4, 5, 25),
             ("<table><tbody><tr>{}</tr></tbody></table>", self._chance.choice(["td", "th"]), 4, 4),
             ("<dl>{}</dl>", self._chance.choice(["dt", "dd"]), 2, 15),

@@ -76,7 +76,7 @@ def _numbered(sized: DataFrame, histogram: np.ndarray) -> DataFrame:
 
 
 def _reservations(spark: SparkSession, recipes: list[Recipe]) -> DataFrame:
-    """The pieces of a ``size`` numbered from ``first`` up to ``end`` go, ``each`` at a time, to ``sequence`` onwards."""
+    """Pieces of a ``size`` numbered from ``first`` up to ``end`` go, ``each`` at a time, to ``sequence`` onwards."""
     rows, taken, sequence = [], Counter(), 0
     for pieces, repeats in recipes:
         for size, each in pieces.items():
@@ -90,9 +90,9 @@ def _reservations(spark: SparkSession, recipes: list[Recipe]) -> DataFrame:
 def pack(pieces: DataFrame, window: int = WINDOW, identity: Sequence[str] = (*KEY, "start")) -> DataFrame:
     """Add the ``sequence_id`` and ``offset`` of each piece, replacing any columns of these names.
 
-    Pieces need a ``length`` from 1 to ``window``; any other, or null, is refused. Sequences are numbered from 0, and the
-    pieces of one follow each other without gaps. Pieces of equal size are ordered by their ``identity`` columns, so
-    the result is the same in every run. An empty table gives an empty result.
+    Pieces need a ``length`` from 1 to ``window``; any other, or null, is refused. Sequences are numbered from 0, and
+    the pieces of one follow each other without gaps. Pieces of equal size are ordered by their ``identity`` columns,
+    so the result is the same in every run. An empty table gives an empty result.
     """
     grain = math.ceil(window / MAX_SIZES)
     n_sizes, length = window // grain, F.col("piece.length")
@@ -115,7 +115,7 @@ def pack(pieces: DataFrame, window: int = WINDOW, identity: Sequence[str] = (*KE
 
 
 def assemble_sequences(packed: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: its ``ids`` padded to the window, ``n_tokens`` before padding, and its pieces' ``offsets``."""
+    """One row per sequence: its ``ids`` padded to the window, ``n_tokens`` before padding, and piece ``offsets``."""
     padding = F.lit(_id_bytes(pad_id) * window)
     joined = F.aggregate(F.col("pieces.ids"), F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     return (

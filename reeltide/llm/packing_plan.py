@@ -87,7 +87,7 @@ def _pack_greedily(stock: np.ndarray) -> Iterator[Recipe]:
 
 
 def plan_windows(histogram: np.ndarray) -> list[Recipe]:
-    """Recipes that use every piece exactly once. ``histogram[size]`` counts the pieces; its last size fills a window."""
+    """Recipes that use every piece once. ``histogram[size]`` counts the pieces; its last size fills a window."""
     fills, stock = exact_fills(len(histogram) - 1), histogram.copy()
     stock[0] = 0
     repeats = np.rint(solve_repeats(fills, histogram)).astype(np.int64)

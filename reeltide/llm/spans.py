@@ -49,7 +49,7 @@ def _shortened(unit: str) -> Column:
 
 
 def cut_out(documents: DataFrame, spans: DataFrame, unit: str, total: str) -> DataFrame:
-    """Remove :func:`united_spans` from ``text``, and add the number of units as ``total``, ``n_removed``, ``removed``."""
+    """Remove :func:`united_spans` from ``text``. Adds ``n_removed``, ``removed``, and all units' count ``total``."""
     removed = F.coalesce("spans", F.array().cast(_SPANS))
     results = {
         "text": _shortened(unit),
@@ -61,7 +61,7 @@ def cut_out(documents: DataFrame, spans: DataFrame, unit: str, total: str) -> Da
 
 
 def remaining_documents(documents: DataFrame, spans: DataFrame, unit: str) -> DataFrame:
-    """Remove :func:`united_spans` without adding a column. Documents left blank go, and any ``n_chars`` is corrected."""
+    """Remove :func:`united_spans` without adding a column. Documents left blank go; any ``n_chars`` is corrected."""
     untouched = F.col("spans").isNull()
     shortened = evaluate_once(sifted_join(keyed(documents), spans, KEY, "left"), "text", _shortened(unit))
     n_chars = F.when(untouched, F.col("others.n_chars")).otherwise(F.length("text"))

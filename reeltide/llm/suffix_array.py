@@ -38,8 +38,8 @@ def maximal_repeats(symbols: np.ndarray, min_length: int) -> tuple[np.ndarray, n
     """Ascending starts, and lengths, of the repeated stretches that lie inside no longer repeated stretch.
 
     Neighbouring suffixes with a common prefix form an interval of the suffix array. The innermost interval around a
-    suffix is as deep as the longest repeat that starts there. That repeat is maximal unless the one that starts a symbol
-    earlier is longer, and so contains it.
+    suffix is as deep as the longest repeat that starts there. That repeat is maximal unless the one that starts a
+    symbol earlier is longer, and so contains it.
     """
     order, common = suffix_array(symbols)
     depths = np.empty_like(common)

@@ -63,11 +63,13 @@ class Syncmers:
         return bind(bind(smers, self._closed_starts), anchors_at)
 
     def _closed_starts(self, smers: Column) -> Column:
-        last = self.k - self.s
-        return F.filter(
-            _starts(smers, last + 1),
-            lambda start: F.least(smers[start], smers[start + last]) == F.array_min(F.slice(smers, start + 1, last + 1)),
-        )
+        n_inner = self.k - self.s + 1
+
+        def is_closed(start: Column) -> Column:
+            smallest = F.array_min(F.slice(smers, start + 1, n_inner))
+            return F.least(smers[start], smers[start + (n_inner - 1)]) == smallest
+
+        return F.filter(_starts(smers, n_inner), is_closed)
 
 
 def matching_positions(one: ColumnLike, other: ColumnLike) -> Column:

@@ -114,4 +114,5 @@ def judge_urls(
             }
         )
         findings = materialize(findings.select("url_key", *_FINDINGS), "url-verdicts")
-    return addressed.drop("url").join(findings, "url_key").select("row.*", *_FINDINGS)
+    judged = lookup_join(addressed.drop("url"), findings, ["url_key"], "inner", spread_by=F.to_json("row"))
+    return judged.select("row.*", *_FINDINGS)

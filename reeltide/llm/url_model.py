@@ -64,7 +64,7 @@ class UrlModels:
         return cls(materialize(_by_context(longest, order).groupBy("context", "character").agg(*sums), "urls"), order)
 
     def scores(self, urls: DataFrame, keep: Keep) -> DataFrame:
-        """``url_key, score`` for rows of ``url_key, url``: by how much acceptance is likelier, in nats per character."""
+        """``url_key, score`` for rows of ``url_key, url``: how much likelier acceptance is, in nats a character."""
         grams = urls.select("url_key", F.explode(_grams(F.col("url"), self.order)).alias("gram"))
         ratios = keep(self._log_ratios(keep(grams.select("gram").distinct(), "grams"), keep), "ratios")
         rated = lookup_join(grams, ratios, ["gram"], "inner", spread_by="url_key")
@@ -74,7 +74,8 @@ class UrlModels:
         def spread(count: Column) -> Column:
             return F.struct(F.sum(count).alias("total"), F.count_if(count > 0).alias("kinds"))
 
-        contexts = self.counts.groupBy("context").agg(*(spread(F.col(f"{name}_count")).alias(name) for name in _CLASSES))
+        spreads = (spread(F.col(f"{name}_count")).alias(name) for name in _CLASSES)
+        contexts = self.counts.groupBy("context").agg(*spreads)
         asked = _by_context(grams, self.order)
         known = lookup_join(asked, keep(contexts, "contexts"), ["context"], "left", "gram")
         counted = lookup_join(known, self.counts, ["context", "character"], "left", "gram", skewed_like=asked).fillna(0)

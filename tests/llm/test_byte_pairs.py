@@ -17,7 +17,7 @@ from reeltide.llm.chunks import SPLIT_PATTERN, ChunkedEncoder, tokenizer_file
 from tests.llm.samples import ODD_TEXTS, documents, prose
 from tests.support import evaluated, rows_of, sql_rows
 
-FRAGMENTS = [*" \t\n\r\x0b\x1c\x85\xa0\u1680\u2003\u3000", "  ", "'", "'s", "'ll", "the", "aa", "é", "42", "?!", "🙂", "漢"]
+FRAGMENTS = [*" \t\n\r\x0b\x1c\x85\xa0\u1680\u2003\u3000'é🙂漢", "  ", "'s", "'ll", "the", "aa", "42", "?!"]
 
 
 @pytest.fixture(scope="module")

@@ -22,7 +22,7 @@ from tests.support import rows_of, sql_rows
 
 # All pages here, and the reader comments on them, are made up for these tests.
 FIRST = "The harbour froze over for the first time in forty years, and the ferries stayed in port for the whole week."
-SECOND = "Fishermen walked out to their boats across the ice, while the council argued about who should pay for a breaker."
+SECOND = "Fishermen walked out to their boats across the ice, while the council argued about the cost of a breaker."
 ARTICLE = f"<h1>Harbour freezes</h1><p>{FIRST}</p><h2>On the ice</h2><p>{SECOND}</p>"
 MAIN_TEXT = f"Harbour freezes\n\n{FIRST}\n\nOn the ice\n\n{SECOND}"
 LINKS = '<ul><li><a href="/">Home</a><li><a href="/news">News</a><li><a href="/sport">Sport</a></ul>'
@@ -35,7 +35,7 @@ LAYOUTS = {
         <div id="menu">{LINKS}</div><div class="post has-comments">{ARTICLE}</div>
         <div class="comment-list"><div>{REMARK}</div></div><div class="site-footer">Imprint</div>""",
     "intrusions": f"""<article>{ARTICLE.replace("<h2>", f'<div class="ad">{REMARK}</div><h2>')}
-        <form><label>Your e-mail</label><input><button>Send</button></form><footer>Filed under news</footer></article>""",
+        <form><label>Your e-mail</label><input><button>Send</button></form><footer>Filed in news</footer></article>""",
     "anonymous": f"<div>{LINKS}</div><div>{ARTICLE}</div><div><h4>More</h4>{LINKS}</div><div>Printed in 2024</div>",
 }
 
