@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import secrets
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,9 @@ _INTEGER = r"\A *[+-]?\d+ *\z"
 _INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
 # The time part of an ISO 8601 duration: hours, minutes and seconds, each optional.
 _DURATION = r"PT(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)S)?"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
+# A field name that no document can know, so that none can imitate or reopen the envelope that it is parsed in.
+_SEAL = f"seal_{secrets.token_hex(8)}"
 
 
 def integer_text(text: ColumnLike) -> Column:
@@ -41,15 +44,22 @@ def json_object(text: ColumnLike, fields: str) -> Column:
     """Read the declared ``fields`` of a JSON object; null unless the text is exactly one valid object.
 
     A field of the wrong type is null and leaves the others alone. On its own ``from_json`` ignores text after the
-    first value and gives the same result for ``{}`` as for rubbish, so the text is parsed inside an envelope whose
-    closing field is only reached when everything before it is well formed.
+    first value and gives the same result for ``{}`` as for rubbish, so the text is parsed as the first of two values in
+    a list. The second is a seal, which is only found in its place if the text was one whole value. Spark also reads on
+    after some syntax errors, so a text in which it met any flaw is checked once more.
     """
+    listed = F.concat(F.lit("["), as_column(text), F.lit(f',{{"{_SEAL}":true}}]'))
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), as_column(text), F.lit('],"closed":true}')),
-        f"values array<struct<{fields}>>, closed boolean",
+        F.concat(F.lit(f'{{"{_SEAL}":'), listed, F.lit("}")),
+        f"{_SEAL} array<struct<{fields}, {_SEAL} boolean>>, flawed string",
         _STRICT_JSON,
     )
-    return bind(envelope, lambda read: F.when(read["closed"] & (F.size(read["values"]) == 1), read["values"][0]))
+
+    def opened(read: Column) -> Column:
+        well_formed = read["flawed"].isNull() | (F.json_array_length(listed) == 2)
+        return F.when(F.get(read[_SEAL], 1)[_SEAL] & well_formed, F.get(read[_SEAL], 0).dropFields(_SEAL))
+
+    return bind(envelope, opened)
 
 
 def with_json_object(rows: DataFrame, text: ColumnLike, fields: str, name: str = "doc") -> DataFrame:

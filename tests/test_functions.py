@@ -45,7 +45,8 @@ def test_duration_reads_the_time_part_only(spark):
 def test_json_object_accepts_exactly_one_valid_object(spark):
     # The corrupted documents are made up for this test.
     broken = ["", "null", "7", "[]", '[{"a": "x"}]', "{},{}"]
-    broken += ['{"a": "x"', '{"a": "x"} tail', "{'a': 'x'}", '{"a": NaN}']
+    broken += ['{"a": "x"', '{"a": "x"} tail', "{'a': 'x'}", '{"a": NaN}', '{"a": [1, NaN]}']
+    broken += ['{"id":"a"}],"x":[1', '{"id":"a"}],"closed":true} junk', '{}],"values":[{}', "{},{}]}"]
     cases = dict.fromkeys(broken, False) | {"{}": True, ' {"a": "x"}\n': True}
     assert_maps(spark, parsing.json_object("x", "a string").isNotNull(), cases)
 
