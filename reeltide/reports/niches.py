@@ -1,21 +1,23 @@
 """Content niches: the groups that tags form by being used together.
 
-Finding the linked tags is an exact similarity join between the tags' sets of videos. Four things keep it from pairing
+Finding the linked tags is an exact similarity join between the tags' sets of videos. Five things keep it from pairing
 all tags of every video, and none of them can lose a link:
 
 * Videos with the same tags are handled once, as a tag set with a number of copies.
 * Tags with the same videos are twins, linked to each other and alike towards all others. One stands for them all.
 * A tag on a single video has no links, and neither have two tags of very different frequency.
 * Long tag sets are left out of the pairing where they could not make a link by themselves, and looked up afterwards.
+* In long sets, each tag is first tried with one neighbour. Tags that this already connects are never paired.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltide.operators.components import connected_components
 from reeltide.operators.joins import lookup_join
+from reeltide.operators.series import integers_between
 from reeltide.reports.tags import tag_sets
 from reeltide.runtime.scratch import materialize
 
@@ -26,6 +28,8 @@ ONE_IN = 5
 # A set with more tags than this is long. The value affects only speed.
 LONG_SET = 100
 
+_TAGS_PER_BLOCK = 200
+_TIERS_PER_LENGTH = 16
 _PAIR = ["rarer", "commoner", "uses"]
 
 
@@ -39,55 +43,101 @@ def _tags(uses: DataFrame) -> DataFrame:
     return uses.groupBy("tag").agg(F.sum("copies").alias("n_videos"), fingerprint.alias("fingerprint"))
 
 
-def _comparable_pairs(members: DataFrame, spread: bool = False) -> DataFrame:
-    """Within each set, pair every tag with the commoner ones that are at most ``ONE_IN`` times as common."""
-    ordered = F.sort_array(F.collect_list(F.struct("n_videos", "tag")))
-    sets = members.groupBy("set_id", "copies").agg(ordered.alias("tags"))
-    starts = sets.select("*", F.posexplode("tags").alias("place", "one"))
-    if spread:
-        starts = starts.repartition("set_id", "place")
-    later = F.slice("tags", F.col("place") + 2, F.size("tags"))
-    comparable = F.filter(later, lambda other: other["n_videos"] <= ONE_IN * F.col("one.n_videos"))
-    return starts.select("copies", "one", F.explode(comparable).alias("other")).select(
-        F.col("one.tag").alias("rarer"),
-        F.col("other.tag").alias("commoner"),
-        (F.col("one.n_videos") + F.col("other.n_videos")).alias("uses"),
-        "copies",
+def _pair(one: Column, other: Column) -> list[Column]:
+    """The :data:`_PAIR` columns of two ``n_videos, tag`` structs."""
+    rarer, commoner = F.least(one, other), F.greatest(one, other)
+    uses = one["n_videos"] + other["n_videos"]
+    return [rarer["tag"].alias("rarer"), commoner["tag"].alias("commoner"), uses.alias("uses")]
+
+
+def _comparable(one: Column, other: Column) -> Column:
+    counts = one["n_videos"], other["n_videos"]
+    return F.greatest(*counts) <= ONE_IN * F.least(*counts)
+
+
+def _pairs_in_short_sets(members: DataFrame) -> DataFrame:
+    """Within each set, pair the tags of comparable frequency."""
+    sets = members.groupBy("set_id", "copies").agg(F.collect_list(F.struct("n_videos", "tag")).alias("tags"))
+    one, later = F.col("one"), F.slice("tags", F.col("place") + 2, F.size("tags"))
+    return (
+        sets.select("*", F.posexplode("tags").alias("place", "one"))
+        .select("copies", "one", F.explode(F.filter(later, lambda other: _comparable(one, other))).alias("other"))
+        .select(*_pair(one, F.col("other")), "copies")
     )
 
 
 def _decisive(long_members: DataFrame) -> DataFrame:
-    """Leave out each tag's longest set, or all its long ones, if they hold too few of its videos to make a link.
+    """``set_id, one``: each tag in its long sets, but for the longest, as far as they hold too few videos for a link.
 
-    This is the prefix filter of set similarity joins: two linked tags still meet in a set that both keep.
+    This is the prefix filter of set similarity joins: two linked tags still meet in a set that both keep. Sets are
+    ordered in a few hundred tiers by length, so that a tag in very many of them needs no window of its own.
     """
-    length = F.struct("width", "set_id", "copies")
-    per_tag = long_members.groupBy("tag").agg(F.sum("copies").alias("in_long_sets"), F.max(length).alias("longest"))
-    left_out = F.when(length == F.col("longest"), F.col("copies")).otherwise(F.col("in_long_sets"))
-    weighed = lookup_join(long_members, per_tag, ["tag"], "inner", spread_by="set_id")
-    return weighed.where(_could_link(left_out, F.col("n_videos")))
-
-
-def _shared_in_long_sets(long_members: DataFrame, short_pairs: DataFrame) -> DataFrame:
-    """The long sets that hold both tags of a pair, for all pairs that may be linked."""
-    proposed = short_pairs.union(_comparable_pairs(_decisive(long_members), spread=True))
-    partners = materialize(proposed.select(*_PAIR).distinct(), "tag-pairs")
+    tier = _TIERS_PER_LENGTH * F.floor(F.log2("width")) + F.pmod(F.xxhash64("set_id"), _TIERS_PER_LENGTH)
+    tiered, place = long_members.withColumn("tier", tier), F.struct("set_id", "copies")
+    tiers = tiered.groupBy("tag", "tier").agg(F.sum("copies").alias("within"), F.max(place).alias("last"))
+    beyond = F.sum("within").over(Window.partitionBy("tag").orderBy(F.desc("tier"))) - F.col("within")
+    weighed = lookup_join(tiered, tiers.withColumn("beyond", beyond), ["tag", "tier"], "inner", spread_by="set_id")
+    from_here = F.col("beyond") + F.when(place == F.col("last"), F.col("copies")).otherwise(F.col("within"))
+    kept = weighed.where(_could_link(from_here, F.col("n_videos")))
+    return kept.select("set_id", F.struct("n_videos", "tag").alias("one"))
+
+
+def _neighbours(decisive: DataFrame) -> DataFrame:
+    """Pair each tag with the next one of its set by frequency."""
+    by_frequency = Window.partitionBy("set_id").orderBy("one.n_videos", F.xxhash64("set_id", "one"))
+    paired = decisive.withColumn("other", F.lead("one").over(by_frequency)).where(F.col("other").isNotNull())
+    return paired.select(*_pair(F.col("one"), F.col("other")))
+
+
+def _unconnected_pairs(decisive: DataFrame, links: DataFrame) -> DataFrame:
+    """The pairs within a set that the links do not connect yet. Each has a tag outside the set's largest component."""
+    components = connected_components(links, *links.columns).toDF("tag", "component")
+    tagged = decisive.withColumn("tag", F.col("one.tag"))
+    component, in_set = F.coalesce("component", "tag"), Window.partitionBy("set_id")
+    size = F.count("*").over(in_set.orderBy(component).rangeBetween(Window.currentRow, Window.currentRow))
+    members = (
+        lookup_join(tagged, components, ["tag"], "left", spread_by="set_id")
+        .select("set_id", "one", F.struct(size.alias("size"), component.alias("name")).alias("party"))
+        .withColumn("outside", F.col("party") < F.max("party").over(in_set))
+        .withColumn("n_blocks", F.ceil(F.count_if("outside").over(in_set) / _TAGS_PER_BLOCK))
+    )
+    members = materialize(members, "tag-parties")
+    outsiders = members.where("outside").withColumn("block", F.pmod(F.xxhash64("one"), "n_blocks"))
+    blocks = F.explode(integers_between(F.lit(0), F.col("n_blocks") - 1))
+    partners = members.select("set_id", "one", "party", blocks).toDF("set_id", "other", "other_party", "block")
+    one, other = F.col("one"), F.col("other")
+    across = outsiders.join(partners, ["set_id", "block"]).where(F.col("party") < F.col("other_party"))
+    return across.where(_comparable(one, other)).select(*_pair(one, other))
+
+
+def _in_long_sets(long_members: DataFrame, proposed: DataFrame) -> DataFrame:
+    """The long sets that hold both tags of a proposed pair."""
+    partners = materialize(proposed.distinct(), "tag-pairs")
     rarer_sets = long_members.select(F.col("tag").alias("rarer"), "set_id", "copies")
     commoner_sets = long_members.select(F.col("tag").alias("commoner"), "set_id")
     to_check = lookup_join(rarer_sets, partners, ["rarer"], "inner", spread_by="set_id")
-    return to_check.join(commoner_sets, ["commoner", "set_id"], "left_semi").select(*short_pairs.columns)
+    return to_check.join(commoner_sets, ["commoner", "set_id"], "left_semi").select(*_PAIR, "copies")
 
 
-def _links(members: DataFrame, long_set: int) -> DataFrame:
-    """The linked pairs among the tags of ``members``."""
-    pairs = _comparable_pairs(members.where(F.col("width") <= long_set))
-    long_members = members.where(F.col("width") > long_set)
-    if not long_members.isEmpty():
-        pairs = pairs.union(_shared_in_long_sets(materialize(long_members, "long-tag-sets"), pairs))
+def _linked(pairs: DataFrame) -> DataFrame:
     shared = pairs.groupBy(*_PAIR).agg(F.sum("copies").alias("both"))
     return shared.where(_could_link(F.col("both"), F.col("uses") - F.col("both"))).select("rarer", "commoner")
 
 
+def _links(members: DataFrame, long_set: int) -> DataFrame:
+    """Enough of the links among the tags of ``members`` to connect all that any links connect."""
+    short_pairs = _pairs_in_short_sets(members.where(F.col("width") <= long_set))
+    long_members = members.where(F.col("width") > long_set)
+    if long_members.isEmpty():
+        return _linked(short_pairs)
+    long_members = materialize(long_members, "long-tag-sets")
+    decisive = materialize(_decisive(long_members), "decisive-tags")
+    proposed = short_pairs.select(*_PAIR).union(_neighbours(decisive))
+    links = materialize(_linked(short_pairs.union(_in_long_sets(long_members, proposed))), "tag-links")
+    # Every pair that shares a short set has been decided, so for the others the long sets are all that counts.
+    return links.union(_linked(_in_long_sets(long_members, _unconnected_pairs(decisive, links))))
+
+
 def niches(raw: DataFrame, long_set: int = LONG_SET) -> DataFrame:
     """Every tag with its niche: all tags connected to it by a chain of links, named after the smallest of them."""
     sets = tag_sets(raw).groupBy("tags").agg(F.count("*").alias("copies"))
