@@ -11,7 +11,12 @@ from reeltide.operators.joins import lookup_join
 from reeltide.operators.ranking import latest_per_key
 from reeltide.operators.windows import SlicedWindow, ready_for_slicing
 from reeltide.runtime.sizing import count_unless_tiny
-from reeltide.sources.table import Table
+from reeltide.sources.dataset import no_rows
+from reeltide.sources.table import PartitionedTable, by_hash
+
+_TRACKED = "handle string, subscriber_count bigint"
+_OBSERVATION = f"lookup_id bigint, channel_id string, fetched_at timestamp, {_TRACKED}"
+_VERSION = f"channel_id string, valid_from timestamp, valid_to timestamp, is_current boolean, {_TRACKED}"
 
 
 def _observations(lookups: DataFrame) -> DataFrame:
@@ -41,11 +46,14 @@ class ChannelHistory:
 
     A late lookup can split a version in two, and only the lookups inside that version tell where the second part
     begins. So the observations are kept beside the versions, and a load rebuilds the channels that it touches.
+    Both are partitioned by a hash of the channel, and only the buckets of those channels are read and rewritten.
+    ``n_buckets`` must stay the same for as long as the table lives.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._observations = Table(spark, f"{path}/observations")
-        self._versions = Table(spark, f"{path}/versions")
+    def __init__(self, spark: SparkSession, path: str, n_buckets: int = 32):
+        buckets = by_hash(["channel_id"], n_buckets)
+        self._observations = PartitionedTable(spark, f"{path}/observations", no_rows(spark, _OBSERVATION), buckets)
+        self._versions = PartitionedTable(spark, f"{path}/versions", no_rows(spark, _VERSION), buckets)
 
     def read(self) -> DataFrame:
         """One row per version, valid from its first lookup until the next version begins."""
@@ -54,12 +62,10 @@ class ChannelHistory:
     def merge(self, lookups: DataFrame) -> None:
         """Merge one load. Merging it again changes nothing, and completes a merge that was stopped."""
         load = _observations(lookups)
-        known = self._observations.read() if self._observations.exists() else load.limit(0)
-        self._observations.append(load.distinct().join(known.select("lookup_id"), "lookup_id", "left_anti"))
-        if not self._versions.exists():
-            self._versions.replace(_versions(self._observations.read()))
-            return
-        touched = load.select("channel_id").distinct()
-        rebuilt = _versions(lookup_join(self._observations.read(), touched, ["channel_id"], "left_semi", "lookup_id"))
-        untouched = lookup_join(self.read(), touched, ["channel_id"], "left_anti", "valid_from")
-        self._versions.replace(untouched.unionByName(rebuilt))
+        buckets, touched = self._versions.partitions_of(load), load.select("channel_id").distinct()
+        known = self._observations.read_partitions(buckets).select("lookup_id")
+        self._observations.append(load.distinct().join(known, "lookup_id", "left_anti"))
+        observed, versions = self._observations.read_partitions(buckets), self._versions.read_partitions(buckets)
+        rebuilt = _versions(lookup_join(observed, touched, ["channel_id"], "left_semi", "lookup_id"))
+        untouched = lookup_join(versions, touched, ["channel_id"], "left_anti", "valid_from")
+        self._versions.rewrite(buckets, self._versions.regrouped(untouched.unionByName(rebuilt)))

@@ -4,7 +4,8 @@ from reeltide.functions.sql import SPACE, integer, time
 from reeltide.sources.sql import LATEST_VIDEO_RECORDS
 
 
-def _handle(text: str) -> str:
+def handle(text: str) -> str:
+    """SQL that normalises a channel handle."""
     return f"'@' || nullif(lower(ltrim(regexp_replace({text}, '^{SPACE}+|{SPACE}+$', '', 'g'), '@')), '')"
 
 
@@ -22,8 +23,8 @@ FROM video_resources AS v LEFT JOIN ({LATEST_CHANNEL_LOOKUPS}) AS c ON c.channel
 
 RESOLVE_CHANNEL_HANDLES = f"""
 SELECT w.handle, n_entries, channel_id, title, uploads_playlist
-FROM (SELECT {_handle("channel_handle")} AS handle, count(*) AS n_entries FROM channel_watchlist GROUP BY ALL) AS w
-LEFT JOIN ({LATEST_CHANNEL_LOOKUPS}) AS c ON w.handle = {_handle("c.handle")}
+FROM (SELECT {handle("channel_handle")} AS handle, count(*) AS n_entries FROM channel_watchlist GROUP BY ALL) AS w
+LEFT JOIN ({LATEST_CHANNEL_LOOKUPS}) AS c ON w.handle = {handle("c.handle")}
 WHERE w.handle IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY w.handle ORDER BY channel_id) = 1
 """

@@ -10,37 +10,39 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltide.functions.times import in_utc
 from reeltide.gates.language import Detector, detect_by_stop_words
+from reeltide.gates.rule_files import with_categories_file, with_topics_file
 from reeltide.gates.rules import LIST_NAMES, GateRules, load_rules
 from reeltide.learning.entailment import pretrained_scorer
+from reeltide.learning.label_names import LabelNameScorer
 from reeltide.learning.language import LearnedDetector
 from reeltide.learning.scorers import ClassifierScorer
-from reeltide.learning.topics import DEFAULT_THRESHOLD, classify
-from reeltide.mart.build import build_mart, publish_days
+from reeltide.learning.topics import DEFAULT_LABELS, DEFAULT_THRESHOLD, classify
+from reeltide.mart.build import build_mart, features_path, publish_days, read_days
 from reeltide.metrics.deltas import DEFAULT_HORIZONS, latest_gains
 from reeltide.metrics.snapshots import take_snapshot
-from reeltide.plans.archive import RAW_VIDEO_PREFIX, archive_non_english
+from reeltide.plans.archive import RAW_VIDEO_PREFIX, archive_folder, archive_non_english
 from reeltide.plans.backfill import backfill_channels
-from reeltide.plans.documents import insert_landed
-from reeltide.plans.ingest import ApiResponses, IngestSettings, ingest
+from reeltide.plans.ingest import DEFAULT_REGIONS, ApiResponses, IngestSettings, ListingPlan, ingest
+from reeltide.plans.lifecycle import restore
 from reeltide.plans.refresh import check_mart, refresh
 from reeltide.plans.warehouse import Warehouse
 from reeltide.quality.declared import checked_relations, declared_checks
 from reeltide.quality.suite import has_errors
 from reeltide.runtime.session import build_session
 from reeltide.sources import lake
-from reeltide.sources.csv_files import read_typed_csv
+from reeltide.sources.csv_files import read_typed_csv, read_watchlist
 from reeltide.sources.pages import DEFAULT_PAGE_LIMIT, PROGRAMS
-from reeltide.streaming.feed import follow
+from reeltide.streaming.feed import BYTES_PER_BATCH, follow
 from reeltide.streaming.intake import NewDocuments, RelevantVideos
 from reeltide.streaming.readings import HourlyActivity, LatestMetrics, ViewGains
 
 _QUERY_PACKAGES = "channels functions gates learning mart metrics operators plans quality reports sources streaming"
-_READING_STREAMS = {"latest-metrics": LatestMetrics, "view-gains": ViewGains, "hourly-activity": HourlyActivity}
+_READING_STREAMS = {"latest-metrics": LatestMetrics, "hourly-activity": HourlyActivity}
 _CHECKS_FAILED = 1
 
 
@@ -60,6 +62,10 @@ def _rules(house: Warehouse, args: Namespace) -> GateRules:
         configured = load_rules(house.spark, house.data_dir)
     else:
         configured = GateRules.starter() if args.rules == "starter" else GateRules.from_file(args.rules)
+    if args.topics_file:
+        configured = with_topics_file(configured, house.spark, args.topics_file)
+    if args.categories_file:
+        configured = with_categories_file(configured, house.spark, args.categories_file)
     return configured.with_lists(**{name: getattr(args, name) for name in LIST_NAMES})
 
 
@@ -68,8 +74,15 @@ def _detector(house: Warehouse, args: Namespace) -> Detector:
 
 
 def _ingest_inputs(house: Warehouse, args: Namespace) -> tuple[ApiResponses, IngestSettings]:
-    settings = IngestSettings(_rules(house, args), args.programs, args.page_limit, args.queries, _detector(house, args))
-    return ApiResponses.load(house.spark, house.data_dir), settings
+    rules, responses, plan = _rules(house, args), ApiResponses.load(house.spark, house.data_dir), None
+    if args.channels_file or args.topics_file or args.regions:
+        channels = args.channels_file
+        watchlist = read_watchlist(house.spark, channels) if channels else house.input("channel_watchlist")
+        plan = ListingPlan(rules.niche_topics, watchlist, args.regions or DEFAULT_REGIONS)
+    settings = IngestSettings(
+        rules, args.programs, args.page_limit, args.queries, _detector(house, args), plan, args.published_after
+    )
+    return responses.of_runs(F.col("run_id").isin(args.runs)) if args.runs else responses, settings
 
 
 def _verdict(outcomes: DataFrame) -> int:
@@ -87,9 +100,8 @@ def _ingest(house: Warehouse, args: Namespace) -> None:
 def _insert_landed(house: Warehouse, args: Namespace) -> None:
     """Add the landed documents that the document table lacks."""
     objects = lake.objects_in_folder(house.spark, args.folder) if args.folder else house.lake_objects.read()
-    tally = Observation()
-    n_inserted = insert_landed(house.documents, objects, tally)
-    print(f"inserted {n_inserted} documents, skipped {tally.get['skipped']} unreadable objects")
+    n_inserted, n_skipped = restore(house.documents, objects)
+    print(f"inserted {n_inserted} documents, skipped {n_skipped} unreadable objects")
 
 
 def _snapshot(house: Warehouse, args: Namespace) -> None:
@@ -111,7 +123,11 @@ def _backfill(house: Warehouse, args: Namespace) -> None:
 
 def _archive(house: Warehouse, args: Namespace) -> None:
     """Move the landed videos whose audio is not English to the archive."""
-    report = archive_non_english(house.lake_objects, args.prefix, args.dry_run, args.scan_limit)
+    options = (args.prefix, args.dry_run, args.scan_limit)
+    if args.folder:
+        report = archive_folder(house.spark, args.folder, *options)
+    else:
+        report = archive_non_english(house.lake_objects, *options)
     print(f"scanned {report.scanned} objects, {report.non_english} not English")
     for key, language in report.examples:
         print(f"  {key} ({language})")
@@ -124,12 +140,14 @@ def _build_mart(house: Warehouse, args: Namespace) -> None:
 
 def _check(house: Warehouse, args: Namespace) -> int:
     """Run the declared checks on documents, staging and mart. Exits with 1 if any of them errors."""
-    declared, relations = declared_checks(), checked_relations(house.documents.read(), house.mart.read(), args.now)
+    published = args.published or not house.mart.exists()
+    mart = read_days(house.spark, features_path(house.lake_root)) if published else house.mart.read()
+    declared, relations = declared_checks(), checked_relations(house.documents.read(), mart, args.now)
     for name in args.findings:
         if name not in declared:
             raise SystemExit(f"unknown check {name!r}; the checks are {', '.join(declared)}")
         house.table(f"findings/{name}").replace(declared[name].findings(relations)).show()
-    return _verdict(check_mart(house, args.now))
+    return _verdict(check_mart(house, mart, args.now))
 
 
 def _publish(house: Warehouse, args: Namespace) -> None:
@@ -150,6 +168,12 @@ def _inventory(house: Warehouse, args: Namespace) -> None:
     house.table("inventory").replace(listed).orderBy("object_key").show(args.show, truncate=False)
 
 
+def _obsolete(house: Warehouse, args: Namespace) -> None:
+    """List the folders that later writes have superseded, for a retention rule to expire."""
+    for folder in house.obsolete_folders():
+        print(folder)
+
+
 def _load_csv(house: Warehouse, args: Namespace) -> None:
     """Load CSV files into a typed table, and the rows that do not fit into <table>_rejected."""
     rows = read_typed_csv(house.spark, args.path, args.schema)
@@ -165,11 +189,11 @@ def _train_detector(house: Warehouse, args: Namespace) -> None:
 
 def _classify(house: Warehouse, args: Namespace) -> None:
     """Score the video records against the niche topics and write them to the table classified_videos."""
-    records, labels = house.input("video_resources"), _rules(house, args).niche_topics
+    records, labels = house.input("video_resources"), _rules(house, args).niche_topics or DEFAULT_LABELS
     if args.scorer == "annotations":
         scorer = ClassifierScorer.from_annotations(records, house.input("video_annotations"), args.now)
     elif args.scorer == "label-names":
-        scorer = ClassifierScorer.from_label_names(records, labels)
+        scorer = LabelNameScorer.fit(records, labels)
     else:
         scorer = pretrained_scorer(args.scorer)
     classified = house.table("classified_videos").replace(classify(records, scorer, labels, args.threshold))
@@ -180,13 +204,15 @@ def _stream(house: Warehouse, args: Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive in a folder, resuming where it stopped."""
     spark, folder = house.spark, f"{house.root}/streams/{args.job}"
     if args.job == "new-documents":
-        job, layout = NewDocuments(spark, folder, house.documents.read()), "lake_objects"
+        job, layout = NewDocuments(spark, folder, house.documents), "lake_objects"
+    elif args.job == "view-gains":
+        job, layout = ViewGains(spark, folder, house.snapshots), "raw_metrics_snapshots"
     elif args.job == "relevant-videos":
         gating = (_rules(house, args), house.input("channel_resources"), _detector(house, args))
         job, layout = RelevantVideos(spark, folder, *gating), "video_resources"
     else:
         job, layout = _READING_STREAMS[args.job](spark, folder), "raw_metrics_snapshots"
-    job.start(follow(spark, args.input, layout, args.files_per_batch), args.every).awaitTermination()
+    job.start(follow(spark, args.input, layout, args.bytes_per_batch), args.every).awaitTermination()
 
 
 def _query(house: Warehouse, args: Namespace) -> None:
@@ -205,12 +231,18 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--now", type=_moment, default=datetime.now(UTC), help="ISO 8601 time to treat as now")
     common.add_argument("--master", help="Spark master, if not set by spark-submit")
     rules.add_argument("--rules", help="a TOML rule file, or 'starter'; by default the configuration tables")
+    rules.add_argument("--topics-file", help="a YAML file of gate lists; an ingest searches for its niche_topics")
+    rules.add_argument("--categories-file", help="a YAML file of category names by id")
     for name in LIST_NAMES:
         rules.add_argument(f"--{name.replace('_', '-')}", nargs="*", help="replaces the configured list")
     detector.add_argument("--detector", help="folder of a learned language detector; by default stop words")
     listings.add_argument("--programs", nargs="+", choices=PROGRAMS, default=PROGRAMS)
     listings.add_argument("--page-limit", type=int, default=DEFAULT_PAGE_LIMIT, help="pages to read per listing")
     listings.add_argument("--queries", nargs="+", default=(), help="only these search terms, handles and regions")
+    listings.add_argument("--channels-file", help="a CSV file of the competitor channels to read")
+    listings.add_argument("--regions", nargs="+", help="the trending charts to read")
+    listings.add_argument("--published-after", type=_moment, help="searches find only videos published from then on")
+    listings.add_argument("--runs", type=int, nargs="+", help="only these ingest runs")
 
     parser = argparse.ArgumentParser(prog="reeltide", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -224,6 +256,7 @@ def _parser() -> argparse.ArgumentParser:
     command("ingest", _ingest, rules, detector, listings)
     command("snapshot", _snapshot)
     command("build-mart", _build_mart)
+    command("obsolete", _obsolete)
 
     option = command("insert-landed", _insert_landed)
     option("--folder", help="read a folder of files instead of the lake table")
@@ -235,11 +268,13 @@ def _parser() -> argparse.ArgumentParser:
     option("--channel-limit", type=int, help="handle only this many channels")
 
     option = command("archive", _archive)
+    option("--folder", help="work on a folder of files instead of the lake table")
     option("--dry-run", action="store_true", help="only report")
     option("--scan-limit", type=int, help="scan only this many objects")
     option("--prefix", default=RAW_VIDEO_PREFIX)
 
     option = command("check", _check)
+    option("--published", action="store_true", help="check the published features rather than the mart table")
     option("--findings", nargs="+", default=(), metavar="CHECK", help="also write what fails these checks")
 
     option = command("publish", _publish)
@@ -264,9 +299,9 @@ def _parser() -> argparse.ArgumentParser:
     option("--threshold", type=float, default=DEFAULT_THRESHOLD)
 
     option = command("stream", _stream, rules, detector)
-    option("job", choices=["new-documents", "relevant-videos", *_READING_STREAMS])
+    option("job", choices=["new-documents", "relevant-videos", "view-gains", *_READING_STREAMS])
     option("--input", required=True, help="the folder in which files arrive")
-    option("--files-per-batch", type=int, default=1000)
+    option("--bytes-per-batch", type=int, default=BYTES_PER_BATCH)
     option("--every", help="keep running at this interval, such as '1 minute'; by default stop when caught up")
 
     option = command("query", _query)

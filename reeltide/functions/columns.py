@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import operator
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from functools import lru_cache, reduce, wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,3 +59,25 @@ def built_once[T](build: Callable[[], T]) -> Callable[[], T]:
     """
     for_context = lru_cache(maxsize=1)(lambda _context: build())
     return wraps(build)(lambda: for_context(SparkSession.active().sparkContext))
+
+
+class Formulas:
+    """Named columns, each given as a function followed by the names of the columns that it takes.
+
+    Knowing the inputs lets a job work back from the columns that it is asked for to the few fields that it must parse.
+    """
+
+    def __init__(self, formulas: Mapping[str, tuple]):
+        self._inputs = {name: inputs for name, (_, *inputs) in formulas.items()}
+        self._columns = built_once(
+            lambda: {name: make(*map(F.col, inputs)) for name, (make, *inputs) in formulas.items()}
+        )
+
+    def inputs_for(self, wanted: Iterable[str]) -> list[str]:
+        """The columns that it takes to give the ``wanted`` ones. One without a formula is its own input."""
+        return list(dict.fromkeys(needed for name in wanted for needed in self._inputs.get(name, [name])))
+
+    def add_to(self, rows: DataFrame, wanted: Iterable[str]) -> DataFrame:
+        """Add those of the ``wanted`` columns that have a formula."""
+        columns = self._columns()
+        return rows.withColumns({name: columns[name] for name in wanted if name in columns})

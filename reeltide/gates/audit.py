@@ -1,15 +1,19 @@
-"""Trying gate rules on the videos that are stored already, which were let in under the rules of their day."""
+"""Trying gate rules out: on the videos that were stored under earlier rules, and against annotated topics."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeltide.functions.columns import constant
+from reeltide.functions.numbers import safe_divide
 from reeltide.gates.language import Detector, detect_by_stop_words
 from reeltide.gates.rules import GateRules
+from reeltide.gates.topics import fired_rules, keyword_rules, topic_text
 from reeltide.gates.verdicts import VERDICTS, with_verdicts
 from reeltide.mart.staging import video_documents
 from reeltide.sources.dataset import SNIPPET
+from reeltide.sources.videos import latest_records
 
 _FIELDS = f"snippet {SNIPPET}, _filter_metadata struct<detected_topics array<string>>"
 
@@ -24,3 +28,33 @@ def audit_stored(raw: DataFrame, rules: GateRules, detector: Detector = detect_b
         F.sort_array(F.array_except("detected_topics", noted)).alias("topics_gained"),
         F.sort_array(F.array_except(noted, "detected_topics")).alias("topics_lost"),
     )
+
+
+def audit_keywords(records: DataFrame, annotations: DataFrame, rules: GateRules) -> DataFrame:
+    """Per topic and keyword, the videos that it matches, that it labels on its own, and that annotations confirm.
+
+    Only niche topics are ever annotated, so other topics have no ``confirmed_share``. Texts are reduced to the keywords
+    that they hold before anything is shuffled.
+    """
+    numbered, names = keyword_rules(rules.topics), list(rules.topics)
+    entries = [{"topic": names[place], "keyword": word} for place, word in numbered]
+    listed = constant(entries, "array<struct<topic: string, keyword: string>>")
+    topic = listed[F.col("rule")]["topic"]
+    figures = {
+        "n_matched": F.count("*"),
+        "n_sole": F.count_if(F.size(F.filter("fired", lambda other: listed[other]["topic"] == topic)) == 1),
+        "n_reviewed": F.count("annotated"),
+        "n_confirmed": F.count_if(F.array_contains("annotated", topic)),
+    }
+    known_topic = F.when(F.col("topic").isin(*names), F.col("topic"))
+    counts = (
+        latest_records(records, fired_rules(topic_text(), numbered).alias("fired"))
+        .join(annotations.groupBy("video_id").agg(F.collect_set(known_topic).alias("annotated")), "video_id", "left")
+        .withColumn("rule", F.explode("fired"))
+        .groupBy("rule")
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+    )
+    keywords = records.sparkSession.range(1, numPartitions=1).select(F.posexplode(listed).alias("rule", "entry"))
+    share = F.when(F.col("topic").isin(*rules.niche_topics), safe_divide("n_confirmed", "n_reviewed"))
+    audited = keywords.join(counts, "rule", "left").select("entry.*", *figures).fillna(0)
+    return audited.withColumn("confirmed_share", share)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltide.gates.audit import audit_stored
+from reeltide.gates.audit import audit_keywords, audit_stored
 from reeltide.gates.language import with_language
 from reeltide.gates.rules import GateRules, load_rules
 from reeltide.gates.topics import with_topics
@@ -58,3 +58,9 @@ def gate_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def regate_stored_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stored videos the current rules would turn away and why, and the topics that each would gain or lose."""
     return audit_stored(load(spark, data_dir, "raw_content"), load_rules(spark, data_dir))
+
+
+def keyword_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the topic keywords that misfire: how many videos each matches, labels on its own, and gets right."""
+    annotations = load(spark, data_dir, "video_annotations")
+    return audit_keywords(load_for_text_work(spark, data_dir), annotations, load_rules(spark, data_dir))

@@ -1,6 +1,7 @@
 """What the queries of this package return, stated independently in DuckDB SQL. The tests compare the two."""
 
 from reeltide.functions.sql import SPACE, document
+from reeltide.sources.sql import LATEST_VIDEO_RECORDS
 
 
 def _entries(list_name: str) -> str:
@@ -89,3 +90,21 @@ SELECT g.video_id, is_relevant,
        list_sort(list_filter(noted, lambda topic: NOT list_contains(detected_topics, topic))) AS topics_lost
 FROM ({GATE_VIDEOS}) AS g JOIN video_resources USING (fetch_id)
 """
+
+KEYWORD_AUDIT = f"""
+WITH words AS (
+    SELECT * FROM (SELECT DISTINCT topic, unnest(keywords) AS keyword FROM topic_keywords)
+    WHERE NOT regexp_full_match(keyword, '{SPACE}*')
+), matches AS (
+    SELECT topic, keyword, video_id, count(*) OVER (PARTITION BY video_id, topic) = 1 AS sole,
+           EXISTS (FROM video_annotations AS a WHERE a.video_id = v.video_id) AS reviewed,
+           EXISTS (FROM video_annotations AS a WHERE a.video_id = v.video_id AND a.topic = words.topic) AS confirmed
+    FROM ({LATEST_VIDEO_RECORDS}) AS v
+    JOIN words ON contains(lower(concat(snippet.title, ' ' || nullif(snippet.description, ''))), keyword)
+)
+SELECT topic, keyword, count(video_id) AS n_matched, count(*) FILTER (sole) AS n_sole,
+       count(*) FILTER (reviewed) AS n_reviewed, count(*) FILTER (confirmed) AS n_confirmed,
+       CASE WHEN topic IN {_entries("niche_topics")} THEN n_confirmed / nullif(n_reviewed, 0) END AS confirmed_share
+FROM words LEFT JOIN matches USING (topic, keyword)
+GROUP BY topic, keyword
+"""

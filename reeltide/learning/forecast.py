@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -14,10 +14,8 @@ from reeltide.learning.store import model_path, write_card
 from reeltide.metrics.deltas import READING_FIELDS, view_series
 from reeltide.runtime.scratch import materialize
 
-DEFAULT_TRAINING_DAYS = 28
-
-_PARAMETERS = {"regParam": 1e-3, "solver": "normal"}
-_MIN_EXAMPLES = 50
+# The ridge penalty weighs as much as this many examples, so it matters the less the more there are.
+_PRIOR_EXAMPLES = 10
 # No counter exceeds 64 bits, so no gain exceeds e to this power.
 _MAX_LOG_GAIN = 44.0
 
@@ -33,14 +31,12 @@ def _pace(earlier: Column, later: Column) -> Column:
     return F.when((days > 0) & (earlier["view_count"] > 0) & (gain >= 0), _log_gain(gain / days))
 
 
-def _video_days(readings: DataFrame, cutoff: datetime, training_days: int) -> DataFrame:
+def _video_days(readings: DataFrame, cutoff: datetime) -> DataFrame:
     """One example per video and 24-hour period up to the cutoff: how it moved by then, and its gain in the next one."""
-    since = instant(cutoff - timedelta(days=training_days + 2))
-    in_time = (F.col("fetched_at") > since) & (F.col("fetched_at") <= instant(cutoff))
     reading = F.struct(*READING_FIELDS)
     days = (
         view_series(readings)
-        .where(in_time & F.col("view_count").isNotNull())
+        .where((F.col("fetched_at") <= instant(cutoff)) & F.col("view_count").isNotNull())
         .groupBy("external_id", whole_days_between("fetched_at", instant(cutoff)).alias("days_ago"))
         .agg(F.min(reading).alias("first"), F.max(reading).alias("last"))
     )
@@ -64,7 +60,7 @@ def _best_known_pace() -> Column:
     return F.coalesce("within_day", "over_day", "day_before")
 
 
-def _features() -> Column:
+def _features() -> list[Column]:
     """The recent pace, how it is changing and how long the video has been tracked; its size when no pace is known."""
     pace, size = _best_known_pace(), _log_gain(F.col("last_views"))
     youth = 1 / F.col("days_tracked")
@@ -73,34 +69,42 @@ def _features() -> Column:
     terms = [
         *(F.when(pace > 0, term) for term in moving),
         *(F.when(pace.isNull(), term) for term in unmeasured),
+        pace == 0,
         F.col("last_views") == 0,
     ]
-    return array_to_vector(F.array(*(F.coalesce(term.cast("double"), F.lit(0.0)) for term in terms)))
+    return [F.coalesce(term.cast("double"), F.lit(0.0)) for term in terms]
 
 
-def forecast_gains(
-    readings: DataFrame, cutoff: datetime, model_folder: str, training_days: int = DEFAULT_TRAINING_DAYS
-) -> DataFrame:
+def forecast_gains(readings: DataFrame, cutoff: datetime, model_folder: str) -> DataFrame:
     """``last_views`` and ``predicted_gain`` of every video read in the 24 hours up to ``cutoff``.
 
-    A linear model of the log gain is fitted on ``training_days`` days, and saved with its mean absolute error on the
-    day after them, which ends at the cutoff. No later reading is used. With too little history to fit a model, each
-    video is expected to keep its pace.
+    A ridge regression learns from all history how the log gain departs from the video's recent pace, so with few
+    examples a video is expected to keep its pace. The model is saved with its mean absolute error on the day that ends
+    at the cutoff, which it is not fitted on. No later reading is used.
     """
-    days = materialize(_video_days(readings, cutoff, training_days), "video-days").withColumn("features", _features())
-    training = days.where((F.col("days_ago") > 1) & F.col("label").isNotNull())
+    features, pace = _features(), F.coalesce(_best_known_pace(), F.lit(0.0))
+    days = materialize(_video_days(readings, cutoff), "video-days").withColumns(
+        {"features": array_to_vector(F.array(*features)), "departure": F.col("label") - pace}
+    )
+    training = days.where((F.col("days_ago") > 1) & F.col("label").isNotNull()).select("features", "departure")
     n_training = training.count()
-    if n_training >= _MIN_EXAMPLES:
-        LinearRegression(**_PARAMETERS).fit(training).save(model_path(model_folder))
-        predicted = LinearRegressionModel.load(model_path(model_folder)).transform(days)
-    else:
-        predicted = days.withColumn("prediction", _best_known_pace())
-    log_gain = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_MAX_LOG_GAIN))
+    parameters = {
+        "regParam": _PRIOR_EXAMPLES / (n_training + 1),
+        "solver": "normal",
+        "fitIntercept": False,
+        "standardization": False,
+    }
+    # An example of nothing but zeros sways no coefficient, and lets the fit go through when there is no other.
+    zeros = array_to_vector(F.array_repeat(F.lit(0.0), len(features)))
+    neutral = readings.sparkSession.range(1, numPartitions=1).select(zeros, F.lit(0.0))
+    LinearRegression(labelCol="departure", **parameters).fit(training.union(neutral)).save(model_path(model_folder))
+    predicted = LinearRegressionModel.load(model_path(model_folder)).transform(days)
+    log_gain = F.least(F.greatest(pace + F.col("prediction"), F.lit(0.0)), F.lit(_MAX_LOG_GAIN))
 
     held_out = predicted.where(F.col("days_ago") == 1)
     n_held_out, error = held_out.agg(F.count("label"), F.avg(F.abs(log_gain - F.col("label")))).first()
     card = {
-        "parameters": {**_PARAMETERS, "training_days": training_days},
+        "parameters": parameters,
         "cutoff": cutoff.isoformat(),
         "n_training": n_training,
         "n_held_out": n_held_out,

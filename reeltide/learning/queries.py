@@ -13,6 +13,7 @@ from reeltide.gates.rules import GateRules, load_niche_topics
 from reeltide.learning import engagement, profiles
 from reeltide.learning.entailment import pretrained_scorer
 from reeltide.learning.forecast import forecast_gains
+from reeltide.learning.label_names import LabelNameScorer
 from reeltide.learning.language import LearnedDetector
 from reeltide.learning.scorers import ClassifierScorer
 from reeltide.learning.topics import classify
@@ -67,7 +68,7 @@ def zero_shot_topic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     records, labels = load_for_text_work(spark, data_dir), load_niche_topics(spark, data_dir)
     pretrained = spark.conf.get(ZERO_SHOT_MODEL_SETTING, None)
-    scorer = pretrained_scorer(pretrained) if pretrained else ClassifierScorer.from_label_names(records, labels)
+    scorer = pretrained_scorer(pretrained) if pretrained else LabelNameScorer.fit(records, labels)
     return _topic_scores(classify(records, scorer, labels), "ml_classification.model_used")
 
 

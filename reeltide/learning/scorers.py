@@ -1,4 +1,4 @@
-"""Ways of scoring a text against candidate topics: from annotations, from the topics' names, or with any model."""
+"""Ways of scoring a text against candidate topics: from annotations, or with any model."""
 
 from __future__ import annotations
 
@@ -12,8 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltide.functions.columns import bind, constant, evaluate_once
-from reeltide.functions.text import video_text
+from reeltide.functions.columns import constant, evaluate_once
 from reeltide.learning.text import TextClassifier, annotated_texts
 
 # Takes texts and candidate labels, and returns for each text one score per label.
@@ -31,7 +30,11 @@ class Scorer(Protocol):
 
 @dataclass(frozen=True)
 class ClassifierScorer:
-    """Scores with a :class:`TextClassifier`, inside the JVM. A label that it never saw weighs 0."""
+    """Scores with a :class:`TextClassifier`, inside the JVM.
+
+    A label that it never saw weighs as much as the least likely one that it knows. So with a single known label, which
+    tells nothing apart, all weigh alike.
+    """
 
     name: str
     classifier: TextClassifier
@@ -42,24 +45,11 @@ class ClassifierScorer:
         examples = annotated_texts(records, annotations, "topic", before)
         return cls("naive-bayes-annotated", TextClassifier.fit(examples, "words"))
 
-    @classmethod
-    def from_label_names(cls, records: DataFrame, labels: Sequence[str]) -> ClassifierScorer:
-        """Learn any labels without annotations or a pretrained model.
-
-        Videos whose text names exactly one label serve as its examples. The words around those mentions then identify
-        the videos on that topic which never name it.
-        """
-        names = constant(list(labels), "array<string>")
-        named = bind(F.lower("text"), lambda text: F.filter(names, lambda label: text.contains(F.lower(label))))
-        mentions = evaluate_once(records.select(video_text("snippet").alias("text")), "named", named)
-        clear = mentions.where(F.size("named") == 1)
-        examples = clear.select("text", F.col("named")[0].alias("label"), F.lit(1).alias("weight"))
-        return cls("naive-bayes-label-names", TextClassifier.fit(examples, "words"))
-
     def score(self, rows: DataFrame, text: Column, labels: Sequence[str], output: str) -> DataFrame:
         known = {label: place for place, label in enumerate(self.classifier.labels)}
         places = constant([known.get(label) for label in labels], "array<int>")
-        weights = F.transform(places, lambda place: F.coalesce(F.get(output, place), F.lit(0.0)))
+        least = F.coalesce(F.array_min(output), F.lit(0.0))
+        weights = F.transform(places, lambda place: F.coalesce(F.get(output, place), least))
         return self.classifier.with_probabilities(rows, text, output).withColumn(output, weights)
 
 

@@ -27,14 +27,14 @@ N_BUCKETS = 1 << 15
 TOKENISERS = {"words": r"[\p{L}\p{M}]++", "pieces": r"[\p{L}\p{M}]{1,3}+"}
 
 
-def _tokens(text: Column, tokeniser: str) -> Column:
+def tokens_of(text: Column, tokeniser: str) -> Column:
     """The tokens of the whole lower-cased text, leaving out those of links."""
     return F.regexp_extract_all(F.regexp_replace(F.lower(text), r"://\S*+", ""), F.lit(TOKENISERS[tokeniser]), 0)
 
 
 def _with_features(rows: DataFrame, text: Column, tokeniser: str) -> DataFrame:
     hasher = HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=N_BUCKETS, binary=True)
-    return hasher.transform(rows.withColumn("_tokens", _tokens(text, tokeniser))).drop("_tokens")
+    return hasher.transform(rows.withColumn("_tokens", tokens_of(text, tokeniser))).drop("_tokens")
 
 
 def annotated_texts(records: DataFrame, annotations: DataFrame, label: str, before: datetime) -> DataFrame:

@@ -11,6 +11,11 @@ from reeltide.functions.columns import bind, constant, evaluate_once
 from reeltide.functions.text import is_blank, video_text
 from reeltide.learning.scorers import Scorer
 
+# The candidate topics for a user who has configured none.
+DEFAULT_LABELS = (
+    "Artificial Intelligence", "Machine Learning", "Programming", "Automation", "N8N", "No Code", "Tech Productivity",
+    "Cloud Computing", "Data Science", "Software Development",
+)
 DEFAULT_THRESHOLD = 0.3
 TEXT_SAMPLE_LENGTH = 100
 

@@ -5,16 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltide.functions.times import instant, utc_date
+from reeltide.functions.times import EPOCH, instant
 from reeltide.mart import trending
-from reeltide.mart.features import with_features
-from reeltide.mart.staging import STAGING_COLUMNS, staged_videos
+from reeltide.mart.features import feature_inputs, features_of
+from reeltide.mart.staging import staged_videos
+from reeltide.runtime.scratch import materialize
 from reeltide.runtime.sizing import count_unless_tiny, rows_per_slice
-from reeltide.sources.dataset import VIDEO_SOURCE, videos_only
-from reeltide.sources.partitions import replace_partitions
+from reeltide.sources.dataset import SCHEMAS, VIDEO_SOURCE, no_rows, videos_only
+from reeltide.sources.partitions import Publication
 from reeltide.sources.table import Table
 
 MART_COLUMNS = """
@@ -31,19 +32,46 @@ MART_COLUMNS = """
 TABLE_COLUMNS = [*MART_COLUMNS, "dt"]
 
 _RANKED_COLUMNS = (*trending.COHORTS, "is_trending")
+_RANKS = ("document_id", *_RANKED_COLUMNS)
 
 
-def _features(raw: DataFrame, now: datetime) -> DataFrame:
-    staged = staged_videos(raw, now, [*STAGING_COLUMNS, "document_id"])
-    labels = {"trending_reason": trending.trending_reason(), "dt": utc_date("fetched_date")}
-    return with_features(staged, instant(now)).withColumns(labels)
+def _unranked(columns: Sequence[str]) -> list[str]:
+    """The asked-for columns that depend on one video alone, and those that the others are ranked and labelled by."""
+    needed = [name for name in columns if name not in _RANKED_COLUMNS]
+    if len(needed) < len(columns):
+        needed += [*trending.RANKING_INPUTS, *(trending.LABEL_INPUTS if "is_trending" in columns else ())]
+    return list(dict.fromkeys(needed))
 
 
-def _ranked(videos: DataFrame, n_videos: int, columns: Sequence[str]) -> DataFrame:
-    labelled = "is_trending" in columns
-    needed = {*columns, *trending.RANKING_INPUTS, *(trending.LABEL_INPUTS if labelled else ())}
-    ranked = trending.with_percentiles(videos.select(*(name for name in videos.columns if name in needed)), n_videos)
-    return (ranked.withColumn("is_trending", trending.is_trending()) if labelled else ranked).select(*columns)
+def staging_inputs(columns: Sequence[str]) -> list[str]:
+    """The staging columns that :func:`mart_of_staged` needs for these mart columns."""
+    return feature_inputs(_unranked([*columns, "document_id"]))
+
+
+def _ranked(staged: DataFrame, now: datetime, n_videos: int, columns: Sequence[str]) -> DataFrame:
+    ranked = trending.with_percentiles(features_of(staged, instant(now), _unranked(columns)), n_videos)
+    labelled = ranked.withColumn("is_trending", trending.is_trending()) if "is_trending" in columns else ranked
+    return labelled.select(*columns)
+
+
+def _joined_with_ranks(staged: DataFrame, ranks: DataFrame, now: datetime, columns: Sequence[str]) -> DataFrame:
+    videos = features_of(staged, instant(now), _unranked([*columns, "document_id"]))
+    return videos.join(ranks, "document_id").select(*columns)
+
+
+def _is_bulky(rows: DataFrame, n_videos: int, columns: Sequence[str]) -> bool:
+    return "description" in columns and n_videos > rows_per_slice(rows.sparkSession)
+
+
+def mart_of_staged(staged: DataFrame, now: datetime, n_videos: int, columns: Sequence[str]) -> DataFrame:
+    """:func:`mart_rows` with ranks, from the :func:`staging_inputs` of at most ``n_videos`` videos.
+
+    In a large table the texts stay out of the two ranking shuffles, and the ranks are joined back to them. It is then
+    read twice, so it should have been written out.
+    """
+    if not _is_bulky(staged, n_videos, columns):
+        return _ranked(staged, now, n_videos, columns)
+    return _joined_with_ranks(staged, _ranked(staged, now, n_videos, _RANKS), now, columns)
 
 
 def mart_rows(
@@ -53,18 +81,18 @@ def mart_rows(
 
     ``only`` is a condition on the documents, such as a fetch day. It narrows the result, but not the cohorts.
 
-    There is no shuffle unless a column needs a rank. In a large table the texts stay out of the two ranking shuffles,
-    and the ranks are joined back to them.
+    Payloads are parsed once, for the fields behind these columns. There is no shuffle unless a column needs a rank.
     """
-    videos = _features(raw if only is None else raw.where(only), now)
+    staged = staged_videos(raw if only is None else raw.where(only), now, staging_inputs(columns))
     if set(columns).isdisjoint(_RANKED_COLUMNS):
-        return videos.select(*columns)
+        return features_of(staged, instant(now), columns)
     n_videos = count_unless_tiny(videos_only(raw))
-    bulky = "description" in columns and n_videos > rows_per_slice(raw.sparkSession)
-    if only is None and not bulky:
-        return _ranked(videos, n_videos, columns)
-    ranks = _ranked(_features(raw, now), n_videos, ["document_id", *_RANKED_COLUMNS])
-    return videos.join(ranks, "document_id").select(*columns)
+    if only is not None:
+        ranks = _ranked(staged_videos(raw, now, staging_inputs(_RANKS)), now, n_videos, _RANKS)
+        return _joined_with_ranks(staged, ranks, now, columns)
+    if _is_bulky(raw, n_videos, columns):
+        staged = materialize(staged, "staged-videos")
+    return mart_of_staged(staged, now, n_videos, columns)
 
 
 def build_mart(raw: DataFrame, now: datetime, table: Table, label: str = "") -> DataFrame:
@@ -78,6 +106,24 @@ def features_path(lake_root: str) -> str:
     return f"{lake_root}/features"
 
 
+def feature_publication(spark: SparkSession, lake_root: str, label: str | None = None) -> Publication:
+    """A publication of rows from :func:`with_source` into the folders of their days."""
+    return Publication(spark, features_path(lake_root), ["source", "dt"], label)
+
+
+def with_source(mart: DataFrame) -> DataFrame:
+    """Mart rows with the ``source`` that they are published under."""
+    return mart.withColumn("source", F.lit(VIDEO_SOURCE))
+
+
 def publish_days(mart: DataFrame, lake_root: str) -> None:
     """Write mart rows into one Parquet folder per ``dt``. Those days are replaced whole; the others are left alone."""
-    replace_partitions(mart.withColumn("source", F.lit(VIDEO_SOURCE)), features_path(lake_root), ["source", "dt"])
+    publication = feature_publication(mart.sparkSession, lake_root)
+    publication.stage(with_source(mart))
+    publication.publish()
+
+
+def read_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The mart rows in a folder of published or staged days, even if there are none."""
+    layout = mart_rows(no_rows(spark, SCHEMAS["raw_content"]), EPOCH, TABLE_COLUMNS).schema
+    return spark.read.schema(layout).parquet(folder).select(*TABLE_COLUMNS)

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltide.functions.columns import built_once
+from reeltide.functions.columns import Formulas
 from reeltide.functions.text import has_term, or_empty
-from reeltide.functions.times import MICROS_PER_HOUR, micros_between, utc_hour, utc_weekday
+from reeltide.functions.times import MICROS_PER_HOUR, micros_between, utc_date, utc_hour, utc_weekday
 from reeltide.mart.engagement import engagement_tier
 from reeltide.mart.shorts import content_type, length_bucket
+from reeltide.mart.trending import trending_reason
 
 # The wording that each title flag looks for. Pronouns are matched case-sensitively, all else in any case.
 PERSONAL_PRONOUNS = ("you", "your", "we", "our")
@@ -34,46 +38,63 @@ OLDEST_AGE_BUCKET = "7d_plus"
 MIN_AGE_HOURS = 6.0
 
 
-def title_signals(title: Column) -> dict[str, Column]:
-    """The flags of :data:`TITLE_SIGNALS` by name. All are false for a null title."""
-    return {
-        "title_has_numbers": or_empty(title).rlike("[0-9]"),
-        "has_question_mark": or_empty(title).rlike("[?!]"),
-        "has_personal_pronouns": has_term(title, PERSONAL_PRONOUNS, ignore_case=False),
-        **{name: has_term(title, terms) for name, terms in TITLE_WORDING.items()},
-    }
+def _hours_old(published_at: Column, now: Column, at_least: float = 0.0) -> Column:
+    return F.greatest(micros_between(published_at, now) / MICROS_PER_HOUR, F.lit(at_least))
 
 
-def with_velocity(videos: DataFrame, now: Column) -> DataFrame:
-    """Add each video's age at ``now``, its age bucket and its views per hour."""
-    elapsed = micros_between("published_at", now) / MICROS_PER_HOUR
-    capped = F.greatest(elapsed, F.lit(MIN_AGE_HOURS))
+def _age_bucket(published_at: Column, now: Column) -> Column:
+    elapsed = micros_between(published_at, now) / MICROS_PER_HOUR
     buckets = (F.when(elapsed < ceiling, name) for name, ceiling in AGE_CEILINGS.items())
-    return videos.withColumns(
-        {
-            "age_hours": F.greatest(elapsed, F.lit(0.0)),
-            "age_hours_capped": capped,
-            "age_bucket": F.coalesce(*buckets, F.lit(OLDEST_AGE_BUCKET)),
-            "views_per_hour": F.col("view_count") / capped,
-        }
-    )
-
-
-@built_once
-def _other_features() -> dict[str, Column]:
-    subscribers = F.col("channel_subscriber_count")
-    return {
-        "views_per_hour_per_1k_subs": F.when(subscribers > 0, F.col("views_per_hour") / (subscribers / 1000)),
-        "hour_of_day": utc_hour("published_at"),
-        "day_of_week": utc_weekday("published_at"),
-        "content_type": content_type(F.col("is_short")),
-        "content_length_bucket": length_bucket(F.col("duration_seconds")),
-        "engagement_tier": engagement_tier(F.col("engagement_ratio_raw")),
-        "title_len": F.length("title"),
-        **title_signals(F.col("title")),
+    return F.coalesce(*buckets, F.lit(OLDEST_AGE_BUCKET))
+
+
+def _views_per_hour(views: Column, published_at: Column, now: Column) -> Column:
+    return views / _hours_old(published_at, now, MIN_AGE_HOURS)
+
+
+def _per_thousand(amount: Column, subscribers: Column) -> Column:
+    return F.when(subscribers > 0, amount / (subscribers / 1000))
+
+
+_VELOCITY = Formulas(
+    {
+        "age_hours": (_hours_old, "published_at", "now"),
+        "age_hours_capped": (partial(_hours_old, at_least=MIN_AGE_HOURS), "published_at", "now"),
+        "age_bucket": (_age_bucket, "published_at", "now"),
+        "views_per_hour": (_views_per_hour, "view_count", "published_at", "now"),
+    }
+)
+
+_OTHERS = Formulas(
+    {
+        "views_per_hour_per_1k_subs": (_per_thousand, "views_per_hour", "channel_subscriber_count"),
+        "hour_of_day": (utc_hour, "published_at"),
+        "day_of_week": (utc_weekday, "published_at"),
+        "content_type": (content_type, "is_short"),
+        "content_length_bucket": (length_bucket, "duration_seconds"),
+        "engagement_tier": (engagement_tier, "engagement_ratio_raw"),
+        "title_len": (F.length, "title"),
+        "title_has_numbers": (lambda title: or_empty(title).rlike("[0-9]"), "title"),
+        "has_question_mark": (lambda title: or_empty(title).rlike("[?!]"), "title"),
+        "has_personal_pronouns": (partial(has_term, terms=PERSONAL_PRONOUNS, ignore_case=False), "title"),
+        **{name: (partial(has_term, terms=terms), "title") for name, terms in TITLE_WORDING.items()},
+        "trending_reason": (trending_reason, "yt_trending_seen", "is_short", "view_count", "engagement_ratio_raw"),
+        "dt": (utc_date, "fetched_date"),
     }
+)
+
+
+def with_velocity(videos: DataFrame, now: Column) -> DataFrame:
+    """Add each video's age bucket at ``now`` and its views per hour."""
+    return _VELOCITY.add_to(videos.withColumn("now", now), ["age_bucket", "views_per_hour"]).drop("now")
+
+
+def feature_inputs(columns: Iterable[str]) -> list[str]:
+    """The staging columns that it takes to give these features and staging columns."""
+    return [name for name in _VELOCITY.inputs_for(_OTHERS.inputs_for(columns)) if name != "now"]
 
 
-def with_features(staged: DataFrame, now: Column) -> DataFrame:
-    """Add to staged videos every mart feature that does not depend on other videos."""
-    return with_velocity(staged, now).withColumns(_other_features())
+def features_of(staged: DataFrame, now: Column, columns: Sequence[str]) -> DataFrame:
+    """The asked-for columns of staged videos: any that they have, or any feature that depends on no other video."""
+    moving = _VELOCITY.add_to(staged.withColumn("now", now), _OTHERS.inputs_for(columns))
+    return _OTHERS.add_to(moving, columns).select(*columns)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltide.functions.times import instant, periods_to_reach
@@ -12,6 +12,8 @@ from reeltide.mart.features import with_velocity
 from reeltide.mart.staging import staged_videos
 from reeltide.operators.ranking import latest_per_key
 from reeltide.operators.series import Calendar, integers_between
+from reeltide.operators.windows import SlicedWindow, median_of_ranked
+from reeltide.runtime.scratch import materialize
 from reeltide.sources.dataset import videos_only
 
 _COUNTS = ("view_count", "like_count", "comment_count")
@@ -62,3 +64,35 @@ def replay_trending(raw: DataFrame, readings: DataFrame, moments: Calendar) -> D
         *trending.COHORTS,
         trending.is_trending().alias("is_trending"),
     )
+
+
+def backtest_trending(raw: DataFrame, readings: DataFrame, moments: Calendar) -> DataFrame:
+    """How trending and other videos of each age fared in the period after every moment but the last.
+
+    A video's gain is measured only if its views were read both in the period up to the moment and in the one after it.
+    """
+    read_by = moments.start_of(periods_to_reach(instant(moments.start), "fetched_at", moments.unit))
+    with_views = videos_only(readings).where(F.col("view_count").isNotNull())
+    fresh = with_views.select("external_id", read_by, F.lit(True)).toDF("video_id", "as_of", "fresh").distinct()
+    in_time, views = Window.partitionBy("video_id").orderBy("as_of"), F.when(F.col("fresh"), F.col("view_count"))
+    group = ["as_of", "age_bucket", "is_trending"]
+    outcomes = (
+        replay_trending(raw, readings, moments)
+        .join(fresh, ["video_id", "as_of"], "left")
+        .select(
+            *group,
+            "video_id",
+            F.lead("is_trending").over(in_time).alias("trending_next"),
+            (F.lead(views).over(in_time) - views).alias("gain"),
+        )
+        .where(F.col("trending_next").isNotNull())
+    )
+    outcomes = materialize(outcomes, "backtest")
+    ranked = SlicedWindow(outcomes, [*group, F.col("gain").isNull()], ["gain"]).rank(outcomes, "video_id")
+    return ranked.groupBy(*group).agg(
+        F.count("*").alias("n_videos"),
+        F.count_if("trending_next").alias("n_trending_next"),
+        F.count("gain").alias("n_measured"),
+        F.coalesce(F.sum("gain"), F.lit(0)).alias("total_gain"),
+        median_of_ranked("gain").alias("median_gain"),
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reeltide.functions.times import start_of_date, utc_date
 from reeltide.mart.build import MART_COLUMNS, TABLE_COLUMNS, build_mart, features_path, mart_rows, publish_days
 from reeltide.mart.features import TITLE_SIGNALS
-from reeltide.mart.history import replay_trending
+from reeltide.mart.history import backtest_trending, replay_trending
 from reeltide.mart.staging import create_staging_view
 from reeltide.mart.trending import COHORTS, RANKING_INPUTS
 from reeltide.operators.series import Calendar
@@ -64,11 +64,20 @@ def trending_labels(spark: SparkSession, data_dir: str, now: datetime = REPORTIN
     return mart_rows(load(spark, data_dir, "raw_content"), now, ["video_id", "is_trending", "trending_reason"])
 
 
+def _last_thirty_days(now: datetime) -> Calendar:
+    return Calendar(now - timedelta(days=29), now + timedelta(days=1))
+
+
 def trending_history(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:
     """The trending label at ``now`` and on each of the 29 days before, from what was known then."""
-    moments = Calendar(now - timedelta(days=29), now + timedelta(days=1))
     readings = load(spark, data_dir, "raw_metrics_snapshots")
-    return replay_trending(load(spark, data_dir, "raw_content"), readings, moments)
+    return replay_trending(load(spark, data_dir, "raw_content"), readings, _last_thirty_days(now))
+
+
+def trending_backtest(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:
+    """Whether the trending label foretells growth: the next day's gains and labels, for each of 29 past days."""
+    readings = load(spark, data_dir, "raw_metrics_snapshots")
+    return backtest_trending(load(spark, data_dir, "raw_content"), readings, _last_thirty_days(now))
 
 
 def publish_feature_days(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:

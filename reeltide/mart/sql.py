@@ -170,6 +170,22 @@ SELECT as_of, video_id, view_count, age_bucket, views_per_hour,
 FROM (SELECT *, {_RATIO} AS engagement_ratio_raw, {_velocity("as_of")} FROM known)
 """
 
+TRENDING_BACKTEST = f"""
+WITH history AS (
+    SELECT *, EXISTS (
+        FROM raw_metrics_snapshots AS r
+        WHERE source = 'youtube' AND external_id = h.video_id AND r.view_count IS NOT NULL
+          AND fetched_at > h.as_of - to_hours(24) AND fetched_at <= h.as_of) AS fresh
+    FROM ({TRENDING_HISTORY}) AS h
+), outcomes AS (
+    SELECT a.*, b.is_trending AS trending_next, if(a.fresh AND b.fresh, b.view_count - a.view_count, NULL) AS gain
+    FROM history AS a JOIN history AS b ON a.video_id = b.video_id AND b.as_of = a.as_of + to_hours(24)
+)
+SELECT as_of, age_bucket, is_trending, count(*) AS n_videos, count(*) FILTER (trending_next) AS n_trending_next,
+       count(gain) AS n_measured, coalesce(sum(gain), 0)::BIGINT AS total_gain, median(gain) AS median_gain
+FROM outcomes GROUP BY ALL
+"""
+
 PUBLISH_FEATURE_DAYS = f"""
 WITH days AS (
     SELECT external_id AS video_id, {day("fetched_at")} AS dt, dt = max(dt) OVER () AS rebuilt

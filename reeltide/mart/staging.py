@@ -2,32 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
+from functools import partial
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltide.functions.columns import built_once
+from reeltide.functions.columns import Formulas, as_column
 from reeltide.functions.parsing import duration_seconds, integer_text, readable_time, with_json_object
 from reeltide.functions.text import is_english_audio
 from reeltide.functions.times import instant, utc_midnight, whole_days_between
 from reeltide.mart.engagement import engagement_rate, engagement_ratio
 from reeltide.mart.shorts import is_short
-from reeltide.sources.dataset import SNIPPET, STATISTICS, videos_only
+from reeltide.sources.dataset import videos_only
 
 STAGING_VIEW = "staged_videos"
 DESCRIPTION_PREVIEW_LENGTH = 1000
 
-# Counts are declared as text: they arrive as JSON strings or numbers, and are typed one by one afterwards.
-PAYLOAD_FIELDS = f"""
-    snippet {SNIPPET},
-    statistics {STATISTICS},
-    contentDetails struct<duration string>,
-    topicDetails struct<topicCategories array<string>>,
-    _filter_metadata struct<detected_language string, category_name string, detected_topics array<string>>,
-    _channel_metadata struct<subscriberCount string, videoCount string, hiddenSubscriberCount boolean>,
-    _source_flags struct<youtube_trending boolean>"""
+# All other payload fields are declared as text. Counts arrive as JSON strings or numbers, and are typed afterwards.
+_FIELD_TYPES = {
+    "tags": "array<string>",
+    "topicCategories": "array<string>",
+    "detected_topics": "array<string>",
+    "hiddenSubscriberCount": "boolean",
+    "youtube_trending": "boolean",
+}
 
 STAGING_COLUMNS = """
     video_id title description channel_id channel_title published_at category_id default_audio_language
@@ -37,68 +38,85 @@ STAGING_COLUMNS = """
 """.split()
 
 
-def video_documents(raw: DataFrame, fields: str = PAYLOAD_FIELDS) -> DataFrame:
+def video_documents(raw: DataFrame, fields: str) -> DataFrame:
     """``document_id``, ``video_id``, ``fetched_at`` and the declared payload fields of every stored video."""
     parsed = with_json_object(videos_only(raw), "payload", fields)
     named = parsed.withColumnsRenamed({"id": "document_id", "external_id": "video_id"})
     return named.select("document_id", "video_id", "fetched_at", "doc.*")
 
 
+def _count(text: Column) -> Column:
+    return F.coalesce(integer_text(text), F.lit(0))
+
+
 def stored_count(field: str) -> Column:
     """A counter of the payload's ``statistics``; 0 when it is absent or unreadable."""
-    return F.coalesce(integer_text(f"statistics.{field}"), F.lit(0))
+    return _count(F.col(f"statistics.{field}"))
 
 
-def _list(field: str) -> Column:
+def _list(field: Column) -> Column:
     return F.coalesce(field, F.array())
 
 
-@built_once
-def _read_fields() -> dict[str, Column]:
-    return {
-        "title": F.coalesce("snippet.localized.title", "snippet.title"),
-        "description": F.coalesce("snippet.localized.description", "snippet.description", F.lit("")),
-        "channel_id": F.col("snippet.channelId"),
-        "channel_title": F.col("snippet.channelTitle"),
-        "published_at": readable_time("snippet.publishedAt"),
-        "category_id": F.col("snippet.categoryId"),
-        "default_audio_language": F.col("snippet.defaultAudioLanguage"),
-        "tags": _list("snippet.tags"),
-        "view_count": stored_count("viewCount"),
-        "like_count": stored_count("likeCount"),
-        "comment_count": stored_count("commentCount"),
-        "duration_seconds": duration_seconds("contentDetails.duration"),
-        "topic_categories": _list("topicDetails.topicCategories"),
-        "detected_language": F.col("_filter_metadata.detected_language"),
-        "category_name": F.col("_filter_metadata.category_name"),
-        "detected_topics": _list("_filter_metadata.detected_topics"),
-        "channel_subscriber_count": integer_text("_channel_metadata.subscriberCount"),
-        "channel_video_count": integer_text("_channel_metadata.videoCount"),
-        "channel_hidden_subscribers": F.col("_channel_metadata.hiddenSubscriberCount"),
-        "yt_trending_seen": F.coalesce("_source_flags.youtube_trending", F.lit(False)),
+def _preview(*descriptions: Column) -> Column:
+    return F.substring(F.coalesce(*descriptions, F.lit("")), 1, DESCRIPTION_PREVIEW_LENGTH)
+
+
+_READ = Formulas(
+    {
+        "title": (F.coalesce, "snippet.localized.title", "snippet.title"),
+        "description": (_preview, "snippet.localized.description", "snippet.description"),
+        "channel_id": (as_column, "snippet.channelId"),
+        "channel_title": (as_column, "snippet.channelTitle"),
+        "published_at": (readable_time, "snippet.publishedAt"),
+        "category_id": (as_column, "snippet.categoryId"),
+        "default_audio_language": (as_column, "snippet.defaultAudioLanguage"),
+        "tags": (_list, "snippet.tags"),
+        "view_count": (_count, "statistics.viewCount"),
+        "like_count": (_count, "statistics.likeCount"),
+        "comment_count": (_count, "statistics.commentCount"),
+        "duration_seconds": (duration_seconds, "contentDetails.duration"),
+        "topic_categories": (_list, "topicDetails.topicCategories"),
+        "detected_language": (as_column, "_filter_metadata.detected_language"),
+        "category_name": (as_column, "_filter_metadata.category_name"),
+        "detected_topics": (_list, "_filter_metadata.detected_topics"),
+        "channel_subscriber_count": (integer_text, "_channel_metadata.subscriberCount"),
+        "channel_video_count": (integer_text, "_channel_metadata.videoCount"),
+        "channel_hidden_subscribers": (as_column, "_channel_metadata.hiddenSubscriberCount"),
+        "yt_trending_seen": (lambda flag: F.coalesce(flag, F.lit(False)), "_source_flags.youtube_trending"),
     }
+)
+
+_DERIVED = Formulas(
+    {
+        "audio_language_is_english": (partial(is_english_audio, empty_is_english=False), "default_audio_language"),
+        "is_short": (is_short, "title", "tags", "duration_seconds"),
+        "engagement_ratio_raw": (engagement_ratio, "view_count", "like_count", "comment_count"),
+        "engagement_rate": (engagement_rate, "view_count", "like_count", "comment_count"),
+        "fetched_date": (utc_midnight, "fetched_at"),
+        "days_since_published": (whole_days_between, "published_at", "now"),
+    }
+)
 
 
-@built_once
-def _derived_fields() -> dict[str, Column]:
-    counts = (F.col("view_count"), F.col("like_count"), F.col("comment_count"))
-    return {
-        "description": F.substring("description", 1, DESCRIPTION_PREVIEW_LENGTH),
-        "audio_language_is_english": is_english_audio("default_audio_language", empty_is_english=False),
-        "is_short": is_short(F.col("title"), F.col("tags"), F.col("duration_seconds")),
-        "engagement_ratio_raw": engagement_ratio(*counts),
-        "engagement_rate": engagement_rate(*counts),
-        "fetched_date": utc_midnight("fetched_at"),
-    }
+def _declared(paths: Iterable[list[str]]) -> str:
+    """The schema of just the fields at these paths."""
+    fields = []
+    for name, group in groupby(sorted(paths), key=lambda path: path[0]):
+        inner = [path[1:] for path in group if path[1:]]
+        fields.append(f"{name} struct<{_declared(inner)}>" if inner else f"{name} {_FIELD_TYPES.get(name, 'string')}")
+    return ", ".join(fields)
 
 
 def staged_videos(raw: DataFrame, now: datetime, columns: Sequence[str] = STAGING_COLUMNS) -> DataFrame:
     """Flatten the video documents into ``columns``: any of the view's, ``document_id`` or ``fetched_at``.
 
-    A field that cannot be read affects only itself.
+    Only the payload fields behind these columns are parsed. A field that cannot be read affects only itself.
     """
-    age = {"days_since_published": whole_days_between("published_at", instant(now))}
-    return video_documents(raw).withColumns(_read_fields()).withColumns(_derived_fields() | age).select(*columns)
+    read = _DERIVED.inputs_for(columns)
+    fields = _declared(path.split(".") for path in _READ.inputs_for(read) if "." in path)
+    documents = video_documents(raw, fields or "id string").withColumn("now", instant(now))
+    return _DERIVED.add_to(_READ.add_to(documents, read), columns).select(*columns)
 
 
 def create_staging_view(raw: DataFrame, now: datetime, name: str = STAGING_VIEW) -> DataFrame:

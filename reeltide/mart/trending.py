@@ -57,16 +57,15 @@ def is_trending() -> Column:
     return leads & engages & F.when(F.col("is_short"), clears(SHORTS_BAR)).otherwise(clears(REGULAR_BAR))
 
 
-@built_once
-def trending_reason() -> Column:
+def trending_reason(on_chart: Column, is_short: Column, views: Column, engagement: Column) -> Column:
     """What most decides a video's standing: the platform's own chart, a bar that it misses, or else its percentile."""
 
     def missed(kind: str, bar: TrendingBar) -> Column:
-        weak = F.col("engagement_ratio_raw") < bar.low_engagement_below
-        return F.when(weak, f"{kind}_low_engagement").when(F.col("view_count") < bar.min_views, f"{kind}_low_views")
+        weak = engagement < bar.low_engagement_below
+        return F.when(weak, f"{kind}_low_engagement").when(views < bar.min_views, f"{kind}_low_views")
 
     return F.coalesce(
-        F.when(F.col("yt_trending_seen"), "yt_most_popular"),
-        F.when(F.col("is_short"), missed("shorts", SHORTS_BAR)).otherwise(missed("regular", REGULAR_BAR)),
+        F.when(on_chart, "yt_most_popular"),
+        F.when(is_short, missed("shorts", SHORTS_BAR)).otherwise(missed("regular", REGULAR_BAR)),
         F.lit("velocity_percentile"),
     )

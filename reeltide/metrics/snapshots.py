@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reeltide.functions.columns import all_of
 from reeltide.functions.parsing import integer_text
 from reeltide.functions.times import instant, stamp
+from reeltide.runtime.scratch import working_tables
 from reeltide.sources.dataset import VIDEO_SOURCE, videos_only
 from reeltide.sources.table import Table, with_unused_ids
 from reeltide.sources.videos import latest_records
@@ -42,7 +43,9 @@ def current_readings(raw: DataFrame, records: DataFrame, now: datetime) -> DataF
 
 def take_snapshot(snapshots: Table, raw: DataFrame, records: DataFrame, now: datetime) -> DataFrame:
     """Append the readings of ``now`` as one batch and return it. Repeating this for the same time adds nothing."""
-    readings = with_unused_ids(current_readings(raw, records, now), snapshots.read())
-    batch = snapshots.append(readings, label=f"snapshot-{stamp(now)}")
+    stored = snapshots.read()
+    with working_tables(raw.sparkSession, "snapshot") as keep:
+        readings = with_unused_ids(keep(current_readings(raw, records, now), "readings"), stored)
+        batch = snapshots.append(readings.select(*stored.columns), label=f"snapshot-{stamp(now)}")
     log.info("the snapshot of %s holds %d readings", now, batch.count())
     return batch

@@ -17,7 +17,7 @@ _MAX_SALTS = 10_000
 _SAMPLES_PER_SLICE = 40
 
 # A key filter has at most so many 64-bit words, which bounds what is broadcast. With more keys it would sift nothing.
-_FILTER_WORDS = 1 << 21
+_FILTER_WORDS = 1 << 20
 _MAX_FILTERED_KEYS = 32 * _FILTER_WORDS
 
 

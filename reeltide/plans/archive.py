@@ -5,14 +5,18 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltide.functions.parsing import with_json_object
 from reeltide.functions.text import is_english_audio
+from reeltide.operators.joins import sifted_join
 from reeltide.runtime.scratch import materialize
 from reeltide.sources.dataset import VIDEO_SOURCE
-from reeltide.sources.table import Table
+from reeltide.sources.lake import objects_in_folder
+from reeltide.sources.landing import archive_root, land_documents
+from reeltide.sources.moves import Journal
+from reeltide.sources.table import PartitionedTable
 
 log = logging.getLogger(__name__)
 
@@ -46,25 +50,80 @@ def archive_decisions(objects: DataFrame, prefix: str = RAW_VIDEO_PREFIX, scan_l
     )
 
 
+def _is_archived() -> Column:
+    return F.col("outcome") == "archived"
+
+
+def _decide(objects: DataFrame, prefix: str, scan_limit: int | None) -> ArchiveReport:
+    decisions = materialize(archive_decisions(objects, prefix, scan_limit), "archive-decisions")
+    scanned, non_english = decisions.agg(F.count("*"), F.count_if(_is_archived())).first()
+    examples = decisions.where(_is_archived()).select("object_key", "audio_language").orderBy("object_key")
+    log.info("%d of %d scanned objects are not English", non_english, scanned)
+    return ArchiveReport(scanned, non_english, list(map(tuple, examples.take(N_EXAMPLES))), decisions)
+
+
 def archive_non_english(
-    lake: Table, prefix: str = RAW_VIDEO_PREFIX, dry_run: bool = False, scan_limit: int | None = None
+    lake: PartitionedTable, prefix: str = RAW_VIDEO_PREFIX, dry_run: bool = False, scan_limit: int | None = None
 ) -> ArchiveReport:
     """Re-key the non-English objects under ``archive/``, replacing any copy that an earlier clean-up left there.
 
-    All moves take effect together in one new version of the lake table, so a stop can neither lose nor double an
+    Only the days that hold such an object are rewritten, all in one step, so a stop can neither lose nor double an
     object. A dry run only reports.
     """
     objects = lake.read()
-    decisions = materialize(archive_decisions(objects, prefix, scan_limit), "archive-decisions")
-    archived = F.col("outcome") == "archived"
-    moves = decisions.where(archived)
-    scanned, non_english = decisions.agg(F.count("*"), F.count_if(archived)).first()
-    examples = moves.select("object_key", "audio_language").orderBy("object_key").take(N_EXAMPLES)
-
-    if non_english and not dry_run:
+    report = _decide(objects, prefix, scan_limit)
+    if report.non_english and not dry_run:
+        moves = report.decisions.where(_is_archived())
         displaced = moves.select("final_key", F.lit(None), F.lit(True))
         changes = moves.select("object_key", "final_key", F.lit(False).alias("displaced")).union(displaced)
-        remaining = objects.join(changes, "object_key", "left").where(~F.col("displaced").eqNullSafe(True))
-        lake.replace(remaining.withColumn("object_key", F.coalesce("final_key", "object_key")).select(*objects.columns))
-    log.info("%d of %d scanned objects %s archived", non_english, scanned, "would be" if dry_run else "were")
-    return ArchiveReport(scanned, non_english, [tuple(example) for example in examples], decisions)
+        days = lake.partitions_of(sifted_join(objects.drop("body"), changes, ["object_key"], "left_semi"))
+        changed = sifted_join(lake.read_partitions(days), changes, ["object_key"], "left")
+        remaining = changed.where(~F.col("displaced").eqNullSafe(True))
+        rekeyed = remaining.withColumn("object_key", F.coalesce("final_key", "object_key"))
+        lake.rewrite(days, rekeyed.select(*objects.columns))
+    return report
+
+
+def _split_landed_files(objects: DataFrame, leaving: DataFrame, folder: str, journal: Journal) -> DataFrame:
+    """Prepare the two halves of each file that shares ``leaving`` documents, and return the moves that swap them in."""
+    spark, staged = objects.sparkSession, f"{folder}/{journal.staging}"
+    files = leaving.select("file").dropna().distinct()
+    records = objects.select(
+        "object_key", "record.*", F.col("last_modified").alias("fetched_at"), F.col("body").alias("payload")
+    )
+    days = leaving.agg(F.collect_set("dt")).first()[0]
+    affected = records.where(F.col("dt").isin(days)).join(files, "file", "left_semi")
+    for how, root in (("left_anti", staged), ("left_semi", archive_root(staged))):
+        land_documents(sifted_join(affected, leaving.select("object_key"), ["object_key"], how), root)
+
+    written = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(staged)
+    key = F.substring_index("path", f"/{journal.staging}/", -1)
+    arrivals = written.select(F.concat(F.lit(f"{journal.staging}/"), key), key, F.lit(False))
+    return arrivals.union(files.select("file", F.concat(F.lit(f"{journal.history}/"), "file"), F.lit(True)))
+
+
+def archive_folder(
+    spark: SparkSession,
+    folder: str,
+    prefix: str = RAW_VIDEO_PREFIX,
+    dry_run: bool = False,
+    scan_limit: int | None = None,
+) -> ArchiveReport:
+    """:func:`archive_non_english` for a lake that is a folder of files.
+
+    A file of one document is moved. A file of many is replaced by one in each area, and is itself set aside under
+    ``raw_history/``. A run first completes any earlier one that was stopped, so no document is lost or doubled.
+    """
+    if not dry_run:
+        Journal.finish_all(spark, folder)
+    objects = objects_in_folder(spark, folder)
+    report = _decide(objects, prefix, scan_limit)
+    if report.non_english and not dry_run:
+        journal, moves = Journal(spark, folder), report.decisions.where(_is_archived())
+        located = sifted_join(objects.select("object_key", "record.file", "record.dt"), moves, ["object_key"])
+        leaving = materialize(located, "archive-moves")
+        whole_files = leaving.where(F.col("file").isNull()).select("object_key", "final_key", F.lit(False))
+        swaps = _split_landed_files(objects, leaving, folder, journal)
+        journal.record(whole_files.union(swaps).toDF("origin", "target", "waits"))
+        journal.finish()
+    return report

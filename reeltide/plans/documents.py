@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reeltide.functions.text import is_filled
 from reeltide.functions.times import instant
-from reeltide.operators.joins import lookup_join
+from reeltide.operators.joins import lookup_join, sift
 from reeltide.operators.ranking import earliest_per_key
 from reeltide.runtime.scratch import materialize
 from reeltide.sources.dataset import videos_only
@@ -27,6 +27,16 @@ def first_copies(landed: DataFrame) -> DataFrame:
     return earliest_per_key(landed.dropna(subset="external_id"), DOCUMENT_KEY, ["last_modified", "object_key"])
 
 
+def as_documents(chosen: DataFrame, objects: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``chosen`` copies, a written table, as documents with their objects' bodies and ids after the ``stored``."""
+    bodies = sift(objects.select("object_key", F.col("body").alias("payload")), chosen, ["object_key"])[0]
+    new = bodies.join(with_unused_ids(chosen, stored), "object_key")
+    if "record" in objects.columns:
+        # Unlike whole objects, two landed records of one file can have the same key.
+        new = new.dropDuplicates(["object_key"])
+    return new.select("id", "source", "external_id", F.col("last_modified").alias("fetched_at"), "payload")
+
+
 def insert_landed(documents: Table, objects: DataFrame, tally: Observation | None = None) -> int:
     """Add the lake's documents that the table lacks, and return how many. A stored row is never changed.
 
@@ -36,9 +46,7 @@ def insert_landed(documents: Table, objects: DataFrame, tally: Observation | Non
     stored = documents.read()
     landed = landed_documents(objects, tally).select(*DOCUMENT_KEY, "object_key", "last_modified")
     chosen = materialize(first_copies(landed).join(stored, DOCUMENT_KEY, "left_anti"), "chosen-objects")
-    bodies = objects.select("object_key", F.col("body").alias("payload"))
-    new = bodies.join(chosen, "object_key").withColumnRenamed("last_modified", "fetched_at")
-    n_inserted = documents.append(with_unused_ids(new, stored)).count()
+    n_inserted = documents.append(as_documents(chosen, objects, stored)).count()
     log.info("inserted %d landed documents", n_inserted)
     return n_inserted
 

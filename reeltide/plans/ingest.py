@@ -5,26 +5,40 @@ from __future__ import annotations
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltide.channels.lookups import channel_metadata, channel_stats, with_channel_stats
+from reeltide.channels.watchlist import normalise_handle
+from reeltide.functions.parsing import readable_time
+from reeltide.functions.times import instant
 from reeltide.gates.language import Detector, detect_by_stop_words
 from reeltide.gates.rules import GateRules
 from reeltide.gates.verdicts import with_verdicts
-from reeltide.operators.ranking import earliest_per_key, latest_per_key, top_per_group
+from reeltide.operators.joins import lookup_join, sifted_join
+from reeltide.operators.ranking import earliest_per_key, top_per_group
 from reeltide.plans.documents import DOCUMENT_KEY
 from reeltide.runtime.scratch import materialize
+from reeltide.runtime.sizing import across_cores
 from reeltide.sources.dataset import VIDEO_SOURCE, load, videos_only
 from reeltide.sources.landing import land_missing_documents, landed_copies
-from reeltide.sources.pages import DEFAULT_PAGE_LIMIT, PROGRAMS, first_sightings, listed_videos
+from reeltide.sources.pages import (
+    DEFAULT_PAGE_LIMIT,
+    LISTING,
+    PROGRAMS,
+    first_sightings,
+    listed_videos,
+    listing_queries,
+)
 from reeltide.sources.table import Table, with_unused_ids
 
 SAMPLE_KEYS_PER_RUN = 5
+DEFAULT_REGIONS = ("US", "IN", "AU")
 
-_STORED_COLUMNS = ("fetched_at", "statistics", "content_details", "topic_details")
+_RECORD_KEY = ["video_id", "run_id"]
 _GATE_COLUMNS = ("detected_language", "category_name", "detected_topics", "audio_language_ok")
 
 
@@ -40,12 +54,41 @@ class ApiResponses(NamedTuple):
         """The responses in a data folder."""
         return cls(*(load(spark, data_dir, name) for name in ("api_pages", "video_resources", "channel_resources")))
 
+    def of_runs(self, condition: Column) -> ApiResponses:
+        """Only the pages and records whose ``run_id`` meets a condition, which reaches the scans."""
+        return self._replace(pages=self.pages.where(condition), videos=self.videos.where(condition))
+
+    def run_sizes(self) -> DataFrame:
+        """How many pages and records each run has landed so far. Only the ``run_id`` columns are read."""
+        return self.pages.select("run_id").union(self.videos.select("run_id")).groupBy("run_id").count()
+
+
+class ListingPlan(NamedTuple):
+    """The listings that a user asks for: search terms, the channels of a watchlist, and regions' trending charts."""
+
+    search_terms: Sequence[str]
+    watchlist: DataFrame
+    regions: Sequence[str] = DEFAULT_REGIONS
+
+    def listings(self, pages: DataFrame) -> DataFrame:
+        """The landed listings that are planned. Terms must match exactly; handles and regions in any case."""
+        program, text = F.col("program"), F.col("query_text")
+        watched = self.watchlist.select(normalise_handle("channel_handle"), F.lit(True)).toDF("handle", "watched")
+        handles = listing_queries(pages).withColumn("handle", normalise_handle(text))
+        planned = (
+            F.when(program == "keywords", text.isin(*self.search_terms))
+            .when(program == "competitors", F.col("watched"))
+            .when(program == "trending", F.upper(text).isin(*map(str.upper, self.regions)))
+        )
+        return lookup_join(handles, watched.distinct(), ["handle"], "left", "run_id").where(planned).select(*LISTING)
+
 
 @dataclass(frozen=True)
 class IngestSettings:
     """Which listings to read, how far, and how to gate what they list.
 
-    ``query_texts`` narrows the listings to those search terms, channel handles and regions; by default all are read.
+    By default all listings are read. ``query_texts`` narrows them to exactly those texts, and ``plan`` to what it asks
+    for. With ``published_after``, a search finds only the videos that are known to be published from then on.
     """
 
     rules: GateRules
@@ -53,22 +96,33 @@ class IngestSettings:
     page_limit: int = DEFAULT_PAGE_LIMIT
     query_texts: Sequence[str] = ()
     detector: Detector = detect_by_stop_words
+    plan: ListingPlan | None = None
+    published_after: datetime | None = None
 
 
-def judged_candidates(
-    responses: ApiResponses, settings: IngestSettings, carried: Sequence[str] = _STORED_COLUMNS
-) -> DataFrame:
-    """Each run's listed videos that it also fetched a record of.
+def _listed(responses: ApiResponses, settings: IngestSettings) -> DataFrame:
+    wanted = F.col("query_text").isin(*settings.query_texts) if settings.query_texts else F.lit(True)
+    listed = listed_videos(responses.pages.where(wanted), settings.page_limit, settings.programs)
+    if settings.plan is not None:
+        listed = listed.join(settings.plan.listings(responses.pages), list(LISTING), "left_semi")
+    if settings.published_after is not None:
+        recent = F.max_by(readable_time("snippet.publishedAt"), "fetch_id") >= instant(settings.published_after)
+        too_old = responses.videos.groupBy(*_RECORD_KEY).agg(recent.alias("recent")).where("recent IS NOT TRUE")
+        listed = listed.join(too_old.withColumn("program", F.lit("keywords")), [*_RECORD_KEY, "program"], "left_anti")
+    return listed
 
-    If the gates accept a record, ``passed`` holds its snippet, their findings and its ``carried`` columns.
+
+def judged_candidates(responses: ApiResponses, settings: IngestSettings) -> DataFrame:
+    """Each run's listed videos that it also fetched a record of, with that ``fetch_id`` and whether it ``is_relevant``.
+
+    Records are gated as they are scanned, so no text is shuffled.
     """
-    key = ["video_id", "run_id"]
-    wanted = F.col("query_text").isin(*settings.query_texts) if settings.query_texts else F.lit(True)
-    candidates = first_sightings(listed_videos(responses.pages.where(wanted), settings.page_limit, settings.programs))
-    records = latest_per_key(responses.videos.select(*key, "fetch_id", "snippet", *carried), key, ["fetch_id"])
-    judged = with_verdicts(candidates.join(records, key), settings.rules, settings.detector)
-    passed = F.when(F.col("is_relevant"), F.struct("snippet", *carried, *_GATE_COLUMNS))
-    return judged.select(*key, "program", "query_rank", "trending_seen", passed.alias("passed"))
+    verdicts = with_verdicts(across_cores(responses.videos), settings.rules, settings.detector)
+    records = verdicts.groupBy(*_RECORD_KEY).agg(
+        F.max("fetch_id").alias("fetch_id"), F.max_by("is_relevant", "fetch_id").alias("is_relevant")
+    )
+    judged = first_sightings(_listed(responses, settings)).join(records, _RECORD_KEY)
+    return judged.select(*_RECORD_KEY, "program", "query_rank", "trending_seen", "fetch_id", "is_relevant")
 
 
 def _payload() -> Column:
@@ -90,20 +144,27 @@ def _payload() -> Column:
     return F.to_json(document, {"timeZone": "UTC", "ignoreNullFields": "true"})
 
 
-def new_documents(judged: DataFrame, responses: ApiResponses, stored: DataFrame) -> DataFrame:
-    """The documents to insert: every passing video that is not stored yet, from the first run in which it passed."""
-    first_passes = earliest_per_key(judged.where(F.col("passed").isNotNull()), ["video_id"], ["run_id"])
+def first_unstored_passes(judged: DataFrame, stored: DataFrame) -> DataFrame:
+    """Every passing video that is not stored yet, as a candidate of the first run in which it passed."""
+    first_passes = earliest_per_key(judged.where("is_relevant").drop("is_relevant"), ["video_id"], ["run_id"])
     stored_ids = videos_only(stored).select(F.col("external_id").alias("video_id"))
-    unseen = first_passes.join(stored_ids, "video_id", "left_anti").select(
-        "*", "passed.*", F.col("passed.snippet.channelId").alias("channel_id")
-    )
+    return first_passes.join(stored_ids, "video_id", "left_anti")
+
+
+def new_documents(chosen: DataFrame, responses: ApiResponses, settings: IngestSettings) -> DataFrame:
+    """The documents of the ``chosen`` candidates. Only their records are fetched, and gated again for their notes."""
+    records = sifted_join(responses.videos.drop(*_RECORD_KEY), chosen, ["fetch_id"])
+    gated = with_verdicts(records, settings.rules, settings.detector)
+    unseen = gated.withColumn("channel_id", F.col("snippet.channelId"))
     return with_channel_stats(unseen, channel_stats(responses.channels), "video_id", responses.videos).select(
         F.lit(VIDEO_SOURCE).alias("source"),
         F.col("video_id").alias("external_id"),
         "run_id",
         "program",
+        "query_rank",
         "trending_seen",
         "fetched_at",
+        readable_time("snippet.publishedAt").alias("published_at"),
         "snippet.title",
         "detected_language",
         "category_name",
@@ -118,7 +179,7 @@ def _run_report(pages: DataFrame, judged: DataFrame, new: DataFrame, lake_root:
     sizes = [
         F.count("*").alias("total_fetched"),
         *(F.count_if(F.col("program") == program).alias(f"from_{program}") for program in PROGRAMS),
-        F.count("passed.fetched_at").alias("total_after_filters"),
+        F.count_if("is_relevant").alias("total_after_filters"),
     ]
     funnel = judged.groupBy("run_id").agg(*sizes)
     inserted = new.groupBy("run_id").agg(F.count("*").alias("total_inserted"))
@@ -156,10 +217,11 @@ def ingest(
     judged = judged_candidates(responses, settings)
     if runs is not None:
         judged = materialize(judged, "judged-candidates")
-    new = materialize(new_documents(judged, responses, stored), "new-documents")
+    chosen = materialize(first_unstored_passes(judged, stored), "chosen-candidates")
+    new = materialize(new_documents(chosen, responses, settings), "new-documents")
     land_missing_documents(new, lake_root)
     if runs is not None:
         report = _run_report(responses.pages, judged, new, lake_root, time.monotonic() - started)
         runs.append(report.join(runs.read(), "run_id", "left_anti") if runs.exists() else report)
-    documents.append(with_unused_ids(new, stored), label)
+    documents.append(with_unused_ids(new, stored).select(*stored.columns), label)
     return new.drop("source", "payload").withColumnRenamed("external_id", "video_id")

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltide.functions.parsing import integer_text, with_json_object
-from reeltide.gates.rules import load_rules
+from reeltide.gates.rule_files import with_categories_file, with_topics_file, write_rule_files
+from reeltide.gates.rules import GateRules, load_rules
 from reeltide.plans.archive import archive_non_english
 from reeltide.plans.backfill import backfill_channels
 from reeltide.plans.documents import insert_landed, not_recently_stored
-from reeltide.plans.ingest import ApiResponses, IngestSettings, ingest
+from reeltide.plans.ingest import ApiResponses, IngestSettings, ListingPlan, ingest
+from reeltide.plans.lifecycle import lake_contents, land_archive_and_restore
 from reeltide.plans.refresh import refresh
 from reeltide.plans.warehouse import Warehouse
+from reeltide.sources.csv_files import read_watchlist, write_csv
 from reeltide.sources.dataset import REPORTING_TIME, load
+from reeltide.sources.pages import LISTING, listing_queries
+from reeltide.sources.table import PartitionedTable, by_day
 
 _TITLE_FIELD = "snippet struct<title string>"
 _CHANNEL_FIELDS = """
@@ -36,7 +41,37 @@ def _flag_members(rows: DataFrame, members: DataFrame, flag: str) -> DataFrame:
 def ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole ingest into the document table and the lake, and return the videos that it inserted."""
     warehouse = Warehouse(spark, data_dir)
-    return ingest(*_ingest_inputs(spark, data_dir), warehouse.documents, warehouse.lake_root)
+    inserted = ingest(*_ingest_inputs(spark, data_dir), warehouse.documents, warehouse.lake_root)
+    return inserted.drop("query_rank", "published_at")
+
+
+def ingest_from_config_files(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:
+    """Export the configuration as the YAML and CSV files that people edit, and run the ingest that those files plan.
+
+    It reads the searches for the niche topics, going back thirty days, the watched channels and three regions' charts.
+    """
+    warehouse, responses = Warehouse(spark, data_dir), ApiResponses.load(spark, data_dir)
+    topics, categories, channels = (f"{warehouse.root}/{name}" for name in ("topics.yml", "categories.yml", "channels"))
+    configured = load_rules(spark, data_dir)
+    write_rule_files(configured, spark, topics, categories)
+    write_csv(warehouse.input("channel_watchlist"), channels)
+
+    keywords = GateRules(topics=configured.topics)
+    rules = with_categories_file(with_topics_file(keywords, spark, topics), spark, categories)
+    plan = ListingPlan(rules.niche_topics, read_watchlist(spark, channels))
+    settings = IngestSettings(rules, plan=plan, published_after=now - timedelta(days=30))
+    inserted = ingest(responses, settings, warehouse.documents, warehouse.lake_root, warehouse.runs)
+    return inserted.join(listing_queries(responses.pages), list(LISTING)).select(
+        "video_id",
+        "run_id",
+        "program",
+        "query_text",
+        "trending_seen",
+        "published_at",
+        "category_name",
+        "detected_topics",
+        "subscriber_count",
+    )
 
 
 def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +119,19 @@ def archive_non_english_audio(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive_non_english(Warehouse(spark, data_dir).lake_objects).decisions
 
 
+def lake_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land, ingest and archive in one lake, rebuild the document table from it, and tell each document's fate."""
+    warehouse, key = Warehouse(spark, data_dir), ["source", "external_id"]
+    empty = warehouse.input("raw_content").limit(0)
+    rebuilt = PartitionedTable(spark, f"{warehouse.root}/rebuilt_content", empty, by_day("fetched_at"))
+    land_archive_and_restore(warehouse, *_ingest_inputs(spark, data_dir), rebuilt)
+    fields = "snippet struct<title string, defaultAudioLanguage string>"
+    landed = with_json_object(lake_contents(spark, warehouse.lake_root), "payload", fields)
+    language = F.col("doc.snippet.defaultAudioLanguage").alias("audio_language")
+    flagged = _flag_members(landed, rebuilt.read().select(*key), "restored")
+    return flagged.select(*key, "dt", "fetched_at", "area", "restored", "doc.snippet.title", language)
+
+
 def daily_refresh(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:
     """Run the daily chain, and return the standing of every video in the new mart with the new ones marked."""
     done = refresh(Warehouse(spark, data_dir), *_ingest_inputs(spark, data_dir), now)

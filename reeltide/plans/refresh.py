@@ -10,11 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltide.functions.times import instant, stamp
-from reeltide.mart.build import build_mart, publish_days
+from reeltide.mart import build
+from reeltide.mart.staging import staged_videos
 from reeltide.plans.backfill import backfill_channels
 from reeltide.plans.ingest import ApiResponses, IngestSettings, ingest
 from reeltide.plans.warehouse import Warehouse
 from reeltide.quality.declared import run_declared_checks
+from reeltide.runtime.scratch import materialize, working_tables
+from reeltide.runtime.sizing import count_unless_tiny
+from reeltide.sources.partitions import Publication
 
 log = logging.getLogger(__name__)
 
@@ -27,32 +31,55 @@ class Refresh(NamedTuple):
     outcomes: DataFrame
 
 
-def check_mart(warehouse: Warehouse, now: datetime, label: str = "") -> DataFrame:
+def check_mart(
+    warehouse: Warehouse, mart: DataFrame, now: datetime, label: str = "", staged: DataFrame | None = None
+) -> DataFrame:
     """Run the declared checks, add their outcomes to the warehouse's record of them and return those."""
-    finished = warehouse.check_outcomes.batch(label)
-    if finished is not None:
-        return finished
-    outcomes = run_declared_checks(warehouse.documents.read(), warehouse.mart.read(), now)
+    outcomes = run_declared_checks(warehouse.documents.read(), mart, now, staged)
     return warehouse.check_outcomes.append(outcomes.withColumn("checked_at", instant(now)), label)
 
 
+def ingest_new_runs(warehouse: Warehouse, responses: ApiResponses, settings: IngestSettings, label: str) -> None:
+    """Ingest and report the runs from the first on that is new, or that has landed more since it was ingested."""
+    sizes = changed = materialize(responses.run_sizes(), "run-sizes")
+    if warehouse.ingested_runs.exists():
+        changed = sizes.subtract(warehouse.ingested_runs.read())
+    pending = responses.of_runs(F.col("run_id") >= F.lit(changed.agg(F.min("run_id")).first()[0]))
+    ingest(pending, settings, warehouse.documents, warehouse.lake_root, warehouse.runs, label)
+    warehouse.ingested_runs.replace(sizes)
+
+
+def build_and_check(warehouse: Warehouse, publication: Publication, now: datetime, label: str) -> None:
+    """Write the mart, ready to be published, and check it. The payloads are parsed once for both."""
+    raw, staged = warehouse.documents.read(), None
+    with working_tables(warehouse.spark, "refresh") as keep:
+        if publication.staged_folder() is None:
+            staged = keep(staged_videos(raw, now, build.staging_inputs(build.TABLE_COLUMNS)), "staged-videos")
+            mart = build.mart_of_staged(staged, now, count_unless_tiny(raw), build.TABLE_COLUMNS)
+            publication.stage(build.with_source(mart))
+        check_mart(warehouse, build.read_days(warehouse.spark, publication.staged_folder()), now, label, staged)
+
+
 def refresh(warehouse: Warehouse, responses: ApiResponses, settings: IngestSettings, now: datetime) -> Refresh:
     """Run all stages for the moment ``now``. Failed checks are recorded, and neither remove rows nor stop the chain.
 
+    The mart is written once, by source and day, and published by moving those folders into the lake's features.
+
     Each stage ends with a write labelled after ``now``. Started again with the same moment, the chain skips the
     stages whose write is there and gives the same result.
     """
     label, documents = stamp(now), warehouse.documents
     ingested, backfilled = f"ingest-{label}", f"backfill-{label}"
+    publication = build.feature_publication(warehouse.spark, warehouse.lake_root, label)
     if documents.batch(ingested) is None:
-        ingest(responses, settings, documents, warehouse.lake_root, label=ingested)
-    if documents.batch(backfilled) is None and warehouse.mart.batch(label) is None:
+        ingest_new_runs(warehouse, responses, settings, ingested)
+    if documents.batch(backfilled) is None and publication.staged_folder() is None:
         backfill_channels(documents, responses.channels, label=backfilled)
-    mart = build_mart(documents.read(), now, warehouse.mart, label)
-    outcomes = check_mart(warehouse, now, label)
-    if warehouse.publications.batch(label) is None:
-        publish_days(mart, warehouse.lake_root)
-        days = mart.groupBy("dt").agg(F.count("*").alias("n_videos"))
-        warehouse.publications.append(days.withColumn("built_for", instant(now)), label)
+    if warehouse.check_outcomes.batch(label) is None:
+        build_and_check(warehouse, publication, now, label)
+    publication.publish()
+    mart = build.read_days(warehouse.spark, build.features_path(warehouse.lake_root))
+    days = mart.groupBy("dt").agg(F.count("*").alias("n_videos"))
+    warehouse.publications.append(days.withColumn("built_for", instant(now)), label)
     log.info("refreshed %s for %s", warehouse.root, now)
-    return Refresh(documents.batch(ingested), mart, outcomes)
+    return Refresh(documents.batch(ingested), mart, warehouse.check_outcomes.batch(label))

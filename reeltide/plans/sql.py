@@ -1,25 +1,47 @@
 """What the queries of this package return, stated independently in DuckDB SQL. The tests compare the two."""
 
-from reeltide.channels.sql import ATTACH_CHANNEL_STATS, LATEST_CHANNEL_LOOKUPS
-from reeltide.functions.sql import document, integer
+from reeltide.channels.sql import ATTACH_CHANNEL_STATS, LATEST_CHANNEL_LOOKUPS, handle
+from reeltide.functions.sql import day, document, integer, time
 from reeltide.gates.sql import GATE_VIDEOS
 from reeltide.mart.sql import mart
-from reeltide.sources.sql import DEDUPE_PROGRAM_CANDIDATES, READ_LANDED_JSON
-
-FETCHED_CANDIDATES = f"""
-SELECT c.video_id, c.run_id, program, query_rank, trending_seen, fetch_id, fetched_at, snippet, statistics,
-       content_details, detected_language, category_name, detected_topics, is_relevant
-FROM ({DEDUPE_PROGRAM_CANDIDATES}) AS c
-JOIN video_resources USING (run_id, video_id)
-JOIN ({GATE_VIDEOS}) USING (fetch_id)
-QUALIFY fetch_id = max(fetch_id) OVER (PARTITION BY c.run_id, c.video_id)
-"""
+from reeltide.sources.sql import FLATTEN_API_PAGES, LISTING_QUERIES, READ_LANDED_JSON, candidates
+
+
+def _fetched(listed: str) -> str:
+    return f"""
+    SELECT c.video_id, c.run_id, program, query_rank, trending_seen, fetch_id, fetched_at, snippet, statistics,
+           content_details, detected_language, category_name, detected_topics, is_relevant
+    FROM ({candidates(listed)}) AS c
+    JOIN video_resources USING (run_id, video_id)
+    JOIN ({GATE_VIDEOS}) USING (fetch_id)
+    QUALIFY fetch_id = max(fetch_id) OVER (PARTITION BY c.run_id, c.video_id)
+    """
+
+
+def _inserted(listed: str) -> str:
+    return f"""
+    SELECT f.*, subscriber_count
+    FROM ({_fetched(listed)}) AS f JOIN ({ATTACH_CHANNEL_STATS}) USING (fetch_id)
+    WHERE is_relevant AND f.video_id NOT IN (SELECT external_id FROM raw_content WHERE source = 'youtube')
+    QUALIFY run_id = min(run_id) OVER (PARTITION BY f.video_id)
+    """
+
+
+FETCHED_CANDIDATES = _fetched(FLATTEN_API_PAGES)
 
-_INSERTED_VIDEOS = f"""
-SELECT f.*, subscriber_count
-FROM ({FETCHED_CANDIDATES}) AS f JOIN ({ATTACH_CHANNEL_STATS}) USING (fetch_id)
-WHERE is_relevant AND f.video_id NOT IN (SELECT external_id FROM raw_content WHERE source = 'youtube')
-QUALIFY run_id = min(run_id) OVER (PARTITION BY f.video_id)
+_INSERTED_VIDEOS = _inserted(FLATTEN_API_PAGES)
+
+_PLANNED_LISTED_VIDEOS = f"""
+SELECT listed.*
+FROM ({FLATTEN_API_PAGES}) AS listed
+JOIN ({LISTING_QUERIES}) USING (run_id, program, query_rank)
+JOIN (SELECT run_id, video_id, last(snippet.publishedAt ORDER BY fetch_id) AS sent FROM video_resources GROUP BY ALL)
+    USING (run_id, video_id)
+WHERE CASE program
+    WHEN 'keywords' THEN query_text IN (SELECT entry FROM gate_lists WHERE list_name = 'niche_topics')
+                         AND {time("sent")} >= TIMESTAMPTZ '2024-01-01 00:00:00+00'
+    WHEN 'competitors' THEN ({handle("query_text")}) IN (SELECT {handle("channel_handle")} FROM channel_watchlist)
+    WHEN 'trending' THEN upper(query_text) IN ('US', 'IN', 'AU') END
 """
 
 _DOCUMENTS_WITH_LOOKUP = f"""
@@ -38,6 +60,24 @@ SELECT video_id, run_id, program, trending_seen, fetched_at, snippet.title AS ti
 FROM ({_INSERTED_VIDEOS})
 """
 
+INGEST_FROM_CONFIG_FILES = f"""
+SELECT video_id, run_id, program, query_text, trending_seen, {time("snippet.publishedAt")} AS published_at,
+       category_name, detected_topics, subscriber_count
+FROM ({_inserted(_PLANNED_LISTED_VIDEOS)}) JOIN ({LISTING_QUERIES}) USING (run_id, program, query_rank)
+"""
+
+LAKE_LIFECYCLE = f"""
+SELECT source, external_id, {day("fetched_at")} AS dt, fetched_at,
+       if(source = 'youtube' AND NOT regexp_matches(lower(audio_language), '^(en|zxx$|$)'), 'archive', 'raw') AS area,
+       readable AND area = 'raw' AS restored, title, audio_language
+FROM (
+    SELECT source, external_id, fetched_at, doc IS NOT NULL AS readable, doc ->> '$.snippet.title' AS title,
+           doc ->> '$.snippet.defaultAudioLanguage' AS audio_language
+    FROM (SELECT *, {document("payload")} AS doc FROM raw_content)
+    UNION ALL
+    SELECT 'youtube', video_id, fetched_at, true, snippet.title, snippet.defaultAudioLanguage FROM ({_INSERTED_VIDEOS}))
+"""
+
 # The report of the runs without its sample keys and duration, which differ from one execution to the next.
 INGEST_RUN_COUNTS = f"""
 SELECT run_id, count(f.video_id) AS total_fetched,

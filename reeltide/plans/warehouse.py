@@ -6,16 +6,17 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltide.runtime.files import path_exists
+from reeltide.runtime.files import matching_paths, path_exists
 from reeltide.runtime.scratch import scratch_path
-from reeltide.sources.dataset import SCHEMAS, load, table_path
-from reeltide.sources.table import Table
+from reeltide.sources.dataset import SCHEMAS, load, no_rows, table_path
+from reeltide.sources.table import PartitionedTable, Table, by_day
 
 
 class Warehouse:
     """The written tables and the lake under one ``root`` folder, by default a new one in the shared scratch folder.
 
-    The document and snapshot tables start with the rows in ``data_dir``, if it has any. It is never written to.
+    The tables of documents, snapshots and lake objects are partitioned by day. They start with the rows in
+    ``data_dir``, if it has any, which is never written to.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None):
@@ -24,6 +25,7 @@ class Warehouse:
         self.root = str(root or scratch_path(spark, "warehouse")).rstrip("/")
         self.lake_root = f"{self.root}/lake"
         self.runs = self.table("ingest_runs")
+        self.ingested_runs = self.table("ingested_runs")
         self.mart = self.table("engagement_mart")
         self.check_outcomes = self.table("check_outcomes")
         self.publications = self.table("publications")
@@ -37,23 +39,27 @@ class Warehouse:
         return Table(self.spark, f"{self.root}/{name}")
 
     @cached_property
-    def documents(self) -> Table:
+    def documents(self) -> PartitionedTable:
         """The document table: the first stored copy of every video or post."""
-        return self._continued("raw_content")
+        return self._continued("raw_content", "fetched_at")
 
     @cached_property
-    def snapshots(self) -> Table:
+    def snapshots(self) -> PartitionedTable:
         """The counter readings."""
-        return self._continued("raw_metrics_snapshots")
+        return self._continued("raw_metrics_snapshots", "fetched_at")
 
     @cached_property
-    def lake_objects(self) -> Table:
+    def lake_objects(self) -> PartitionedTable:
         """The collectors' object store, one row per object."""
-        return self._continued("lake_objects")
-
-    def _continued(self, name: str) -> Table:
-        if path_exists(self.spark, table_path(self.data_dir, name)):
-            base = self.input(name)
-        else:
-            base = self.spark.createDataFrame([], SCHEMAS[name]).limit(0)
-        return Table(self.spark, f"{self.root}/{name}", base)
+        return self._continued("lake_objects", "last_modified")
+
+    def obsolete_folders(self) -> list[str]:
+        """What later writes have superseded in the tables and the lake. It is left for a retention rule to expire."""
+        tables = (self.documents, self.snapshots, self.lake_objects, self.mart, self.ingested_runs)
+        set_aside = matching_paths(self.spark, f"{self.lake_root}/*_history/*")
+        return [folder for table in tables for folder in table.obsolete_folders()] + set_aside
+
+    def _continued(self, name: str, time: str) -> PartitionedTable:
+        given = path_exists(self.spark, table_path(self.data_dir, name))
+        base = self.input(name) if given else no_rows(self.spark, SCHEMAS[name])
+        return PartitionedTable(self.spark, f"{self.root}/{name}", base, by_day(time))

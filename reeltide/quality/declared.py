@@ -55,8 +55,8 @@ def checked_relations(raw: DataFrame, mart: DataFrame, now: datetime) -> dict[st
     return {"raw": raw, "staging": staged_videos(raw, now), "mart": mart}
 
 
-def run_declared_checks(raw: DataFrame, mart: DataFrame, now: datetime) -> DataFrame:
-    """The outcome of every check. The documents are parsed once for all checks on the staging view."""
-    relations = checked_relations(raw, mart, now)
-    relations["staging"] = materialize(relations["staging"].select(*checked_columns("staging")), "checked-staging")
-    return run_checks(list(declared_checks().values()), relations)
+def run_declared_checks(raw: DataFrame, mart: DataFrame, now: datetime, staged: DataFrame | None = None) -> DataFrame:
+    """The outcome of every check. Unless the caller has them ``staged``, the documents are parsed once for all."""
+    if staged is None:
+        staged = materialize(staged_videos(raw, now, checked_columns("staging")), "checked-staging")
+    return run_checks(list(declared_checks().values()), {"raw": raw, "staging": staged, "mart": mart})

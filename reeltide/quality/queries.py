@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 from reeltide.functions.numbers import wide
 from reeltide.functions.parsing import json_object
 from reeltide.functions.times import utc_date
-from reeltide.mart.build import mart_rows
-from reeltide.mart.staging import video_documents
+from reeltide.mart.build import mart_of_staged, staging_inputs
+from reeltide.mart.staging import staged_videos, video_documents
 from reeltide.operators.union import stack_relations
 from reeltide.quality import group_rules, reconcile
 from reeltide.quality.declared import checked_columns, run_declared_checks
 from reeltide.quality.row_rules import equals, in_range, not_empty, not_null, violations
 from reeltide.quality.suite import Check, run_checks
 from reeltide.runtime.scratch import materialize
-from reeltide.sources.dataset import REPORTING_TIME, VIDEO_SOURCE, load, load_as_stored, videos_only
+from reeltide.runtime.sizing import count_unless_tiny
+from reeltide.sources.dataset import REPORTING_TIME, VIDEO_SOURCE, load, table_path, videos_only
 from reeltide.sources.lake import landed_documents
 
 log = logging.getLogger(__name__)
@@ -40,8 +41,10 @@ def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_quality_suite(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:
     """The outcome of each of the thirteen declared checks on the documents, the staging view and the mart."""
     raw = load(spark, data_dir, "raw_content")
-    mart = materialize(mart_rows(raw, now, checked_columns("mart")), "checked-mart")
-    return run_declared_checks(raw, mart, now).drop("status")
+    needed = staging_inputs(checked_columns("mart") + checked_columns("staging"))
+    staged = materialize(staged_videos(raw, now, needed), "checked-staging")
+    mart = mart_of_staged(staged, now, count_unless_tiny(videos_only(raw)), checked_columns("mart"))
+    return run_declared_checks(raw, materialize(mart, "checked-mart"), now, staged).drop("status")
 
 
 def check_severity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +150,8 @@ def check_exclusive_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_recency(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:
     """The items not read for twelve hours or for three days, and the sources without a document for ten minutes."""
-    readings, raw = _readings(spark, data_dir), load(spark, data_dir, "raw_content")
+    latest = _readings(spark, data_dir).groupBy(*_ITEM).agg(F.max("fetched_at").alias("fetched_at"))
+    readings, raw = materialize(latest, "latest-readings"), load(spark, data_dir, "raw_content")
     findings = {
         "series_12_hours": group_rules.recency(readings, "fetched_at", now, 12, "hour", _ITEM),
         "series_3_days": group_rules.recency(readings, "fetched_at", now, 3, "day", _ITEM, whole_days=True),
@@ -190,14 +194,14 @@ def check_equality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_column_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns that consumers expect but no file of a table has, and those that they do not expect."""
+    """The columns that consumers expect but some file of a table lacks, and those that they do not expect."""
     expected = {
         "raw_content": ["Payload", "id", "source", "external_id", "fetched_at"],
         "raw_metrics_snapshots": [*_ITEM, "fetched_at", "view_count", "like_count", "comment_count", "share_count"],
         "channel_watchlist": ["channel_handle", "channel_id", "channel_name"],
     }
     findings = {
-        table: reconcile.column_drift(load_as_stored(spark, data_dir, table), names)
+        table: reconcile.file_drift(spark, table_path(data_dir, table), names)
         for table, names in expected.items()
     }
     return stack_relations(findings, source_column="table_name")

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltide.functions.columns import ColumnLike, as_column, constant
 from reeltide.operators.joins import lookup_join
+from reeltide.runtime.files import locate_in_task
+from reeltide.runtime.shipping import ship_library
 
 
 def _counts_per_side(a: DataFrame, b: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -67,12 +71,29 @@ def compare_row_counts(a: DataFrame, b: DataFrame, group_by: Sequence[str] = (),
     return counts.withColumns({"diff_count": F.abs(excess), "row_count_delta": not_fewer})
 
 
+def _drift(present: Iterable[str], expected: Iterable[str], normalise: Callable[[str], str]) -> list[dict[str, str]]:
+    wanted = set(map(normalise, expected))
+    differing = sorted(wanted ^ set(map(normalise, present)))
+    return [{"column_name": name, "problem": "missing" if name in wanted else "unexpected"} for name in differing]
+
+
 def column_drift(rows: DataFrame, expected: Iterable[str], normalise: Callable[[str], str] = str.upper) -> DataFrame:
     """The column names that are ``missing`` from the relation or ``unexpected`` in it."""
-    wanted, actual = set(map(normalise, expected)), set(map(normalise, rows.columns))
-    findings = [
-        {"column_name": name, "problem": "missing" if name in wanted else "unexpected"}
-        for name in sorted(wanted ^ actual)
-    ]
-    listed = constant(findings, "array<struct<column_name string, problem string>>")
+    listed = constant(_drift(rows.columns, expected, normalise), "array<struct<column_name string, problem string>>")
     return rows.sparkSession.range(1, numPartitions=1).select(F.inline(listed))
+
+
+def file_drift(
+    spark: SparkSession, path: str, expected: Sequence[str], normalise: Callable[[str], str] = str.upper
+) -> DataFrame:
+    """The :func:`column_drift` of any file of a Parquet table. Executors read the footers; types are not compared."""
+
+    def check_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for files, file in map(locate_in_task, batch["path"].to_pylist()):
+                if findings := _drift(pq.read_schema(file, filesystem=files).names, expected, normalise):
+                    yield pa.RecordBatch.from_pylist(findings)
+
+    ship_library(spark)
+    paths = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path")
+    return paths.mapInArrow(check_footers, "column_name string, problem string").distinct()

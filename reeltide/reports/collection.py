@@ -2,51 +2,128 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reeltide.functions.columns import constant
 from reeltide.functions.numbers import safe_divide
 from reeltide.functions.times import utc_date
 from reeltide.plans.ingest import ApiResponses, IngestSettings, judged_candidates
+from reeltide.runtime.scratch import materialize
+from reeltide.sources.pages import DEFAULT_PAGE_LIMIT, LISTING, PROGRAMS, listing_queries
 
-# The API's daily allowance, and its price in units for a page of search results and for any other list page.
+# The API's daily allowance in units, and the zone at whose midnight it is renewed.
 DAILY_QUOTA = 10_000
-SEARCH_PAGE_UNITS = 100
-OTHER_PAGE_UNITS = 1
+QUOTA_ZONE = "Australia/Melbourne"
+# The price of a call in units. Every other endpoint costs one.
+PRICES = {"search.list": 100, "captions.list": 50}
+
+
+def _quota_day(time: str, zone: str) -> Column:
+    return utc_date(F.from_utc_timestamp(time, zone)).alias("quota_day")
+
+
+def _calls(attempts: DataFrame, key: Sequence[str], endpoint: Column, *more: Column) -> DataFrame:
+    """A call starts with its first attempt. It is charged once if any attempt is answered, and else refunded."""
+    price = F.coalesce(F.try_element_at(constant(PRICES, "map<string,bigint>"), endpoint), F.lit(1))
+    answered = F.bool_or(F.col("http_status").eqNullSafe(200))
+    return attempts.groupBy(*key).agg(
+        *more,
+        F.min("requested_at").alias("started_at"),
+        price.alias("price"),
+        F.when(answered, price).otherwise(0).alias("units"),
+    )
+
+
+def _page_calls(pages: DataFrame) -> DataFrame:
+    return _calls(pages, [*LISTING, "page_no"], F.when(F.col("program") == "keywords", "search.list"))
 
 
-def _priced_requests(pages: DataFrame) -> DataFrame:
-    """Every attempt once, with its ``units``. The API also charges for attempts that fail."""
-    attempts = pages.select("page_id", "program", "query_text", "requested_at", "http_status").distinct()
-    units = F.when(F.col("program") == "keywords", SEARCH_PAGE_UNITS).otherwise(OTHER_PAGE_UNITS)
-    return attempts.withColumns({"units": units, "failed": ~F.col("http_status").eqNullSafe(200)})
+def api_calls(pages: DataFrame, requests: DataFrame) -> DataFrame:
+    """``run_id, started_at, price`` and the charged ``units`` of every call, for a list page or for anything else."""
+    run_id = F.min_by("run_id", "request_id").alias("run_id")
+    others = _calls(requests, ["call_id"], F.min_by("endpoint", "request_id"), run_id).drop("call_id")
+    return others.union(_page_calls(pages).select(*others.columns))
 
 
-def quota_by_day(pages: DataFrame, daily_quota: int = DAILY_QUOTA, time_zone: str = "UTC") -> DataFrame:
-    """The quota that list requests used on each day of ``time_zone``, how much on failures, and what was left."""
-    quota_day = utc_date(F.from_utc_timestamp("requested_at", time_zone)).alias("quota_day")
-    days = _priced_requests(pages).groupBy(quota_day)
-    return days.agg(
-        F.count("*").alias("n_requests"),
+def quota_by_day(calls: DataFrame, daily_quota: int = DAILY_QUOTA, time_zone: str = QUOTA_ZONE) -> DataFrame:
+    """What the :func:`api_calls` of each quota day used, what failed ones got refunded, and what was left."""
+    return calls.groupBy(_quota_day("started_at", time_zone)).agg(
+        F.count("*").alias("n_calls"),
         F.sum("units").alias("units_used"),
-        F.sum(F.when(F.col("failed"), F.col("units")).otherwise(0)).alias("units_failed"),
-        (daily_quota - F.sum("units")).alias("units_left"),
+        F.sum(F.col("price") - F.col("units")).alias("units_refunded"),
+        F.greatest(daily_quota - F.sum("units"), F.lit(0)).alias("units_left"),
+    )
+
+
+def _spent_before(calls: DataFrame, time_zone: str) -> DataFrame:
+    """For every moment at which a call started, the units ``spent`` earlier on that quota day.
+
+    The running total is taken within each second and then over a day's seconds, so neither window grows with the log.
+    """
+    day, second = _quota_day("started_at", time_zone), F.unix_seconds("started_at").alias("second")
+    moments = calls.groupBy(day, second, "started_at").agg(F.sum("units").alias("units"))
+
+    def earlier(within: str, order: str) -> Column:
+        return F.sum("units").over(Window.partitionBy(within).orderBy(order)) - F.col("units")
+
+    seconds = moments.groupBy("quota_day", "second").agg(F.sum("units").alias("units"))
+    carried = seconds.select("second", earlier("quota_day", "second").alias("carried"))
+    spent = F.col("carried") + earlier("second", "started_at")
+    return moments.join(carried, "second").select("started_at", spent.alias("spent"))
+
+
+def run_budgets(
+    pages: DataFrame,
+    requests: DataFrame,
+    page_limit: int = DEFAULT_PAGE_LIMIT,
+    daily_quota: int = DAILY_QUOTA,
+    time_zone: str = QUOTA_ZONE,
+) -> DataFrame:
+    """For every ingest run, its estimated cost, whether that fitted what was left when it began, and what it spent.
+
+    The estimate has every listing reach the page limit, a lookup for each handle, and a record fetch for each page.
+    """
+    calls = materialize(api_calls(pages, requests), "api-calls")
+    searches, channels, charts = (F.count_if(F.col("program") == program) for program in PROGRAMS)
+    listing_units = page_limit * (PRICES["search.list"] * searches + channels + charts) + channels
+    fetch_units = F.greatest(page_limit * (searches + channels + charts), F.lit(1))
+    listings = pages.groupBy(*LISTING).agg(F.min("requested_at").alias("started_at"))
+    runs = listings.groupBy("run_id").agg(
+        F.min("started_at").alias("started_at"), (listing_units + fetch_units).alias("estimated_units")
+    )
+    used = calls.groupBy("run_id").agg(F.sum("units").alias("units_used"))
+    left = F.greatest(daily_quota - F.col("spent"), F.lit(0))
+    checked = runs.join(used, "run_id").join(_spent_before(calls, time_zone), "started_at")
+    return checked.select(
+        "run_id",
+        "started_at",
+        "estimated_units",
+        left.alias("units_left_before"),
+        (left >= F.col("estimated_units")).alias("will_fit"),
+        "units_used",
     )
 
 
 def yield_by_query(responses: ApiResponses, settings: IngestSettings) -> DataFrame:
-    """Per search term, handle and region, the quota spent and the fetched and relevant videos credited to it.
+    """Per search term, handle and region, the quota spent on pages and the fetched and relevant videos credited to it.
 
     A video counts once in each run that lists it, for the query that listed it first.
     """
-    listing, query = ["run_id", "program", "query_rank"], ["program", "query_text"]
-    texts = responses.pages.groupBy(*listing).agg(F.min("query_text").alias("query_text"))
-    per_listing = (
-        judged_candidates(responses, settings, carried=())
-        .groupBy(*listing)
-        .agg(F.count("*").alias("n_fetched"), F.count("passed").alias("n_relevant"))
-        .join(texts, listing)
+    found = judged_candidates(responses, settings).select(*LISTING, "is_relevant")
+    ledger = _page_calls(responses.pages).unionByName(found, allowMissingColumns=True)
+    figures = {
+        "units": F.coalesce(F.sum("units"), F.lit(0)),
+        "n_fetched": F.count("is_relevant"),
+        "n_relevant": F.count_if("is_relevant"),
+    }
+    return (
+        ledger.groupBy(*LISTING)
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .join(listing_queries(responses.pages), list(LISTING))
+        .groupBy("program", "query_text")
+        .agg(*(F.sum(name).alias(name) for name in figures))
+        .withColumn("units_per_relevant", safe_divide("units", "n_relevant"))
     )
-    ledger = _priced_requests(responses.pages).unionByName(per_listing, allowMissingColumns=True)
-    totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("units", "n_fetched", "n_relevant"))
-    return ledger.groupBy(*query).agg(*totals).withColumn("units_per_relevant", safe_divide("units", "n_relevant"))

@@ -91,8 +91,14 @@ def tag_niches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The API quota that list requests used on each UTC day, how much of it on failures, and what was left."""
-    return collection.quota_by_day(load(spark, data_dir, "api_pages"))
+    """The API quota that all calls used on each quota day, what failed calls got refunded, and what was left."""
+    calls = collection.api_calls(load(spark, data_dir, "api_pages"), load(spark, data_dir, "api_requests"))
+    return collection.quota_by_day(calls)
+
+
+def run_budget_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the quota check before every ingest run: its estimate, whether that fitted, and what the run spent."""
+    return collection.run_budgets(load(spark, data_dir, "api_pages"), load(spark, data_dir, "api_requests"))
 
 
 def query_yield(spark: SparkSession, data_dir: str) -> DataFrame:

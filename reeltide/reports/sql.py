@@ -1,10 +1,11 @@
 """What the queries of this package return, stated independently in DuckDB SQL. The tests compare the two."""
 
 from reeltide.channels.sql import RESOLVE_CHANNEL_HANDLES
-from reeltide.functions.sql import SPACE, day, document, host, integer, parameter, time
+from reeltide.functions.sql import SPACE, document, host, integer, parameter, time
 from reeltide.mart.sql import BUILD_ENGAGEMENT_MART, STAGE_VIDEOS
 from reeltide.metrics.sql import VIEW_DELTAS
 from reeltide.plans.sql import FETCHED_CANDIDATES
+from reeltide.sources.sql import LISTING_QUERIES
 
 _VIDEO_DOCUMENTS = f"""
 SELECT external_id AS video_id, {document("payload")} AS doc FROM raw_content WHERE source = 'youtube'
@@ -120,22 +121,54 @@ WITH RECURSIVE uses AS (
 SELECT tag, n_videos, min(reached) AS niche, count(*) AS niche_size FROM reachable GROUP BY ALL
 """
 
+_API_CALLS = """
+SELECT first(run_id ORDER BY attempt) AS run_id, min(requested_at) AS started_at,
+       timezone('Australia/Melbourne', started_at)::DATE AS quota_day, first(cost ORDER BY attempt) AS price,
+       if(bool_or(http_status = 200), price, 0) AS units
+FROM (
+    SELECT concat_ws('/', run_id, program, query_rank, page_no) AS call, page_id AS attempt, run_id, requested_at,
+           http_status, if(program = 'keywords', 100, 1) AS cost
+    FROM api_pages
+    UNION ALL
+    SELECT call_id::VARCHAR, request_id, run_id, requested_at, http_status,
+           CASE endpoint WHEN 'search.list' THEN 100 WHEN 'captions.list' THEN 50 ELSE 1 END
+    FROM api_requests)
+GROUP BY call
+"""
+
 DAILY_QUOTA_USAGE = f"""
-SELECT {day("requested_at")} AS quota_day, count(*) AS n_requests, sum(price)::BIGINT AS units_used,
-       coalesce(sum(price) FILTER (http_status IS DISTINCT FROM 200), 0)::BIGINT AS units_failed,
-       10000 - units_used AS units_left
-FROM (SELECT DISTINCT *, if(program = 'keywords', 100, 1) AS price FROM api_pages)
+SELECT quota_day, count(*) AS n_calls, sum(units)::BIGINT AS units_used, sum(price - units)::BIGINT AS units_refunded,
+       greatest(10000 - units_used, 0) AS units_left
+FROM ({_API_CALLS})
 GROUP BY quota_day
 """
 
+RUN_BUDGET_CHECK = f"""
+WITH calls AS ({_API_CALLS}), runs AS (
+    SELECT run_id, min(requested_at) AS started_at, timezone('Australia/Melbourne', started_at)::DATE AS quota_day,
+           count(DISTINCT query_rank) FILTER (program = 'keywords') AS k,
+           count(DISTINCT query_rank) FILTER (program = 'competitors') AS c,
+           count(DISTINCT query_rank) FILTER (program = 'trending') AS t
+    FROM api_pages GROUP BY run_id
+), charged AS (
+    SELECT *, (SELECT sum(units) FROM calls WHERE quota_day = r.quota_day AND started_at < r.started_at) AS spent,
+           (SELECT sum(units) FROM calls WHERE run_id = r.run_id)::BIGINT AS units_used
+    FROM runs AS r
+)
+SELECT run_id, started_at, 200 * k + 3 * c + 2 * t + greatest(1, 2 * (k + c + t)) AS estimated_units,
+       greatest(10000 - coalesce(spent, 0), 0)::BIGINT AS units_left_before,
+       units_left_before >= estimated_units AS will_fit, units_used
+FROM charged
+"""
+
 QUERY_YIELD = f"""
 WITH spent AS (
-    SELECT program, query_text, count(DISTINCT page_id) * if(program = 'keywords', 100, 1) AS units
-    FROM api_pages GROUP BY program, query_text
+    SELECT program, l.query_text, if(program = 'keywords', 100, 1)
+           * count(DISTINCT (run_id, query_rank, page_no)) FILTER (http_status = 200) AS units
+    FROM api_pages JOIN ({LISTING_QUERIES}) AS l USING (run_id, program, query_rank)
+    GROUP BY program, l.query_text
 ), found AS (
-    SELECT * FROM ({FETCHED_CANDIDATES})
-    JOIN (SELECT run_id, program, query_rank, min(query_text) AS query_text FROM api_pages GROUP BY ALL)
-        USING (run_id, program, query_rank)
+    SELECT * FROM ({FETCHED_CANDIDATES}) JOIN ({LISTING_QUERIES}) USING (run_id, program, query_rank)
 )
 SELECT program, query_text, units, count(video_id) AS n_fetched, count(*) FILTER (is_relevant) AS n_relevant,
        units / nullif(n_relevant, 0) AS units_per_relevant

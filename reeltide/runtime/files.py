@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
+import pyarrow.fs as arrow_fs
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -47,6 +48,18 @@ def write_file(spark: SparkSession, file: str, content: bytes) -> None:
         stream.write(content)
 
 
+def read_file(spark: SparkSession, file: str) -> bytes:
+    """The content of a small file."""
+    files, path = _locate(spark, file)
+    with closing(files.open(path)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def locate_in_task(qualified_path: str) -> tuple[arrow_fs.FileSystem, str]:
+    """The file system of a path and the path within it, for Python tasks, which cannot reach Hadoop's."""
+    return arrow_fs.FileSystem.from_uri(qualified_path.removeprefix("file:").replace("s3a://", "s3://", 1))
+
+
 @contextmanager
 def own_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
     """Make a new folder with a random name below ``parent``, and remove that folder when the block ends."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,8 @@ from reeltide.functions.parsing import integer_text
 from reeltide.functions.text import is_filled, null_if_empty, strip_white_space
 from reeltide.runtime.files import path_exists
 
+log = logging.getLogger(__name__)
+
 _DIALECT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # A file with line breaks in its fields cannot be split between tasks, so written files are kept small.
 _ROWS_PER_FILE = 500_000
@@ -66,10 +69,11 @@ def read_typed_csv(spark: SparkSession, path: str, schema: str) -> TypedRows:
 def read_watchlist(spark: SparkSession, path: str) -> DataFrame:
     """The hand-kept list of competitor channels, with trimmed handles and without rows that have none.
 
-    The list is optional, so a missing file is an empty list.
+    The list is optional, so a missing file is reported and counts as an empty list.
     """
     columns = ["channel_handle", "channel_name", "description"]
     if not path_exists(spark, str(path)):
+        log.warning("there is no channel file at %s", path)
         return spark.range(0).select(*(F.lit(None).cast("string").alias(name) for name in columns))
     entries = read_csv_text(spark, path, columns)
     return entries.withColumn("channel_handle", strip_white_space("channel_handle")).where(is_filled("channel_handle"))

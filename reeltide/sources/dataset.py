@@ -26,6 +26,9 @@ SCHEMAS = {
     "api_pages": """
         page_id bigint, run_id bigint, program string, query_rank int, query_text string, page_no int,
         requested_at timestamp, received_at timestamp, http_status int, body string""",
+    "api_requests": """
+        request_id bigint, call_id bigint, run_id bigint, job string, program string, query_rank int, endpoint string,
+        id_count int, requested_at timestamp, received_at timestamp, http_status int""",
     "video_resources": f"""
         fetch_id bigint, run_id bigint, video_id string, fetched_at timestamp,
         snippet {SNIPPET}, statistics {STATISTICS}, content_details struct<duration string>,
@@ -58,6 +61,11 @@ def load_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.option("mergeSchema", True).parquet(table_path(data_dir, name))
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty relation, which the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def videos_only(rows: DataFrame) -> DataFrame:
     """The documents or readings that belong to videos, leaving out the posts of other sources."""
     return rows.where(F.col("source") == VIDEO_SOURCE)

@@ -1,7 +1,8 @@
 """The object lake as collectors leave it: one JSON document per object, under ``raw/<source>/dt=<date>/``.
 
 Jobs take the lake as a DataFrame of ``object_key, last_modified, body``. That is either a table with one row per
-object or, through :func:`objects_in_folder`, a folder of files.
+object or, through :func:`objects_in_folder`, a folder of files. In a folder, each document that the library itself
+landed (:mod:`reeltide.sources.landing`) counts as an object too, although it shares its file with many others.
 """
 
 from __future__ import annotations
@@ -18,13 +19,16 @@ from pyspark.sql import functions as F
 from reeltide.functions.parsing import integer_text, readable_time, variant_text, with_json_object
 from reeltide.functions.text import null_if_empty
 from reeltide.operators.ranking import top_per_group
-from reeltide.runtime.files import matching_paths
+from reeltide.runtime.files import locate_in_task, matching_paths
 from reeltide.runtime.scratch import materialize
+from reeltide.runtime.shipping import ship_library
+from reeltide.sources.landing import read_landed
 
 _DOCUMENT_KEY = r"\Araw/([^/]+)/dt=(\d{4}-\d\d-\d\d)/[^/]+\.json\z"
 _DOCUMENT_FIELDS = """
     id variant, snippet struct<title string, channelId string, publishedAt string>,
     statistics struct<viewCount string>"""
+_RECORD = "struct<file: string, source: string, dt: date, external_id: string>"
 _FOLDER_ENTRY = "key string, is_folder boolean, modified_micros bigint, size_bytes bigint"
 
 
@@ -34,10 +38,12 @@ def landed_documents(objects: DataFrame, tally: Observation | None = None) -> Da
     A body that is not one whole JSON object is skipped. Once the result has been computed, ``tally`` holds the number
     of objects ``scanned`` and ``skipped``, at no extra pass. Also works on a stream of objects.
     """
+    record = F.col("record") if "record" in objects.columns else F.lit(None).cast(_RECORD)
+    source, day = (F.regexp_extract("object_key", _DOCUMENT_KEY, group) for group in (1, 2))
     in_raw_area = objects.withColumns(
         {
-            "source": F.regexp_extract("object_key", _DOCUMENT_KEY, 1),
-            "dt": null_if_empty(F.regexp_extract("object_key", _DOCUMENT_KEY, 2)).try_cast("date"),
+            "source": F.coalesce(record["source"], source),
+            "dt": F.coalesce(record["dt"], null_if_empty(day).try_cast("date")),
         }
     ).where(F.col("object_key").startswith("raw/") & F.col("dt").isNotNull())
     parsed = with_json_object(in_raw_area, "body", _DOCUMENT_FIELDS)
@@ -49,7 +55,7 @@ def landed_documents(objects: DataFrame, tally: Observation | None = None) -> Da
         "last_modified",
         "source",
         "dt",
-        null_if_empty(variant_text(F.col("doc.id"))).alias("external_id"),
+        F.coalesce(record["external_id"], null_if_empty(variant_text(F.col("doc.id")))).alias("external_id"),
         F.col("doc.snippet.title").alias("title"),
         F.col("doc.snippet.channelId").alias("channel_id"),
         readable_time("doc.snippet.publishedAt").alias("published_at"),
@@ -96,7 +102,8 @@ def list_objects(sizes: DataFrame, listings: Sequence[Listing], limit: int | Non
     return listed if limit is None else top_per_group(listed, Listing._fields, [key], limit).drop("place")
 
 
-def _qualified_folder(spark: SparkSession, folder: str) -> str:
+def qualified_folder(spark: SparkSession, folder: str) -> str:
+    """The full path of a folder that exists, with its file system."""
     found = matching_paths(spark, str(folder))
     if len(found) != 1:
         raise FileNotFoundError(f"expected exactly one folder at {folder}")
@@ -109,10 +116,10 @@ def file_sizes(spark: SparkSession, folder: str) -> DataFrame:
     The executors walk the tree one level at a time, so no single process holds the whole listing. Spark's own file
     sources would also leave out empty files.
     """
-    root = _qualified_folder(spark, folder)
+    root = qualified_folder(spark, folder)
 
     def list_children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, top = arrow_fs.FileSystem.from_uri(root.removeprefix("file:").replace("s3a://", "s3://", 1))
+        files, top = locate_in_task(root)
         for batch in batches:
             for parent in batch["key"].to_pylist():
                 children = files.get_file_info(arrow_fs.FileSelector(f"{top}/{parent}"))
@@ -125,6 +132,7 @@ def file_sizes(spark: SparkSession, folder: str) -> DataFrame:
                     }
                 )
 
+    ship_library(spark)
     levels = []
     folders = spark.range(1).select(F.lit("").alias("key"))
     while not folders.isEmpty():
@@ -136,14 +144,36 @@ def file_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(F.col("key").alias("object_key"), modified.alias("last_modified"), "size_bytes")
 
 
+def _landed_objects(spark: SparkSession, root: str) -> DataFrame:
+    """The landed records, keyed like ``raw/<source>/dt=<date>/<file>#<id>@<fetch time>``."""
+    within_raw = F.url_decode(F.replace(F.substring_index("path", "/", -3), F.lit("+"), F.lit("%2B")))
+    unlabelled = F.substr(within_raw, F.lit(len("source=") + 1))
+    return read_landed(spark, root).select(
+        F.format_string("raw/%s#%s@%s", unlabelled, "external_id", F.unix_micros("fetched_at")).alias("object_key"),
+        F.col("fetched_at").alias("last_modified"),
+        F.col("payload").alias("body"),
+        F.struct(F.concat(F.lit("raw/"), within_raw).alias("file"), "source", "dt", "external_id").alias("record"),
+    )
+
+
 def objects_in_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of files in the shape of the lake table, without the hidden ones that start with ``.`` or ``_``."""
-    root = _qualified_folder(spark, folder)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    filled = files.select(
+    """The raw area of a folder in the shape of the lake table, without hidden files that start with ``.`` or ``_``.
+
+    ``record`` is null for an object that is a whole file. For a landed document it has its file, source, date and id.
+    """
+    root = qualified_folder(spark, folder)
+    landed = _landed_objects(spark, root)
+    entries = matching_paths(spark, f"{root}/raw/*")
+    collected = [path for path in entries if not path.rpartition("/")[2].startswith(("source=", ".", "_"))]
+    if not collected:
+        return landed
+    contents = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(collected)
+    filled = contents.select(
         F.substr(F.col("path"), F.lit(len(root) + 2)).alias("object_key"),
         F.col("modificationTime").alias("last_modified"),
         F.col("content").cast("string").alias("body"),
     )
-    empty = file_sizes(spark, folder).where((F.col("size_bytes") == 0) & ~F.col("object_key").rlike("(^|/)[._]"))
-    return filled.union(empty.select("object_key", "last_modified", F.lit("")))
+    sizes = file_sizes(spark, f"{root}/raw")
+    empty = sizes.where((F.col("size_bytes") == 0) & ~F.col("object_key").rlike("^source=|(^|/)[._]"))
+    files = filled.union(empty.select(F.concat(F.lit("raw/"), "object_key"), "last_modified", F.lit("")))
+    return landed.unionByName(files, allowMissingColumns=True)

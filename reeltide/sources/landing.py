@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from reeltide.functions.text import or_empty
 from reeltide.functions.times import utc_date
-from reeltide.runtime.files import path_exists
+from reeltide.runtime.files import matching_paths, path_exists
+from reeltide.sources.dataset import no_rows
 
 _RECORD = "external_id string, fetched_at timestamp, payload string, source string, dt date"
 _TIME_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -38,21 +39,28 @@ def land_documents(documents: DataFrame, lake_root: str) -> None:
     )
 
 
+def archive_root(lake_root: str) -> str:
+    """The root of the archive, which is laid out like the lake itself."""
+    return f"{lake_root}/archive"
+
+
 def read_landed(spark: SparkSession, lake_root: str) -> DataFrame:
     """Every landed record, with ``source`` and ``dt`` from its folder and the ``path`` of its file."""
-    if path_exists(spark, _raw_area(lake_root)):
-        files = spark.read.schema(_RECORD).options(mode="FAILFAST", **_TIME_FORMAT).json(_raw_area(lake_root))
-        records = files.withColumn("path", F.col("_metadata.file_path"))
+    sources = f"{_raw_area(lake_root)}/source=*"
+    if path_exists(spark, sources):
+        reader = spark.read.schema(_RECORD).options(mode="FAILFAST", basePath=_raw_area(lake_root), **_TIME_FORMAT)
+        records = reader.json(matching_paths(spark, sources)).withColumn("path", F.col("_metadata.file_path"))
     else:
-        records = spark.createDataFrame([], f"{_RECORD}, path string").limit(0)
+        records = no_rows(spark, f"{_RECORD}, path string")
     # An empty source goes to the folder that Spark reads back as null.
     return records.select(or_empty("source").alias("source"), "external_id", "dt", "fetched_at", "payload", "path")
 
 
 def landed_copies(documents: DataFrame, lake_root: str) -> DataFrame:
-    """The landed records of these documents. Only the folders of their fetch dates are read."""
-    days = documents.agg(F.collect_set(utc_date("fetched_at"))).first()[0]
-    nearby = read_landed(documents.sparkSession, lake_root).where(F.col("dt").isin(days))
+    """The landed records of these documents, archived or not. Only the folders of their fetch dates are read."""
+    spark, days = documents.sparkSession, documents.agg(F.collect_set(utc_date("fetched_at"))).first()[0]
+    landed = read_landed(spark, lake_root).union(read_landed(spark, archive_root(lake_root)))
+    nearby = landed.where(F.col("dt").isin(days))
     return nearby.join(documents, ["source", "external_id"], "left_semi")
 
 

@@ -14,7 +14,7 @@ from reeltide.functions.text import is_filled
 PROGRAMS = ("keywords", "competitors", "trending")
 DEFAULT_PAGE_LIMIT = 2
 
-_LISTING = ("run_id", "program", "query_rank")
+LISTING = ("run_id", "program", "query_rank")
 _PAGE_FIELDS = "items array<variant>, nextPageToken string"
 
 
@@ -47,17 +47,17 @@ def listed_videos(
     )
     last_attempts = [F.max_by(page, F.when(F.col("page_no") == n + 1, F.col("page_id"))) for n in range(page_limit)]
     parsed = with_json_object(wanted, "body", _PAGE_FIELDS)
-    listings = parsed.groupBy(*_LISTING).agg(F.array(*last_attempts).alias("pages"))
+    listings = parsed.groupBy(*LISTING).agg(F.array(*last_attempts).alias("pages"))
 
     ends_here = F.transform("pages", lambda entry, n: (n == page_limit - 1) | ~entry["continues"].eqNullSafe(True))
     reached = F.array_compact(F.slice("pages", 1, F.array_position(ends_here, True).cast("int")))
     return (
         listings.where(F.forall(reached, lambda entry: entry["succeeded"]))
-        .select(*_LISTING, F.posexplode(reached).alias("page_index", "page"))
-        .select(*_LISTING, "page_index", F.posexplode("page.video_ids").alias("item_index", "video_id"))
+        .select(*LISTING, F.posexplode(reached).alias("page_index", "page"))
+        .select(*LISTING, "page_index", F.posexplode("page.video_ids").alias("item_index", "video_id"))
         .where(is_filled("video_id"))
         .select(
-            *_LISTING,
+            *LISTING,
             (F.col("page_index") + 1).alias("page_no"),
             (F.col("item_index") + 1).alias("item_no"),
             "video_id",
@@ -65,6 +65,11 @@ def listed_videos(
     )
 
 
+def listing_queries(pages: DataFrame) -> DataFrame:
+    """Every listing with the ``query_text`` of its first request."""
+    return pages.groupBy(*LISTING).agg(F.min_by("query_text", "page_id").alias("query_text"))
+
+
 def first_sightings(listed: DataFrame) -> DataFrame:
     """Each video once per run, credited to the first program, query, page and place that listed it.
 

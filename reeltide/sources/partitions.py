@@ -4,31 +4,48 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from reeltide.functions.times import stamp
 from reeltide.runtime.files import make_folder, matching_paths, move
 
 
-def replace_partitions(rows: DataFrame, folder: str, by: Sequence[str]) -> None:
-    """Make the rows the whole content of their partitions of ``folder``, and leave the other partitions alone.
+class Publication:
+    """Rows that are written once, beside ``folder``, and then become the whole content of their partitions in it.
 
-    The rows are written next to the folder first, so a failed write changes nothing. Unlike with Spark's overwrite
-    mode, what a partition held before is not lost: it is kept in ``<folder>_history``, from where it can be restored.
+    A failed write changes nothing. Unlike with Spark's overwrite mode, what a partition held before is not lost: it is
+    kept in ``<folder>_history``. Under the same ``label``, a stopped publication is taken up where it was.
     """
-    spark, attempt = rows.sparkSession, f"{stamp(datetime.now(UTC))}-{uuid.uuid4().hex[:8]}"
-    incoming, history = f"{folder}_incoming/{attempt}", f"{folder}_history/{attempt}"
-
-    def partitions_in(root: str) -> set[str]:
-        return {"/".join(path.split("/")[-len(by) :]) for path in matching_paths(spark, root + "/*=*" * len(by))}
-
-    # Rebalancing gives few, evenly sized files per partition and splits one that holds much of the data.
-    rows.hint("rebalance", *by).write.partitionBy(*by).parquet(incoming)
-    make_folder(spark, folder)
-    present = partitions_in(folder)
-    for partition in sorted(partitions_in(incoming)):
-        if partition in present:
-            move(spark, f"{folder}/{partition}", f"{history}/{partition}")
-        move(spark, f"{incoming}/{partition}", f"{folder}/{partition}")
+
+    def __init__(self, spark: SparkSession, folder: str, by: Sequence[str], label: str | None = None):
+        self._spark, self._folder, self._by = spark, folder, list(by)
+        self._label = label or uuid.uuid4().hex
+
+    def staged_folder(self) -> str | None:
+        """Where the rows wait to be published; None until they have been written completely."""
+        markers = matching_paths(self._spark, f"{self._folder}_incoming/{self._label}-*/_SUCCESS")
+        return markers[0].removesuffix("/_SUCCESS") if markers else None
+
+    def stage(self, rows: DataFrame) -> None:
+        """Write the rows. Rebalancing gives few files per partition, and splits one that holds much of the data."""
+        writer = rows.hint("rebalance", *self._by).write.partitionBy(*self._by)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._new_folder("incoming"))
+
+    def publish(self) -> None:
+        """Swap the staged partitions in, and leave the others alone."""
+        incoming, history = self.staged_folder(), self._new_folder("history")
+        if incoming is None:
+            raise FileNotFoundError(f"nothing has been staged for {self._folder}")
+        make_folder(self._spark, self._folder)
+        present = self._partitions_in(self._folder)
+        for partition in sorted(self._partitions_in(incoming)):
+            if partition in present:
+                move(self._spark, f"{self._folder}/{partition}", f"{history}/{partition}")
+            move(self._spark, f"{incoming}/{partition}", f"{self._folder}/{partition}")
+
+    def _new_folder(self, kind: str) -> str:
+        return f"{self._folder}_{kind}/{self._label}-{uuid.uuid4().hex[:8]}"
+
+    def _partitions_in(self, root: str) -> set[str]:
+        depth = len(self._by)
+        return {"/".join(path.split("/")[-depth:]) for path in matching_paths(self._spark, root + "/*=*" * depth)}

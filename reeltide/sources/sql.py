@@ -73,12 +73,22 @@ FROM (SELECT *, unnest(items) AS item, generate_subscripts(items, 1) AS item_no
 WHERE video_id <> ''
 """
 
-DEDUPE_PROGRAM_CANDIDATES = f"""
-SELECT run_id, video_id, program, query_rank, page_no, item_no,
-       count(*) OVER pair AS sightings, bool_or(program = 'trending') OVER pair AS trending_seen
-FROM ({FLATTEN_API_PAGES})
-WINDOW pair AS (PARTITION BY run_id, video_id)
-QUALIFY row_number() OVER (
-    PARTITION BY run_id, video_id
-    ORDER BY program <> 'keywords', program <> 'competitors', query_rank, page_no, item_no) = 1
+LISTING_QUERIES = """
+SELECT run_id, program, query_rank, first(query_text ORDER BY page_id) AS query_text FROM api_pages GROUP BY ALL
 """
+
+
+def candidates(listed: str) -> str:
+    """SQL for each of the ``listed`` videos once per run."""
+    return f"""
+    SELECT run_id, video_id, program, query_rank, page_no, item_no,
+           count(*) OVER pair AS sightings, bool_or(program = 'trending') OVER pair AS trending_seen
+    FROM ({listed})
+    WINDOW pair AS (PARTITION BY run_id, video_id)
+    QUALIFY row_number() OVER (
+        PARTITION BY run_id, video_id
+        ORDER BY program <> 'keywords', program <> 'competitors', query_rank, page_no, item_no) = 1
+    """
+
+
+DEDUPE_PROGRAM_CANDIDATES = candidates(FLATTEN_API_PAGES)

@@ -4,33 +4,53 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reeltide.functions.columns import constant
+from reeltide.functions.times import utc_date
 from reeltide.operators.ranking import latest_per_key
-from reeltide.runtime.files import matching_paths
+from reeltide.runtime.files import make_folder, matching_paths
 from reeltide.runtime.scratch import scratch_path
 
 _LABEL = r"[A-Za-z0-9_.-]*"
-_BATCH_FOLDER = re.compile(rf"(.*/(\d+)-(append|replace)-({_LABEL}))(?:/_SUCCESS)?")
+_BATCH_FOLDER = re.compile(rf"(.*/batch=(\d+)-(append|replace|rewrite)-({_LABEL}))(?:/_SUCCESS)?")
 
 
 class _Batch(NamedTuple):
     number: int
-    replaces: bool
+    mode: str
     label: str
     folder: str
 
 
+class Partitioning(NamedTuple):
+    """The name of a table's partition folders, and how a row's value for them, never null, is derived."""
+
+    name: str
+    value: Column
+
+
+def by_day(time: str) -> Partitioning:
+    """One partition ``dt`` per UTC date."""
+    return Partitioning("dt", utc_date(time))
+
+
+def by_hash(keys: Sequence[str], n_buckets: int) -> Partitioning:
+    """A fixed number of partitions ``bucket``, with all rows of a key in the same one."""
+    return Partitioning("bucket", F.pmod(F.xxhash64(*keys), n_buckets))
+
+
 def _column_types(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}
 
 
 class Table:
-    """A folder of numbered Parquet batches, such as ``000002-append-monday``. It takes one writer at a time.
+    """A folder of numbered Parquet batches, such as ``batch=000002-append-monday``. It takes one writer at a time.
 
     Every write goes to a new folder and counts only once Spark has put its ``_SUCCESS`` marker there. The table's
     rows are the last complete replacement plus the appends after it. Nothing is overwritten, renamed or deleted, so
@@ -52,29 +72,25 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the result."""
-        live = self._live_batches()
-        starts_from_base = self._base is not None and not (live and live[0].replaces)
-        if not live:
-            if starts_from_base:
-                return self._base
-            raise FileNotFoundError(f"no complete batch has been written to {self.path}")
-        written = self._scan([batch.folder for batch in live])
-        return self._base.unionByName(written) if starts_from_base else written
+        return self._rows(self._live_batches(), self._base)
+
+    def added_after(self, number: int) -> DataFrame:
+        """The rows that were appended, or put in place of all others, since the batch with this number."""
+        later = [batch for batch in self._live_batches() if batch.number > number and batch.mode != "rewrite"]
+        return self._written(later) if later else self.read().limit(0)
 
     def batch(self, label: str) -> DataFrame | None:
         """The rows that were written under a label; None if no such write has finished."""
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a batch label may hold only letters, digits, '_', '.' and '-': {label!r}")
         candidates = self._batches(f"*-{label}/_SUCCESS") if label else []
-        folders = [batch.folder for batch in candidates if batch.label == label]
-        return self._scan(folders) if folders else None
+        labelled = [batch for batch in candidates if batch.label == label]
+        return self._written(labelled) if labelled else None
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add the rows, all or none, and return them as read back. They must have the table's columns and types."""
         if self._schema is None and self.exists():
             self._schema = self.read().schema
-        if self._schema is not None and _column_types(rows.schema) != _column_types(self._schema):
-            raise ValueError(f"{self.path} holds {self._schema.simpleString()}, not {rows.schema.simpleString()}")
         return self._write(rows, "append", label)
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
@@ -85,37 +101,128 @@ class Table:
         """The numbers of the batches that make up the table now, oldest first."""
         return [batch.number for batch in self._live_batches()]
 
+    def last_label(self) -> str | None:
+        """The label of the latest finished write; None before the first."""
+        return next((batch.label for batch in reversed(self._batches())), None)
+
     def obsolete_folders(self) -> list[str]:
-        """Superseded and abandoned batch folders, which may be expired once no reader or restart needs them."""
+        """Superseded and abandoned folders, which may be expired once no reader or restart needs them."""
         live = self._live_batches()
         newest = live[-1].number if live else 0
         return [batch.folder for batch in self._batches("*") if batch.number < newest and batch not in live]
 
-    def _write(self, rows: DataFrame, mode: str, label: str) -> DataFrame:
+    def _write(self, rows: DataFrame, mode: str, label: str, subfolders: Sequence[str] = ()) -> DataFrame:
         finished = self.batch(label)
         if finished is not None:
             return finished
-        folder = f"{self.path}/{self._next_number():06d}-{mode}-{label}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        if mode != "replace" and self._schema is not None and _column_types(rows.schema) != _column_types(self._schema):
+            raise ValueError(f"{self.path} holds {self._schema.simpleString()}, not {rows.schema.simpleString()}")
+        number = 1 + max((batch.number for batch in self._batches("*")), default=0)
+        folder = f"{self.path}/batch={number:06d}-{mode}-{label}"
+        for name in subfolders:
+            make_folder(self.spark, f"{folder}/{name}")
+        writer = self._writer(rows, mode).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.mode("append" if subfolders else "error").parquet(folder)
         if mode == "replace" or self._schema is None:
             self._schema = rows.schema
-        return self._scan([folder])
+        return self._written([_Batch(number, mode, label, folder)])
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
+        return rows.write
+
+    def _rows(self, live: Sequence[_Batch], base: DataFrame | None) -> DataFrame:
+        parts = [] if base is None or (live and live[0].mode == "replace") else [base]
+        if live:
+            parts.append(self._scan(live))
+        if not parts:
+            raise FileNotFoundError(f"no complete batch has been written to {self.path}")
+        return reduce(lambda rows, more: rows.unionByName(more), parts)
+
+    def _written(self, batches: Sequence[_Batch]) -> DataFrame:
+        return self._scan(batches)
+
+    def _scan(self, batches: Sequence[_Batch]) -> DataFrame:
         reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
-        return reader.parquet(*folders)
+        return reader.parquet(*(batch.folder for batch in batches))
 
     def _batches(self, pattern: str = "*/_SUCCESS") -> list[_Batch]:
         found = map(_BATCH_FOLDER.fullmatch, matching_paths(self.spark, f"{self.path}/{pattern}"))
-        return sorted(_Batch(int(name[2]), name[3] == "replace", name[4], name[1]) for name in found if name)
+        return sorted(_Batch(int(name[2]), name[3], name[4], name[1]) for name in found if name)
 
     def _live_batches(self) -> list[_Batch]:
         batches = self._batches()
-        first = max((batch.number for batch in batches if batch.replaces), default=0)
+        first = max((batch.number for batch in batches if batch.mode == "replace"), default=0)
         return [batch for batch in batches if batch.number >= first]
 
-    def _next_number(self) -> int:
-        return 1 + max((batch.number for batch in self._batches("*")), default=0)
+
+class PartitionedTable(Table):
+    """A table whose batches are written with ``partitionBy``, so that single partitions can be read and rewritten.
+
+    The partition column is derived and is not one of the table's columns. ``base`` gives those, and may be empty.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, base: DataFrame, partitioning: Partitioning):
+        super().__init__(spark, path, base)
+        self._name, self._value = partitioning
+
+    def read(self, only: Column | None = None) -> DataFrame:
+        """The rows as they are now; with ``only``, a condition on the partition column, those of some partitions."""
+        live = self._live_batches()
+        rows = self._rows(live, self._placed(self._base))
+        if rewritten := self._last_rewrites(live):
+            since = F.try_element_at(constant(rewritten, "map<string,int>"), F.col(self._name).cast("string"))
+            rows = rows.where(F.substring_index("batch", "-", 1).cast("int") >= F.coalesce(since, F.lit(0)))
+        return (rows if only is None else rows.where(only)).drop("batch", self._name)
+
+    def partitions_of(self, rows: DataFrame) -> list:
+        """The partitions that some rows belong to."""
+        return rows.agg(F.collect_set(self._value)).first()[0]
+
+    def read_partitions(self, partitions: Sequence) -> DataFrame:
+        """The rows of these partitions."""
+        return self.read(F.col(self._name).isin(*partitions))
+
+    def rewrite(self, partitions: Sequence, rows: DataFrame, label: str = "") -> DataFrame:
+        """Make the rows, which must belong to the given partitions, all that those hold. The others are left alone.
+
+        Rows read from those partitions are laid out well already. Pass any others through :meth:`regrouped`.
+        """
+        return self._write(rows, "rewrite", label, [f"{self._name}={value}" for value in partitions])
+
+    def regrouped(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that each partition gets few files, and one that holds much of the data several tasks."""
+        return rows.withColumn(self._name, self._value).hint("rebalance", self._name).drop(self._name)
+
+    def obsolete_folders(self) -> list[str]:
+        live = self._live_batches()
+        rewritten = self._last_rewrites(live)
+        return super().obsolete_folders() + [
+            folder
+            for batch in live
+            for value, folder in self._partition_folders(batch).items()
+            if batch.number < rewritten.get(value, 0)
+        ]
+
+    def _partition_folders(self, batch: _Batch) -> dict[str, str]:
+        return {path.rpartition("=")[2]: path for path in matching_paths(self.spark, f"{batch.folder}/{self._name}=*")}
+
+    def _last_rewrites(self, live: Sequence[_Batch]) -> dict[str, int]:
+        rewrites = (batch for batch in live if batch.mode == "rewrite")
+        return {value: batch.number for batch in rewrites for value in self._partition_folders(batch)}
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({"batch": F.lit("0"), self._name: self._value})
+
+    def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
+        laid_out = rows if mode == "rewrite" else self.regrouped(rows)
+        return laid_out.withColumn(self._name, self._value).write.partitionBy(self._name)
+
+    def _written(self, batches: Sequence[_Batch]) -> DataFrame:
+        return self._scan(batches).drop("batch", self._name)
+
+    def _scan(self, batches: Sequence[_Batch]) -> DataFrame:
+        reader = self.spark.read.schema(self._placed(self._base).schema).option("basePath", self.path)
+        return reader.parquet(*(batch.folder for batch in batches))
 
 
 class KeyedTable:
@@ -142,14 +249,18 @@ class KeyedTable:
             versions = versions.join(only, self._keys, "left_semi")
         return self._newest(versions).drop("_version")
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace the given rows, one per key, all or none."""
+    def last_label(self) -> str | None:
+        """The label of the latest finished upsert; None before the first."""
+        return self._log.last_label()
+
+    def upsert(self, rows: DataFrame, label: str = "") -> None:
+        """Insert or replace the given rows, one per key, all or none. A ``label`` is written only once."""
         numbers = self._log.batch_numbers()
         changes = rows.withColumn("_version", F.lit(max(numbers, default=0) + 1).cast("bigint"))
         if len(numbers) < self._compact_every:
-            self._log.append(changes)
+            self._log.append(changes, label)
         else:
-            self._log.replace(self._newest(self._log.read().unionByName(changes)))
+            self._log.replace(self._newest(self._log.read().unionByName(changes)), label)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         return latest_per_key(versions, self._keys, ["_version"])
@@ -165,10 +276,14 @@ def working_copy(rows: DataFrame, name: str) -> Table:
     return Table(rows.sparkSession, scratch_path(rows.sparkSession, name), base=rows)
 
 
-def with_unused_ids(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Give new rows serial numbers above every stored ``id``, and the stored table's column order.
+def with_unused_ids(written: DataFrame, stored: DataFrame) -> DataFrame:
+    """Give the rows of a Parquet table, as read from its files, the consecutive ``id`` values after the stored ones.
 
-    Each task numbers from a range of its own, so the numbers have gaps but need no shuffle.
+    A row's number is its place in its file plus the rows of the files before, so a retried task gives the same ids.
     """
     highest = F.coalesce(stored.agg(F.max("id")).scalar(), F.lit(0))
-    return rows.withColumn("id", highest + 1 + F.monotonically_increasing_id()).select(*stored.columns)
+    placed = written.withColumns({"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
+    before = F.sum("count").over(Window.partitionBy(F.lit(0)).orderBy("_file")) - F.col("count")
+    offsets = placed.groupBy("_file").count().select("_file", before.alias("_before"))
+    numbered = placed.join(offsets, "_file").withColumn("id", highest + 1 + F.col("_before") + F.col("_row"))
+    return numbered.drop("_file", "_row", "_before")

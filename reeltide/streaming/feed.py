@@ -2,39 +2,50 @@
 
 from __future__ import annotations
 
+import json
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from reeltide.runtime.files import read_file
 from reeltide.runtime.scratch import scratch_path
 from reeltide.runtime.sizing import estimated_bytes
 from reeltide.sources.dataset import SCHEMAS, load, table_path
+from reeltide.sources.table import KeyedTable, Table
 
+BYTES_PER_BATCH = 4 << 30
 _MIN_REPLAY_FILE_BYTES = 256 << 10
 
 
-def follow(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
-    """Stream the Parquet files that arrive in a folder, against the declared schema of an input table."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
+def follow(spark: SparkSession, folder: str, table: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    """Stream the Parquet files that arrive in a folder, against the declared schema of an input table.
+
+    A batch takes as many whole files as fit in ``bytes_per_batch``, and at least one.
+    """
+    return spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", bytes_per_batch).parquet(str(folder))
 
 
-def replay(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> DataFrame:
-    """Stream a whole stored table in about ``batches`` batches, to bring a new job up to date with history.
+def replay(spark: SparkSession, data_dir: str, table: str, only: Column | None = None, batches: int = 3) -> DataFrame:
+    """Stream a stored table, or ``only`` some of its rows, to bring a new job up to date with history.
 
-    A batch is made of whole files, so a table with too few of them is first rewritten, unchanged, as more.
+    It comes in about ``batches`` batches, or in more if those would exceed :data:`BYTES_PER_BATCH`. A batch is made of
+    whole files, so a table with too few of them is first rewritten, unchanged, as more.
     """
     rows, folder = load(spark, data_dir, table), table_path(data_dir, table)
-    if len(rows.inputFiles()) < max(batches, 2):
-        folder = scratch_path(spark, f"replay-{table}")
+    if only is not None or len(rows.inputFiles()) < max(batches, 2):
+        rows, folder = rows if only is None else rows.where(only), scratch_path(spark, f"replay-{table}")
         files_per_batch = math.ceil(estimated_bytes(rows) / batches / _MIN_REPLAY_FILE_BYTES)
         n_files = batches * min(files_per_batch, spark.sparkContext.defaultParallelism)
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_files)).parquet(folder)
         rows = spark.read.schema(rows.schema).parquet(folder)
-    return follow(spark, folder, table, files_per_batch=math.ceil(len(rows.inputFiles()) / batches))
+    # Half a file of slack keeps files of slightly different sizes from spilling into an extra batch.
+    share = estimated_bytes(rows) * (1 / batches + 0.5 / len(rows.inputFiles()))
+    return follow(spark, folder, table, min(math.ceil(share), BYTES_PER_BATCH))
 
 
 class StreamJob(ABC):
@@ -67,10 +78,20 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
+    def label(self, batch_id: int) -> str:
+        """What a batch writes under, so that a table can tell a replay from new input and from other streams."""
+        return f"stream-{self._query_id}-{batch_id}"
+
+    @cached_property
+    def _query_id(self) -> str:
+        return json.loads(read_file(self.spark, f"{self.folder}/checkpoint/metadata"))["id"]
+
 
-def batch_label(batch_id: int) -> str:
-    """The label under which a batch writes, so that a table can tell a replay from new input."""
-    return f"batch-{batch_id}"
+def news_for(follower: Table | KeyedTable, source: Table) -> tuple[DataFrame, str]:
+    """The rows that any job added to ``source`` since ``follower`` was last written, and its next write's label."""
+    last = follower.last_label()
+    rows = source.read() if last is None else source.added_after(int(last))
+    return rows, str(max(source.batch_numbers(), default=0))
 
 
 @contextmanager

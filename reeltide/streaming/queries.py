@@ -2,20 +2,36 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reeltide.functions.times import instant
 from reeltide.gates.rules import load_rules
+from reeltide.mart.build import build_mart
+from reeltide.plans.warehouse import Warehouse
 from reeltide.runtime.scratch import scratch_path
-from reeltide.sources.dataset import load
+from reeltide.sources.dataset import REPORTING_TIME, load, videos_only
+from reeltide.sources.table import PartitionedTable, by_day
 from reeltide.streaming.feed import replay
 from reeltide.streaming.intake import NewDocuments, RelevantVideos
 from reeltide.streaming.readings import HourlyActivity, LatestMetrics, ViewGains
 
 
+def _snapshot_table(stored: DataFrame) -> PartitionedTable:
+    spark = stored.sparkSession
+    return PartitionedTable(spark, scratch_path(spark, "snapshots"), stored, by_day("fetched_at"))
+
+
+def _by_video(rows: DataFrame) -> DataFrame:
+    return videos_only(rows).withColumnRenamed("external_id", "video_id")
+
+
 def stream_ingest_new_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the lake as a stream and store, once each, the documents that the document table lacks."""
-    job = NewDocuments(spark, scratch_path(spark, "new-documents"), load(spark, data_dir, "raw_content"))
-    return job.catch_up(replay(spark, data_dir, "lake_objects")).drop("body")
+    job = NewDocuments(spark, scratch_path(spark, "new-documents"), Warehouse(spark, data_dir).documents)
+    return job.catch_up(replay(spark, data_dir, "lake_objects"))
 
 
 def stream_gate_videos(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +51,8 @@ def stream_latest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_view_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the stream of readings and keep each video's 24-hour and 48-hour view gains current."""
-    job = ViewGains(spark, scratch_path(spark, "view-gains"))
+    snapshots = _snapshot_table(load(spark, data_dir, "raw_metrics_snapshots").limit(0))
+    job = ViewGains(spark, scratch_path(spark, "view-gains"), snapshots)
     return job.catch_up(replay(spark, data_dir, "raw_metrics_snapshots"))
 
 
@@ -43,3 +60,35 @@ def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the stream of readings by hour of event time: volume, items covered and unreadable views."""
     job = HourlyActivity(spark, scratch_path(spark, "hourly-activity"))
     return job.catch_up(replay(spark, data_dir, "raw_metrics_snapshots"))
+
+
+def stream_into_warehouse(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:
+    """Stream the lake and the last two days' readings into the stored tables, and rebuild the mart with view gains."""
+    warehouse = Warehouse(spark, data_dir)
+    is_recent = F.col("fetched_at") >= instant(now - timedelta(days=2))
+    snapshots = _snapshot_table(warehouse.input("raw_metrics_snapshots").where(~is_recent))
+    intake = NewDocuments(spark, scratch_path(spark, "new-documents"), warehouse.documents)
+    tracker = ViewGains(spark, scratch_path(spark, "view-gains"), snapshots)
+    streamed = intake.catch_up(replay(spark, data_dir, "lake_objects"))
+    gains = tracker.catch_up(replay(spark, data_dir, "raw_metrics_snapshots", only=is_recent))
+
+    documents = warehouse.documents.read()
+    return (
+        build_mart(documents, now, warehouse.mart)
+        .join(_by_video(documents).select("video_id", "fetched_at"), "video_id")
+        .join(_by_video(streamed).select("video_id", "object_key"), "video_id", "left")
+        .join(_by_video(snapshots.read()).groupBy("video_id").count(), "video_id", "left")
+        .join(gains.withColumnRenamed("external_id", "video_id"), "video_id", "left")
+        .select(
+            "video_id",
+            F.col("object_key").isNotNull().alias("is_new"),
+            "fetched_at",
+            "title",
+            "views_per_hour",
+            "vph_pct_in_category",
+            "is_trending",
+            F.coalesce("count", F.lit(0)).alias("n_readings"),
+            "delta_views_24h",
+            "delta_views_48h",
+        )
+    )

@@ -4,17 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from contextlib import ExitStack
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltide.functions.times import shift, utc_date, utc_hour_start
+from reeltide.functions.times import shift, start_of_date, utc_date, utc_hour_start
 from reeltide.metrics.deltas import DEFAULT_HORIZONS, anchor_readings, gains_from_anchors, latest_times, view_series
 from reeltide.operators.joins import lookup_join
-from reeltide.sources.table import KeyedTable, Table
-from reeltide.streaming.feed import StreamJob, batch_label, held
+from reeltide.sources.dataset import no_rows
+from reeltide.sources.table import KeyedTable, PartitionedTable, Table, by_day
+from reeltide.streaming.feed import StreamJob, held, news_for
 
 _ITEM = ["source", "external_id"]
+_ITEM_HOUR = """
+    source string, hour_start timestamp, external_id string, n_readings bigint, n_null_views bigint, batch_id bigint"""
 
 
 class LatestMetrics(StreamJob):
@@ -44,8 +48,8 @@ class LatestMetrics(StreamJob):
 class HourlyActivity(StreamJob):
     """Keeps, per source and hour of event time, the readings, the distinct items and the readings without views.
 
-    An exact distinct count under any lateness must remember every item of every hour. That memory is a table, of
-    which a batch reads only the days that it touches, instead of streaming state that could never expire.
+    An exact distinct count under any lateness must remember every item of every hour. That memory is a table by day,
+    of which a batch reads only the days that it touches, instead of streaming state that could never expire.
     """
 
     _HOUR = ["source", "hour_start"]
@@ -53,7 +57,8 @@ class HourlyActivity(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._item_hours = Table(spark, f"{self.folder}/item_hours")
+        empty = no_rows(spark, _ITEM_HOUR)
+        self.item_hours = PartitionedTable(spark, f"{self.folder}/item_hours", empty, by_day("hour_start"))
         self._hours = Table(spark, f"{self.folder}/hours")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -64,18 +69,17 @@ class HourlyActivity(StreamJob):
         tallied = batch.groupBy(*item_hour).agg(
             F.count("*").alias("n_readings"), F.count_if(F.col("view_count").isNull()).alias("n_null_views")
         )
-        stamped = tallied.withColumns({"dt": utc_date("hour_start"), "batch_id": F.lit(batch_id).cast("bigint")})
-        tallies = self._item_hours.append(stamped, batch_label(batch_id))
+        stamped = tallied.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        tallies = self.item_hours.append(stamped, self.label(batch_id))
 
         changes = tallies.withColumn("n_items", F.lit(1)).select(*self._HOUR, *self._FIGURES)
         if self._hours.exists():
-            days = tallies.agg(F.collect_set("dt")).first()[0]
-            same_days = self._item_hours.read().where(F.col("dt").isin(days))
+            same_days = self.item_hours.read_partitions(self.item_hours.partitions_of(tallies))
             seen_before = same_days.where(F.col("batch_id") < batch_id).join(tallies, item_hour, "left_semi")
             counted_twice = seen_before.select(*item_hour).distinct().select(*self._HOUR, F.lit(-1).alias("n_items"))
             changes = changes.unionByName(self._hours.read()).unionByName(counted_twice, allowMissingColumns=True)
         totals = changes.groupBy(*self._HOUR).agg(*(F.sum(name).alias(name) for name in self._FIGURES))
-        self._hours.replace(totals, batch_label(batch_id))
+        self._hours.replace(totals, self.label(batch_id))
 
     def result(self) -> DataFrame:
         return self._hours.read()
@@ -86,33 +90,41 @@ class ViewGains(StreamJob):
 
     Per video it remembers the latest reading and the prior one of each horizon. New priors can only come from these,
     from the batch, or from stored readings that a horizon has passed over because the latest reading moved on. So a
-    batch never has to go through its videos' whole history.
+    batch never has to go through its videos' whole history. Only the first one does, to take in what the table held
+    before. Readings that other jobs append between two batches count as well.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, horizons: Sequence[int] = DEFAULT_HORIZONS):
+    def __init__(
+        self, spark: SparkSession, folder: str, snapshots: PartitionedTable, horizons: Sequence[int] = DEFAULT_HORIZONS
+    ):
         super().__init__(spark, folder)
+        self._snapshots = snapshots
         self._horizons = horizons
         self._anchors = KeyedTable(spark, f"{self.folder}/anchors", ["external_id"])
-        self.snapshots = Table(spark, f"{self.folder}/snapshots")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self.snapshots.read() if self._anchors.exists() else None
-        dated = batch.withColumn("dt", utc_date("fetched_at"))
-        arrived = view_series(self.snapshots.append(dated, batch_label(batch_id)))
+        self._snapshots.append(batch, self.label(batch_id))
+        added, label = news_for(self._anchors, self._snapshots)
+        arrived = view_series(added)
         touched = latest_times(arrived)
-        if earlier is None:
-            self._anchors.upsert(anchor_readings(arrived, touched, self._horizons))
+        if not self._anchors.exists():
+            self._anchors.upsert(anchor_readings(arrived, touched, self._horizons), label)
             return
         with ExitStack() as caches:
             known = caches.enter_context(held(touched.join(self._anchors.read(only=touched), "external_id", "left")))
             newest = known.select("external_id", F.greatest("latest_at", "latest.fetched_at").alias("latest_at"))
-            candidates = arrived.unionByName(self._recalled(known, earlier, caches))
-            self._anchors.upsert(anchor_readings(candidates, newest, self._horizons))
+            candidates = arrived.unionByName(self._recalled(known, caches))
+            self._anchors.upsert(anchor_readings(candidates, newest, self._horizons), label)
 
     def result(self) -> DataFrame:
         return gains_from_anchors(self._anchors.read(), self._horizons)
 
-    def _recalled(self, known: DataFrame, earlier: DataFrame, caches: ExitStack) -> DataFrame:
+    def readings_since(self, day: date | None) -> DataFrame:
+        """The stored video readings from a UTC day on. Earlier partitions are not read."""
+        partitions = self._snapshots.read(F.col("dt") >= day)
+        return view_series(partitions.where(F.col("fetched_at") >= start_of_date(F.lit(day).cast("date"))))
+
+    def _recalled(self, known: DataFrame, caches: ExitStack) -> DataFrame:
         """The earlier readings that may be the latest or a prior one of the batch's videos now.
 
         Nearly all videos need only the last few days. Older days are read just for those that return after a silence.
@@ -122,10 +134,10 @@ class ViewGains(StreamJob):
         since = utc_date(shift(read_before, -max(self._horizons), "hour"))
         moved_on = known.where(F.col("latest_at") > read_before)
         first_day, usual_day = moved_on.agg(F.min(since), F.percentile_approx(since, 0.05)).first()
-        recent = view_series(earlier.where(F.col("dt") >= usual_day))
+        recent = self.readings_since(usual_day)
         if first_day == usual_day:
             return anchors.unionByName(recent)
-        older = view_series(earlier.where((F.col("dt") >= first_day) & (F.col("dt") < usual_day)))
+        older = self.readings_since(first_day).where(F.col("fetched_at") < start_of_date(F.lit(usual_day)))
         returning = caches.enter_context(held(moved_on.where(since < usual_day).select("external_id")))
         of_returning = lookup_join(older, returning, ["external_id"], "left_semi", spread_by="id")
         return anchors.unionByName(recent).unionByName(of_returning)

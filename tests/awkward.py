@@ -144,11 +144,21 @@ class _Tables:
             run, program = self.pick([1, 1, 1, 2, 3, 4, 5]), self.pick(["keywords", "competitors", "trending", "other"])
             sent = jan(29) + timedelta(seconds=self.random.randrange(60))
             received = self.pick([None, *(sent + timedelta(seconds=span) for span in (-1, 0, 1, 1, 2))])
-            place = (self.random.randrange(1, 4), self.pick(["robot", "US"]), self.pick([0, 1, 1, 1, 2, 2, 3]))
+            texts = [{"keywords": "Robot", "competitors": "BIG"}.get(program, "gb"), "US"]
+            place = (self.random.randrange(1, 4), self.pick(texts), self.pick([0, 1, 1, 1, 2, 2, 3]))
             status = self.pick([200] * 12 + [500, None])
             rows.append((page_id, run, program, *place, sent, received, status, self.page_body()))
         return [*rows, *rows[::9], (1000, 9, "keywords", 1, "robot", 1, jan(29), None, None, None)]
 
+    def api_requests(self) -> list[tuple]:
+        draw, rows = random.Random(2), []
+        for request_id in range(400):
+            call, endpoint = draw.randrange(250), draw.choice(["search.list", "captions.list", "videos.list", None])
+            sent = jan(29, draw.choice([-11, 0, 0, 0])) + timedelta(seconds=draw.randrange(-3, 3) / 2)
+            status = draw.choice([200, 200, 500, None])
+            rows.append((request_id, call, call % 12, "ingest", None, None, endpoint, None, sent, None, status))
+        return rows + rows[::9]
+
     def video_resources(self) -> list[tuple]:
         degrees = [None, float("nan"), 0.0, 0.0, 48.5, 48.5, -90.0, 90.0, 179.5, -180.0, 180.5]
         return [

@@ -59,3 +59,5 @@ def test_a_late_lookup_splits_a_version_and_merging_it_again_changes_nothing(spa
             ("a", jan(3), None, True, None, 5),
             ("b", jan(1), None, True, None, None),
         ]
+    rewritten = [len(list(batch.glob("bucket=*"))) for batch in sorted(tmp_path.glob("versions/batch=*"))]
+    assert rewritten == [2, 1, 1]

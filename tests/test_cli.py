@@ -1,12 +1,16 @@
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from reeltide.cli import main, ready_made_queries
+from reeltide.learning.topics import DEFAULT_LABELS
 from reeltide.plans.warehouse import Warehouse
+from reeltide.sources.landing import land_documents
 from reeltide.streaming.readings import LatestMetrics
 from tests.awkward import write_table
-from tests.support import files_under, jan, rows_of, stored_video
+from tests.support import files_under, jan, rows_of, stored_video, table, video_record
 
 
 @pytest.fixture
@@ -28,6 +32,55 @@ def test_ingest_takes_programs_queries_and_gate_lists(house):
     assert files_under(house.data_dir) == untouched
 
 
+@pytest.mark.parametrize("channels_file", ["channels.csv", "absent.csv"])
+def test_ingest_follows_hand_written_files_and_a_publish_time_bound(spark, tmp_path, caplog, channels_file):
+    listings = [
+        ("keywords", "No", 5),
+        ("keywords", "No", 4),
+        ("keywords", "unplanned", 5),
+        ("competitors", "@RIVAL", 1),
+        ("competitors", "@stranger", 5),
+        ("trending", "nz", 1),
+        ("trending", "US", 5),
+    ]
+    pages, records = [], []
+    for n, (program, text, day) in enumerate(listings):
+        body = json.dumps({"items": [{"id": {"videoId": f"v{n}"}, "contentDetails": {"videoId": f"v{n}"}}]})
+        pages.append((n, 1, program, n, text, 1, jan(9), jan(9), 200, body))
+        records.append(video_record(n, "the python course", categoryId="28", publishedAt=jan(day).isoformat()))
+    for name, rows in {"api_pages": pages, "video_resources": records, "channel_resources": []}.items():
+        write_table(tmp_path, name, rows)
+    (tmp_path / "channels.csv").write_text("channel_handle\nrival\n")
+    (tmp_path / "categories.yml").write_text("categories:\n  28: 'Tech & more'  # ours\nunused: [1]\n")
+    (tmp_path / "topics.yml").write_text(
+        'niche_topics:\n- No # sic\nrequired_topics: [Programming]\nallowed_categories:\n- "Tech & more"\nodd: 1\n'
+    )
+    house = Warehouse(spark, tmp_path, tmp_path / "warehouse")
+    files = ["--topics-file", tmp_path / "topics.yml", "--categories-file", tmp_path / "categories.yml"]
+    plan = ["--channels-file", tmp_path / channels_file, "--regions", "NZ", "--published-after", "2024-01-05T00:00Z"]
+    assert run(house, "ingest", "--rules", "starter", *files, *plan) == 0
+    watched = channels_file == "channels.csv"
+    assert rows_of(house.documents.read(), "external_id") == [("v0",), *[("v3",)] * watched, ("v5",)]
+    assert ("no channel file" in caplog.text) != watched
+
+
+def test_landed_documents_are_archived_and_restored_from_the_same_folder(spark, tmp_path, capsys):
+    snippets = [{"defaultAudioLanguage": language} for language in ("hi", "en", None)]
+    videos = [stored_video(n, f"v{n}", snippet=snippet) for n, snippet in enumerate(snippets)]
+    house = Warehouse(spark, tmp_path, tmp_path / "warehouse")
+    land_documents(table(spark, "raw_content", videos), house.lake_root)
+    assert [run(house, command, "--folder", house.lake_root) for command in ("archive", "insert-landed")] == [0, 0]
+    assert rows_of(house.documents.read().drop("id")) == [video[1:] for video in videos[1:]]
+    assert run(house, "obsolete") == 0
+    assert "raw_history" in capsys.readouterr().out
+
+
+def test_classify_has_labels_of_its_own_when_none_are_configured(house):
+    assert run(house, "classify", "--scorer", "label-names", "--niche-topics") == 0
+    labels = house.table("classified_videos").read().selectExpr("explode(map_keys(ml_classification.topic_scores))")
+    assert {label for (label,) in rows_of(labels)} == set(DEFAULT_LABELS)
+
+
 def test_check_exits_with_failure_and_writes_the_findings(house):
     assert run(house, "build-mart") == 0
     assert run(house, "check", "--findings", "staging.published_at.not_null") == 1

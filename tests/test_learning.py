@@ -6,15 +6,17 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import functions as F
 
 from reeltide.gates.language import with_language
 from reeltide.learning import engagement, queries
 from reeltide.learning.forecast import forecast_gains
+from reeltide.learning.label_names import LabelNameScorer
 from reeltide.learning.language import LearnedDetector
 from reeltide.learning.profiles import MART_INPUTS, performance_profiles
 from reeltide.learning.scorers import BatchScorer, ClassifierScorer
-from reeltide.learning.store import read_card
+from reeltide.learning.store import model_path, read_card
 from reeltide.learning.topics import classify
 from reeltide.mart.build import mart_rows
 from reeltide.runtime.session import settings
@@ -105,6 +107,24 @@ class TestTopics:
         topics = rows_of(classify(videos, scorer, ["Bread", "Robots"]), "fetch_id", "ml_classification.detected_topics")
         assert topics == [(1, ["Bread"]), (2, ["Robots"]), (3, ["Robots"])]
 
+    def test_without_evidence_all_labels_score_alike_and_an_unnamed_one_is_not_ruled_out(self, spark):
+        titles = ["how to bake a cake", "a servo", *["how to do robotics with a servo"] * 9, *["how to be a star"] * 30]
+        videos = table(spark, "video_resources", [video_record(n, title) for n, title in enumerate(titles)])
+        labels = ["Robotics", "Cooking"]
+        annotated = ClassifierScorer.from_annotations(videos, annotations(spark, "topic", {2: "Robotics"}), jan(9))
+        for scorer in (annotated, LabelNameScorer.fit(videos, labels)):
+            classified = rows_of(classify(videos, scorer, labels), "fetch_id", "ml_classification.topic_scores")
+            cake, servo = (dict(scores) for _, scores in classified[:2])
+            assert cake == {"Robotics": 0.5, "Cooking": 0.5}
+        assert servo["Robotics"] > servo["Cooking"] > 0
+
+    def test_any_number_of_labels_is_learned_from_their_names(self, spark):
+        labels = ["x" + "".join(chr(ord("a") + int(digit)) for digit in f"{n:03}") for n in range(501)]
+        videos = table(spark, "video_resources", [video_record(n, label) for n, label in enumerate(labels * 3)])
+        classified = classify(videos, LabelNameScorer.fit(videos, labels), labels)
+        found = rows_of(classified, "snippet.title", F.map_keys("ml_classification.topic_scores")[0])
+        assert np.mean([title == best for title, best in found]) > 0.97
+
     def test_a_text_that_breaks_the_model_costs_only_its_own_result(self, spark):
         def load_model():
             def count_mentions(texts, labels):
@@ -179,6 +199,18 @@ class TestForecast:
         rows = [(n, "youtube", *point, 0, 0) for n, point in enumerate(points)]
         readings = table(spark, "raw_metrics_snapshots", rows)
         assert rows_of(forecast_gains(readings, jan(2), tmp_path)) == [("a", 150, pytest.approx(100)), ("new", 7, 0)]
+        assert not any(LinearRegressionModel.load(model_path(tmp_path)).coefficients)
+
+    @pytest.mark.parametrize("n_examples", [5, 49, 50])
+    def test_one_method_learns_from_any_number_of_readings_however_old(self, spark, tmp_path, n_examples):
+        day_and_views = [(-60, 100), (-59.5, 200), (-58.5, 201)]
+        points = [(f"old{n}", jan(1, 12 + 24 * day), views) for n in range(n_examples) for day, views in day_and_views]
+        points += [("a", jan(1, 12), 100), ("a", jan(2), 200)]
+        readings = table(spark, "raw_metrics_snapshots", [(n, "youtube", *it, 0, 0) for n, it in enumerate(points)])
+        ((_, _, gain),) = rows_of(forecast_gains(readings, jan(2), tmp_path))
+        assert 1 <= gain < 2
+        assert read_card(spark, tmp_path)["n_training"] == n_examples
+        assert any(LinearRegressionModel.load(model_path(tmp_path)).coefficients)
 
 
 class TestProfiles:

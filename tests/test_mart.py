@@ -10,7 +10,7 @@ from reeltide.mart import queries
 from reeltide.mart import sql as statements
 from reeltide.mart.build import TABLE_COLUMNS, build_mart, features_path, mart_rows, publish_days
 from reeltide.mart.history import replay_trending
-from reeltide.mart.staging import create_staging_view, staged_videos
+from reeltide.mart.staging import STAGING_COLUMNS, create_staging_view, staged_videos
 from reeltide.operators.series import Calendar
 from reeltide.sources.dataset import load
 from reeltide.sources.table import Table
@@ -134,3 +134,19 @@ def test_the_mart_takes_two_shuffles_and_no_method_is_too_long_for_the_jit(spark
     assert final_plan(mart).count("Exchange") == 2
     mart.explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+def test_only_the_fields_behind_the_asked_for_columns_are_parsed(spark, awkward_data):
+    plan = final_plan(queries.engagement_metrics(spark, awkward_data))
+    assert "viewCount" in plan and "snippet" not in plan
+
+
+def test_every_column_can_be_asked_for_alone(spark, awkward_data):
+    raw = load(spark, awkward_data, "raw_content")
+    assert all(mart_rows(raw, NOW, [name]).columns == [name] for name in {*TABLE_COLUMNS, *STAGING_COLUMNS})
+
+
+def test_the_large_mart_is_ranked_and_joined_from_one_staged_table(spark, awkward_data, as_if_huge):
+    mart = mart_rows(load(spark, awkward_data, "raw_content"), NOW)
+    assert not any("raw_content" in file for file in mart.inputFiles())
+    assert "payload" not in final_plan(mart)

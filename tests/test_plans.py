@@ -1,24 +1,31 @@
 from __future__ import annotations
 
 import json
+import re
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from reeltide.gates.rules import load_rules
 from reeltide.plans import ingest as ingest_module
 from reeltide.plans import queries
 from reeltide.plans import refresh as refresh_module
 from reeltide.plans import sql as statements
-from reeltide.plans.archive import archive_non_english
+from reeltide.plans.archive import archive_folder, archive_non_english
 from reeltide.plans.backfill import backfill_channels
 from reeltide.plans.documents import insert_landed
-from reeltide.plans.ingest import ApiResponses, IngestSettings, ingest
+from reeltide.plans.ingest import ApiResponses, IngestSettings, first_unstored_passes, ingest, judged_candidates
+from reeltide.plans.lifecycle import lake_contents, land_archive_and_restore
 from reeltide.plans.refresh import refresh
 from reeltide.plans.warehouse import Warehouse
+from reeltide.runtime.files import move
+from reeltide.sources import partitions
 from reeltide.sources.landing import land_documents, read_landed
-from reeltide.sources.table import Table
+from reeltide.sources.moves import Journal
+from reeltide.sources.partitions import Publication
+from reeltide.sources.table import PartitionedTable, Table, by_day
 from tests.support import (
     Stopped,
     assert_matches_sql,
@@ -71,6 +78,11 @@ class TestIngest:
             assert payload.get("_channel_metadata", {}).get("subscriberCount") == row.subscriber_count
             assert payload.get("_source_flags") == ({"youtube_trending": True} if row.trending_seen else None)
 
+    def test_videos_are_chosen_without_shuffling_any_text(self, house, inputs, capsys):
+        first_unstored_passes(judged_candidates(*inputs), house.documents.read()).explain("formatted")
+        shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+        assert shuffled and not any(name in columns for columns in shuffled for name in ("snippet", "payload", "body"))
+
     def test_restarts_complete_table_lake_and_report_and_store_nothing_twice(self, spark, house, inputs, monkeypatch):
         def run() -> list[tuple]:
             return rows_of(ingest(*inputs, house.documents, house.lake_root, house.runs), "video_id")
@@ -98,9 +110,18 @@ class TestIngest:
 
 class TestRefresh:
     def test_a_stop_at_every_stage_ends_in_the_same_result(self, spark, house, inputs, monkeypatch):
-        for stage in ("backfill_channels", "build_mart", "check_mart", "publish_days"):
+        def move_one_day_and_stop(*arguments):
+            move(*arguments)
+            stop()
+
+        for target, step, stand_in in [
+            (refresh_module, "backfill_channels", stop),
+            (Publication, "stage", stop),
+            (refresh_module, "check_mart", stop),
+            (partitions, "move", move_one_day_and_stop),
+        ]:
             with monkeypatch.context() as patch, pytest.raises(Stopped):
-                patch.setattr(refresh_module, stage, stop)
+                patch.setattr(target, step, stand_in)
                 refresh(house, *inputs, jan(31))
         done = refresh(house, *inputs, jan(31))
 
@@ -109,12 +130,23 @@ class TestRefresh:
         published = spark.read.parquet(f"{house.lake_root}/features")
         assert rows_of(published, "video_id", "vph_pct_in_category") == [(row[0], row[6]) for row in expected]
         assert house.check_outcomes.read().count() == 13
-        assert house.documents.batch_numbers() == [2] and house.mart.batch_numbers() == [1]
+        assert house.documents.batch_numbers() == [1, 2]
+        counts = house.runs.read().drop("sample_keys", "duration_seconds")
+        assert_matches_sql(counts, statements.INGEST_RUN_COUNTS, house.data_dir)
+        assert not house.mart.exists() and not list(Path(house.lake_root).glob("features_*/**/*.parquet"))
 
         written = files_under(house.root)
         refresh(Warehouse(spark, house.data_dir, house.root), *inputs, jan(31))
         assert files_under(house.root) == written
 
+    def test_a_later_day_reads_only_the_runs_that_have_landed_more(self, house, inputs, monkeypatch):
+        (responses, settings), read = inputs, []
+        monkeypatch.setattr(refresh_module, "ingest", lambda pending, *_: read.append(rows_of(pending.run_sizes())))
+        lacking_a_page = responses._replace(pages=responses.pages.where("run_id < 4 OR page_no > 1"))
+        for day, landed_so_far in enumerate([lacking_a_page.of_runs(F.col("run_id") <= 4), responses, responses]):
+            refresh_module.ingest_new_runs(house, landed_so_far, settings, f"day-{day}")
+        assert [min((run for run, _ in sizes), default=None) for sizes in read] == [1, 4, None]
+
 
 def landed(key: str, day: int, **document: object) -> tuple:
     return key, jan(day), json.dumps(document, indent=2)
@@ -152,12 +184,21 @@ class TestBackfill:
 
     def test_limited_runs_work_through_the_channels_that_can_be_filled(self, spark, tmp_path):
         videos = [stored_video(n, f"v{n}", snippet={"channelId": channel}) for n, channel in enumerate("abbcd")]
-        documents = Table(spark, tmp_path, base=table(spark, "raw_content", videos))
+        documents = PartitionedTable(spark, tmp_path, table(spark, "raw_content", videos), by_day("fetched_at"))
         known = [{"lookup_id": n, "channel_id": channel, "fetched_at": jan(1)} for n, channel in enumerate("bcd")]
         lookups = table(spark, "channel_resources", known)
         reports = [backfill_channels(documents, lookups, channel_limit=2) for _ in range(3)]
         assert [(report.channels_to_backfill, report.rows_updated) for report in reports] == [(4, 3), (2, 1), (1, 0)]
 
+    def test_one_changed_row_rewrites_one_day(self, spark, tmp_path):
+        videos = [stored_video(n, f"v{n}", jan(1 + n // 2), snippet={"channelId": f"c{n}"}) for n in range(6)]
+        documents = PartitionedTable(spark, tmp_path, table(spark, "raw_content", videos), by_day("fetched_at"))
+        lookups = table(spark, "channel_resources", [{"lookup_id": 1, "channel_id": "c3", "fetched_at": jan(1)}])
+        backfill_channels(documents, lookups, label="a")
+        assert [folder.name for folder in tmp_path.glob("*/dt=*")] == ["dt=2024-01-02"]
+        assert rows_of(documents.batch("a"), "id") == [(2,), (3,)]
+        assert [row[0] for row in rows_of(documents.read()) if row in videos] == [0, 1, 2, 4, 5]
+
 
 class TestArchive:
     # The cut-off body is made up for these tests.
@@ -171,16 +212,61 @@ class TestArchive:
     ]
 
     @pytest.fixture
-    def lake(self, spark, tmp_path) -> Table:
-        return Table(spark, tmp_path, base=table(spark, "lake_objects", self.OBJECTS))
+    def lake(self, spark, tmp_path) -> PartitionedTable:
+        return PartitionedTable(spark, tmp_path, table(spark, "lake_objects", self.OBJECTS), by_day("last_modified"))
 
-    def test_objects_move_unchanged_and_replace_earlier_copies(self, lake):
+    def test_objects_move_unchanged_and_replace_earlier_copies(self, lake, tmp_path):
         assert archive_non_english(lake)[:2] == (4, 2)
         moved = [(f"archive/{key}", *rest) for key, *rest in self.OBJECTS[3:5]]
         assert rows_of(lake.read()) == [*moved, *self.OBJECTS[1:3], self.OBJECTS[5]]
         assert archive_non_english(lake)[:2] == (2, 0)
+        assert sorted(folder.name for folder in tmp_path.glob("*/dt=*")) == [f"dt=2024-01-0{day}" for day in (2, 3, 9)]
 
     def test_a_dry_run_only_reports(self, lake, tmp_path):
         assert archive_non_english(lake, dry_run=True, scan_limit=2)[:3] == (2, 1, [("raw/youtube/2.json", "hi")])
         assert rows_of(lake.read()) == self.OBJECTS
         assert files_under(tmp_path) == {}
+
+
+class TestArchiveFolder:
+    @pytest.fixture
+    def folder(self, spark, tmp_path) -> Path:
+        """A lake of both kinds of files: four documents landed by the library, and objects of one document each."""
+        root = tmp_path / "a lake+"
+        snippets = [{"defaultAudioLanguage": language} for language in ("en", "hi", None, "en")]
+        videos = [stored_video(n, f"v{n}", jan(1 + n // 3), snippet=snippet) for n, snippet in enumerate(snippets)]
+        land_documents(table(spark, "raw_content", videos), root)
+        for key, _, body in TestArchive.OBJECTS:
+            (root / key).parent.mkdir(parents=True, exist_ok=True)
+            (root / key).write_text(body)
+        return root
+
+    def test_a_dry_run_only_reports(self, spark, folder):
+        before = files_under(folder)
+        assert archive_folder(spark, folder, dry_run=True)[:2] == (8, 3)
+        assert files_under(folder) == before
+
+    def test_a_stopped_run_is_completed_without_losing_or_doubling_a_document(self, spark, folder, monkeypatch):
+        other_day = files_under(folder / "raw/source=youtube/dt=2024-01-02")
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            patch.setattr(Journal, "finish", stop)
+            archive_folder(spark, folder)
+        (half,) = folder.glob("journals/*/files/raw/*/*/*.json")
+        half.rename(folder / "raw/source=youtube/dt=2024-01-01" / half.name)
+
+        assert archive_folder(spark, folder)[:2] == (5, 0)
+        areas = rows_of(lake_contents(spark, folder), "external_id", "area")
+        assert areas == [("v0", "raw"), ("v1", "archive"), ("v2", "raw"), ("v3", "raw")]
+        for key, _, body in TestArchive.OBJECTS[3:5]:
+            assert (folder / "archive" / key).read_text() == body and not (folder / key).exists()
+        assert other_day.items() <= files_under(folder).items()
+        assert len(list(folder.glob("raw_history/**/*.json"))) == 2
+
+
+def test_the_whole_lifecycle_changes_nothing_when_run_again(spark, house, inputs):
+    rebuilt = Table(spark, f"{house.root}/rebuilt", house.documents.read().limit(0))
+    fates = [(area, restored) for *_, area, restored, _, _ in sql_rows(statements.LAKE_LIFECYCLE, house.data_dir)]
+    expected = (len(fates), *map(fates.count, [("archive", False), ("raw", True), ("raw", False)]))
+    assert land_archive_and_restore(house, *inputs, rebuilt) == expected
+    assert land_archive_and_restore(house, *inputs, rebuilt) == (len(fates), 0, 0, expected[3])
+    assert set(rows_of(rebuilt.read().drop("id"))) <= set(rows_of(house.documents.read().drop("id")))

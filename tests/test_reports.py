@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reeltide.mart.queries import cohort_percentiles
 from reeltide.reports import queries, velocity
 from reeltide.reports import sql as statements
-from reeltide.reports.collection import quota_by_day
+from reeltide.reports.collection import api_calls, quota_by_day, run_budgets
 from reeltide.reports.links import link_campaigns
 from reeltide.reports.niches import niches
 from reeltide.reports.search import search
@@ -83,12 +83,33 @@ def test_videos_stuffed_with_tags_are_not_paired_out(spark):
     assert rows_of(found.groupBy("niche_size").count()) == [(1, 20_002), (40_000, 40_000)]
 
 
-def test_quota_is_charged_once_per_attempt_on_the_day_of_the_quotas_zone(spark):
-    attempts = [(1, "keywords", jan(1, 12), 200), (2, "keywords", jan(1, 14), None), (3, "trending", jan(2), 200)] * 2
-    names = ("page_id", "program", "requested_at", "http_status")
-    pages = table(spark, "api_pages", [dict(zip(names, attempt, strict=True)) for attempt in attempts])
-    usage = quota_by_day(pages, daily_quota=100, time_zone="Australia/Sydney")
-    assert rows_of(usage) == [(jan(1).date(), 1, 100, 0, 0), (jan(2).date(), 2, 101, 100, -1)]
+def test_long_lists_that_overlap_in_many_ways_are_not_paired_out(spark):
+    draw, pool = random.Random(1), [f"t{n}" for n in range(8000)]
+    found = niches(with_snippets(spark, [{"tags": draw.sample(pool, 4000)} for _ in range(20)]))
+    assert rows_of(found.where("n_videos > 1").select("niche").distinct()) == [("t0",)]
+
+
+def test_a_call_is_charged_once_if_answered_on_the_quota_day_of_its_start(spark):
+    # The quota day changes at 13:00 UTC.
+    attempts = [
+        (1, 1, "keywords", 1, "a", 1, jan(1, 12), None, 500, None),
+        (2, 1, "keywords", 1, "a", 1, jan(1, 13), None, 200, None),
+        (3, 2, "keywords", 1, "a", 1, jan(1, 14), None, None, None),
+        (4, 2, "competitors", 1, "@b", 1, jan(1, 15), None, 200, None),
+        (5, 3, "trending", 1, "US", 1, jan(1, 16), None, 200, None),
+    ]
+    names = ("request_id", "call_id", "run_id", "endpoint", "requested_at", "http_status")
+    logged = [(1, 1, 9, "captions.list", jan(1, 13), 200), (2, 1, 9, "captions.list", jan(1, 13), 200)]
+    logged += [(3, 2, 2, None, jan(1, 14), 200), (4, 3, 9, "search.list", jan(1, 15), 200)]
+    pages = table(spark, "api_pages", attempts * 2)
+    requests = table(spark, "api_requests", [dict(zip(names, row, strict=True)) for row in logged])
+    usage = quota_by_day(api_calls(pages, requests), daily_quota=150)
+    assert rows_of(usage) == [(jan(1).date(), 1, 100, 0, 50), (jan(2).date(), 6, 153, 100, 0)]
+    assert rows_of(run_budgets(pages, requests, page_limit=1, daily_quota=153)) == [
+        (1, jan(1, 12), 101, 153, True, 100),
+        (2, jan(1, 14), 104, 103, False, 2),
+        (3, jan(1, 16), 2, 1, False, 1),
+    ]
 
 
 @pytest.fixture(scope="module", params=["sample", "generated"])

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from reeltide.operators.joins import lookup_join
-from reeltide.runtime.scratch import materialize, scratch_path
+from reeltide.runtime.files import path_exists
+from reeltide.runtime.scratch import materialize, scratch_path, working_tables
 from reeltide.runtime.session import settings
 from reeltide.runtime.sizing import across_cores
 from tests.support import final_plan, rows_of
@@ -36,6 +37,14 @@ def test_materialized_rows_are_computed_once(spark):
     assert rows_of(fixed) == rows_of(fixed.select("*"))
 
 
+def test_working_tables_go_when_their_block_ends_and_nothing_else_does(spark):
+    with working_tables(spark, "test") as keep:
+        passing = keep(spark.range(3), "numbers")
+        lasting = materialize(passing, "test")
+    assert not any(path_exists(spark, file) for file in passing.inputFiles())
+    assert rows_of(lasting) == [(0,), (1,), (2,)]
+
+
 @pytest.mark.parametrize("n_row_groups", [1, 20])
 def test_a_table_is_spread_only_when_it_has_too_few_row_groups(spark, tmp_path, n_row_groups):
     draw, path = random.Random(1), str(tmp_path / "some texts.parquet")

@@ -1,17 +1,33 @@
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from reeltide.gates.rules import load_rules
+from reeltide.mart.sql import mart
 from reeltide.metrics.deltas import latest_gains
+from reeltide.plans.documents import insert_landed
+from reeltide.plans.warehouse import Warehouse
 from reeltide.sources.dataset import load
 from reeltide.streaming import queries
 from reeltide.streaming import sql as statements
 from reeltide.streaming.feed import follow, replay
 from reeltide.streaming.intake import NewDocuments, RelevantVideos
 from reeltide.streaming.readings import HourlyActivity, LatestMetrics, ViewGains
-from tests.support import assert_matches_sql, jan, rows_of, sql_rows, stated_in_sql, stop, table
+from tests.awkward import write_table
+from tests.support import (
+    assert_matches_sql,
+    final_plan,
+    jan,
+    rows_of,
+    sql_rows,
+    stated_in_sql,
+    stop,
+    stored_video,
+    table,
+)
 
 
 @stated_in_sql(queries, statements)
@@ -20,7 +36,7 @@ def test_query_matches_its_sql(spark, data_root, query, sql):
 
 
 def assert_one_copy_of_each_new_document(result, data_dir) -> None:
-    copies, kept = sql_rows(statements.UNSTORED_LANDED_COPIES, data_dir), rows_of(result.drop("body"))
+    copies, kept = sql_rows(statements.UNSTORED_LANDED_COPIES, data_dir), rows_of(result)
     assert [row[:2] for row in kept] == sorted({copy[:2] for copy in copies}) != []
     assert set(kept) <= set(copies)
 
@@ -71,10 +87,10 @@ class TestResuming:
         assert_matches_sql(run_with_a_stop(job_class, "raw_metrics_snapshots"), sql, awkward_data)
 
     def test_view_gains_store_every_reading_once(self, spark, run_with_a_stop, awkward_data, tmp_path):
-        gains = run_with_a_stop(ViewGains, "raw_metrics_snapshots")
+        snapshots = Warehouse(spark, tmp_path).snapshots
+        gains = run_with_a_stop(ViewGains, "raw_metrics_snapshots", snapshots)
         assert_matches_sql(gains, statements.STREAM_VIEW_DELTAS, awkward_data)
-        stored = ViewGains(spark, tmp_path).snapshots.read().drop("dt")
-        assert rows_of(stored) == rows_of(load(spark, awkward_data, "raw_metrics_snapshots"))
+        assert rows_of(snapshots.read()) == rows_of(load(spark, awkward_data, "raw_metrics_snapshots"))
 
     def test_relevant_videos(self, spark, run_with_a_stop, awkward_data):
         gating = (load_rules(spark, awkward_data), load(spark, awkward_data, "channel_resources"))
@@ -83,13 +99,17 @@ class TestResuming:
         assert_matches_sql(kept.select(*columns), statements.STREAM_GATE_VIDEOS, awkward_data)
 
     def test_new_documents(self, spark, run_with_a_stop, awkward_data):
-        kept = run_with_a_stop(NewDocuments, "lake_objects", load(spark, awkward_data, "raw_content"))
+        documents = Warehouse(spark, awkward_data).documents
+        n_stored = documents.read().count()
+        kept = run_with_a_stop(NewDocuments, "lake_objects", documents)
         assert_one_copy_of_each_new_document(kept, awkward_data)
+        assert len(set(rows_of(documents.read(), "id"))) == documents.read().count() == n_stored + kept.count()
+        assert insert_landed(documents, load(spark, awkward_data, "lake_objects")) == 0
 
 
 def test_gains_are_current_after_each_batch_however_late_readings_come(spark, tmp_path):
     hours_per_batch = [[100, 130, 150, 160], [190], [10, 165, 141], [900], [876, 3]]
-    arrivals, job = str(tmp_path / "arrivals"), ViewGains(spark, tmp_path / "job")
+    arrivals, job = str(tmp_path / "arrivals"), ViewGains(spark, tmp_path / "job", Warehouse(spark, tmp_path).snapshots)
     for hours in hours_per_batch:
         rows = [(hour, "youtube", "a", jan(1, hour), hour**2, 0, 0) for hour in hours]
         table(spark, "raw_metrics_snapshots", rows).coalesce(1).write.mode("append").parquet(arrivals)
@@ -102,9 +122,57 @@ def test_a_video_that_returns_after_a_silence_finds_its_prior_far_back(spark, tm
     busy = [f"busy{n}" for n in range(60)]
     first = [*((name, 600) for name in busy), *(("silent", hour) for hour in (10, 40, 55, 60))]
     second = [*((name, 601) for name in busy), ("silent", 80)]
-    arrivals, job = str(tmp_path / "arrivals"), ViewGains(spark, tmp_path / "job")
+    arrivals, job = str(tmp_path / "arrivals"), ViewGains(spark, tmp_path / "job", Warehouse(spark, tmp_path).snapshots)
     for points in (first, second):
         rows = [(1000 * hour + n, "youtube", name, jan(1, hour), hour, 0, 0) for n, (name, hour) in enumerate(points)]
         table(spark, "raw_metrics_snapshots", rows).coalesce(1).write.mode("append").parquet(arrivals)
         current = job.catch_up(follow(spark, arrivals, "raw_metrics_snapshots"))
     assert rows_of(current.where("external_id = 'silent'")) == [("silent", jan(1, 80), 80, 80 - 55, 80 - 10)]
+    plan = final_plan(job.readings_since(jan(25).date()))
+    assert re.search(r"PartitionFilters: \[[^]]*dt#\d+ >= 2024-01-25", plan)
+
+
+def test_what_other_jobs_store_between_two_batches_counts(spark, tmp_path):
+    house = Warehouse(spark, tmp_path)
+    gains = ViewGains(spark, tmp_path / "gains", house.snapshots)
+    intake = NewDocuments(spark, tmp_path / "intake", house.documents)
+
+    def arrive(job, layout, row):
+        table(spark, layout, [row]).coalesce(1).write.mode("append").parquet(str(tmp_path / layout))
+        return job.catch_up(follow(spark, tmp_path / layout, layout))
+
+    def reading(day: int) -> tuple:
+        return day, "youtube", "a", jan(day), day**2, 0, 0
+
+    def landed(name: str) -> tuple:
+        return f"raw/youtube/dt=2024-01-01/{name}.json", jan(1), f'{{"id": "{name}"}}'
+
+    arrive(gains, "raw_metrics_snapshots", reading(1))
+    house.snapshots.append(table(spark, "raw_metrics_snapshots", [reading(9)]))
+    assert rows_of(arrive(gains, "raw_metrics_snapshots", reading(8))) == [("a", jan(9), 81, 81 - 64, 81 - 1)]
+    arrive(intake, "lake_objects", landed("a"))
+    house.documents.append(table(spark, "raw_content", [stored_video(70, "b")]))
+    arrive(intake, "lake_objects", landed("b"))
+    arrive(intake, "lake_objects", landed("c"))
+    assert rows_of(house.documents.read(), "id", "external_id") == [(1, "a"), (70, "b"), (71, "c")]
+
+
+def test_streamed_documents_and_readings_reach_the_mart(spark, awkward_data, tmp_path):
+    result = queries.stream_into_warehouse(spark, awkward_data)
+    chosen = rows_of(result.where("is_new"), "video_id", "fetched_at")
+    copies = f"""
+        SELECT 0, source, external_id, last_modified, body
+        FROM ({statements.UNSTORED_LANDED_COPIES}) JOIN lake_objects USING (object_key, last_modified)
+        WHERE source = 'youtube'"""
+    unstored = sql_rows(copies, awkward_data)
+    assert [video_id for video_id, _ in chosen] == sorted({row[2] for row in unstored}) != []
+
+    streamed = [row for row in unstored if row[2:4] in chosen]
+    write_table(tmp_path, "raw_content", sql_rows("FROM raw_content", awkward_data) + streamed)
+    write_table(tmp_path, "raw_metrics_snapshots", sql_rows("FROM raw_metrics_snapshots", awkward_data))
+    expected = f"""
+        SELECT video_id, title, views_per_hour, vph_pct_in_category, is_trending,
+               (SELECT count(*) FROM raw_metrics_snapshots WHERE (source, external_id) = ('youtube', video_id))
+               AS n_readings, delta_views_24h, delta_views_48h
+        FROM ({mart()}) LEFT JOIN ({statements.STREAM_VIEW_DELTAS}) ON external_id = video_id"""
+    assert_matches_sql(result.drop("is_new", "fetched_at"), expected, tmp_path)

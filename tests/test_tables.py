@@ -6,7 +6,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from reeltide.sources.table import KeyedTable, Table, with_unused_ids
+from reeltide.runtime.scratch import materialize
+from reeltide.sources.table import KeyedTable, PartitionedTable, Partitioning, Table, with_unused_ids
 from tests.support import files_under, rows_of
 
 
@@ -26,7 +27,7 @@ def test_appends_add_and_a_replacement_starts_over(spark, tmp_path):
     table.append(spark.range(5, 6))
     assert ids(Table(spark, tmp_path).read()) == [0, 5, 10, 20]
     assert ids(before) == [0, 1, 2]
-    assert [Path(folder).name for folder in table.obsolete_folders()] == ["000001-append-", "000002-append-"]
+    assert [Path(folder).name for folder in table.obsolete_folders()] == [f"batch=00000{n}-append-" for n in (1, 2)]
 
 
 @pytest.mark.parametrize("write", [Table.append, Table.replace])
@@ -89,7 +90,22 @@ def test_upserts_keep_the_newest_row_of_each_key_across_compactions(spark, tmp_p
 
 
 @pytest.mark.parametrize("n_stored", [0, 50])
-def test_new_ids_are_unique_and_above_the_stored_ones(spark, n_stored):
-    new = ids(with_unused_ids(spark.range(40, numPartitions=4), spark.range(n_stored)))
-    assert len(set(new)) == 40
-    assert min(new) >= n_stored
+def test_new_ids_follow_the_stored_ones_without_gaps(spark, n_stored):
+    written = materialize(spark.range(40, numPartitions=4), "test")
+    assert ids(with_unused_ids(written, spark.range(1, n_stored + 1))) == list(range(n_stored + 1, n_stored + 41))
+
+
+def test_single_partitions_are_read_rewritten_and_emptied(spark, tmp_path):
+    def opened() -> PartitionedTable:
+        return PartitionedTable(spark, tmp_path, spark.range(0, 30, 10), Partitioning("ten", F.expr("id div 10")))
+
+    opened().append(spark.range(1, 31, 10))
+    opened().rewrite([0, 1], spark.range(15, 16))
+    opened().append(spark.range(2, 3))
+    assert ids(opened().read()) == [2, 15, 20, 21]
+    assert ids(opened().read_partitions([2])) == [20, 21]
+    assert ids(opened().added_after(1)) == [2]
+    assert [Path(folder).name for folder in opened().obsolete_folders()] == ["ten=0", "ten=1"]
+    with pytest.raises(PySparkException):
+        opened().rewrite([2], spark.range(22, 24).where(F.assert_true(F.col("id") < 23).isNull()))
+    assert ids(opened().read()) == [2, 15, 20, 21]
