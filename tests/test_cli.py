@@ -34,6 +34,7 @@ def test_ingest_takes_programs_queries_and_gate_lists(house):
 
 @pytest.mark.parametrize("channels_file", ["channels.csv", "absent.csv"])
 def test_ingest_follows_hand_written_files_and_a_publish_time_bound(spark, tmp_path, caplog, channels_file):
+    pytest.importorskip("yaml")
     listings = [
         ("keywords", "No", 5),
         ("keywords", "No", 4),
