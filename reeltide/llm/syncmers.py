@@ -20,6 +20,13 @@ from reeltide.llm.corpus import or_empty
 # Thai, kana and Han characters. These scripts put no spaces between words, so each character is a token.
 _UNSPACED = r"\x{0E00}-\x{0E7F}\x{3040}-\x{9FFF}"
 _TOKEN = rf"[^\s{_UNSPACED}]+|\S"
+# One range around them all is far quicker to test, and most texts have nothing in it.
+_MAYBE_UNSPACED = r"[\x{0E00}-\x{9FFF}]"
+
+
+def _tokens(text: Column) -> Column:
+    mixed, spaced = (F.regexp_extract_all(text, F.lit(pattern), 0) for pattern in (_TOKEN, r"\S+"))
+    return F.when(text.rlike(_MAYBE_UNSPACED), mixed).otherwise(spaced)
 
 
 def _starts(items: Column, width: int) -> Column:
@@ -51,8 +58,7 @@ class Syncmers:
 
         A text too short to have one gets a single anchor for all its tokens. That includes null and empty texts.
         """
-        token_hashes = F.transform(F.regexp_extract_all(or_empty(text), F.lit(_TOKEN), 0), lambda t: F.xxhash64(t))
-        return bind(token_hashes, self._anchors)
+        return bind(F.transform(bind(or_empty(text), _tokens), lambda token: F.xxhash64(token)), self._anchors)
 
     def _anchors(self, tokens: Column) -> Column:
         def anchors_at(starts: Column) -> Column:
