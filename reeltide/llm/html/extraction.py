@@ -68,7 +68,7 @@ def train_labeller(sample: Sequence[str], n_layouts: int = N_LAYOUTS) -> BiLstm:
 
 def extract_texts(htmls: pa.Array, labeller: BiLstm) -> pa.Array:
     """The main text of each page of a batch."""
-    pages = list(map(read_blocks, htmls.to_pylist()))
+    pages = [read_blocks(html.decode(errors="replace")) for html in htmls.cast(pa.large_binary()).to_pylist()]
     is_main = labeller.log_odds(block_vectors(pages), np.array([len(blocks) for blocks in pages])) > 0
     chosen = map(compress, pages, _by_page(is_main, pages))
     return pa.array(["\n\n".join(block.text for block in blocks) for blocks in chosen], pa.string())

@@ -37,7 +37,8 @@ class _Layout:
             main = self._section("main", main)
         above = self._some("header", "menu", "notice", "advert", "sidebar", "form", most=4)
         below = self._some("comments", "sidebar", "advert", "form", "notice", most=3) + self._some("footer", most=4)
-        return self._chance.choice(["{}", "{}", "<div>{}</div>"]).format(above + main + below)
+        frames = ["{}", "<div>{}</div>", "<form>{}</form>", "<table><tr><td>{}</td></tr></table>"]
+        return self._chance.choices(frames, [9, 4, 1, 1])[0].format(above + main + below)
 
     def _text(self, *typical_lengths: int) -> str:
         count = self._chance.randint(1, self._chance.choice(typical_lengths))
@@ -72,7 +73,9 @@ class _Layout:
         if cue == "comments":
             return self._section(cue, heading + "".join(self._comment() for _ in range(self._chance.randint(1, 4))))
         prose = self._repeat("<p>{}</p>", 2, 15, 80 if self._explicitness == 1 else 25)
-        return self._section(cue, heading + self._chance.choice([self._text(15), prose, self._links()]))
+        content = heading + self._chance.choice([self._text(15), prose, self._links()])
+        is_teaser = cue == "sidebar" and self._explicitness == 1 and self._chance.random() < 0.3
+        return self._section(cue, f"<article>{content}</article>" if is_teaser else content)
 
     def _some(self, *cues: str, most: int) -> str:
         count = min(self._chance.randint(0, most), len(cues))
@@ -82,6 +85,8 @@ class _Layout:
         def filled(outer: str, inner: str, most: int, *lengths: int) -> str:
             return outer.format(self._repeat(f"<{inner}>{_MAIN}{{}}</{inner}>", most, *lengths))
 
+        if self._chance.random() < 0.04:
+            return f"{_MAIN}{self._text(150)}<hr>"
         if self._chance.random() < 0.7:
             link = self._chance.choice(["", "", f" <a href=x>{self._text(4)}</a> {self._text(20)}"])
             return f"<p>{_MAIN}{self._text(10, 60, 150, 150)}{link}</p>"

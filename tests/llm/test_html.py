@@ -36,6 +36,7 @@ LAYOUTS = {
         <div class="comment-list"><div>{REMARK}</div></div><div class="site-footer">Imprint</div>""",
     "intrusions": f"""<article>{ARTICLE.replace("<h2>", f'<div class="ad">{REMARK}</div><h2>')}
         <form><label>Your e-mail</label><input><button>Send</button></form><footer>Filed in news</footer></article>""",
+    "one form": f"<form><nav>{LINKS}</nav><article>{ARTICLE}</article><aside><article>{REMARK}</article></aside>",
     "anonymous": f"<div>{LINKS}</div><div>{ARTICLE}</div><div><h4>More</h4>{LINKS}</div><div>Printed in 2024</div>",
 }
 
