@@ -27,7 +27,7 @@ from reeltide.llm.corpus import KEY, keyed, or_empty, words_of
 from reeltide.llm.lempel_ziv import cut_blocks, factorise
 from reeltide.llm.spans import WORD, cut_out, united_spans
 from reeltide.llm.words import Words
-from reeltide.operators.joins import lookup_join
+from reeltide.operators.joins import lookup_join, sift, sifted_join
 from reeltide.runtime.scratch import Keep, materialize, working_tables
 
 WINDOW = 50
@@ -50,7 +50,7 @@ def _locate_blocks(texts: pa.Array, window: int) -> pa.Array:
 
 
 def _shared_blocks(texts: DataFrame, window: int, blocks_per_part: int, keep: Keep) -> DataFrame:
-    """The blocks whose anchor occurs under more than one id, with their ``words`` and the ``part`` they are dealt to."""
+    """The blocks whose anchor occurs under more than one id, with their ``words`` and their ``part``."""
     located = computed(
         or_empty("text"),
         lambda: partial(_locate_blocks, window=window),
@@ -63,10 +63,10 @@ def _shared_blocks(texts: DataFrame, window: int, blocks_per_part: int, keep: Ke
         .where("shared")
         .select("anchor", F.ceil(F.col("n") / blocks_per_part).alias("n_parts"))
     )
-    place = F.xxhash64(*KEY, "start")
+    anchors, place = keep(anchors, "anchors"), F.xxhash64(*KEY, "start")
     part = F.xxhash64("anchor", F.pmod(place, "n_parts")).alias("part")
     wanted = (
-        lookup_join(blocks, keep(anchors, "anchors"), ["anchor"], "inner", spread_by=place)
+        lookup_join(sift(blocks, anchors, ["anchor"])[0], anchors, ["anchor"], "inner", place, skewed_like=blocks)
         .groupBy(*KEY)
         .agg(F.collect_list(F.struct(part, (F.col("n_parts") > 1).alias("crowded"), "start", "length")).alias("blocks"))
     )
@@ -79,7 +79,7 @@ def _shared_blocks(texts: DataFrame, window: int, blocks_per_part: int, keep: Ke
             ),
         ),
     )
-    return texts.join(wanted, KEY).select(*KEY, F.inline(filled))
+    return sifted_join(texts, keep(wanted, "wanted"), KEY).select(*KEY, F.inline(filled))
 
 
 def _whole_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +146,7 @@ def long_factors(documents: DataFrame, window: int = WINDOW, blocks_per_part: in
 
 def repeated_passages(documents: DataFrame, window: int = WINDOW, blocks_per_part: int = BLOCKS_PER_PART) -> DataFrame:
     """``doc_id, variant, spans``: the words that some of the :func:`long_factors` cover."""
-    return united_spans(long_factors(documents, window, blocks_per_part))
+    return materialize(united_spans(long_factors(documents, window, blocks_per_part)), "repeated-passages")
 
 
 def remove_repeated_passages(
