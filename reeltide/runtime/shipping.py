@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import importlib.util
 import io
 import zipfile
 from functools import lru_cache
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from reeltide.runtime.files import write_file
+from reeltide.runtime.files import matching_paths, write_file
 from reeltide.runtime.scratch import scratch_path
 
 _PACKAGE = Path(__file__).parents[1]
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Hand the library's sources to the executors, once per application."""
+    """Hand the library's sources to the executors, once per application and only if they lack it."""
     _ship_to(spark.sparkContext.applicationId)
 
 
@@ -24,10 +27,13 @@ def ship_library(spark: SparkSession) -> None:
 def _ship_to(_application: str) -> None:
     if not _PACKAGE.is_dir():
         return  # It runs from an archive, which spark-submit has already handed out.
-    spark, archive = SparkSession.active(), io.BytesIO()
+    spark, archive, name = SparkSession.active(), io.BytesIO(), _PACKAGE.name
+    is_installed = F.arrow_udf(lambda _: pa.array([importlib.util.find_spec(name) is not None]), "boolean")
+    if spark.range(1, numPartitions=1).select(is_installed("id")).collect()[0][0]:
+        return
     with zipfile.ZipFile(archive, "w") as sources:
         for source in sorted(_PACKAGE.rglob("*.py")):
             sources.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
     path = f"{scratch_path(spark, 'library')}.zip"
     write_file(spark, path, archive.getvalue())
-    spark.sparkContext.addPyFile(path)
+    spark.sparkContext.addPyFile(matching_paths(spark, path)[0])

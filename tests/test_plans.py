@@ -246,6 +246,13 @@ class TestArchiveFolder:
         assert archive_folder(spark, folder, dry_run=True)[:2] == (8, 3)
         assert files_under(folder) == before
 
+    def test_a_folder_of_nothing_but_single_documents(self, spark, tmp_path):
+        key, _, body = TestArchive.OBJECTS[3]
+        (tmp_path / key).parent.mkdir(parents=True)
+        (tmp_path / key).write_text(body)
+        assert archive_folder(spark, tmp_path)[:3] == (1, 1, [(key, "hi")])
+        assert list(tmp_path.rglob("*.json")) == [tmp_path / "archive" / key]
+
     def test_a_stopped_run_is_completed_without_losing_or_doubling_a_document(self, spark, folder, monkeypatch):
         other_day = files_under(folder / "raw/source=youtube/dt=2024-01-02")
         with monkeypatch.context() as patch, pytest.raises(Stopped):
