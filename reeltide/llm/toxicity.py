@@ -24,7 +24,7 @@ from reeltide.runtime.scratch import working_tables
 from reeltide.runtime.shipping import ship_library
 
 GRAM_LENGTHS = (4, 5, 6)
-MAX_EXAMPLES = 100_000
+MAX_EXAMPLES = 40_000
 MAX_FEATURES = 4096
 
 # Hashing makes several passes over every character, which are fastest while they stay in the processor's cache.
@@ -85,7 +85,7 @@ def _features(text: ColumnLike, grams: list[int]) -> Column:
         feature_of[grams] = np.arange(1, len(grams) + 1)
         return partial(_present, feature_of=feature_of)
 
-    return computed(or_empty(text), start, "array<int>", _BYTES_AT_ONCE)
+    return computed(F.make_valid_utf8(or_empty(text)), start, "array<int>", _BYTES_AT_ONCE)
 
 
 @dataclass(frozen=True)
@@ -142,9 +142,9 @@ def train(
     """
     spark = examples.sparkSession
     ship_library(spark)
-    texts = examples.select(or_empty("text").alias("text"), "toxic")
+    texts = examples.select(F.make_valid_utf8(or_empty("text")).alias("text"), "toxic")
     with working_tables(spark, "toxicity") as keep:
-        texts = keep(texts.repartition(spark.sparkContext.defaultParallelism, "text").distinct(), "examples")
+        texts = keep(texts.distinct(), "examples")
         in_parts = texts.mapInArrow(_count_grams, "gram int, clean int, toxic int")
         counts = keep(in_parts.groupBy("gram").agg(*(F.sum(name).alias(name) for name in ("clean", "toxic"))), "counts")
         tallies = [F.count_if(F.col("toxic") == label).alias(name) for label, name in enumerate(("clean", "toxic"))]
