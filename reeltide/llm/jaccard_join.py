@@ -7,85 +7,31 @@
    their posterior and verified (:mod:`reeltide.llm.minhash`), and only link counts and a spanning forest come out.
 4. The connected components of the forests are the classes.
 
-So a text travels no more often than it has candidates, and hundreds of times less often in a large family. Counting
-the links of ``n`` different texts that are all alike still takes ``n * n / 2`` comparisons, spread evenly over tasks.
+So a text travels about as often as it has candidates, and hundreds of times less often in a large family. The core of
+such a family, the texts so close to its consensus that any two are provably alike, needs no meetings within itself and
+costs linear time. Each text on its fringe is compared with the whole family, spread evenly over tasks.
 """
 
 from __future__ import annotations
 
-from functools import partial
-from itertools import pairwise
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltide.llm.batches import binary_array, bytes_of, computed, running_total, struct_array
+from reeltide.functions.columns import bind
 from reeltide.llm.corpus import KEY, keyed, unkeyed
+from reeltide.llm.meetings import DOC, description, meet, shingle_set, sketch
 from reeltide.llm.minhash import Similarity
-from reeltide.llm.words import Words
 from reeltide.operators.components import connected_components
 from reeltide.operators.joins import lookup_join, sift, sifted_join
 from reeltide.runtime.scratch import Keep, materialize, working_tables
 
 TEXTS_PER_TILE = 400
-# Towards the size of a tile, a text counts once for every so many shingles, and at least once.
-_SHINGLES_PER_TEXT = 1000
-
-
-def _sketch(texts: pa.Array, similarity: Similarity) -> pa.Array:
-    shingles, offsets = similarity.shingles(Words(texts))
-    buckets = similarity.buckets(similarity.signatures(shingles, offsets))
-    rows = pa.ListArray.from_arrays(np.arange(len(texts) + 1) * similarity.n_bands, buckets.ravel())
-    return struct_array(weight=np.maximum(np.diff(offsets) / _SHINGLES_PER_TEXT, 1), buckets=rows)
 
-
-def _describe(texts: pa.Array, similarity: Similarity) -> pa.Array:
-    shingles, offsets = similarity.shingles(Words(texts))
-    signatures = similarity.signatures(shingles, offsets)
-    sets = [np.unique(shingles[first:last], return_counts=True)[0] for first, last in pairwise(offsets)]
-    return struct_array(
-        signature=binary_array(signatures.ravel(), np.arange(len(texts) + 1) * signatures.shape[1]),
-        shingles=binary_array(np.concatenate(sets), running_total([len(members) for members in sets])),
-    )
+_CORE = f"struct<party: bigint, n_tiles: bigint, first: {DOC}, n_copies: bigint>"
 
 
-def _roots(n_nodes: int, links: np.ndarray) -> np.ndarray:
-    """The smallest node that each node is connected with."""
-    roots = np.arange(n_nodes)
-    while len(links):
-        np.minimum.at(roots, np.maximum(*links.T), np.minimum(*links.T))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-        links = roots[links]
-        links = links[links[:, 0] != links[:, 1]]
-    return roots
-
-
-def _meet(members: pa.Table, similarity: Similarity) -> pa.Table:
-    """Link the texts of one tile with each other, or those of two tiles across: ``doc, root, n_links`` per text."""
-    signatures = bytes_of(members["signature"].combine_chunks())[0].view(np.uint32).reshape(len(members), -1)
-    shingles, offsets = bytes_of(members["shingles"].combine_chunks())
-    tiles = members["tile"].to_numpy()
-    left, right = (np.flatnonzero(tiles == members[side][0].as_py()) for side in ("low_tile", "high_tile"))
-
-    candidates = np.zeros((len(left), len(right)), bool)
-    for band in similarity.buckets(signatures).T:
-        candidates |= band[left, None] == band[right]
-    found = np.nonzero(np.triu(candidates, 1) if np.array_equal(left, right) else candidates)
-    hopeful = similarity.prune(signatures, np.column_stack([left[found[0]], right[found[1]]]))
-    links = similarity.verify(shingles.view(np.uint64), np.diff(offsets) // 8, hopeful)
-
-    n_links = np.zeros(len(members), np.int64)
-    np.add.at(n_links, links.ravel(), members["n_copies"].to_numpy()[links[:, ::-1].ravel()])
-    linked, docs = np.flatnonzero(n_links), struct_array(**{name: members[name].to_numpy() for name in KEY})
-    roots = _roots(len(members), links)
-    return pa.table({"doc": docs.take(linked), "root": docs.take(roots[linked]), "n_links": n_links[linked]})
-
-
-def _tiles(distinct: DataFrame, texts_per_tile: int, keep: Keep) -> DataFrame:
-    """The texts that share a bucket, with those ``buckets`` and a ``tile`` that goes by their smallest candidate."""
+def _homes(distinct: DataFrame, keep: Keep) -> DataFrame:
+    """The texts that share a bucket, with those ``buckets`` and, as their ``home``, the smallest id in any of them."""
     seats = distinct.select(*KEY, F.explode("buckets").alias("bucket"))
     shared = seats.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     shared = keep(shared.drop("n"), "buckets")
@@ -94,56 +40,98 @@ def _tiles(distinct: DataFrame, texts_per_tile: int, keep: Keep) -> DataFrame:
         .groupBy(*KEY)
         .agg(F.min("first").alias("home"), F.collect_list("bucket").alias("buckets"))
     )
-    homes = keep(homes.join(distinct.select(*KEY, "n_copies", "weight"), KEY), "homes")
-    crowded = homes.groupBy("home").agg(F.ceil(F.sum("weight") / texts_per_tile).alias("n_tiles")).where("n_tiles > 1")
-    tile = F.xxhash64("home", F.pmod(F.xxhash64(*KEY), "n_tiles")).alias("tile")
-    dealt = lookup_join(homes, keep(crowded, "crowded"), ["home"], "left", spread_by="variant")
-    return dealt.select(*KEY, "n_copies", "buckets", tile)
+    return keep(homes.join(distinct.select(*KEY, "n_copies", "weight"), KEY), "homes")
+
+
+def _part() -> Column:
+    return F.coalesce(F.pmod(F.xxhash64(*KEY), "n_tiles"), F.lit(0))
+
+
+def _core_members(texts: DataFrame, crowd: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
+    """The texts of crowded homes that are sure to be linked with all other such texts of their home.
+
+    The consensus is the shingles that most of one tile's texts have. Two texts that lack ``m`` and add ``x`` shingles
+    between them have an index of at least ``(size - m) / (size + x)``. A core text uses at most half of that leeway.
+    """
+    shingles = shingle_set(F.col("text"), similarity).alias("shingles")
+    members = keep(sifted_join(texts, crowd, KEY).select(*KEY, "home", "n_tiles", shingles), "shingles")
+    votes = members.where(_part() == 0).select("home", F.explode("shingles").alias("shingle"))
+    majority = 2 * F.col("count") > F.max("count").over(Window.partitionBy("home"))
+    agreed = votes.groupBy("home", "shingle").count().withColumn("agreed", majority).where("agreed")
+    consensus = keep(agreed.groupBy("home").agg(F.collect_list("shingle").alias("consensus")), "consensus")
+
+    size, common = F.size("consensus"), F.size(F.array_intersect("shingles", "consensus"))
+    is_close = bind(common, lambda n: 2 * n - size > similarity.threshold * (size + 2 * (F.size("shingles") - n)))
+    return lookup_join(members, consensus, ["home"], "inner", "variant").where(is_close).select(*KEY).distinct()
+
+
+def _tiles(texts: DataFrame, homes: DataFrame, similarity: Similarity, texts_per_tile: int, keep: Keep) -> DataFrame:
+    """Add each text's ``tile``, and for a core text its ``core``: the first text, all copies and tiles of that core."""
+    n_tiles = F.ceil(F.sum("weight") / texts_per_tile).alias("n_tiles")
+    crowded = keep(homes.groupBy("home").agg(n_tiles).where("n_tiles > 1"), "crowded")
+    if crowded.isEmpty():
+        return homes.withColumns({"core": F.lit(None).cast(_CORE), "tile": F.xxhash64("home")})
+    crowd = keep(lookup_join(homes.select(*KEY, "home"), crowded, ["home"], "inner", "variant"), "crowd")
+    inside = _core_members(texts, crowd, similarity, keep).withColumn("inside", F.lit(True))
+    parties = keep(homes.join(inside, KEY, "left").withColumn("party", F.xxhash64("home", "inside")), "parties")
+    core = F.struct("party", n_tiles, F.min(F.struct(*KEY)).alias("first"), F.sum("n_copies").alias("n_copies"))
+    sizes = parties.groupBy("party").agg(n_tiles, F.when(F.bool_or("inside"), core).alias("core"))
+    notable = keep(sizes.where("n_tiles > 1 OR core IS NOT NULL"), "sizes")
+    return lookup_join(parties, notable, ["party"], "left", "variant").withColumn("tile", F.xxhash64("party", _part()))
 
 
 def _itineraries(tiles: DataFrame, keep: Keep) -> DataFrame:
-    """Add to each text the tiles that it ``visits``: its own, and those with which it shares a bucket."""
-    seats = tiles.withColumn("bucket", F.explode("buckets")).drop("buckets")
-    spanning = seats.groupBy("bucket").agg(F.collect_set("tile").alias("tiles")).where(F.size("tiles") > 1)
-    visits = F.array_union(F.array("tile"), F.flatten(F.collect_list("tiles"))).alias("visits")
-    reached = lookup_join(seats, keep(spanning, "spanning"), ["bucket"], "left", spread_by="variant")
-    return keep(reached.groupBy(*KEY, "n_copies", "tile").agg(visits), "itineraries")
+    """Add to each text the tiles that it ``visits``: those with which it shares a bucket, but for its own core's.
+
+    A bucket lists a core as one entry, however many tiles that has.
+    """
+    core = F.col("core")
+    entry = F.struct(F.coalesce(core["party"], "tile").alias("name"), core["n_tiles"].alias("n_tiles"))
+    seats = tiles.select(*KEY, "n_copies", "tile", "core", F.explode("buckets").alias("bucket"))
+    spanning = seats.groupBy("bucket").agg(F.collect_set(entry).alias("entries")).where(F.size("entries") > 1)
+
+    def tiles_of(met: Column) -> Column:
+        parts = F.transform(F.sequence(F.lit(0), met["n_tiles"] - 1), lambda part: F.xxhash64(met["name"], part))
+        others = F.when(met["n_tiles"].isNull(), F.array(met["name"])).otherwise(parts)
+        return F.when(met["name"] == core["party"], F.array()).otherwise(others)
+
+    reached = (
+        lookup_join(seats, keep(spanning, "spanning"), ["bucket"], "left", spread_by="variant")
+        .groupBy(*KEY, "n_copies", "tile", "core")
+        .agg(F.flatten(F.collect_list("entries")).alias("entries"))
+    )
+    visits = F.flatten(F.transform(F.array_union(F.array(entry), "entries"), tiles_of))
+    return keep(reached.withColumn("visits", visits).drop("entries"), "itineraries")
 
 
 def _forests(texts: DataFrame, itineraries: DataFrame, similarity: Similarity) -> DataFrame:
-    """The outcome of all meetings."""
-    described = computed(
-        F.col("text"), lambda: partial(_describe, similarity=similarity), "signature binary, shingles binary"
-    )
-    members = (
-        sifted_join(texts, itineraries, KEY)
+    """``doc, root, n_links``: the outcome of all meetings, and the links within each core."""
+    meetings = (
+        sifted_join(texts, itineraries.where(F.size("visits") > 0).drop("core"), KEY)
         .dropDuplicates(KEY)
-        .select(*KEY, "n_copies", "tile", "visits", described.alias("described"))
+        .select(*KEY, "n_copies", "tile", "visits", description(F.col("text"), similarity).alias("described"))
         .select(*KEY, "n_copies", "tile", "described.*", F.explode_outer("visits").alias("visited"))
         .withColumns({"low_tile": F.least("tile", "visited"), "high_tile": F.greatest("tile", "visited")})
+        .groupBy("low_tile", "high_tile")
     )
-    doc = "struct<doc_id: bigint, variant: int>"
-    return members.groupBy("low_tile", "high_tile").applyInArrow(
-        lambda meeting: _meet(meeting, similarity), f"doc {doc}, root {doc}, n_links bigint"
-    )
+    met = meetings.applyInArrow(lambda members: meet(members, similarity), f"doc {DOC}, root {DOC}, n_links bigint")
+    in_cores = itineraries.where(F.col("core").isNotNull())
+    return met.union(in_cores.select(F.struct(*KEY), "core.first", F.col("core.n_copies") - F.col("n_copies")))
 
 
 def _linked(rows: DataFrame, similarity: Similarity, texts_per_tile: int) -> DataFrame:
     """``doc_id, variant, leader, n_links`` for each document that has a link. The leader is the first of its class."""
     texts = rows.where(F.col("doc_id").isNotNull() & F.col("text").rlike(r"\S")).select(*KEY, "text")
-    sketch = computed(
-        F.col("text"), lambda: partial(_sketch, similarity=similarity), "weight double, buckets array<bigint>"
-    )
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
     with working_tables(rows.sparkSession, "jaccard-join") as keep:
-        sketches = texts.select(*KEY, F.unhex(F.sha2("text", 256)).alias("digest"), sketch.alias("sketch"))
-        sketches = keep(sketches, "sketches")
+        sketches = keep(texts.select(*KEY, digest, sketch(F.col("text"), similarity).alias("sketch")), "sketches")
         distinct = sketches.groupBy("digest").agg(
             F.min(F.struct(*KEY)).alias("doc"), F.count("*").alias("n_copies"), F.first("sketch").alias("sketch")
         )
         distinct = keep(distinct.select("digest", "doc.*", "n_copies", "sketch.*"), "distinct")
 
-        itineraries = _itineraries(_tiles(distinct, texts_per_tile, keep), keep)
-        forests = keep(_forests(texts, itineraries, similarity), "forests")
+        tiles = _tiles(texts, _homes(distinct, keep), similarity, texts_per_tile, keep)
+        forests = keep(_forests(texts, _itineraries(tiles, keep), similarity), "forests")
         classes = connected_components(forests, "doc", "root", keep).select("node.*", "component")
         degrees = forests.select("doc.*", "n_links").groupBy(*KEY).agg(F.sum("n_links").alias("n_others"))
 

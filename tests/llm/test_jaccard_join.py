@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reeltide.llm import queries
+from reeltide.llm import jaccard_join, queries
 from reeltide.llm import sql as statements
 from reeltide.llm.jaccard_join import drop_near_duplicates, link_near_duplicates
 from reeltide.llm.minhash import Similarity, posterior_of_reaching
@@ -43,6 +43,14 @@ def test_no_link_is_lost_or_counted_twice_when_families_span_many_tiles(spark, a
     assert rows_of(result) == by_brute_force(texts)
 
 
+def test_a_tight_family_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "meet", None)
+    base = prose(random.Random(4), 150)
+    texts = [" ".join([*base[: n % 150], f"edit{n}", *base[n % 150 + 1 :]]) for n in range(1, 3000)]
+    result = link_near_duplicates(documents(spark, enumerate([" ".join(base), *texts])))
+    assert rows_of(result) == [(number, 0, 2999) for number in range(3000)]
+
+
 def test_the_posterior_is_the_tail_of_the_likelihood():
     similarities = np.linspace(0, 1, 200_001)
     likelihood = similarities**22 * (1 - similarities) ** 10
