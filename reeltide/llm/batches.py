@@ -17,6 +17,8 @@ Kernel = Callable[[pa.Array], pa.Array]
 
 # Kernels need some tens of bytes of memory for each byte or element that they are given.
 SLICE_SIZE = 1 << 20
+# Spark holds each batch for Python several times over outside its heap, which at its default size is hundreds of MB.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 
 def offsets_of(values: pa.Array) -> np.ndarray:
@@ -62,8 +64,14 @@ def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[pa.Array]:
 
 
 def computed(values: Column, start: Callable[[], Kernel], returns: str, size: int = SLICE_SIZE) -> Column:
-    """The column that a kernel computes from ``values``, which hold no null. ``start`` gives a task its kernel."""
-    ship_library(SparkSession.active())
+    """The column that a kernel computes from ``values``, which hold no null. ``start`` gives a task its kernel.
+
+    Unless the session sets a size for the batches that go to Python, this sets a small one.
+    """
+    spark = SparkSession.active()
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
     def run_kernel(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = None
