@@ -174,8 +174,5 @@ def drop_near_duplicates(
     """
     rows = keyed(documents)
     linked = _linked(rows, similarity, texts_per_tile)
-    suspects, unlinked = sift(rows, linked, KEY)
-    alone, place = F.col("leader").isNull(), F.row_number().over(Window.partitionBy(*KEY).orderBy(*KEY))
-    kept = suspects.join(linked, KEY, "left").where(alone | (F.col("leader") == F.struct(*KEY)))
-    once = kept.withColumn("place", place).where(alone | (F.col("place") == 1))
-    return unkeyed(once.select(*rows.columns).union(unlinked), documents.columns)
+    leaders = sifted_join(rows, linked.where(F.col("leader") == F.struct(*KEY)), KEY, "left_semi").dropDuplicates(KEY)
+    return unkeyed(sifted_join(rows, linked, KEY, "left_anti").union(leaders), documents.columns)
