@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltide.functions.columns import bind, evaluate_once
@@ -21,18 +21,22 @@ def units_of(text: Column | str, unit: str) -> Column:
     return F.regexp_extract_all(or_empty(text), F.lit(unit), 0)
 
 
+def _union(bounds: Column) -> Column:
+    """With ``starts`` and ``ends`` sorted apart, there is a gap wherever a start lies beyond the end before it."""
+    starts, ends = bounds["starts"], bounds["ends"]
+    firsts = F.filter(starts, lambda start, at: F.coalesce(start > F.get(ends, at - 1), F.lit(True)))
+    lasts = F.filter(ends, lambda end, at: F.coalesce(F.get(starts, at + 1) > end, F.lit(True)))
+    return F.zip_with(firsts, lasts, lambda start, end: F.struct(start.alias("start"), (end - start).alias("length")))
+
+
 def united_spans(matches: DataFrame) -> DataFrame:
-    """Per document, the union of its ``start, length`` matches as an ascending array ``spans`` of disjoint ones."""
-    in_order, end = Window.partitionBy(*KEY).orderBy("start"), F.col("start") + F.col("length")
-    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        matches.withColumn("opens", F.when(F.col("start") <= reached, 0).otherwise(1))
-        .withColumn("span", F.sum("opens").over(in_order))
-        .groupBy(*KEY, "span")
-        .agg(F.min("start").alias("start"), (F.max(end) - F.min("start")).alias("length"))
-        .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("start", "length"))).alias("spans"))
-    )
+    """Per document, the union of its ``start, length`` matches as an ascending array ``spans`` of disjoint ones.
+
+    Equal matches are merged before the shuffle, so what a document gathers does not grow when its row repeats.
+    """
+    distinct = F.collect_set(F.struct("start", (F.col("start") + F.col("length")).alias("end")))
+    bounds = F.struct(F.sort_array(distinct["start"]).alias("starts"), F.sort_array(distinct["end"]).alias("ends"))
+    return matches.groupBy(*KEY).agg(bounds.alias("bounds")).select(*KEY, bind(F.col("bounds"), _union).alias("spans"))
 
 
 def _outside(units: Column, spans: Column) -> Column:
