@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltide.functions.columns import ColumnLike, as_column, top_level
+from reeltide.operators.joins import sift
+from reeltide.runtime.sizing import fits_broadcast
 from reeltide.sources.dataset import table_path
 
 SCHEMAS = {
@@ -44,6 +46,16 @@ def keyed(documents: DataFrame) -> DataFrame:
     )
 
 
+def join_one_copy(rows: DataFrame, wanted: DataFrame, how: str = "inner") -> DataFrame:
+    """One :func:`keyed` row for each document of the written table ``wanted``, by an ``inner`` or ``left_semi`` join.
+
+    Repeated rows are merged before they are shuffled, so no task receives all copies of one.
+    """
+    if fits_broadcast(wanted):
+        return rows.join(F.broadcast(wanted), KEY, how).dropDuplicates(KEY)
+    return sift(rows, wanted, KEY)[0].dropDuplicates(KEY).join(wanted, KEY, how)
+
+
 def unkeyed(rows: DataFrame, columns: list[str], results: dict[str, Column] | None = None) -> DataFrame:
     """Undo :func:`keyed`: the original ``columns``, then the ``results``, each replacing any column of its name."""
     chosen = {name.lower(): F.col("others")[name].alias(name) for name in columns} | {"text": F.col("text")}

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltide.functions.columns import bind
-from reeltide.llm.corpus import KEY, keyed, unkeyed
+from reeltide.llm.corpus import KEY, join_one_copy, keyed, unkeyed
 from reeltide.llm.meetings import DOC, description, meet, shingle_set, sketch
 from reeltide.llm.minhash import Similarity
 from reeltide.operators.components import connected_components
@@ -107,8 +107,7 @@ def _itineraries(tiles: DataFrame, keep: Keep) -> DataFrame:
 def _forests(texts: DataFrame, itineraries: DataFrame, similarity: Similarity) -> DataFrame:
     """``doc, root, n_links``: the outcome of all meetings, and the links within each core."""
     meetings = (
-        sifted_join(texts, itineraries.where(F.size("visits") > 0).drop("core"), KEY)
-        .dropDuplicates(KEY)
+        join_one_copy(texts, itineraries.where(F.size("visits") > 0).drop("core"))
         .select(*KEY, "n_copies", "tile", "visits", description(F.col("text"), similarity).alias("described"))
         .select(*KEY, "n_copies", "tile", "described.*", F.explode_outer("visits").alias("visited"))
         .withColumns({"low_tile": F.least("tile", "visited"), "high_tile": F.greatest("tile", "visited")})
@@ -174,5 +173,5 @@ def drop_near_duplicates(
     """
     rows = keyed(documents)
     linked = _linked(rows, similarity, texts_per_tile)
-    leaders = sifted_join(rows, linked.where(F.col("leader") == F.struct(*KEY)), KEY, "left_semi").dropDuplicates(KEY)
+    leaders = join_one_copy(rows, linked.where(F.col("leader") == F.struct(*KEY)), "left_semi")
     return unkeyed(sifted_join(rows, linked, KEY, "left_anti").union(leaders), documents.columns)

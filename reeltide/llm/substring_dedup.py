@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from reeltide.functions.columns import bind
 from reeltide.llm.batches import computed, struct_array
-from reeltide.llm.corpus import KEY, keyed, or_empty, words_of
+from reeltide.llm.corpus import KEY, join_one_copy, keyed, or_empty, words_of
 from reeltide.llm.lempel_ziv import cut_blocks, factorise
 from reeltide.llm.spans import WORD, cut_out, united_spans
 from reeltide.llm.words import Words
@@ -49,6 +49,12 @@ def _locate_blocks(texts: pa.Array, window: int) -> pa.Array:
     return pa.ListArray.from_arrays(np.searchsorted(blocks.starts, words.bounds), located)
 
 
+def _with_texts(wanted: DataFrame, texts: DataFrame, keep: Keep) -> DataFrame:
+    """Give each wanted document its text once. Only those whose row ``repeats`` pay for merging the copies."""
+    fetched, repeating = sifted_join(texts, wanted.where("NOT repeats"), KEY), wanted.where("repeats")
+    return fetched if repeating.isEmpty() else fetched.union(join_one_copy(texts, keep(repeating, "repeating")))
+
+
 def _shared_blocks(texts: DataFrame, window: int, blocks_per_part: int, keep: Keep) -> DataFrame:
     """The blocks whose anchor occurs under more than one id, with their ``words`` and their ``part``."""
     located = computed(
@@ -65,10 +71,11 @@ def _shared_blocks(texts: DataFrame, window: int, blocks_per_part: int, keep: Ke
     )
     anchors, place = keep(anchors, "anchors"), F.xxhash64(*KEY, "start")
     part = F.xxhash64("anchor", F.pmod(place, "n_parts")).alias("part")
+    distinct = F.collect_set(F.struct(part, (F.col("n_parts") > 1).alias("crowded"), "start", "length"))
     wanted = (
         lookup_join(sift(blocks, anchors, ["anchor"])[0], anchors, ["anchor"], "inner", place, skewed_like=blocks)
         .groupBy(*KEY)
-        .agg(F.collect_list(F.struct(part, (F.col("n_parts") > 1).alias("crowded"), "start", "length")).alias("blocks"))
+        .agg(distinct.alias("blocks"), (F.count("*") > F.size(distinct)).alias("repeats"))
     )
     filled = bind(
         words_of("text"),
@@ -79,7 +86,7 @@ def _shared_blocks(texts: DataFrame, window: int, blocks_per_part: int, keep: Ke
             ),
         ),
     )
-    return sifted_join(texts, keep(wanted, "wanted"), KEY).select(*KEY, F.inline(filled))
+    return _with_texts(keep(wanted, "wanted"), texts, keep).select(*KEY, F.inline(filled))
 
 
 def _whole_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
