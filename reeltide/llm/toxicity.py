@@ -13,25 +13,32 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltide.functions.columns import ColumnLike, constant
+from reeltide.functions.columns import ColumnLike
 from reeltide.llm.batches import Kernel, bytes_of, computed, running_total, slices, with_fields
 from reeltide.llm.corpus import or_empty
+from reeltide.llm.jaccard_join import link_near_duplicates
 from reeltide.llm.logistic import SparseMatrix, fit_logistic, probability
-from reeltide.runtime.scratch import working_tables
+from reeltide.runtime.scratch import Keep, working_tables
 from reeltide.runtime.shipping import ship_library
 
 GRAM_LENGTHS = (4, 5, 6)
 MAX_EXAMPLES = 40_000
-MAX_FEATURES = 4096
 
 # Hashing makes several passes over every character, which are fastest while they stay in the processor's cache.
 _BYTES_AT_ONCE = 1 << 16
 _HASH_BITS = 23
 # An odd multiplier near 2 ** 32 divided by the golden ratio.
 _SPREAD = np.uint32(0x9E3779B1)
+_LABELS = ("clean", "toxic")
+# The fit ends when the loss stops falling, which can take more steps than Spark allows by default.
+_FIT_STEPS = 10_000
+_BALLAST = 1e12
 
 
 def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -56,14 +63,15 @@ def _distinct(owners: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _count_grams(examples: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many of a partition's clean and toxic texts each n-gram occurs."""
-    counts = np.zeros((1 << _HASH_BITS, 2), np.int32)
+    """The weight of a partition's clean and toxic texts in which each n-gram occurs."""
+    counts = np.zeros((1 << _HASH_BITS, 2))
     for batch in examples:
-        for label in (0, 1):
-            for texts in slices(batch["text"].filter(pc.equal(batch["toxic"], label)), _BYTES_AT_ONCE):
-                grams = _distinct(*map(np.concatenate, zip(*_grams(texts), strict=True)))[1]
-                np.add.at(counts[:, label], grams, np.int32(1))
-    seen = np.flatnonzero(counts[:, 0] | counts[:, 1])
+        labels, weights, first = batch["toxic"].to_numpy(), batch["weight"].to_numpy(), 0
+        for texts in slices(batch["text"], _BYTES_AT_ONCE):
+            owners, grams = _distinct(*map(np.concatenate, zip(*_grams(texts), strict=True)))
+            np.add.at(counts.ravel(), 2 * grams + labels[first + owners], weights[first + owners])
+            first += len(texts)
+    seen = np.flatnonzero(np.logical_or(*counts.T))
     yield pa.record_batch({"gram": seen.astype(np.int32), "clean": counts[seen, 0], "toxic": counts[seen, 1]})
 
 
@@ -77,15 +85,23 @@ def _present(texts: pa.Array, feature_of: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(running_total(np.bincount(owners, minlength=len(texts))), features.astype(np.int32))
 
 
-def _features(text: ColumnLike, grams: list[int]) -> Column:
-    """The ascending places in ``grams`` of those that a text has."""
+def _finder(grams: list[int]) -> Kernel:
+    """A kernel that gives the ascending places in ``grams`` of those that a text has."""
+    feature_of = np.zeros(1 << _HASH_BITS, np.min_scalar_type(len(grams)))
+    feature_of[grams] = np.arange(1, len(grams) + 1)
+    return partial(_present, feature_of=feature_of)
 
-    def start() -> Kernel:
-        feature_of = np.zeros(1 << _HASH_BITS, np.min_scalar_type(len(grams)))
-        feature_of[grams] = np.arange(1, len(grams) + 1)
-        return partial(_present, feature_of=feature_of)
 
-    return computed(F.make_valid_utf8(or_empty(text)), start, "array<int>", _BYTES_AT_ONCE)
+def _adder(grams: list[int], weights: np.ndarray) -> Kernel:
+    """A kernel that adds up the weights of the ``grams`` that a text has. They can be too many for a query plan."""
+    find = _finder(grams)
+
+    def add_up(texts: pa.Array) -> pa.Array:
+        present = find(texts)
+        owners, features = (read(present).to_numpy() for read in (pc.list_parent_indices, pc.list_flatten))
+        return pa.array(np.bincount(owners, weights[features], len(texts)), pa.float64())
+
+    return add_up
 
 
 @dataclass(frozen=True)
@@ -99,9 +115,9 @@ class ToxicityModel:
 
     def score(self, text: ColumnLike) -> Column:
         """The probability that a whole text is toxic. A null or empty text gets that of a text without any feature."""
-        weights = constant(np.multiply(self.ratios, self.coefficients).tolist(), "array<double>")
-        present = _features(text, self.grams)
-        return probability(F.aggregate(present, F.lit(self.intercept), lambda total, one: total + weights[one]))
+        start = partial(_adder, self.grams, np.multiply(self.ratios, self.coefficients))
+        total = computed(F.make_valid_utf8(or_empty(text)), start, "double", _BYTES_AT_ONCE)
+        return probability(total + self.intercept)
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> DataFrame:
@@ -117,46 +133,79 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_examples: int =
     return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
 
 
-def _log_count_ratios(counts: DataFrame, n_texts: dict[str, int], max_features: int, min_evidence: float) -> DataFrame:
-    """``gram, ratio`` of the n-grams that depend most clearly on the label, by the G statistic."""
+def _weighted(texts: DataFrame, keep: Keep) -> DataFrame:
+    """The distinct ``text, toxic`` and a ``weight``: near duplicates with the same label share a weight of 1."""
+    texts = keep(texts.distinct().withColumn("doc_id", F.xxhash64("text", "toxic")), "examples")
+    linked = link_near_duplicates(texts).where("n_links > 0")
+    members = keep(linked.join(texts.select("doc_id", "toxic"), "doc_id"), "members")
+    shares = members.groupBy("class_id", "toxic").agg((1 / F.count("*")).alias("weight"))
+    weights = keep(members.join(shares, ["class_id", "toxic"]).select("doc_id", "weight"), "weights")
+    return texts.join(weights, "doc_id", "left").drop("doc_id").fillna({"weight": 1.0})
+
+
+def _log_count_ratios(counts: DataFrame, n_texts: dict[str, float], min_evidence: float) -> DataFrame:
+    """``gram, ratio`` of every n-gram whose dependence on the label reaches ``min_evidence``, by the G statistic."""
     totals = counts.agg(*(F.coalesce(F.sum(F.col(label) + 1), F.lit(1)).alias(label) for label in n_texts)).first()
     ratio = F.log((F.col("toxic") + 1) / totals["toxic"]) - F.log((F.col("clean") + 1) / totals["clean"])
 
-    def log_likelihood(count: Column, out_of: int) -> Column:
+    def log_likelihood(count: Column, out_of: float) -> Column:
         return sum(F.when(part > 0, part * F.log(part / out_of)).otherwise(0) for part in (count, out_of - count))
 
     apart = sum(log_likelihood(F.col(label), out_of) for label, out_of in n_texts.items())
     evidence = 2 * (apart - log_likelihood(F.col("toxic") + F.col("clean"), sum(n_texts.values())))
-    telling = counts.where(evidence >= min_evidence).orderBy(evidence.desc(), "gram").limit(max_features)
-    return telling.select("gram", ratio.alias("ratio"))
+    return counts.where(evidence >= min_evidence).select("gram", ratio.alias("ratio"))
 
 
-def train(
-    examples: DataFrame, max_features: int = MAX_FEATURES, min_evidence: float = 12.0, penalty: float = 2.0
-) -> ToxicityModel:
-    """Fit a model on a :func:`labelled_sample`. Copies of a text count once, and a null text counts as empty.
+def _ballast(spark: SparkSession, n_features: int, total: float) -> DataFrame:
+    """A row too light to move the fit, yet so large that it adds 1 to the variance of every feature.
 
-    N-grams are counted on the executors. Those below ``min_evidence`` are left out, as in a long text their chance
-    associations would add up. Only the tally of each combination of features is collected. With no examples, or those
-    of one class, every text gets the same score.
+    Spark's solver always divides a feature by its spread. For a ratio near 0 that makes the penalty so steep that the
+    fit takes thousands of passes.
+    """
+    features = array_to_vector(F.array_repeat(F.lit(_BALLAST), F.col("id").cast("int"))).alias("features")
+    row = spark.range(n_features, n_features + 1, numPartitions=1)
+    return row.select(features, F.lit(0).alias("toxic"), F.lit(total / _BALLAST**2).alias("weight"))
+
+
+def _fit(
+    texts: DataFrame, total: float, grams: list[int], ratios: np.ndarray, penalty: float, keep: Keep
+) -> ToxicityModel:
+    """The ridge fit on texts whose weights add up to ``total``, with the gradients summed on the executors."""
+    places = computed(F.col("text"), partial(_finder, grams), "array<int>", _BYTES_AT_ONCE)
+    scaled = F.udf(lambda places: SparseVector(len(ratios), places, ratios[places]), VectorUDT(), useArrow=False)
+    rows = keep(texts.select(scaled(places).alias("features"), "toxic", "weight"), "features")
+    regression = LogisticRegression(
+        labelCol="toxic", weightCol="weight", regParam=penalty / total, standardization=False, maxIter=_FIT_STEPS
+    )
+    fitted = regression.fit(rows.unionByName(_ballast(texts.sparkSession, len(grams), total)))
+    return ToxicityModel(grams, ratios.tolist(), fitted.coefficients.toArray().tolist(), fitted.intercept)
+
+
+def train(examples: DataFrame, min_evidence: float = 12.0, penalty: float = 2.0) -> ToxicityModel:
+    """Fit a model on a :func:`labelled_sample`. A null text counts as empty.
+
+    Copies and near duplicates with the same label together count as one example, or all their n-grams would seem to
+    tell that label. N-grams below ``min_evidence`` are left out, as in a long text their chance associations would add
+    up; all others are kept. Counting and fitting run on the executors. With no examples, or those of one class, every
+    text gets the same score.
     """
     spark = examples.sparkSession
     ship_library(spark)
-    texts = examples.select(F.make_valid_utf8(or_empty("text")).alias("text"), "toxic")
+    texts = examples.select(F.make_valid_utf8(or_empty("text")).alias("text"), F.col("toxic").cast("int"))
     with working_tables(spark, "toxicity") as keep:
-        texts = keep(texts.distinct(), "examples")
-        in_parts = texts.mapInArrow(_count_grams, "gram int, clean int, toxic int")
-        counts = keep(in_parts.groupBy("gram").agg(*(F.sum(name).alias(name) for name in ("clean", "toxic"))), "counts")
-        tallies = [F.count_if(F.col("toxic") == label).alias(name) for label, name in enumerate(("clean", "toxic"))]
-        chosen = _log_count_ratios(counts, texts.agg(*tallies).first().asDict(), max_features, min_evidence).toArrow()
+        texts = _weighted(texts.where(F.col("toxic").isin(0, 1)), keep)
+        in_parts = texts.mapInArrow(_count_grams, "gram int, clean double, toxic double")
+        counts = keep(in_parts.groupBy("gram").agg(*(F.sum(name).alias(name) for name in _LABELS)), "counts")
+        by_label = dict(texts.groupBy("toxic").sum("weight").collect())
+        n_texts = {name: by_label.get(label, 0.0) for label, name in enumerate(_LABELS)}
+        chosen = _log_count_ratios(counts, n_texts, min_evidence).toArrow().sort_by("gram")
         grams, ratios = chosen["gram"].to_pylist(), chosen["ratio"].to_numpy()
-        combinations = texts.select(_features("text", grams).alias("features"), "toxic").groupBy("features")
-        tallied = combinations.agg(*tallies).toArrow()
+        if grams and all(n_texts.values()):
+            return _fit(texts, sum(n_texts.values()), grams, ratios, penalty, keep)
 
-    rows, columns = (read(tallied["features"]).to_numpy() for read in (pc.list_parent_indices, pc.list_flatten))
-    scaled = SparseMatrix(rows, columns, ratios[columns], len(grams))
-    coefficients, intercept = fit_logistic(scaled, tallied["toxic"].to_numpy(), tallied["clean"].to_numpy(), penalty)
-    return ToxicityModel(grams, ratios.tolist(), coefficients.tolist(), intercept)
+    no_features = SparseMatrix(np.zeros(0, int), np.zeros(0, int), np.zeros(0), 0)
+    _, intercept = fit_logistic(no_features, np.array([n_texts["toxic"]]), np.array([n_texts["clean"]]), penalty)
+    return ToxicityModel([], [], [], intercept)
 
 
 def with_toxicity(rows: DataFrame, model: ToxicityModel, text: ColumnLike = "text") -> DataFrame:

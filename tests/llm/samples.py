@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import zlib
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -25,6 +26,11 @@ def split_words(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def is_held_out(doc_id: int) -> bool:
+    """Whether the ready-made toxicity model leaves a document out of its training."""
+    return zlib.crc32(str(doc_id).encode()) % 5 == 0
+
+
 def prose(draw: random.Random, n_words: int, vocabulary: int = 10**6) -> list[str]:
     """Random words. With the default vocabulary, no two sequences are alike by chance."""
     return [f"w{draw.randrange(vocabulary)}" for _ in range(n_words)]
@@ -51,3 +57,17 @@ def write_corpus(folder: Path, **tables: list) -> str:
     for name, schema in SCHEMAS.items():
         pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
     return str(folder)
+
+
+def write_with_near_copies(folder: Path, source: Path, toxic: int) -> str:
+    """The corpus of ``source`` plus near copies of a text with this label, which make up a third of the labels."""
+    texts, labels = (pq.read_table(source / f"{name}.parquet").to_pylist() for name in ("documents", "labels"))
+    ids = {row["doc_id"] for row in labels if row["toxic"] == toxic and not is_held_out(row["doc_id"])}
+    candidates = (split_words(row["text"]) for row in texts if row["doc_id"] in ids)
+    words, draw = next(words for words in candidates if 400 <= len(words) <= 600), random.Random(1)
+    for doc_id in range(10**9, 10**9 + len(labels) // 2):
+        # The copies are made up for the tests: each has one word replaced.
+        place = draw.randrange(len(words))
+        texts.append({"doc_id": doc_id, "text": " ".join(words[:place] + prose(draw, 1) + words[place + 1 :])})
+        labels.append({"doc_id": doc_id, "toxic": toxic})
+    return write_corpus(folder, documents=texts, labels=labels)

@@ -2,29 +2,28 @@ from __future__ import annotations
 
 import math
 import random
-import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reeltide.llm import queries, toxicity
 from reeltide.llm.corpus import load
 from reeltide.llm.logistic import SparseMatrix, fit_logistic
+from reeltide.runtime.scratch import materialize
 from tests.llm.samples import (
     ODD_TEXTS,
     assert_clashing_columns_are_intact,
     documents,
+    is_held_out,
     prose,
     with_clashing_columns,
     write_corpus,
+    write_with_near_copies,
 )
 from tests.support import rows_of
 
 
-def is_held_out(doc_id: int) -> bool:
-    return zlib.crc32(str(doc_id).encode()) % 5 == 0
-
-
 @pytest.fixture(scope="module")
 def model(spark, tmp_path_factory) -> toxicity.ToxicityModel:
     """Learned from made-up texts with an invented insult. The held-out ones have another, which must not be learned."""
@@ -46,6 +45,23 @@ def test_held_out_precision_and_recall(spark, data_root):
     assert n_caught >= 0.95 * tested["predicted"].sum() and n_caught >= 0.85 * tested["toxic"].sum()
 
 
+def test_a_large_group_of_near_copies_spoils_neither_precision_nor_recall(spark, data_root, tmp_path):
+    source = data_root / "sf0.1"
+    scores = queries.toxicity_scores(spark, write_with_near_copies(tmp_path, source, toxic=1))
+    tested = scores.where("held_out").join(load(spark, str(source), "labels"), "doc_id").toPandas()
+    n_caught, n_flagged = (tested["predicted"] & tested["toxic"]).sum(), tested["predicted"].sum()
+    assert n_caught >= 0.95 * n_flagged and n_caught >= 0.85 * tested["toxic"].sum()
+
+
+def test_every_telling_n_gram_is_kept_however_many_there_are(spark):
+    draw = random.Random(1)
+    # The insults are random letters, made up for this test.
+    insults = ["".join(draw.choices("abcdefghijklmnopqrstuv", k=12)) for _ in range(300)]
+    examples = [(" ".join(draw.sample(insults, 60) if n % 2 else prose(draw, 60)), n % 2) for n in range(300)]
+    trained = toxicity.train(spark.createDataFrame(examples, "text string, toxic int"))
+    assert len(trained.grams) > 9000
+
+
 def test_only_training_labels_are_learned_and_whole_texts_are_read(spark, model):
     texts = ["w1 " * 300_000 + "\nBLÖRFHEAD", "w1 w2 snorgle", "w1 " * 300_000]
     scored = toxicity.with_toxicity(documents(spark, enumerate(texts)), model)
@@ -71,5 +87,19 @@ def test_the_fit_recovers_known_log_odds():
     assert [intercept, intercept + 2 * slope] == pytest.approx([math.log(1 / 9), math.log(4)], abs=0.01)
 
 
+def test_the_fit_on_the_executors_agrees_with_newtons_method_even_for_ratios_near_zero(spark):
+    draw = random.Random(1)
+    texts, labels = [" ".join(prose(draw, 8, vocabulary=30)) for _ in range(200)], np.arange(200) % 3 // 2
+    grams = np.unique(np.concatenate([hashes for _, hashes in toxicity._grams(pa.array(texts))])).tolist()
+    ratios = np.geomspace(1e-6, 3, len(grams))
+    rows = spark.createDataFrame(zip(texts, labels.tolist(), [0.5] * 200, strict=True), ["text", "toxic", "weight"])
+    fitted = toxicity._fit(rows, 100.0, grams, ratios, 2.0, materialize)
+    present = toxicity._finder(grams)(pa.array(texts))
+    columns = present.flatten().to_numpy()
+    inputs = SparseMatrix(present.value_parent_indices().to_numpy(), columns, ratios[columns], len(grams))
+    coefficients, intercept = fit_logistic(inputs, labels / 2, (1 - labels) / 2, penalty=2.0)
+    assert [*fitted.coefficients, fitted.intercept] == pytest.approx([*coefficients, intercept], abs=0.02)
+
+
 def test_empty_tables(spark, tmp_path):
     assert rows_of(queries.toxicity_scores(spark, write_corpus(tmp_path))) == []
