@@ -5,7 +5,14 @@ import random
 import corpus_pipeline
 from reeltide.llm.corpus import load
 from reeltide.runtime.scratch import materialize
-from tests.llm.samples import assert_clashing_columns_are_intact, prose, with_clashing_columns, write_corpus
+from tests.llm.samples import (
+    assert_clashing_columns_are_intact,
+    is_held_out,
+    prose,
+    with_clashing_columns,
+    write_corpus,
+    write_with_near_copies,
+)
 from tests.support import rows_of
 
 
@@ -52,5 +59,16 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert {number for (number,) in rows_of(packed, "doc_id")} == {number for number, _ in expected}
 
 
+def test_toxic_documents_go_and_clean_ones_stay_despite_many_labelled_near_copies(spark, data_root, tmp_path):
+    source = data_root / "sf0.1"
+    folder = write_with_near_copies(tmp_path, source, toxic=0)
+    docs, labels = (load(spark, str(source), name) for name in ("documents", "labels"))
+    kept = {number for (number,) in rows_of(corpus_pipeline.without_toxic_documents(spark, docs, folder), "doc_id")}
+    tested = {number: toxic for number, toxic in rows_of(labels, "doc_id", "toxic") if is_held_out(number)}
+    dropped = [toxic for number, toxic in tested.items() if number not in kept]
+    n_caught, n_dropped, n_toxic = sum(dropped), len(dropped), sum(tested.values())
+    assert n_caught >= 0.95 * n_dropped and n_caught >= 0.85 * n_toxic
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_corpus(tmp_path))) == []
