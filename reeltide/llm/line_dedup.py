@@ -19,7 +19,7 @@ from reeltide.operators.joins import lookup_join
 from reeltide.operators.series import integers_between
 from reeltide.runtime.scratch import Keep, materialize, working_tables
 
-MIN_RUN = 3
+MIN_RUN = 2
 
 
 def winnow(documents: DataFrame, window: int) -> DataFrame:

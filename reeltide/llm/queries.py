@@ -40,7 +40,7 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of three or more lines that occurred before."""
+    """Every document without the runs of two or more lines that occurred before."""
     return remove_repeated_lines(_documents(spark, data_dir)).select("doc_id", "n_lines", "n_removed", "text")
 
 

@@ -37,8 +37,8 @@ DEDUPLICATED_LINE_COUNTS = rf"""
 WITH texts AS (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]([^\n]*[^\x20\x09-\x0D])?') AS words
     FROM documents),
-later AS (FROM ({_windows("texts", 3)}) QUALIFY row_number() OVER (PARTITION BY content ORDER BY doc_id, start) > 1),
-removed AS (SELECT DISTINCT doc_id, unnest(range(start, start + 3)) AS line FROM later)
+later AS (FROM ({_windows("texts", 2)}) QUALIFY row_number() OVER (PARTITION BY content ORDER BY doc_id, start) > 1),
+removed AS (SELECT DISTINCT doc_id, unnest(range(start, start + 2)) AS line FROM later)
 SELECT doc_id, len(words) AS n_lines, count(line) AS n_removed FROM texts LEFT JOIN removed USING (doc_id) GROUP BY ALL
 """
 

@@ -28,7 +28,7 @@ def test_report_matches_its_sql(spark, corpus):
     assert_matches_sql(result, statements.DEDUPLICATED_LINE_COUNTS, corpus)
 
 
-@pytest.mark.parametrize("min_run", [1, 3, 5])
+@pytest.mark.parametrize("min_run", [1, 2, 3, 5])
 def test_no_run_is_missed_when_every_line_is_common(spark, as_if_huge, min_run):
     draw = random.Random(min_run)
     texts = [prose(draw, draw.randrange(14), vocabulary=draw.choice([2, 4, 9])) for _ in range(150)]
@@ -36,6 +36,11 @@ def test_no_run_is_missed_when_every_line_is_common(spark, as_if_huge, min_run):
     assert [text for _, text in rows_of(result, "doc_id", "text")] == by_brute_force(texts, min_run)
 
 
+def test_by_default_a_run_of_two_lines_goes_and_a_single_line_stays(spark):
+    result = remove_repeated_lines(documents(spark, enumerate(["a\nb", "x\na\nb\ny", "a\nb", "a\nz"])))
+    assert rows_of(result, "doc_id", "text") == [(0, "a\nb"), (1, "x\ny"), (2, ""), (3, "a\nz")]
+
+
 def test_every_window_holds_a_fingerprint_but_most_lines_are_none(spark):
     text = "\n".join(prose(random.Random(1), 2000))
     lines = [line for (line,) in rows_of(winnow(documents(spark, [(1, text)]), 7), "line")]
@@ -50,7 +55,8 @@ def test_odd_rows(spark):
         (1, f"{run}\n", f"{run}\n"),
         (1, f"{run}\n", f"{run}\n"),
         (2, "  x\n\n a \r\n\nb\nc\n\ty", "  x\n\ty"),
-        (2, "a\nb\nz", "a\nb\nz"),
+        (2, "a\nb\nz", "z"),
+        (2, "a\nq\nz", "a\nq\nz"),
         (3, f"{run}\nend", "end"),
         (3, f"{run}\nend", "end"),
         (4, long, long),
@@ -60,7 +66,7 @@ def test_odd_rows(spark):
     given = with_clashing_columns(documents(spark, [case[:2] for case in cases]), "n_removed")
     result = remove_repeated_lines(given).toArrow().to_pylist()
     assert sorted(repr((row["doc_id"], row["text"])) for row in result) == sorted(repr(case[::2]) for case in cases)
-    assert sum(row["n_removed"] for row in result) == 30_009
+    assert sum(row["n_removed"] for row in result) == 30_011
     assert_clashing_columns_are_intact(result)
 
 
