@@ -57,22 +57,27 @@ def ranges(starts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
 
 
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[pa.Array]:
-    """Consecutive parts of about ``size`` bytes or elements. A value is never split, however long it is."""
-    starts = np.flatnonzero(np.diff(offsets_of(values)[:-1] // size, prepend=-1))
+    """Consecutive parts of about ``size`` bytes or elements. A value is never split, however long it is.
+
+    Structs are measured by their first field.
+    """
+    measured = values.field(0) if pa.types.is_struct(values.type) else values
+    starts = np.flatnonzero(np.diff(offsets_of(measured)[:-1] // size, prepend=-1))
     for first, last in pairwise([*starts, len(values)]):
         yield values.slice(first, last - first)
 
 
-def computed(values: Column, start: Callable[[], Kernel], returns: str, size: int = SLICE_SIZE) -> Column:
-    """The column that a kernel computes from ``values``, which hold no null. ``start`` gives a task its kernel.
-
-    Unless the session sets a size for the batches that go to Python, this sets a small one.
-    """
-    spark = SparkSession.active()
+def ready_python_workers(spark: SparkSession) -> None:
+    """Give them the library. Unless the session sets a size for the batches that go to them, this sets a small one."""
     ship_library(spark)
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
+
+def computed(values: Column, start: Callable[[], Kernel], returns: str, size: int = SLICE_SIZE) -> Column:
+    """The column that a kernel computes from ``values``, which hold no null. ``start`` gives a task its kernel."""
+    ready_python_workers(SparkSession.active())
+
     def run_kernel(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = None
         for batch in batches:
