@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from reeltide.functions.columns import bind, constant, top_level
 from reeltide.llm.corpus import KEY, keyed
 from reeltide.llm.packing_plan import Recipe, plan_windows
-from reeltide.llm.tokenizing import BYTES_PER_ID, token_ids
+from reeltide.llm.tokenizing import BYTES_PER_ID, id_bytes, token_ids
 from reeltide.runtime.scratch import materialize
 from reeltide.runtime.sizing import rows_per_slice
 
@@ -28,10 +28,6 @@ MAX_SIZES = 512
 _MIN_SALTS = 32
 
 
-def _id_bytes(token_id: int) -> bytes:
-    return token_id.to_bytes(BYTES_PER_ID, "little")
-
-
 def cut_into_pieces(documents: DataFrame, tokenizer_path: str, window: int = WINDOW, end_id: int = 0) -> DataFrame:
     """Tokenise each document, end it with ``end_id``, and cut it only where it is longer than the window.
 
@@ -52,7 +48,7 @@ def cut_into_pieces(documents: DataFrame, tokenizer_path: str, window: int = WIN
 
         return F.transform(F.sequence(F.lit(0), total - 1, F.lit(window)), piece)
 
-    ended = F.concat(token_ids("text", tokenizer_path), F.lit(_id_bytes(end_id)))
+    ended = F.concat(token_ids("text", tokenizer_path), F.lit(id_bytes(end_id)))
     return keyed(documents).select(*KEY, F.inline(bind(ended, pieces)))
 
 
@@ -116,7 +112,7 @@ def pack(pieces: DataFrame, window: int = WINDOW, identity: Sequence[str] = (*KE
 
 def assemble_sequences(packed: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
     """One row per sequence: its ``ids`` padded to the window, ``n_tokens`` before padding, and piece ``offsets``."""
-    padding = F.lit(_id_bytes(pad_id) * window)
+    padding = F.lit(id_bytes(pad_id) * window)
     joined = F.aggregate(F.col("pieces.ids"), F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     return (
         packed.groupBy("sequence_id")

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from functools import lru_cache, partial
+import json
+from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
+from tokenizers.normalizers import Normalizer
+from tokenizers.pre_tokenizers import PreTokenizer
 
 from reeltide.functions.columns import ColumnLike
 from reeltide.llm.batches import Kernel, binary_array, computed, running_total
@@ -19,13 +23,35 @@ from reeltide.llm.corpus import or_empty
 BYTES_PER_ID = 4
 _CHUNKS_PER_CALL = 512
 
+# The two public ways of splitting that respect chunks: the usual byte-level one, and into words without white space.
+_WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"""
+_BYTE_SPLITTER = [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]
+_WORD_SPLITTER = [
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+]
+# What may come before the split into words.
+_LOCAL_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+
+
+def _steps(stage: Normalizer | PreTokenizer | None) -> list[dict]:
+    """A stage of a tokenizer as the list of its steps, each as the tokenizer's file describes it."""
+    described = json.loads(stage.__getstate__()) if stage is not None else {"normalizers": []}
+    steps = described.get("normalizers", described.get("pretokenizers", [described]))
+    return [{key: value for key, value in step.items() if key != "trim_offsets"} for step in steps]
+
 
 def _splits_into_chunks(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer does nothing to a text but split it by the usual byte-level pattern."""
-    splitter = tokenizer.pre_tokenizer
-    plain = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+    """Whether nothing that the tokenizer does to a text reaches across the cuts between chunks."""
     only_special = all(token.special for token in tokenizer.get_added_tokens_decoder().values())
-    return plain and only_special and tokenizer.normalizer is None
+    local = all(step in _LOCAL_NORMALIZERS for step in _steps(tokenizer.normalizer))
+    splitter = _steps(tokenizer.pre_tokenizer)
+    plain = splitter == _BYTE_SPLITTER and tokenizer.normalizer is None
+    return only_special and (plain or (splitter == _WORD_SPLITTER and local))
 
 
 def _encode_chunks(tokenizer: Tokenizer, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -43,17 +69,30 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
     return pa.array([np.array(encoding.ids, "<u4").tobytes() for encoding in encodings], pa.binary())
 
 
-@lru_cache(maxsize=1)
-def _kernel(definition: bytes) -> Kernel:
-    """Kept by a worker from one task to the next, with the words that it has already met."""
+def _kernel(definition: bytes, end_id: int | None) -> Kernel:
+    """The tokenizer and the words that it remembers last for one task, so that an idle worker holds neither."""
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if not _splits_into_chunks(tokenizer):
-        return partial(_encode_whole, tokenizer)
-    encoder = ChunkedEncoder(partial(_encode_chunks, tokenizer))
-    return lambda texts: binary_array(*encoder.encode(texts))
+    chunked = ChunkedEncoder(partial(_encode_chunks, tokenizer)) if _splits_into_chunks(tokenizer) else None
+
+    def encode(texts: pa.Array) -> pa.Array:
+        ids = binary_array(*chunked.encode(texts)) if chunked else _encode_whole(tokenizer, texts)
+        return ids if end_id is None else pc.binary_join_element_wise(ids, id_bytes(end_id), b"")
+
+    return encode
+
+
+def id_bytes(token_id: int) -> bytes:
+    """One id as it lies among others."""
+    return token_id.to_bytes(BYTES_PER_ID, "little")
+
+
+def tokenizer_starter(tokenizer_path: str, end_id: int | None = None) -> Callable[[], Kernel]:
+    """What gives a task the kernel behind :func:`token_ids`, optionally with an id after each text."""
+    definition = SparkSession.active().sparkContext.broadcast(Path(tokenizer_path).read_bytes())
+    return lambda: _kernel(definition.value, end_id)
 
 
 def token_ids(text: ColumnLike, tokenizer_path: str) -> Column:
@@ -61,5 +100,4 @@ def token_ids(text: ColumnLike, tokenizer_path: str) -> Column:
 
     No special token is added, and the name of one inside a text is ordinary text. The file need not be on executors.
     """
-    definition = SparkSession.active().sparkContext.broadcast(Path(tokenizer_path).read_bytes())
-    return computed(or_empty(text), lambda: _kernel(definition.value), "binary", TEXT_BYTES_AT_ONCE)
+    return computed(or_empty(text), tokenizer_starter(tokenizer_path), "binary", TEXT_BYTES_AT_ONCE)
