@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reeltide.llm import toxicity
 from reeltide.llm.byte_pairs import BytePairCodec
+from reeltide.llm.conversations.repair import repair_conversations, repair_report, repaired_turns
+from reeltide.llm.fill_in_middle import Infilling, with_middle_last
 from reeltide.llm.html.extraction import with_main_text
 from reeltide.llm.jaccard_join import drop_near_duplicates
 from reeltide.llm.line_dedup import MIN_RUN, remove_repeated_lines
@@ -17,8 +19,10 @@ from reeltide.llm.minhash import Similarity
 from reeltide.llm.packing import WINDOW as SEQUENCE_LENGTH
 from reeltide.llm.packing import assemble_sequences, cut_into_pieces, pack
 from reeltide.llm.quality_rules import with_quality
+from reeltide.llm.shards.files import TokenShards
 from reeltide.llm.substring_dedup import WINDOW as PASSAGE_LENGTH
 from reeltide.llm.substring_dedup import remove_repeated_passages
+from reeltide.llm.swar import UNITS
 from reeltide.llm.syncmers import compare_texts
 from reeltide.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from reeltide.runtime.session import build_session
@@ -78,11 +82,27 @@ def _pack(documents: DataFrame, args: Namespace) -> DataFrame:
     return assemble_sequences(pack(pieces, args.tokens), args.tokens, args.end_id)
 
 
+def _shards(documents: DataFrame, args: Namespace) -> None:
+    """Tokenise the documents and write their ids, by ascending doc_id, as binary shards with a manifest."""
+    TokenShards.write(documents, args.output, args.tokenizer, args.end_id)
+
+
+def _conversations(turns: DataFrame, args: Namespace) -> DataFrame:
+    """Make the cheapest edits after which user and assistant take turns."""
+    return (repair_report if args.report else repaired_turns)(repair_conversations(turns))
+
+
+def _fill_in_middle(documents: DataFrame, args: Namespace) -> DataFrame:
+    """Move a random middle part of each text to its end."""
+    infilling = Infilling(args.unit, args.percent, args.suffix_first_percent, args.seed)
+    return with_middle_last(documents, infilling).drop("text")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reeltide.llm", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="operator")
 
-    def command(name: str, run: Callable[[DataFrame, Namespace], DataFrame]) -> Callable[..., object]:
+    def command(name: str, run: Callable[[DataFrame, Namespace], DataFrame | None]) -> Callable[..., object]:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
         sub.add_argument("input", help="a Parquet table; only read")
@@ -111,6 +131,19 @@ def _parser() -> argparse.ArgumentParser:
     option("--tokenizer", required=True, help="a tokenizers file")
     option("--tokens", type=int, default=SEQUENCE_LENGTH, help="the length of a sequence")
     option("--end-id", type=int, default=0, help="the id that ends documents and pads sequences")
+
+    option = command("shards", _shards)
+    option("--tokenizer", required=True, help="a tokenizers file")
+    option("--end-id", type=int, required=True, help="the id that ends documents")
+
+    option = command("conversations", _conversations)
+    option("--report", action="store_true", help="write each conversation's faults and edits instead of its turns")
+
+    option = command("fill-in-middle", _fill_in_middle)
+    option("--unit", choices=UNITS, default=Infilling.unit, help="what a cut never splits")
+    option("--percent", type=int, default=Infilling.percent, help="the share of texts to cut")
+    option("--suffix-first-percent", type=int, default=Infilling.suffix_first_percent)
+    option("--seed", type=int, default=Infilling.seed)
     return parser
 
 
@@ -118,4 +151,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one operator."""
     args = _parser().parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session(args.master)
-    args.run(spark.read.parquet(args.input), args).write.parquet(args.output)
+    result = args.run(spark.read.parquet(args.input), args)
+    if result is not None:
+        result.write.parquet(args.output)

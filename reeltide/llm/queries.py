@@ -9,16 +9,20 @@ from reeltide.llm import toxicity
 from reeltide.llm.byte_pairs import BytePairCodec
 from reeltide.llm.chunks import tokenizer_file
 from reeltide.llm.corpus import load, words_of
+from reeltide.llm.fill_in_middle import restored, with_middle_last
 from reeltide.llm.html.extraction import sample_pages, train_labeller, with_main_text
 from reeltide.llm.jaccard_join import link_near_duplicates
 from reeltide.llm.line_dedup import remove_repeated_lines
 from reeltide.llm.packing import cut_into_pieces, pack
 from reeltide.llm.quality_rules import with_quality
+from reeltide.llm.shards.files import TokenShards
 from reeltide.llm.substring_dedup import remove_repeated_passages
 from reeltide.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from reeltide.runtime.scratch import scratch_path
 from reeltide.runtime.sizing import across_cores
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
+SHARD_TOKENIZER, SHARD_END_ID = "word_bpe_49k.json", 2
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 URL_RULES = (
@@ -107,3 +111,23 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be toxic, and whether it is among those held out of training."""
     scored = toxicity.with_toxicity(_documents(spark, data_dir), toxicity_model(spark, data_dir))
     return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
+def token_shard_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as shards of token ids, and read back where each lies, with a checksum of its ids."""
+    documents, folder = load(spark, data_dir, "documents"), scratch_path(spark, "token-shards")
+    shards = TokenShards.write(documents, folder, tokenizer_file(SHARD_TOKENIZER), SHARD_END_ID)
+    return shards.documents(F.crc32("ids").alias("ids_crc32"))
+
+
+def infilling_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle training, with digests of the result and of its undoing."""
+    return with_middle_last(_documents(spark, data_dir)).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(), 256).alias("restored_sha256"),
+    )

@@ -25,6 +25,11 @@ def test_texts_are_written_without_their_repeats(run):
     assert rows_of(run("lines", "--min-run", "2"), "doc_id", "text") == [(1, "one\ntwo"), (2, "three")]
 
 
+def test_middles_are_moved_behind_whole_lines(run):
+    moved = run("fill-in-middle", "--unit", "line", "--percent", "100", "--suffix-first-percent", "0")
+    assert rows_of(moved, "n_units", "form") == [(2, "psm"), (3, "psm")]
+
+
 def test_sequences_are_written_with_their_boundaries(run):
     sequences = run("pack", "--tokenizer", tokenizer_file(queries.PACKING_TOKENIZER), "--tokens", "10")
     assert rows_of(sequences, "n_tokens", "offsets") == [(10, [0, 6])]
