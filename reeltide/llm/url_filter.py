@@ -23,6 +23,8 @@ _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _FINDINGS = ("host", "path", "rule", "verdict", "score", "allow_probability")
 # One labelled URL in so many is kept from the models, to calibrate their scores on.
 _CALIBRATION_FOLDS = 5
+# That is done only if it leaves so many URLs of each class on either side.
+_MIN_URLS_PER_CLASS = 5
 
 
 class Rule(NamedTuple):
@@ -57,16 +59,24 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return F.get(F.filter(table, fits), 0)
 
 
+def _calibration_fold(labelled: DataFrame) -> Column:
+    """Whether a URL is kept from the models. None is, where a class is too rare to be shared out."""
+    in_fold = F.pmod(F.xxhash64("url"), _CALIBRATION_FOLDS) == 0
+    ample = labelled.groupBy("accepted", in_fold).count().where(F.col("count") >= _MIN_URLS_PER_CLASS)
+    return in_fold & F.lit(ample.count() == 4)
+
+
 def _calibrated(held_out: DataFrame) -> Column:
     """Platt scaling: the probability of acceptance as a logistic curve over ``score``.
 
     It is fitted on a histogram of the scores in hundredths. They are averages of logarithms, so the histogram is small.
+    A curve that does not rise would overrule the models, so then the score itself is taken as the log odds.
     """
     bins = held_out.groupBy(F.round("score", 2)).agg(F.count_if("accepted"), F.count_if(~F.col("accepted")))
     scores, accepted, rejected = np.array(sorted(bins.collect()), float).reshape(-1, 3).T
     inputs = SparseMatrix(np.arange(len(scores)), np.zeros(len(scores), int), scores, 1)
     (slope,), intercept = fit_logistic(inputs, accepted, rejected, penalty=0.01)
-    return probability(float(slope) * F.col("score") + intercept)
+    return probability(float(slope) * F.col("score") + intercept if slope > 0 else F.col("score"))
 
 
 def judge_urls(
@@ -81,7 +91,8 @@ def judge_urls(
 
     The language models learn from every distinct URL that a rule fits, and from any further ``examples`` of ``url,
     accepted``. ``score`` is their log-likelihood difference per character and ``allow_probability`` its calibrated
-    form. A URL that no rule fits is allowed from ``min_probability`` on; with nothing to calibrate on, all have 0.5.
+    form, which always rises with it. A URL that no rule fits is allowed from ``min_probability`` on. If a class is rare
+    or absent there is no calibration, and 0.5 lies at a score of 0. With no examples at all, every URL has that score.
 
     A null URL is judged as the empty one, and long ones are read whole. Equal URLs are judged once, however often they
     repeat. Examples that hold a null are ignored. An empty table gives an empty result.
@@ -102,7 +113,8 @@ def judge_urls(
             known = known.union(examples.select("url", "accepted").dropna())
             known = known.groupBy("url").agg(F.bool_and("accepted").alias("accepted"))
         known = known.withColumn("url_key", url_key)
-        labelled, held_out = known.dropna(), F.pmod(F.xxhash64("url"), _CALIBRATION_FOLDS) == 0
+        labelled = known.dropna()
+        held_out = _calibration_fold(labelled)
 
         scores = keep(UrlModels.fit(labelled.where(~held_out), order).scores(known, keep), "scores")
         chance = _calibrated(labelled.where(held_out).join(scores, "url_key"))

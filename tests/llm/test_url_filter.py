@@ -70,6 +70,14 @@ def test_unlisted_hosts_are_judged_by_what_their_urls_resemble(spark):
     assert all(abs(chance - 0.5) > 0.4 for *_, chance in found)
 
 
+@pytest.mark.parametrize("n_accepted", [0, 1, 3, 40])
+def test_few_or_one_sided_examples_never_invert_the_models(spark, n_accepted):
+    ruled = [f"http://s{n}.org/library/{n}" for n in range(n_accepted)] + ["http://a.com/de/casino"]
+    judged = judge_urls(urls(spark, ["http://a.net/de/casino", *ruled]), queries.URL_RULES)
+    assert rows_of(judged.where("rule IS NULL"), "verdict") == [(BLOCK,)]
+    assert all((score > 0) == (chance > 0.5) for score, chance in rows_of(judged, "score", "allow_probability"))
+
+
 def test_odd_rows(spark):
     cases = [
         (None, "", "", None),
