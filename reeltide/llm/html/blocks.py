@@ -43,8 +43,10 @@ CUES = {
 MAIN_CUES = frozenset(["article", "main"])
 _CUE_OF = {word: cue for cue, words in CUES.items() for word in words.split()}
 
-PATH_NAMES = [*(f"<{tag}>" for tag in BLOCK_TAGS), *CUES]
-PATH_BITS = {name: 1 << place for place, name in enumerate(PATH_NAMES)}
+# The cue of a block element that has a name, but none of these words in it.
+UNFAMILIAR = "unfamiliar"
+CUE_NAMES = [*CUES, UNFAMILIAR]
+PATH_BITS = {tag: 1 << place for place, tag in enumerate(BLOCK_TAGS)}
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -63,11 +65,14 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 class Element(NamedTuple):
-    """An open element, with what it inherits from those around it."""
+    """An open element, with what it inherits from those around it.
+
+    ``cue_depths`` has, for each of :data:`CUE_NAMES`, the depth of the innermost element that gives that cue, or 0.
+    """
 
     tag: str = ""
     path: int = 0
-    cue: str = ""
+    cue_depths: tuple[int, ...] = (0,) * len(CUE_NAMES)
     block_tag: str = "div"
     block_place: int = 0
     depth: int = 0
@@ -92,7 +97,7 @@ class _Tag(NamedTuple):
     closes: bool
     is_block: bool
     path: int
-    cue: str
+    cues: frozenset[str]
     is_link: bool
     unread: bool
 
@@ -100,14 +105,18 @@ class _Tag(NamedTuple):
 @lru_cache(maxsize=1024)
 def _read_tag(markup: str) -> _Tag:
     (name, _), *pairs = ((key.lower(), value) for key, value in _ATTRIBUTE.findall(markup))
-    attributes, closes, bit = dict(pairs), markup.startswith("/"), PATH_BITS.get(f"<{name}>", 0)
+    attributes, closes, bit = dict(pairs), markup.startswith("/"), PATH_BITS.get(name, 0)
     names = " ".join(attributes[key] for key in ("class", "id", "role") if key in attributes)
-    found = {_CUE_OF.get(word.lower()) for word in [name, *_NAME_WORD.findall(_DESCRIBES_OTHERS.sub("", names))]}
-    cue = next((cue for cue in CUES if cue in found), "")
+    words = [name, *map(str.lower, _NAME_WORD.findall(_DESCRIBES_OTHERS.sub("", names)))]
+    cues = frozenset([_CUE_OF[word] for word in words if word in _CUE_OF] or [UNFAMILIAR] * bool(bit and words[1:]))
     is_empty = name in _VOID_TAGS or (markup.endswith("/") and not bit and name != "a")
     unread = name in _UNREAD_TAGS or "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
     opens = not (closes or is_empty or name in _PAGE_TAGS)
-    return _Tag(name, opens, closes, bit != 0, bit | PATH_BITS.get(cue, 0), cue, "href" in attributes, unread)
+    return _Tag(name, opens, closes, bit != 0, bit, cues, "href" in attributes, unread)
+
+
+def _with_cues(depths: tuple[int, ...], cues: frozenset[str], depth: int) -> tuple[int, ...]:
+    return tuple(depth if cue in cues else outer for cue, outer in zip(CUE_NAMES, depths, strict=True))
 
 
 class _BlockReader:
@@ -136,7 +145,7 @@ class _BlockReader:
         if element.unread or not (self._parts or text.strip()):
             return
         # An inline element names a block only if the block has no text outside such elements.
-        if not self._parts or (element.cue == self._open[element.block_place].cue and text.strip()):
+        if not self._parts or (element.cue_depths == self._open[element.block_place].cue_depths and text.strip()):
             self._holder = element
         self._parts.append(text)
         if element.in_link:
@@ -157,7 +166,8 @@ class _BlockReader:
             block = (outer.block_tag, outer.block_place, outer.depth, outer.number, outer.container)
         inherited = (outer.in_link or tag.is_link, outer.unread or tag.unread)
         self._places[tag.name].append(place)
-        self._open.append(Element(tag.name, outer.path | tag.path, tag.cue or outer.cue, *block, *inherited))
+        cue_depths = _with_cues(outer.cue_depths, tag.cues, outer.depth + 1) if tag.cues else outer.cue_depths
+        self._open.append(Element(tag.name, outer.path | tag.path, cue_depths, *block, *inherited))
 
     def _close_from(self, place: int) -> None:
         while len(self._open) > place:

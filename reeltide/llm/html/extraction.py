@@ -10,7 +10,7 @@ from __future__ import annotations
 import random
 from collections.abc import Sequence
 from functools import partial
-from itertools import compress
+from itertools import accumulate, compress
 
 import numpy as np
 import pyarrow as pa
@@ -20,36 +20,29 @@ from pyspark.sql import functions as F
 from reeltide.functions.columns import ColumnLike
 from reeltide.llm.batches import computed, with_fields
 from reeltide.llm.corpus import or_empty
-from reeltide.llm.html.blocks import CUES, MAIN_CUES, PATH_BITS, Block, read_blocks
-from reeltide.llm.html.features import block_vectors
+from reeltide.llm.html.blocks import Block, read_blocks
+from reeltide.llm.html.features import block_vectors, labels_from_markup
 from reeltide.llm.html.layouts import made_up_page
 from reeltide.llm.html.lstm import BiLstm, train_lstm
 
 MAX_SAMPLED_PAGES = 300
-MAX_SAMPLED_BYTES = 200_000
-N_LAYOUTS = 1000
-
-_FURNITURE = sum(PATH_BITS[cue] for cue in CUES if cue not in MAIN_CUES)
+MAX_SAMPLED_BYTES = 16 << 20
+N_LAYOUTS = 3000
 
 
 def sample_pages(
     pages: DataFrame, html: ColumnLike = "html", max_pages: int = MAX_SAMPLED_PAGES, max_bytes: int = MAX_SAMPLED_BYTES
 ) -> list[str]:
-    """At most ``max_pages`` different pages to train on, of at most ``max_bytes`` each, chosen by a hash."""
-    one_in = max(pages.count() // (2 * max_pages), 1)
-    drawn = pages.select(or_empty(html).alias("html")).where(F.xxhash64("html") % one_in == 0)
-    chosen = drawn.where(F.octet_length("html") <= max_bytes).distinct().orderBy(F.xxhash64("html")).limit(max_pages)
-    return [row.html for row in chosen.collect()]
-
-
-def _marked_as_main(blocks: list[Block]) -> list[bool]:
-    """What the markup says: main text lies in the article and in nothing else, but for a headline in its header."""
+    """Different pages to train on, drawn by a hash whatever their size, until there are ``max_pages`` or ``max_bytes``.
 
-    def is_main(path: int) -> bool:
-        allowed = PATH_BITS["header"] if path & PATH_BITS["<h1>"] else 0
-        return bool(path & PATH_BITS["article"]) and not path & _FURNITURE & ~allowed
-
-    return [is_main(block.element.path) for block in blocks]
+    The draw is made on hashes and sizes, and only the chosen pages are fetched.
+    """
+    one_in = max(pages.count() // (2 * max_pages), 1)
+    hashed = pages.select(or_empty(html).alias("html")).withColumn("draw", F.xxhash64("html"))
+    sizes = hashed.where(F.col("draw") % one_in == 0).select("draw", F.octet_length("html")).distinct()
+    drawn = dict(sizes.orderBy("draw").take(max_pages))
+    chosen = compress(drawn, (before < max_bytes for before in accumulate(drawn.values(), initial=0)))
+    return [page for page, _ in sorted(hashed.where(F.col("draw").isin(*chosen)).distinct().collect())]
 
 
 def _by_page(rows: np.ndarray, pages: Sequence[list[Block]]) -> list[np.ndarray]:
@@ -61,13 +54,13 @@ def train_labeller(sample: Sequence[str], n_layouts: int = N_LAYOUTS) -> BiLstm:
     sampled = list(map(read_blocks, sample))
     words = [word for blocks in sampled for block in blocks for word in block.text.split()] or ["text"]
     chance = random.Random(0)
-    examples = [(blocks, labels) for blocks in sampled if any(labels := _marked_as_main(blocks))]
+    examples = [(blocks, labels) for blocks in sampled if np.nansum(labels := labels_from_markup(blocks))]
     pages, labels = zip(*examples, *(made_up_page(words, chance) for _ in range(n_layouts)), strict=True)
     return train_lstm(_by_page(block_vectors(pages), pages), list(map(np.array, labels)))
 
 
 def extract_texts(htmls: pa.Array, labeller: BiLstm) -> pa.Array:
-    """The main text of each page of a batch."""
+    """The main text of each page of a batch. A block whose log odds are exactly 0 is left out."""
     pages = [read_blocks(html.decode(errors="replace")) for html in htmls.cast(pa.large_binary()).to_pylist()]
     is_main = labeller.log_odds(block_vectors(pages), np.array([len(blocks) for blocks in pages])) > 0
     chosen = map(compress, pages, _by_page(is_main, pages))

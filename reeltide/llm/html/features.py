@@ -1,28 +1,79 @@
-"""What the labeller sees of each block: its tag path, its hashed words, and its size and place in the tree."""
+"""What the labeller sees of each block: its tag path, its hashed words, and its size and place in the tree.
+
+Names can mislead: an article may have the class ``comments-open``, and a whole page lie in ``content-sidebar-wrap``.
+So the cues of the elements that a block shares with the page's headline are shown apart from the block's own.
+"""
 
 from __future__ import annotations
 
+from itertools import accumulate, chain, pairwise
+
 import numpy as np
 import pyarrow as pa
 
-from reeltide.llm.html.blocks import BLOCK_TAGS, CUES, PATH_NAMES, Block
+from reeltide.llm.html.blocks import BLOCK_TAGS, CUE_NAMES, CUES, MAIN_CUES, UNFAMILIAR, Block
 from reeltide.llm.words import Words
 
 WORD_BUCKETS = 32
 
 _LEAF_NUMBERS = {tag: number for number, tag in enumerate(BLOCK_TAGS)}
-_CUE_NUMBERS = {cue: number for number, cue in enumerate(["", *CUES])}
+_ARTICLE, _UNFAMILIAR = CUE_NAMES.index("article"), CUE_NAMES.index(UNFAMILIAR)
+_FURNITURE = [number for number, cue in enumerate(CUES) if cue not in MAIN_CUES]
+
+
+def _headline(page: list[Block]) -> int | None:
+    """The place of the top-level heading that is inside an article, or else that has the most text before the next."""
+
+    def standing(span: tuple[int, int]) -> tuple[bool, float]:
+        prose = sum(len(block.text) * (1 - block.link_share) for block in page[slice(*span)])
+        return page[span[0]].element.cue_depths[_ARTICLE] > 0, prose
+
+    headings = [place for place, block in enumerate(page) if block.element.block_tag == "h1"]
+    return max(pairwise([*headings, len(page)]), key=standing, default=[None])[0]
+
+
+def _bearings(page: list[Block]) -> list[tuple[int, ...]]:
+    """For each block: on which side of the headline it lies, and the depth of the innermost element around both.
+
+    Then come three depths to compare that with: of the headline's parent, of what it shares with the block after it,
+    and of its article.
+    """
+    place = _headline(page)
+    if place is None:
+        return [(0, 0, 0, 0, 0)] * len(page)
+    headline, passed = page[place].element, [block.shared_depth for block in page]
+    after = list(accumulate(passed[place + 1 :], min, initial=headline.depth - 1))
+    before = list(accumulate(passed[place:0:-1], min))[::-1]
+    depths = (after[0], min(after[:2]), headline.cue_depths[_ARTICLE])
+    return [(-1, common, *depths) for common in before] + [(1, common, *depths) for common in after]
+
+
+def _placed(pages: list[list[Block]]) -> tuple[np.ndarray, np.ndarray]:
+    """The :func:`_bearings` of all blocks as five rows, and their cue depths with one row per block."""
+    bearings = np.array(list(chain.from_iterable(map(_bearings, pages))), np.int64).reshape(-1, 5).T
+    cue_depths = np.array([block.element.cue_depths for page in pages for block in page], np.int64)
+    return bearings, cue_depths.reshape(-1, len(CUE_NAMES))
+
+
+def labels_from_markup(page: list[Block]) -> np.ndarray:
+    """1 for the blocks of the headline's article that nothing within it calls furniture, and 0 for the others.
+
+    A part of the article with an unfamiliar name could be either, and gets NaN.
+    """
+    (_, common, *_, article), cue_depths = _placed([page])
+    own = cue_depths > common[:, None]
+    is_main = (article > 0) & (common >= article) & ~own[:, _FURNITURE].any(axis=1)
+    return np.where(is_main & own[:, _UNFAMILIAR], np.nan, is_main)
 
 
 def block_vectors(pages: list[list[Block]]) -> np.ndarray:
     """One row for each block of each page, in order."""
     blocks = [block for page in pages for block in page]
     page_of = np.repeat(np.arange(len(pages)), [len(page) for page in pages])
-    facts = [
-        (it.path, _LEAF_NUMBERS[it.block_tag], _CUE_NUMBERS[it.cue], it.depth, it.container, shared_depth)
-        for _, it, _, shared_depth in blocks
-    ]
-    paths, leaves, cues, depths, containers, shared_depths = np.array(facts, np.int64).reshape(-1, 6).T
+    facts = [(it.path, _LEAF_NUMBERS[it.block_tag], it.depth, it.container, shared) for _, it, _, shared in blocks]
+    paths, leaves, depths, containers, shared_depths = np.array(facts, np.int64).reshape(-1, 5).T
+    (side, common, *landmarks), cue_depths = _placed(pages)
+    own = cue_depths > common[:, None]
 
     words = Words(pa.array([block.text for block in blocks], pa.large_string()))
     cells = words.owners * WORD_BUCKETS + (words.hashes % WORD_BUCKETS).view(np.int64)
@@ -33,9 +84,15 @@ def block_vectors(pages: list[list[Block]]) -> np.ndarray:
     siblings = np.unique(page_of << 32 | containers, return_inverse=True)[1]
     opens_page = np.diff(page_of, prepend=-1) > 0
     columns = [
-        paths[:, None] >> np.arange(len(PATH_NAMES)) & 1,
+        paths[:, None] >> np.arange(len(BLOCK_TAGS)) & 1,
         leaves[:, None] == np.arange(len(_LEAF_NUMBERS)),
-        cues[:, None] == np.arange(len(_CUE_NUMBERS)),
+        own,
+        own & (cue_depths == cue_depths.max(axis=1, keepdims=True)),
+        own & (cue_depths >= depths[:, None]),
+        ~own & (cue_depths > 0),
+        side[:, None] == [-1, 1],
+        *((landmark > 0) * np.where(common >= landmark, 1, -1) for landmark in landmarks),
+        abs(side) * np.tanh((depths - common - 1) / 2),
         word_counts / words.counts[:, None],
         np.minimum(np.log(words.counts) / 4, 1),
         link_shares,

@@ -2,6 +2,9 @@
 
 Pages that mark their article in the markup teach the labeller only about such pages. These add the rest: sidebars,
 reader comments, adverts inside the article, and sites that build everything from anonymous ``div`` elements.
+
+Names are made unreliable on purpose, so that the labeller cannot simply trust them. Some are dropped, some are replaced
+by unfamiliar ones, and some get a word that belongs to another part of a page.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ import html
 import random
 from collections.abc import Sequence
 
-from reeltide.llm.html.blocks import CUES, Block, read_blocks
+from reeltide.llm.html.blocks import CUES, MAIN_CUES, Block, read_blocks
 
 # A private-use character that marks main text until the page has been read.
 _MAIN = chr(0xE000)
@@ -30,6 +33,8 @@ class _Layout:
     def __init__(self, words: Sequence[str], chance: random.Random):
         self._words, self._chance = words, chance
         self._explicitness = chance.choice([0, 0.7, 1, 1])
+        self._foreignness = chance.choice([0, 0.5, 1])
+        self._deceit = chance.choice([0, 0.5])
 
     def page(self) -> str:
         main = self._some("menu", "advert", most=1) + self._article() + self._some("comments", "sidebar", most=2)
@@ -37,20 +42,32 @@ class _Layout:
             main = self._section("main", main)
         above = self._some("header", "menu", "notice", "advert", "sidebar", "form", most=4)
         below = self._some("comments", "sidebar", "advert", "form", "notice", most=3) + self._some("footer", most=4)
-        frames = ["{}", "<div>{}</div>", "<form>{}</form>", "<table><tr><td>{}</td></tr></table>"]
-        return self._chance.choices(frames, [9, 4, 1, 1])[0].format(above + main + below)
+        wrapper = f'<div class="{self._misleading("main")}">{{}}</div>'
+        frames = ["{}", self._nameless("{}"), wrapper, "<form>{}</form>", "<table><tr><td>{}</td></tr></table>"]
+        return self._chance.choices(frames, [9, 3, 3, 1, 1])[0].format(above + main + below)
 
     def _text(self, *typical_lengths: int) -> str:
         count = self._chance.randint(1, self._chance.choice(typical_lengths))
         return html.escape(" ".join(self._chance.choices(self._words, k=count)))
 
-    def _section(self, cue: str, inner: str) -> str:
+    def _nameless(self, inner: str, tag: str = "div") -> str:
+        """An element whose name, if it has one, says nothing."""
+        name = ' class="xyz"' if self._chance.random() < self._foreignness else ""
+        return f"<{tag}{name}>{inner}</{tag}>"
+
+    def _misleading(self, cue: str) -> str:
+        """At times, words for furniture to put on a main part, or the reverse."""
+        opposite = [other for other in CUES if (other in MAIN_CUES) != (cue in MAIN_CUES)]
+        others = self._chance.choices(opposite, k=sum(self._chance.random() < self._deceit for _ in range(2)))
+        return " ".join(self._chance.choice(CUES[other].split()) for other in others)
+
+    def _section(self, cue: str, inner: str, honest: bool = False) -> str:
+        tag, name = self._chance.choice(["div", "div", "section"]), self._chance.choice(CUES[cue].split())
         if self._chance.random() >= self._explicitness:
-            return f"<div>{inner}</div>"
+            return self._nameless(inner, tag)
         if cue in _TAGS and self._chance.random() < 0.6:
-            return f"<{_TAGS[cue]}>{inner}</{_TAGS[cue]}>"
-        tag = self._chance.choice(["div", "div", "section"])
-        return f'<{tag} class="{self._chance.choice(CUES[cue].split())}">{inner}</{tag}>'
+            tag, name = _TAGS[cue], ""
+        return f'<{tag} class="{name} {"" if honest else self._misleading(cue)}">{inner}</{tag}>'
 
     def _repeat(self, template: str, most: int, *lengths: int) -> str:
         return "".join(template.format(self._text(*lengths)) for _ in range(self._chance.randint(1, most)))
@@ -62,16 +79,24 @@ class _Layout:
     def _comment(self) -> str:
         author = self._chance.choice(["", f"<div>{self._text(3)}</div>", f"<h4>{self._text(3)}</h4>"])
         said = author + self._repeat("<p>{}</p>", 2, 20, 80)
-        plain = ["<article>{}</article>", "<ol><li>{}</li></ol>", *(["{}"] if self._explicitness == 1 else [])]
+        plain = ["<article>{}</article>", "<ol><li>{}</li></ol>", self._nameless("{}"), "{}"]
         return self._chance.choice([self._section("comments", said), self._chance.choice(plain).format(said)])
 
+    def _thread(self) -> str:
+        return "".join(self._comment() for _ in range(self._chance.randint(1, 4)))
+
+    def _foreign_thread(self, heading: str = "") -> str:
+        tag = self._chance.choice(["div", "section"])
+        return f'<{tag} id="xyz">{heading}{self._thread()}</{tag}>'
+
     def _furniture(self, cue: str) -> str:
         level = self._chance.randint(1 if cue == "header" else 2, 4)
         heading = self._chance.choice(["", f"<h{level}>{self._text(4)}</h{level}>"])
         if cue == "menu":
             return self._section(cue, self._links())
         if cue == "comments":
-            return self._section(cue, heading + "".join(self._comment() for _ in range(self._chance.randint(1, 4))))
+            foreign = self._chance.random() < 0.3
+            return self._foreign_thread(heading) if foreign else self._section(cue, heading + self._thread())
         prose = self._repeat("<p>{}</p>", 2, 15, 80 if self._explicitness == 1 else 25)
         content = heading + self._chance.choice([self._text(15), prose, self._links()])
         is_teaser = cue == "sidebar" and self._explicitness == 1 and self._chance.random() < 0.3
@@ -89,7 +114,8 @@ class _Layout:
             return f"{_MAIN}{self._text(150)}<hr>"
         if self._chance.random() < 0.7:
             link = self._chance.choice(["", "", f" <a href=x>{self._text(4)}</a> {self._text(20)}"])
-            return f"<p>{_MAIN}{self._text(10, 60, 150, 150)}{link}</p>"
+            said = f"{_MAIN}{self._text(10, 60, 150, 150)}{link}"
+            return self._chance.choices([f"<p>{said}</p>", self._nameless(said, "p")], [4, 1])[0]
         wrapper = self._chance.choice(["blockquote", "section", "div"])
         shapes = [
             ("{}", f"h{self._chance.randint(2, 6)}", 1, 8),
@@ -105,11 +131,20 @@ class _Layout:
     def _article(self) -> str:
         title = self._chance.choices([f"<h1>{_MAIN}{self._text(14)}</h1>", ""], [5, 1])[0]
         parts = [self._passage() for _ in range(self._chance.randint(1, self._chance.choice([3, 14])))]
+        # Some sites put every passage in a box, and some a few in the midst of the text.
+        box = self._nameless("{}", self._chance.choice(["div", "section"]))
+        for place in self._chance.choices([[], range(len(parts)), range(0, len(parts) - 1, 3)], [6, 1, 1])[0]:
+            parts[place] = box.format(parts[place])
         if self._explicitness == 1:
             parts.insert(self._chance.randint(0, len(parts)), self._some("advert", "sidebar", "form", "notice", most=1))
             parts.append(self._some("menu", "footer", "comments", most=2))
             title = self._chance.choice([title, title, self._section("header", title)])
-        body = self._chance.choice(["{}", "{}", "<div>{}</div>", self._section("main", "{}")]).format("".join(parts))
+        else:
+            title = self._chance.choices([title, self._nameless(title)], [4, 1])[0]
+        if self._chance.random() < 0.2:
+            parts.append(self._foreign_thread())
+        bodies = ["{}", "{}", self._nameless("{}"), self._section("main", "{}", honest=True)]
+        body = self._chance.choice(bodies).format("".join(parts))
         return self._section(self._chance.choice(["article", "article", "main"]), title + body)
 
 

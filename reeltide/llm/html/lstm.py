@@ -57,9 +57,9 @@ class BiLstm(NamedTuple):
         return outputs.sum(axis=0)
 
     def gradient(self, inputs: np.ndarray, lengths: np.ndarray, labels: np.ndarray) -> BiLstm:
-        """The gradient of the mean cross-entropy."""
+        """The gradient of the mean cross-entropy. An item whose label is NaN is read, but adds no error."""
         trace: list = []
-        errors = (sigmoid(self.log_odds(inputs, lengths, trace)) - labels) / len(labels)
+        errors = np.nan_to_num(sigmoid(self.log_odds(inputs, lengths, trace)) - labels) / len(labels)
         n_units = self.readout.shape[1]
         total = BiLstm(*map(np.zeros_like, self))
         later_hidden, later_cell = np.zeros((2, 2, len(lengths), n_units), inputs.dtype)
@@ -83,18 +83,27 @@ def train_lstm(
     sequences: Sequence[np.ndarray],
     labels: Sequence[np.ndarray],
     n_units: int = 16,
-    n_steps: int = 200,
+    n_steps: int = 400,
     batch_size: int = 32,
     rate: float = 0.03,
+    longest: int = 40,
 ) -> BiLstm:
-    """Fit by Adam at a rate that falls to 0. The same examples always give the same network."""
+    """Fit by Adam at a rate that falls to 0. The same examples always give the same network.
+
+    Of a sequence with more than ``longest`` items, each step takes another random stretch.
+    """
     chance = np.random.default_rng(0)
     network = BiLstm.random(sequences[0].shape[1], n_units, chance)
     means, squares = ([np.zeros_like(weights) for weights in network] for _ in range(2))
     for step in range(1, n_steps + 1):
         batch = chance.choice(len(sequences), batch_size)
-        inputs, wanted = (np.concatenate([part[number] for number in batch]) for part in (sequences, labels))
-        gradient = network.gradient(inputs, np.array([len(labels[number]) for number in batch]), wanted)
+        lengths = np.array([len(labels[number]) for number in batch])
+        stretches = list(zip(batch, chance.integers(np.maximum(lengths - longest, 0) + 1), strict=True))
+        inputs, wanted = (
+            np.concatenate([part[number][first : first + longest] for number, first in stretches], dtype=np.float32)
+            for part in (sequences, labels)
+        )
+        gradient = network.gradient(inputs, np.minimum(lengths, longest), wanted)
         pace = rate * (1 - step / (n_steps + 1)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
         for weights, slope, mean, square in zip(network, gradient, means, squares, strict=True):
             mean += 0.1 * (slope - mean)

@@ -38,6 +38,16 @@ LAYOUTS = {
         <form><label>Your e-mail</label><input><button>Send</button></form><footer>Filed in news</footer></article>""",
     "one form": f"<form><nav>{LINKS}</nav><article>{ARTICLE}</article><aside><article>{REMARK}</article></aside>",
     "anonymous": f"<div>{LINKS}</div><div>{ARTICLE}</div><div><h4>More</h4>{LINKS}</div><div>Printed in 2024</div>",
+    "comments open": f'<nav>{LINKS}</nav><article class="post comments-open">{ARTICLE}</article><footer>Hi</footer>',
+    "legal": f'<nav>{LINKS}</nav><article class="legal">{ARTICLE}</article><footer>Imprint</footer>',
+    "trending": f'<nav>{LINKS}</nav><article class="story trending">{ARTICLE}</article><footer>Imprint</footer>',
+    "wrapped": f'<div class="content-sidebar-wrap"><article>{ARTICLE}</article><aside>{REMARK}</aside></div>',
+    "foreign comments": f'<nav>{LINKS}</nav><article>{ARTICLE}</article><div id="kommentare">{REMARK * 2}</div>',
+    "feedback": f'<main><article>{ARTICLE}</article><section class="feedback"><h3>Views</h3>{REMARK}</section></main>',
+    "feedback inside": f'<article>{ARTICLE}<section class="feedback"><div>{REMARK}</div><div>{REMARK}</div></article>',
+    "all foreign": f"""<div id="kopf">{LINKS}</div><div class="beitrag">{ARTICLE}</div>
+        <div id="leserbriefe"><div class="brief"><h4>Ida</h4>{REMARK}</div></div><div id="fuss">Impressum</div>""",
+    "foreign body": f'<nav>{LINKS}</nav><article>{ARTICLE.replace("</h1>", "</h1><div class=texto>")}</div></article>',
 }
 
 
@@ -104,6 +114,44 @@ def test_the_gradient_matches_finite_differences_and_context_flows_both_ways():
     assert (abs(moved) > 1e-12).tolist() == [False] * 3 + [True] * 5
 
 
+def test_batched_log_odds_are_those_of_a_plain_lstm_on_each_page():
+    chance = np.random.default_rng(2)
+    network = BiLstm(*(10 * weights.astype(float) for weights in BiLstm.random(3, 2, chance)))
+    pages = [chance.normal(size=(length, 3)) for length in (4, 1, 0, 7, 4)]
+
+    def one_way(blocks: np.ndarray, way: int) -> list[float]:
+        from_input, from_state, bias, readout, readout_bias = (weights[way] for weights in network)
+        hidden, cell, outputs = np.zeros(2), np.zeros(2), []
+        for block in blocks:
+            admit, retain, emit, content = np.split(block @ from_input + hidden @ from_state + bias[0], 4)
+            cell = cell / (1 + np.exp(-retain)) + np.tanh(content / 2) / (1 + np.exp(-admit))
+            hidden = np.tanh(cell) / (1 + np.exp(-emit))
+            outputs.append((hidden @ readout + readout_bias).item())
+        return outputs
+
+    expected = np.concatenate([np.add(one_way(page, 0), one_way(page[::-1], 1)[::-1]) for page in pages])
+    assert network.log_odds(np.concatenate(pages), np.array(list(map(len, pages)))) == pytest.approx(expected)
+
+
+def test_undecided_blocks_are_left_out(labeller):
+    undecided = BiLstm(*map(np.zeros_like, labeller))
+    assert extract_texts(pa.array([LAYOUTS["semantic"]]), undecided).to_pylist() == [""]
+
+
+def test_a_misleading_wrapper_around_every_page_changes_no_text(corpus, labeller):
+    pages = [page for (page,) in sql_rows("SELECT html FROM pages", corpus)]
+    wrapped = [page.replace("<body>", '<body><div class="content-sidebar-wrap">') for page in pages]
+    assert extract_texts(pa.array(wrapped), train_labeller(wrapped)) == extract_texts(pa.array(pages), labeller)
+
+
+def test_large_pages_are_learned_from_up_to_a_total_size(spark):
+    large = [f"<nav>{LINKS}</nav><article><h1>Part {n}</h1>{f'<p>{FIRST}' * 2000}</article>" for n in range(6)]
+    sample = sample_pages(documents(spark, enumerate(large)), "text", max_bytes=500_000)
+    assert len(sample) == 3 and set(sample) < set(large) and min(map(len, large)) > 200_000
+    extracted = extract_texts(pa.array(large[:1]), train_labeller(sample, n_layouts=0))
+    assert extracted.to_pylist() == ["\n\n".join(["Part 0", *[FIRST] * 2000])]
+
+
 def test_odd_rows(spark, labeller):
     cases = [
         (None, ""),
