@@ -2,7 +2,8 @@
 
 A corpus is a folder with the files in ``shards/`` and, written last, a JSON line about each in ``manifest/``. Spark's
 own writer makes the files, so they can lie on any of its file systems, and the attempts of lost executors leave nothing
-behind. Its only format that adds no structure is ``text``, which puts a separator after each record: a frame's end mark.
+behind. Its only format that adds no structure is ``text``. That copies records byte for byte and puts a separator after
+each, which here is a frame's end mark.
 """
 
 from __future__ import annotations
@@ -12,71 +13,54 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reeltide.llm.batches import Kernel, binary_array, bytes_of, ready_python_workers, running_total, slices
+from reeltide.llm.batches import Kernel, binary_array, bytes_of, computed, ready_python_workers, running_total, slices
 from reeltide.llm.chunks import TEXT_BYTES_AT_ONCE
 from reeltide.llm.corpus import or_empty
-from reeltide.llm.shards.frames import END_MARK, Frame, frame_body, read_frames
+from reeltide.llm.shards.frames import END_MARK, HEADER_BYTES, Frame, Header, frame_body
 from reeltide.llm.tokenizing import BYTES_PER_ID, tokenizer_starter
-from reeltide.runtime.sizing import estimated_bytes
+from reeltide.runtime.session import settings
 
-# A frame ends with the first document that starts after so many ids. At about two bytes an id, a shard has some 16 MB.
+# A frame ends with the first document that starts after so many ids. At about two bytes an id, a full shard has 256 MB.
 IDS_PER_FRAME = 1 << 17
-FRAMES_PER_SHARD = 64
-_STORED_BYTES_PER_TASK = 24 << 20
+FRAMES_PER_SHARD = 1024
 
-_EXTENT = "shard string, n_documents bigint, n_tokens bigint, first_doc_id bigint, last_doc_id bigint"
+# A task tokenises each distinct word once, so it should have enough text to meet most words again.
+_LARGE_PARTS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m"}
+_MANIFEST = "shard string, part bigint, first_offset bigint, n_documents bigint, n_tokens bigint, start bigint"
 _DOCUMENT = "shard string, doc_id bigint, offset bigint, n_tokens bigint, ids binary"
-# The numbers of the task and of the task's file, in the name that Spark gives a file.
-_FILE_NUMBERS = r"^part-(\d+)-.*-c(\d+)\."
-
-
-def _in_order(texts: DataFrame) -> DataFrame:
-    """Sort into ranges that are large, so that a task meets most words again, but no fewer than there are cores."""
-    spark, order = texts.sparkSession, ["doc_id", F.xxhash64("text")]
-    by_size = min(estimated_bytes(texts) // _STORED_BYTES_PER_TASK, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    n_ranges = max(by_size, spark.sparkContext.defaultParallelism)
-    return texts.repartitionByRange(n_ranges, *order).sortWithinPartitions(*order)
 
 
 def _frames(
     batches: Iterator[pa.RecordBatch], start_tokenizer: Callable[[], Kernel], ids_per_frame: int
 ) -> Iterator[pa.RecordBatch]:
-    tokenize = None
+    tokenize, part, offset = None, TaskContext.get().partitionId(), 0
     for batch in batches:
         tokenize, doc_ids = tokenize or start_tokenizer(), batch["doc_id"]
         for texts in slices(batch["text"], TEXT_BYTES_AT_ONCE):
             for documents in slices(tokenize(texts), BYTES_PER_ID * ids_per_frame):
-                ids, offsets = bytes_of(documents)
-                body = frame_body(doc_ids[: len(documents)], np.diff(offsets) // BYTES_PER_ID, ids.view("<u4"))
-                doc_ids = doc_ids[len(documents) :]
-                yield pa.record_batch({"frame": pa.array([body], pa.binary())})
-
-
-def _framed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[Frame]]]:
-    for batch in batches:
-        for name, content in zip(batch["shard"].to_pylist(), batch["content"], strict=True):
-            yield name, list(read_frames(content.as_buffer()))
+                ids, bounds = bytes_of(documents)
+                lengths = np.diff(bounds) // BYTES_PER_ID
+                body = frame_body(part, offset, doc_ids[: len(documents)], lengths, ids.view("<u4"))
+                doc_ids, offset = doc_ids[len(documents) :], offset + lengths.sum()
+                yield pa.record_batch({"frame": [body]})
 
 
-def _extents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for name, frames in _framed(batches):
-        lengths = np.concatenate([frame.lengths for frame in frames])
-        ends = {"first_doc_id": frames[0].doc_ids[:1], "last_doc_id": frames[-1].doc_ids[-1:]}
-        yield pa.record_batch({"shard": [name], "n_documents": [len(lengths)], "n_tokens": [lengths.sum()], **ends})
+def _headers(frames: pa.Array) -> pa.Array:
+    return pa.array([Header.read(frame)._asdict() for frame in frames.to_pylist()])
 
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for name, frames in _framed(batches):
-        offset = 0
-        for frame in frames:
+    for batch in batches:
+        for shard, content in zip(*batch.columns, strict=True):
+            frame = Frame.read(content.as_buffer())
             bounds = running_total(frame.lengths)
-            place = {"doc_id": frame.doc_ids, "offset": offset + bounds[:-1], "n_tokens": frame.lengths}
+            place = {"doc_id": frame.doc_ids, "offset": frame.header.offset + bounds[:-1], "n_tokens": frame.lengths}
             ids = binary_array(frame.ids(), bounds)
-            yield pa.record_batch({"shard": pa.repeat(name, len(ids)), **place, "ids": ids})
-            offset += bounds[-1]
+            yield pa.record_batch({"shard": pa.repeat(shard, len(ids)), **place, "ids": ids})
 
 
 class TokenShards:
@@ -98,42 +82,47 @@ class TokenShards:
     ) -> TokenShards:
         """Tokenise every whole text, end it with ``end_id``, and write the ids by ascending ``doc_id`` to a new folder.
 
-        The texts are sorted by one shuffle, and each task then tokenises, encodes and writes its range as a stream.
+        The texts are sorted by one shuffle, and each task then tokenises, encodes and writes its part as a stream.
 
         A null or empty text is just the end id, and a very long one makes a larger frame. Every row is a document, even
         if it repeats. Rows without an id come first, and different texts under one id go by their hashes. Other columns
-        are ignored. An empty table gives a corpus without shards.
+        are ignored. An empty table gives a corpus without ids.
         """
-        corpus = cls(documents.sparkSession, folder)
+        corpus, start_tokenizer = cls(documents.sparkSession, folder), tokenizer_starter(tokenizer_path, end_id)
         texts = documents.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
-        encode = partial(_frames, start_tokenizer=tokenizer_starter(tokenizer_path, end_id), ids_per_frame=ids_per_frame)
-        frames = _in_order(texts).mapInArrow(encode, "frame binary")
+        encode = partial(_frames, start_tokenizer=start_tokenizer, ids_per_frame=ids_per_frame)
+        frames = texts.orderBy("doc_id", F.xxhash64("text")).mapInArrow(encode, "frame binary")
         writer = frames.select(F.col("frame").cast("string")).write.option("maxRecordsPerFile", frames_per_shard)
-        writer.text(f"{corpus._folder}/shards", compression="none", lineSep=END_MARK.decode())
+        with settings(documents.sparkSession, _LARGE_PARTS):
+            writer.text(f"{corpus._folder}/shards", compression="none", lineSep=END_MARK.decode())
         corpus._write_manifest()
         return corpus
 
     def manifest(self) -> DataFrame:
         """One row per shard file: its name, how much it holds, and the ``start`` of its ids in the whole stream."""
-        return self._spark.read.schema(f"{_EXTENT}, start bigint").json(f"{self._folder}/manifest")
+        return self._spark.read.schema(_MANIFEST).json(f"{self._folder}/manifest")
 
     def documents(self, *of_ids: Column | str) -> DataFrame:
         """Every document as decoded from the files: ``doc_id``, its ``start`` in the stream, ``n_tokens`` and ``ids``.
 
         The ids are little-endian 32-bit integers in a row. Any expressions ``of_ids`` take their place, and are
-        computed before the rows meet the manifest.
+        computed before the rows meet the manifest. A damaged frame fails the query.
         """
-        decoded = self._shards().mapInArrow(_documents, _DOCUMENT)
+        decoded = self._stored_frames().mapInArrow(_documents, _DOCUMENT)
         reduced = decoded.select("shard", "doc_id", "offset", "n_tokens", *(of_ids or ["ids"]))
-        placed = reduced.join(self.manifest().select("shard", "start"), "shard")
-        return placed.select("doc_id", (F.col("start") + F.col("offset")).alias("start"), *reduced.columns[3:])
+        placed = reduced.join(self.manifest().selectExpr("shard", "start - first_offset AS _shift"), "shard")
+        return placed.select("doc_id", (F.col("offset") + F.col("_shift")).alias("start"), *reduced.columns[3:])
 
-    def _shards(self) -> DataFrame:
-        files = self._spark.read.format("binaryFile").load(f"{self._folder}/shards").where("length > 0")
-        return files.select(F.col("_metadata.file_name").alias("shard"), "content")
+    def _stored_frames(self) -> DataFrame:
+        records = self._spark.read.text(f"{self._folder}/shards", lineSep=END_MARK.decode())
+        return records.selectExpr("_metadata.file_name AS shard", "CAST(value AS BINARY) AS frame")
 
     def _write_manifest(self) -> None:
-        """Made from the files as they were committed, which also verifies their checksums."""
-        in_order = (F.regexp_extract("shard", _FILE_NUMBERS, group).cast("bigint") for group in (1, 2))
-        start = F.sum("n_tokens").over(Window.partitionBy(F.lit(0)).orderBy(*in_order)) - F.col("n_tokens")
-        self._shards().mapInArrow(_extents, _EXTENT).withColumn("start", start).write.json(f"{self._folder}/manifest")
+        """Made from the headers in the files as they were committed. The running total is over one row per file."""
+        fields = ", ".join(f"{name} bigint" for name in Header._fields)
+        header = computed(F.substring("frame", 1, HEADER_BYTES), lambda: _headers, fields)
+        sizes = (F.sum(f"header.{name}").alias(name) for name in ("n_documents", "n_tokens"))
+        headers = self._stored_frames().select("shard", header.alias("header"))
+        shards = headers.groupBy("shard", "header.part").agg(F.min("header.offset").alias("first_offset"), *sizes)
+        through = F.sum("n_tokens").over(Window.partitionBy(F.lit(0)).orderBy("part", "first_offset"))
+        shards.withColumn("start", through - F.col("n_tokens")).write.json(f"{self._folder}/manifest")

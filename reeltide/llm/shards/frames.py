@@ -2,14 +2,13 @@
 
 All numbers are little-endian, and every section of a frame starts on a multiple of eight bytes:
 
-====================  =============================================================================================
-header                seven int64: the numbers of documents, of those without an id (which come first), of blocks,
-                      words and escapes, the bytes per escape, and the CRC-32 of the sections up to the end mark
-ids, lengths          one int64 for each document, in each of the two sections
-block offsets         two uint32 for each block and for the end: where its words and its escapes start
-words, escapes        as in :mod:`reeltide.llm.shards.simple8b`
-end mark              :data:`END_MARK`
-====================  =============================================================================================
+==============  ====================================================================================
+header          :data:`START_MARK`, then each field of :class:`Header` as an int64
+ids, lengths    one int64 for each document, in each of the two sections
+block offsets   two uint32 for each block and for the end: where its words and its escapes start
+words, escapes  as in :mod:`reeltide.llm.shards.simple8b`
+end             :data:`END_MARK`, which occurs nowhere else, so that a file can be split between readers
+==============  ====================================================================================
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from __future__ import annotations
 import struct
 import zlib
 from collections.abc import Buffer, Iterator
-from itertools import accumulate, pairwise
+from itertools import accumulate, count, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,61 +24,106 @@ import pyarrow as pa
 
 from reeltide.llm.shards import simple8b
 
-END_MARK = b"S8BEND01"
+START_MARK, END_MARK = b"SIMPLE8B", b"/FRAME01"
 
-_HEADER = struct.Struct("<7q")
+
+class Header(NamedTuple):
+    """A corpus is written in consecutive ``part``s, and ``offset`` ids of its part come before the frame.
+
+    Documents without an id come first. The ``checksum`` is the CRC-32 of the sections. Every eight bytes of them are
+    XORed with ``mask``, which is 0 unless they would otherwise happen to hold the end mark.
+    """
+
+    part: int
+    offset: int
+    n_documents: int
+    n_without_id: int
+    n_tokens: int
+    n_words: int
+    n_escapes: int
+    escape_bytes: int
+    checksum: int
+    mask: int
+
+    @classmethod
+    def read(cls, frame: Buffer) -> Header:
+        """The header with which some bytes begin."""
+        mark, *fields = _HEADER.unpack(bytes(memoryview(frame)[:HEADER_BYTES]).ljust(HEADER_BYTES))
+        if mark != START_MARK:
+            raise ValueError("this is not a token shard, or it is damaged")
+        return cls(*fields)
+
+    def bounds(self) -> list[int]:
+        """Where the five sections start after the header, where the last one ends, and where the end mark starts."""
+        n_blocks = -(-self.n_tokens // simple8b.IDS_PER_BLOCK)
+        sizes = [8 * n for n in (self.n_documents, self.n_documents, n_blocks + 1, self.n_words)]
+        n_bytes = self.escape_bytes * self.n_escapes
+        return list(accumulate([0, *sizes, n_bytes, -n_bytes % 8]))
+
+
+_HEADER = struct.Struct(f"<8s{len(Header._fields)}q")
+HEADER_BYTES = _HEADER.size
 
 
 class Frame(NamedTuple):
     """Some documents, how many token ids each has, and those ids in a row."""
 
+    header: Header
     doc_ids: pa.Array
     lengths: np.ndarray
     encoded: simple8b.Encoded
 
+    @classmethod
+    def read(cls, frame: Buffer) -> Frame:
+        """The frame with which some bytes begin. Damage raises ``ValueError``."""
+        header = Header.read(frame)
+        *bounds, end = header.bounds()
+        content = memoryview(frame)[HEADER_BYTES : HEADER_BYTES + end]
+        if len(content) < end or zlib.crc32(content := _masked(content, header.mask)) != header.checksum:
+            raise ValueError("a frame of this token shard is damaged")
+        types = ["<i8", "<i8", "<u4", "<u8", f"<u{header.escape_bytes}"]
+        sections = (content[first:last] for first, last in pairwise(bounds))
+        doc_ids, lengths, offsets, words, escapes = map(np.frombuffer, sections, types)
+        named = pa.array(doc_ids, mask=np.arange(header.n_documents) < header.n_without_id)
+        return cls(header, named, lengths, simple8b.Encoded(words, escapes, offsets.reshape(-1, 2)))
+
     def ids(self, start: int = 0, stop: int | None = None) -> np.ndarray:
         """The ids from ``start`` up to ``stop``, counted from the frame's first. By default all."""
-        start, stop, _ = slice(start, stop).indices(int(self.lengths.sum()))
+        start, stop, _ = slice(start, stop).indices(self.header.n_tokens)
         return simple8b.decode(self.encoded, start, max(start, stop))
 
 
-def frame_body(doc_ids: pa.Array, lengths: np.ndarray, ids: np.ndarray) -> bytes:
+def _masked(content: Buffer, mask: int) -> Buffer:
+    return (np.frombuffer(content, "<i8") ^ mask).tobytes() if mask else content
+
+
+def frame_body(part: int, offset: int, doc_ids: pa.Array, lengths: np.ndarray, ids: np.ndarray) -> bytes:
     """A frame up to its end mark."""
     words, escapes, offsets = simple8b.encode(ids)
     sections = [doc_ids.fill_null(0).to_numpy().astype("<i8"), lengths.astype("<i8"), offsets, words, escapes]
-    content = b"".join(section.tobytes() for section in sections) + bytes(-escapes.nbytes % 8)
-    sizes = (len(doc_ids), doc_ids.null_count, len(offsets) - 1, len(words), len(escapes), escapes.itemsize)
-    return _HEADER.pack(*sizes, zlib.crc32(content)) + content
+    content = b"".join([*(section.tobytes() for section in sections), bytes(-escapes.nbytes % 8)])
+    sizes = (len(doc_ids), doc_ids.null_count, len(ids), len(words), len(escapes), escapes.itemsize)
+    fields = (START_MARK, part, offset, *sizes, zlib.crc32(content))
+    bodies = (_HEADER.pack(*fields, mask) + _masked(content, mask) for mask in count())
+    return next(body for body in bodies if END_MARK not in body)
 
 
-def read_frames(shard: Buffer, verify: bool = True) -> Iterator[Frame]:
-    """The frames of a file's bytes or memory map, which is not copied. Damage raises ``ValueError``.
-
-    Without ``verify`` the checksums are skipped, and with them the reading of blocks that are never decoded.
-    """
-    rest = memoryview(shard).cast("B")
+def _frame_starts(shard: Buffer) -> Iterator[tuple[Header, memoryview]]:
+    rest = memoryview(shard)
     while rest:
-        header = _HEADER.unpack(bytes(rest[: _HEADER.size]).ljust(_HEADER.size, b"\0"))
-        n_documents, n_without_id, n_blocks, n_words, n_escapes, escape_bytes, checksum = header
-        sizes = [8 * n_documents, 8 * n_documents, 8 * (n_blocks + 1), 8 * n_words, escape_bytes * n_escapes]
-        bounds = list(accumulate(sizes, initial=_HEADER.size))
-        end = bounds[-1] + -bounds[-1] % 8
-        if rest[end : end + len(END_MARK)] != END_MARK or (verify and zlib.crc32(rest[_HEADER.size : end]) != checksum):
-            raise ValueError("this is not a token shard, or it is damaged")
-        types = ["<i8", "<i8", "<u4", "<u8", f"<u{escape_bytes}"]
-        sections = (rest[first:last] for first, last in pairwise(bounds))
-        doc_ids, lengths, offsets, words, escapes = map(np.frombuffer, sections, types)
-        named = pa.array(doc_ids, mask=np.arange(n_documents) < n_without_id)
-        yield Frame(named, lengths, simple8b.Encoded(words, escapes, offsets.reshape(-1, 2)))
-        rest = rest[end + len(END_MARK) :]
+        header = Header.read(rest)
+        yield header, rest
+        rest = rest[HEADER_BYTES + header.bounds()[-1] + len(END_MARK) :]
 
 
 def ids_between(shard: Buffer, start: int, stop: int) -> np.ndarray:
-    """The ids of a shard from ``start`` up to ``stop``, as a trainer draws them. It needs no Spark session."""
+    """The ids of a file from ``start`` up to ``stop``, as a trainer draws them from a memory map, without Spark.
+
+    Of the frames that hold none of them, only the headers are read.
+    """
     found = [np.zeros(0, "<u4")]
-    for frame in read_frames(shard, verify=False):
-        n_ids = int(frame.lengths.sum())
-        if stop > 0 and start < n_ids:
-            found.append(frame.ids(max(start, 0), stop))
-        start, stop = start - n_ids, stop - n_ids
+    for header, frame in _frame_starts(shard):
+        if stop > 0 and start < header.n_tokens:
+            found.append(Frame.read(frame).ids(max(start, 0), stop))
+        start, stop = start - header.n_tokens, stop - header.n_tokens
     return np.concatenate(found)

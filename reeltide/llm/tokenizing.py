@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable
 from functools import partial
+from itertools import batched, compress
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +18,7 @@ from tokenizers.normalizers import Normalizer
 from tokenizers.pre_tokenizers import PreTokenizer
 
 from reeltide.functions.columns import ColumnLike
-from reeltide.llm.batches import Kernel, binary_array, computed, running_total
+from reeltide.llm.batches import Kernel, binary_array, computed, ranges, running_total
 from reeltide.llm.chunks import TEXT_BYTES_AT_ONCE, ChunkedEncoder
 from reeltide.llm.corpus import or_empty
 
@@ -36,6 +38,10 @@ _LOCAL_NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
+# Letters of Latin-1, which no normal form changes and neither way of splitting separates.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# In byte-level vocabularies a byte is written as itself if that is visible, and else as the next character from 256 on.
+_BYTE_NAMES = {byte: 256 + place for place, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 
 
 def _steps(stage: Normalizer | PreTokenizer | None) -> list[dict]:
@@ -45,23 +51,31 @@ def _steps(stage: Normalizer | PreTokenizer | None) -> list[dict]:
     return [{key: value for key, value in step.items() if key != "trim_offsets"} for step in steps]
 
 
-def _splits_into_chunks(tokenizer: Tokenizer) -> bool:
-    """Whether nothing that the tokenizer does to a text reaches across the cuts between chunks."""
-    only_special = all(token.special for token in tokenizer.get_added_tokens_decoder().values())
-    local = all(step in _LOCAL_NORMALIZERS for step in _steps(tokenizer.normalizer))
-    splitter = _steps(tokenizer.pre_tokenizer)
-    plain = splitter == _BYTE_SPLITTER and tokenizer.normalizer is None
-    return only_special and (plain or (splitter == _WORD_SPLITTER and local))
-
-
-def _encode_chunks(tokenizer: Tokenizer, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    ids, counts = [], np.zeros(len(chunks), np.int64)
-    for first in range(0, len(chunks), _CHUNKS_PER_CALL):
-        some = chunks[first : first + _CHUNKS_PER_CALL]
+def _spelling(tokenizer: Tokenizer) -> Callable[[str], str] | None:
+    """What the tokenizer makes of a plain word before its model sees it. None unless it is known to respect chunks."""
+    normalizers, splitter = _steps(tokenizer.normalizer), _steps(tokenizer.pre_tokenizer)
+    if not all(token.special for token in tokenizer.get_added_tokens_decoder().values()):
+        return None
+    if splitter == _WORD_SPLITTER and all(step in _LOCAL_NORMALIZERS for step in normalizers):
+        return (lambda word: word.lstrip().lower()) if {"type": "Lowercase"} in normalizers else str.lstrip
+    return str if splitter == _BYTE_SPLITTER and not normalizers else None
+
+
+def _encode_chunks(tokenizer: Tokenizer, spell: Callable[[str], str], chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Normalising and splitting take most of a tokenizer's time, so plain words go straight to its model."""
+    is_plain = np.array([_PLAIN_WORD.fullmatch(chunk) is not None for chunk in chunks], bool)
+    ids, counts, tokenize = [], [], tokenizer.model.tokenize
+    for word in compress(chunks, is_plain):
+        tokens = tokenize(spell(word).encode().decode("latin-1").translate(_BYTE_NAMES))
+        ids += [token.id for token in tokens]
+        counts.append(len(tokens))
+    for some in batched(compress(chunks, ~is_plain), _CHUNKS_PER_CALL):
         encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
         ids += encoding.ids
-        counts[first : first + len(some)] = np.bincount(encoding.word_ids, minlength=len(some))
-    return np.array(ids, np.int32), running_total(counts)
+        counts += np.bincount(encoding.word_ids, minlength=len(some)).tolist()
+    bounds, places = running_total(counts), np.argsort(np.argsort(~is_plain, kind="stable"))
+    sizes = np.diff(bounds)[places]
+    return np.array(ids, np.int32)[ranges(bounds[places], sizes)], running_total(sizes)
 
 
 def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
@@ -75,7 +89,8 @@ def _kernel(definition: bytes, end_id: int | None) -> Kernel:
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    chunked = ChunkedEncoder(partial(_encode_chunks, tokenizer)) if _splits_into_chunks(tokenizer) else None
+    spell = _spelling(tokenizer)
+    chunked = spell and ChunkedEncoder(partial(_encode_chunks, tokenizer, spell))
 
     def encode(texts: pa.Array) -> pa.Array:
         ids = binary_array(*chunked.encode(texts)) if chunked else _encode_whole(tokenizer, texts)

@@ -16,8 +16,9 @@ from reeltide.llm import queries
 from reeltide.llm.chunks import tokenizer_file
 from reeltide.llm.shards import simple8b
 from reeltide.llm.shards.files import TokenShards
-from reeltide.llm.shards.frames import END_MARK, frame_body, ids_between, read_frames
+from reeltide.llm.shards.frames import END_MARK, Frame, frame_body, ids_between
 from reeltide.llm.tokenizing import tokenizer_starter
+from reeltide.runtime import session
 from tests.llm.samples import ODD_TEXTS, documents, with_clashing_columns
 from tests.support import rows_of, sql_rows
 
@@ -77,12 +78,12 @@ def test_small_ids_share_words_and_a_rare_large_one_is_escaped():
 
 
 def test_damage_is_noticed():
-    frame = frame_body(pa.array([5]), np.array([900]), np.arange(900)) + END_MARK
-    assert [it.ids(898).tolist() for it in read_frames(2 * frame)] == [[898, 899]] * 2
-    # These files are corrupted for the test.
-    for damaged in (frame[:-1], frame[8:], frame + b"x", frame[:200] + b"\xff" + frame[201:]):
+    frame = frame_body(0, 0, pa.array([5]), np.array([900]), np.arange(900))
+    assert ids_between(2 * (frame + END_MARK), 898, 902).tolist() == [898, 899, 0, 1]
+    # These frames are corrupted for the test.
+    for damaged in (frame[:-1], frame[8:], frame[:20], frame[:200] + b"\xff" + frame[201:]):
         with pytest.raises(ValueError, match="damaged"):
-            list(read_frames(damaged))
+            Frame.read(damaged)
 
 
 def test_words_tokenised_once_give_the_ids_of_whole_texts(spark, path, ids_of):
@@ -94,6 +95,8 @@ def test_words_tokenised_once_give_the_ids_of_whole_texts(spark, path, ids_of):
         assert tokenize(pa.array(texts)).to_pylist() == [ids_of(text).tobytes() for text in texts]
 
     agree()
+    latin = [f"a{chr(point)}b {chr(point)}" for point in range(256)]
+    assert tokenize(pa.array(latin)).to_pylist() == [ids_of(text).tobytes() for text in latin]
 
 
 def test_report_holds_what_the_tokenizer_gives(spark, corpus, ids_of):
@@ -106,11 +109,13 @@ def test_report_holds_what_the_tokenizer_gives(spark, corpus, ids_of):
 def test_odd_rows_in_many_files_form_one_stream_that_can_be_read_from_anywhere(spark, tmp_path, path, ids_of):
     texts = [*ODD_TEXTS, "<|endoftext|>", END_MARK.decode(), "long text " * 50_000, *(f"text {n}" for n in range(60))]
     rows = [*zip(range(40, -99, -1), texts, strict=False), (None, "no id"), (3, "again"), (3, "again")]
+    rows.append((int.from_bytes(END_MARK, "little"), "an id that spells the end mark"))
     given_rows = with_clashing_columns(documents(spark, rows), "frame", "ids")
     TokenShards.write(given_rows, tmp_path, path, 2, ids_per_frame=5, frames_per_shard=2)
 
     shards = TokenShards(spark, tmp_path)
-    found = rows_of(shards.documents(), "start", "n_tokens", "doc_id", "ids")
+    with session.settings(spark, {"spark.sql.files.maxPartitionBytes": 20_000, "spark.sql.files.openCostInBytes": 1}):
+        found = rows_of(shards.documents(), "start", "n_tokens", "doc_id", "ids")
     assert sorted(repr(row[2:]) for row in found) == sorted(repr((n, ids_of(text).tobytes())) for n, text in rows)
     starts, lengths, numbers, ids = zip(*found, strict=True)
     assert starts == tuple(accumulate(lengths[:-1], initial=0)) and numbers == (None, *sorted(numbers[1:]))
