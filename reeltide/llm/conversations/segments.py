@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltide.functions.columns import bind
+from reeltide.functions.columns import bind, evaluate_once
 from reeltide.llm.conversations.edits import UNUSABLE
 from reeltide.llm.corpus import WHITE_SPACE
 from reeltide.operators.joins import lookup_join
@@ -92,7 +92,7 @@ def _pattern_character(message: Column) -> Column:
 def _gathered(placed: DataFrame) -> DataFrame:
     message = F.struct("turn", "role", "text", "in_earlier_segment")
     segments = placed.groupBy("conversation", "segment", "n_segments").agg(F.collect_list(message).alias("messages"))
-    judged = segments.withColumn("messages", _judged(F.col("messages")))
+    judged = evaluate_once(segments, "messages", _judged(F.col("messages")))
     return judged.withColumn("pattern", F.array_join(F.transform("messages", _pattern_character), ""))
 
 
