@@ -23,6 +23,11 @@ def top_level(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def quoted(text: str) -> str:
+    """Any text as a Spark SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of the conditions; true when there are none."""
     return reduce(operator.and_, conditions, F.lit(True))

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from reeltide.functions.columns import ColumnLike, as_column, bind, evaluate_once
 from reeltide.runtime.sizing import across_cores
 
-_INTEGER = r"\A *[+-]?\d+ *\z"
-_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
+INTEGER = r"\A *[+-]?\d+ *\z"
+INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
 # The time part of an ISO 8601 duration: hours, minutes and seconds, each optional.
-_DURATION = r"PT(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)S)?"
+DURATION = r"PT(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)S)?"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
 # A field name that no document can know, so that none can imitate or reopen the envelope that it is parsed in.
 _SEAL = f"seal_{secrets.token_hex(8)}"
@@ -23,19 +23,19 @@ _SEAL = f"seal_{secrets.token_hex(8)}"
 def integer_text(text: ColumnLike) -> Column:
     """ASCII digits with an optional sign and surrounding spaces as a bigint; ``1,204`` or ``1.2K`` give null."""
     text = as_column(text)
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+    return F.when(text.rlike(INTEGER), text.try_cast("bigint"))
 
 
 def readable_time(text: ColumnLike) -> Column:
     """An ISO 8601 time with seconds and a zone as a timestamp. Text without a zone is ambiguous and gives null."""
     text = as_column(text)
-    return F.when(text.rlike(_INSTANT), text.try_cast("timestamp"))
+    return F.when(text.rlike(INSTANT), text.try_cast("timestamp"))
 
 
 def duration_seconds(text: ColumnLike) -> Column:
     """Seconds in a duration such as ``PT18M2S``; 0 for text without ``PT``, null when too long for an int."""
     hours, minutes, seconds = (
-        F.concat(F.lit("0"), F.regexp_extract(text, _DURATION, group)).cast("double") for group in (1, 2, 3)
+        F.concat(F.lit("0"), F.regexp_extract(text, DURATION, group)).cast("double") for group in (1, 2, 3)
     )
     return (hours * 3600 + minutes * 60 + seconds).try_cast("int")
 
@@ -62,6 +62,28 @@ def json_object(text: ColumnLike, fields: str) -> Column:
     return bind(envelope, opened)
 
 
+def json_object_sql(text: str, fields: str) -> str:
+    """:func:`json_object` as SQL text, for views and functions that are stored in the catalog."""
+    listed = f"""'[' || {text} || ',{{"{_SEAL}":true}}]'"""
+    schema = f"{_SEAL} array<struct<{fields}, {_SEAL} boolean>>, flawed string"
+    options = ", ".join(f"'{option}', '{value}'" for option, value in _STRICT_JSON.items())
+    envelope = f"""from_json('{{"{_SEAL}":' || {listed} || '}}', '{schema}', map({options}))"""
+    intact = f"get(it.{_SEAL}, 1).{_SEAL} AND (it.flawed IS NULL OR json_array_length({listed}) = 2)"
+    return f"transform(array({envelope}), it -> CASE WHEN {intact} THEN get(it.{_SEAL}, 0) END)[0]"
+
+
+def is_json(text: ColumnLike) -> Column:
+    """Whether the text is exactly one valid JSON value of any type. Never null."""
+    listed = F.concat(F.lit('{"values":['), as_column(text), F.lit(f',"{_SEAL}"]}}'))
+    return F.get(json_object(listed, "values array<string>")["values"], 1).eqNullSafe(_SEAL)
+
+
+def json_value(text: ColumnLike) -> Column:
+    """Any JSON value as a variant; null unless the text is exactly one valid value. It is sealed like an object."""
+    listed = F.try_parse_json(F.concat(F.lit("["), as_column(text), F.lit(f',"{_SEAL}"]'))).cast("array<variant>")
+    return bind(listed, lambda values: F.when(F.get(values, 1).try_cast("string") == _SEAL, F.get(values, 0)))
+
+
 def with_json_object(rows: DataFrame, text: ColumnLike, fields: str, name: str = "doc") -> DataFrame:
     """Add :func:`json_object` as the column ``name``, parsed once per row whatever is done with it later."""
     return evaluate_once(across_cores(rows), name, json_object(text, fields))

@@ -58,6 +58,11 @@ def utc_date(time: ColumnLike) -> Column:
     return F.date_from_unix_date(_spans_since_epoch(time, 86_400).cast("int"))
 
 
+def utc_month(time: ColumnLike) -> Column:
+    """The first day of a timestamp's UTC month."""
+    return F.trunc(utc_date(time), "month")
+
+
 def utc_midnight(time: ColumnLike) -> Column:
     """The midnight that starts the timestamp's UTC day."""
     return F.timestamp_seconds(_spans_since_epoch(time, 86_400) * 86_400)

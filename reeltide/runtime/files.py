@@ -16,6 +16,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from its root."""
+    files, located = _locate(spark, path)
+    return files.makeQualified(located).toString()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The fully qualified paths that match a path or glob pattern; none when it does not exist."""
     files, path = _locate(spark, pattern)
@@ -41,6 +47,14 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def set_modification_time(spark: SparkSession, file: str, seconds: float) -> None:
+    """Date a file to a whole second since the epoch. Object stores cannot, and that is an error."""
+    files, path = _locate(spark, file)
+    files.setTimes(path, 1000 * int(seconds), -1)
+    if files.getFileStatus(path).getModificationTime() != 1000 * int(seconds):
+        raise OSError(f"the time of {file} cannot be set")
+
+
 def write_file(spark: SparkSession, file: str, content: bytes) -> None:
     """Write a small file at a path that is still free."""
     files, path = _locate(spark, file)
@@ -48,6 +62,13 @@ def write_file(spark: SparkSession, file: str, content: bytes) -> None:
         stream.write(content)
 
 
+def write_whole_file(spark: SparkSession, file: str, content: bytes) -> None:
+    """:func:`write_file` such that the file, if it is there at all, is complete."""
+    draft = f"{file}.{uuid.uuid4().hex}"
+    write_file(spark, draft, content)
+    move(spark, draft, file)
+
+
 def read_file(spark: SparkSession, file: str) -> bytes:
     """The content of a small file."""
     files, path = _locate(spark, file)

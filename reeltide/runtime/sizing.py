@@ -10,6 +10,9 @@ ROWS_PER_SLICE_SETTING = "spark.reeltide.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 250_000
 _BYTES_PER_NARROW_ROW = 16
 
+BUCKETS_SETTING = "spark.reeltide.buckets"
+_BYTES_PER_BUCKET, _CORES_PER_BUCKET, _MAX_BUCKETS = 16 << 30, 8, 1024
+
 # Compressed text of this size keeps a core busy for longer than it takes to start a task.
 _MIN_BYTES_PER_TASK = 128 << 10
 # From this size per core on, a table is expected to have enough row groups for all cores.
@@ -27,6 +30,16 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def bucket_count(initial: DataFrame) -> int:
+    """The buckets for a new table with these rows: as the session sets it, or else by their size and the cluster's.
+
+    Every write makes a file for each bucket of each partition that it touches, so more are not simply better.
+    """
+    spark = initial.sparkSession
+    wanted = max(estimated_bytes(initial) // _BYTES_PER_BUCKET, spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET)
+    return int(spark.conf.get(BUCKETS_SETTING, str(min(max(wanted, 1), _MAX_BUCKETS))))
+
+
 def count_unless_tiny(rows: DataFrame) -> int:
     """The number of rows, to size slices by; 0, without running a job, for no more bytes than one slice takes."""
     tiny = estimated_bytes(rows) <= _BYTES_PER_NARROW_ROW * rows_per_slice(rows.sparkSession)
