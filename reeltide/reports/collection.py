@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reeltide.functions.columns import constant
 from reeltide.functions.numbers import safe_divide
+from reeltide.functions.parsing import is_json
 from reeltide.functions.times import utc_date
 from reeltide.plans.ingest import ApiResponses, IngestSettings, judged_candidates
 from reeltide.runtime.scratch import materialize
@@ -25,10 +26,10 @@ def _quota_day(time: str, zone: str) -> Column:
     return utc_date(F.from_utc_timestamp(time, zone)).alias("quota_day")
 
 
-def _calls(attempts: DataFrame, key: Sequence[str], endpoint: Column, *more: Column) -> DataFrame:
+def _calls(attempts: DataFrame, key: Sequence[str], endpoint: Column, usable: Column, *more: Column) -> DataFrame:
     """A call starts with its first attempt. It is charged once if any attempt is answered, and else refunded."""
     price = F.coalesce(F.try_element_at(constant(PRICES, "map<string,bigint>"), endpoint), F.lit(1))
-    answered = F.bool_or(F.col("http_status").eqNullSafe(200))
+    answered = F.bool_or(F.col("http_status").eqNullSafe(200) & usable)
     return attempts.groupBy(*key).agg(
         *more,
         F.min("requested_at").alias("started_at"),
@@ -38,13 +39,15 @@ def _calls(attempts: DataFrame, key: Sequence[str], endpoint: Column, *more: Col
 
 
 def _page_calls(pages: DataFrame) -> DataFrame:
-    return _calls(pages, [*LISTING, "page_no"], F.when(F.col("program") == "keywords", "search.list"))
+    """A page is answered only if its body is valid JSON."""
+    endpoint = F.when(F.col("program") == "keywords", "search.list")
+    return _calls(pages, [*LISTING, "page_no"], endpoint, is_json("body"))
 
 
 def api_calls(pages: DataFrame, requests: DataFrame) -> DataFrame:
     """``run_id, started_at, price`` and the charged ``units`` of every call, for a list page or for anything else."""
-    run_id = F.min_by("run_id", "request_id").alias("run_id")
-    others = _calls(requests, ["call_id"], F.min_by("endpoint", "request_id"), run_id).drop("call_id")
+    run_id, endpoint = (F.min_by(name, F.struct("requested_at", "request_id")) for name in ("run_id", "endpoint"))
+    others = _calls(requests, ["call_id"], endpoint, F.lit(True), run_id.alias("run_id")).drop("call_id")
     return others.union(_page_calls(pages).select(*others.columns))
 
 

@@ -13,6 +13,7 @@ from reeltide.mart.features import TITLE_SIGNALS
 from reeltide.metrics.deltas import latest_gains
 from reeltide.plans.ingest import ApiResponses, IngestSettings
 from reeltide.reports import collection, performance, tags, velocity
+from reeltide.reports.charts import chart_stays
 from reeltide.reports.links import link_campaigns
 from reeltide.reports.niches import niches
 from reeltide.reports.search import search
@@ -90,6 +91,11 @@ def tag_niches(spark: SparkSession, data_dir: str) -> DataFrame:
     return niches(load(spark, data_dir, "raw_content"))
 
 
+def popular_chart_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each video entered and left each region's most-popular chart, for how many polls, and its best place."""
+    return chart_stays(load(spark, data_dir, "api_pages"))
+
+
 def daily_quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The API quota that all calls used on each quota day, what failed calls got refunded, and what was left."""
     calls = collection.api_calls(load(spark, data_dir, "api_pages"), load(spark, data_dir, "api_requests"))

@@ -5,7 +5,7 @@ from reeltide.functions.sql import SPACE, document, host, integer, parameter, ti
 from reeltide.mart.sql import BUILD_ENGAGEMENT_MART, STAGE_VIDEOS
 from reeltide.metrics.sql import VIEW_DELTAS
 from reeltide.plans.sql import FETCHED_CANDIDATES
-from reeltide.sources.sql import LISTING_QUERIES
+from reeltide.sources.sql import FLATTEN_API_PAGES, LISTING_QUERIES
 
 _VIDEO_DOCUMENTS = f"""
 SELECT external_id AS video_id, {document("payload")} AS doc FROM raw_content WHERE source = 'youtube'
@@ -121,16 +121,18 @@ WITH RECURSIVE uses AS (
 SELECT tag, n_videos, min(reached) AS niche, count(*) AS niche_size FROM reachable GROUP BY ALL
 """
 
-_API_CALLS = """
-SELECT first(run_id ORDER BY attempt) AS run_id, min(requested_at) AS started_at,
-       timezone('Australia/Melbourne', started_at)::DATE AS quota_day, first(cost ORDER BY attempt) AS price,
-       if(bool_or(http_status = 200), price, 0) AS units
+_ANSWERED_PAGE = "http_status = 200 AND json_valid(body)"
+
+_API_CALLS = f"""
+SELECT first(run_id ORDER BY requested_at, attempt) AS run_id, min(requested_at) AS started_at,
+       timezone('Australia/Melbourne', started_at)::DATE AS quota_day,
+       first(cost ORDER BY requested_at, attempt) AS price, if(bool_or(answered), price, 0) AS units
 FROM (
     SELECT concat_ws('/', run_id, program, query_rank, page_no) AS call, page_id AS attempt, run_id, requested_at,
-           http_status, if(program = 'keywords', 100, 1) AS cost
+           {_ANSWERED_PAGE} AS answered, if(program = 'keywords', 100, 1) AS cost
     FROM api_pages
     UNION ALL
-    SELECT call_id::VARCHAR, request_id, run_id, requested_at, http_status,
+    SELECT call_id::VARCHAR, request_id, run_id, requested_at, http_status = 200,
            CASE endpoint WHEN 'search.list' THEN 100 WHEN 'captions.list' THEN 50 ELSE 1 END
     FROM api_requests)
 GROUP BY call
@@ -164,7 +166,7 @@ FROM charged
 QUERY_YIELD = f"""
 WITH spent AS (
     SELECT program, l.query_text, if(program = 'keywords', 100, 1)
-           * count(DISTINCT (run_id, query_rank, page_no)) FILTER (http_status = 200) AS units
+           * count(DISTINCT (run_id, query_rank, page_no)) FILTER ({_ANSWERED_PAGE}) AS units
     FROM api_pages JOIN ({LISTING_QUERIES}) AS l USING (run_id, program, query_rank)
     GROUP BY program, l.query_text
 ), found AS (
@@ -175,3 +177,24 @@ SELECT program, query_text, units, count(video_id) AS n_fetched, count(*) FILTER
 FROM spent LEFT JOIN found USING (program, query_text)
 GROUP BY program, query_text, units
 """
+
+POPULAR_CHART_STAYS = f"""
+WITH listed AS (
+    SELECT run_id, query_rank, video_id,
+           row_number() OVER (PARTITION BY run_id, query_rank ORDER BY min([page_no, item_no])) AS place
+    FROM ({FLATTEN_API_PAGES}) WHERE program = 'trending' GROUP BY run_id, query_rank, video_id
+), polls AS (
+    SELECT *, row_number() OVER in_order AS poll_no, lead(polled_at) OVER in_order AS next_at
+    FROM (
+        SELECT run_id, query_rank, upper(first(query_text ORDER BY page_id)) AS region, min(requested_at) AS polled_at
+        FROM api_pages SEMI JOIN listed USING (run_id, query_rank) WHERE program = 'trending' GROUP BY ALL)
+    WINDOW in_order AS (PARTITION BY region ORDER BY polled_at, run_id, query_rank)
+), entries AS (
+    SELECT *, lag(poll_no) OVER (PARTITION BY region, video_id ORDER BY poll_no) IS DISTINCT FROM poll_no - 1 AS enters
+    FROM listed JOIN polls USING (run_id, query_rank)
+)
+SELECT region, video_id, stay_no, min(polled_at) AS entered_at, max(polled_at) AS last_seen_at,
+       last(next_at ORDER BY poll_no) AS left_at, count(*) AS n_polls, min(place)::INTEGER AS best_place
+FROM (SELECT *, (count_if(enters) OVER (PARTITION BY region, video_id ORDER BY poll_no))::INTEGER AS stay_no FROM entries)
+GROUP BY ALL
+"""

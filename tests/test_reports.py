@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import json
 import math
 import random
 from bisect import bisect_left
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from reeltide.mart.queries import cohort_percentiles
 from reeltide.reports import queries, velocity
 from reeltide.reports import sql as statements
+from reeltide.reports.charts import chart_stays
 from reeltide.reports.collection import api_calls, quota_by_day, run_budgets
 from reeltide.reports.links import link_campaigns
 from reeltide.reports.niches import niches
@@ -89,14 +91,27 @@ def test_long_lists_that_overlap_in_many_ways_are_not_paired_out(spark):
     assert rows_of(found.where("n_videos > 1").select("niche").distinct()) == [("t0",)]
 
 
+def test_a_stay_in_a_chart_ends_only_at_a_poll_that_lists_other_videos(spark, as_if_huge):
+    polls = [("us", "ab"), ("US", None), ("US", ""), ("IN", "c"), ("US", "bba"), ("US", "b"), *[("US", "ab")] * 60]
+    bodies = (json.dumps({"items": [{"id": name} for name in names]}) if names is not None else None for _, names in polls)
+    pages = [(n, n, "trending", 1, polls[n][0], 1, jan(1, n), None, 200, body) for n, body in enumerate(bodies)]
+    assert rows_of(chart_stays(table(spark, "api_pages", pages))) == [
+        ("IN", "c", 1, jan(1, 3), jan(1, 3), None, 1, 1),
+        ("US", "a", 1, jan(1, 0), jan(1, 4), jan(1, 5), 2, 1),
+        ("US", "a", 2, jan(1, 6), jan(1, 65), None, 60, 1),
+        ("US", "b", 1, jan(1, 0), jan(1, 65), None, 63, 1),
+    ]
+
+
 def test_a_call_is_charged_once_if_answered_on_the_quota_day_of_its_start(spark):
     # The quota day changes at 13:00 UTC.
     attempts = [
         (1, 1, "keywords", 1, "a", 1, jan(1, 12), None, 500, None),
-        (2, 1, "keywords", 1, "a", 1, jan(1, 13), None, 200, None),
+        (2, 1, "keywords", 1, "a", 1, jan(1, 13), None, 200, "{}"),
         (3, 2, "keywords", 1, "a", 1, jan(1, 14), None, None, None),
-        (4, 2, "competitors", 1, "@b", 1, jan(1, 15), None, 200, None),
-        (5, 3, "trending", 1, "US", 1, jan(1, 16), None, 200, None),
+        (4, 2, "competitors", 1, "@b", 1, jan(1, 15), None, 200, "[]"),
+        (5, 3, "trending", 1, "US", 1, jan(1, 16), None, 200, "{}"),
+        (6, 2, "keywords", 1, "a", 1, jan(1, 17), None, 200, '{"cut off for this test'),
     ]
     names = ("request_id", "call_id", "run_id", "endpoint", "requested_at", "http_status")
     logged = [(1, 1, 9, "captions.list", jan(1, 13), 200), (2, 1, 9, "captions.list", jan(1, 13), 200)]
