@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import json
 import math
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
 from types import ModuleType
 
@@ -56,6 +60,21 @@ def stop(*args: object, **kwargs: object) -> None:
     raise Stopped
 
 
+@contextmanager
+def stop_at_statement(monkeypatch: pytest.MonkeyPatch, words: str, after: int = 0) -> Iterator[None]:
+    """Expect the block to be killed at a SQL statement with these words, once so many of them have run."""
+    run, n_seen = SparkSession.sql, count()
+
+    def run_or_stop(session: SparkSession, statement: str, **more: object) -> DataFrame:
+        if re.search(words, statement) and next(n_seen) >= after:
+            stop()
+        return run(session, statement, **more)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(SparkSession, "sql", run_or_stop)
+        yield
+
+
 def files_under(folder: Path | str) -> dict[Path, int]:
     """Every file below a folder with the time at which it was written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

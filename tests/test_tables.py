@@ -6,70 +6,88 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from reeltide.runtime.progress import Progress
 from reeltide.runtime.scratch import materialize
-from reeltide.sources.table import KeyedTable, PartitionedTable, Partitioning, Table, with_unused_ids
-from tests.support import files_under, rows_of
+from reeltide.sources.catalog import Database, Layout, Table
+from reeltide.sources.ids import with_unused_ids
+from tests.support import Stopped, files_under, rows_of, stop, stop_at_statement
 
 
 def ids(frame) -> list[int]:
     return [number for (number,) in rows_of(frame, "id")]
 
 
-def test_appends_add_and_a_replacement_starts_over(spark, tmp_path):
-    table = Table(spark, tmp_path)
+def seen_by_sql(table: Table) -> list[int]:
+    return ids(table.spark.newSession().sql(f"SELECT id FROM {table.name}"))
+
+
+def by_tens() -> Layout:
+    return Layout(derived={"ten": F.expr("id div 10")})
+
+
+def forget(database: Database) -> None:
+    """Do to a schema what the end of an application does to a catalog without a metastore."""
+    for table in database.spark.sql(f"SHOW TABLES IN {database.name}").where("NOT isTemporary").collect():
+        database.spark.sql(f"DROP TABLE {database.name}.{table.tableName}")
+
+
+@pytest.fixture
+def database(spark, tmp_path) -> Database:
+    return Database(spark, tmp_path / "it's a folder")
+
+
+def test_appends_add_and_a_replacement_starts_over(spark, database):
+    table = database.table("numbers")
     assert not table.exists()
     with pytest.raises(FileNotFoundError):
         table.read()
     table.append(spark.range(2))
-    assert ids(table.append(spark.range(2, 3))) == [2]
+    table.append(spark.range(2, 3))
     before = table.read()
     table.replace(before.select((F.col("id") * 10).alias("id")))
     table.append(spark.range(5, 6))
-    assert ids(Table(spark, tmp_path).read()) == [0, 5, 10, 20]
-    assert ids(before) == [0, 1, 2]
-    assert [Path(folder).name for folder in table.obsolete_folders()] == [f"batch=00000{n}-append-" for n in (1, 2)]
+    assert ids(database.table("numbers").read()) == seen_by_sql(table) == [0, 5, 10, 20]
+    assert ids(before) == ids(spark.read.parquet(*table.obsolete_folders())) == [0, 1, 2]
+    assert table.replace(spark.range(1).toDF("other")).columns == ["other"]
 
 
-@pytest.mark.parametrize("write", [Table.append, Table.replace])
-def test_a_write_that_dies_midway_changes_nothing_and_can_be_retried(spark, tmp_path, write):
-    table = Table(spark, tmp_path)
-    table.append(spark.range(1))
+@pytest.mark.parametrize("write", [Table.append, Table.replace, Table.replace_partitions])
+def test_a_write_that_dies_midway_changes_nothing_and_can_be_retried(spark, database, write):
+    table = database.table("numbers", by_tens(), spark.range(10, 11))
     dying = spark.range(10, 90, numPartitions=4).where(F.assert_true(F.col("id") < 89).isNull())
     with pytest.raises(PySparkException):
-        write(table, dying, "monday")
-    assert ids(table.read()) == [0]
-    assert table.batch("monday") is None
-    assert ids(write(table, spark.range(7, 8), "monday")) == [7]
+        write(table, dying)
+    assert ids(table.read()) == seen_by_sql(table) == [10]
+    write(table, spark.range(17, 18))
+    assert seen_by_sql(table) == [10] * (write is Table.append) + [17]
 
 
-def test_files_without_a_success_marker_are_not_part_of_the_table(spark, tmp_path):
-    table = Table(spark, tmp_path)
-    table.append(spark.range(1))
-    unmarked = spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(str(tmp_path / "000002-replace-"))
-    table.append(spark.range(9, 10))
-    assert ids(table.read()) == [0, 9]
+def test_a_retried_append_adds_only_what_is_missing(spark, database):
+    table = database.table("numbers")
+    for end in (2, 2, 4):
+        table.append_missing(spark.range(end), ["id"])
+    assert ids(table.read()) == [0, 1, 2, 3]
 
 
-def test_a_label_is_written_once(spark, tmp_path):
-    table = Table(spark, tmp_path)
-    table.append(spark.range(2), "monday")
-    assert ids(table.append(spark.range(9), "monday")) == ids(table.read()) == [0, 1]
-    with pytest.raises(ValueError, match="label"):
-        table.append(spark.range(1), "../elsewhere")
+@pytest.mark.parametrize("columns", [["id", "id AS extra"], ["CAST(id AS STRING) AS id"]])
+def test_rows_of_another_layout_are_not_appended(spark, database, columns):
+    database.table("numbers").append(spark.range(1))
+    with pytest.raises(ValueError, match="bigint"):
+        database.table("numbers").append(spark.range(1).selectExpr(*columns))
 
 
-@pytest.mark.parametrize("columns", [["id", "id AS extra"], ["CAST(id AS STRING) AS id"]])
-def test_rows_of_another_layout_are_not_appended(spark, tmp_path, columns):
-    Table(spark, tmp_path).append(spark.range(1))
-    with pytest.raises(ValueError, match="id:bigint"):
-        Table(spark, tmp_path).append(spark.range(1).selectExpr(*columns))
+def test_odd_names_and_the_tables_of_others_are_refused(spark, database, tmp_path):
+    with pytest.raises(ValueError, match="name"):
+        database.table("../elsewhere")
+    database.table("numbers", initial=spark.range(1))
+    with pytest.raises(ValueError, match="already has"):
+        Database(spark, tmp_path / "elsewhere", database.name).table("numbers").replace(spark.range(2))
 
 
-def test_a_working_copy_never_touches_its_base(spark, tmp_path):
+def test_a_working_copy_never_touches_its_base(spark, database, tmp_path):
     spark.range(2).write.parquet(str(tmp_path / "base"))
     untouched = files_under(tmp_path / "base")
-    table = Table(spark, tmp_path / "copy", base=spark.read.parquet(str(tmp_path / "base")))
+    table = database.table("copy", initial=spark.read.parquet(str(tmp_path / "base")))
     table.append(spark.range(2, 3))
     assert ids(table.read()) == [0, 1, 2]
     table.replace(table.read().where("id > 0"))
@@ -77,16 +95,15 @@ def test_a_working_copy_never_touches_its_base(spark, tmp_path):
     assert files_under(tmp_path / "base") == untouched
 
 
-def test_upserts_keep_the_newest_row_of_each_key_across_compactions(spark, tmp_path):
-    expected = {}
-    for step in range(5):
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_upserts_keep_the_newest_row_of_each_key_also_when_it_changes_partition(spark, database, partitioned):
+    expected, layout = {}, Layout(derived={"blank": F.isnull("value")} if partitioned else {})
+    for step in range(3):
         changes = {step: step, 0: None if step % 2 else -step}
         expected |= changes
-        table = KeyedTable(spark, tmp_path, ["key"], compact_every=2)
-        table.upsert(spark.createDataFrame(list(changes.items()), "key int, value int"))
+        table = database.table("pairs", layout)
+        table.upsert(spark.createDataFrame(list(changes.items()), "key int, value int"), ["key"])
         assert rows_of(table.read()) == sorted(expected.items())
-    assert rows_of(table.read(only=spark.range(3, 9).toDF("key"))) == [(3, 3), (4, 4)]
-    assert len(Table(spark, tmp_path).batch_numbers()) <= 2
 
 
 @pytest.mark.parametrize("n_stored", [0, 50])
@@ -95,17 +112,53 @@ def test_new_ids_follow_the_stored_ones_without_gaps(spark, n_stored):
     assert ids(with_unused_ids(written, spark.range(1, n_stored + 1))) == list(range(n_stored + 1, n_stored + 41))
 
 
-def test_single_partitions_are_read_rewritten_and_emptied(spark, tmp_path):
-    def opened() -> PartitionedTable:
-        return PartitionedTable(spark, tmp_path, spark.range(0, 30, 10), Partitioning("ten", F.expr("id div 10")))
+def test_single_partitions_are_read_replaced_and_emptied_and_a_new_application_finds_them(spark, database):
+    def opened() -> Table:
+        return database.table("numbers", by_tens(), spark.range(0, 30, 10))
 
     opened().append(spark.range(1, 31, 10))
-    opened().rewrite([0, 1], spark.range(15, 16))
-    opened().append(spark.range(2, 3))
-    assert ids(opened().read()) == [2, 15, 20, 21]
-    assert ids(opened().read_partitions([2])) == [20, 21]
-    assert ids(opened().added_after(1)) == [2]
+    written = files_under(Path(opened().folder.removeprefix("file:")))
+    opened().replace_partitions(spark.range(15, 60, 40), [("0",), ("1",)])
+    assert written.items() <= files_under(Path(opened().folder.removeprefix("file:"))).items()
+    opened().append(spark.range(2, 50, 40))
     assert [Path(folder).name for folder in opened().obsolete_folders()] == ["ten=0", "ten=1"]
-    with pytest.raises(PySparkException):
-        opened().rewrite([2], spark.range(22, 24).where(F.assert_true(F.col("id") < 23).isNull()))
-    assert ids(opened().read()) == [2, 15, 20, 21]
+    for _ in range(2):
+        assert seen_by_sql(opened()) == [2, 15, 20, 21, 42, 55]
+        assert ids(opened().read(opened().within([("2",)]))) == [20, 21]
+        forget(database)
+
+
+def test_five_replacements_leave_no_more_files_to_list_than_one(spark, database):
+    table, n_files = database.table("numbers", by_tens(), spark.range(40)), []
+    for _ in range(5):
+        table.replace_partitions(table.read())
+        n_files.append(len(spark.newSession().table(table.name).inputFiles()))
+    assert n_files == [4] * 5 and seen_by_sql(table) == list(range(40))
+
+
+def test_a_stop_between_two_partitions_leaves_each_of_them_whole(spark, database, monkeypatch):
+    table = database.table("numbers", by_tens(), spark.range(0, 30, 10))
+    with stop_at_statement(monkeypatch, "SET LOCATION", after=1):
+        table.replace_partitions(spark.range(5, 30, 10))
+    assert seen_by_sql(table) == [5, 10, 20]
+    forget(database)
+    assert ids(database.table("numbers", by_tens()).read()) == [5, 10, 20]
+
+
+def test_any_text_can_name_a_partition(spark, database):
+    names = ["", "a/b=c", "it's 100%", "back\\slash", "${x}", "漢 字", "A", "a"]
+    rows = spark.createDataFrame([(name, 1) for name in names], "name string, id bigint")
+    table = database.table("named", Layout(["name"]), rows)
+    table.upsert(rows.withColumn("id", F.col("id") + 1), ["name"])
+    table.append(rows)
+    for _ in range(2):
+        reopened = database.table("named", Layout(["name"]), rows)
+        assert rows_of(reopened.read()) == [(name, number) for name in sorted(names) for number in (1, 2)]
+        assert len(reopened.obsolete_folders()) == len(names)
+        forget(database)
+
+
+def test_a_finished_step_is_not_repeated_but_a_stopped_one_is(spark, tmp_path):
+    with pytest.raises(Stopped):
+        Progress(spark, tmp_path).once("load", stop)
+    assert [Progress(spark, tmp_path).once("load", step) for step in (lambda: 7, stop)] == [7, 7]
