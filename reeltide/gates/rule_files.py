@@ -1,24 +1,18 @@
 """Gate rules as two YAML files that people edit.
 
 The topics file maps list names to their entries. The categories file maps ids to names under the key ``categories``.
-Without PyYAML only JSON, which is a subset of YAML, is written and read.
 """
 
 from __future__ import annotations
 
-import json
 import logging
 from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
 from reeltide.gates.rules import LIST_NAMES, GateRules
-from reeltide.runtime.files import path_exists, read_file, write_file
-
-try:
-    import yaml
-except ImportError:
-    yaml = None
+from reeltide.runtime.files import path_exists
+from reeltide.sources.yaml_files import read_yaml, write_yaml
 
 log = logging.getLogger(__name__)
 
@@ -27,14 +21,7 @@ def _read(spark: SparkSession, path: str) -> dict:
     if not path_exists(spark, str(path)):
         log.warning("there is no rule file at %s", path)
         return {}
-    text = read_file(spark, str(path)).decode("utf-8-sig")
-    # This loader builds nothing but text, lists and maps, so plain entries such as No or 010 stay as they are written.
-    return (yaml.load(text, yaml.BaseLoader) if yaml else json.loads(text)) or {}
-
-
-def _write(spark: SparkSession, path: str, content: dict) -> None:
-    text = yaml.safe_dump(content, sort_keys=False) if yaml else json.dumps(content, indent=2, ensure_ascii=False)
-    write_file(spark, str(path), text.encode())
+    return read_yaml(spark, path)
 
 
 def with_topics_file(rules: GateRules, spark: SparkSession, path: str) -> GateRules:
@@ -50,5 +37,5 @@ def with_categories_file(rules: GateRules, spark: SparkSession, path: str) -> Ga
 
 def write_rule_files(rules: GateRules, spark: SparkSession, topics_path: str, categories_path: str) -> None:
     """Export the lists and the category names to two new files."""
-    _write(spark, topics_path, {name: list(getattr(rules, name)) for name in LIST_NAMES})
-    _write(spark, categories_path, {"categories": dict(rules.categories)})
+    write_yaml(spark, topics_path, {name: list(getattr(rules, name)) for name in LIST_NAMES})
+    write_yaml(spark, categories_path, {"categories": dict(rules.categories)})

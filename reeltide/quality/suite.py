@@ -10,6 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SEVERITIES = ("warn", "error")
+COUNT = "count(*)"
+OUTCOME_COLUMNS = "check_name string, failures bigint, should_warn boolean, should_error boolean, status string"
+
+Rule = Column | Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True, eq=False)
@@ -17,15 +21,16 @@ class Check:
     """One named rule on one named relation.
 
     ``rule`` is a condition that every row should meet, or a function from the relation to its findings. ``where``
-    narrows the relation first. The failures are the number of findings, or the sum of their column ``weight``.
+    narrows the relation first. The failures are ``fail_calc``, any SQL aggregate of the findings, or 0 for none.
     ``warn_if`` and ``error_if`` are SQL comparisons on that number, and severity ``warn`` never lets it be an error.
+    A number that is not whole is compared as it is, and reported rounded up.
     """
 
     name: str
     relation: str
-    rule: Column | Callable[[DataFrame], DataFrame]
+    rule: Rule
     where: str = "true"
-    weight: str | None = None
+    fail_calc: str = COUNT
     warn_if: str = "!= 0"
     error_if: str = "!= 0"
     severity: str = "error"
@@ -45,11 +50,15 @@ class Check:
         return rows.where(~self.rule) if self.judges_rows else self.rule(rows)
 
 
+def _shares_scan(check: Check) -> bool:
+    return check.judges_rows and check.fail_calc == COUNT
+
+
 def _failures(check: Check) -> Column:
-    """An aggregate for the failures: over the whole relation for a row rule, and over the findings otherwise."""
-    weight = F.col(check.weight) if check.weight else F.lit(1)
-    counted = F.when(F.expr(check.where) & ~check.rule, weight) if check.judges_rows else weight
-    return F.coalesce(F.sum(counted), F.lit(0)).cast("bigint")
+    """An aggregate for the failures: over the whole relation if the check shares a scan, else over its findings."""
+    if _shares_scan(check):
+        return F.count(F.when(F.expr(check.where) & ~check.rule, 1))
+    return F.coalesce(F.when(F.count("*") > 0, F.expr(check.fail_calc)), F.lit(0))
 
 
 def _outcomes(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
@@ -58,7 +67,7 @@ def _outcomes(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
         status = F.when(errs & F.lit(check.severity == "error"), "error").when(warns, "warn").otherwise("pass")
         return F.struct(
             F.lit(check.name).alias("check_name"),
-            F.col(failures).alias("failures"),
+            F.ceil(failures).cast("bigint").alias("failures"),
             warns.alias("should_warn"),
             errs.alias("should_error"),
             status.alias("status"),
@@ -71,12 +80,12 @@ def _outcomes(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
 def run_checks(checks: Sequence[Check], relations: Mapping[str, DataFrame]) -> DataFrame:
     """One row per check: ``check_name, failures, should_warn, should_error, status``.
 
-    Failing is a result, not an exception, so no check stops another. All row rules on a relation share one scan.
+    Failing is a result, not an exception, so no check stops another. The counted row rules on a relation share one scan.
     """
     row_checks: dict[str, list[Check]] = {}
     parts = []
     for check in checks:
-        if check.judges_rows:
+        if _shares_scan(check):
             row_checks.setdefault(check.relation, []).append(check)
         else:
             parts.append(_outcomes(check.findings(relations), [check]))
