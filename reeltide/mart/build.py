@@ -8,15 +8,15 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltide.functions.times import EPOCH, instant
+from reeltide.functions.times import instant
 from reeltide.mart import trending
 from reeltide.mart.features import feature_inputs, features_of
-from reeltide.mart.staging import staged_videos
+from reeltide.mart.staging import staged_videos, unreadable_videos
+from reeltide.operators.joins import sifted_join
 from reeltide.runtime.scratch import materialize
 from reeltide.runtime.sizing import count_unless_tiny, rows_per_slice
-from reeltide.sources.dataset import SCHEMAS, VIDEO_SOURCE, no_rows, videos_only
-from reeltide.sources.partitions import Publication
-from reeltide.sources.table import Table
+from reeltide.sources.catalog import Layout, Table
+from reeltide.sources.dataset import VIDEO_SOURCE, videos_only
 
 MART_COLUMNS = """
     video_id title description channel_id channel_title published_at category_id default_audio_language tags
@@ -30,6 +30,7 @@ MART_COLUMNS = """
 
 # The written table also keeps the UTC fetch date, so that publishing by day need not join back to the documents.
 TABLE_COLUMNS = [*MART_COLUMNS, "dt"]
+FEATURE_LAYOUT = Layout(["source", "dt"])
 
 _RANKED_COLUMNS = (*trending.COHORTS, "is_trending")
 _RANKS = ("document_id", *_RANKED_COLUMNS)
@@ -64,26 +65,33 @@ def _is_bulky(rows: DataFrame, n_videos: int, columns: Sequence[str]) -> bool:
 
 
 def mart_of_staged(staged: DataFrame, now: datetime, n_videos: int, columns: Sequence[str]) -> DataFrame:
-    """:func:`mart_rows` with ranks, from the :func:`staging_inputs` of at most ``n_videos`` videos.
+    """:func:`mart_rows` from the :func:`staging_inputs` of at most ``n_videos`` videos.
 
     In a large table the texts stay out of the two ranking shuffles, and the ranks are joined back to them. It is then
     read twice, so it should have been written out.
     """
+    if set(columns).isdisjoint(_RANKED_COLUMNS):
+        return features_of(staged, instant(now), columns)
     if not _is_bulky(staged, n_videos, columns):
         return _ranked(staged, now, n_videos, columns)
     return _joined_with_ranks(staged, _ranked(staged, now, n_videos, _RANKS), now, columns)
 
 
 def mart_rows(
-    raw: DataFrame, now: datetime, columns: Sequence[str] = MART_COLUMNS, only: Column | None = None
+    raw: DataFrame,
+    now: datetime,
+    columns: Sequence[str] = MART_COLUMNS,
+    only: Column | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """One row per stored video with the asked-for ``columns``, which may be any of :data:`TABLE_COLUMNS`.
 
     ``only`` is a condition on the documents, such as a fetch day. It narrows the result, but not the cohorts.
+    ``strict`` is as for :func:`staged_videos`.
 
     Payloads are parsed once, for the fields behind these columns. There is no shuffle unless a column needs a rank.
     """
-    staged = staged_videos(raw if only is None else raw.where(only), now, staging_inputs(columns))
+    staged = staged_videos(raw if only is None else raw.where(only), now, staging_inputs(columns), strict)
     if set(columns).isdisjoint(_RANKED_COLUMNS):
         return features_of(staged, instant(now), columns)
     n_videos = count_unless_tiny(videos_only(raw))
@@ -95,35 +103,19 @@ def mart_rows(
     return mart_of_staged(staged, now, n_videos, columns)
 
 
-def build_mart(raw: DataFrame, now: datetime, table: Table, label: str = "") -> DataFrame:
-    """Replace the mart table whole and return it as read back. Until then the old table stays readable."""
-    finished = table.batch(label)
-    return table.replace(mart_rows(raw, now, TABLE_COLUMNS), label) if finished is None else finished
-
-
-def features_path(lake_root: str) -> str:
-    """The folder that holds the published ``source=<source>/dt=<date>`` folders."""
-    return f"{lake_root}/features"
-
-
-def feature_publication(spark: SparkSession, lake_root: str, label: str | None = None) -> Publication:
-    """A publication of rows from :func:`with_source` into the folders of their days."""
-    return Publication(spark, features_path(lake_root), ["source", "dt"], label)
-
-
-def with_source(mart: DataFrame) -> DataFrame:
-    """Mart rows with the ``source`` that they are published under."""
-    return mart.withColumn("source", F.lit(VIDEO_SOURCE))
-
+def build_mart(
+    raw: DataFrame, now: datetime, table: Table, strict: bool = False, quarantine: Table | None = None
+) -> DataFrame:
+    """Replace the mart table whole and return it as read back. Until then, and if it fails, the old table stays.
 
-def publish_days(mart: DataFrame, lake_root: str) -> None:
-    """Write mart rows into one Parquet folder per ``dt``. Those days are replaced whole; the others are left alone."""
-    publication = feature_publication(mart.sparkSession, lake_root)
-    publication.stage(with_source(mart))
-    publication.publish()
+    A ``strict`` build fails at an unreadable count or publish time. With a ``quarantine`` table, the documents that
+    have one are put there instead, in place of any earlier ones, and are left out of the mart and its cohorts.
+    """
+    if quarantine is not None:
+        raw = sifted_join(raw, quarantine.replace(unreadable_videos(raw)).select("id"), ["id"], "left_anti")
+    return table.replace(mart_rows(raw, now, TABLE_COLUMNS, strict=strict))
 
 
-def read_days(spark: SparkSession, folder: str) -> DataFrame:
-    """The mart rows in a folder of published or staged days, even if there are none."""
-    layout = mart_rows(no_rows(spark, SCHEMAS["raw_content"]), EPOCH, TABLE_COLUMNS).schema
-    return spark.read.schema(layout).parquet(folder).select(*TABLE_COLUMNS)
+def publish_days(mart: DataFrame, features: Table) -> None:
+    """Write mart rows to a table of :data:`FEATURE_LAYOUT`. Their days are replaced whole; the others are left alone."""
+    features.replace_partitions(mart.withColumn("source", F.lit(VIDEO_SOURCE)))

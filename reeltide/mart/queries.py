@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltide.functions.times import start_of_date, utc_date
-from reeltide.mart.build import MART_COLUMNS, TABLE_COLUMNS, build_mart, features_path, mart_rows, publish_days
+from reeltide.mart.build import FEATURE_LAYOUT, MART_COLUMNS, TABLE_COLUMNS, build_mart, mart_rows, publish_days
 from reeltide.mart.features import TITLE_SIGNALS
 from reeltide.mart.history import backtest_trending, replay_trending
 from reeltide.mart.staging import create_staging_view
 from reeltide.mart.trending import COHORTS, RANKING_INPUTS
+from reeltide.mart.view import engagement_then_and_now
 from reeltide.operators.series import Calendar
-from reeltide.runtime.scratch import scratch_path
+from reeltide.sources.catalog import scratch_table
 from reeltide.sources.dataset import REPORTING_TIME, load, videos_only
-from reeltide.sources.table import scratch_table
 
 
 def stage_videos(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:
@@ -29,6 +29,21 @@ def build_engagement_mart(spark: SparkSession, data_dir: str, now: datetime = RE
     return build_mart(load(spark, data_dir, "raw_content"), now, scratch_table(spark, "mart")).select(*MART_COLUMNS)
 
 
+def strict_mart_build(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:
+    """Quarantine the videos with unreadable counts or times, build strictly from the rest, and tell each one's fate."""
+    raw, quarantine = load(spark, data_dir, "raw_content"), scratch_table(spark, "quarantine")
+    mart = build_mart(raw, now, scratch_table(spark, "mart"), strict=True, quarantine=quarantine)
+    rejected = quarantine.read().selectExpr("external_id AS video_id", "false AS accepted", "bad_fields")
+    standing = ["view_count", "vph_pct_in_category", "is_trending"]
+    accepted = mart.selectExpr("video_id", "true AS accepted", "array() AS bad_fields", *standing)
+    return accepted.unionByName(rejected, allowMissingColumns=True)
+
+
+def sql_metric_macros(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each video's engagement when stored and at its latest reading, by one SQL statement that calls the macros."""
+    return engagement_then_and_now(load(spark, data_dir, "raw_content"), load(spark, data_dir, "raw_metrics_snapshots"))
+
+
 def engagement_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video's counters with its engagement ratio, rate and tier."""
     counts = ["view_count", "like_count", "comment_count"]
@@ -81,12 +96,11 @@ def trending_backtest(spark: SparkSession, data_dir: str, now: datetime = REPORT
 
 
 def publish_feature_days(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:
-    """Publish the mart by fetch day, refresh the newest day with the next day's mart, and read all folders back."""
-    raw, lake_root = load(spark, data_dir, "raw_content"), scratch_path(spark, "lake")
-    today = mart_rows(raw, now, TABLE_COLUMNS)
-    publish_days(today, lake_root)
+    """Publish the mart by fetch day, refresh the newest day with the next day's mart, and read all days back."""
+    raw, features = load(spark, data_dir, "raw_content"), scratch_table(spark, "features", FEATURE_LAYOUT)
+    publish_days(mart_rows(raw, now, TABLE_COLUMNS), features)
     newest_day = F.lit(videos_only(raw).agg(utc_date(F.max("fetched_at"))).first()[0])
     fetched_that_day = F.col("fetched_at") >= start_of_date(newest_day)
-    publish_days(mart_rows(raw, now + timedelta(days=1), TABLE_COLUMNS, only=fetched_that_day), lake_root)
-    published = spark.read.schema(today.schema).parquet(features_path(lake_root))
+    publish_days(mart_rows(raw, now + timedelta(days=1), TABLE_COLUMNS, only=fetched_that_day), features)
+    published = features.read()
     return published.select("video_id", "dt", "view_count", "age_hours", "age_bucket", "views_per_hour", "is_trending")

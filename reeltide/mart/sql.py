@@ -1,11 +1,16 @@
 """What the queries of this package return, stated independently in DuckDB SQL. The tests compare the two."""
 
+from collections.abc import Callable
+
 from reeltide.functions.sql import day, document, integer, midnight, time
 
 NOW = "TIMESTAMPTZ '2024-01-31 00:00:00+00'"
 
 _RATIO = "CASE WHEN view_count > 0 THEN (like_count::DOUBLE + comment_count) / view_count ELSE 0 END"
 _HUNDREDTHS = "(abs(like_count::HUGEINT + comment_count) * 20000 + view_count) // (2 * view_count::HUGEINT)"
+_RATE = f"""
+    CAST(CASE WHEN view_count > 0 THEN sign({_RATIO}) * ({_HUNDREDTHS})::DECIMAL(26, 0) * 0.01 ELSE 0 END
+         AS DECIMAL(24, 2))"""
 _TRENDING = """
     (vph_pct_in_category >= 0.90 OR vph_pct_in_channel >= 0.95) AND engagement_ratio_raw >= 0.01
     AND view_count >= if(is_short, 1000, 3000)
@@ -56,8 +61,7 @@ SELECT external_id AS video_id,
        doc ->> '$._filter_metadata.category_name' AS category_name,
        {_texts("topicDetails.topicCategories")} AS topic_categories,
        {_RATIO} AS engagement_ratio_raw,
-       CAST(CASE WHEN view_count > 0 THEN sign(engagement_ratio_raw) * ({_HUNDREDTHS})::DECIMAL(26, 0) * 0.01 ELSE 0 END
-            AS DECIMAL(24, 2)) AS engagement_rate,
+       {_RATE} AS engagement_rate,
        {midnight("fetched_at")} AS fetched_date,
        CAST((epoch_us({now}) - epoch_us(published_at)) // 86400000000 AS INTEGER) AS days_since_published,
        {integer("doc ->> '$._channel_metadata.subscriberCount'")} AS channel_subscriber_count,
@@ -198,3 +202,39 @@ WITH days AS (
 SELECT video_id, dt, view_count, age_hours, age_bucket, views_per_hour, is_trending
 FROM days JOIN builds USING (video_id, rebuilt)
 """
+
+
+def _unreadable(path: str, read: Callable[[str], str]) -> str:
+    value = f"(doc ->> '$.{path}')"
+    return f"if({value} IS NOT NULL AND {read(value)} IS NULL, '{path}', NULL)"
+
+
+_JUDGED_VIDEOS = f"""
+SELECT *, [field FOR field IN [
+           if(doc IS NULL, 'payload', NULL),
+           {_unreadable("statistics.viewCount", integer)},
+           {_unreadable("statistics.likeCount", integer)},
+           {_unreadable("statistics.commentCount", integer)},
+           {_unreadable("_channel_metadata.subscriberCount", integer)},
+           {_unreadable("_channel_metadata.videoCount", integer)},
+           {_unreadable("snippet.publishedAt", time)}] IF field IS NOT NULL] AS bad_fields
+FROM (SELECT *, {document("payload")} AS doc FROM raw_content WHERE source = 'youtube')
+"""
+
+STRICT_MART_BUILD = f"""
+WITH judged AS ({_JUDGED_VIDEOS}), sound AS (SELECT * EXCLUDE (doc) FROM judged WHERE bad_fields = [])
+SELECT external_id AS video_id, bad_fields = [] AS accepted, bad_fields, view_count, vph_pct_in_category, is_trending
+FROM judged LEFT JOIN ({mart("sound")}) AS built ON built.video_id = external_id
+"""
+
+SQL_METRIC_MACROS = f"""
+WITH latest AS (
+    SELECT external_id AS video_id, fetched_at AS latest_at, view_count, coalesce(like_count, 0) AS like_count,
+           coalesce(comment_count, 0) AS comment_count
+    FROM raw_metrics_snapshots WHERE source = 'youtube'
+    QUALIFY row_number() OVER (PARTITION BY external_id ORDER BY fetched_at DESC, id DESC) = 1)
+SELECT video_id, duration_seconds, tags, engagement_ratio_raw AS stored_ratio, engagement_rate AS stored_rate,
+       latest_at, latest_ratio, latest_rate
+FROM ({STAGE_VIDEOS})
+LEFT JOIN (SELECT video_id, latest_at, {_RATIO} AS latest_ratio, {_RATE} AS latest_rate FROM latest) USING (video_id)
+"""

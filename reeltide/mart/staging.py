@@ -16,6 +16,7 @@ from reeltide.functions.text import is_english_audio
 from reeltide.functions.times import instant, utc_midnight, whole_days_between
 from reeltide.mart.engagement import engagement_rate, engagement_ratio
 from reeltide.mart.shorts import is_short
+from reeltide.mart.strict import STRICT_FIELDS, flaws, sound_or_error
 from reeltide.sources.dataset import videos_only
 
 STAGING_VIEW = "staged_videos"
@@ -38,10 +39,11 @@ STAGING_COLUMNS = """
 """.split()
 
 
-def video_documents(raw: DataFrame, fields: str) -> DataFrame:
+def video_documents(raw: DataFrame, fields: str, strict: bool = False) -> DataFrame:
     """``document_id``, ``video_id``, ``fetched_at`` and the declared payload fields of every stored video."""
     parsed = with_json_object(videos_only(raw), "payload", fields)
-    named = parsed.withColumnsRenamed({"id": "document_id", "external_id": "video_id"})
+    checked = parsed.where(sound_or_error()) if strict else parsed
+    named = checked.withColumnsRenamed({"id": "document_id", "external_id": "video_id"})
     return named.select("document_id", "video_id", "fetched_at", "doc.*")
 
 
@@ -108,15 +110,28 @@ def _declared(paths: Iterable[list[str]]) -> str:
     return ", ".join(fields)
 
 
-def staged_videos(raw: DataFrame, now: datetime, columns: Sequence[str] = STAGING_COLUMNS) -> DataFrame:
+def payload_fields(columns: Sequence[str], strict: bool = False) -> str:
+    """The schema of the payload fields behind some staging columns, and of those that a ``strict`` reading checks."""
+    paths = [*_READ.inputs_for(_DERIVED.inputs_for(columns)), *(STRICT_FIELDS if strict else ())]
+    return _declared(path.split(".") for path in paths if "." in path) or "id string"
+
+
+def staged_videos(
+    raw: DataFrame, now: datetime, columns: Sequence[str] = STAGING_COLUMNS, strict: bool = False
+) -> DataFrame:
     """Flatten the video documents into ``columns``: any of the view's, ``document_id`` or ``fetched_at``.
 
-    Only the payload fields behind these columns are parsed. A field that cannot be read affects only itself.
+    Only the payload fields behind these columns are parsed. A field that cannot be read affects only itself. With
+    ``strict``, any of the :func:`unreadable_videos` stops the query instead, whichever columns are asked for.
     """
-    read = _DERIVED.inputs_for(columns)
-    fields = _declared(path.split(".") for path in _READ.inputs_for(read) if "." in path)
-    documents = video_documents(raw, fields or "id string").withColumn("now", instant(now))
-    return _DERIVED.add_to(_READ.add_to(documents, read), columns).select(*columns)
+    documents = video_documents(raw, payload_fields(columns, strict), strict).withColumn("now", instant(now))
+    return _DERIVED.add_to(_READ.add_to(documents, _DERIVED.inputs_for(columns)), columns).select(*columns)
+
+
+def unreadable_videos(raw: DataFrame) -> DataFrame:
+    """The video documents, unchanged, with a garbled count, publish time or payload, and those ``bad_fields``."""
+    parsed = with_json_object(videos_only(raw), "payload", payload_fields([], strict=True))
+    return parsed.select(*raw.columns, flaws()["field"].alias("bad_fields")).where(F.size("bad_fields") > 0)
 
 
 def create_staging_view(raw: DataFrame, now: datetime, name: str = STAGING_VIEW) -> DataFrame:

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from reeltide.mart import queries
 from reeltide.mart import sql as statements
-from reeltide.mart.build import TABLE_COLUMNS, build_mart, features_path, mart_rows, publish_days
+from reeltide.mart.build import FEATURE_LAYOUT, TABLE_COLUMNS, build_mart, mart_rows, publish_days
 from reeltide.mart.history import replay_trending
 from reeltide.mart.staging import STAGING_COLUMNS, create_staging_view, staged_videos
 from reeltide.operators.series import Calendar
+from reeltide.sources.catalog import Database
 from reeltide.sources.dataset import load
-from reeltide.sources.table import Table
 from tests.support import assert_matches_sql, files_under, final_plan, jan, rows_of, stated_in_sql, stored_video, table
 
 NOW = jan(31)
@@ -110,15 +110,16 @@ def test_history_uses_only_what_was_known_at_each_moment(spark):
 def test_publishing_a_day_again_replaces_only_that_day(spark, tmp_path):
     documents = [stored_video(1, "a", jan(1)), stored_video(2, "b", jan(2)), stored_video(3, "c", jan(2))]
     raw = table(spark, "raw_content", documents)
-    mart = build_mart(raw, NOW, Table(spark, tmp_path / "mart"))
-    publish_days(mart, tmp_path)
-    first_day = files_under(tmp_path / "features/source=youtube/dt=2024-01-01")
-    publish_days(mart.where("video_id = 'c'"), tmp_path)
-    published = spark.read.parquet(features_path(tmp_path))
+    mart = build_mart(raw, NOW, Database(spark, tmp_path).table("mart"))
+    features = Database(spark, tmp_path).table("features", FEATURE_LAYOUT)
+    publish_days(mart, features)
+    first_day = files_under(*tmp_path.glob("features/*/source=youtube/dt=2024-01-01"))
+    publish_days(mart.where("video_id = 'c'"), features)
+    published = spark.newSession().table(features.name)
     assert rows_of(published, "video_id", "dt") == [("a", date(2024, 1, 1)), ("c", date(2024, 1, 2))]
     assert set(published.columns) == {*TABLE_COLUMNS, "source"}
     assert first_day and first_day.items() <= files_under(tmp_path).items()
-    (earlier_copy,) = tmp_path.glob("features_history/*/source=youtube/dt=2024-01-02")
+    (earlier_copy,) = features.obsolete_folders()
     assert rows_of(spark.read.parquet(str(earlier_copy)), "video_id") == [("b",), ("c",)]
 
 
