@@ -1,62 +1,36 @@
-"""The thirteen checks that guard the document table, the staging view and the mart."""
+"""The check files that come with the library, and the three relations that they are about."""
 
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
+from importlib import resources
 
 from pyspark.sql import DataFrame
 
-from reeltide.mart.engagement import TIERS
-from reeltide.mart.staging import staged_videos
-from reeltide.quality.group_rules import accepted_values, unique
-from reeltide.quality.row_rules import in_range, not_null
-from reeltide.quality.suite import Check, run_checks
+from reeltide.mart.build import MART_COLUMNS, mart_of_staged, staging_inputs
+from reeltide.mart.staging import STAGING_COLUMNS, staged_videos
+from reeltide.quality.check_files import CheckSuite
 from reeltide.runtime.scratch import materialize
+from reeltide.runtime.sizing import count_unless_tiny
+from reeltide.sources.dataset import videos_only
+from reeltide.sources.yaml_files import parse_yaml
 
-# Relation, column and kind of every check.
-DECLARED = [
-    ("raw", "source", "not_null"),
-    ("raw", "external_id", "not_null"),
-    ("raw", "payload", "not_null"),
-    ("staging", "video_id", "unique"),
-    ("staging", "video_id", "not_null"),
-    ("staging", "published_at", "not_null"),
-    ("staging", "view_count", "not_null"),
-    ("staging", "engagement_rate", "accepted_range"),
-    ("staging", "engagement_ratio_raw", "accepted_range"),
-    ("mart", "video_id", "unique"),
-    ("mart", "video_id", "not_null"),
-    ("mart", "engagement_tier", "accepted_values"),
-    ("mart", "is_trending", "not_null"),
-]
-
-_RULES = {
-    "not_null": not_null,
-    "accepted_range": lambda column: in_range(column, low=0),
-    "unique": lambda column: partial(unique, column=column),
-    "accepted_values": lambda column: partial(accepted_values, column=column, values=TIERS),
-}
-
-
-def declared_checks() -> dict[str, Check]:
-    """The checks by name, which is ``relation.column.kind``."""
-    checks = (Check(f"{table}.{column}.{kind}", table, _RULES[kind](column)) for table, column, kind in DECLARED)
-    return {check.name: check for check in checks}
-
-
-def checked_columns(relation: str) -> list[str]:
-    """The columns of a relation that some check looks at."""
-    return list(dict.fromkeys(column for table, column, _ in DECLARED if table == relation))
-
-
-def checked_relations(raw: DataFrame, mart: DataFrame, now: datetime) -> dict[str, DataFrame]:
-    """The relations by name, to fetch a check's failing rows with :meth:`Check.findings`."""
-    return {"raw": raw, "staging": staged_videos(raw, now), "mart": mart}
-
-
-def run_declared_checks(raw: DataFrame, mart: DataFrame, now: datetime, staged: DataFrame | None = None) -> DataFrame:
-    """The outcome of every check. Unless the caller has them ``staged``, the documents are parsed once for all."""
-    if staged is None:
-        staged = materialize(staged_videos(raw, now, checked_columns("staging")), "checked-staging")
-    return run_checks(list(declared_checks().values()), {"raw": raw, "staging": staged, "mart": mart})
+
+def standard_suite(with_monitoring: bool = False) -> CheckSuite:
+    """The thirteen checks of ``checks/standard.yml``, and optionally the five of ``checks/monitoring.yml``."""
+    names = ["standard", "monitoring"] if with_monitoring else ["standard"]
+    return CheckSuite(parse_yaml((resources.files(__package__) / f"checks/{name}.yml").read_bytes()) for name in names)
+
+
+def checked_relations(suite: CheckSuite, raw: DataFrame, mart: DataFrame | None, now: datetime) -> dict[str, DataFrame]:
+    """``raw``, ``staging`` and ``mart`` with the columns that a suite needs. Without a ``mart``, one is derived.
+
+    However many checks read them, the payloads are parsed once.
+    """
+    in_staging = suite.needed_columns("staging", STAGING_COLUMNS)
+    in_mart = suite.needed_columns("mart", MART_COLUMNS) if mart is None else []
+    columns = list(dict.fromkeys([*in_staging, *staging_inputs(in_mart)]))
+    staged = materialize(staged_videos(raw, now, columns), "checked-staging")
+    if mart is None:
+        mart = materialize(mart_of_staged(staged, now, count_unless_tiny(videos_only(raw)), in_mart), "checked-mart")
+    return {"raw": raw, "staging": staged.select(*in_staging), "mart": mart}

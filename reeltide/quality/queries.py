@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from reeltide.functions.numbers import wide
 from reeltide.functions.parsing import json_object
 from reeltide.functions.times import utc_date
-from reeltide.mart.build import mart_of_staged, staging_inputs
 from reeltide.mart.staging import staged_videos, video_documents
 from reeltide.operators.union import stack_relations
 from reeltide.quality import group_rules, reconcile
-from reeltide.quality.declared import checked_columns, run_declared_checks
+from reeltide.quality.check_files import CheckSuite
+from reeltide.quality.declared import checked_relations, standard_suite
+from reeltide.quality.profile import profile_payloads
 from reeltide.quality.row_rules import equals, in_range, not_empty, not_null, violations
 from reeltide.quality.suite import Check, run_checks
 from reeltide.runtime.scratch import materialize
@@ -38,22 +39,37 @@ def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed_documents(load(spark, data_dir, "lake_objects"))
 
 
+def _outcomes(suite: CheckSuite, spark: SparkSession, data_dir: str, now: datetime, **others: DataFrame) -> DataFrame:
+    report = suite.run(checked_relations(suite, load(spark, data_dir, "raw_content"), None, now) | others, now)
+    if report.problems:
+        raise ValueError(f"these checks could not run: {report.problems}")
+    return report.outcomes
+
+
 def run_quality_suite(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:
     """The outcome of each of the thirteen declared checks on the documents, the staging view and the mart."""
-    raw = load(spark, data_dir, "raw_content")
-    needed = staging_inputs(checked_columns("mart") + checked_columns("staging"))
-    staged = materialize(staged_videos(raw, now, needed), "checked-staging")
-    mart = mart_of_staged(staged, now, count_unless_tiny(videos_only(raw)), checked_columns("mart"))
-    return run_declared_checks(raw, materialize(mart, "checked-mart"), now, staged).drop("status")
+    return _outcomes(standard_suite(), spark, data_dir, now).drop("status")
+
+
+def checks_from_yaml(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:
+    """Pass, warn or error for the eighteen checks that the library's two YAML files declare."""
+    others = {"readings": _readings(spark, data_dir), "video_categories": load(spark, data_dir, "video_categories")}
+    return _outcomes(standard_suite(with_monitoring=True), spark, data_dir, now, **others)
+
+
+def profile_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every JSON field of the stored payloads at any depth: its types, its frequency, and when it was seen."""
+    return profile_payloads(load(spark, data_dir, "raw_content"))
 
 
 def check_severity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass, warn or error for four checks on the readings that each tolerate a different amount of failures."""
     repeated = partial(group_rules.unique_combination, columns=[*_ITEM, "fetched_at"])
+    repeats = "sum(n_records)"
     checks = [
         Check("views_present", "readings", not_null("view_count"), where=_IS_VIDEO, error_if="> 1000"),
         Check("likes_not_negative", "readings", in_range("like_count", low=0), severity="warn"),
-        Check("readings_unique", "readings", repeated, weight="n_records", warn_if="> 10", error_if="> 100000"),
+        Check("readings_unique", "readings", repeated, fail_calc=repeats, warn_if="> 10", error_if="> 100000"),
         # Some owners always hide their likes, so finding none means that nulls are being lost upstream.
         Check("hidden_likes_exist", "readings", not_null("like_count"), warn_if="< 1", error_if="< 1"),
     ]

@@ -26,6 +26,30 @@ WITH staging AS ({STAGE_VIDEOS}), mart AS ({BUILD_ENGAGEMENT_MART}), counted(che
 SELECT *, failures > 0 AS should_warn, failures > 0 AS should_error FROM counted
 """
 
+CHECKS_FROM_YAML = f"""
+WITH staging AS ({STAGE_VIDEOS}), counted(check_name, failures, should_warn, should_error) AS (
+    FROM ({RUN_QUALITY_SUITE})
+    UNION ALL
+    SELECT 'staging.category_id.relationships', count(category_id) AS n, n > 0, n > 0
+    FROM staging ANTI JOIN video_categories USING (category_id)
+    UNION ALL
+    SELECT 'staging.channel_subscriber_count.not_null_proportion', count(*) AS n, n > 0, n > 20
+    FROM (SELECT 1 FROM staging GROUP BY category_id HAVING 10 * count(channel_subscriber_count) < 7 * count(*))
+    UNION ALL
+    SELECT 'mart.channel_id.unique', coalesce(max(n_rows) FILTER (n_rows > 1), 0) AS n, n > 5, n > 50
+    FROM (SELECT count(channel_id) AS n_rows FROM ({BUILD_ENGAGEMENT_MART}) WHERE is_trending GROUP BY channel_id)
+    UNION ALL
+    SELECT 'readings.like_count.expression_is_true', count(DISTINCT external_id) AS n, n > 0, n > 100
+    FROM raw_metrics_snapshots WHERE source = 'youtube' AND like_count > view_count
+    UNION ALL
+    SELECT 'readings.fetched_at.recency', count(*) AS n, n > 0, n > 0
+    FROM (SELECT 1 FROM raw_metrics_snapshots GROUP BY source HAVING max(fetched_at) < {NOW} - INTERVAL 24 HOURS)
+)
+SELECT *, CASE WHEN should_error AND check_name NOT LIKE '%relationships' THEN 'error'
+               WHEN should_warn THEN 'warn' ELSE 'pass' END AS status
+FROM counted
+"""
+
 CHECK_UNIQUE_COMBINATION = """
 SELECT source, external_id, fetched_at, count(*) AS n_records FROM raw_metrics_snapshots
 GROUP BY ALL HAVING n_records >= 2
