@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
-import json
 import math
+import time
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reeltide.runtime.files import read_file
-from reeltide.runtime.scratch import scratch_path
+from reeltide.runtime.files import matching_paths, set_modification_time
+from reeltide.runtime.scratch import scratch_path, working_tables
 from reeltide.runtime.sizing import estimated_bytes
+from reeltide.sources.catalog import Database, Layout, Table
 from reeltide.sources.dataset import SCHEMAS, load, table_path
-from reeltide.sources.table import KeyedTable, Table
 
 BYTES_PER_BATCH = 4 << 30
 _MIN_REPLAY_FILE_BYTES = 256 << 10
+_SORTED_FILE_BYTES = 256 << 20
 
 
 def follow(spark: SparkSession, folder: str, table: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
@@ -42,7 +43,21 @@ def replay(spark: SparkSession, data_dir: str, table: str, only: Column | None =
         files_per_batch = math.ceil(estimated_bytes(rows) / batches / _MIN_REPLAY_FILE_BYTES)
         n_files = batches * min(files_per_batch, spark.sparkContext.defaultParallelism)
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_files)).parquet(folder)
-        rows = spark.read.schema(rows.schema).parquet(folder)
+    return _in_batches(spark, folder, table, batches)
+
+
+def replay_in_order(spark: SparkSession, data_dir: str, table: str, order: Sequence[str], batches: int = 3) -> DataFrame:
+    """:func:`replay` with batches that ascend in the given order. A file stream takes the oldest files first."""
+    rows, folder = load(spark, data_dir, table), scratch_path(spark, f"replay-{table}")
+    rows.repartitionByRange(max(batches, estimated_bytes(rows) // _SORTED_FILE_BYTES), *order).write.parquet(folder)
+    files, now = sorted(matching_paths(spark, f"{folder}/part-*"), key=lambda file: (len(file), file)), time.time()
+    for age, file in enumerate(reversed(files)):
+        set_modification_time(spark, file, now - age)
+    return _in_batches(spark, folder, table, batches)
+
+
+def _in_batches(spark: SparkSession, folder: str, table: str, batches: int) -> DataFrame:
+    rows = spark.read.schema(SCHEMAS[table]).parquet(folder)
     # Half a file of slack keeps files of slightly different sizes from spilling into an extra batch.
     share = estimated_bytes(rows) * (1 / batches + 0.5 / len(rows.inputFiles()))
     return follow(spark, folder, table, min(math.ceil(share), BYTES_PER_BATCH))
@@ -54,6 +69,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.tables = Database(spark, self.folder)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming transformations whose output is handed to :meth:`handle`."""
@@ -78,20 +94,28 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
-    def label(self, batch_id: int) -> str:
-        """What a batch writes under, so that a table can tell a replay from new input and from other streams."""
-        return f"stream-{self._query_id}-{batch_id}"
+    def batch_table(self, name: str) -> Table:
+        """A table of this job for :meth:`append_batch`."""
+        return self.tables.table(name, Layout(["batch_id"]))
 
-    @cached_property
-    def _query_id(self) -> str:
-        return json.loads(read_file(self.spark, f"{self.folder}/checkpoint/metadata"))["id"]
+    @staticmethod
+    def append_batch(table: Table, rows: DataFrame, batch_id: int, keys: Sequence[str]) -> None:
+        """Add the rows with their ``batch_id``, but for those that an earlier attempt at the batch has added."""
+        table.append_missing(rows.withColumn("batch_id", F.lit(batch_id)), keys, F.col("batch_id") == batch_id)
 
 
-def news_for(follower: Table | KeyedTable, source: Table) -> tuple[DataFrame, str]:
-    """The rows that any job added to ``source`` since ``follower`` was last written, and its next write's label."""
-    last = follower.last_label()
-    rows = source.read() if last is None else source.added_after(int(last))
-    return rows, str(max(source.batch_numbers(), default=0))
+def beside(arrivals: DataFrame, findings: DataFrame) -> DataFrame:
+    """A stream together with what a stateful operator makes of it, so that one checkpoint covers both."""
+    one, other = arrivals.select(F.struct("*").alias("arrival")), findings.select(F.struct("*").alias("finding"))
+    return one.unionByName(other, allowMissingColumns=True)
+
+
+@contextmanager
+def taken_apart(batch: DataFrame) -> Iterator[list[DataFrame]]:
+    """The two parts of a batch of :func:`beside`. It is written out for the block, so the state is updated once."""
+    with working_tables(batch.sparkSession, "batch") as keep:
+        written = keep(batch, "rows")
+        yield [written.where(F.col(part).isNotNull()).select(f"{part}.*") for part in written.columns]
 
 
 @contextmanager

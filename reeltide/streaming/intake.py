@@ -12,53 +12,37 @@ from reeltide.functions.text import is_filled
 from reeltide.gates.language import Detector, detect_by_stop_words
 from reeltide.gates.rules import GateRules
 from reeltide.gates.verdicts import with_verdicts
-from reeltide.operators.joins import sifted_join
-from reeltide.plans.documents import DOCUMENT_KEY, as_documents, first_copies
+from reeltide.plans.documents import DOCUMENT_KEY, as_documents, first_copies, not_stored
 from reeltide.runtime.scratch import materialize, working_tables
 from reeltide.runtime.sizing import fits_broadcast
+from reeltide.sources.catalog import Table
 from reeltide.sources.lake import landed_documents
-from reeltide.sources.table import PartitionedTable, Table, by_hash
-from reeltide.streaming.feed import StreamJob, held, news_for
+from reeltide.streaming.feed import StreamJob, held
 
 
 class NewDocuments(StreamJob):
     """Appends to ``documents`` the first copy to arrive of every landed document that the table lacks.
 
-    A copy may come any time later, so ids are not held in expiring state. They are looked up in an index that follows
-    the table, whichever job writes to it, and of whose ``n_buckets`` a batch reads only those that its ids fall in.
+    A copy may come any time later, so ids are not held in expiring state. They are looked up in the table itself,
+    whose buckets spare it any shuffle. So what other jobs store counts too, and a repeated batch finds nothing new.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, documents: Table, n_buckets: int = 16):
+    def __init__(self, spark: SparkSession, folder: str, documents: Table):
         super().__init__(spark, folder)
         self._documents = documents
-        self._origins = Table(spark, f"{self.folder}/origins")
-        no_keys = documents.read().select(*DOCUMENT_KEY).limit(0)
-        self._keys = PartitionedTable(spark, f"{self.folder}/keys", no_keys, by_hash(DOCUMENT_KEY, n_buckets))
-        self._highest_id = Table(spark, f"{self.folder}/highest_id", documents.read().select("id").limit(0))
+        self._origins = self.batch_table("origins")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        label = self.label(batch_id)
-        if self._documents.batch(label) is not None:
-            return
-        self._follow_table()
+        stored = self._documents.read()
+        landed = landed_documents(batch).select("source", "external_id", "object_key", "last_modified", "title")
         with working_tables(self.spark, "new-documents") as keep:
-            landed = landed_documents(batch).select("source", "external_id", "object_key", "last_modified", "title")
-            arrivals = keep(first_copies(landed), "arrivals")
-            nearby = self._keys.read_partitions(self._keys.partitions_of(arrivals))
-            known = sifted_join(nearby, arrivals.select(*DOCUMENT_KEY), DOCUMENT_KEY, "left_semi")
-            chosen = keep(arrivals.join(known, DOCUMENT_KEY, "left_anti").select(*landed.columns), "chosen")
-            self._origins.append(chosen, label)
-            self._documents.append(as_documents(chosen, batch, self._highest_id.read()), label)
+            chosen = keep(not_stored(first_copies(landed), stored), "chosen")
+            self.append_batch(self._origins, chosen, batch_id, DOCUMENT_KEY)
+            self._documents.append(as_documents(chosen, batch, stored))
 
     def result(self) -> DataFrame:
         """The documents that this stream stored, each with the object that it came from."""
-        return self._origins.read()
-
-    def _follow_table(self) -> None:
-        added, label = news_for(self._keys, self._documents)
-        self._keys.append(added.select(*DOCUMENT_KEY), label)
-        added, label = news_for(self._highest_id, self._documents)
-        self._highest_id.replace(added.select("id").union(self._highest_id.read()).agg(F.max("id").alias("id")), label)
+        return self._origins.read().drop("batch_id")
 
 
 class RelevantVideos(StreamJob):
@@ -79,7 +63,7 @@ class RelevantVideos(StreamJob):
         self._rules = rules
         self._detector = detector
         self._channels = materialize(channel_stats(lookups), "channel-stats")
-        self._videos = Table(spark, f"{self.folder}/videos")
+        self._videos = self.batch_table("videos")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         judged = with_verdicts(stream.where(is_filled("video_id")), self._rules, self._detector)
@@ -90,7 +74,8 @@ class RelevantVideos(StreamJob):
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         # The join reads the batch a second time only when it has to look for hot channels.
         with nullcontext(batch) if fits_broadcast(self._channels) else held(batch) as passed:
-            self._videos.append(with_channel_stats(passed, self._channels, "fetch_id"), self.label(batch_id))
+            enriched = with_channel_stats(passed, self._channels, "fetch_id")
+            self.append_batch(self._videos, enriched, batch_id, ["fetch_id"])
 
     def result(self) -> DataFrame:
-        return self._videos.read()
+        return self._videos.read().drop("batch_id")

@@ -10,18 +10,18 @@ from pyspark.sql import functions as F
 from reeltide.functions.times import instant
 from reeltide.gates.rules import load_rules
 from reeltide.mart.build import build_mart
-from reeltide.plans.warehouse import Warehouse
+from reeltide.plans.warehouse import Warehouse, reading_layout
 from reeltide.runtime.scratch import scratch_path
+from reeltide.sources.catalog import Table, scratch_table
 from reeltide.sources.dataset import REPORTING_TIME, load, videos_only
-from reeltide.sources.table import PartitionedTable, by_day
-from reeltide.streaming.feed import replay
+from reeltide.streaming.feed import replay, replay_in_order
 from reeltide.streaming.intake import NewDocuments, RelevantVideos
 from reeltide.streaming.readings import HourlyActivity, LatestMetrics, ViewGains
+from reeltide.streaming.recent import FreshRecords
 
 
-def _snapshot_table(stored: DataFrame) -> PartitionedTable:
-    spark = stored.sparkSession
-    return PartitionedTable(spark, scratch_path(spark, "snapshots"), stored, by_day("fetched_at"))
+def _snapshot_table(stored: DataFrame) -> Table:
+    return scratch_table(stored.sparkSession, "readings", reading_layout(), stored)
 
 
 def _by_video(rows: DataFrame) -> DataFrame:
@@ -43,6 +43,13 @@ def stream_gate_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_skip_recent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the video records as a stream, and skip those stored or let through within the last seven days."""
+    job = FreshRecords(spark, scratch_path(spark, "fresh-records"), load(spark, data_dir, "raw_content"))
+    passed = job.catch_up(replay_in_order(spark, data_dir, "video_resources", ["fetched_at", "fetch_id"]))
+    return passed.select("fetch_id", "run_id", "video_id", "fetched_at", "snippet.title")
+
+
 def stream_latest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of each item's current counters from the stream of readings."""
     job = LatestMetrics(spark, scratch_path(spark, "latest-metrics"))

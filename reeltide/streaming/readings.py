@@ -3,22 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import ExitStack
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltide.functions.times import shift, start_of_date, utc_date, utc_hour_start
-from reeltide.metrics.deltas import DEFAULT_HORIZONS, anchor_readings, gains_from_anchors, latest_times, view_series
-from reeltide.operators.joins import lookup_join
-from reeltide.sources.dataset import no_rows
-from reeltide.sources.table import KeyedTable, PartitionedTable, Table, by_day
-from reeltide.streaming.feed import StreamJob, held, news_for
+from reeltide.functions.times import shift, utc_date, utc_hour_start, utc_month
+from reeltide.metrics.deltas import DEFAULT_HORIZONS, anchor_readings, gains_from_anchors, view_series
+from reeltide.runtime.files import make_folder
+from reeltide.runtime.scratch import Keep, working_tables
+from reeltide.runtime.shipping import ship_library
+from reeltide.sources.catalog import Layout, Table
+from reeltide.streaming.feed import StreamJob, beside, held, taken_apart
+from reeltide.streaming.trails import LONGEST_TRAIL, TRAIL_COLUMNS, Trails
 
 _ITEM = ["source", "external_id"]
-_ITEM_HOUR = """
-    source string, hour_start timestamp, external_id string, n_readings bigint, n_null_views bigint, batch_id bigint"""
+_WRITTEN_AT = "_metadata.file_modification_time"
+
+
+def _by_month(time: str) -> Layout:
+    """Rows that have not changed for a month or two are then never rewritten."""
+    return Layout(derived={"month": utc_month(time)})
 
 
 class LatestMetrics(StreamJob):
@@ -30,7 +35,7 @@ class LatestMetrics(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._current = KeyedTable(spark, f"{self.folder}/current", _ITEM)
+        self._current = self.tables.table("counters", _by_month("latest_at"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         counters = ["view_count", "like_count", "comment_count"]
@@ -39,7 +44,8 @@ class LatestMetrics(StreamJob):
         return items.select(*_ITEM, "latest.*", "n_readings").drop("id")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        self._current.upsert(batch)
+        with working_tables(self.spark, "latest-metrics") as keep:
+            self._current.upsert(keep(batch, "changes"), _ITEM)
 
     def result(self) -> DataFrame:
         return self._current.read()
@@ -53,13 +59,11 @@ class HourlyActivity(StreamJob):
     """
 
     _HOUR = ["source", "hour_start"]
-    _FIGURES = ["n_readings", "n_items", "n_null_views"]
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        empty = no_rows(spark, _ITEM_HOUR)
-        self.item_hours = PartitionedTable(spark, f"{self.folder}/item_hours", empty, by_day("hour_start"))
-        self._hours = Table(spark, f"{self.folder}/hours")
+        self._item_hours = self.tables.table("item_hours", Layout(derived={"dt": utc_date("hour_start")}))
+        self._hours = self.tables.table("hours", _by_month("hour_start"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*_ITEM, utc_hour_start("fetched_at").alias("hour_start"), "view_count")
@@ -69,17 +73,17 @@ class HourlyActivity(StreamJob):
         tallied = batch.groupBy(*item_hour).agg(
             F.count("*").alias("n_readings"), F.count_if(F.col("view_count").isNull()).alias("n_null_views")
         )
-        stamped = tallied.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        tallies = self.item_hours.append(stamped, self.label(batch_id))
-
-        changes = tallies.withColumn("n_items", F.lit(1)).select(*self._HOUR, *self._FIGURES)
-        if self._hours.exists():
-            same_days = self.item_hours.read_partitions(self.item_hours.partitions_of(tallies))
-            seen_before = same_days.where(F.col("batch_id") < batch_id).join(tallies, item_hour, "left_semi")
-            counted_twice = seen_before.select(*item_hour).distinct().select(*self._HOUR, F.lit(-1).alias("n_items"))
-            changes = changes.unionByName(self._hours.read()).unionByName(counted_twice, allowMissingColumns=True)
-        totals = changes.groupBy(*self._HOUR).agg(*(F.sum(name).alias(name) for name in self._FIGURES))
-        self._hours.replace(totals, self.label(batch_id))
+        with held(tallied) as tallies:
+            self.append_batch(self._item_hours, tallies, batch_id, item_hour)
+            same_days = self._item_hours.read(self._item_hours.within(self._item_hours.partitions_of(tallies)))
+            same_hours = same_days.join(tallies.select(*self._HOUR).distinct(), self._HOUR, "left_semi")
+            figures = same_hours.groupBy(*self._HOUR).agg(
+                F.sum("n_readings").alias("n_readings"),
+                F.count_distinct("external_id").alias("n_items"),
+                F.sum("n_null_views").alias("n_null_views"),
+            )
+            with held(figures) as hours:
+                self._hours.upsert(hours, self._HOUR)
 
     def result(self) -> DataFrame:
         return self._hours.read()
@@ -88,56 +92,68 @@ class HourlyActivity(StreamJob):
 class ViewGains(StreamJob):
     """Appends every reading to ``snapshots`` and keeps each video's view gains over ``horizons`` hours current.
 
-    Per video it remembers the latest reading and the prior one of each horizon. New priors can only come from these,
-    from the batch, or from stored readings that a horizon has passed over because the latest reading moved on. So a
-    batch never has to go through its videos' whole history. Only the first one does, to take in what the table held
-    before. Readings that other jobs append between two batches count as well.
+    A stateful operator holds each video's trail (:mod:`reeltide.streaming.trails`), so a batch reads nothing of the
+    table but for the videos with more than ``longest_trail`` readings within a horizon. Whenever the job starts, the
+    readings that the table held before, or that other jobs have added since, are fed to that operator as well.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, snapshots: PartitionedTable, horizons: Sequence[int] = DEFAULT_HORIZONS
+        self,
+        spark: SparkSession,
+        folder: str,
+        snapshots: Table,
+        horizons: Sequence[int] = DEFAULT_HORIZONS,
+        longest_trail: int = LONGEST_TRAIL,
     ):
         super().__init__(spark, folder)
+        ship_library(spark)
         self._snapshots = snapshots
         self._horizons = horizons
-        self._anchors = KeyedTable(spark, f"{self.folder}/anchors", ["external_id"])
+        self._trails = Trails(horizons, longest_trail)
+        self._gains = self.tables.table("gains", _by_month("latest_at"))
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        trails = self._trails.of(view_series(stream)).union(self._stored_trails())
+        return beside(stream, self._trails.anchors(trails))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        self._snapshots.append(batch, self.label(batch_id))
-        added, label = news_for(self._anchors, self._snapshots)
-        arrived = view_series(added)
-        touched = latest_times(arrived)
-        if not self._anchors.exists():
-            self._anchors.upsert(anchor_readings(arrived, touched, self._horizons), label)
-            return
-        with ExitStack() as caches:
-            known = caches.enter_context(held(touched.join(self._anchors.read(only=touched), "external_id", "left")))
-            newest = known.select("external_id", F.greatest("latest_at", "latest.fetched_at").alias("latest_at"))
-            candidates = arrived.unionByName(self._recalled(known, caches))
-            self._anchors.upsert(anchor_readings(candidates, newest, self._horizons), label)
+        with taken_apart(batch) as (readings, anchors), working_tables(self.spark, "view-gains") as keep:
+            self._store(readings)
+            gains = gains_from_anchors(anchors.where("NOT crowded"), self._horizons)
+            if not (crowded := anchors.where("crowded")).isEmpty():
+                gains = gains.union(gains_from_anchors(self._looked_up(crowded, keep), self._horizons))
+            self._gains.upsert(gains, ["external_id"])
 
     def result(self) -> DataFrame:
-        return gains_from_anchors(self._anchors.read(), self._horizons)
+        return self._gains.read()
 
-    def readings_since(self, day: date | None) -> DataFrame:
+    def readings_since(self, day: date) -> DataFrame:
         """The stored video readings from a UTC day on. Earlier partitions are not read."""
-        partitions = self._snapshots.read(F.col("dt") >= day)
-        return view_series(partitions.where(F.col("fetched_at") >= start_of_date(F.lit(day).cast("date"))))
-
-    def _recalled(self, known: DataFrame, caches: ExitStack) -> DataFrame:
-        """The earlier readings that may be the latest or a prior one of the batch's videos now.
-
-        Nearly all videos need only the last few days. Older days are read just for those that return after a silence.
-        """
-        anchors = known.select("external_id", F.inline(F.array_compact(F.array_append("priors", F.col("latest")))))
-        read_before = F.col("latest.fetched_at")
-        since = utc_date(shift(read_before, -max(self._horizons), "hour"))
-        moved_on = known.where(F.col("latest_at") > read_before)
-        first_day, usual_day = moved_on.agg(F.min(since), F.percentile_approx(since, 0.05)).first()
-        recent = self.readings_since(usual_day)
-        if first_day == usual_day:
-            return anchors.unionByName(recent)
-        older = self.readings_since(first_day).where(F.col("fetched_at") < start_of_date(F.lit(usual_day)))
-        returning = caches.enter_context(held(moved_on.where(since < usual_day).select("external_id")))
-        of_returning = lookup_join(older, returning, ["external_id"], "left_semi", spread_by="id")
-        return anchors.unionByName(recent).unionByName(of_returning)
+        return view_series(self._snapshots.read(F.col("dt") >= day))
+
+    def _stored_trails(self) -> DataFrame:
+        """A stream of the trails in the table's files that were written since this job last wrote its gains."""
+        folder, unseen = f"{self.folder}/stored_trails", F.lit(True)
+        if self._gains.exists():
+            last_write = self._gains.read().select(F.unix_micros(_WRITTEN_AT).alias("at")).agg(F.max("at")).first()[0]
+            unseen = F.col(_WRITTEN_AT) >= F.timestamp_micros(F.lit(last_write or 0))
+        series = view_series(self._snapshots.read(unseen))
+        make_folder(self.spark, folder)
+        if not series.isEmpty():
+            self._trails.of(series).write.mode("append").parquet(folder)
+        return self.spark.readStream.schema(TRAIL_COLUMNS).parquet(folder)
+
+    def _store(self, readings: DataFrame) -> None:
+        """Ids rise with arrival, so the search for an earlier attempt's rows skips nearly all stored files."""
+        lowest, highest = readings.agg(F.min("id"), F.max("id")).first()
+        nearby = self._snapshots.within(self._snapshots.partitions_of(readings)) & F.col("id").between(lowest, highest)
+        self._snapshots.append_missing(readings, ["id", *_ITEM, "fetched_at"], nearby)
+
+    def _looked_up(self, crowded: DataFrame, keep: Keep) -> DataFrame:
+        """The anchors of crowded videos, by a salted aggregation over the last days or, failing that, over all."""
+        newest = crowded.select("external_id", F.col("latest.fetched_at").alias("latest_at"))
+        first_day = newest.agg(utc_date(shift(F.min("latest_at"), -max(self._horizons) - 1, "hour"))).first()[0]
+        recent = keep(anchor_readings(self.readings_since(first_day), newest, self._horizons), "anchors")
+        if recent.where(F.exists("priors", F.isnull)).isEmpty():
+            return recent
+        return keep(anchor_readings(view_series(self._snapshots.read()), newest, self._horizons), "anchors")

@@ -18,6 +18,23 @@ FROM ({GATE_VIDEOS}) AS g JOIN ({ATTACH_CHANNEL_STATS}) USING (fetch_id)
 WHERE is_relevant AND g.video_id <> ''
 """
 
+STREAM_SKIP_RECENT = """
+WITH RECURSIVE unstored AS (
+    SELECT fetch_id, run_id, video_id, v.fetched_at, snippet.title AS title
+    FROM video_resources AS v ANTI JOIN raw_content AS d
+      ON source = 'youtube' AND external_id = video_id
+     AND d.fetched_at BETWEEN v.fetched_at - INTERVAL 168 HOURS AND v.fetched_at
+    WHERE video_id <> ''
+    QUALIFY fetch_id = min(fetch_id) OVER (PARTITION BY video_id, v.fetched_at)
+), passes AS (
+    SELECT video_id, min(fetched_at) AS fetched_at FROM unstored GROUP BY video_id
+    UNION ALL
+    SELECT video_id, min(u.fetched_at) FROM passes AS p JOIN unstored AS u USING (video_id)
+    WHERE u.fetched_at > p.fetched_at + INTERVAL 168 HOURS GROUP BY video_id
+)
+FROM unstored SEMI JOIN passes USING (video_id, fetched_at)
+"""
+
 STREAM_LATEST_METRICS = """
 SELECT source, external_id, fetched_at AS latest_at, view_count, like_count, comment_count,
        count(*) OVER (PARTITION BY source, external_id) AS n_readings
