@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltide.functions.parsing import integer_text
 from reeltide.functions.text import is_filled
+from reeltide.functions.times import utc_month
 from reeltide.operators.joins import lookup_join
 from reeltide.operators.ranking import latest_per_key
 from reeltide.operators.windows import SlicedWindow, ready_for_slicing
+from reeltide.quality.reconcile import differing_rows
+from reeltide.runtime.scratch import working_tables
 from reeltide.runtime.sizing import count_unless_tiny
-from reeltide.sources.dataset import no_rows
-from reeltide.sources.table import PartitionedTable, by_hash
-
-_TRACKED = "handle string, subscriber_count bigint"
-_OBSERVATION = f"lookup_id bigint, channel_id string, fetched_at timestamp, {_TRACKED}"
-_VERSION = f"channel_id string, valid_from timestamp, valid_to timestamp, is_current boolean, {_TRACKED}"
+from reeltide.sources.catalog import Database, Layout
 
 
 def _observations(lookups: DataFrame) -> DataFrame:
@@ -41,31 +39,42 @@ def _versions(observations: DataFrame) -> DataFrame:
     )
 
 
+def _ended() -> Column:
+    return F.coalesce(utc_month("valid_to").cast("string"), F.lit("current"))
+
+
 class ChannelHistory:
     """The history table, which takes loads of lookups in any order and any number of times.
 
     A late lookup can split a version in two, and only the lookups inside that version tell where the second part
     begins. So the observations are kept beside the versions, and a load rebuilds the channels that it touches.
-    Both are partitioned by a hash of the channel, and only the buckets of those channels are read and rewritten.
-    ``n_buckets`` must stay the same for as long as the table lives.
+    Versions are partitioned by the month in which they ended, and only partitions in which one changes are replaced.
+    A load of fresh lookups thus rewrites the current versions and this month's, however long the history is.
     """
 
-    def __init__(self, spark: SparkSession, path: str, n_buckets: int = 32):
-        buckets = by_hash(["channel_id"], n_buckets)
-        self._observations = PartitionedTable(spark, f"{path}/observations", no_rows(spark, _OBSERVATION), buckets)
-        self._versions = PartitionedTable(spark, f"{path}/versions", no_rows(spark, _VERSION), buckets)
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
+        tables = Database(spark, path, schema)
+        self._observations = tables.table("observations", Layout(derived={"month": utc_month("fetched_at")}))
+        self.versions = tables.table("versions", Layout(derived={"ended": _ended()}))
 
     def read(self) -> DataFrame:
         """One row per version, valid from its first lookup until the next version begins."""
-        return self._versions.read()
+        return self.versions.read()
 
     def merge(self, lookups: DataFrame) -> None:
         """Merge one load. Merging it again changes nothing, and completes a merge that was stopped."""
-        load = _observations(lookups)
-        buckets, touched = self._versions.partitions_of(load), load.select("channel_id").distinct()
-        known = self._observations.read_partitions(buckets).select("lookup_id")
-        self._observations.append(load.distinct().join(known, "lookup_id", "left_anti"))
-        observed, versions = self._observations.read_partitions(buckets), self._versions.read_partitions(buckets)
-        rebuilt = _versions(lookup_join(observed, touched, ["channel_id"], "left_semi", "lookup_id"))
-        untouched = lookup_join(versions, touched, ["channel_id"], "left_anti", "valid_from")
-        self._versions.rewrite(buckets, self._versions.regrouped(untouched.unionByName(rebuilt)))
+        load, observations, versions = _observations(lookups), self._observations, self.versions
+        observations.append_missing(load.distinct(), ["lookup_id"], observations.within(observations.partitions_of(load)))
+        touched = load.select("channel_id").distinct()
+        rebuilt = _versions(lookup_join(observations.read(), touched, ["channel_id"], "left_semi", "lookup_id"))
+        if not versions.exists():
+            versions.replace(rebuilt)
+            return
+        with working_tables(versions.spark, "channel-history") as keep:
+            rebuilt = keep(rebuilt, "versions")
+            former = lookup_join(versions.read(), touched, ["channel_id"], "left_semi", "valid_from")
+            if changed := versions.partitions_of(differing_rows(former, rebuilt)):
+                within = versions.within(changed)
+                untouched = lookup_join(versions.read(within), touched, ["channel_id"], "left_anti", "valid_from")
+                renewed = rebuilt.withColumn("ended", _ended()).where(within).drop("ended")
+                versions.replace_partitions(untouched.unionByName(renewed), changed)

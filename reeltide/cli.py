@@ -6,6 +6,7 @@ import argparse
 import importlib
 import inspect
 import logging
+import re
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
@@ -13,6 +14,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltide.functions.macros import install_macros
 from reeltide.functions.times import in_utc
 from reeltide.gates.language import Detector, detect_by_stop_words
 from reeltide.gates.rule_files import with_categories_file, with_topics_file
@@ -22,17 +24,21 @@ from reeltide.learning.label_names import LabelNameScorer
 from reeltide.learning.language import LearnedDetector
 from reeltide.learning.scorers import ClassifierScorer
 from reeltide.learning.topics import DEFAULT_LABELS, DEFAULT_THRESHOLD, classify
-from reeltide.mart.build import build_mart, features_path, publish_days, read_days
+from reeltide.mart.build import publish_days
+from reeltide.mart.staging import staged_videos
+from reeltide.mart.view import define_staging_view
 from reeltide.metrics.deltas import DEFAULT_HORIZONS, latest_gains
 from reeltide.metrics.snapshots import take_snapshot
 from reeltide.plans.archive import RAW_VIDEO_PREFIX, archive_folder, archive_non_english
 from reeltide.plans.backfill import backfill_channels
 from reeltide.plans.ingest import DEFAULT_REGIONS, ApiResponses, IngestSettings, ListingPlan, ingest
 from reeltide.plans.lifecycle import restore
-from reeltide.plans.refresh import check_mart, refresh
+from reeltide.plans.provision import provision, reload_day
+from reeltide.plans.refresh import check_warehouse, rebuild, refresh, warehouse_relations
 from reeltide.plans.warehouse import Warehouse
-from reeltide.quality.declared import checked_relations, declared_checks
-from reeltide.quality.suite import has_errors
+from reeltide.quality.check_files import CheckReport, CheckSuite
+from reeltide.quality.declared import standard_suite
+from reeltide.quality.profile import profile_payloads
 from reeltide.runtime.session import build_session
 from reeltide.sources import lake
 from reeltide.sources.csv_files import read_typed_csv, read_watchlist
@@ -40,6 +46,7 @@ from reeltide.sources.pages import DEFAULT_PAGE_LIMIT, PROGRAMS
 from reeltide.streaming.feed import BYTES_PER_BATCH, follow
 from reeltide.streaming.intake import NewDocuments, RelevantVideos
 from reeltide.streaming.readings import HourlyActivity, LatestMetrics, ViewGains
+from reeltide.streaming.recent import SKIPPED_DAYS, FreshRecords
 
 _QUERY_PACKAGES = "channels functions gates learning mart metrics operators plans quality reports sources streaming"
 _READING_STREAMS = {"latest-metrics": LatestMetrics, "hourly-activity": HourlyActivity}
@@ -85,15 +92,21 @@ def _ingest_inputs(house: Warehouse, args: Namespace) -> tuple[ApiResponses, Ing
     return responses.of_runs(F.col("run_id").isin(args.runs)) if args.runs else responses, settings
 
 
-def _verdict(outcomes: DataFrame) -> int:
-    outcomes.orderBy("check_name").show(truncate=False)
-    return _CHECKS_FAILED if has_errors(outcomes) else 0
+def _suite(house: Warehouse, args: Namespace) -> CheckSuite:
+    return CheckSuite.read(house.spark, args.check_files) if args.check_files else standard_suite()
+
+
+def _verdict(report: CheckReport) -> int:
+    report.outcomes.orderBy("check_name").show(report.outcomes.count(), truncate=False)
+    for name, reason in report.problems.items():
+        print(f"{name} could not run: {reason}")
+    return _CHECKS_FAILED if report.failed else 0
 
 
 def _ingest(house: Warehouse, args: Namespace) -> None:
     """Store the new relevant videos of the landed API responses, and report on every run."""
     inserted = ingest(*_ingest_inputs(house, args), house.documents, house.lake_root, house.runs)
-    house.runs.read().orderBy(F.desc("run_id")).show()
+    house.runs.reports.read().orderBy(F.desc("run_id")).show()
     print(f"inserted {inserted.count()} videos")
 
 
@@ -135,30 +148,57 @@ def _archive(house: Warehouse, args: Namespace) -> None:
 
 def _build_mart(house: Warehouse, args: Namespace) -> None:
     """Stage the stored videos and rebuild the engagement mart."""
-    print(f"the mart holds {build_mart(house.documents.read(), args.now, house.mart).count()} videos")
+    print(f"the mart holds {rebuild(house, args.now, args.strict, args.quarantine)} videos")
+    if args.quarantine:
+        print(f"{house.quarantine.name} holds {house.quarantine.read().count()} documents")
+
+
+def _provision(house: Warehouse, args: Namespace) -> None:
+    """Load or update documents and readings, define the staging view and build the mart, all as named relations."""
+    for name in provision(house, args.now).values():
+        print(name)
+
+
+def _reload_day(house: Warehouse, args: Namespace) -> None:
+    """Replace one day of the stored readings by that day's in --data."""
+    reload_day(house.snapshots, house.input("raw_metrics_snapshots"), args.day)
+
+
+def _sql(house: Warehouse, args: Namespace) -> None:
+    """Run a statement that may name the warehouse's relations and call the macros."""
+    house.register_tables()
+    define_staging_view(house.staging, house.documents.name, args.now, replace=False)
+    install_macros(house.spark)
+    house.spark.sql(args.statement).show(args.show, truncate=False)
+
+
+def _profile(house: Warehouse, args: Namespace) -> None:
+    """Write every JSON field of the stored payloads, with its types and frequency, to the table payload_fields."""
+    house.table("payload_fields").replace(profile_payloads(house.documents.read())).orderBy("document_share").show()
 
 
 def _check(house: Warehouse, args: Namespace) -> int:
-    """Run the declared checks on documents, staging and mart. Exits with 1 if any of them errors."""
-    published = args.published or not house.mart.exists()
-    mart = read_days(house.spark, features_path(house.lake_root)) if published else house.mart.read()
-    declared, relations = declared_checks(), checked_relations(house.documents.read(), mart, args.now)
+    """Run the checks that YAML files declare. Exits with 1 if any of them errors or cannot run."""
+    suite, table = _suite(house, args), house.features if args.published else house.mart
+    relations = warehouse_relations(house, suite, table.read() if args.published or table.exists() else None, args.now)
     for name in args.findings:
-        if name not in declared:
-            raise SystemExit(f"unknown check {name!r}; the checks are {', '.join(declared)}")
-        house.table(f"findings/{name}").replace(declared[name].findings(relations)).show()
-    return _verdict(check_mart(house, mart, args.now))
+        if name not in suite.declarations:
+            raise SystemExit(f"unknown check {name!r}; the checks are {', '.join(suite.declarations)}")
+        whole_rows = relations | {"staging": staged_videos(relations["raw"], args.now)}
+        house.ops.table(re.sub(r"\W", "_", f"findings.{name}")).replace(suite.findings(name, whole_rows, args.now)).show()
+    return _verdict(check_warehouse(house, suite, relations, args.now))
 
 
 def _publish(house: Warehouse, args: Namespace) -> None:
     """Publish the mart as one Parquet folder per fetch day."""
     mart = house.mart.read()
-    publish_days(mart.where(F.col("dt").isin(args.days)) if args.days else mart, house.lake_root)
+    publish_days(mart.where(F.col("dt").isin(args.days)) if args.days else mart, house.features)
 
 
 def _refresh(house: Warehouse, args: Namespace) -> int:
     """Ingest, backfill, build, check and publish. Resumes when given the same --now. Exits with 1 on check errors."""
-    return _verdict(refresh(house, *_ingest_inputs(house, args), args.now).outcomes)
+    done = refresh(house, *_ingest_inputs(house, args), args.now, _suite(house, args))
+    return _verdict(CheckReport(done.outcomes, {}))
 
 
 def _inventory(house: Warehouse, args: Namespace) -> None:
@@ -207,6 +247,8 @@ def _stream(house: Warehouse, args: Namespace) -> None:
         job, layout = NewDocuments(spark, folder, house.documents), "lake_objects"
     elif args.job == "view-gains":
         job, layout = ViewGains(spark, folder, house.snapshots), "raw_metrics_snapshots"
+    elif args.job == "fresh-records":
+        job, layout = FreshRecords(spark, folder, house.documents.read(), args.days), "video_resources"
     elif args.job == "relevant-videos":
         gating = (_rules(house, args), house.input("channel_resources"), _detector(house, args))
         job, layout = RelevantVideos(spark, folder, *gating), "video_resources"
@@ -225,9 +267,11 @@ def _moment(text: str) -> datetime:
 
 
 def _parser() -> argparse.ArgumentParser:
-    common, rules, detector, listings = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    common, rules, detector, listings, checks = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     common.add_argument("--data", required=True, help="folder of the input tables; only read")
     common.add_argument("--warehouse", required=True, help="folder for the written tables and the lake")
+    common.add_argument("--name", dest="schema_prefix", help="how the warehouse's schemas begin, as in NAME_raw")
+    checks.add_argument("--check-files", nargs="+", help="YAML files of checks; by default the standard thirteen")
     common.add_argument("--now", type=_moment, default=datetime.now(UTC), help="ISO 8601 time to treat as now")
     common.add_argument("--master", help="Spark master, if not set by spark-submit")
     rules.add_argument("--rules", help="a TOML rule file, or 'starter'; by default the configuration tables")
@@ -252,11 +296,21 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(run=run)
         return sub.add_argument
 
-    command("refresh", _refresh, rules, detector, listings)
+    command("refresh", _refresh, rules, detector, listings, checks)
     command("ingest", _ingest, rules, detector, listings)
     command("snapshot", _snapshot)
-    command("build-mart", _build_mart)
+    command("provision", _provision)
+    command("profile", _profile)
     command("obsolete", _obsolete)
+    command("reload-day", _reload_day)("day", type=date.fromisoformat)
+
+    option = command("build-mart", _build_mart)
+    option("--strict", action="store_true", help="stop at an unreadable count or publish time")
+    option("--quarantine", action="store_true", help="set such documents aside and build from the rest")
+
+    option = command("sql", _sql)
+    option("statement")
+    option("--show", type=int, default=20, help="how many rows to print")
 
     option = command("insert-landed", _insert_landed)
     option("--folder", help="read a folder of files instead of the lake table")
@@ -273,7 +327,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--scan-limit", type=int, help="scan only this many objects")
     option("--prefix", default=RAW_VIDEO_PREFIX)
 
-    option = command("check", _check)
+    option = command("check", _check, checks)
     option("--published", action="store_true", help="check the published features rather than the mart table")
     option("--findings", nargs="+", default=(), metavar="CHECK", help="also write what fails these checks")
 
@@ -299,8 +353,9 @@ def _parser() -> argparse.ArgumentParser:
     option("--threshold", type=float, default=DEFAULT_THRESHOLD)
 
     option = command("stream", _stream, rules, detector)
-    option("job", choices=["new-documents", "relevant-videos", "view-gains", *_READING_STREAMS])
+    option("job", choices=["new-documents", "fresh-records", "relevant-videos", "view-gains", *_READING_STREAMS])
     option("--input", required=True, help="the folder in which files arrive")
+    option("--days", type=int, default=SKIPPED_DAYS, help="for how long fresh-records skips a video")
     option("--bytes-per-batch", type=int, default=BYTES_PER_BATCH)
     option("--every", help="keep running at this interval, such as '1 minute'; by default stop when caught up")
 
@@ -315,4 +370,4 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(args.master)
-    return args.run(Warehouse(spark, args.data, args.warehouse), args) or 0
+    return args.run(Warehouse(spark, args.data, args.warehouse, args.schema_prefix), args) or 0

@@ -19,8 +19,8 @@ from reeltide.learning.scorers import ClassifierScorer
 from reeltide.learning.topics import classify
 from reeltide.mart.build import mart_rows
 from reeltide.runtime.scratch import scratch_path
+from reeltide.sources.catalog import scratch_table
 from reeltide.sources.dataset import REPORTING_TIME, load
-from reeltide.sources.table import scratch_table
 from reeltide.sources.videos import load_for_text_work
 
 log = logging.getLogger(__name__)
@@ -57,7 +57,7 @@ def classify_video_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     records = load_for_text_work(spark, data_dir)
     scorer = ClassifierScorer.from_annotations(records, load(spark, data_dir, "video_annotations"), HELD_OUT_FROM)
     classified = classify(records, scorer, load_niche_topics(spark, data_dir))
-    return _topic_scores(scratch_table(spark, "classified-videos").replace(classified), "text_sample")
+    return _topic_scores(scratch_table(spark, "classified_videos").replace(classified), "text_sample")
 
 
 def zero_shot_topic_scores(spark: SparkSession, data_dir: str) -> DataFrame:

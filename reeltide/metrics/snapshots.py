@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from reeltide.functions.columns import all_of
 from reeltide.functions.parsing import integer_text
-from reeltide.functions.times import instant, stamp
+from reeltide.functions.times import instant, stamp, utc_date
+from reeltide.runtime.progress import Progress
 from reeltide.runtime.scratch import working_tables
+from reeltide.sources.catalog import Table
 from reeltide.sources.dataset import VIDEO_SOURCE, videos_only
-from reeltide.sources.table import Table, with_unused_ids
+from reeltide.sources.ids import highest_id, with_unused_ids
 from reeltide.sources.videos import latest_records
 
 log = logging.getLogger(__name__)
@@ -42,10 +44,17 @@ def current_readings(raw: DataFrame, records: DataFrame, now: datetime) -> DataF
 
 
 def take_snapshot(snapshots: Table, raw: DataFrame, records: DataFrame, now: datetime) -> DataFrame:
-    """Append the readings of ``now`` as one batch and return it. Repeating this for the same time adds nothing."""
-    stored = snapshots.read()
+    """Append the readings of ``now`` by one insert and return them. Repeating this for the same time adds nothing.
+
+    Earlier readings may bear the same time, so the batch is known by its ids, which follow those stored when it began.
+    """
+    progress = Progress(snapshots.spark, f"{snapshots.folder}/_batches")
+    last_before = progress.once(stamp(now), lambda: highest_id(snapshots.read()))
+    at_that_time = (F.col("dt") == utc_date(instant(now))) & (F.col("fetched_at") == instant(now))
+    in_batch = at_that_time & (F.col("source") == VIDEO_SOURCE) & (F.col("id") > last_before)
     with working_tables(raw.sparkSession, "snapshot") as keep:
-        readings = with_unused_ids(keep(current_readings(raw, records, now), "readings"), stored)
-        batch = snapshots.append(readings.select(*stored.columns), label=f"snapshot-{stamp(now)}")
+        missing = current_readings(raw, records, now).join(snapshots.read(in_batch), "external_id", "left_anti")
+        snapshots.append(with_unused_ids(keep(missing, "readings"), snapshots.read()))
+    batch = snapshots.read(in_batch)
     log.info("the snapshot of %s holds %d readings", now, batch.count())
     return batch

@@ -12,11 +12,11 @@ from reeltide.functions.parsing import with_json_object
 from reeltide.functions.text import is_english_audio
 from reeltide.operators.joins import sifted_join
 from reeltide.runtime.scratch import materialize
+from reeltide.sources.catalog import Table
 from reeltide.sources.dataset import VIDEO_SOURCE
 from reeltide.sources.lake import objects_in_folder
 from reeltide.sources.landing import archive_root, land_documents
 from reeltide.sources.moves import Journal
-from reeltide.sources.table import PartitionedTable
 
 log = logging.getLogger(__name__)
 
@@ -63,12 +63,12 @@ def _decide(objects: DataFrame, prefix: str, scan_limit: int | None) -> ArchiveR
 
 
 def archive_non_english(
-    lake: PartitionedTable, prefix: str = RAW_VIDEO_PREFIX, dry_run: bool = False, scan_limit: int | None = None
+    lake: Table, prefix: str = RAW_VIDEO_PREFIX, dry_run: bool = False, scan_limit: int | None = None
 ) -> ArchiveReport:
     """Re-key the non-English objects under ``archive/``, replacing any copy that an earlier clean-up left there.
 
-    Only the days that hold such an object are rewritten, all in one step, so a stop can neither lose nor double an
-    object. A dry run only reports.
+    Only the partitions that hold such an object are replaced. An object stays in its partition, so a stop can neither
+    lose nor double it. A dry run only reports.
     """
     objects = lake.read()
     report = _decide(objects, prefix, scan_limit)
@@ -76,11 +76,11 @@ def archive_non_english(
         moves = report.decisions.where(_is_archived())
         displaced = moves.select("final_key", F.lit(None), F.lit(True))
         changes = moves.select("object_key", "final_key", F.lit(False).alias("displaced")).union(displaced)
-        days = lake.partitions_of(sifted_join(objects.drop("body"), changes, ["object_key"], "left_semi"))
-        changed = sifted_join(lake.read_partitions(days), changes, ["object_key"], "left")
+        days = lake.within(lake.partitions_of(moves))
+        changed = sifted_join(lake.read(days), changes, ["object_key"], "left")
         remaining = changed.where(~F.col("displaced").eqNullSafe(True))
         rekeyed = remaining.withColumn("object_key", F.coalesce("final_key", "object_key"))
-        lake.rewrite(days, rekeyed.select(*objects.columns))
+        lake.replace_partitions(rekeyed.select(*objects.columns))
     return report
 
 

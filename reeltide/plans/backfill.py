@@ -13,8 +13,8 @@ from reeltide.functions.parsing import set_json_field, with_json_object
 from reeltide.functions.text import is_filled
 from reeltide.operators.joins import sifted_join
 from reeltide.runtime.scratch import materialize
+from reeltide.sources.catalog import Table
 from reeltide.sources.dataset import videos_only
-from reeltide.sources.table import PartitionedTable
 
 log = logging.getLogger(__name__)
 
@@ -29,34 +29,32 @@ class BackfillReport(NamedTuple):
     updated_ids: DataFrame
 
 
-def backfill_channels(
-    documents: PartitionedTable, lookups: DataFrame, channel_limit: int | None = None, label: str = ""
-) -> BackfillReport:
+def backfill_channels(documents: Table, lookups: DataFrame, channel_limit: int | None = None) -> BackfillReport:
     """Give videos that lack ``_channel_metadata`` that of their channel's latest lookup. Nothing else changes.
 
     ``channel_limit`` takes only the first so many known channels, and the next run goes on with the rest. Payloads
     are parsed once, into a narrow list of patches. These meet the table on its unique id, so a huge channel causes no
-    skew. Only the days that hold a patched row are rewritten, and their other rows are not shuffled.
+    skew. Only the days that hold a patched row are replaced, and after a stop the next run finds the rest.
     """
     parsed = with_json_object(videos_only(documents.read()), "payload", _PAYLOAD_FIELDS)
     lacking = parsed.where(F.col("doc._channel_metadata").isNull() & is_filled("doc.snippet.channelId"))
     channel = F.col("doc.snippet.channelId").alias("channel_id")
-    gaps = materialize(lacking.select("id", "fetched_at", channel), "backfill")
+    gaps = materialize(lacking.select("id", "source", "fetched_at", channel), "backfill")
 
     patch = F.to_json(channel_metadata(), {"ignoreNullFields": "false"})
     patches = with_channel_stats(gaps, channel_stats(lookups), "id").where("matched").withColumn("patch", patch)
     if channel_limit is not None:
         chosen = patches.select("channel_id").distinct().orderBy("channel_id").limit(channel_limit)
         patches = patches.where(F.col("channel_id") <= chosen.agg(F.max("channel_id")).scalar())
-    patches = materialize(patches.select("id", "fetched_at", "patch"), "patches")
+    patches = materialize(patches.select("id", "source", "fetched_at", "patch"), "patches")
     report = BackfillReport(gaps.select("channel_id").distinct().count(), patches.count(), patches.select("id"))
 
     if report.rows_updated:
         patched = set_json_field("payload", "_channel_metadata", F.col("patch"))
         payload = F.when(F.col("patch").isNotNull(), patched).otherwise(F.col("payload"))
         days = documents.partitions_of(patches)
-        stored = documents.read_partitions(days)
-        updated = sifted_join(stored, patches.drop("fetched_at"), ["id"], "left").withColumn("payload", payload)
-        documents.rewrite(days, updated.select(*stored.columns), label)
+        stored = documents.read(documents.within(days))
+        updated = sifted_join(stored, patches.select("id", "patch"), ["id"], "left").withColumn("payload", payload)
+        documents.replace_partitions(updated.select(*stored.columns))
     log.info("%d channels to backfill, %d rows updated", report.channels_to_backfill, report.rows_updated)
     return report

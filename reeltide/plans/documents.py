@@ -13,9 +13,10 @@ from reeltide.functions.times import instant
 from reeltide.operators.joins import lookup_join, sift
 from reeltide.operators.ranking import earliest_per_key
 from reeltide.runtime.scratch import materialize
+from reeltide.sources.catalog import Table
 from reeltide.sources.dataset import videos_only
+from reeltide.sources.ids import with_unused_ids
 from reeltide.sources.lake import landed_documents
-from reeltide.sources.table import Table, with_unused_ids
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +28,17 @@ def first_copies(landed: DataFrame) -> DataFrame:
     return earliest_per_key(landed.dropna(subset="external_id"), DOCUMENT_KEY, ["last_modified", "object_key"])
 
 
+def not_stored(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
+    """The arrivals whose source and id no stored document has.
+
+    The join is on the id alone, by which the document table is bucketed, so the stored side needs no shuffle. Were the
+    sources compared by ``=``, Spark would make them part of the key, and shuffle both sides by that.
+    """
+    known = stored.select(F.col("external_id").alias("_id"), F.array("source").alias("_sources"))
+    same = (F.col("external_id") == F.col("_id")) & F.array_contains("_sources", F.col("source"))
+    return arrivals.join(known, same, "left_anti")
+
+
 def as_documents(chosen: DataFrame, objects: DataFrame, stored: DataFrame) -> DataFrame:
     """The ``chosen`` copies, a written table, as documents with their objects' bodies and ids after the ``stored``."""
     bodies = sift(objects.select("object_key", F.col("body").alias("payload")), chosen, ["object_key"])[0]
@@ -45,8 +57,9 @@ def insert_landed(documents: Table, objects: DataFrame, tally: Observation | Non
     """
     stored = documents.read()
     landed = landed_documents(objects, tally).select(*DOCUMENT_KEY, "object_key", "last_modified")
-    chosen = materialize(first_copies(landed).join(stored, DOCUMENT_KEY, "left_anti"), "chosen-objects")
-    n_inserted = documents.append(as_documents(chosen, objects, stored)).count()
+    chosen = materialize(not_stored(first_copies(landed), stored), "chosen-objects")
+    if n_inserted := chosen.count():
+        documents.append(as_documents(chosen, objects, stored))
     log.info("inserted %d landed documents", n_inserted)
     return n_inserted
 

@@ -23,7 +23,9 @@ from reeltide.operators.ranking import earliest_per_key, top_per_group
 from reeltide.plans.documents import DOCUMENT_KEY
 from reeltide.runtime.scratch import materialize
 from reeltide.runtime.sizing import across_cores
+from reeltide.sources.catalog import Table
 from reeltide.sources.dataset import VIDEO_SOURCE, load, videos_only
+from reeltide.sources.ids import with_unused_ids
 from reeltide.sources.landing import land_missing_documents, landed_copies
 from reeltide.sources.pages import (
     DEFAULT_PAGE_LIMIT,
@@ -33,7 +35,6 @@ from reeltide.sources.pages import (
     listed_videos,
     listing_queries,
 )
-from reeltide.sources.table import Table, with_unused_ids
 
 SAMPLE_KEYS_PER_RUN = 5
 DEFAULT_REGIONS = ("US", "IN", "AU")
@@ -174,7 +175,7 @@ def new_documents(chosen: DataFrame, responses: ApiResponses, settings: IngestSe
     )
 
 
-def _run_report(pages: DataFrame, judged: DataFrame, new: DataFrame, lake_root: str, seconds: float) -> DataFrame:
+def _run_report(pages: DataFrame, judged: DataFrame, credits: DataFrame, seconds: float) -> DataFrame:
     """One row per run with its funnel and a few of the lake files that hold its documents."""
     sizes = [
         F.count("*").alias("total_fetched"),
@@ -182,8 +183,8 @@ def _run_report(pages: DataFrame, judged: DataFrame, new: DataFrame, lake_root:
         F.count_if("is_relevant").alias("total_after_filters"),
     ]
     funnel = judged.groupBy("run_id").agg(*sizes)
-    inserted = new.groupBy("run_id").agg(F.count("*").alias("total_inserted"))
-    files = landed_copies(new, lake_root).join(new, DOCUMENT_KEY).select("run_id", "path").distinct()
+    inserted = credits.groupBy("run_id").agg(F.count("*").alias("total_inserted"))
+    files = credits.select("run_id", "path").distinct()
     few_files = top_per_group(files, ["run_id"], ["path"], SAMPLE_KEYS_PER_RUN)
     samples = few_files.groupBy("run_id").agg(F.sort_array(F.collect_list("path")).alias("sample_keys"))
     report = pages.select("run_id").distinct()
@@ -194,24 +195,30 @@ def _run_report(pages: DataFrame, judged: DataFrame, new: DataFrame, lake_root:
     )
 
 
+class RunLog(NamedTuple):
+    """The table of one report per run, and the table of which run inserted each video and where it landed."""
+
+    reports: Table
+    credits: Table
+
+    def record(self, pages: DataFrame, judged: DataFrame, new: DataFrame, lake_root: str, seconds: float) -> None:
+        """Write or correct the reports of the runs of these pages. What a run inserted earlier still counts for it."""
+        landed = landed_copies(new, lake_root).groupBy(*DOCUMENT_KEY).agg(F.min("path").alias("path"))
+        credited = new.join(landed, DOCUMENT_KEY).select("external_id", "run_id", "path")
+        self.credits.append_missing(credited, ["external_id"])
+        self.reports.upsert(materialize(_run_report(pages, judged, self.credits.read(), seconds), "runs"), ["run_id"])
+
+
 def ingest(
-    responses: ApiResponses,
-    settings: IngestSettings,
-    documents: Table,
-    lake_root: str,
-    runs: Table | None = None,
-    label: str = "",
+    responses: ApiResponses, settings: IngestSettings, documents: Table, lake_root: str, runs: RunLog | None = None
 ) -> DataFrame:
     """Store every new relevant video in the lake and in ``documents``, and return one row for each.
 
-    ``runs`` receives a report row for each run that it does not know yet. All runs are processed together, so they
-    share one duration. ``label`` names the appended batch and must be new.
+    ``runs`` receives a report on each run. All runs are processed together, so they share one duration.
 
-    The append to ``documents`` comes last and is all or nothing. Until then a restart chooses the same videos again
-    and lands and reports only what is still missing; after it, a restart finds nothing to do.
+    The append to ``documents`` comes last. Until then a restart chooses the same videos again, and lands and credits
+    only what is still missing; after it, a restart finds nothing to store.
     """
-    if documents.batch(label) is not None:
-        raise ValueError(f"the batch {label!r} has been ingested already")
     started = time.monotonic()
     stored = documents.read()
     judged = judged_candidates(responses, settings)
@@ -221,7 +228,6 @@ def ingest(
     new = materialize(new_documents(chosen, responses, settings), "new-documents")
     land_missing_documents(new, lake_root)
     if runs is not None:
-        report = _run_report(responses.pages, judged, new, lake_root, time.monotonic() - started)
-        runs.append(report.join(runs.read(), "run_id", "left_anti") if runs.exists() else report)
-    documents.append(with_unused_ids(new, stored).select(*stored.columns), label)
+        runs.record(responses.pages, judged, new, lake_root, time.monotonic() - started)
+    documents.append(with_unused_ids(new, stored).select(*stored.columns))
     return new.drop("source", "payload").withColumnRenamed("external_id", "video_id")

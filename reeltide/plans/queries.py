@@ -15,12 +15,13 @@ from reeltide.plans.backfill import backfill_channels
 from reeltide.plans.documents import insert_landed, not_recently_stored
 from reeltide.plans.ingest import ApiResponses, IngestSettings, ListingPlan, ingest
 from reeltide.plans.lifecycle import lake_contents, land_archive_and_restore
+from reeltide.plans.provision import DAILY_VOLUMES, provision
 from reeltide.plans.refresh import refresh
-from reeltide.plans.warehouse import Warehouse
+from reeltide.plans.warehouse import Warehouse, document_layout
 from reeltide.sources.csv_files import read_watchlist, write_csv
 from reeltide.sources.dataset import REPORTING_TIME, load
+from reeltide.sources.ids import highest_id
 from reeltide.sources.pages import LISTING, listing_queries
-from reeltide.sources.table import PartitionedTable, by_day
 
 _TITLE_FIELD = "snippet struct<title string>"
 _CHANNEL_FIELDS = """
@@ -78,13 +79,13 @@ def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole ingest and return its table of runs: videos fetched by program, kept by the gates and inserted."""
     warehouse = Warehouse(spark, data_dir)
     ingest(*_ingest_inputs(spark, data_dir), warehouse.documents, warehouse.lake_root, warehouse.runs)
-    return warehouse.runs.read()
+    return warehouse.runs.reports.read()
 
 
 def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the lake's documents into the document table, and return all its rows with the new ones marked."""
     documents = Warehouse(spark, data_dir).documents
-    highest_old_id = F.coalesce(documents.read().agg(F.max("id")).scalar(), F.lit(0))
+    highest_old_id = highest_id(documents.read())
     insert_landed(documents, load(spark, data_dir, "lake_objects"))
     inserted = (F.col("id") > highest_old_id).alias("inserted")
     merged = with_json_object(documents.read(), "payload", _TITLE_FIELD)
@@ -122,8 +123,7 @@ def archive_non_english_audio(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land, ingest and archive in one lake, rebuild the document table from it, and tell each document's fate."""
     warehouse, key = Warehouse(spark, data_dir), ["source", "external_id"]
-    empty = warehouse.input("raw_content").limit(0)
-    rebuilt = PartitionedTable(spark, f"{warehouse.root}/rebuilt_content", empty, by_day("fetched_at"))
+    rebuilt = warehouse.raw.table("rebuilt_documents", document_layout(), warehouse.input("raw_content").limit(0))
     land_archive_and_restore(warehouse, *_ingest_inputs(spark, data_dir), rebuilt)
     fields = "snippet struct<title string, defaultAudioLanguage string>"
     landed = with_json_object(lake_contents(spark, warehouse.lake_root), "payload", fields)
@@ -132,6 +132,12 @@ def lake_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select(*key, "dt", "fetched_at", "area", "restored", "doc.snippet.title", language)
 
 
+def catalog_warehouse(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:
+    """Fill and update a warehouse of named relations, and count its rows by source and day from another session."""
+    names = provision(Warehouse(spark, data_dir), now)
+    return spark.newSession().sql(DAILY_VOLUMES.format(**names))
+
+
 def daily_refresh(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:
     """Run the daily chain, and return the standing of every video in the new mart with the new ones marked."""
     done = refresh(Warehouse(spark, data_dir), *_ingest_inputs(spark, data_dir), now)

@@ -10,15 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltide.functions.times import instant, stamp
-from reeltide.mart import build
-from reeltide.mart.staging import staged_videos
+from reeltide.mart.build import build_mart, publish_days
+from reeltide.mart.view import define_staging_view
 from reeltide.plans.backfill import backfill_channels
 from reeltide.plans.ingest import ApiResponses, IngestSettings, ingest
 from reeltide.plans.warehouse import Warehouse
-from reeltide.quality.declared import run_declared_checks
-from reeltide.runtime.scratch import materialize, working_tables
-from reeltide.runtime.sizing import count_unless_tiny
-from reeltide.sources.partitions import Publication
+from reeltide.quality.check_files import CheckReport, CheckSuite
+from reeltide.quality.declared import checked_relations, standard_suite
+from reeltide.runtime.progress import Progress
+from reeltide.runtime.scratch import materialize
+from reeltide.sources.dataset import SCHEMAS
+from reeltide.sources.ids import highest_id
 
 log = logging.getLogger(__name__)
 
@@ -31,55 +33,77 @@ class Refresh(NamedTuple):
     outcomes: DataFrame
 
 
-def check_mart(
-    warehouse: Warehouse, mart: DataFrame, now: datetime, label: str = "", staged: DataFrame | None = None
-) -> DataFrame:
-    """Run the declared checks, add their outcomes to the warehouse's record of them and return those."""
-    outcomes = run_declared_checks(warehouse.documents.read(), mart, now, staged)
-    return warehouse.check_outcomes.append(outcomes.withColumn("checked_at", instant(now)), label)
+def warehouse_relations(
+    warehouse: Warehouse, suite: CheckSuite, mart: DataFrame | None, now: datetime
+) -> dict[str, DataFrame]:
+    """What a suite can name besides the catalog: ``raw``, ``staging``, ``mart``, ``readings`` and the input tables."""
+    relations = {name: warehouse.input(name) for name in suite.mentioned(SCHEMAS) if warehouse.has_input(name)}
+    if suite.mentioned(["readings"]):
+        relations["readings"] = warehouse.snapshots.read()
+    return relations | checked_relations(suite, warehouse.documents.read(), mart, now)
 
 
-def ingest_new_runs(warehouse: Warehouse, responses: ApiResponses, settings: IngestSettings, label: str) -> None:
+def check_warehouse(
+    warehouse: Warehouse, suite: CheckSuite, relations: dict[str, DataFrame], now: datetime
+) -> CheckReport:
+    """Run a suite and keep its outcomes in the warehouse, in place of any that its checks have for the same moment."""
+    report = suite.run(relations, now)
+    dated = report.outcomes.withColumn("checked_at", instant(now))
+    warehouse.check_outcomes.upsert(dated, ["check_name", "checked_at"])
+    return report
+
+
+def ingest_new_runs(warehouse: Warehouse, responses: ApiResponses, settings: IngestSettings) -> None:
     """Ingest and report the runs from the first on that is new, or that has landed more since it was ingested."""
     sizes = changed = materialize(responses.run_sizes(), "run-sizes")
     if warehouse.ingested_runs.exists():
         changed = sizes.subtract(warehouse.ingested_runs.read())
     pending = responses.of_runs(F.col("run_id") >= F.lit(changed.agg(F.min("run_id")).first()[0]))
-    ingest(pending, settings, warehouse.documents, warehouse.lake_root, warehouse.runs, label)
+    ingest(pending, settings, warehouse.documents, warehouse.lake_root, warehouse.runs)
     warehouse.ingested_runs.replace(sizes)
 
 
-def build_and_check(warehouse: Warehouse, publication: Publication, now: datetime, label: str) -> None:
-    """Write the mart, ready to be published, and check it. The payloads are parsed once for both."""
-    raw, staged = warehouse.documents.read(), None
-    with working_tables(warehouse.spark, "refresh") as keep:
-        if publication.staged_folder() is None:
-            staged = keep(staged_videos(raw, now, build.staging_inputs(build.TABLE_COLUMNS)), "staged-videos")
-            mart = build.mart_of_staged(staged, now, count_unless_tiny(raw), build.TABLE_COLUMNS)
-            publication.stage(build.with_source(mart))
-        check_mart(warehouse, build.read_days(warehouse.spark, publication.staged_folder()), now, label, staged)
+def rebuild(warehouse: Warehouse, now: datetime, strict: bool = False, quarantine: bool = False) -> int:
+    """Define the staging view and replace the mart for the moment ``now``. Returns the number of videos in it."""
+    define_staging_view(warehouse.staging, warehouse.documents.name, now)
+    rejects = warehouse.quarantine if quarantine else None
+    return build_mart(warehouse.documents.read(), now, warehouse.mart, strict, rejects).count()
 
 
-def refresh(warehouse: Warehouse, responses: ApiResponses, settings: IngestSettings, now: datetime) -> Refresh:
-    """Run all stages for the moment ``now``. Failed checks are recorded, and neither remove rows nor stop the chain.
+def _check(warehouse: Warehouse, now: datetime, suite: CheckSuite) -> None:
+    relations = warehouse_relations(warehouse, suite, warehouse.mart.read(), now)
+    if problems := check_warehouse(warehouse, suite, relations, now).problems:
+        raise ValueError(f"these checks could not run: {problems}")
 
-    The mart is written once, by source and day, and published by moving those folders into the lake's features.
 
-    Each stage ends with a write labelled after ``now``. Started again with the same moment, the chain skips the
-    stages whose write is there and gives the same result.
-    """
-    label, documents = stamp(now), warehouse.documents
-    ingested, backfilled = f"ingest-{label}", f"backfill-{label}"
-    publication = build.feature_publication(warehouse.spark, warehouse.lake_root, label)
-    if documents.batch(ingested) is None:
-        ingest_new_runs(warehouse, responses, settings, ingested)
-    if documents.batch(backfilled) is None and publication.staged_folder() is None:
-        backfill_channels(documents, responses.channels, label=backfilled)
-    if warehouse.check_outcomes.batch(label) is None:
-        build_and_check(warehouse, publication, now, label)
-    publication.publish()
-    mart = build.read_days(warehouse.spark, build.features_path(warehouse.lake_root))
+def _publish(warehouse: Warehouse, now: datetime) -> None:
+    mart = warehouse.mart.read()
+    publish_days(mart, warehouse.features)
     days = mart.groupBy("dt").agg(F.count("*").alias("n_videos"))
-    warehouse.publications.append(days.withColumn("built_for", instant(now)), label)
+    warehouse.publications.append_missing(days.withColumn("built_for", instant(now)), ["dt", "built_for"])
+
+
+def refresh(
+    warehouse: Warehouse,
+    responses: ApiResponses,
+    settings: IngestSettings,
+    now: datetime,
+    suite: CheckSuite | None = None,
+) -> Refresh:
+    """Run all stages for the moment ``now``. Failed checks are recorded, and neither remove rows nor stop the chain.
+
+    Only a check that cannot run at all does. Started again with the same moment, the chain skips the stages that have
+    finished, and the one that was stopped does only what it had left to do.
+    """
+    documents = warehouse.documents
+    once = Progress(warehouse.spark, f"{warehouse.root}/refreshes/{stamp(now)}").once
+    last_old_id = once("ids-before", lambda: highest_id(documents.read()))
+    once("ingest", lambda: ingest_new_runs(warehouse, responses, settings))
+    last_new_id = once("ids-after", lambda: highest_id(documents.read()))
+    once("backfill", lambda: backfill_channels(documents, responses.channels).rows_updated)
+    once("build", lambda: rebuild(warehouse, now))
+    once("check", lambda: _check(warehouse, now, suite or standard_suite()))
+    once("publish", lambda: _publish(warehouse, now))
     log.info("refreshed %s for %s", warehouse.root, now)
-    return Refresh(documents.batch(ingested), mart, warehouse.check_outcomes.batch(label))
+    inserted = documents.read(F.col("id").between(last_old_id + 1, last_new_id))
+    return Refresh(inserted, warehouse.mart.read(), warehouse.check_outcomes.read(F.col("checked_at") == instant(now)))

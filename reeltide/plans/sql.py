@@ -44,15 +44,20 @@ WHERE CASE program
     WHEN 'trending' THEN upper(query_text) IN ('US', 'IN', 'AU') END
 """
 
-_DOCUMENTS_WITH_LOOKUP = f"""
-SELECT d.*, c.channel_id IS NOT NULL AS updated,
-       c.channel_id AS looked_up, c.subscriber_count AS subscribers, c.video_count AS videos,
-       c.hidden_subscriber_count AS hidden
-FROM (SELECT *, {document("payload")} AS doc FROM raw_content) AS d
-LEFT JOIN ({LATEST_CHANNEL_LOOKUPS}) AS c
-  ON c.channel_id = CASE WHEN d.source = 'youtube' AND (doc ->> '$._channel_metadata') IS NULL
-                         THEN doc ->> '$.snippet.channelId' END
-"""
+
+def _with_lookup(documents: str) -> str:
+    return f"""
+    SELECT d.*, c.channel_id IS NOT NULL AS updated,
+           c.channel_id AS looked_up, c.subscriber_count AS subscribers, c.video_count AS videos,
+           c.hidden_subscriber_count AS hidden
+    FROM (SELECT *, {document("payload")} AS doc FROM {documents}) AS d
+    LEFT JOIN ({LATEST_CHANNEL_LOOKUPS}) AS c
+      ON c.channel_id = CASE WHEN d.source = 'youtube' AND (doc ->> '$._channel_metadata') IS NULL
+                             THEN doc ->> '$.snippet.channelId' END
+    """
+
+
+_DOCUMENTS_WITH_LOOKUP = _with_lookup("raw_content")
 
 INGEST_RUN = f"""
 SELECT video_id, run_id, program, trending_seen, fetched_at, snippet.title AS title, detected_language, category_name,
@@ -145,3 +150,25 @@ SELECT video_id, is_new, content_type, channel_subscriber_count, views_per_hour,
        vph_pct_in_category, vph_pct_in_channel, is_trending, trending_reason
 FROM ({mart("refreshed")}) JOIN refreshed ON source = 'youtube' AND external_id = video_id
 """
+
+CATALOG_WAREHOUSE = f"""
+WITH merged AS (
+    SELECT source, external_id, fetched_at, payload FROM raw_content
+    UNION ALL
+    SELECT source, external_id, last_modified, body
+    FROM ({READ_LANDED_JSON}) ANTI JOIN raw_content USING (source, external_id)
+    JOIN lake_objects USING (object_key, last_modified)
+    WHERE external_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY source, external_id ORDER BY last_modified, object_key) = 1
+), counted AS (
+    SELECT source, fetched_at, true AS is_document, video_id, is_trending,
+           coalesce(subscribers, channel_subscriber_count) AS subscribers
+    FROM ({_with_lookup("merged")}) LEFT JOIN ({mart("merged")}) ON video_id = if(source = 'youtube', external_id, NULL)
+    UNION ALL BY NAME
+    SELECT source, fetched_at, false AS is_document FROM raw_metrics_snapshots
+)
+SELECT source, {day("fetched_at")} AS dt, count(*) FILTER (is_document) AS n_documents,
+       count(*) FILTER (NOT is_document) AS n_readings, count(video_id) AS n_staged,
+       count(subscribers) AS n_with_subscribers, count(*) FILTER (is_trending) AS n_trending
+FROM counted GROUP BY ALL
+"""

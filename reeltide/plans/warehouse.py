@@ -1,65 +1,103 @@
-"""Where the jobs keep what they write."""
+"""Where the jobs keep what they write: four schemas of Spark's catalog and a lake of files, under one folder."""
 
 from __future__ import annotations
 
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reeltide.functions.times import utc_date
+from reeltide.mart.build import FEATURE_LAYOUT
+from reeltide.plans.ingest import RunLog
 from reeltide.runtime.files import matching_paths, path_exists
 from reeltide.runtime.scratch import scratch_path
+from reeltide.runtime.sizing import bucket_count
+from reeltide.sources.catalog import Database, Layout, Table
 from reeltide.sources.dataset import SCHEMAS, load, no_rows, table_path
-from reeltide.sources.table import PartitionedTable, Table, by_day
+
+_DAY_IN_KEY = r"/dt=(\d{4}-\d\d-\d\d)/"
+
+
+def reading_layout() -> Layout:
+    """By source and UTC fetch date."""
+    return Layout(["source"], {"dt": utc_date("fetched_at")})
+
+
+def document_layout(n_buckets: int = 1) -> Layout:
+    """Like readings, and bucketed by id, so that telling new ids from stored ones never shuffles the stored ones."""
+    return Layout(["source"], {"dt": utc_date("fetched_at")}, "external_id", n_buckets)
+
+
+def object_layout() -> Layout:
+    """By the date in the key. An object and its archived copy thus share a partition, and moving it is one step."""
+    day = F.nullif(F.regexp_extract("object_key", _DAY_IN_KEY, 1), F.lit(""))
+    return Layout(derived={"dt": F.coalesce(day, F.lit("undated"))})
 
 
 class Warehouse:
-    """The written tables and the lake under one ``root`` folder, by default a new one in the shared scratch folder.
+    """The tables and the lake under one ``root`` folder, by default a new one in the shared scratch folder.
 
-    The tables of documents, snapshots and lake objects are partitioned by day. They start with the rows in
-    ``data_dir``, if it has any, which is never written to.
+    With a ``name`` such as ``videos``, the schemas are ``videos_raw``, ``videos_staging``, ``videos_marts`` and
+    ``videos_ops``. A raw table is loaded from ``data_dir``, if that has it, when it is first used.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None, name: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.root = str(root or scratch_path(spark, "warehouse")).rstrip("/")
         self.lake_root = f"{self.root}/lake"
-        self.runs = self.table("ingest_runs")
-        self.ingested_runs = self.table("ingested_runs")
-        self.mart = self.table("engagement_mart")
-        self.check_outcomes = self.table("check_outcomes")
-        self.publications = self.table("publications")
+        self.name = Database(spark, self.root, name).name
+        self.raw, self.staging, self.marts, self.ops = (
+            Database(spark, f"{self.root}/{layer}", f"{self.name}_{layer}")
+            for layer in ("raw", "staging", "marts", "ops")
+        )
+        self.mart = self.marts.table("engagement")
+        self.features = self.marts.table("features", FEATURE_LAYOUT)
+        self.quarantine = self.ops.table("quarantined_documents")
+        self.runs = RunLog(self.ops.table("ingest_runs"), self.ops.table("ingested_videos"))
+        self.ingested_runs = self.ops.table("ingested_runs")
+        self.check_outcomes = self.ops.table("check_outcomes", Layout(derived={"dt": utc_date("checked_at")}))
+        self.publications = self.ops.table("publications")
+
+    def has_input(self, name: str) -> bool:
+        """Whether the data folder holds an input table."""
+        return path_exists(self.spark, table_path(self.data_dir, name))
 
     def input(self, name: str) -> DataFrame:
         """An input table of the data folder."""
         return load(self.spark, self.data_dir, name)
 
     def table(self, name: str) -> Table:
-        """A table of this warehouse that starts empty."""
-        return Table(self.spark, f"{self.root}/{name}")
+        """A table for results, beside the mart."""
+        return self.marts.table(name)
 
     @cached_property
-    def documents(self) -> PartitionedTable:
+    def documents(self) -> Table:
         """The document table: the first stored copy of every video or post."""
-        return self._continued("raw_content", "fetched_at")
+        given = self._given("raw_content")
+        return self.raw.table("documents", document_layout(bucket_count(given)), given)
 
     @cached_property
-    def snapshots(self) -> PartitionedTable:
+    def snapshots(self) -> Table:
         """The counter readings."""
-        return self._continued("raw_metrics_snapshots", "fetched_at")
+        return self.raw.table("readings", reading_layout(), self._given("raw_metrics_snapshots"))
 
     @cached_property
-    def lake_objects(self) -> PartitionedTable:
+    def lake_objects(self) -> Table:
         """The collectors' object store, one row per object."""
-        return self._continued("lake_objects", "last_modified")
+        return self.raw.table("lake_objects", object_layout(), self._given("lake_objects"))
+
+    def register_tables(self) -> list[Table]:
+        """The jobs' tables that have been written. A catalog without a metastore learns of them here."""
+        large = (self.documents, self.snapshots, self.lake_objects, self.mart, self.features)
+        small = (self.quarantine, *self.runs, self.ingested_runs, self.check_outcomes, self.publications)
+        return [table for table in large + small if table.exists()]
 
     def obsolete_folders(self) -> list[str]:
         """What later writes have superseded in the tables and the lake. It is left for a retention rule to expire."""
-        tables = (self.documents, self.snapshots, self.lake_objects, self.mart, self.ingested_runs)
         set_aside = matching_paths(self.spark, f"{self.lake_root}/*_history/*")
-        return [folder for table in tables for folder in table.obsolete_folders()] + set_aside
+        return [folder for table in self.register_tables() for folder in table.obsolete_folders()] + set_aside
 
-    def _continued(self, name: str, time: str) -> PartitionedTable:
-        given = path_exists(self.spark, table_path(self.data_dir, name))
-        base = self.input(name) if given else no_rows(self.spark, SCHEMAS[name])
-        return PartitionedTable(self.spark, f"{self.root}/{name}", base, by_day(time))
+    def _given(self, name: str) -> DataFrame:
+        return self.input(name) if self.has_input(name) else no_rows(self.spark, SCHEMAS[name])

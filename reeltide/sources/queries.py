@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from reeltide.functions.parsing import with_json_object
 from reeltide.runtime.scratch import materialize, scratch_path
 from reeltide.sources import csv_files, lake, landing, pages
+from reeltide.sources.catalog import scratch_table
 from reeltide.sources.dataset import load
-from reeltide.sources.table import scratch_table
 
 log = logging.getLogger(__name__)
 
@@ -57,10 +57,10 @@ def load_typed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "channel-csv")
     csv_files.write_csv(load(spark, data_dir, "channel_resources"), path)
     rows = csv_files.read_typed_csv(spark, path, _TYPED_CHANNEL_LOOKUPS)
-    rejects = scratch_table(spark, "rejected-lookups")
+    rejects = scratch_table(spark, "rejected_lookups")
     rejects.replace(rows.rejected)
-    log.info("rejected rows are in %s", rejects.path)
-    return scratch_table(spark, "typed-lookups").replace(rows.accepted)
+    log.info("rejected rows are in %s", rejects.name)
+    return scratch_table(spark, "typed_lookups").replace(rows.accepted)
 
 
 def flatten_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:

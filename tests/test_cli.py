@@ -7,6 +7,7 @@ import pytest
 from reeltide.cli import main, ready_made_queries
 from reeltide.learning.topics import DEFAULT_LABELS
 from reeltide.plans.warehouse import Warehouse
+from reeltide.sources.catalog import Database
 from reeltide.sources.landing import land_documents
 from reeltide.streaming.readings import LatestMetrics
 from tests.awkward import write_table
@@ -27,7 +28,7 @@ def test_ingest_takes_programs_queries_and_gate_lists(house):
     untouched = files_under(house.data_dir)
     options = ["--programs", "trending", "--queries", "US", "--page-limit", 1, "--required-topics", "Absent"]
     assert run(house, "ingest", *options) == 0
-    totals = house.runs.read().groupBy().sum("from_keywords", "from_trending", "total_after_filters").first()
+    totals = house.runs.reports.read().groupBy().sum("from_keywords", "from_trending", "total_after_filters").first()
     assert totals[0] == totals[2] == 0 < totals[1]
     assert files_under(house.data_dir) == untouched
 
@@ -86,16 +87,26 @@ def test_check_exits_with_failure_and_writes_the_findings(house):
     assert run(house, "build-mart") == 0
     assert run(house, "check", "--findings", "staging.published_at.not_null") == 1
     failures = dict(rows_of(house.check_outcomes.read(), "check_name", "failures"))
-    findings = house.table("findings/staging.published_at.not_null").read()
+    findings = house.ops.table("findings_staging_published_at_not_null").read()
     assert findings.count() == failures["staging.published_at.not_null"]
 
 
+@pytest.mark.parametrize(
+    ("test", "status"), [("not_null", 1), ("{not_null: {severity: warn}}", 0), ("at_least_one", 0), ("misspelt", 1)]
+)
+def test_a_file_alone_decides_what_is_checked_and_whether_that_fails(spark, tmp_path, test, status):
+    write_table(tmp_path, "raw_content", [stored_video(1, "a", snippet={"title": "A"}), stored_video(2, "b")])
+    (tmp_path / "mine.yml").write_text(f"models: [{{name: staging, columns: [{{name: title, tests: [{test}]}}]}}]")
+    house = Warehouse(spark, tmp_path, tmp_path / "warehouse")
+    assert run(house, "check", "--check-files", tmp_path / "mine.yml") == status
+
+
 def test_sound_data_passes_the_checks_and_is_published(spark, tmp_path):
     snippet = {"publishedAt": "2024-01-01T00:00:00Z"}
     write_table(tmp_path, "raw_content", [stored_video(day, f"v{day}", jan(day), snippet=snippet) for day in (2, 3)])
     house = Warehouse(spark, tmp_path, tmp_path / "warehouse")
     assert [run(house, "build-mart"), run(house, "check"), run(house, "publish", "--days", "2024-01-03")] == [0, 0, 0]
-    assert rows_of(spark.read.parquet(f"{house.lake_root}/features"), "video_id") == [("v3",)]
+    assert rows_of(house.features.read(), "video_id") == [("v3",)]
 
 
 def test_a_new_warehouse_is_filled_from_a_folder_of_files(spark, tmp_path, capsys):
@@ -121,6 +132,9 @@ def test_a_new_warehouse_is_filled_from_a_folder_of_files(spark, tmp_path, capsy
         (["inventory", "--prefix", "raw/youtube/", "--direct-children"], ".log"),
         (["classify", "--scorer", "label-names", "--rules", "starter", "--niche-topics", "robot", "lab"], "[robot]"),
         (["query", "view_histogram"], "min_views"),
+        (["build-mart", "--strict", "--quarantine"], "quarantined_documents holds"),
+        (["profile"], "json_type"),
+        (["sql", "SELECT max(engagement_rate(8, 1, 0)) FROM mine_staging.staged_videos", "--name", "mine"], "12.50"),
     ],
     ids=lambda value: value[0] if isinstance(value, list) else "",
 )
@@ -149,7 +163,8 @@ def test_a_trained_detector_gates_a_stream(house, tmp_path):
     assert run(house, "train-detector", tmp_path / "detector") == 0
     options = ["--input", tmp_path / "arrivals", "--detector", tmp_path / "detector", "--allowed-languages", "fr"]
     assert run(house, "stream", "relevant-videos", *options) == 0
-    assert set(rows_of(house.table("streams/relevant-videos/videos").read(), "detected_language")) == {("fr",)}
+    kept = Database(house.spark, f"{house.root}/streams/relevant-videos").table("videos")
+    assert set(rows_of(kept.read(), "detected_language")) == {("fr",)}
 
 
 def test_every_ready_made_query_says_what_it_does():

@@ -12,8 +12,9 @@ from reeltide.metrics.deltas import latest_gains, rolling_gains
 from reeltide.metrics.snapshots import take_snapshot
 from reeltide.metrics.timelines import growth_curve, view_spine
 from reeltide.operators.series import Calendar
+from reeltide.plans.warehouse import reading_layout
+from reeltide.sources.catalog import scratch_table
 from reeltide.sources.dataset import load
-from reeltide.sources.table import Table
 from tests.support import assert_matches_sql, jan, rows_of, stated_in_sql, stored_video, table, video_record
 
 
@@ -71,8 +72,9 @@ def test_a_video_counts_in_the_curve_only_between_its_readings(spark):
     assert rows_of(curve, "age_hour", "n_videos", "mean_views") == [(1, 1, 2), (2, 2, 6), (3, 2, 16), (4, 1, 2)]
 
 
-def test_a_snapshot_is_appended_once_under_new_ids(spark, tmp_path):
-    snapshots = Table(spark, tmp_path, base=readings(spark, v1=[(0, 1), (1, 2)]))
+def test_a_snapshot_is_appended_once_under_new_ids(spark):
+    # The second stored reading bears the very time of the snapshot.
+    snapshots = scratch_table(spark, "readings", reading_layout(), readings(spark, v1=[(0, 1), (8 * 24, 2)]))
     raw = table(spark, "raw_content", [stored_video(n, f"v{n}") for n in (1, 2, 3)])
     records = [
         video_record(1, "hidden likes") | {"statistics": {"viewCount": " 12", "commentCount": "-1"}},

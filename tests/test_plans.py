@@ -19,13 +19,10 @@ from reeltide.plans.documents import insert_landed
 from reeltide.plans.ingest import ApiResponses, IngestSettings, first_unstored_passes, ingest, judged_candidates
 from reeltide.plans.lifecycle import lake_contents, land_archive_and_restore
 from reeltide.plans.refresh import refresh
-from reeltide.plans.warehouse import Warehouse
-from reeltide.runtime.files import move
-from reeltide.sources import partitions
+from reeltide.plans.warehouse import Warehouse, document_layout, object_layout
+from reeltide.sources.catalog import Database, Table, scratch_table
 from reeltide.sources.landing import land_documents, read_landed
 from reeltide.sources.moves import Journal
-from reeltide.sources.partitions import Publication
-from reeltide.sources.table import PartitionedTable, Table, by_day
 from tests.support import (
     Stopped,
     assert_matches_sql,
@@ -35,6 +32,7 @@ from tests.support import (
     sql_rows,
     stated_in_sql,
     stop,
+    stop_at_statement,
     stored_video,
     table,
 )
@@ -104,36 +102,27 @@ class TestIngest:
         assert rows_of(read_landed(spark, house.lake_root), "external_id") == inserted
         ids = rows_of(house.documents.read(), "id")
         assert len(set(ids)) == len(ids) == n_stored + len(inserted)
-        counts = house.runs.read().drop("sample_keys", "duration_seconds")
+        counts = house.runs.reports.read().drop("sample_keys", "duration_seconds")
         assert_matches_sql(counts, statements.INGEST_RUN_COUNTS, house.data_dir)
 
 
 class TestRefresh:
     def test_a_stop_at_every_stage_ends_in_the_same_result(self, spark, house, inputs, monkeypatch):
-        def move_one_day_and_stop(*arguments):
-            move(*arguments)
-            stop()
-
-        for target, step, stand_in in [
-            (refresh_module, "backfill_channels", stop),
-            (Publication, "stage", stop),
-            (refresh_module, "check_mart", stop),
-            (partitions, "move", move_one_day_and_stop),
-        ]:
+        for step in ("backfill_channels", "build_mart", "check_warehouse", "publish_days"):
             with monkeypatch.context() as patch, pytest.raises(Stopped):
-                patch.setattr(target, step, stand_in)
+                patch.setattr(refresh_module, step, stop)
                 refresh(house, *inputs, jan(31))
         done = refresh(house, *inputs, jan(31))
 
         expected = sql_rows(statements.DAILY_REFRESH, house.data_dir)
         assert rows_of(done.inserted, "external_id") == [(row[0],) for row in expected if row[1]]
-        published = spark.read.parquet(f"{house.lake_root}/features")
+        published = spark.newSession().table(house.features.name)
         assert rows_of(published, "video_id", "vph_pct_in_category") == [(row[0], row[6]) for row in expected]
         assert house.check_outcomes.read().count() == 13
-        assert house.documents.batch_numbers() == [1, 2]
-        counts = house.runs.read().drop("sample_keys", "duration_seconds")
+        assert len(list(Path(house.root).glob("raw/documents/*"))) == 2
+        counts = house.runs.reports.read().drop("sample_keys", "duration_seconds")
         assert_matches_sql(counts, statements.INGEST_RUN_COUNTS, house.data_dir)
-        assert not house.mart.exists() and not list(Path(house.lake_root).glob("features_*/**/*.parquet"))
+        assert house.mart.read().count() == len(expected) and house.mart.obsolete_folders() == []
 
         written = files_under(house.root)
         refresh(Warehouse(spark, house.data_dir, house.root), *inputs, jan(31))
@@ -143,17 +132,30 @@ class TestRefresh:
         (responses, settings), read = inputs, []
         monkeypatch.setattr(refresh_module, "ingest", lambda pending, *_: read.append(rows_of(pending.run_sizes())))
         lacking_a_page = responses._replace(pages=responses.pages.where("run_id < 4 OR page_no > 1"))
-        for day, landed_so_far in enumerate([lacking_a_page.of_runs(F.col("run_id") <= 4), responses, responses]):
-            refresh_module.ingest_new_runs(house, landed_so_far, settings, f"day-{day}")
+        for landed_so_far in (lacking_a_page.of_runs(F.col("run_id") <= 4), responses, responses):
+            refresh_module.ingest_new_runs(house, landed_so_far, settings)
         assert [min((run for run, _ in sizes), default=None) for sizes in read] == [1, 4, None]
 
+    def test_the_report_of_a_run_is_corrected_when_more_of_it_lands(self, house, inputs):
+        responses, settings = inputs
+        for landed_so_far in ("false", "run_id <= 3", "true"):
+            some = responses._replace(videos=responses.videos.where(landed_so_far))
+            refresh_module.ingest_new_runs(house, some, settings)
+        ingest(responses, settings, house.documents, house.lake_root, house.runs)
+        counts = house.runs.reports.read().drop("sample_keys", "duration_seconds")
+        assert_matches_sql(counts, statements.INGEST_RUN_COUNTS, house.data_dir)
+
+
+def document_table(spark, rows: list[tuple]) -> Table:
+    return scratch_table(spark, "documents", document_layout(), table(spark, "raw_content", rows))
+
 
 def landed(key: str, day: int, **document: object) -> tuple:
     return key, jan(day), json.dumps(document, indent=2)
 
 
-def test_the_first_landed_copy_is_inserted_once_and_a_stored_row_wins(spark, tmp_path):
-    documents = Table(spark, tmp_path, base=table(spark, "raw_content", [stored_video(7, "a", jan(9))]))
+def test_the_first_landed_copy_is_inserted_once_and_a_stored_row_wins(spark):
+    documents = document_table(spark, [stored_video(7, "a", jan(9))])
     objects = [
         landed("raw/youtube/dt=2024-01-01/1.json", 1, id="a"),
         landed("raw/forum/dt=2024-01-03/2.json", 3, id="a", copy=2),
@@ -182,21 +184,21 @@ class TestBackfill:
             assert new == old
         assert backfill_channels(house.documents, house.input("channel_resources")).rows_updated == 0
 
-    def test_limited_runs_work_through_the_channels_that_can_be_filled(self, spark, tmp_path):
+    def test_limited_runs_work_through_the_channels_that_can_be_filled(self, spark):
         videos = [stored_video(n, f"v{n}", snippet={"channelId": channel}) for n, channel in enumerate("abbcd")]
-        documents = PartitionedTable(spark, tmp_path, table(spark, "raw_content", videos), by_day("fetched_at"))
+        documents = document_table(spark, videos)
         known = [{"lookup_id": n, "channel_id": channel, "fetched_at": jan(1)} for n, channel in enumerate("bcd")]
         lookups = table(spark, "channel_resources", known)
         reports = [backfill_channels(documents, lookups, channel_limit=2) for _ in range(3)]
         assert [(report.channels_to_backfill, report.rows_updated) for report in reports] == [(4, 3), (2, 1), (1, 0)]
 
-    def test_one_changed_row_rewrites_one_day(self, spark, tmp_path):
+    def test_one_changed_row_rewrites_one_day(self, spark):
         videos = [stored_video(n, f"v{n}", jan(1 + n // 2), snippet={"channelId": f"c{n}"}) for n in range(6)]
-        documents = PartitionedTable(spark, tmp_path, table(spark, "raw_content", videos), by_day("fetched_at"))
+        documents = document_table(spark, videos)
         lookups = table(spark, "channel_resources", [{"lookup_id": 1, "channel_id": "c3", "fetched_at": jan(1)}])
-        backfill_channels(documents, lookups, label="a")
-        assert [folder.name for folder in tmp_path.glob("*/dt=*")] == ["dt=2024-01-02"]
-        assert rows_of(documents.batch("a"), "id") == [(2,), (3,)]
+        backfill_channels(documents, lookups)
+        (replaced,) = documents.obsolete_folders()
+        assert replaced.endswith("dt=2024-01-02") and rows_of(spark.read.parquet(replaced), "id") == [(2,), (3,)]
         assert [row[0] for row in rows_of(documents.read()) if row in videos] == [0, 1, 2, 4, 5]
 
 
@@ -212,20 +214,33 @@ class TestArchive:
     ]
 
     @pytest.fixture
-    def lake(self, spark, tmp_path) -> PartitionedTable:
-        return PartitionedTable(spark, tmp_path, table(spark, "lake_objects", self.OBJECTS), by_day("last_modified"))
+    def lake(self, spark, tmp_path) -> Table:
+        return Database(spark, tmp_path).table("lake", object_layout(), table(spark, "lake_objects", self.OBJECTS))
 
-    def test_objects_move_unchanged_and_replace_earlier_copies(self, lake, tmp_path):
+    def test_objects_move_unchanged_and_replace_earlier_copies(self, lake):
         assert archive_non_english(lake)[:2] == (4, 2)
         moved = [(f"archive/{key}", *rest) for key, *rest in self.OBJECTS[3:5]]
         assert rows_of(lake.read()) == [*moved, *self.OBJECTS[1:3], self.OBJECTS[5]]
         assert archive_non_english(lake)[:2] == (2, 0)
-        assert sorted(folder.name for folder in tmp_path.glob("*/dt=*")) == [f"dt=2024-01-0{day}" for day in (2, 3, 9)]
+
+    def test_only_days_with_a_move_are_replaced_and_a_stop_loses_and_doubles_nothing(self, spark, monkeypatch):
+        keys, languages = [f"raw/youtube/dt=2024-01-0{day}/a.json" for day in (1, 2, 3)], ("hi", "en", "fr")
+        objects = [landed(key, 5, snippet={"defaultAudioLanguage": it}) for key, it in zip(keys, languages, strict=True)]
+        stale = [landed(f"archive/{key}", 9, stale=True) for key in keys[::2]]
+        lake = scratch_table(spark, "lake", object_layout(), table(spark, "lake_objects", objects + stale))
+        moved = [(f"archive/{key}", *rest) for key, *rest in objects[::2]]
+        with stop_at_statement(monkeypatch, "SET LOCATION", after=1):
+            archive_non_english(lake)
+        assert rows_of(lake.read()) == [moved[0], stale[1], *objects[1:]]
+        archive_non_english(lake)
+        assert rows_of(lake.read()) == [*moved, objects[1]]
+        assert {Path(folder).name for folder in lake.obsolete_folders()} == {"dt=2024-01-01", "dt=2024-01-03"}
 
     def test_a_dry_run_only_reports(self, lake, tmp_path):
+        before = files_under(tmp_path)
         assert archive_non_english(lake, dry_run=True, scan_limit=2)[:3] == (2, 1, [("raw/youtube/2.json", "hi")])
         assert rows_of(lake.read()) == self.OBJECTS
-        assert files_under(tmp_path) == {}
+        assert files_under(tmp_path) == before
 
 
 class TestArchiveFolder:
@@ -271,7 +286,7 @@ class TestArchiveFolder:
 
 
 def test_the_whole_lifecycle_changes_nothing_when_run_again(spark, house, inputs):
-    rebuilt = Table(spark, f"{house.root}/rebuilt", house.documents.read().limit(0))
+    rebuilt = document_table(spark, [])
     fates = [(area, restored) for *_, area, restored, _, _ in sql_rows(statements.LAKE_LIFECYCLE, house.data_dir)]
     expected = (len(fates), *map(fates.count, [("archive", False), ("raw", True), ("raw", False)]))
     assert land_archive_and_restore(house, *inputs, rebuilt) == expected
