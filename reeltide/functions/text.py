@@ -15,7 +15,7 @@ NOT_WHITE_SPACE = r"\P{IsWhite_Space}"
 _WORD_CHARACTER = r"[\p{L}\p{Nd}_]"
 
 # The replacements that turn lower-cased text into a slug, in the order in which they apply.
-_SLUG_STEPS = (("[ -]+", "_"), ("[^a-z0-9_]+", ""), ("^(?=[0-9])", "_"))
+SLUG_STEPS = (("[ -]+", "_"), ("[^a-z0-9_]+", ""), ("^(?=[0-9])", "_"))
 
 
 def or_empty(text: ColumnLike) -> Column:
@@ -71,7 +71,7 @@ def is_english_audio(language: ColumnLike, empty_is_english: bool) -> Column:
 def slugify(text: ColumnLike) -> Column:
     """Text as an identifier of ``a-z``, ``0-9`` and ``_`` that does not start with a digit."""
     slug = F.lower(text)
-    for pattern, replacement in _SLUG_STEPS:
+    for pattern, replacement in SLUG_STEPS:
         slug = F.regexp_replace(slug, pattern, replacement)
     return slug
 
@@ -79,6 +79,6 @@ def slugify(text: ColumnLike) -> Column:
 def slugify_name(name: str) -> str:
     """:func:`slugify` for a Python string, to name a column."""
     slug = name.lower()
-    for pattern, replacement in _SLUG_STEPS:
+    for pattern, replacement in SLUG_STEPS:
         slug = re.sub(pattern, replacement, slug)
     return slug

@@ -7,7 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from reeltide.functions import parsing
+from reeltide.functions.geo import great_circle_distance
 from reeltide.functions.macros import install_macros
+from reeltide.functions.text import slugify
+from reeltide.functions.urls import url_host, url_parameter, url_path
 from reeltide.mart import engagement
 from reeltide.mart.queries import sql_metric_macros
 from tests.support import evaluated, final_plan, rows_of
@@ -31,8 +34,18 @@ def test_arguments_may_be_literals_or_expressions(spark):
 def test_text_is_read_as_by_the_column_function(spark, name):
     times = ["2024-01-02T03:04:05.6+01:00", "2024-01-02T03:04:05", "2024-02-30T00:00:00Z"]
     texts = [None, "", " -12 ", "1.2K", "9" * 19, "7\n", "PT18M2S", "P1DT2H", "12:34", f"PT{'9' * 30}H", *times]
-    by_sql, by_column = (evaluated(spark, it, "t string", texts) for it in (F.expr(f"{name}(t)"), getattr(parsing, name)("t")))
-    assert by_sql == by_column
+    column = getattr(parsing, name)("t")
+    assert evaluated(spark, F.expr(f"{name}(t)"), "t string", texts) == evaluated(spark, column, "t string", texts)
+
+
+def test_urls_slugs_and_distances_are_those_of_the_column_functions(spark):
+    texts = [None, "", "https://a.example/b/c?x=1&id=7#top", "android-app://b?grid=&x", "http://c", "9 Top-Tips, É!"]
+    rows = [(text, *place) for text in texts for place in [(48.9, 2.3), (-51.5, 179.9), (None, 0.0)]]
+    calls = "url_host(t), url_path(t), url_parameter(t, 'id'), slugify(t), distance_miles(y, x, 51.5, -0.1)"
+    columns = [url_host("t"), url_path("t"), url_parameter("t", "id"), slugify("t")]
+    columns.append(great_circle_distance("y", "x", F.lit(51.5), F.lit(-0.1)))
+    given = spark.createDataFrame(rows, "t string, y double, x double")
+    assert rows_of(spark.sql(f"SELECT {calls} FROM {{given}}", given=given)) == rows_of(given, *columns)
 
 
 @pytest.mark.parametrize("name", ["engagement_ratio", "engagement_rate"])
