@@ -64,7 +64,8 @@ class ChannelHistory:
     def merge(self, lookups: DataFrame) -> None:
         """Merge one load. Merging it again changes nothing, and completes a merge that was stopped."""
         load, observations, versions = _observations(lookups), self._observations, self.versions
-        observations.append_missing(load.distinct(), ["lookup_id"], observations.within(observations.partitions_of(load)))
+        same_months = observations.within(observations.partitions_of(load))
+        observations.append_missing(load.distinct(), ["lookup_id"], same_months)
         touched = load.select("channel_id").distinct()
         rebuilt = _versions(lookup_join(observations.read(), touched, ["channel_id"], "left_semi", "lookup_id"))
         if not versions.exists():

@@ -184,8 +184,8 @@ def _check(house: Warehouse, args: Namespace) -> int:
     for name in args.findings:
         if name not in suite.declarations:
             raise SystemExit(f"unknown check {name!r}; the checks are {', '.join(suite.declarations)}")
-        whole_rows = relations | {"staging": staged_videos(relations["raw"], args.now)}
-        house.ops.table(re.sub(r"\W", "_", f"findings.{name}")).replace(suite.findings(name, whole_rows, args.now)).show()
+        findings = suite.findings(name, relations | {"staging": staged_videos(relations["raw"], args.now)}, args.now)
+        house.ops.table(re.sub(r"\W", "_", f"findings.{name}")).replace(findings).show()
     return _verdict(check_warehouse(house, suite, relations, args.now))
 
 

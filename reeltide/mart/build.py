@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltide.functions.times import instant
@@ -117,5 +117,5 @@ def build_mart(
 
 
 def publish_days(mart: DataFrame, features: Table) -> None:
-    """Write mart rows to a table of :data:`FEATURE_LAYOUT`. Their days are replaced whole; the others are left alone."""
+    """Write mart rows to a table of :data:`FEATURE_LAYOUT`. Their days are replaced whole, and no others."""
     features.replace_partitions(mart.withColumn("source", F.lit(VIDEO_SOURCE)))

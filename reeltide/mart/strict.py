@@ -24,8 +24,8 @@ def flaws() -> Column:
     def flaw(is_bad: Column, field: str, value: Column) -> Column:
         return F.when(is_bad, F.struct(F.lit(field).alias("field"), value.alias("value")))
 
-    values = {field: F.col(f"doc.{field}") for field in STRICT_FIELDS}
-    found = (flaw(text.isNotNull() & STRICT_FIELDS[field](text).isNull(), field, text) for field, text in values.items())
+    given = ((field, F.col(f"doc.{field}"), read) for field, read in STRICT_FIELDS.items())
+    found = (flaw(text.isNotNull() & read(text).isNull(), field, text) for field, text, read in given)
     return F.array_compact(F.array(flaw(F.col("doc").isNull(), "payload", F.col("payload")), *found))
 
 

@@ -86,7 +86,9 @@ def not_empty_string(_: Scope, column_name: str, trim_whitespace: bool = True) -
 
 
 @kind()
-def accepted_range(_: Scope, column_name: str, min_value: str = "", max_value: str = "", inclusive: bool = True) -> Rule:
+def accepted_range(
+    _: Scope, column_name: str, min_value: str = "", max_value: str = "", inclusive: bool = True
+) -> Rule:
     """Rows outside the bounds, which are SQL."""
     low, high = (F.expr(bound) if bound else None for bound in (min_value, max_value))
     return row_rules.in_range(F.expr(column_name), low, high, inclusive)

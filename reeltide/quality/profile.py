@@ -34,7 +34,9 @@ def _children(node: Column) -> Column:
         F.map_entries(node["value"].cast("map<string,variant>")),
         lambda member: _node(F.concat(node["path"], F.lit("."), member["key"]), member["value"]),
     )
-    elements = F.transform(node["value"].cast("array<variant>"), lambda it: _node(F.concat(node["path"], F.lit("[]")), it))
+    elements = F.transform(
+        node["value"].cast("array<variant>"), lambda element: _node(F.concat(node["path"], F.lit("[]")), element)
+    )
     return F.when(node["type"] == "object", members).when(node["type"] == "array", elements).otherwise(F.array())
 
 
@@ -53,21 +55,25 @@ def _fields(payload: Column) -> Column:
     return F.aggregate(levels, start.cast(layout), descend, lambda state: state["found"])
 
 
+def _sightings(fields: Column) -> Column:
+    """Each field once for every value that it has, and once more for its document."""
+
+    def marked(some: Column, is_document: bool) -> Column:
+        return F.transform(some, lambda field: F.struct(field.alias("field"), F.lit(is_document).alias("is_document")))
+
+    return F.concat(marked(fields, False), marked(F.array_distinct(fields), True))
+
+
 def profile_payloads(documents: DataFrame) -> DataFrame:
     """Per source, path and JSON type: how many values and documents have it, and when it was first and last fetched.
 
-    The payload itself is ``$``, a member adds ``.`` and its key, and any element of an array adds ``[]``. A payload that
-    is not valid JSON is one value of type ``invalid``. Each is taken apart within its row and tallied within its task,
-    so the only shuffle carries one row per field and task.
+    The payload itself is ``$``, a member adds ``.`` and its key, and any element of an array adds ``[]``. One that is
+    not valid JSON is a single value of type ``invalid``. Each is taken apart within its row and tallied within its
+    task, so the shuffle carries one row per field and task.
     """
-
-    def tallied(fields: Column) -> Column:
-        each = F.transform(fields, lambda field: F.struct(field.alias("field"), F.lit(False).alias("is_document")))
-        once = F.transform(F.array_distinct(fields), lambda it: F.struct(it.alias("field"), F.lit(True).alias("is_document")))
-        return F.concat(each, once)
-
     with settings(documents.sparkSession, _LAST_KEY_WINS):
-        values = across_cores(documents).select("source", "fetched_at", F.inline(bind(_fields(F.col("payload")), tallied)))
+        sightings = bind(_fields(F.col("payload")), _sightings)
+        values = across_cores(documents).select("source", "fetched_at", F.inline(sightings))
         counted = values.groupBy("source", "field").agg(
             F.count_if(~F.col("is_document")).alias("n_values"),
             F.count_if("is_document").alias("n_documents"),

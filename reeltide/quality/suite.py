@@ -80,7 +80,7 @@ def _outcomes(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
 def run_checks(checks: Sequence[Check], relations: Mapping[str, DataFrame]) -> DataFrame:
     """One row per check: ``check_name, failures, should_warn, should_error, status``.
 
-    Failing is a result, not an exception, so no check stops another. The counted row rules on a relation share one scan.
+    Failing is a result, not an exception, so no check stops another. Counted row rules on a relation share one scan.
     """
     row_checks: dict[str, list[Check]] = {}
     parts = []

@@ -195,6 +195,6 @@ WITH listed AS (
 )
 SELECT region, video_id, stay_no, min(polled_at) AS entered_at, max(polled_at) AS last_seen_at,
        last(next_at ORDER BY poll_no) AS left_at, count(*) AS n_polls, min(place)::INTEGER AS best_place
-FROM (SELECT *, (count_if(enters) OVER (PARTITION BY region, video_id ORDER BY poll_no))::INTEGER AS stay_no FROM entries)
+FROM (SELECT *, (count_if(enters) OVER (PARTITION BY region, video_id ORDER BY poll_no))::INT AS stay_no FROM entries)
 GROUP BY ALL
 """

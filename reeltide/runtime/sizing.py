@@ -35,8 +35,8 @@ def bucket_count(initial: DataFrame) -> int:
 
     Every write makes a file for each bucket of each partition that it touches, so more are not simply better.
     """
-    spark = initial.sparkSession
-    wanted = max(estimated_bytes(initial) // _BYTES_PER_BUCKET, spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET)
+    spark, cores = initial.sparkSession, initial.sparkSession.sparkContext.defaultParallelism
+    wanted = max(estimated_bytes(initial) // _BYTES_PER_BUCKET, cores // _CORES_PER_BUCKET)
     return int(spark.conf.get(BUCKETS_SETTING, str(min(max(wanted, 1), _MAX_BUCKETS))))
 
 

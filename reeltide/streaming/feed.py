@@ -46,7 +46,9 @@ def replay(spark: SparkSession, data_dir: str, table: str, only: Column | None =
     return _in_batches(spark, folder, table, batches)
 
 
-def replay_in_order(spark: SparkSession, data_dir: str, table: str, order: Sequence[str], batches: int = 3) -> DataFrame:
+def replay_in_order(
+    spark: SparkSession, data_dir: str, table: str, order: Sequence[str], batches: int = 3
+) -> DataFrame:
     """:func:`replay` with batches that ascend in the given order. A file stream takes the oldest files first."""
     rows, folder = load(spark, data_dir, table), scratch_path(spark, f"replay-{table}")
     rows.repartitionByRange(max(batches, estimated_bytes(rows) // _SORTED_FILE_BYTES), *order).write.parquet(folder)

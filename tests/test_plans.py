@@ -224,8 +224,9 @@ class TestArchive:
         assert archive_non_english(lake)[:2] == (2, 0)
 
     def test_only_days_with_a_move_are_replaced_and_a_stop_loses_and_doubles_nothing(self, spark, monkeypatch):
-        keys, languages = [f"raw/youtube/dt=2024-01-0{day}/a.json" for day in (1, 2, 3)], ("hi", "en", "fr")
-        objects = [landed(key, 5, snippet={"defaultAudioLanguage": it}) for key, it in zip(keys, languages, strict=True)]
+        keys = [f"raw/youtube/dt=2024-01-0{day}/a.json" for day in (1, 2, 3)]
+        snippets = [{"defaultAudioLanguage": language} for language in ("hi", "en", "fr")]
+        objects = [landed(key, 5, snippet=snippet) for key, snippet in zip(keys, snippets, strict=True)]
         stale = [landed(f"archive/{key}", 9, stale=True) for key in keys[::2]]
         lake = scratch_table(spark, "lake", object_layout(), table(spark, "lake_objects", objects + stale))
         moved = [(f"archive/{key}", *rest) for key, *rest in objects[::2]]

@@ -93,7 +93,7 @@ def test_long_lists_that_overlap_in_many_ways_are_not_paired_out(spark):
 
 def test_a_stay_in_a_chart_ends_only_at_a_poll_that_lists_other_videos(spark, as_if_huge):
     polls = [("us", "ab"), ("US", None), ("US", ""), ("IN", "c"), ("US", "bba"), ("US", "b"), *[("US", "ab")] * 60]
-    bodies = (json.dumps({"items": [{"id": name} for name in names]}) if names is not None else None for _, names in polls)
+    bodies = (None if ids is None else json.dumps({"items": [{"id": it} for it in ids]}) for _, ids in polls)
     pages = [(n, n, "trending", 1, polls[n][0], 1, jan(1, n), None, 200, body) for n, body in enumerate(bodies)]
     assert rows_of(chart_stays(table(spark, "api_pages", pages))) == [
         ("IN", "c", 1, jan(1, 3), jan(1, 3), None, 1, 1),

@@ -40,9 +40,9 @@ def test_videos_are_skipped_for_exactly_seven_days_across_restarts_and_then_forg
     # Each record is its id, its video, its hour and whether it passes.
     batches = [
         [(3, "a", 0, False), (2, "a", 0, True), (4, "", 0, False), (5, None, 0, False), (6, "kept", 23, True)],
-        [(7, "a", week - 1, False), (8, "A", week, True)],
-        [(9, "a", week, False), (10, "b", week, True), (11, "a", week + MICROSECOND, True), (12, "kept", 24 + week, False)],
-        [(15, "c", 5 * week, True), (14, "c", 3.5 * week, False), (13, "c", 3 * week, True), (16, "kept", 3 * week, True)],
+        [(7, "a", week - 1, False), (8, "A", week, True), (9, "b", week, True)],
+        [(10, "a", week, False), (11, "a", week + MICROSECOND, True), (12, "kept", 24 + week, False)],
+        [(15, "c", 900, True), (14, "c", 600, False), (13, "c", 500, True), (16, "kept", 500, True)],
     ]
     expected, n_remembered = [], []
     for batch in batches:
@@ -51,7 +51,7 @@ def test_videos_are_skipped_for_exactly_seven_days_across_restarts_and_then_forg
         n_remembered.append(arrive(job, "video_resources", records))
         expected += [(number,) for number, *_, passes in batch if passes]
         assert rows_of(job.result(), "fetch_id") == sorted(expected)
-    assert n_remembered == [2, 3, 4, 1]
+    assert n_remembered == [2, 4, 4, 1]
 
 
 def test_a_repeated_batch_passes_its_records_once_under_any_number_of_days(spark, awkward_data, tmp_path):

@@ -35,10 +35,11 @@ def test_the_stored_view_gives_the_staged_videos_and_parses_each_payload_once(sp
 
 def test_reading_one_source_and_day_touches_no_other(spark, loaded):
     for stored in (loaded.documents, loaded.snapshots):
-        one_day = spark.newSession().sql(f"FROM {stored.name} SELECT * WHERE source = 'youtube' AND dt = '2024-01-20'")
+        source, day = stored.partitions_of(stored.read())[-1]
+        one_day = spark.newSession().sql(f"SELECT * FROM {stored.name} WHERE source = '{source}' AND dt = '{day}'")
         assert re.search(r"PartitionFilters: \[[^]]*source#\d+ = youtube[^]]*dt#\d+ = 2024-01", final_plan(one_day))
         files = rows_of(one_day, "_metadata.file_path")
-        assert files and all("/source=youtube/dt=2024-01-20/" in file for (file,) in files)
+        assert files and all(f"/source=youtube/dt={day}/" in file for (file,) in files)
 
 
 def test_the_view_shows_merged_and_backfilled_documents_without_being_defined_again(spark, tmp_path):
@@ -48,7 +49,9 @@ def test_the_view_shows_merged_and_backfilled_documents_without_being_defined_ag
     insert_landed(house.documents, table(spark, "lake_objects", [("raw/youtube/dt=2024-01-02/1.json", jan(2), body)]))
     lookup = {"lookup_id": 1, "channel_id": "c", "fetched_at": jan(1), "subscriber_count": "7"}
     backfill_channels(house.documents, table(spark, "channel_resources", [lookup]))
-    seen = "SELECT video_id, channel_subscriber_count, demo_staging.duration_seconds('PT2M') FROM demo_staging.staged_videos"
+    seen = """
+        SELECT video_id, channel_subscriber_count, demo_staging.duration_seconds('PT2M')
+        FROM demo_staging.staged_videos"""
     assert rows_of(spark.newSession().sql(seen)) == [("a", 7, 120)]
 
 
@@ -67,15 +70,16 @@ def test_new_ids_are_told_from_stored_ones_without_shuffling_those(spark, tmp_pa
 
 
 def test_loading_a_day_again_replaces_all_its_sources_and_no_other_day(spark, tmp_path):
-    old = [(1, "youtube", "a", jan(2, -0.01), 1, 0, 0), (2, "youtube", "a", jan(2), 2, 0, 0), (3, "forum", "a", jan(2), 3, 0, 0)]
-    new = [(4, "youtube", "a", jan(1), 4, 0, 0), (5, "youtube", "a", jan(2, 23.9), 5, 0, 0), (6, "forum", "a", jan(3), 6, 0, 0)]
+    hours = [("youtube", -0.01), ("youtube", 0), ("forum", 0), ("youtube", -24), ("youtube", 23.9), ("forum", 24)]
+    readings = [(number, source, "a", jan(2, hour), number, 0, 0) for number, (source, hour) in enumerate(hours)]
+    old, new = readings[:3], readings[3:]
     snapshots = Warehouse(spark, tmp_path).snapshots
     snapshots.append(table(spark, "raw_metrics_snapshots", old))
     reload_day(snapshots, table(spark, "raw_metrics_snapshots", new), date(2024, 1, 2))
     assert rows_of(snapshots.read()) == [old[0], new[1]]
 
 
-def test_a_stop_leaves_every_day_and_the_mart_readable_and_running_again_gives_the_same(spark, awkward_data, monkeypatch):
+def test_a_stop_leaves_every_day_and_the_mart_readable_and_reruns_agree(spark, awkward_data, monkeypatch):
     house = Warehouse(spark, awkward_data)
     n_videos = house.input("raw_content").where("source = 'youtube'").count()
     with stop_at_statement(monkeypatch, "SET LOCATION", after=2):
