@@ -14,8 +14,8 @@ from reeltide.metrics.snapshots import take_snapshot
 from reeltide.metrics.timelines import daily_series, growth_curve, view_spine
 from reeltide.operators.series import Calendar
 from reeltide.operators.values import value_per_key
-from reeltide.plans.warehouse import Warehouse
 from reeltide.sources.dataset import REPORTING_TIME, load
+from reeltide.sources.working_copy import WorkingCopy
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_metric_snapshots(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:
     """Append one reading of every stored video to a working copy of the readings, and return the new batch."""
-    snapshots = Warehouse(spark, data_dir).snapshots
+    snapshots = WorkingCopy(spark, data_dir, "raw_metrics_snapshots")
     raw, records = load(spark, data_dir, "raw_content"), load(spark, data_dir, "video_resources")
     return take_snapshot(snapshots, raw, records, now).drop("id")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reeltide.functions.columns import all_of
 from reeltide.functions.parsing import integer_text
-from reeltide.functions.times import instant, stamp, utc_date
+from reeltide.functions.times import in_utc, instant, stamp
 from reeltide.runtime.progress import Progress
 from reeltide.runtime.scratch import working_tables
 from reeltide.sources.catalog import Table
@@ -50,8 +50,8 @@ def take_snapshot(snapshots: Table, raw: DataFrame, records: DataFrame, now: dat
     """
     progress = Progress(snapshots.spark, f"{snapshots.folder}/_batches")
     last_before = progress.once(stamp(now), lambda: highest_id(snapshots.read()))
-    at_that_time = (F.col("dt") == utc_date(instant(now))) & (F.col("fetched_at") == instant(now))
-    in_batch = at_that_time & (F.col("source") == VIDEO_SOURCE) & (F.col("id") > last_before)
+    that_day = snapshots.within([(VIDEO_SOURCE, in_utc(now).date().isoformat())])
+    in_batch = that_day & (F.col("fetched_at") == instant(now)) & (F.col("id") > last_before)
     with working_tables(raw.sparkSession, "snapshot") as keep:
         missing = current_readings(raw, records, now).join(snapshots.read(in_batch), "external_id", "left_anti")
         snapshots.append(with_unused_ids(keep(missing, "readings"), snapshots.read()))

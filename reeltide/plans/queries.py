@@ -1,4 +1,4 @@
-"""Ready-made runs of the jobs. Each works in a new warehouse in the scratch folder and leaves the input alone."""
+"""Ready-made runs of the jobs. Each works in the scratch folder, on a working copy or in a new warehouse."""
 
 from __future__ import annotations
 
@@ -18,10 +18,12 @@ from reeltide.plans.lifecycle import lake_contents, land_archive_and_restore
 from reeltide.plans.provision import DAILY_VOLUMES, provision
 from reeltide.plans.refresh import refresh
 from reeltide.plans.warehouse import Warehouse, document_layout
+from reeltide.runtime.scratch import scratch_path
 from reeltide.sources.csv_files import read_watchlist, write_csv
 from reeltide.sources.dataset import REPORTING_TIME, load
 from reeltide.sources.ids import highest_id
 from reeltide.sources.pages import LISTING, listing_queries
+from reeltide.sources.working_copy import WorkingCopy
 
 _TITLE_FIELD = "snippet struct<title string>"
 _CHANNEL_FIELDS = """
@@ -41,8 +43,8 @@ def _flag_members(rows: DataFrame, members: DataFrame, flag: str) -> DataFrame:
 
 def ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole ingest into the document table and the lake, and return the videos that it inserted."""
-    warehouse = Warehouse(spark, data_dir)
-    inserted = ingest(*_ingest_inputs(spark, data_dir), warehouse.documents, warehouse.lake_root)
+    documents = WorkingCopy(spark, data_dir, "raw_content")
+    inserted = ingest(*_ingest_inputs(spark, data_dir), documents, scratch_path(spark, "lake"))
     return inserted.drop("query_rank", "published_at")
 
 
@@ -84,7 +86,7 @@ def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the lake's documents into the document table, and return all its rows with the new ones marked."""
-    documents = Warehouse(spark, data_dir).documents
+    documents = WorkingCopy(spark, data_dir, "raw_content")
     highest_old_id = highest_id(documents.read())
     insert_landed(documents, load(spark, data_dir, "lake_objects"))
     inserted = (F.col("id") > highest_old_id).alias("inserted")
@@ -100,7 +102,7 @@ def skip_recently_fetched(spark: SparkSession, data_dir: str, now: datetime = RE
 
 def backfill_channel_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the missing channel statistics to the stored videos, and return every document's as read back."""
-    documents = Warehouse(spark, data_dir).documents
+    documents = WorkingCopy(spark, data_dir, "raw_content")
     report = backfill_channels(documents, load(spark, data_dir, "channel_resources"))
     metadata = F.col("doc._channel_metadata")
     fields = {
@@ -117,7 +119,7 @@ def backfill_channel_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_non_english_audio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the landed videos with non-English audio to the archive, and return the decision on each scanned object."""
-    return archive_non_english(Warehouse(spark, data_dir).lake_objects).decisions
+    return archive_non_english(WorkingCopy(spark, data_dir, "lake_objects")).decisions
 
 
 def lake_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:

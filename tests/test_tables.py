@@ -10,7 +10,9 @@ from reeltide.runtime.progress import Progress
 from reeltide.runtime.scratch import materialize
 from reeltide.sources.catalog import Database, Layout, Table
 from reeltide.sources.ids import with_unused_ids
-from tests.support import Stopped, files_under, rows_of, stop, stop_at_statement
+from reeltide.sources.working_copy import WorkingCopy
+from tests.awkward import write_table
+from tests.support import Stopped, files_under, rows_of, stop, stop_at_statement, stored_video
 
 
 def ids(frame) -> list[int]:
@@ -84,7 +86,7 @@ def test_odd_names_and_the_tables_of_others_are_refused(spark, database, tmp_pat
         Database(spark, tmp_path / "elsewhere", database.name).table("numbers").replace(spark.range(2))
 
 
-def test_a_working_copy_never_touches_its_base(spark, database, tmp_path):
+def test_a_loaded_table_never_touches_its_origin(spark, database, tmp_path):
     spark.range(2).write.parquet(str(tmp_path / "base"))
     untouched = files_under(tmp_path / "base")
     table = database.table("copy", initial=spark.read.parquet(str(tmp_path / "base")))
@@ -95,6 +97,19 @@ def test_a_working_copy_never_touches_its_base(spark, database, tmp_path):
     assert files_under(tmp_path / "base") == untouched
 
 
+def test_a_working_copy_copies_nothing_until_it_is_rewritten_and_never_touches_its_input(spark, tmp_path):
+    write_table(tmp_path, "raw_content", [stored_video(1, "a"), stored_video(2, "b")])
+    untouched, table = files_under(tmp_path), WorkingCopy(spark, tmp_path, "raw_content")
+    for step in (10, 20):
+        table.append(table.read(F.col("id") == 1).withColumn("id", F.col("id") + step))
+    assert ids(table.read()) == seen_by_sql(table) == [1, 2, 11, 21]
+    assert any(str(tmp_path) in file for file in table.read().inputFiles())
+    table.replace_partitions(table.read().where("id > 1"))
+    table.append(table.read(F.col("id") == 2))
+    assert ids(table.read()) == seen_by_sql(table) == [2, 2, 11, 21]
+    assert files_under(tmp_path) == untouched
+
+
 @pytest.mark.parametrize("partitioned", [False, True])
 def test_upserts_keep_the_newest_row_of_each_key_also_when_it_changes_partition(spark, database, partitioned):
     expected, layout = {}, Layout(derived={"blank": F.isnull("value")} if partitioned else {})
