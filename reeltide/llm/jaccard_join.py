@@ -9,7 +9,8 @@
 
 So a text travels about as often as it has candidates, and hundreds of times less often in a large family. The core of
 such a family, the texts so close to its consensus that any two are provably alike, needs no meetings within itself and
-costs linear time. Each text on its fringe is compared with the whole family, spread evenly over tasks.
+costs linear time. So do the texts that merely share a template, which meet only where they also share a rare shingle
+(:mod:`reeltide.llm.prefix_filter`). A text between the two is compared with its whole family, spread evenly over tasks.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from reeltide.functions.columns import bind
 from reeltide.llm.corpus import KEY, join_one_copy, keyed, unkeyed
 from reeltide.llm.meetings import DOC, description, meet, shingle_set, sketch
 from reeltide.llm.minhash import Similarity
+from reeltide.llm.prefix_filter import aloof_texts
 from reeltide.operators.components import connected_components
 from reeltide.operators.joins import lookup_join, sift, sifted_join
 from reeltide.runtime.scratch import Keep, materialize, working_tables
@@ -28,6 +30,7 @@ from reeltide.runtime.scratch import Keep, materialize, working_tables
 TEXTS_PER_TILE = 400
 
 _CORE = f"struct<party: bigint, n_tiles: bigint, first: {DOC}, n_copies: bigint>"
+_SEATED = [*KEY, "n_copies", "tile", "core"]
 
 
 def _homes(distinct: DataFrame, keep: Keep) -> DataFrame:
@@ -65,30 +68,58 @@ def _core_members(texts: DataFrame, crowd: DataFrame, similarity: Similarity, ke
     return lookup_join(members, consensus, ["home"], "inner", "variant").where(is_close).select(*KEY).distinct()
 
 
-def _tiles(texts: DataFrame, homes: DataFrame, similarity: Similarity, texts_per_tile: int, keep: Keep) -> DataFrame:
-    """Add each text's ``tile``, and for a core text its ``core``: the first text, all copies and tiles of that core."""
+def _seated(tiles: DataFrame, buckets: str = "buckets") -> DataFrame:
+    return tiles.select(*_SEATED, F.explode(buckets).alias("bucket"), F.lit(False).alias("aloof"))
+
+
+def _thinned(texts: DataFrame, tiles: DataFrame, similarity: Similarity, texts_per_tile: int, keep: Keep) -> DataFrame:
+    """The seats, with those of aloof texts in overfull buckets marked, and with one more for each of their clues."""
+    seats = _seated(tiles)
+    overfull = seats.where("core IS NULL").groupBy("bucket").count().where(F.col("count") > texts_per_tile)
+    overfull = keep(overfull.select("bucket", F.lit(True).alias("overfull")), "overfull")
+    if overfull.isEmpty():
+        return seats
+    seats = lookup_join(seats, overfull, ["bucket"], "left", "variant")
+    throng = keep(seats.where("overfull AND core IS NULL").select(*KEY).distinct(), "throng")
+    sets = join_one_copy(texts, throng).select(*KEY, shingle_set(F.col("text"), similarity).alias("shingles"))
+    aloof = aloof_texts(keep(sets, "shingles"), similarity.threshold, texts_per_tile, keep)
+    marked = seats.drop("aloof").join(aloof.select(*KEY, F.lit(True).alias("aloof")), KEY, "left")
+    marked = marked.selectExpr(*_SEATED, "bucket", "(overfull AND aloof) IS TRUE AS aloof")
+    return keep(marked.union(_seated(tiles.join(aloof, KEY), "clues")), "seats")
+
+
+def _seats(texts: DataFrame, homes: DataFrame, similarity: Similarity, texts_per_tile: int, keep: Keep) -> DataFrame:
+    """A row per text and ``bucket``, with its ``tile`` and any ``core``: that core's first text, copies and tiles."""
     n_tiles = F.ceil(F.sum("weight") / texts_per_tile).alias("n_tiles")
     crowded = keep(homes.groupBy("home").agg(n_tiles).where("n_tiles > 1"), "crowded")
     if crowded.isEmpty():
-        return homes.withColumns({"core": F.lit(None).cast(_CORE), "tile": F.xxhash64("home")})
+        return _seated(homes.withColumns({"core": F.lit(None).cast(_CORE), "tile": F.xxhash64("home")}))
     crowd = keep(lookup_join(homes.select(*KEY, "home"), crowded, ["home"], "inner", "variant"), "crowd")
     inside = _core_members(texts, crowd, similarity, keep).withColumn("inside", F.lit(True))
     parties = keep(homes.join(inside, KEY, "left").withColumn("party", F.xxhash64("home", "inside")), "parties")
     core = F.struct("party", n_tiles, F.min(F.struct(*KEY)).alias("first"), F.sum("n_copies").alias("n_copies"))
     sizes = parties.groupBy("party").agg(n_tiles, F.when(F.bool_or("inside"), core).alias("core"))
     notable = keep(sizes.where("n_tiles > 1 OR core IS NOT NULL"), "sizes")
-    return lookup_join(parties, notable, ["party"], "left", "variant").withColumn("tile", F.xxhash64("party", _part()))
+    tiles = lookup_join(parties, notable, ["party"], "left", "variant").withColumn("tile", F.xxhash64("party", _part()))
+    return _thinned(texts, tiles, similarity, texts_per_tile, keep)
 
 
-def _itineraries(tiles: DataFrame, keep: Keep) -> DataFrame:
-    """Add to each text the tiles that it ``visits``: those with which it shares a bucket, but for its own core's.
+def _itineraries(seats: DataFrame, keep: Keep) -> DataFrame:
+    """Each text with the tiles that it ``visits``: those with which it shares a bucket, but for its own core's.
 
-    A bucket lists a core as one entry, however many tiles that has.
+    A bucket lists a core as one entry, however many tiles that has. Two aloof seats do not draw each other.
     """
     core = F.col("core")
     entry = F.struct(F.coalesce(core["party"], "tile").alias("name"), core["n_tiles"].alias("n_tiles"))
-    seats = tiles.select(*KEY, "n_copies", "tile", "core", F.explode("buckets").alias("bucket"))
-    spanning = seats.groupBy("bucket").agg(F.collect_set(entry).alias("entries")).where(F.size("entries") > 1)
+    spanning = (
+        seats.groupBy("bucket")
+        .agg(F.collect_set(entry), F.collect_set(F.when(~F.col("aloof"), entry)), F.bool_or("aloof"))
+        .toDF("bucket", "everyone", "sociable", "has_aloof")
+        .where(F.size("everyone") > 1)
+        .selectExpr("bucket", "has_aloof", "stack(2, false, everyone, true, sociable) AS (aloof, entries)")
+        .where("has_aloof OR NOT aloof")
+        .drop("has_aloof")
+    )
 
     def tiles_of(met: Column) -> Column:
         parts = F.transform(F.sequence(F.lit(0), met["n_tiles"] - 1), lambda part: F.xxhash64(met["name"], part))
@@ -96,8 +127,8 @@ def _itineraries(tiles: DataFrame, keep: Keep) -> DataFrame:
         return F.when(met["name"] == core["party"], F.array()).otherwise(others)
 
     reached = (
-        lookup_join(seats, keep(spanning, "spanning"), ["bucket"], "left", spread_by="variant")
-        .groupBy(*KEY, "n_copies", "tile", "core")
+        lookup_join(seats, keep(spanning, "spanning"), ["bucket", "aloof"], "left", spread_by="variant")
+        .groupBy(*_SEATED)
         .agg(F.flatten(F.collect_list("entries")).alias("entries"))
     )
     visits = F.flatten(F.transform(F.array_union(F.array(entry), "entries"), tiles_of))
@@ -129,8 +160,8 @@ def _linked(rows: DataFrame, similarity: Similarity, texts_per_tile: int) -> Dat
         )
         distinct = keep(distinct.select("digest", "doc.*", "n_copies", "sketch.*"), "distinct")
 
-        tiles = _tiles(texts, _homes(distinct, keep), similarity, texts_per_tile, keep)
-        forests = keep(_forests(texts, _itineraries(tiles, keep), similarity), "forests")
+        seats = _seats(texts, _homes(distinct, keep), similarity, texts_per_tile, keep)
+        forests = keep(_forests(texts, _itineraries(seats, keep), similarity), "forests")
         classes = connected_components(forests, "doc", "root", keep).select("node.*", "component")
         degrees = forests.select("doc.*", "n_links").groupBy(*KEY).agg(F.sum("n_links").alias("n_others"))
 

@@ -51,6 +51,28 @@ def test_a_tight_family_is_linked_without_comparing_its_pairs(spark, monkeypatch
     assert rows_of(result) == [(number, 0, 2999) for number in range(3000)]
 
 
+def test_no_link_is_lost_among_texts_that_share_a_template(spark, as_if_huge):
+    draw = random.Random(5)
+    template, fillings = prose(draw, 100), [prose(draw, draw.randint(1, 45)) for _ in range(90)]
+    variants = [filling[: draw.randint(1, 45)] + prose(draw, draw.randint(0, 14)) for filling in fillings * 2]
+    texts = [template[:50] + filling + template[50:] for filling in fillings + variants]
+    result = link_near_duplicates(documents(spark, enumerate(map(" ".join, texts))), texts_per_tile=12)
+    assert rows_of(result) == by_brute_force(texts)
+
+
+def test_a_text_that_only_shares_a_template_travels_once_however_large_its_family(spark, monkeypatch):
+    draw, forests, n_journeys = random.Random(6), jaccard_join._forests, []
+
+    def counting(texts, itineraries, similarity):
+        n_journeys.extend(rows_of(itineraries.selectExpr("max(size(visits))")))
+        return forests(texts, itineraries, similarity)
+
+    monkeypatch.setattr(jaccard_join, "_forests", counting)
+    template = prose(draw, 170)
+    pages = documents(spark, [(number, " ".join(template + prose(draw, 30))) for number in range(4000)])
+    assert link_near_duplicates(pages).where("n_links > 0").isEmpty() and n_journeys[0] <= (2,)
+
+
 def test_the_posterior_is_the_tail_of_the_likelihood():
     similarities = np.linspace(0, 1, 200_001)
     likelihood = similarities**22 * (1 - similarities) ** 10
