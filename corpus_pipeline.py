@@ -5,7 +5,8 @@ columns that they were given, also extra ones, with ``n_chars`` corrected where
 
 Null and empty texts pass through and are packed as a lone end id; long ones are read whole. A document without an id
 is scored and packed, but not compared with others. Of repeated rows with words one stays, and ties go to the smaller
-id. An empty table gives an empty result.
+id. An empty table gives an empty result. Without labels that tell toxic texts from clean ones, the first stage logs a
+warning and drops nothing.
 """
 
 from __future__ import annotations

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -9,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from reeltide.functions.columns import top_level
 from reeltide.runtime.shipping import ship_library
@@ -18,7 +21,7 @@ Kernel = Callable[[pa.Array], pa.Array]
 # Kernels need some tens of bytes of memory for each byte or element that they are given.
 SLICE_SIZE = 1 << 20
 # Spark holds each batch for Python several times over outside its heap, which at its default size is hundreds of MB.
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def offsets_of(values: pa.Array) -> np.ndarray:
@@ -67,6 +70,13 @@ def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[pa.Array]:
         yield values.slice(first, last - first)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would otherwise stay at its peak size."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def ready_python_workers(spark: SparkSession) -> None:
     """Give them the library. Unless the session sets a size for the batches that go to them, this sets a small one."""
     ship_library(spark)
@@ -74,7 +84,7 @@ def ready_python_workers(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
-def computed(values: Column, start: Callable[[], Kernel], returns: str, size: int = SLICE_SIZE) -> Column:
+def computed(values: Column, start: Callable[[], Kernel], returns: DataType | str, size: int = SLICE_SIZE) -> Column:
     """The column that a kernel computes from ``values``, which hold no null. ``start`` gives a task its kernel."""
     ready_python_workers(SparkSession.active())
 
@@ -83,6 +93,8 @@ def computed(values: Column, start: Callable[[], Kernel], returns: str, size: in
         for batch in batches:
             kernel = kernel or start()
             yield from map(kernel, slices(batch, size))
+        kernel = batch = None
+        release_memory()
 
     return F.arrow_udf(run_kernel, returns)(values)
 

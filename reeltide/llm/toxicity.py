@@ -6,6 +6,8 @@ probability. An n-gram is present or absent, so one insult weighs the same in a
 
 from __future__ import annotations
 
+import codecs
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -13,75 +15,114 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltide.functions.columns import ColumnLike
-from reeltide.llm.batches import Kernel, bytes_of, computed, running_total, slices, with_fields
+from reeltide.llm.batches import Kernel, bytes_of, computed, ready_python_workers, running_total, slices, with_fields
 from reeltide.llm.corpus import or_empty
 from reeltide.llm.jaccard_join import link_near_duplicates
-from reeltide.llm.logistic import SparseMatrix, fit_logistic, probability
-from reeltide.runtime.scratch import Keep, working_tables
-from reeltide.runtime.shipping import ship_library
+from reeltide.llm.logistic import probability
+from reeltide.llm.ridge import fit_ridge, sparse_vectors
+from reeltide.runtime.scratch import Keep, materialize, working_tables
+
+log = logging.getLogger(__name__)
 
 GRAM_LENGTHS = (4, 5, 6)
 MAX_EXAMPLES = 40_000
 
 # Hashing makes several passes over every character, which are fastest while they stay in the processor's cache.
 _BYTES_AT_ONCE = 1 << 16
+# A task counts so much text at a time, and hands its counts to Spark when it has so many. Both bound its memory.
+_BYTES_PER_TALLY, _MAX_HELD_COUNTS = 1 << 17, 1 << 20
 _HASH_BITS = 23
 # An odd multiplier near 2 ** 32 divided by the golden ratio.
 _SPREAD = np.uint32(0x9E3779B1)
 _LABELS = ("clean", "toxic")
-# The fit ends when the loss stops falling, which can take more steps than Spark allows by default.
-_FIT_STEPS = 10_000
-_BALLAST = 1e12
 
 
-def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length, the text number and the hash of every n-gram, in lower case and with spaces around the text."""
+def _stretches(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Text numbers and code points, in lower case and with spaces around each text.
+
+    However long a text is, they come in short stretches, which overlap so that each n-gram lies whole in one.
+    """
     space = pa.scalar(" ", texts.type)
     padded = pc.utf8_lower(pc.binary_join_element_wise(space, texts, space, pa.scalar("", texts.type)))
-    characters = np.frombuffer(bytes_of(padded)[0].tobytes().decode().encode("utf-32-le"), "<u4")
-    characters = np.maximum(characters, ord(" "))
-    owners = np.repeat(np.arange(len(texts), dtype=np.int32), pc.utf8_length(padded).to_numpy())
-    hashes = characters * _SPREAD
-    for length in range(2, max(GRAM_LENGTHS) + 1):
-        hashes = ((hashes ^ hashes >> 15)[:-1] + characters[length - 1 :]) * _SPREAD
-        if length in GRAM_LENGTHS:
-            within_text = owners[: len(hashes)] == owners[length - 1 :]
-            yield owners[length - 1 :][within_text], hashes[within_text] >> 32 - _HASH_BITS
-
-
-def _distinct(owners: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(owners.astype(np.int64) << _HASH_BITS | values)
-    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
+    data, bounds = bytes_of(padded)[0], running_total(pc.utf8_length(padded).to_numpy())
+    parts = (data[first : first + 2 * _BYTES_AT_ONCE].tobytes() for first in range(0, len(data), 2 * _BYTES_AT_ONCE))
+    stretch, end = "", 0
+    for decoded in codecs.iterdecode(parts, "utf-8"):
+        stretch, end = stretch[1 - max(GRAM_LENGTHS) :] + decoded, end + len(decoded)
+        owners = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(bounds.clip(end - len(stretch), end)))
+        yield owners, np.maximum(np.frombuffer(stretch.encode("utf-32-le"), "<u4"), ord(" "))
+
+
+def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The text number and the hash of every n-gram, some of them twice."""
+    for owners, characters in _stretches(texts):
+        hashes = characters * _SPREAD
+        for length in range(2, max(GRAM_LENGTHS) + 1):
+            hashes = ((hashes ^ hashes >> 15)[:-1] + characters[length - 1 :]) * _SPREAD
+            if length in GRAM_LENGTHS:
+                within_text = owners[: len(hashes)] == owners[length - 1 :]
+                yield owners[length - 1 :][within_text], hashes[within_text] >> 32 - _HASH_BITS
+
+
+def _distinct(found: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The different pairs of text number and value, in order. Repeats are cleared out whenever they could pile up."""
+
+    def merged(parts: list[np.ndarray]) -> np.ndarray:
+        pairs = np.concatenate(parts)
+        pairs.sort()
+        return np.concatenate([pairs[:1], pairs[1:][pairs[1:] != pairs[:-1]]])
+
+    pending, n_new = [np.zeros(0, np.int64)], 0
+    for owners, values in found:
+        pending.append(owners.astype(np.int64) << _HASH_BITS | values)
+        n_new += len(values)
+        if n_new > 16 * _BYTES_AT_ONCE:
+            pending, n_new = [merged(pending)], 0
+    pairs = merged(pending)
     return pairs >> _HASH_BITS, pairs & (1 << _HASH_BITS) - 1
 
 
-def _count_grams(examples: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The weight of a partition's clean and toxic texts in which each n-gram occurs."""
-    counts = np.zeros((1 << _HASH_BITS, 2))
+def _tallies(examples: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For a few texts at a time, each ``2 * n-gram + label`` in ascending order, and the weight of its texts."""
     for batch in examples:
-        labels, weights, first = batch["toxic"].to_numpy(), batch["weight"].to_numpy(), 0
-        for texts in slices(batch["text"], _BYTES_AT_ONCE):
-            owners, grams = _distinct(*map(np.concatenate, zip(*_grams(texts), strict=True)))
-            np.add.at(counts.ravel(), 2 * grams + labels[first + owners], weights[first + owners])
-            first += len(texts)
-    seen = np.flatnonzero(np.logical_or(*counts.T))
-    yield pa.record_batch({"gram": seen.astype(np.int32), "clean": counts[seen, 0], "toxic": counts[seen, 1]})
+        for some in slices(batch.select(["text", "toxic", "weight"]).to_struct_array(), _BYTES_PER_TALLY):
+            texts, labels, weights = some.flatten()
+            owners, grams = _distinct(_grams(texts))
+            cells, places = np.unique(2 * grams.astype(np.int32) + labels.to_numpy()[owners], return_inverse=True)
+            yield cells, np.bincount(places, weights.to_numpy()[owners])
+
+
+def _count_grams(examples: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sparse partial sums of the weight of the clean and of the toxic texts in which each n-gram occurs."""
+
+    def partial_sums() -> list[pa.RecordBatch]:
+        counts = pa.table({"gram": held >> 1, "clean": sums * (~held & 1), "toxic": sums * (held & 1)})
+        return counts.to_batches(_MAX_HELD_COUNTS // 16)
+
+    held, sums = np.zeros(0, np.int32), np.zeros(0)
+    for cells, weights in _tallies(examples):
+        places = np.searchsorted(held, cells)
+        is_new = np.append(held, -1)[places] != cells
+        sums[places[~is_new]] += weights[~is_new]
+        held, sums = np.insert(held, places[is_new], cells[is_new]), np.insert(sums, places[is_new], weights[is_new])
+        if len(held) >= _MAX_HELD_COUNTS:
+            yield from partial_sums()
+            held, sums = held[:0], sums[:0]
+    yield from partial_sums()
 
 
 def _present(texts: pa.Array, feature_of: np.ndarray) -> pa.Array:
-    found = []
-    for owners, grams in _grams(texts):
+    def known(owners: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         features = feature_of[grams]
-        known = np.flatnonzero(features)
-        found.append((owners[known], features[known] - 1))
-    owners, features = _distinct(*map(np.concatenate, zip(*found, strict=True)))
+        places = np.flatnonzero(features)
+        return owners[places], features[places] - 1
+
+    owners, features = _distinct(known(*found) for found in _grams(texts))
     return pa.ListArray.from_arrays(running_total(np.bincount(owners, minlength=len(texts))), features.astype(np.int32))
 
 
@@ -114,23 +155,31 @@ class ToxicityModel:
     intercept: float
 
     def score(self, text: ColumnLike) -> Column:
-        """The probability that a whole text is toxic. A null or empty text gets that of a text without any feature."""
+        """The probability that a whole text is toxic. A null or empty text gets that of a text without any feature.
+
+        A model without n-grams has no evidence against any text, and gives all of them 0.
+        """
+        if not self.grams:
+            return F.lit(0.0)
         start = partial(_adder, self.grams, np.multiply(self.ratios, self.coefficients))
         total = computed(F.make_valid_utf8(or_empty(text)), start, "double", _BYTES_AT_ONCE)
         return probability(total + self.intercept)
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> DataFrame:
-    """``text, toxic`` for at most ``max_examples`` labelled ids, chosen by a hash. Only those labels are broadcast.
+    """At most ``max_examples`` different pairs of ``text, toxic``, chosen by a hash. Only their keys are broadcast.
 
-    A label without an id, or that is not 0 or 1, is ignored. An id with both labels counts as toxic.
+    Copies are merged before the draw, so they cannot use it up. A label without an id, or that is not 0 or 1, is
+    ignored. An id with both labels counts as toxic.
     """
-    usable = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
-    by_id = usable.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    # Thinning first keeps every task from sending its own best ids to the task that takes the limit.
-    thinned = by_id.where(F.xxhash64("doc_id") % max(usable.count() // (2 * max_examples), 1) == 0)
-    chosen = thinned.orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+    usable = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    texts = documents.select("doc_id", F.xxhash64("text").alias("draw"), "text")
+    different = texts.join(usable, "doc_id").groupBy("draw", "toxic").agg(F.min("doc_id").alias("doc_id"))
+    different = materialize(different, "labelled")
+    # Thinning first keeps every task from sending its own best keys to the task that takes the limit.
+    thinned = different.where(F.col("draw") % max(different.count() // (2 * max_examples), 1) == 0)
+    chosen = thinned.orderBy("draw", "toxic").limit(max_examples)
+    return texts.join(F.broadcast(chosen), ["doc_id", "draw"]).select("text", "toxic").distinct()
 
 
 def _weighted(texts: DataFrame, keep: Keep) -> DataFrame:
@@ -156,29 +205,19 @@ def _log_count_ratios(counts: DataFrame, n_texts: dict[str, float], min_evidence
     return counts.where(evidence >= min_evidence).select("gram", ratio.alias("ratio"))
 
 
-def _ballast(spark: SparkSession, n_features: int, total: float) -> DataFrame:
-    """A row too light to move the fit, yet so large that it adds 1 to the variance of every feature.
-
-    Spark's solver always divides a feature by its spread. For a ratio near 0 that makes the penalty so steep that the
-    fit takes thousands of passes.
-    """
-    features = array_to_vector(F.array_repeat(F.lit(_BALLAST), F.col("id").cast("int"))).alias("features")
-    row = spark.range(n_features, n_features + 1, numPartitions=1)
-    return row.select(features, F.lit(0).alias("toxic"), F.lit(total / _BALLAST**2).alias("weight"))
+def _vectorizer(grams: list[int], ratios: np.ndarray) -> Kernel:
+    find = _finder(grams)
+    return lambda texts: sparse_vectors(find(texts), ratios)
 
 
 def _fit(
     texts: DataFrame, total: float, grams: list[int], ratios: np.ndarray, penalty: float, keep: Keep
 ) -> ToxicityModel:
-    """The ridge fit on texts whose weights add up to ``total``, with the gradients summed on the executors."""
-    places = computed(F.col("text"), partial(_finder, grams), "array<int>", _BYTES_AT_ONCE)
-    scaled = F.udf(lambda places: SparseVector(len(ratios), places, ratios[places]), VectorUDT(), useArrow=False)
-    rows = keep(texts.select(scaled(places).alias("features"), "toxic", "weight"), "features")
-    regression = LogisticRegression(
-        labelCol="toxic", weightCol="weight", regParam=penalty / total, standardization=False, maxIter=_FIT_STEPS
-    )
-    fitted = regression.fit(rows.unionByName(_ballast(texts.sparkSession, len(grams), total)))
-    return ToxicityModel(grams, ratios.tolist(), fitted.coefficients.toArray().tolist(), fitted.intercept)
+    """The ridge fit on texts whose weights add up to ``total``. They are read once, into a table of sparse vectors."""
+    features = computed(F.col("text"), partial(_vectorizer, grams, ratios), VectorUDT(), _BYTES_AT_ONCE)
+    rows = keep(texts.select(features.alias("features"), F.col("toxic").alias("label"), "weight"), "features")
+    coefficients, intercept = fit_ridge(rows, len(grams), total, penalty)
+    return ToxicityModel(grams, ratios.tolist(), coefficients.tolist(), intercept)
 
 
 def train(examples: DataFrame, min_evidence: float = 12.0, penalty: float = 2.0) -> ToxicityModel:
@@ -186,11 +225,11 @@ def train(examples: DataFrame, min_evidence: float = 12.0, penalty: float = 2.0)
 
     Copies and near duplicates with the same label together count as one example, or all their n-grams would seem to
     tell that label. N-grams below ``min_evidence`` are left out, as in a long text their chance associations would add
-    up; all others are kept. Counting and fitting run on the executors. With no examples, or those of one class, every
-    text gets the same score.
+    up; all others are kept. Counting and fitting run on the executors. If there are no examples, those of one class
+    only, or no telling n-gram, nothing is learned: that is logged, and the model then rejects no text.
     """
     spark = examples.sparkSession
-    ship_library(spark)
+    ready_python_workers(spark)
     texts = examples.select(F.make_valid_utf8(or_empty("text")).alias("text"), F.col("toxic").cast("int"))
     with working_tables(spark, "toxicity") as keep:
         texts = _weighted(texts.where(F.col("toxic").isin(0, 1)), keep)
@@ -202,10 +241,8 @@ def train(examples: DataFrame, min_evidence: float = 12.0, penalty: float = 2.0)
         grams, ratios = chosen["gram"].to_pylist(), chosen["ratio"].to_numpy()
         if grams and all(n_texts.values()):
             return _fit(texts, sum(n_texts.values()), grams, ratios, penalty, keep)
-
-    no_features = SparseMatrix(np.zeros(0, int), np.zeros(0, int), np.zeros(0), 0)
-    _, intercept = fit_logistic(no_features, np.array([n_texts["toxic"]]), np.array([n_texts["clean"]]), penalty)
-    return ToxicityModel([], [], [], intercept)
+    log.warning("nothing tells the %(toxic).0f toxic examples from the %(clean).0f clean ones", n_texts)
+    return ToxicityModel([], [], [], 0.0)
 
 
 def with_toxicity(rows: DataFrame, model: ToxicityModel, text: ColumnLike = "text") -> DataFrame:
@@ -217,5 +254,8 @@ def with_toxicity(rows: DataFrame, model: ToxicityModel, text: ColumnLike = "tex
 
 
 def drop_toxic(rows: DataFrame, model: ToxicityModel, text: ColumnLike = "text") -> DataFrame:
-    """The rows that :func:`with_toxicity` would not predict to be toxic, with their columns as they are."""
-    return rows.where(model.score(text) < 0.5)
+    """The rows that :func:`with_toxicity` would not predict to be toxic, with their columns as they are.
+
+    Null and empty texts always stay, even under a model that learned from mostly toxic examples.
+    """
+    return rows.where((model.score(text) < 0.5) | (or_empty(text) == ""))

@@ -70,5 +70,11 @@ def test_toxic_documents_go_and_clean_ones_stay_despite_many_labelled_near_copie
     assert n_caught >= 0.95 * n_dropped and n_caught >= 0.85 * n_toxic
 
 
+def test_without_labels_every_document_is_still_packed(spark, tmp_path):
+    rows = [{"doc_id": number, "text": text} for number, text in enumerate([None, "", "some words", "other words"])]
+    packed = corpus_pipeline.run(spark, write_corpus(tmp_path, documents=rows))
+    assert rows_of(packed, "doc_id") == [(0,), (1,), (2,), (3,)]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_corpus(tmp_path))) == []

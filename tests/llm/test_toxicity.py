@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -101,5 +103,82 @@ def test_the_fit_on_the_executors_agrees_with_newtons_method_even_for_ratios_nea
     assert [*fitted.coefficients, fitted.intercept] == pytest.approx([*coefficients, intercept], abs=0.02)
 
 
+def plain_scores(examples: list[tuple[str, int]], texts: list[str], min_evidence: float, penalty: float) -> np.ndarray:
+    """The whole method over unhashed substrings and dense matrices."""
+
+    def grams(text: str) -> set[str]:
+        padded = f" {text.lower()} "
+        return {padded[at : at + n] for n in (4, 5, 6) for at in range(len(padded) - n + 1)}
+
+    def evidence(gram: str) -> float:
+        observed = np.array([[counts[gram], size - counts[gram]] for counts, size in zip(by_label, sizes, strict=True)])
+        expected = np.outer(observed.sum(axis=1), observed.sum(axis=0)) / len(examples)
+        return 2 * sum(n * math.log(n / e) for n, e in zip(observed.flat, expected.flat, strict=True) if n)
+
+    def matrix(rows: list[str]) -> np.ndarray:
+        return np.array([[*(ratios * [gram in found for gram in kept]), 1] for found in map(grams, rows)])
+
+    labels = np.array([label for _, label in examples])
+    by_label = [Counter(gram for text, label in examples if label == side for gram in grams(text)) for side in (0, 1)]
+    sizes, seen = np.bincount(labels), set().union(*by_label)
+    kept = [gram for gram in seen if evidence(gram) >= min_evidence]
+    clean, toxic = (np.array([counts[gram] + 1 for gram in kept]) / (counts.total() + len(seen)) for counts in by_label)
+    ratios, ridge, fitted = np.log(toxic / clean), np.diag([penalty] * len(kept) + [0.01]), np.zeros(len(kept) + 1)
+    inputs = matrix([text for text, _ in examples])
+    for _ in range(30):
+        chances = 1 / (1 + np.exp(-inputs @ fitted))
+        curvature = inputs.T * (chances * (1 - chances)) @ inputs + ridge
+        fitted -= np.linalg.solve(curvature, inputs.T @ (chances - labels) + ridge @ fitted)
+    return 1 / (1 + np.exp(-matrix(texts) @ fitted))
+
+
+def test_scores_are_those_of_a_plain_implementation(spark):
+    draw = random.Random(2)
+
+    # The insults and the compliment are made up for this test.
+    def example(toxic: int) -> tuple[str, int]:
+        rates = {"Blörfhead": (0.05, 0.6), "snorgle": (0.1, 0.5), "lovely🙂": (0.5, 0.1)}
+        telling = [word for word, by_label in rates.items() if draw.random() < by_label[toxic]]
+        return " ".join(prose(draw, 6, vocabulary=40) + telling + prose(draw, 6, vocabulary=40)), toxic
+
+    examples, texts = [example(n % 3 // 2) for n in range(240)], [example(n % 2)[0] for n in range(40)]
+    trained = toxicity.train(spark.createDataFrame(examples, "text string, toxic int"))
+    scores = rows_of(toxicity.with_toxicity(documents(spark, enumerate(texts)), trained), "doc_id", "score")
+    assert [score for _, score in scores] == pytest.approx(plain_scores(examples, texts, 12, 2), abs=0.005)
+
+
+@pytest.mark.parametrize("label", [None, lambda n: 0, lambda n: 1, lambda n: n % 2], ids=["none", "0", "1", "noise"])
+def test_labels_that_teach_nothing_reject_nothing(spark, tmp_path, caplog, label):
+    texts = [{"doc_id": n, "text": f"plain text {n // 2}"} for n in range(20)]
+    labels = [{"doc_id": n, "toxic": label(n)} for n in range(20)] if label else []
+    folder = write_corpus(tmp_path, documents=texts, labels=labels)
+    assert toxicity.drop_toxic(load(spark, folder, "documents"), queries.toxicity_model(spark, folder)).count() == 20
+    assert "nothing tells" in caplog.text
+
+
+def test_a_tie_counts_as_toxic_but_texts_without_content_are_never_dropped(spark):
+    undecided, given = toxicity.ToxicityModel([0], [1.0], [1.0], 0.0), documents(spark, enumerate(["a", "", None]))
+    assert rows_of(toxicity.with_toxicity(given, undecided), "score", "predicted") == [(0.5, 1)] * 3
+    assert rows_of(toxicity.drop_toxic(given, undecided), "doc_id") == [(1,), (2,)]
+
+
+def test_copies_do_not_use_up_the_sample(spark):
+    texts = documents(spark, [(n, "copy" if n >= 10 else f"text {n}") for n in range(500)])
+    sample = toxicity.labelled_sample(texts, texts.selectExpr("doc_id", "0 AS toxic"), max_examples=20)
+    assert len(rows_of(sample)) == 11
+
+
+def test_a_long_text_is_hashed_in_little_memory_and_no_n_gram_is_lost_at_a_seam(model):
+    find = toxicity._finder(model.grams)
+    at_seams = [" " * ((1 << 17) - 12 + shift) + "blörfhead" for shift in range(12)]
+    assert all(find(pa.array([text])) == find(pa.array(["blörfhead"])) for text in at_seams)
+    long = pa.array(["w1 " * 3_000_000])
+    tracemalloc.start()
+    find(long)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 16 << 20
+
+
 def test_empty_tables(spark, tmp_path):
     assert rows_of(queries.toxicity_scores(spark, write_corpus(tmp_path))) == []
