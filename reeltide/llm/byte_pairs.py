@@ -25,7 +25,8 @@ class BytePairCodec:
     """A vocabulary in which a token's id is also the rank of the merge that forms it. It has no special tokens.
 
     Each row is handled alone and whole, however long it is, so there is no shuffle and equal texts get equal ids. Only
-    the vocabulary is broadcast.
+    the vocabulary is broadcast. Both directions are plain columns: they read and name no other, whatever the table
+    calls its own, and give no rows for an empty table.
     """
 
     def __init__(self, ranks: Mapping[bytes, int]):

@@ -111,8 +111,12 @@ def pack(pieces: DataFrame, window: int = WINDOW, identity: Sequence[str] = (*KE
 
 
 def assemble_sequences(packed: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: its ``ids`` padded to the window, ``n_tokens`` before padding, and piece ``offsets``."""
-    padding = F.lit(id_bytes(pad_id) * window)
+    """One row per sequence: its ``ids``, ``n_tokens`` before padding, and the ``offsets`` of its pieces.
+
+    The ids are padded to the window, unless their number is a power of two. Other columns are ignored, repeated
+    documents keep their own pieces, and an empty table gives no sequences.
+    """
+    padding = F.when(F.bit_count("n_tokens") > 1, id_bytes(pad_id) * window).otherwise(b"")
     joined = F.aggregate(F.col("pieces.ids"), F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     return (
         packed.groupBy("sequence_id")

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from reeltide.llm import queries
 from reeltide.llm.byte_pairs import BytePairCodec
 from reeltide.llm.chunks import SPLIT_PATTERN, ChunkedEncoder, tokenizer_file
-from tests.llm.samples import ODD_TEXTS, documents, prose
+from tests.llm.samples import ODD_TEXTS, assert_clashing_columns_are_intact, documents, prose, with_clashing_columns
 from tests.support import evaluated, rows_of, sql_rows
 
 FRAGMENTS = [*" \t\n\r\x0b\x1c\x85\xa0\u1680\u2003\u3000'é🙂漢", "  ", "'s", "'ll", "the", "aa", "42", "?!"]
@@ -72,6 +72,13 @@ def test_odd_rows_round_trip(spark, codec, expected):
     assert found == [(n, expected(text or ""), (text or "").encode()) for n, text in enumerate(texts)]
 
 
+def test_other_columns_are_left_alone(spark, codec):
+    rows = with_clashing_columns(documents(spark, [(1, "a text")]), "ids")
+    found = rows.withColumn("again", codec.decode(codec.encode("text"))).toArrow().to_pylist()
+    assert [(row["ids"], row["again"]) for row in found] == [("ids", b"a text")]
+    assert_clashing_columns_are_intact(found)
+
+
 def test_missing_and_unknown_ids_decode_to_nothing(spark, codec, expected):
     lists = [None, [], [None, -1, *expected("ok"), 10**6, 2**40]]
     assert evaluated(spark, codec.decode("ids"), "ids array<bigint>", lists) == [b"", b"", b"ok"]

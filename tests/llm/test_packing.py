@@ -78,6 +78,24 @@ def test_a_plan_uses_every_piece_once_and_overfills_no_window(counts):
     assert [used[size + 1] for size in range(len(counts))] == counts
 
 
+@given(st.lists(st.integers(1, 12), min_size=1, max_size=8))
+@settings(deadline=None, derandomize=True)
+def test_a_plan_takes_at_most_one_window_more_than_the_best_of_all_packings(sizes):
+    loads = {()}
+    for size in sizes:
+        places = ((*load[:at], sum(load[at : at + 1]) + size, *load[at + 1 :]) for load in loads for at in range(8))
+        loads = {tuple(sorted(load)) for load in places if max(load) <= 12}
+    n_windows = sum(repeats for _, repeats in plan_windows(np.bincount(sizes, minlength=13)))
+    assert 0 <= n_windows - min(map(len, loads)) <= 1
+
+
+def test_a_sequence_is_padded_unless_it_ends_at_a_power_of_two(spark):
+    pieces = [(length, 0, length, bytes(4 * length)) for length in (1, 3, 4, 6)]
+    packed = spark.createDataFrame(pieces, "sequence_id bigint, offset bigint, length bigint, ids binary")
+    assert rows_of(assemble_sequences(packed, 8), "n_tokens", F.length("ids") / 4) == [(1, 1), (3, 8), (4, 4), (6, 8)]
+    assert rows_of(assemble_sequences(packed.limit(0))) == []
+
+
 def test_the_solver_finds_the_fit_that_largest_first_misses():
     histogram = np.bincount([9, 6, 5] * 1000, minlength=21)
     assert plan_windows(histogram) == [({9: 1, 6: 1, 5: 1}, 1000)]
@@ -98,7 +116,7 @@ def test_odd_rows_come_back_from_the_assembled_sequences(spark):
     found = Counter()
     for content, n_tokens in rows_of(assemble_sequences(pack(pieces, 64), 64, pad_id=9), "ids", "n_tokens"):
         ids = np.frombuffer(content, "<u4").tolist()
-        assert ids[n_tokens:] == [9] * (64 - n_tokens)
+        assert ids[n_tokens:] == [9] * (64 - n_tokens) * (n_tokens.bit_count() > 1)
         found.update(ids[:n_tokens])
     assert found == Counter(token for ids in ids_by_tokenizers(texts) for token in [*ids, 7])
 

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from reeltide.llm import queries
 from reeltide.llm import sql as statements
-from reeltide.llm.quality_rules import with_quality
+from reeltide.llm.quality_rules import QualityRules, with_quality
 from reeltide.llm.suffix_array import maximal_repeats, suffix_array, unite
 from tests.llm.samples import ODD_TEXTS, assert_clashing_columns_are_intact, documents, prose, with_clashing_columns
 from tests.support import assert_matches_sql, final_plan, rows_of
@@ -42,6 +42,23 @@ def test_spans_cover_exactly_the_repeated_windows(symbols, length):
     assert [place for start, size in spans for place in range(start, start + size)] == sorted(expected)
 
 
+def test_verdicts_are_those_of_counting_every_window(spark):
+    def n_covered(words: list[str], length: int) -> int:
+        windows = [tuple(words[start : start + length]) for start in range(len(words) - length + 1)]
+        repeated = (start for start, window in enumerate(windows) if windows.count(window) > 1)
+        return len({start + step for start in repeated for step in range(length)})
+
+    def verdict(words: list[str]) -> tuple[int, bool]:
+        longest = max((length for length in range(3, len(words)) if n_covered(words, length)), default=0)
+        within = 2 * n_covered(words, 3) <= len(words) and 10 * n_covered(words, 4) <= 3 * len(words) and longest <= 4
+        return longest, len(words) >= 10 and within
+
+    draw, rules = random.Random(2), QualityRules(min_words=10, min_repeat=4, max_repeat=4)
+    texts = [prose(draw, draw.randint(0, 45), draw.randint(1, 7)) for _ in range(300)]
+    judged = with_quality(documents(spark, enumerate(map(" ".join, texts))), rules=rules)
+    assert [row[1:] for row in rows_of(judged, "doc_id", "longest_repeat", "kept")] == list(map(verdict, texts))
+
+
 def test_covered_fraction_and_longest_repeat_are_limited(spark):
     draw = random.Random(1)
 

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 import xxhash
@@ -61,6 +62,20 @@ def test_likeness_follows_the_share_of_text_in_common(spark):
     assert [near for _, near in found] == [case[2] for case in cases]
 
 
+def test_likeness_is_the_share_of_anchors_that_stay_or_move_together(spark):
+    def plain_likeness(*texts: list[str]) -> float:
+        one, other = ({it["hash"]: it["position"] for it in reversed(by_brute_force(words, 7, 2))} for words in texts)
+        shifts = Counter(other[anchor] - one[anchor] for anchor in one.keys() & other.keys())
+        return sum(n for shift, n in shifts.items() if shift == 0 or n > 1) / len(one | other)
+
+    draw = random.Random(3)
+    phrases = [prose(draw, draw.randint(1, 14)) for _ in range(8)]
+    pairs = [[sum(draw.choices(phrases, k=draw.randint(0, 9)), []) for _ in range(2)] for _ in range(150)]
+    rows = spark.createDataFrame([(n, *map(" ".join, pair)) for n, pair in enumerate(pairs)], ["n", "a", "b"])
+    found = rows_of(compare_texts(rows, "a", {"b": "b"}), "n", "near_b")
+    assert [near for _, near in found] == [plain_likeness(*pair) for pair in pairs]
+
+
 def test_odd_rows_are_like_themselves_and_need_no_python(spark):
     given = with_clashing_columns(documents(spark, [(None, text) for text in ODD_TEXTS * 2]), "anchors")
     compared = compare_texts(given, "text", {"self": "text"}).withColumn("digest", digest("anchors"))
