@@ -98,8 +98,7 @@ def _gathered(placed: DataFrame) -> DataFrame:
 
 def whole_segments(messages: DataFrame) -> DataFrame:
     """Each conversation as one ``conversation, segment, n_segments, messages, pattern``, after a single shuffle."""
-    zero = F.lit(0).cast("bigint")
-    return _gathered(messages.withColumns({"segment": zero, "n_segments": zero + 1, "in_earlier_segment": F.lit(False)}))
+    return _gathered(messages.selectExpr("*", "0L AS segment", "1L AS n_segments", "false AS in_earlier_segment"))
 
 
 def cut_segments(messages: DataFrame, keep: Keep) -> DataFrame:

@@ -87,7 +87,7 @@ def assert_repaired_as_by_hand(repairs, rows: list[tuple], costs: EditCosts = Ed
 def messy_rows(seed: int, lengths: list[int]) -> list[tuple]:
     draw = random.Random(seed)
     roles = ["user", "assistant"] * 4 + ["system", "tool", "admin", "User", "", None]
-    texts = [None, "", " \t\x0b", "\xa0", "Hi.", "Hi. \n", "cut of", *(f"Line {n}{end}" for n in range(9) for end in "!?")]
+    texts = [None, "", " \t\x0b", "\xa0", "Hi.", "Hi. \n", "cut of", *map("".join, product("123456789", "!?"))]
     numbered = zip([None, *range(len(lengths) - 1)], lengths, strict=True)
     rows = [
         (number, draw.choice([None, *range(-2, 2 * length)]), draw.choice(roles), draw.choice(texts))
@@ -133,7 +133,8 @@ def test_odd_rows(spark):
 
 @pytest.mark.parametrize("costs", [EditCosts(), EditCosts(rerole=3, delete=4, insert=1, truncated=1)])
 def test_a_huge_conversation_is_repaired_in_bounded_segments_to_the_same_result(spark, as_if_huge, costs):
-    rows = messy_rows(2, [9, 60, 2, 3]) + [(0, 7, "user", "Again.")] * 40 + [(9, n, "user", f"{n:300}.") for n in (1, 2)]
+    rows = messy_rows(2, [9, 60, 2, 3]) + [(0, 7, "user", "Again.")] * 40
+    rows += [(9, n, "user", f"{n:300}.") for n in (1, 2)]
     repairs = repair_conversations(turns(spark, rows), costs, SegmentSize(messages=5, text_bytes=500))
     assert rows_of(repairs.agg(F.max(F.size("messages")), F.count_if(F.col("conv_id") == 9))) == [(5, 2)]
     assert_repaired_as_by_hand(repairs, rows, costs)

@@ -63,7 +63,8 @@ def test_odd_rows(spark):
 def test_other_settings_are_undone_exactly_and_nothing_is_shuffled(spark):
     infilling = Infilling("line", 100, 50, 7, "[pre]", "[suf]", "[mid]")
     moved = with_middle_last(documents(spark, [(n, "a <P>\nb\n\nc") for n in range(40)]), infilling)
-    assert set(rows_of(moved, "form", restored(infilling=infilling))) == {(it, "a <P>\nb\n\nc") for it in ("psm", "spm")}
+    undone = rows_of(moved, "form", restored(infilling=infilling))
+    assert set(undone) == {(form, "a <P>\nb\n\nc") for form in ("psm", "spm")}
     assert {size for (size,) in rows_of(moved, "prefix_chars")} <= {0, 6, 8, 9, 10}
     assert "Exchange" not in final_plan(moved)
 
