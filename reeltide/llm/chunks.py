@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from reeltide.llm.batches import binary_array, bytes_of
 
@@ -20,8 +20,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Larger slices repeat more words, so they leave fewer to look up.
 TEXT_BYTES_AT_ONCE = 4 << 20
-# What a task remembers. Frequent words turn up early, so once the memory is full it is simply left as it is.
-_MAX_REMEMBERED, _LONGEST_REMEMBERED = 400_000, 32
+# The most that a memory holds. Frequent words turn up early, so once it is full it is simply left as it is.
+_MEMORY_BYTES = 16 << 20
 
 EncodeChunks = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
@@ -43,28 +43,37 @@ def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cuts)
 
 
+class ChunkMemory:
+    """Chunks and their ids under one vocabulary, as two Arrow arrays of a bounded size."""
+
+    def __init__(self) -> None:
+        self._chunks = self._ids = pa.array([], pa.binary())
+
+    def look_up(self, chunks: pa.Array, encode_chunks: EncodeChunks) -> pa.Array:
+        """The ids of each of some distinct chunks. Only the new ones are encoded."""
+        wanted_at = pc.index_in(self._chunks, chunks).fill_null(-1).to_numpy()
+        places, known = np.full(len(chunks), -1), np.flatnonzero(wanted_at >= 0)
+        places[wanted_at[known]] = known
+        news = chunks.filter(places < 0)
+        places[places < 0] = len(self._ids) + np.arange(len(news))
+        ids, offsets = encode_chunks([chunk.decode(errors="replace") for chunk in news.to_numpy(zero_copy_only=False)])
+        encoded = pa.concat_arrays([self._ids, binary_array(ids.astype("<i4"), offsets)])
+        if self._chunks.nbytes + news.nbytes + encoded.nbytes <= _MEMORY_BYTES:
+            self._chunks, self._ids = pa.concat_arrays([self._chunks, news]), encoded
+        return encoded.take(places).cast(pa.large_binary())
+
+
 class ChunkedEncoder:
     """Encodes texts through ``encode_chunks``, which gives the ids of some chunks in a row and their offsets."""
 
-    def __init__(self, encode_chunks: EncodeChunks):
+    def __init__(self, encode_chunks: EncodeChunks, memory: ChunkMemory | None = None):
         self._encode_chunks = encode_chunks
-        self._remembered: dict[bytes, bytes] = {}
+        self._memory = memory or ChunkMemory()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets of the texts in them."""
         data, offsets = bytes_of(texts)
         cuts = _safe_cuts(data, offsets)
         chunks = binary_array(data, cuts).dictionary_encode()
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
-        ids, id_offsets = bytes_of(self._look_up(distinct).take(chunks.indices))
+        ids, id_offsets = bytes_of(self._memory.look_up(chunks.dictionary, self._encode_chunks).take(chunks.indices))
         return ids.view("<i4"), id_offsets[np.searchsorted(cuts, offsets)] // 4
-
-    def _look_up(self, chunks: np.ndarray) -> pa.Array:
-        encoded = np.fromiter(map(self._remembered.get, chunks), object, len(chunks))
-        is_new = ~encoded.astype(bool)
-        ids, offsets = self._encode_chunks([chunk.decode(errors="replace") for chunk in chunks[is_new]])
-        encoded[is_new] = binary_array(ids.astype("<i4"), offsets).to_numpy(zero_copy_only=False)
-        news = zip(chunks[is_new], encoded[is_new], strict=True)
-        short = (entry for entry in news if len(entry[0]) <= _LONGEST_REMEMBERED)
-        self._remembered.update(islice(short, _MAX_REMEMBERED - len(self._remembered)))
-        return pa.array(encoded, pa.large_binary())

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 from collections.abc import Callable
-from functools import partial
+from functools import lru_cache, partial
 from itertools import batched, compress
 from pathlib import Path
 
@@ -19,7 +20,7 @@ from tokenizers.pre_tokenizers import PreTokenizer
 
 from reeltide.functions.columns import ColumnLike
 from reeltide.llm.batches import Kernel, binary_array, computed, ranges, running_total
-from reeltide.llm.chunks import TEXT_BYTES_AT_ONCE, ChunkedEncoder
+from reeltide.llm.chunks import TEXT_BYTES_AT_ONCE, ChunkedEncoder, ChunkMemory
 from reeltide.llm.corpus import or_empty
 
 BYTES_PER_ID = 4
@@ -43,6 +44,8 @@ _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 # In byte-level vocabularies a byte is written as itself if that is visible, and else as the next character from 256 on.
 _BYTE_NAMES = {byte: 256 + place for place, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 
+Spelling = Callable[[str], str]
+
 
 def _steps(stage: Normalizer | PreTokenizer | None) -> list[dict]:
     """A stage of a tokenizer as the list of its steps, each as the tokenizer's file describes it."""
@@ -51,7 +54,7 @@ def _steps(stage: Normalizer | PreTokenizer | None) -> list[dict]:
     return [{key: value for key, value in step.items() if key != "trim_offsets"} for step in steps]
 
 
-def _spelling(tokenizer: Tokenizer) -> Callable[[str], str] | None:
+def _spelling(tokenizer: Tokenizer) -> Spelling | None:
     """What the tokenizer makes of a plain word before its model sees it. None unless it is known to respect chunks."""
     normalizers, splitter = _steps(tokenizer.normalizer), _steps(tokenizer.pre_tokenizer)
     if not all(token.special for token in tokenizer.get_added_tokens_decoder().values()):
@@ -61,7 +64,7 @@ def _spelling(tokenizer: Tokenizer) -> Callable[[str], str] | None:
     return str if splitter == _BYTE_SPLITTER and not normalizers else None
 
 
-def _encode_chunks(tokenizer: Tokenizer, spell: Callable[[str], str], chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def _encode_chunks(tokenizer: Tokenizer, spell: Spelling, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Normalising and splitting take most of a tokenizer's time, so plain words go straight to its model."""
     is_plain = np.array([_PLAIN_WORD.fullmatch(chunk) is not None for chunk in chunks], bool)
     ids, counts, tokenize = [], [], tokenizer.model.tokenize
@@ -83,14 +86,19 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
     return pa.array([np.array(encoding.ids, "<u4").tobytes() for encoding in encodings], pa.binary())
 
 
+@lru_cache(maxsize=1)
+def _memory(_vocabulary_digest: bytes) -> ChunkMemory:
+    return ChunkMemory()
+
+
 def _kernel(definition: bytes, end_id: int | None) -> Kernel:
-    """The tokenizer and the words that it remembers last for one task, so that an idle worker holds neither."""
+    """The tokenizer lasts for one task. All that a worker keeps for the next is its small memory of frequent words."""
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    spell = _spelling(tokenizer)
-    chunked = spell and ChunkedEncoder(partial(_encode_chunks, tokenizer, spell))
+    spell, memory = _spelling(tokenizer), _memory(hashlib.sha256(definition).digest())
+    chunked = spell and ChunkedEncoder(partial(_encode_chunks, tokenizer, spell), memory)
 
     def encode(texts: pa.Array) -> pa.Array:
         ids = binary_array(*chunked.encode(texts)) if chunked else _encode_whole(tokenizer, texts)
