@@ -5,6 +5,7 @@ import pytest
 from reeltide.llm import queries
 from reeltide.llm.chunks import tokenizer_file
 from reeltide.llm.cli import main
+from reeltide.llm.shards.files import TokenShards
 from tests.llm.samples import documents
 from tests.support import rows_of
 
@@ -33,3 +34,17 @@ def test_middles_are_moved_behind_whole_lines(run):
 def test_sequences_are_written_with_their_boundaries(run):
     sequences = run("pack", "--tokenizer", tokenizer_file(queries.PACKING_TOKENIZER), "--tokens", "10")
     assert rows_of(sequences, "n_tokens", "offsets") == [(10, [0, 6])]
+
+
+def test_shards_are_written_with_their_manifest(spark, run, tmp_path):
+    options = ["--tokenizer", tokenizer_file(queries.SHARD_TOKENIZER), "--end-id", "2"]
+    main(["shards", str(tmp_path / "in"), str(tmp_path / "out"), *options])
+    assert rows_of(TokenShards(spark, tmp_path / "out").documents().drop("ids")) == [(1, 0, 3), (2, 3, 4)]
+
+
+def test_repaired_turns_are_written(spark, tmp_path):
+    # The conversation is made up for this test.
+    said = [(1, 5, "user", "Hi?"), (1, 6, "user", "Hello.")]
+    spark.createDataFrame(said, ["conv_id", "turn", "role", "text"]).write.parquet(str(tmp_path / "in"))
+    main(["conversations", str(tmp_path / "in"), str(tmp_path / "out")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "out")), "turn", "role") == [(0, "user"), (1, "assistant")]
