@@ -32,6 +32,7 @@ OPTIONS = ("where", "severity", "warn_if", "error_if", "fail_calc")
 
 # The kinds that can look at columns without naming them.
 _WHOLE_ROW_KINDS = ("equality", "expect_table_columns_to_match_set")
+_NULLS = (None, "", "null", "~")
 # Another relation may also be named as ref('name') or source('group', 'name').
 _REFERENCE = re.compile(r"""(?:ref|source)\(.*['"]([^'"]+)['"]\s*\)""")
 
@@ -57,12 +58,17 @@ class CheckReport(NamedTuple):
         return bool(self.problems) or has_errors(self.outcomes)
 
 
+def _stated(settings: Mapping | str | None) -> dict:
+    """The settings without those that are left empty or set to null, which is how a file switches one off."""
+    return {} if settings in _NULLS else {key: value for key, value in settings.items() if value not in _NULLS}
+
+
 def _declared(test: str | Mapping, relation: str, column: str | None) -> Iterator[tuple[str, Declaration]]:
     """A test with its name, unless it is disabled. A package name before its kind is ignored."""
     (written, given), *beside = test.items() if isinstance(test, Mapping) else [(test, {})]
-    arguments = ({"column_name": column} if column else {}) | dict(given or {}) | dict(beside)
+    arguments = ({"column_name": column} if column else {}) | _stated(given) | _stated(dict(beside))
     for nested in ("arguments", "config"):
-        arguments |= arguments.pop(nested, None) or {}
+        arguments |= _stated(arguments.pop(nested, None))
     for remark in ("description", "tags", "meta"):
         arguments.pop(remark, None)
     kind = written.rpartition(".")[2]
@@ -75,14 +81,14 @@ def _declared(test: str | Mapping, relation: str, column: str | None) -> Iterato
 
 def _freshness_tests(table: Mapping) -> Iterator[dict]:
     for severity in ("warn", "error"):
-        if limit := (table.get("freshness") or {}).get(f"{severity}_after"):
+        if limit := _stated(table.get("freshness")).get(f"{severity}_after"):
             age = {"field": table["loaded_at_field"], "datepart": limit["period"], "interval": limit["count"]}
             yield {"recency": age, "name": f"{table['name']}.freshness.{severity}_after", "severity": severity}
 
 
 def _declarations(document: Mapping) -> Iterator[tuple[str, Declaration]]:
     def listed(owner: Mapping, *keys: str) -> list:
-        return [entry for key in keys for entry in owner.get(key) or ()]
+        return [entry for key in keys for entry in _stated(owner).get(key, ())]
 
     tables = [
         {key: source[key] for key in ("freshness", "loaded_at_field") if key in source} | table

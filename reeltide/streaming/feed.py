@@ -49,7 +49,10 @@ def replay(spark: SparkSession, data_dir: str, table: str, only: Column | None =
 def replay_in_order(
     spark: SparkSession, data_dir: str, table: str, order: Sequence[str], batches: int = 3
 ) -> DataFrame:
-    """:func:`replay` with batches that ascend in the given order. A file stream takes the oldest files first."""
+    """:func:`replay` with batches that ascend in the given order.
+
+    A file stream takes the oldest files first, so the scratch folder must be on a file system whose times can be set.
+    """
     rows, folder = load(spark, data_dir, table), scratch_path(spark, f"replay-{table}")
     rows.repartitionByRange(max(batches, estimated_bytes(rows) // _SORTED_FILE_BYTES), *order).write.parquet(folder)
     files, now = sorted(matching_paths(spark, f"{folder}/part-*"), key=lambda file: (len(file), file)), time.time()

@@ -74,9 +74,11 @@ class HourlyActivity(StreamJob):
             F.count("*").alias("n_readings"), F.count_if(F.col("view_count").isNull()).alias("n_null_views")
         )
         with held(tallied) as tallies:
-            self.append_batch(self._item_hours, tallies, batch_id, item_hour)
-            same_days = self._item_hours.read(self._item_hours.within(self._item_hours.partitions_of(tallies)))
-            same_hours = same_days.join(tallies.select(*self._HOUR).distinct(), self._HOUR, "left_semi")
+            days = self._item_hours.within(self._item_hours.partitions_of(tallies))
+            stamped = tallies.withColumn("batch_id", F.lit(batch_id))
+            self._item_hours.append_missing(stamped, item_hour, days & (F.col("batch_id") == batch_id))
+            touched = tallies.select(*self._HOUR).distinct()
+            same_hours = self._item_hours.read(days).join(touched, self._HOUR, "left_semi")
             figures = same_hours.groupBy(*self._HOUR).agg(
                 F.sum("n_readings").alias("n_readings"),
                 F.count_distinct("external_id").alias("n_items"),

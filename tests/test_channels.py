@@ -59,5 +59,13 @@ def test_a_late_lookup_splits_a_version_and_merging_it_again_changes_nothing(spa
             ("a", jan(3), None, True, None, 5),
             ("b", jan(1), None, True, None, None),
         ]
-    rewritten = [len(list(batch.glob("bucket=*"))) for batch in sorted(tmp_path.glob("versions/batch=*"))]
-    assert rewritten == [2, 1, 1]
+    assert [len(list(write.glob("ended=*"))) for write in sorted(tmp_path.glob("versions/*"))] == [1, 2]
+
+
+def test_a_fresh_load_leaves_the_versions_that_ended_in_earlier_months_alone(spark, tmp_path):
+    lookups = [{"lookup_id": day, "channel_id": "c", "fetched_at": jan(day), "handle": f"@{day}"} for day in (1, 9, 40)]
+    history = ChannelHistory(spark, tmp_path)
+    for load in (lookups[:2], lookups[2:], lookups):
+        history.merge(table(spark, "channel_resources", load))
+    assert rows_of(history.read(), "valid_from", "valid_to") == [(jan(1), jan(9)), (jan(9), jan(40)), (jan(40), None)]
+    assert [folder.rpartition("/")[2] for folder in history.versions.obsolete_folders()] == ["ended=current"]

@@ -177,6 +177,15 @@ def test_only_the_columns_that_checks_can_see_are_needed():
     assert needed == {"a": "xyz", "b": "xyz", "c": "wxyz", "d": "wxyz", "e": "w"}
 
 
+def test_null_switches_a_setting_off(relations):
+    suite = suite_of("""
+        sources:
+          - {name: shop, loaded_at_field: placed, freshness: {error_after: {count: 1, period: hour}}, tables: [
+              {name: orders, freshness: null, tests: ~, columns: [{name: note, tests: [{not_null: {where: null}}]}]}]}
+        """)
+    assert rows_of(suite.run(relations, jan(10)).outcomes, "check_name", "failures") == [("orders.note.not_null", 4)]
+
+
 def test_an_empty_file_passes_and_a_malformed_one_is_refused(relations):
     assert not suite_of("# Nothing yet.").run(relations, jan(10)).failed
     with pytest.raises(ValueError, match="check file 1"):

@@ -134,6 +134,7 @@ def test_a_new_warehouse_is_filled_from_a_folder_of_files(spark, tmp_path, capsy
         (["query", "view_histogram"], "min_views"),
         (["build-mart", "--strict", "--quarantine"], "quarantined_documents holds"),
         (["profile"], "json_type"),
+        (["provision", "--name", "shop"], "shop_staging.staged_videos"),
         (["sql", "SELECT max(engagement_rate(8, 1, 0)) FROM mine_staging.staged_videos", "--name", "mine"], "12.50"),
     ],
     ids=lambda value: value[0] if isinstance(value, list) else "",
@@ -158,6 +159,16 @@ def test_a_stream_follows_a_folder(spark, house, tmp_path):
     assert rows_of(current) == [("forum", "a", jan(2), 5, None, 0, 1)]
 
 
+def test_a_stream_of_records_skips_the_videos_that_the_warehouse_stored_lately(spark, tmp_path):
+    (tmp_path / "arrivals").mkdir()
+    write_table(tmp_path, "raw_content", [stored_video(1, "v1", jan(1)), stored_video(2, "v2", jan(1, -1))])
+    write_table(tmp_path / "arrivals", "video_resources", [video_record(number, "A") for number in (1, 2, 3)])
+    house = Warehouse(spark, tmp_path, tmp_path / "warehouse")
+    assert run(house, "stream", "fresh-records", "--input", tmp_path / "arrivals", "--days", 1) == 0
+    passed = Database(spark, f"{house.root}/streams/fresh-records").table("records")
+    assert rows_of(passed.read(), "video_id") == [("v2",), ("v3",)]
+
+
 def test_a_trained_detector_gates_a_stream(house, tmp_path):
     house.input("video_resources").write.parquet(str(tmp_path / "arrivals"))
     assert run(house, "train-detector", tmp_path / "detector") == 0

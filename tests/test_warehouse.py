@@ -37,7 +37,7 @@ def test_reading_one_source_and_day_touches_no_other(spark, loaded):
     for stored in (loaded.documents, loaded.snapshots):
         source, day = stored.partitions_of(stored.read())[-1]
         one_day = spark.newSession().sql(f"SELECT * FROM {stored.name} WHERE source = '{source}' AND dt = '{day}'")
-        assert re.search(r"PartitionFilters: \[[^]]*source#\d+ = youtube[^]]*dt#\d+ = 2024-01", final_plan(one_day))
+        assert re.search(rf"PartitionFilters: \[[^]]*source#\d+ = youtube[^]]*dt#\d+ = {day}", final_plan(one_day))
         files = rows_of(one_day, "_metadata.file_path")
         assert files and all(f"/source=youtube/dt={day}/" in file for (file,) in files)
 
