@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,8 +35,13 @@ def _starts(items: Column, width: int) -> Column:
     return F.when(F.size(items) >= width, F.sequence(F.lit(0), F.size(items) - width)).otherwise(F.array())
 
 
+def _run(items: Column, start: Column, width: int) -> list[Column]:
+    """Consecutive items, read one by one. A slice would build a new array at every place of a text."""
+    return [items[start], *(items[start + step] for step in range(1, width))]
+
+
 def _hash_from(hashes: Column, width: int) -> Callable[[Column], Column]:
-    return lambda start: F.xxhash64(F.slice(hashes, start + 1, width))
+    return lambda start: F.xxhash64(*_run(hashes, start, width))
 
 
 def _anchor(position: Column, value: Column) -> Column:
@@ -72,8 +78,8 @@ class Syncmers:
         n_inner = self.k - self.s + 1
 
         def is_closed(start: Column) -> Column:
-            smallest = F.array_min(F.slice(smers, start + 1, n_inner))
-            return F.least(smers[start], smers[start + (n_inner - 1)]) == smallest
+            first, *between, last = _run(smers, start, n_inner)
+            return F.least(first, last) <= reduce(F.least, between or [first])
 
         return F.filter(_starts(smers, n_inner), is_closed)
 
