@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -17,19 +18,28 @@ from reeltide.runtime.shipping import ship_library
 from reeltide.sources.dataset import videos_only
 from reeltide.streaming.feed import StreamJob, beside, taken_apart
 
+log = logging.getLogger(__name__)
+
 SKIPPED_DAYS = 7
+LATENESS = "1 hour"
+
+_JUDGED = "fetch_id bigint, judged_from bigint"
 
 
 def _let_through(
     _video: tuple[str], arrivals: Iterable[pd.DataFrame], state: GroupState, pause: int
 ) -> Iterator[pd.DataFrame]:
-    """The ids of a video's records that pass. Its state is the last microsecond of the ``pause`` after a pass."""
+    """The ids of a video's records that pass, or else one null, each with the time of its first record in the batch.
+
+    The video's state is the last microsecond of the ``pause`` after a pass.
+    """
     if state.hasTimedOut:
         state.remove()
         return
     paused_until = state.get[0] if state.exists else np.iinfo(np.int64).min
     chunks = (np.column_stack([some["micros"], some["fetch_id"]]) for some in arrivals)
-    waiting = np.concatenate([records[records[:, 0] > paused_until] for records in chunks])
+    earliest, unpaused = zip(*((chunk[:, 0].min(), chunk[chunk[:, 0] > paused_until]) for chunk in chunks), strict=True)
+    waiting = np.concatenate(unpaused)
     times, fetch_ids = waiting[np.lexsort(waiting.T[::-1])].T
     passed = []
     while (place := np.searchsorted(times, paused_until, "right")) < len(times):
@@ -37,8 +47,13 @@ def _let_through(
         paused_until = int(times[place]) + pause
     state.update((paused_until,))
     state.setTimeoutTimestamp(max(paused_until // 1000, state.getCurrentWatermarkMs()) + 1)
-    if passed:
-        yield pd.DataFrame({"fetch_id": passed}, dtype=object)
+    yield pd.DataFrame({"fetch_id": passed or [None], "judged_from": int(min(earliest))}, dtype=object)
+
+
+def _older_than_judged(records: DataFrame, judged: DataFrame) -> DataFrame:
+    """The watermark is one time for all videos, so what it held back is older than all that reached the state."""
+    (judged_from,) = judged.agg(F.min("judged_from")).first()
+    return records if judged_from is None else records.where(F.unix_micros("fetched_at") < judged_from)
 
 
 class FreshRecords(StreamJob):
@@ -48,38 +63,48 @@ class FreshRecords(StreamJob):
     batch, records are judged by time and then by id. ``dropDuplicatesWithinWatermark`` can promise neither: it keeps
     any one of a batch's copies, and forgets only between batches.
 
-    Batches should ascend in time. A video is forgotten once the stream is ``lateness`` past the end of its pause, and
-    a record that lags by more than that is dropped. Only ids and times are shuffled to the state store, so even a video
-    that fills a third of a batch adds little to its task.
+    Batches should ascend in time. A video is forgotten once the stream is ``lateness`` past the end of its pause, so
+    a record from behind that watermark cannot be judged: it goes to :meth:`late_records`. Only ids and times are
+    shuffled to the state store, so even a video that fills a third of a batch adds little to its task.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, stored: DataFrame, days: int = SKIPPED_DAYS, lateness: str = "1 hour"
+        self, spark: SparkSession, folder: str, stored: DataFrame, days: int = SKIPPED_DAYS, lateness: str = LATENESS
     ):
         super().__init__(spark, folder)
         ship_library(spark)
         self._stored = videos_only(stored).select("external_id", F.col("fetched_at").alias("stored_at"))
         self._days, self._lateness = days, lateness
-        self._passed = self.batch_table("records")
+        self._passed, self._late = self.batch_table("records"), self.batch_table("late_records")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         sightings = stream.select("video_id", "fetch_id", "fetched_at").withWatermark("fetched_at", self._lateness)
-        lately = F.col("stored_at").between(shift("fetched_at", -self._days, "day"), F.col("fetched_at"))
         judge = partial(_let_through, pause=self._days * MICROS_PER_DAY)
-        passed = (
-            sightings.where(is_filled("video_id"))
-            .join(self._stored, (F.col("video_id") == F.col("external_id")) & lately, "left_anti")
+        judged = (
+            self._candidates(sightings)
             .withColumn("micros", F.unix_micros("fetched_at"))
             .groupBy("video_id")
-            .applyInPandasWithState(
-                judge, "fetch_id bigint", "paused_until bigint", "update", GroupStateTimeout.EventTimeTimeout
-            )
+            .applyInPandasWithState(judge, _JUDGED, "paused_until bigint", "update", GroupStateTimeout.EventTimeTimeout)
         )
-        return beside(stream, passed)
+        return beside(stream, judged)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        with taken_apart(batch) as (records, passed):
-            self.append_batch(self._passed, records.join(passed, "fetch_id", "left_semi"), batch_id, ["fetch_id"])
+        with taken_apart(batch) as (records, judged):
+            self.append_batch(self._passed, records.join(judged, "fetch_id", "left_semi"), batch_id, ["fetch_id"])
+            late = self._candidates(_older_than_judged(records, judged))
+            if n_late := late.count():
+                self.append_batch(self._late, late, batch_id, ["fetch_id"])
+                log.warning("%d records came too late to be judged; they are in %s", n_late, self._late.name)
 
     def result(self) -> DataFrame:
         return self._passed.read().drop("batch_id")
+
+    def late_records(self) -> DataFrame:
+        """The records that might have passed had they come in time, for a batch job to decide on."""
+        return self._late.read().drop("batch_id") if self._late.exists() else self.result().limit(0)
+
+    def _candidates(self, records: DataFrame) -> DataFrame:
+        """The records with an id whose video was not stored in the days before them."""
+        lately = F.col("stored_at").between(shift("fetched_at", -self._days, "day"), F.col("fetched_at"))
+        is_stored = (F.col("video_id") == F.col("external_id")) & lately
+        return records.where(is_filled("video_id")).join(self._stored, is_stored, "left_anti")

@@ -52,6 +52,30 @@ def test_videos_are_skipped_for_exactly_seven_days_across_restarts_and_then_forg
         expected += [(number,) for number, *_, passes in batch if passes]
         assert rows_of(job.result(), "fetch_id") == sorted(expected)
     assert n_remembered == [2, 4, 4, 1]
+    assert rows_of(job.late_records()) == []
+
+
+def test_records_from_behind_the_watermark_are_set_aside_once_and_not_lost(spark, tmp_path, arrive, caplog):
+    stored = table(spark, "raw_content", [stored_video(1, "kept", jan(1))])
+    killed, job = (FreshRecords(spark, tmp_path / "job", stored) for _ in range(2))
+
+    def records(*sightings: tuple) -> list[dict]:
+        return [{"fetch_id": n, "run_id": 1, "video_id": name, "fetched_at": jan(1, at)} for n, name, at in sightings]
+
+    def handle_and_stop(batch, batch_id):
+        FreshRecords.handle(killed, batch, batch_id)
+        stop()
+
+    arrive(job, "video_resources", records((1, "a", 99.25), (2, "b", 100)))
+    killed.handle = handle_and_stop
+    mixed = records((3, "c", 50), (4, "kept", 50), (5, None, 50), (6, "a", 99.5), (7, "d", 99.75), (8, "e", 99))
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        arrive(killed, "video_resources", mixed)
+    job.catch_up(follow(spark, tmp_path / "arrivals", "video_resources"))
+    arrive(job, "video_resources", records((9, "f", 10)))
+    assert rows_of(job.result(), "fetch_id") == [(1,), (2,), (7,)]
+    assert rows_of(job.late_records(), "fetch_id", "video_id") == [(3, "c"), (8, "e"), (9, "f")]
+    assert "2 records came too late" in caplog.text
 
 
 def test_a_repeated_batch_passes_its_records_once_under_any_number_of_days(spark, awkward_data, tmp_path):
