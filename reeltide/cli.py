@@ -31,6 +31,7 @@ from reeltide.metrics.deltas import DEFAULT_HORIZONS, latest_gains
 from reeltide.metrics.snapshots import take_snapshot
 from reeltide.plans.archive import RAW_VIDEO_PREFIX, archive_folder, archive_non_english
 from reeltide.plans.backfill import backfill_channels
+from reeltide.plans.compaction import MIN_SMALL_FILES, SMALL_FILE_BYTES, compact, fragmented_partitions
 from reeltide.plans.ingest import DEFAULT_REGIONS, ApiResponses, IngestSettings, ListingPlan, ingest
 from reeltide.plans.lifecycle import restore
 from reeltide.plans.provision import provision, reload_day
@@ -46,7 +47,7 @@ from reeltide.sources.pages import DEFAULT_PAGE_LIMIT, PROGRAMS
 from reeltide.streaming.feed import BYTES_PER_BATCH, follow
 from reeltide.streaming.intake import NewDocuments, RelevantVideos
 from reeltide.streaming.readings import HourlyActivity, LatestMetrics, ViewGains
-from reeltide.streaming.recent import SKIPPED_DAYS, FreshRecords
+from reeltide.streaming.recent import LATENESS, SKIPPED_DAYS, FreshRecords
 
 _QUERY_PACKAGES = "channels functions gates learning mart metrics operators plans quality reports sources streaming"
 _READING_STREAMS = {"latest-metrics": LatestMetrics, "hourly-activity": HourlyActivity}
@@ -214,6 +215,14 @@ def _obsolete(house: Warehouse, args: Namespace) -> None:
         print(folder)
 
 
+def _compact(house: Warehouse, args: Namespace) -> None:
+    """Merge the small files of the days that have many. No other job may be writing."""
+    action, outcome = (fragmented_partitions, "to compact") if args.dry_run else (compact, "compacted")
+    for table in house.register_tables():
+        if table.partition_columns:
+            print(f"{table.name}: {len(action(table, args.small_bytes, args.min_small_files))} partitions {outcome}")
+
+
 def _load_csv(house: Warehouse, args: Namespace) -> None:
     """Load CSV files into a typed table, and the rows that do not fit into <table>_rejected."""
     rows = read_typed_csv(house.spark, args.path, args.schema)
@@ -248,7 +257,7 @@ def _stream(house: Warehouse, args: Namespace) -> None:
     elif args.job == "view-gains":
         job, layout = ViewGains(spark, folder, house.snapshots), "raw_metrics_snapshots"
     elif args.job == "fresh-records":
-        job, layout = FreshRecords(spark, folder, house.documents.read(), args.days), "video_resources"
+        job, layout = FreshRecords(spark, folder, house.documents.read(), args.days, args.lateness), "video_resources"
     elif args.job == "relevant-videos":
         gating = (_rules(house, args), house.input("channel_resources"), _detector(house, args))
         job, layout = RelevantVideos(spark, folder, *gating), "video_resources"
@@ -340,6 +349,11 @@ def _parser() -> argparse.ArgumentParser:
     option("--folder", help="list a folder of files instead of the lake table")
     option("--show", type=int, default=20, help="how many objects to print")
 
+    option = command("compact", _compact)
+    option("--dry-run", action="store_true", help="only report")
+    option("--small-bytes", type=int, default=SMALL_FILE_BYTES, help="a file below this size is small")
+    option("--min-small-files", type=int, default=MIN_SMALL_FILES, help="rewrite a day from so many per bucket")
+
     option = command("load-csv", _load_csv)
     option("path")
     option("--table", required=True)
@@ -356,6 +370,7 @@ def _parser() -> argparse.ArgumentParser:
     option("job", choices=["new-documents", "fresh-records", "relevant-videos", "view-gains", *_READING_STREAMS])
     option("--input", required=True, help="the folder in which files arrive")
     option("--days", type=int, default=SKIPPED_DAYS, help="for how long fresh-records skips a video")
+    option("--lateness", default=LATENESS, help="fresh-records sets aside a record that lags by this much")
     option("--bytes-per-batch", type=int, default=BYTES_PER_BATCH)
     option("--every", help="keep running at this interval, such as '1 minute'; by default stop when caught up")
 

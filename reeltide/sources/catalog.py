@@ -94,6 +94,11 @@ class Table:
         self._database, self._layout, self._columns = database, layout, columns
         self._by, self._opened = layout.partition_columns, False
 
+    @property
+    def partition_columns(self) -> list[str]:
+        """The columns whose values name a partition."""
+        return list(self._by)
+
     def exists(self) -> bool:
         """Whether the table has been written, by this application or an earlier one."""
         self._opened = self._opened or self._open()
