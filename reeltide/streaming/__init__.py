@@ -1,5 +1,5 @@
 """Structured Streaming jobs. Each keeps its tables and its checkpoint in one folder and resumes from there.
 
-What must be remembered lives in written tables, or in state with one entry per item. Only the job that skips recent
+What must be remembered lives in written tables, or in state of a bounded size per item. Only the job that skips recent
 videos lets its state expire, and so has a watermark; for all others a row counts however late it comes.
 """

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reeltide.runtime.files import matching_paths, set_modification_time
+from reeltide.runtime.progress import Progress
 from reeltide.runtime.scratch import scratch_path, working_tables
-from reeltide.runtime.sizing import estimated_bytes
+from reeltide.runtime.sizing import estimated_bytes, state_group_count
 from reeltide.sources.catalog import Database, Layout, Table
 from reeltide.sources.dataset import SCHEMAS, load, table_path
 
@@ -99,6 +100,15 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
+    def state_group(self, key: str) -> Column:
+        """Which entry of the state store holds a key's state.
+
+        Spark calls a stateful Python function once per entry, and the call costs far more than the work on one key.
+        So keys share entries by hash. Their number is recorded at the first start, as a key must never change entry.
+        """
+        n_groups = Progress(self.spark, self.folder).once("state-groups", lambda: state_group_count(self.spark))
+        return F.pmod(F.xxhash64(key), n_groups)
+
     def batch_table(self, name: str) -> Table:
         """A table of this job for :meth:`append_batch`."""
         return self.tables.table(name, Layout(["batch_id"]))

@@ -116,7 +116,7 @@ class ViewGains(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         trails = self._trails.of(view_series(stream)).union(self._stored_trails())
-        return beside(stream, self._trails.anchors(trails))
+        return beside(stream, self._trails.anchors(trails, self.state_group("external_id")))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         with taken_apart(batch) as (readings, anchors), working_tables(self.spark, "view-gains") as keep:

@@ -3,7 +3,8 @@
 A *trail* is the end of a video's readings in time order, from the last one that is at least the longest horizon older
 than the latest. The latest only ever moves on, so earlier readings can never be needed again. The trail of two trails
 is the trail of all their readings, in whatever order or however often they are merged. So each task reduces its
-readings to trails before the shuffle, and the state store holds one trail per video.
+readings to trails before the shuffle, and the state store holds one trail per video. The trails of all videos that
+share a state entry are merged at once, as arrays.
 
 A trail has a greatest length, which bounds both. A video that is read so often that its trail does not reach back to a
 horizon is reported as ``crowded``, and its gains must be taken from the stored readings.
@@ -11,6 +12,7 @@ horizon is reported as ``crowded``, and its gains must be taken from the stored
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -19,7 +21,7 @@ from itertools import batched, pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -30,6 +32,15 @@ TRAIL_COLUMNS = "external_id string, trail binary"
 
 _READING = np.dtype([("micros", "<i8"), ("id", "<i8"), ("views", "<i8"), ("has_views", "?")])
 _ARROW_BATCHES_AT_ONCE = 50
+_CHUNKS_AT_ONCE = 8
+# A group's video ids as a JSON list, the lengths of their trails, and those trails end to end.
+_STATE = "external_ids string, lengths binary, readings binary"
+
+
+def _unpacked(trails: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The lengths of some trails, and their readings end to end."""
+    lengths = np.fromiter(map(len, trails), np.int64, len(trails)) // _READING.itemsize
+    return lengths, np.frombuffer(b"".join(trails), _READING)
 
 
 @dataclass(frozen=True)
@@ -46,13 +57,15 @@ class Trails:
         plain = series.select("external_id", *fields).toDF("external_id", *_READING.names)
         return plain.mapInArrow(self._reduce, TRAIL_COLUMNS)
 
-    def anchors(self, trails: DataFrame) -> DataFrame:
-        """For a stream of trails, the ``latest`` reading and the ``priors`` of each video that a batch touches."""
+    def anchors(self, trails: DataFrame, group: Column) -> DataFrame:
+        """For a stream of trails, the ``latest`` reading and the ``priors`` of each video that a batch touches.
+
+        The videos of one ``group``, which must depend on nothing but their id, share an entry of the state store.
+        """
         views = self._columns[3:]
         columns = "external_id string, crowded boolean, micros bigint" + "".join(f", {name} bigint" for name in views)
-        followed = trails.groupBy("external_id").applyInPandasWithState(
-            self._follow, columns, "trail binary", "update", GroupStateTimeout.NoTimeout
-        )
+        grouped = trails.withColumn("state_group", group).groupBy("state_group")
+        followed = grouped.applyInPandasWithState(self._follow, columns, _STATE, "update", GroupStateTimeout.NoTimeout)
         latest, *priors = (F.struct(F.col(name).alias("view_count")) for name in views)
         latest = latest.withField("fetched_at", F.timestamp_micros("micros"))
         return followed.select("external_id", latest.alias("latest"), F.array(*priors).alias("priors"), "crowded")
@@ -81,14 +94,28 @@ class Trails:
             trails = [packed[first:end] for first, end in pairwise((bounds * _READING.itemsize).tolist())]
             yield pa.record_batch({"external_id": named.dictionary, "trail": trails})
 
-    def _follow(self, key: tuple[str], arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        trail = np.frombuffer(state.get[0] if state.exists else b"", _READING)
-        for some in arrivals:
-            readings = np.frombuffer(b"".join([trail.tobytes(), *some["trail"]]), _READING)
-            trail = readings[self._needed(np.zeros(len(readings), int), readings)]
-        state.update((trail.tobytes(),))
-        times = trail["micros"]
-        places = np.searchsorted(times, times[-1] - np.array([0, *self.horizons]) * MICROS_PER_HOUR, "right") - 1
-        views = [int(trail["views"][at]) if at >= 0 and trail["has_views"][at] else None for at in places]
-        crowded = len(trail) == self.longest and bool(places.min() < 0)
-        yield pd.DataFrame(np.array([[*key, crowded, int(times[-1]), *views]], object), None, self._columns, object)
+    def _follow(self, _key: tuple[int], arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        known, lengths, packed = state.get if state.exists else ("[]", b"", b"")
+        names, readings = np.array(json.loads(known), object), np.frombuffer(packed, _READING)
+        videos, touched = np.repeat(np.arange(len(names)), np.frombuffer(lengths, "<i8")), np.empty(0, np.int64)
+        for some in batched(arrivals, _CHUNKS_AT_ONCE):
+            numbers, distinct = pd.factorize(np.concatenate([names, *(part["external_id"].values for part in some)]))
+            arrived, names = numbers[len(names) :], distinct
+            lengths, more = _unpacked(np.concatenate([part["trail"].values for part in some]))
+            videos, readings = np.append(videos, np.repeat(arrived, lengths)), np.append(readings, more)
+            needed = self._needed(videos, readings)
+            videos, readings, touched = videos[needed], readings.take(needed), np.union1d(touched, arrived)
+        lengths = np.bincount(videos)
+        state.update((json.dumps(names.tolist()), lengths.astype("<i8").tobytes(), readings.tobytes()))
+        yield self._anchored(names, lengths, readings, touched)
+
+    def _anchored(self, names: np.ndarray, lengths: np.ndarray, trails: np.ndarray, wanted: np.ndarray) -> pd.DataFrame:
+        """A row for each of the ``wanted`` videos. Its values are objects, as floats would round large counts."""
+        times, ends = trails["micros"], np.cumsum(lengths)
+        starts, latest = ends - lengths, times[ends - 1]
+        limits = np.repeat(latest, lengths) - np.array([[0, *self.horizons]]).T * MICROS_PER_HOUR
+        n_old_enough = np.add.reduceat(times <= limits, starts, axis=1)[:, wanted]
+        places = starts[wanted] + n_old_enough - 1
+        views = np.where((n_old_enough > 0) & trails["has_views"][places], trails["views"][places], None)
+        crowded = (lengths[wanted] == self.longest) & (n_old_enough == 0).any(axis=0)
+        return pd.DataFrame(np.vstack([names[wanted], crowded, latest[wanted], views]).T, None, self._columns, object)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from reeltide.metrics.deltas import latest_gains, view_series
 from reeltide.plans.warehouse import Warehouse
+from reeltide.runtime.session import settings
+from reeltide.runtime.sizing import STATE_GROUPS_SETTING
 from reeltide.sources.dataset import load
 from reeltide.streaming import sql as statements
 from reeltide.streaming.feed import follow, replay_in_order
@@ -114,3 +116,16 @@ def test_a_task_sends_on_one_short_trail_however_often_a_video_was_read(spark):
     readings = spark.range(200_000, numPartitions=2).withColumns(fields | {"fetched_at": F.timestamp_seconds("id")})
     sizes = rows_of(Trails([24], longest=10).of(view_series(readings)), F.length("trail"))
     assert len(sizes) == 2 and max(sizes) < (500,)
+
+
+def test_videos_that_share_state_entries_keep_exact_gains_and_their_entries(spark, tmp_path, arrive):
+    draw, numbers, snapshots = random.Random(2), iter(range(10**6)), Warehouse(spark, tmp_path).snapshots
+    names = ["", 'a "b"', "é\0", *(f"v{n}" for n in range(60))]
+    for n_groups, some in [(3, names[:50]), (7, names[20:])]:
+        moments = [(draw.choice(some), jan(1, draw.randrange(120))) for _ in range(300)]
+        views = [draw.choice([None, 2**62 + draw.randrange(999), 2**62]) for _ in moments]
+        rows = [(next(numbers), "youtube", *it, count, 0, 0) for it, count in zip(moments, views, strict=True)]
+        job = ViewGains(spark, tmp_path / "job", snapshots, longest_trail=5)
+        with settings(spark, {STATE_GROUPS_SETTING: n_groups, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+            assert arrive(job, "raw_metrics_snapshots", rows) == 3
+        assert rows_of(job.result()) == rows_of(latest_gains(spark.read.parquet(str(tmp_path / "arrivals"))))
