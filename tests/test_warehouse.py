@@ -16,7 +16,7 @@ from reeltide.plans.documents import insert_landed, not_stored
 from reeltide.plans.provision import DAILY_VOLUMES, provision, reload_day
 from reeltide.plans.warehouse import Warehouse
 from reeltide.runtime.session import settings
-from reeltide.runtime.sizing import BUCKETS_SETTING
+from reeltide.runtime.sizing import BUCKETS_SETTING, bucket_count
 from tests.support import assert_matches_sql, final_plan, jan, rows_of, stop_at_statement, stored_video, table
 
 
@@ -69,6 +69,10 @@ def test_new_ids_are_told_from_stored_ones_without_shuffling_those(spark, tmp_pa
     assert plan.count("Exchange") == 1 and "SelectedBucketsCount: 4 out of 4" in plan
 
 
+def test_a_gigabyte_of_documents_gets_a_bucket_for_each_task_of_a_join(spark):
+    assert bucket_count(spark.range(1 << 27)) >= 16
+
+
 def test_loading_a_day_again_replaces_all_its_sources_and_no_other_day(spark, tmp_path):
     hours = [("youtube", -0.01), ("youtube", 0), ("forum", 0), ("youtube", -24), ("youtube", 23.9), ("forum", 24)]
     readings = [(number, source, "a", jan(2, hour), number, 0, 0) for number, (source, hour) in enumerate(hours)]
