@@ -13,7 +13,7 @@ from reeltide.functions.parsing import set_json_field, with_json_object
 from reeltide.functions.text import is_filled
 from reeltide.operators.joins import sifted_join
 from reeltide.runtime.scratch import materialize
-from reeltide.sources.catalog import Table
+from reeltide.sources.catalog import Table, scans_split_by_size
 from reeltide.sources.dataset import videos_only
 
 log = logging.getLogger(__name__)
@@ -55,6 +55,7 @@ def backfill_channels(documents: Table, lookups: DataFrame, channel_limit: int |
         days = documents.partitions_of(patches)
         stored = documents.read(documents.within(days))
         updated = sifted_join(stored, patches.select("id", "patch"), ["id"], "left").withColumn("payload", payload)
-        documents.replace_partitions(updated.select(*stored.columns))
+        with scans_split_by_size(stored.sparkSession):
+            documents.replace_partitions(updated.select(*stored.columns))
     log.info("%d channels to backfill, %d rows updated", report.channels_to_backfill, report.rows_updated)
     return report

@@ -19,6 +19,7 @@ from reeltide.quality.check_files import CheckReport, CheckSuite
 from reeltide.quality.declared import checked_relations, standard_suite
 from reeltide.runtime.progress import Progress
 from reeltide.runtime.scratch import materialize
+from reeltide.sources.catalog import scans_split_by_size
 from reeltide.sources.dataset import SCHEMAS
 from reeltide.sources.ids import highest_id
 
@@ -47,9 +48,10 @@ def check_warehouse(
     warehouse: Warehouse, suite: CheckSuite, relations: dict[str, DataFrame], now: datetime
 ) -> CheckReport:
     """Run a suite and keep its outcomes in the warehouse, in place of any that its checks have for the same moment."""
-    report = suite.run(relations, now)
-    dated = report.outcomes.withColumn("checked_at", instant(now))
-    warehouse.check_outcomes.upsert(dated, ["check_name", "checked_at"])
+    with scans_split_by_size(warehouse.spark):
+        report = suite.run(relations, now)
+        dated = report.outcomes.withColumn("checked_at", instant(now))
+        warehouse.check_outcomes.upsert(dated, ["check_name", "checked_at"])
     return report
 
 

@@ -84,6 +84,17 @@ def scratch_table(spark: SparkSession, name: str, layout: Layout = Layout(), ini
     return Database(spark, scratch_path(spark, "tables")).table(name, layout, initial)
 
 
+@contextmanager
+def scans_split_by_size(spark: SparkSession) -> Iterator[None]:
+    """Within the block, read bucketed tables like any other, in as many tasks as their size calls for.
+
+    Spark may otherwise read each bucket in one task even for a plan that shuffles by other columns anyway. A table
+    keeps its number of buckets however it grows, so that is no way to read the bulky columns.
+    """
+    with settings(spark, {"spark.sql.sources.bucketing.enabled": "false"}):
+        yield
+
+
 class Table:
     """The statements that maintain one catalog table. It takes one writer at a time."""
 

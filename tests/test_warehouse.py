@@ -14,7 +14,9 @@ from reeltide.plans import sql as statements
 from reeltide.plans.backfill import backfill_channels
 from reeltide.plans.documents import insert_landed, not_stored
 from reeltide.plans.provision import DAILY_VOLUMES, provision, reload_day
+from reeltide.plans.refresh import check_warehouse, rebuild, warehouse_relations
 from reeltide.plans.warehouse import Warehouse
+from reeltide.quality.declared import standard_suite
 from reeltide.runtime.session import settings
 from reeltide.runtime.sizing import BUCKETS_SETTING, bucket_count
 from tests.support import assert_matches_sql, final_plan, jan, rows_of, stop_at_statement, stored_video, table
@@ -69,6 +71,24 @@ def test_new_ids_are_told_from_stored_ones_without_shuffling_those(spark, tmp_pa
     assert plan.count("Exchange") == 1 and "SelectedBucketsCount: 4 out of 4" in plan
 
 
+def test_payloads_are_not_read_in_one_task_per_bucket(spark, tmp_path, as_if_huge, monkeypatch, capsys):
+    house, suite = Warehouse(spark, tmp_path), standard_suite()
+    videos = [stored_video(n, f"v{n}", jan(1 + n % 4), snippet={"channelId": "c"}) for n in range(8)]
+    house.documents.append(table(spark, "raw_content", videos))
+    lookups = table(spark, "channel_resources", [{"lookup_id": 1, "channel_id": "c", "fetched_at": jan(1)}])
+    write = type(lookups).write
+
+    def explain_and_write(rows):
+        rows.select("*").explain("formatted")
+        return write.fget(rows)
+
+    monkeypatch.setattr(type(lookups), "write", property(explain_and_write))
+    assert backfill_channels(house.documents, lookups).rows_updated == rebuild(house, jan(31)) == 8
+    check_warehouse(house, suite, warehouse_relations(house, suite, house.mart.read(), jan(31)), jan(31))
+    scans = [step for step in capsys.readouterr().out.split("\n\n") if re.search(r"ReadSchema: .*payload", step)]
+    assert scans and not any("Bucketed: true" in scan for scan in scans)
+
+
 def test_a_gigabyte_of_documents_gets_a_bucket_for_each_task_of_a_join(spark):
     assert bucket_count(spark.range(1 << 27)) >= 16
 
