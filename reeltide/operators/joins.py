@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -15,18 +16,27 @@ from reeltide.runtime.sizing import fits_broadcast, rows_per_slice
 MAX_HOT_KEYS = 256
 _MAX_SALTS = 10_000
 _SAMPLES_PER_SLICE = 40
+_SLICES_PER_TASK = 2
 
 # A key filter has at most so many 64-bit words, which bounds what is broadcast. With more keys it would sift nothing.
 _FILTER_WORDS = 1 << 20
 _MAX_FILTERED_KEYS = 32 * _FILTER_WORDS
 
 
-def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """By key hash, into how many parts to split each key that a sample shows to fill a quarter of a slice or more."""
-    fraction = min(1.0, _SAMPLES_PER_SLICE / rows_per_slice(rows.sparkSession))
-    sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
-    hottest = sampled.where(F.col("count") >= _SAMPLES_PER_SLICE / 4).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    return {key_hash: min(count, _MAX_SALTS) for key_hash, count in hottest}
+def _salts_and_tasks(rows: DataFrame, keys: Sequence[str]) -> tuple[dict[int, int], int]:
+    """How to divide the rows, going by a sample of them.
+
+    First, by key hash, into how many parts to split each key that fills a quarter of a slice or more. Second, how many
+    tasks it takes to give each only a few slices.
+    """
+    slice_rows = rows_per_slice(rows.sparkSession)
+    fraction = min(1.0, _SAMPLES_PER_SLICE / slice_rows)
+    sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+    hottest = sampled.where(F.col("count") >= _SAMPLES_PER_SLICE / 4).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+    # No hash is null, so that stands for all keys together.
+    counts = dict(hottest.union(sampled.select(F.lit(None), F.sum("count"))).collect())
+    n_tasks = math.ceil((counts.pop(None) or 0) / fraction / slice_rows / _SLICES_PER_TASK)
+    return {key_hash: min(count, _MAX_SALTS) for key_hash, count in counts.items()}, n_tasks
 
 
 def lookup_join(
@@ -43,15 +53,18 @@ def lookup_join(
     The lookup is broadcast only if its size is below the session's limit for that. Otherwise the hot keys are salted:
     their rows are spread by a hash of ``spread_by``, and only their lookup rows are repeated for each salt. Adaptive
     execution cannot be relied on here, as it does not split a join that lies next to an aggregation on the same keys.
+    Nor does it add partitions, so the join takes more than the session's number if each would have too much to sort.
 
-    Hot keys are found in a sample of ``rows``, or of ``skewed_like`` if that is cheaper to read. The sample decides
-    only how the work is divided, never the result.
+    Hot keys and the size are found in a sample of ``rows``, or of ``skewed_like`` if that is cheaper to read. The
+    sample decides only how the work is divided, never the result.
     """
     on = list(keys)
     columns = rows.columns + [name for name in lookup.columns if name not in keys and how in ("left", "inner")]
     if fits_broadcast(lookup):
-        lookup = F.broadcast(lookup)
-    elif hot := _salts_of_hot_keys(rows if skewed_like is None else skewed_like, keys):
+        lookup, hot, n_tasks = F.broadcast(lookup), {}, 0
+    else:
+        hot, n_tasks = _salts_and_tasks(rows if skewed_like is None else skewed_like, keys)
+    if hot:
         key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
         place = F.array_position(constant(list(hot), "array<bigint>"), key_hash).cast("int")
         n_salts = constant([1, *hot.values()], "array<int>")[place]
@@ -61,6 +74,8 @@ def lookup_join(
     if nulls_match:
         rows, lookup = rows.withColumn("_key", as_tuple(on)), lookup.withColumn("_key", as_tuple(on)).drop(*on)
         on = ["_key"]
+    if n_tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        rows = rows.repartition(n_tasks, *on)
     return rows.join(lookup, on, how).select(*columns)
 
 

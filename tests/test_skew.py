@@ -60,6 +60,13 @@ def test_sliced_percent_rank_is_exact_and_balanced(spark, rows, keys):
     assert largest_task_share(spark, sliced) < 0.15
 
 
+def test_a_large_lookup_join_takes_more_tasks_than_the_session_has_partitions(spark):
+    many = spark.range(N_ROWS).withColumn("key", F.col("id") % 1500)
+    joined = lookup_join(many, spark.range(1500).toDF("key"), ["key"], "inner", "id")
+    tasks = joined.withColumn("task", F.spark_partition_id()).toPandas()["task"]
+    assert len(tasks) == N_ROWS and tasks.value_counts().max() < 250
+
+
 def test_sliced_neighbours_cross_the_cuts(spark, rows):
     window, plain = SlicedWindow(rows, ["key"], ["value", "id"]), Window.partitionBy("key").orderBy("value", "id")
     before = window.previous(rows, "id", "before")
