@@ -24,30 +24,45 @@ SKIPPED_DAYS = 7
 LATENESS = "1 hour"
 
 _JUDGED = "fetch_id bigint, judged_from bigint"
+_STATE = "video_ids array<string>, paused_until array<bigint>"
+
+
+def _in_judging_order(arrivals: Iterable[pd.DataFrame]) -> Iterator[tuple[str, int, int]]:
+    """The video, time and id of each record, by time and then id. Until then a record is held as three numbers."""
+    numbers: dict[str, int] = {}
+    chunks = []
+    for some in arrivals:
+        videos = [numbers.setdefault(video, len(numbers)) for video in some["video_id"].tolist()]
+        chunks.append(np.column_stack([some["micros"], some["fetch_id"], videos]))
+    records, names = np.concatenate(chunks), list(numbers)
+    for place in np.lexsort((records[:, 1], records[:, 0])):
+        time, fetch_id, video = records[place].tolist()
+        yield names[video], time, fetch_id
 
 
 def _let_through(
-    _video: tuple[str], arrivals: Iterable[pd.DataFrame], state: GroupState, pause: int
+    _group: tuple[int], arrivals: Iterable[pd.DataFrame], state: GroupState, pause: int
 ) -> Iterator[pd.DataFrame]:
-    """The ids of a video's records that pass, or else one null, each with the time of its first record in the batch.
+    """The ids of a group's records that pass, or else one null, each with the time of its first record in the batch.
 
-    The video's state is the last microsecond of the ``pause`` after a pass.
+    The state has, for each of the group's videos, the last microsecond of the ``pause`` after a pass. It times out
+    when the watermark passes the earliest of these, so that videos are forgotten even if no other of the group comes.
     """
-    if state.hasTimedOut:
+    paused_until = dict(zip(*state.get, strict=True)) if state.exists else {}
+    if not state.hasTimedOut:
+        passed, earliest = [], None
+        for video, time, fetch_id in _in_judging_order(arrivals):
+            earliest = time if earliest is None else earliest
+            if video not in paused_until or time > paused_until[video]:
+                passed.append(fetch_id)
+                paused_until[video] = time + pause
+        yield pd.DataFrame({"fetch_id": passed or [None], "judged_from": earliest}, dtype=object)
+    watermark = state.getCurrentWatermarkMs()
+    if paused := {video: end for video, end in paused_until.items() if end // 1000 + 1 >= watermark}:
+        state.update((list(paused), list(paused.values())))
+        state.setTimeoutTimestamp(max(min(paused.values()) // 1000, watermark) + 1)
+    else:
         state.remove()
-        return
-    paused_until = state.get[0] if state.exists else np.iinfo(np.int64).min
-    chunks = (np.column_stack([some["micros"], some["fetch_id"]]) for some in arrivals)
-    earliest, unpaused = zip(*((chunk[:, 0].min(), chunk[chunk[:, 0] > paused_until]) for chunk in chunks), strict=True)
-    waiting = np.concatenate(unpaused)
-    times, fetch_ids = waiting[np.lexsort(waiting.T[::-1])].T
-    passed = []
-    while (place := np.searchsorted(times, paused_until, "right")) < len(times):
-        passed.append(int(fetch_ids[place]))
-        paused_until = int(times[place]) + pause
-    state.update((paused_until,))
-    state.setTimeoutTimestamp(max(paused_until // 1000, state.getCurrentWatermarkMs()) + 1)
-    yield pd.DataFrame({"fetch_id": passed or [None], "judged_from": int(min(earliest))}, dtype=object)
 
 
 def _older_than_judged(records: DataFrame, judged: DataFrame) -> DataFrame:
@@ -82,9 +97,9 @@ class FreshRecords(StreamJob):
         judge = partial(_let_through, pause=self._days * MICROS_PER_DAY)
         judged = (
             self._candidates(sightings)
-            .withColumn("micros", F.unix_micros("fetched_at"))
-            .groupBy("video_id")
-            .applyInPandasWithState(judge, _JUDGED, "paused_until bigint", "update", GroupStateTimeout.EventTimeTimeout)
+            .withColumns({"micros": F.unix_micros("fetched_at"), "state_group": self.state_group("video_id")})
+            .groupBy("state_group")
+            .applyInPandasWithState(judge, _JUDGED, _STATE, "update", GroupStateTimeout.EventTimeTimeout)
         )
         return beside(stream, judged)
 

@@ -129,3 +129,19 @@ def test_videos_that_share_state_entries_keep_exact_gains_and_their_entries(spar
         with settings(spark, {STATE_GROUPS_SETTING: n_groups, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
             assert arrive(job, "raw_metrics_snapshots", rows) == 3
         assert rows_of(job.result()) == rows_of(latest_gains(spark.read.parquet(str(tmp_path / "arrivals"))))
+
+
+def test_videos_that_share_a_state_entry_are_judged_and_forgotten_each_on_its_own(spark, tmp_path, arrive):
+    job = FreshRecords(spark, tmp_path / "job", table(spark, "raw_content", []), days=1)
+    # Each record is its id, its video, its hour and whether it passes.
+    batches = [
+        [(2, "a", 0, False), (1, "a", 0, True), (3, "b", 0, True), (4, "c", 10, True), (5, "b", 20, False)],
+        [(6, "a", 24, False), (8, "a", 49, False), (7, "a", 25, True), (9, "c", 34, False), (10, "d", 49, True)],
+    ]
+    for batch in batches:
+        records = [{"fetch_id": n, "run_id": 1, "video_id": name, "fetched_at": jan(1, at)} for n, name, at, _ in batch]
+        with settings(spark, {STATE_GROUPS_SETTING: 1}):
+            assert arrive(job, "video_resources", records) == 1
+    assert rows_of(job.result(), "fetch_id") == sorted((n,) for batch in batches for n, *_, passes in batch if passes)
+    state = spark.read.format("statestore").load(f"{job.folder}/checkpoint")
+    assert rows_of(state, F.explode("value.groupState.video_ids")) == [("a",), ("d",)]
